@@ -6,7 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import settings
+from tests.odd_tables import odd_tables
+from tests.support import settings, write_tables
 from wearline.operators.skew import BLOCK_ROWS_SETTING
 from wearline.session import get_session
 
@@ -19,6 +20,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone with clock changes exposes any result that depends on the session's zone.
@@ -35,6 +39,24 @@ def data() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small tables full of nulls, ties, infinities and hot keys."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def typical(data: str) -> str:
+    """A folder of tables with the usual amount of dirt."""
+    return f"{data}/sf0.01"
+
+
 @pytest.fixture(params=["whole groups", "cut groups"])
 def either_way(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test as it is, and again with all but tiny groups cut into blocks of two rows."""

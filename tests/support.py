@@ -1,17 +1,25 @@
 """Helpers for comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wearline import schemas
 from wearline.sources.files import table_path
+from wearline.sources.folders import Folder
+from wearline.sources.stored import StoredTable
 
 
 @contextmanager
@@ -30,25 +38,76 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """A made-up crash."""
+
+
+@contextmanager
+def stop_at(target: StoredTable, after: bool = False) -> Iterator[None]:
+    """Crash a job once a table's files are written, just before or after they come to count."""
+    mark = Folder.create_empty
+
+    def crash(folder: Folder, name: str) -> None:
+        is_target = folder.path.startswith(f"{target.path}/")
+        if after or not is_target:
+            mark(folder, name)
+        if is_target:
+            raise Stopped("on purpose")
+
+    with patch.object(Folder, "create_empty", crash):
+        yield
+
+
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows as a DataFrame that lives in the JVM, with NaN and null kept apart."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def write_rows(path: Path, name: str, rows: Sequence[Mapping]) -> None:
+    """Write rows of one of the fleet's tables as a Parquet file. Columns left out are null."""
+    schema = pq.read_schema(table_path(f"{os.environ['TEST_DATA_DIR']}/sf0.001", name))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+
+
+def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
+    """Write a folder of the fleet's tables. Those left out are empty."""
+    for name in schemas.TABLES:
+        write_rows(Path(table_path(str(folder), name)), name, tables.get(name, []))
+    return str(folder)
+
+
+def load_rows(folder: str, name: str) -> list[dict]:
+    """The rows of one of the fleet's tables."""
+    return pq.read_table(table_path(folder, name)).to_pylist()
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB's SQL over a folder of the fleet's tables."""
     with duckdb.connect() as database:
-        for name in schemas.TABLES:
-            path = table_path(folder, name)
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for name in filter(sql.__contains__, schemas.TABLES):
+            database.execute(f"CREATE TABLE {name} AS FROM '{table_path(folder, name)}'")
         return database.sql(sql).to_arrow_table()
 
 
-def rows_of(table: DataFrame | pa.Table | pd.DataFrame | Iterable[Sequence]) -> list[tuple]:
+def rows_of(rows: DataFrame | pa.Table | pd.DataFrame | Iterable[Sequence]) -> list[tuple]:
     """Any table as tuples. In a pandas frame, NaN stands for null."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    if isinstance(table, pd.DataFrame):
-        table = pa.Table.from_pandas(table, preserve_index=False)
-    if isinstance(table, pa.Table):
-        table = zip(*[column.to_pylist() for column in table.columns])
-    return [tuple(row) for row in table]
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    if isinstance(rows, pd.DataFrame):
+        rows = pa.Table.from_pandas(rows, preserve_index=False)
+    if isinstance(rows, pa.Table):
+        rows = zip(*[column.to_pylist() for column in rows.columns])
+    return [tuple(row) for row in rows]
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
@@ -64,7 +123,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
             return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=tolerance)
         return left == right
 
-    got, wanted = (sorted(rows_of(table), key=order) for table in (actual, expected))
+    got, wanted = (sorted(rows_of(rows), key=order) for rows in (actual, expected))
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(same, left, right)), f"{left} != {right}"
     assert len(got) == len(wanted)

@@ -5,6 +5,7 @@ checks the spelling first.
 """
 
 import re
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from wearline.functions.missing import ColumnOrName, finite
 from wearline.functions.numeric import holds
 from wearline.functions.text import matches
-from wearline.functions.times import from_epoch_micros
+from wearline.functions.times import duration_literal, from_epoch_micros, time_literal
 
 
 def _spelled(text: ColumnOrName, pattern: str) -> Column:
@@ -52,6 +53,16 @@ def to_date(text: ColumnOrName, layout: str) -> Column:
     return to_time(text, layout).cast("date")
 
 
+def count_to_duration(count: ColumnOrName, unit: timedelta) -> Column:
+    """A number of units, such as 1.5 hours, as an interval."""
+    return F.try_multiply(duration_literal(unit), finite(count))
+
+
+def count_to_time(count: ColumnOrName, unit: timedelta, origin: str = "1970-01-01") -> Column:
+    """The time that lies a number of units after an origin."""
+    return F.try_add(time_literal(origin), count_to_duration(count, unit))
+
+
 def is_unreadable(text: ColumnOrName, value: ColumnOrName) -> Column:
     """Whether text that is neither null nor blank gave no value."""
     return holds(F.trim(text) != "") & F.isnull(value)

@@ -41,6 +41,11 @@ def time_literal(value: object) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def duration_literal(duration: timedelta) -> Column:
+    """A constant interval."""
+    return F.expr(f"INTERVAL {micros(duration)} MICROSECONDS")
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact number of microseconds from ``start`` to ``end``."""
     seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")

@@ -38,25 +38,28 @@ def to_local(utc: ColumnOrName, zone: ColumnOrName) -> Column:
 def wall_clock_status(local: ColumnOrName, zone: ColumnOrName) -> Column:
     """``ok``, ``nonexistent`` (skipped), ``ambiguous`` (shown twice) or ``no_zone``."""
     local, zone = as_column(local), as_column(zone)
-    earlier = _first_reading(local, zone)
-    # Spark picks the offset before a clock change. The other one is in force a day later.
-    next_day = earlier + F.expr("INTERVAL 24 HOURS")
-    later = local - (to_local(next_day, zone) - next_day)
+    earlier, day = _first_reading(local, zone), F.expr("INTERVAL 24 HOURS")
+    # Spark reads a time with the offset before a clock change. The other is in force a day later.
+    change = to_local(earlier + day, zone) - (local + day)
     return (
         F.when(zone.isNull(), "no_zone")
+        .when(local.isNull() | (change == F.expr("INTERVAL 0 HOURS")), "ok")
         .when(to_local(earlier, zone) != local, "nonexistent")
-        .when((later != earlier) & (to_local(later, zone) == local), "ambiguous")
+        .when(to_local(earlier - change, zone) == local, "ambiguous")
         .otherwise("ok")
     )
 
 
-def to_utc(local: ColumnOrName, zone: ColumnOrName, strict: bool = False) -> Column:
+def to_utc(
+    local: ColumnOrName, zone: ColumnOrName, strict: bool = False, status: ColumnOrName | None = None
+) -> Column:
     """The UTC time at which clocks in the zone show ``local``.
 
-    A time that a clock change skips or repeats gives null, or fails the job if ``strict``.
+    A time that a clock change skips or repeats gives null, or fails the job if ``strict``. Pass the
+    ``wall_clock_status`` if it is at hand.
     """
     local, zone = as_column(local), as_column(zone)
-    status = wall_clock_status(local, zone)
+    status = wall_clock_status(local, zone) if status is None else as_column(status)
     utc = F.when(status == "ok", _first_reading(local, zone))
     if strict:
         problem = F.format_string("%s is %s in %s", local.cast("string"), status, zone)

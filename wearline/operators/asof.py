@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wearline.errors import check_choice
 from wearline.functions.missing import present
+from wearline.functions.times import duration_literal
 from wearline.operators.blocks import Blocks, Reach, closest
 from wearline.operators.skew import row_hash
 
@@ -109,6 +110,4 @@ def join_asof(
 
 
 def _lit(distance: timedelta | float) -> Column:
-    if isinstance(distance, timedelta):
-        return F.expr(f"INTERVAL {distance // timedelta(microseconds=1)} MICROSECONDS")
-    return F.lit(distance)
+    return duration_literal(distance) if isinstance(distance, timedelta) else F.lit(distance)

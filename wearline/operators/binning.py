@@ -1,6 +1,6 @@
 """Putting numbers into bins, and histograms."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,3 +120,24 @@ def histogram(
             F.try_divide(F.sum("rows"), F.lit(total * (high - low) / bins)).alias("density"),
         )
     )
+
+
+def joint_histogram(
+    df: DataFrame, edges: Mapping[str, Sequence[float]], weight: ColumnOrName | None = None
+) -> DataFrame:
+    """Count rows per occupied cell of a grid with the given edges for each column.
+
+    Gives ``<column>_bin`` per column, ``row_count`` and ``weight_sum``. Bins include their lower
+    edge, and the last of each column also its upper one.
+    """
+    bins = {
+        f"{column}_bin": bin_number(column, own, right=False, include_outer=True)
+        for column, own in edges.items()
+    }
+    weights = (F.lit(1) if weight is None else as_column(weight)).cast("double")
+    return (
+        df.withColumns(bins)
+        .dropna(subset=list(bins))
+        .groupBy(*bins)
+        .agg(F.count("*").alias("row_count"), F.sum(weights).alias("weight_sum"))
+    )

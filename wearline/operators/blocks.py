@@ -23,14 +23,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wearline.functions.missing import ColumnOrName, as_column
 from wearline.operators import skew
-from wearline.operators.sort_keys import (
-    Order,
-    reverse,
-    sort_columns,
-    sort_keys,
-    sortable,
-    sorts_before_row,
-)
+from wearline.operators.sort_keys import Order, reverse, sort_columns, sortable
 
 # 0 for a whole group; positive and ascending along the order for the blocks of a cut group.
 BLOCK = "_block"
@@ -68,12 +61,12 @@ class Scan:
         """The aggregate for use over a window."""
         return self.aggregate(value) if self.aggregate else F.last(value, ignorenulls=True)
 
-    def summarise(self, order: Order) -> Column:
+    def summarise(self, position: Column) -> Column:
         """The aggregate for use over a block's rows in no particular order."""
         if self.aggregate:
             return self.aggregate(self.value)
         pick = F.min_by if self.reach.backward else F.max_by
-        return pick(self.value, F.when(F.isnotnull(self.value), sortable(order)))
+        return pick(self.value, F.when(F.isnotnull(self.value), position))
 
     def complete(self, in_block: Column, far: Column) -> Column:
         """The final value from the block's own result and that of the block summaries."""
@@ -119,7 +112,8 @@ class Blocks:
     rows: DataFrame
     keys: Sequence[str]
     order: Order
-    has_cuts: bool
+    # Which rows belong to a cut group, judged by their keys alone; None if no group is cut.
+    in_cut_group: Column | None = None
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Order) -> "Blocks":
@@ -128,16 +122,21 @@ class Blocks:
         if not cuts:
             return cls.whole(df, keys, order)
 
-        hashed = df.withColumn(skew.KEY_HASH, skew.key_hash(keys))
         places = [place for of_key in cuts.values() for place in of_key]
-        passed = _places_before_row(hashed, places, [skew.KEY_HASH, *order])
-        block = F.when(skew.hash_is_in(list(cuts)), passed + 1).otherwise(0)
-        return cls(hashed.withColumn(BLOCK, block).drop(skew.KEY_HASH), keys, order, has_cuts=True)
+        searched = _count_places_passed(skew.with_position(df, keys, order), places)
+        is_cut = skew.is_hot(keys, cuts)
+        rows = searched.withColumn(BLOCK, F.when(is_cut, F.col("_passed") + 1).otherwise(0))
+        return cls(rows.drop(skew.KEY_HASH, skew.POSITION, "_passed"), keys, order, is_cut)
 
     @classmethod
     def whole(cls, df: DataFrame, keys: Sequence[str], order: Order) -> "Blocks":
         """One block per group, for groups that are known to fit a task."""
-        return cls(df.withColumn(BLOCK, F.lit(0)), keys, order, has_cuts=False)
+        return cls(df.withColumn(BLOCK, F.lit(0)), keys, order)
+
+    @property
+    def has_cuts(self) -> bool:
+        """Whether any group is cut."""
+        return self.in_cut_group is not None
 
     def with_rows(self, rows: DataFrame) -> "Blocks":
         """The same blocks over derived rows, which keep the key, order and block columns."""
@@ -149,7 +148,7 @@ class Blocks:
 
     def cut_groups(self) -> "Blocks":
         """Only the groups that were cut."""
-        return self.with_rows(self.rows.where(f"{BLOCK} > 0"))
+        return self.with_rows(self.rows.where(self.in_cut_group))
 
     def window(self, backward: bool = False) -> WindowSpec:
         """The ordered window over one block."""
@@ -180,10 +179,11 @@ class Blocks:
 
     def _other_blocks(self, scans: Mapping[str, Scan]) -> DataFrame:
         """Per block, a struct ``_far`` of each scan's result over the summaries it reaches."""
+        position = sortable(self.order, self.rows.schema)
         summaries = (
             self.cut_groups()
             .rows.groupBy(*self.keys, BLOCK)
-            .agg(*[scan.summarise(self.order).alias(name) for name, scan in scans.items()])
+            .agg(*[scan.summarise(position).alias(name) for name, scan in scans.items()])
         )
         frames = self._frames(
             {scan.reach for scan in scans.values()},
@@ -284,19 +284,26 @@ class Blocks:
         return self.rows.select(*{**kept, **added}.values())
 
 
-def _places_before_row(df: DataFrame, places: list[str], order: Order) -> Column:
-    """How many of the sorted places lie before the row, by binary search in a constant list."""
-    fields = StructType([df.schema[key.name] for key in sort_keys(order)])
-    listed = F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(fields), skew.JSON_OPTIONS)
+def _count_places_passed(rows: DataFrame, places: list[str]) -> DataFrame:
+    """Add ``_passed``: how many of the sorted places lie before the row's position.
 
-    def advance(passed: Column, step: Column) -> Column:
-        ahead = passed + step
-        candidate = F.array(F.try_element_at(listed, ahead))
-        is_before = F.exists(candidate, lambda place: sorts_before_row(place, order))
-        return F.when((ahead <= len(places)) & is_before, ahead).otherwise(passed)
-
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(places).bit_length())))
-    return F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)
+    This is a binary search with one projection per step, so that it compiles with the scan. Each
+    step holds, as a constant list, just the places that it can probe.
+    """
+    steps = len(places).bit_length()
+    padded = places + places[-1:] * (2**steps - len(places))
+    position = rows.schema[skew.POSITION].dataType.toNullable()
+    probe = StructType().add("node", "integer").add("place", position)
+    rows, node = rows.withColumn(skew.POSITION, F.col(skew.POSITION).cast(position)), F.lit(0)
+    for step in reversed(range(steps)):
+        probes = enumerate(padded[2**step - 1 :: 2 ** (step + 1)])
+        listed = ",".join(f'{{"node":{number},"place":{place}}}' for number, place in probes)
+        constant = F.from_json(F.lit(f"[{listed}]"), ArrayType(probe), skew.JSON_OPTIONS)
+        rows = rows.withColumn("_probe", F.get(constant, node))
+        node = F.expr(f"2 * _probe.node + int(_probe.place < {skew.POSITION})")
+    # No filter can be pushed through a generator. Below it, each step would double its size.
+    passed = F.explode(F.array(F.least(node, F.lit(len(places)))))
+    return rows.withColumn("_passed", passed).drop("_probe")
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

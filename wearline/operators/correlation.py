@@ -26,12 +26,12 @@ def correlate(
     complete = present(df, x).isNotNull() & present(df, y).isNotNull()
     cells = materialize(
         df.groupBy(
-            F.struct(*keys).alias("_group"),
+            *keys,
             F.when(complete, F.col(x)).cast("double").alias("x"),
             F.when(complete, F.col(y)).cast("double").alias("y"),
         ).agg(F.count_if(complete).cast("double").alias("n"))
     )
-    cells = materialize(_with_margins(cells))
+    cells = materialize(_with_margins(cells, keys))
 
     def weighted(term: str) -> Column:
         return F.expr(f"sum(n * ({term}))")
@@ -39,8 +39,10 @@ def correlate(
     def coefficient(a: str, b: str) -> Column:
         return pearson(weighted(f"{a} * {b}"), weighted(f"{a} * {a}"), weighted(f"{b} * {b}"))
 
-    sums = cells.groupBy("_group").agg(
-        F.sum("n").alias("n"),
+    terms = cells.unionByName(_discordant_pairs(cells, keys), allowMissingColumns=True)
+    sums = terms.groupBy(*keys).agg(
+        F.expr("ifnull(sum(n), 0)").alias("n"),
+        F.expr("ifnull(sum(discordant), 0)").alias("discordant"),
         F.expr("max(x.distinct) > 1 AND max(y.distinct) > 1").alias("varies"),
         weighted("x.centred * y.centred").alias("products"),
         coefficient("x.centred", "y.centred").alias("pearson"),
@@ -49,30 +51,29 @@ def correlate(
         weighted("y.others / 2").alias("y_untied"),
         weighted("(x.others - (y.n - n)) / 2").alias("untied"),
     )
-    joined = sums.join(_discordant_pairs(cells), "_group", "left")
-    balance = F.expr("untied - 2 * ifnull(discordant, 0)")
+    balance = F.expr("untied - 2 * discordant")
     correlations = {
         "pearson": F.col("pearson"),
         "spearman": F.col("spearman"),
         "kendall": pearson(balance, F.col("x_untied"), F.col("y_untied")),
     }
     enough = F.col("n") >= min_pairs
-    return joined.select(
-        "_group.*",
+    return sums.select(
+        *keys,
         F.col("n").cast("bigint").alias("pair_count"),
         F.when(enough, variance(F.col("products"), F.col("n"))).alias("covariance"),
         *[F.when(enough & F.col("varies"), r).alias(name) for name, r in correlations.items()],
     )
 
 
-def _with_margins(cells: DataFrame) -> DataFrame:
+def _with_margins(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace ``x`` and ``y`` by structs that place the value among the group's values."""
     margins = materialize(
-        cells.unpivot(["_group", "n"], ["x", "y"], "axis", "value")
-        .groupBy("_group", "axis", "value")
+        cells.unpivot([*keys, "n"], ["x", "y"], "axis", "value")
+        .groupBy(*keys, "axis", "value")
         .agg(F.sum("n").alias("n"))
     )
-    placed = Blocks.of(margins, ["_group", "axis"], ["value"]).scan(
+    placed = Blocks.of(margins, [*keys, "axis"], ["value"]).scan(
         {
             "through": total("n"),
             "place": count("value"),
@@ -92,15 +93,15 @@ def _with_margins(cells: DataFrame) -> DataFrame:
     )
     for axis in ("x", "y"):
         of_axis = placed.rows.where(F.col("axis") == axis).select(
-            "_group", F.col("value").alias(axis), margin.alias("margin")
+            *keys, F.col("value").alias(axis), margin.alias("margin")
         )
-        cells = join_null_safe(cells, of_axis, ["_group", axis], "inner")
+        cells = join_null_safe(cells, of_axis, [*keys, axis], "inner")
         cells = cells.drop(axis).withColumnRenamed("margin", axis)
     return cells
 
 
-def _discordant_pairs(cells: DataFrame) -> DataFrame:
-    """Count the pairs of rows that ``x`` and ``y`` order in opposite ways, without forming them.
+def _discordant_pairs(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partial counts of the pairs that ``x`` and ``y`` order in opposite ways. No pair is formed.
 
     Two different ranks of ``y`` agree in their leading bits down to one bit at which they part.
     Per bit and leading part, a pass along ``x`` therefore only has to count how many rows with
@@ -110,7 +111,7 @@ def _discordant_pairs(cells: DataFrame) -> DataFrame:
         cells.where("n > 0 AND y.distinct > 1")
         .withColumn("bit", F.expr("explode(sequence(0, length(bin(y.distinct - 1)) - 1))"))
         .selectExpr(
-            "_group",
+            *keys,
             "bit",
             "shiftright(y.dense_rank, bit + 1) AS leading_bits",
             "x.dense_rank AS x",
@@ -119,9 +120,7 @@ def _discordant_pairs(cells: DataFrame) -> DataFrame:
             "n",
         )
     )
-    passed = Blocks.of(bits, ["_group", "bit", "leading_bits"], ["x", "y"]).scan(
+    passed = Blocks.of(bits, [*keys, "bit", "leading_bits"], ["x", "y"]).scan(
         {"highs": total(F.expr("n * is_high"))}
     )
-    return passed.rows.groupBy("_group").agg(
-        F.expr("sum(n * (1 - is_high) * highs)").alias("discordant")
-    )
+    return passed.rows.selectExpr(*keys, "n * (1 - is_high) * highs AS discordant")

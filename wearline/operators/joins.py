@@ -20,6 +20,7 @@ def merge(
     right: DataFrame,
     on: Sequence[str],
     how: str = "inner",
+    right_on: Sequence[str] | None = None,
     suffixes: tuple[str, str] = SUFFIXES,
     indicator: str | None = None,
     validate: str | None = None,
@@ -29,6 +30,7 @@ def merge(
 
     Args:
         how: ``inner``, ``left``, ``right`` or ``outer``.
+        right_on: the right table's names for the keys, if they differ.
         suffixes: endings for column names that both sides have.
         indicator: name of a column that says ``left_only``, ``right_only`` or ``both``.
         validate: a cardinality such as ``1:m``; the join is refused unless it holds.
@@ -36,6 +38,7 @@ def merge(
             execution cannot split such a side, so matched and unmatched rows are found separately.
     """
     check_choice("how", how, ("inner", "left", "right", "outer"))
+    right = right.withColumnsRenamed(dict(zip(right_on or on, on, strict=True)))
     if validate:
         check_cardinality(left, right, on, validate, strict=True)
 

@@ -140,6 +140,5 @@ def top_k(
         return rows.orderBy(*sort_columns([by, *ties])).limit(k)
 
     leading = rows.select(by.name).orderBy(by.column()).limit(k)
-    if by.descending:
-        return rows.where(F.col(by.name) >= leading.agg(F.min(by.name)).scalar())
-    return rows.where(F.col(by.name) <= leading.agg(F.max(by.name)).scalar())
+    kth = leading.agg((F.min if by.descending else F.max)(by.name)).scalar()
+    return rows.where(F.col(by.name) >= kth if by.descending else F.col(by.name) <= kth)

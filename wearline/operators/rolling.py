@@ -1,8 +1,9 @@
 """Moving statistics over a fixed number of rows, or over a fixed stretch of time."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -11,9 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from wearline.errors import check_choice
-from wearline.functions import moments
-from wearline.functions.arrays import bind
 from wearline.functions.missing import ColumnOrName, nan_to_null, or_else, present
+from wearline.functions.moments import pearson, sample_kurtosis, sample_skewness, variance
 from wearline.functions.periods import Every
 from wearline.functions.times import epoch_micros, micros
 from wearline.operators import blocks
@@ -24,11 +24,11 @@ from wearline.operators.sort_keys import Order
 
 @dataclass(frozen=True)
 class Moving:
-    """A window expression, and how many rows it looks back and ahead."""
+    """A statistic of a window: ``finish`` applied to the window expressions in ``parts``."""
 
-    before: int
-    after: int
-    over: Callable[[WindowSpec], Column]
+    rows: "Rows"
+    parts: Callable[[WindowSpec], list[Column]]
+    finish: Callable[..., Column]
 
 
 @dataclass(frozen=True)
@@ -43,115 +43,129 @@ class Rows:
     min_values: int | None = None
     centred: bool = False
 
+    @property
+    def before(self) -> int:
+        """How many rows the window looks back."""
+        return self.size // 2 if self.centred else self.size - 1
+
+    @property
+    def after(self) -> int:
+        """How many rows the window looks ahead."""
+        return self.size - 1 - self.before
+
     def count(self, value: ColumnOrName) -> Moving:
         """The number of values, even below ``min_values``."""
-        return self._moving(lambda frame: F.count(nan_to_null(value)).over(frame).cast("int"))
+        return self._count(nan_to_null(value))
 
     def aggregate(self, function: Callable[[Column], Column], value: ColumnOrName) -> Moving:
         """Any Spark aggregate, such as ``F.sum``, ``F.avg``, ``F.max`` or ``F.stddev_samp``."""
         value = nan_to_null(value)
-        return self._with_enough(value, lambda frame, _: function(value).over(frame))
+        return self._statistic(value, [function(value)], lambda _, result: result)
 
     def skewness(self, value: ColumnOrName) -> Moving:
         """Bias-corrected skewness; null for equal values."""
         value = nan_to_null(value)
-        return self._with_enough(
-            value, lambda frame, n: moments.sample_skewness(F.skewness(value).over(frame), n)
-        )
+        return self._statistic(value, [F.skewness(value)], lambda n, g: sample_skewness(g, n))
 
     def kurtosis(self, value: ColumnOrName) -> Moving:
         """Bias-corrected excess kurtosis; null for equal values."""
         value = nan_to_null(value)
-        return self._with_enough(
-            value, lambda frame, n: moments.sample_kurtosis(F.kurtosis(value).over(frame), n)
-        )
+        return self._statistic(value, [F.kurtosis(value)], lambda n, g: sample_kurtosis(g, n))
 
     def quantile(self, value: ColumnOrName, quantile: Quantile) -> Moving:
         """An exact quantile."""
         value = nan_to_null(value).cast("double")
-
-        def pick(frame: WindowSpec, _: Column) -> Column:
-            return bind(F.sort_array(F.collect_list(value).over(frame)), quantile.of_sorted)
-
-        return self._with_enough(value, pick)
+        return self._statistic(
+            value,
+            [],
+            lambda _, ordered: quantile.of_sorted(ordered),
+            lambda window: [F.sort_array(F.collect_list(value).over(self._frame(window)))],
+        )
 
     def pair_count(self, x: ColumnOrName, y: ColumnOrName) -> Moving:
         """The number of rows with both values."""
-        return self.count(_complete_pair(x, y)[0])
+        return self._count(_complete_pair(x, y)[0])
 
     def covariance(self, x: ColumnOrName, y: ColumnOrName, ddof: int = 1) -> Moving:
         """The covariance over the rows with both values."""
         x, y = _complete_pair(x, y)
-        return self._with_enough(
-            x, lambda frame, n: moments.variance(F.covar_pop(x, y).over(frame) * n, n, ddof)
-        )
+        return self._statistic(x, [F.covar_pop(x, y)], lambda n, xy: variance(xy * n, n, ddof))
 
     def correlation(self, x: ColumnOrName, y: ColumnOrName) -> Moving:
         """Pearson's correlation over the rows with both values; null if either is constant."""
         x, y = _complete_pair(x, y)
-        parts = (F.covar_pop(x, y), F.var_pop(x), F.var_pop(y))
-        return self._with_enough(
-            x, lambda frame, _: moments.pearson(*[part.over(frame) for part in parts])
-        )
+        moments = [F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)]
+        return self._statistic(x, moments, lambda _, xy, xx, yy: pearson(xy, xx, yy))
 
     def apply(self, function: Callable[[list], object], value: ColumnOrName, result: str) -> Moving:
         """A Python function of the window's values, oldest first, with a DDL result type."""
-        result_type = DataType.fromDDL(result)
+        value, needed, result_type = nan_to_null(value), self._needed(), DataType.fromDDL(result)
         arrow_type = to_arrow_type(result_type)
 
         @F.arrow_udf(result_type)
         def each(windows: pa.Array) -> pa.Array:
-            results = [None if w is None else function(w) for w in windows.to_pylist()]
-            return pa.array(results, arrow_type)
+            values = iter(windows.flatten().to_numpy(zero_copy_only=False).tolist())
+            lists = (list(islice(values, n)) for n in windows.value_lengths().to_numpy())
+            return pa.array([function(w) if len(w) >= needed else None for w in lists], arrow_type)
 
-        listed = self.aggregate(F.collect_list, value)
-        return Moving(listed.before, listed.after, lambda window: each(listed.over(window)))
+        return self._statistic(value, [F.collect_list(value)], lambda _, listed: each(listed))
 
     def weighted(self, value: ColumnOrName, weights: Sequence[float], statistic: str) -> Moving:
         """The ``sum``, ``mean``, ``var`` or ``std`` with one weight per row, oldest first."""
         check_choice("statistic", statistic, ("sum", "mean", "var", "std"))
         if len(weights) != self.size:
             raise ValueError(f"A window of {self.size} rows needs as many weights")
-        value, listed = nan_to_null(value), F.lit([float(weight) for weight in weights])
-        before, after = self._reach()
+        value = nan_to_null(value).cast("double")
 
-        def reduce(values: Column) -> Column:
+        def finish(n: Column, least: Column, *values: Column) -> Column:
             def weigh(term: Callable[[Column], Column]) -> Column:
-                terms = F.zip_with(values, listed, lambda entry, weight: weight * term(entry))
-                return F.aggregate(terms, F.lit(0.0), lambda sum_, next_: sum_ + or_else(next_, 0))
+                return _add_up([or_else(term(v) * float(w), 0.0) for v, w in zip(values, weights)])
+
+            if statistic == "sum":
+                return weigh(lambda v: v)
+            weight = weigh(lambda v: v.isNotNull().cast("int"))
+            if statistic == "mean":
+                return F.try_divide(weigh(lambda v: v), weight)
+            # Measuring from the least value keeps the two terms small before they are subtracted.
+            mean = F.try_divide(weigh(lambda v: v - least), weight)
+            square = F.try_divide(weigh(lambda v: (v - least) ** 2), weight)
+            spread = variance(F.abs(square - mean**2) * n, n)
+            return spread if statistic == "var" else F.sqrt(spread)
+
+        lags = range(self.before, -self.after - 1, -1)
+        return self._statistic(
+            value, [F.min(value)], finish, lambda window: [F.lag(value, n).over(window) for n in lags]
+        )
 
-            n = F.array_size(F.array_compact(values))
-            weight, result = weigh(lambda v: v.isNotNull().cast("int")), weigh(lambda v: v)
-            if statistic != "sum":
-                result = F.try_divide(result, weight)
-            if statistic in ("var", "std"):
-                squares = bind(result, lambda mean: weigh(lambda v: (v - mean) * (v - mean)))
-                result = moments.variance(F.try_divide(squares, weight) * n, n)
-            return F.when(n >= self._needed(), F.sqrt(result) if statistic == "std" else result)
+    def _count(self, value: Column) -> Moving:
+        return replace(self, min_values=0)._statistic(value, [], lambda n: n.cast("int"))
 
-        def over(window: WindowSpec) -> Column:
-            lagged = [F.lag(value, back).over(window) for back in range(before, -after - 1, -1)]
-            return bind(F.array(*lagged), reduce)
+    def _needed(self) -> int:
+        return self.size if self.min_values is None else self.min_values
 
-        return Moving(before, after, over)
+    def _frame(self, window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(-self.before, self.after)
 
-    def _reach(self) -> tuple[int, int]:
-        return (self.size // 2, (self.size - 1) // 2) if self.centred else (self.size - 1, 0)
+    def _statistic(
+        self,
+        value: Column,
+        aggregates: list[Column],
+        finish: Callable[..., Column],
+        other_parts: Callable[[WindowSpec], list[Column]] = lambda _: [],
+    ) -> Moving:
+        """``finish`` of the value count, the aggregates and the other parts, given enough values."""
 
-    def _needed(self) -> int:
-        return self.size if self.min_values is None else self.min_values
+        def parts(window: WindowSpec) -> list[Column]:
+            framed = [part.over(self._frame(window)) for part in (F.count(value), *aggregates)]
+            return framed + other_parts(window)
 
-    def _moving(self, over_frame: Callable[[WindowSpec], Column]) -> Moving:
-        before, after = self._reach()
-        return Moving(before, after, lambda window: over_frame(window.rowsBetween(-before, after)))
+        return Moving(self, parts, lambda n, *rest: F.when(n >= self._needed(), finish(n, *rest)))
 
-    def _with_enough(self, value: Column, result: Callable[[WindowSpec, Column], Column]) -> Moving:
-        def over_frame(frame: WindowSpec) -> Column:
-            n = F.count(value).over(frame)
-            known_n = F.lit(self.size) if self._needed() == self.size else n
-            return F.when(n >= self._needed(), result(frame, known_n))
 
-        return self._moving(over_frame)
+def _add_up(terms: list[Column]) -> Column:
+    """A sum that is nested evenly, so that a long window makes no deep expression."""
+    half = len(terms) // 2
+    return _add_up(terms[:half]) + _add_up(terms[half:]) if half else terms[0]
 
 
 def triangular(size: int) -> list[float]:
@@ -168,13 +182,25 @@ def _complete_pair(x: ColumnOrName, y: ColumnOrName) -> tuple[Column, Column]:
 def rolling(
     df: DataFrame, keys: Sequence[str], order: Order, statistics: Mapping[str, Moving]
 ) -> DataFrame:
-    """Add moving statistics, built with ``Rows``. All of them share one shuffle and one sort."""
-    framed = Blocks.of(df, keys, order).frame(
-        lambda window: {name: moving.over(window) for name, moving in statistics.items()},
-        before=max(moving.before for moving in statistics.values()),
-        after=max(moving.after for moving in statistics.values()),
+    """Add moving statistics, built with ``Rows``.
+
+    They share one shuffle and one sort, and a part that several of them need is computed once.
+    """
+    grouped = Blocks.of(df, keys, order)
+    window, parts, names = grouped.window(), {}, {}
+
+    def shared(part: Column) -> Column:
+        name = names.setdefault(str(part), f"_part_{len(names)}")
+        parts[name] = part
+        return F.col(name)
+
+    results = {name: s.finish(*map(shared, s.parts(window))) for name, s in statistics.items()}
+    framed = grouped.frame(
+        lambda _: parts,
+        before=max(statistic.rows.before for statistic in statistics.values()),
+        after=max(statistic.rows.after for statistic in statistics.values()),
     )
-    return framed.result(df, {name: name for name in statistics})
+    return framed.result(df, results)
 
 
 # A row enters time windows at its own time and leaves them one window length later. Each end rule

@@ -7,6 +7,7 @@ every other band as one stand-in value that carries the band's weight.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ def with_running_quantiles(
         return [pa.array(seen), *[pa.array(row, mask=seen == 0) for row in found]]
 
     bounds = [f"_{side}_{name} double" for side in ("lower", "following") for name in wanted]
-    seeded = Blocks(rows, blocks.keys, ["_own", *blocks.order], blocks.has_cuts)
+    seeded = replace(blocks, rows=rows, order=["_own", *blocks.order])
     picked = seeded.compute(kernel, ", ".join(["_seen bigint", *bounds])).own_rows()
     return blocks.with_rows(picked.rows).with_columns(
         {

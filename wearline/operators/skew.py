@@ -7,14 +7,14 @@ from it has a fixed bound. The sample only decides where work runs, never what t
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from wearline.errors import check_choice
-from wearline.operators.sort_keys import Order, sort_columns, sort_keys
+from wearline.operators.sort_keys import Order, sortable
 
 # Session setting that fixes the rows per block; by default it follows the shuffle partitions.
 BLOCK_ROWS_SETTING = "spark.wearline.blockRows"
@@ -25,6 +25,7 @@ BLOCKS_PER_PARTITION = 4
 SAMPLES_PER_BLOCK = 32
 
 KEY_HASH = "_key_hash"
+POSITION = "_position"
 
 JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -47,16 +48,22 @@ def row_hash(df: DataFrame) -> Column:
     return key_hash([f"`{name}`" for name in plain])
 
 
-def hash_is_in(hashes: Sequence[int]) -> Column:
-    """Whether the ``KEY_HASH`` column holds one of the given values."""
-    return F.expr(f"{KEY_HASH} IN ({', '.join(f'{value}L' for value in hashes)})")
+def is_hot(keys: Sequence[str], cuts: Mapping[int, list[str]]) -> Column:
+    """Whether a row's key is among those that ``find_cuts`` found."""
+    return key_hash(keys).isin(*cuts)
+
+
+def with_position(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add the ``KEY_HASH``, and a ``POSITION`` that sorts rows by that hash and then in order."""
+    hashed = df.withColumn(KEY_HASH, key_hash(keys))
+    return hashed.withColumn(POSITION, sortable([KEY_HASH, *order], df.schema))
 
 
 def find_cuts(df: DataFrame, keys: Sequence[str], order: Order = ()) -> dict[int, list[str]]:
     """For each hot key's hash, the places at which to cut its rows into blocks of even size.
 
-    A place is a JSON object of the key hash and the order's columns. There are about
-    ``MAX_BLOCKS`` of them at most, however large the table is.
+    A place is a ``POSITION`` as JSON. There are about ``MAX_BLOCKS`` of them at most, however large
+    the table is.
     """
     row_count = df.count()
     block_rows = _block_rows(df, row_count)
@@ -64,15 +71,14 @@ def find_cuts(df: DataFrame, keys: Sequence[str], order: Order = ()) -> dict[int
         return {}
 
     stride = min(SAMPLES_PER_BLOCK, block_rows)
-    names = [key.name for key in sort_keys(order)]
     places = (
-        df.select(key_hash(keys).alias(KEY_HASH), *names)
-        .sample(fraction=stride / block_rows, seed=0)
+        with_position(df.sample(fraction=stride / block_rows, seed=0), keys, order)
+        .select(KEY_HASH, POSITION)
         .repartition(KEY_HASH)
-        .sortWithinPartitions(KEY_HASH, *sort_columns(order))
-        .withColumn("_place", F.monotonically_increasing_id())
-        .where(f"_place % {stride} = {stride - 1}")
-        .select(KEY_HASH, F.to_json(F.struct(KEY_HASH, *names), JSON_OPTIONS))
+        .sortWithinPartitions(POSITION)
+        .withColumn("_number", F.monotonically_increasing_id())
+        .where(f"_number % {stride} = {stride - 1}")
+        .select(KEY_HASH, F.to_json(POSITION, JSON_OPTIONS))
     )
     cuts = defaultdict(list)
     for hashed, place in places.collect():
@@ -103,15 +109,11 @@ def lookup_join(
     joined_on = list(on)
     if cuts := find_cuts(rows, on):
         counts = ", ".join(f"{hashed}L, {len(places)}L" for hashed, places in cuts.items())
-        salts = F.when(hash_is_in(list(cuts)), F.expr(f"map({counts})[{KEY_HASH}]")).otherwise(1)
-        rows = rows.withColumn(KEY_HASH, key_hash(on)).withColumn(
-            "_salt", F.pmod(row_hash(rows), salts)
-        )
-        lookup = lookup.withColumn(KEY_HASH, key_hash(on)).withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
-        )
+        salts = F.when(is_hot(on, cuts), F.expr(f"map({counts})")[key_hash(on)]).otherwise(1)
+        rows = rows.withColumn("_salt", F.pmod(row_hash(rows), salts))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined_on.append("_salt")
-    return join_null_safe(rows, lookup, joined_on, how).drop(KEY_HASH, "_salt")
+    return join_null_safe(rows, lookup, joined_on, how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -5,6 +5,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DateType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 
 @dataclass(frozen=True)
@@ -49,22 +61,36 @@ def sort_columns(order: Order) -> list[Column]:
     return [key.column() for key in sort_keys(order)]
 
 
-def sortable(order: Order) -> Column:
-    """One value that compares like an ascending order, for ``min_by`` and ``max_by``."""
+def sortable(order: Order, schema: StructType | None = None) -> Column:
+    """One struct that compares like the order, for ``<``, ``min_by`` and ``max_by``.
+
+    The table's ``schema`` is needed only if a key descends.
+    """
     parts = []
     for key in sort_keys(order):
-        if key.descending:
-            raise ValueError(f"This operator needs an ascending order, but {key.name} descends")
-        parts += [(F.isnotnull if key.nulls_first else F.isnull)(key.name), key.name]
-    return F.struct(*parts)
-
-
-def sorts_before_row(record: Column, order: Order) -> Column:
-    """Whether a struct of the order's columns sorts strictly before the current row."""
-    before = F.lit(False)
-    for key in reversed(sort_keys(order)):
-        other, own = record[key.name], F.col(key.name)
-        by_value = other > own if key.descending else other < own
-        by_nulls = F.isnull(other if key.nulls_first else own)
-        before = F.when(other.eqNullSafe(own), before).otherwise(F.ifnull(by_value, by_nulls))
-    return before
+        parts.append(f"`{key.name}` IS {'NOT ' * key.nulls_first}NULL")
+        if not key.descending:
+            parts.append(f"`{key.name}`")
+        elif schema is None:
+            raise ValueError(f"An ascending order is needed here, but {key.name} descends")
+        else:
+            parts.append(_mirror(f"`{key.name}`", schema[key.name].dataType))
+    return F.expr(f"struct({', '.join(f'{part} AS k{n}' for n, part in enumerate(parts))})")
+
+
+def _mirror(column: str, data_type: DataType) -> str:
+    """SQL for a value that rises exactly as the column falls."""
+    if isinstance(data_type, BooleanType):
+        return f"NOT {column}"
+    if isinstance(data_type, IntegralType):
+        return f"~{column}"
+    if isinstance(data_type, NumericType):
+        return f"struct(NOT isnan({column}), -{column})"
+    if isinstance(data_type, (DateType, TimestampNTZType)):
+        return f"TIMESTAMP_NTZ '1970-01-01' - {column}"
+    if isinstance(data_type, TimestampType):
+        return f"~unix_micros({column})"
+    if isinstance(data_type, (StringType, BinaryType)):
+        # The closing letter sorts a text after all longer ones that begin with it.
+        return f"translate(hex({column}), '0123456789ABCDEF', 'FEDCBA9876543210') || 'G'"
+    raise TypeError(f"Cannot order {data_type.simpleString()} downward")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.errors import TooLargeError
-from wearline.functions.missing import ColumnOrName, or_else
+from wearline.functions.missing import ColumnOrName, or_else, present
 from wearline.operators.categories import MAX_LEVELS, find_levels
 from wearline.session import materialize
 
@@ -36,7 +36,7 @@ def pivot_table(
     rows = df.dropna(subset=index).where(F.col(column).isin(levels))
 
     def cell(inside: Column) -> Column:
-        return or_else(aggregate(*[F.when(inside, F.col(name)) for name in values]), fill)
+        return or_else(aggregate(*[F.when(inside, present(df, name)) for name in values]), fill)
 
     cells = [cell(F.col(column) == level).alias(str(level)) for level in levels]
     if margin is None:

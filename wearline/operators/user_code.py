@@ -61,7 +61,7 @@ def reduce_groups(
         _refuse_large_groups(df, keys, max_group_rows)
     elif (blocks := Blocks.of(rows, keys, order)).has_cuts:
         few = _per_block(blocks.cut_groups(), columns, condense, df.select(*columns).schema)
-        rows = blocks.rows.where(f"{BLOCK} = 0").unionByName(few, allowMissingColumns=True)
+        rows = rows.where(~blocks.in_cut_group).unionByName(few, allowMissingColumns=True)
 
     schema = StructType.fromDDL(result)
     [name] = schema.names

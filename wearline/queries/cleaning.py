@@ -69,11 +69,11 @@ _MAX_LOAD_KG = 3000
 
 def replace_values(spark: SparkSession, folder: str) -> DataFrame:
     """Clean logger error codes and road labels by value lists, patterns and conditions."""
-    road = F.regexp_replace("road", r" +\z", "")
+    trips = read_table(spark, folder, "trips")
     distance, load = nan_to_null("distance_km"), F.col("load_kg")
-    return read_table(spark, folder, "trips").select(
+    return trips.withColumn("road", F.regexp_replace("road", r" +\z", "")).select(
         "trip_id",
-        projections.replace_values(road, _ROAD_LABELS).alias("road"),
+        projections.replace_values("road", _ROAD_LABELS).alias("road"),
         projections.replace_values(nan_to_null("temp_c"), {TEMPERATURE_ERROR: None}).alias("temp_c"),
         projections.keep_where(distance, distance >= 0).alias("distance_km"),
         projections.replace_where(load, load > _MAX_LOAD_KG, _MAX_LOAD_KG).alias("load_kg"),

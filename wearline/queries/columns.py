@@ -125,12 +125,15 @@ def convert_timezone(spark: SparkSession, folder: str, strict: bool = False) ->
         "vehicle_id", zones.known_zone(spark, "time_zone").alias("zone")
     )
     trips = read_table(spark, folder, "trips").select("trip_id", "vehicle_id", "started_at")
+    zoned = lookup_join(trips, vehicles, VEHICLE).withColumn(
+        "status", zones.wall_clock_status("started_at", "zone")
+    )
     columns = {
         "local_start": zones.to_local("started_at", "zone"),
-        "utc_if_local": zones.to_utc("started_at", "zone", strict),
-        "zone_status": zones.wall_clock_status("started_at", "zone"),
+        "utc_if_local": zones.to_utc("started_at", "zone", strict, status="status"),
+        "zone_status": F.col("status"),
     }
-    return _derive(lookup_join(trips, vehicles, VEHICLE), "trip_id", columns)
+    return _derive(zoned, "trip_id", columns)
 
 
 def calendar_offsets(spark: SparkSession, folder: str) -> DataFrame:

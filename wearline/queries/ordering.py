@@ -1,14 +1,17 @@
 """Sorting, ranking and numbering trips."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.missing import nan_to_null
 from wearline.operators import ranking
 from wearline.operators.reshape import concat
-from wearline.operators.sort_keys import SortKey, descending
+from wearline.operators.sort_keys import descending
 from wearline.plans.trips import DRIVING_ORDER, VEHICLE
 from wearline.queries.shared_sql import ALONG_TRIPS
+from wearline.session import materialize
 from wearline.sources.files import read_table
 
 
@@ -30,13 +33,15 @@ FROM (SELECT trip_id, road, if(isnan(distance_km), NULL, distance_km) AS distanc
 def top_k(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """Find the fleet's longest and shortest trips under each rule for ties."""
     trips = read_table(spark, folder, "trips").select("trip_id", "vehicle_id", "distance_km")
-
-    def under_each_rule(by: SortKey) -> DataFrame:
-        rules = ("first", "last", "all")
-        return concat({r: ranking.top_k(trips, by, k, ["trip_id"], r) for r in rules}, "keep_rule")
-
-    orders = {"largest": descending("distance_km"), "smallest": SortKey("distance_km")}
-    return concat({name: under_each_rule(by) for name, by in orders.items()}, "direction")
+    picks = []
+    for direction, by in {"largest": descending("distance_km"), "smallest": "distance_km"}.items():
+        # The other two rules only choose among the trips that "all" takes.
+        leading = materialize(ranking.top_k(trips, by, k, ["trip_id"], keep="all"))
+        taken = {rule: ranking.top_k(leading, by, k, ["trip_id"], rule) for rule in ("first", "last")}
+        for rule, rows in {**taken, "all": leading}.items():
+            tags = F.lit(direction).alias("direction"), F.lit(rule).alias("keep_rule")
+            picks.append(rows.select(*tags, "*"))
+    return reduce(DataFrame.union, picks)
 
 
 TOP_K_SQL = """

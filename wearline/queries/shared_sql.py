@@ -72,7 +72,8 @@ callbacks AS (
                  TRY_CAST(listed_km AS DOUBLE[]) AS km
           FROM replies
           WHERE json_type(param, '$.damage_id') = 'VARCHAR'
-            AND json_type(param, '$.damage_type_id') IN ('BIGINT', 'UBIGINT'))
+            AND json_type(param, '$.damage_type_id') IN ('BIGINT', 'UBIGINT')
+            AND json_type(listed_km, '$[*]') <@ ['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'])
     WHERE len(km) > 0)
 """
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -51,6 +52,10 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once and keep it in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, a Parquet table can be counted from its footers and read column by column.
+    """
+    path = work_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

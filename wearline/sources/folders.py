@@ -7,6 +7,7 @@ class Folder:
     """A folder reached through the session's Hadoop settings. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())

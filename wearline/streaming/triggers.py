@@ -6,12 +6,14 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wearline.functions.missing import finite
 from wearline.functions.times import epoch_micros, from_epoch_micros
 from wearline.plans.selection import NEVER, THRESHOLD_KM
 from wearline.schemas import SERIES_KEY
+from wearline.sources.folders import Folder
 from wearline.streaming.feeds import Feed, run_available
 
 TRIGGERS = """
@@ -19,18 +21,22 @@ TRIGGERS = """
     read_at timestamp_ntz, prior_km double, trigger_no int
 """
 
-# Times cross to Python as microseconds, which spares a conversion per series.
+# Times cross to Python as microseconds.
 _FIRED = TRIGGERS.replace("timestamp_ntz", "bigint")
-_FIRED_COLUMNS = ["reading_id", *SERIES_KEY, "mileage", "read_at", "prior_km", "trigger_no"]
-_LAST_FIRING = "mileage double, read_at bigint, trigger_no int"
+_READING = ["reading_id", *SERIES_KEY, "mileage", "read_at"]
+_LAST_FIRINGS = """firings array<struct<
+    damage_id: string, damage_type_id: bigint, mileage: double, read_at: bigint, trigger_no: int>>"""
 _NEVER_FIRED = (0.0, int(np.datetime64(NEVER, "us").astype("int64")), 0)
 
+_SHARDS_PER_PARTITION = 16
+
 
 class DistanceTrigger:
     """Fires when a series has advanced in both distance and time since it last fired.
 
-    Each firing depends on the one before, so a series is handled by one task per batch. That task
-    holds four numbers per reading of the batch and three numbers of state.
+    A call into Python costs milliseconds, so series are hashed into shards and each state entry
+    holds the last firings of one shard. Every firing depends on the one before, which keeps a series
+    in one task; the size of a batch bounds how much of it that task gets.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold_km: float = THRESHOLD_KM) -> None:
@@ -46,12 +52,13 @@ class DistanceTrigger:
             readings.stream(self.spark)
             .where(finite("mileage") > self.threshold_km)
             .withColumns({name: epoch_micros(name) for name in ("read_at", "received_at")})
+            .withColumn("shard", F.pmod(F.xxhash64(*SERIES_KEY), self._shards()))
             .drop("damage")
         )
-        fired = candidates.groupBy(*SERIES_KEY).applyInPandasWithState(
+        fired = candidates.groupBy("shard").applyInPandasWithState(
             partial(_fire, self.threshold_km),
             _FIRED,
-            _LAST_FIRING,
+            _LAST_FIRINGS,
             "append",
             GroupStateTimeout.NoTimeout,
         )
@@ -65,22 +72,27 @@ class DistanceTrigger:
     def _path(self) -> str:
         return f"{self.folder}/triggers"
 
+    def _shards(self) -> int:
+        """The number of shards. The first run fixes it, or a series would lose its state."""
+        noted = Folder(self.spark, f"{self.folder}/shards")
+        if not noted.names():
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            noted.create_empty(str(_SHARDS_PER_PARTITION * partitions))
+        return int(noted.names()[0])
+
 
 def _fire(
-    threshold_km: float, series: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    threshold_km: float, shard: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    last_km, last_at, count = state.get if state.exists else _NEVER_FIRED
-    names = ("received_at", "reading_id", "mileage", "read_at")
-    parts = [[chunk[name].to_numpy() for name in names] for chunk in chunks]
-    received_at, reading_ids, mileages, read_at = map(np.concatenate, zip(*parts))
-    arrival = np.lexsort((reading_ids, received_at))
-
+    last = {tuple(entry[:2]): tuple(entry[2:]) for entry in (state.get[0] if state.exists else [])}
+    readings = pd.concat(chunks).sort_values(["received_at", "reading_id"])
     fired = []
-    for reading_id, km, at in zip(reading_ids[arrival], mileages[arrival], read_at[arrival]):
+    for reading in zip(*[readings[name].tolist() for name in _READING]):
+        series, (km, at) = reading[1:3], reading[3:]
+        last_km, last_at, count = last.get(series, _NEVER_FIRED)
         if km - last_km > threshold_km and at > last_at:
-            count += 1
-            fired.append((reading_id, *series, km, at, last_km, count))
-            last_km, last_at = float(km), int(at)
+            last[series] = (km, at, count + 1)
+            fired.append((*reading, last_km, count + 1))
     if fired:
-        state.update((last_km, last_at, count))
-        yield pd.DataFrame(fired, columns=_FIRED_COLUMNS)
+        state.update(([series + firing for series, firing in last.items()],))
+        yield pd.DataFrame(fired, columns=[*_READING, "prior_km", "trigger_no"])
