@@ -20,7 +20,9 @@ _SPECIAL_TIMES = (
 )
 _ZONES = ("Europe/Berlin", "Australia/Lord_Howe", "EST", "UTC", "europe/berlin", "+01:00", "", None)
 _PLATES = ("T-ß-10", "　\tİx-Σ\xa0", "-7", "+", "", " ", "😀-", "a--b-c-d-e-f-g-0", None)
-_ROADS = ("urban", "urban", "rural", "gravel", "offroad", "Gravel", "gravel  ", "All", "n/a ", "", None)
+_ROADS = (
+    "urban", "urban", "rural", "gravel", "offroad", "Gravel", "gravel  ", "All", "n/a ", "", None
+)
 _NOTES = ('a,"b"\r\nc', "\\", ' \\" ', "NULL", "\n", "#x", "\r", '""', "😀\t", "", None)
 
 
@@ -39,7 +41,9 @@ class _Dice(Random):
 
     def time(self) -> datetime:
         near = datetime(2024, 2, 24) + timedelta(hours=2 * self.randrange(100))
-        return self.mostly(near, *_SPECIAL_TIMES) + timedelta(microseconds=self.mostly(0, 1, 500_000))
+        return self.mostly(near, *_SPECIAL_TIMES) + timedelta(
+            microseconds=self.mostly(0, 1, 500_000)
+        )
 
     def curve(self, length: int, step: float) -> list | None:
         values, level = [], 0.0
@@ -184,7 +188,9 @@ def _export_line(dice: _Dice, number: int, documents: list) -> dict:
             "remark": {"mileages": [1, 2, 3]},
         }
     )
-    return {"line_id": number, "body": dice.mostly(body, body[:-1], f"[{body}]", body + "}", " ", None)}
+    return {
+        "line_id": number, "body": dice.mostly(body, body[:-1], f"[{body}]", body + "}", " ", None)
+    }
 
 
 def _reading(dice: _Dice, number: int, series: list) -> dict:
@@ -234,6 +240,8 @@ def _visit(dice: _Dice, number: int) -> dict:
         "labor_text": dice.pick("-0:00:01", "100:59:59", "1:60:00", "9" * 17 + ":00:00", "1:2:3"),
         "next_due_text": dice.pick("29.02.2024", "29.02.2023", "1.2.2024", " 31.12.1999 ", None),
         **{f"{p}_{axle}": dice.number(4) for p in ("tread", "pad") for axle in ("front", "rear")},
-        "repairs": dice.mostly([None, {"activity": dice.pick("fit", None), "materials": materials}]),
+        "repairs": dice.mostly(
+            [None, {"activity": dice.pick("fit", None), "materials": materials}]
+        ),
         "notes": dice.choice(_NOTES),
     }

@@ -17,7 +17,8 @@ from wearline.functions.workdays import WorkCalendar
 from wearline.operators.filters import between_times
 from wearline.queries.columns import coerce_columns, convert_timezone, string_functions
 
-TIMES = [datetime(2023, 12, 20, 2, 30) + timedelta(n) for n in range(110)] + [datetime(1969, 12, 31)]
+TIMES = [datetime(2023, 12, 20, 2, 30) + timedelta(n) for n in range(110)]
+TIMES.append(datetime(1969, 12, 31))
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,9 @@ def test_floor_division_of_every_sign(spark):
 
 def test_whole_numbers_beyond_the_range_of_a_long(spark):
     values = [-2.5, -0.5, 1.5, 3.0, 1e300]
-    result = table(spark, "v double", zip(values)).select("v", numeric.floor("v"), numeric.ceil("v"))
+    result = table(spark, "v double", zip(values)).select(
+        "v", numeric.floor("v"), numeric.ceil("v")
+    )
     assert_same_rows(result, zip(values, np.floor(values), np.ceil(values)))
 
 
@@ -149,7 +152,9 @@ def test_plates_are_taken_apart_as_python_does(spark, request, tables):
 
 
 def test_time_zones_at_every_kind_of_clock_change(spark, tmp_path):
-    names = ["Europe/Berlin", "America/Chicago", "Australia/Lord_Howe", "Pacific/Apia", "EST", "UTC"]
+    names = [
+        "Europe/Berlin", "America/Chicago", "Australia/Lord_Howe", "Pacific/Apia", "EST", "UTC"
+    ]
     names += ["europe/berlin", "+01:00", "PST", "", None]
     changes = [(2023, 10, 29), (2023, 11, 5), (2024, 3, 31), (2024, 4, 7), (2011, 12, 30)]
     starts = [datetime(*day) + timedelta(minutes=30 * n) for day in changes for n in range(-50, 52)]

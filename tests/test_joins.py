@@ -21,7 +21,8 @@ RIGHT = [("a", "4"), (None, "5"), (None, "6"), ("c", "7")]
 @pytest.mark.parametrize("hot_keys", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "right", "outer"])
 def test_merge_matches_null_keys_and_tells_the_sides_apart(spark, how, hot_keys):
-    left, right = table(spark, "k string, v string", LEFT), table(spark, "j string, v string", RIGHT)
+    left = table(spark, "k string, v string", LEFT)
+    right = table(spark, "j string, v string", RIGHT)
     result = merge(left, right, ["k"], how, right_on=["j"], indicator="side", hot_keys=hot_keys)
     frames = [pd.DataFrame(rows, columns=["k", "v"]) for rows in (LEFT, RIGHT)]
     assert result.columns == ["k", "v_x", "v_y", "side"]
@@ -29,7 +30,8 @@ def test_merge_matches_null_keys_and_tells_the_sides_apart(spark, how, hot_keys)
 
 
 def test_merge_refuses_an_unexpected_cardinality(spark):
-    left, right = table(spark, "k string, v string", LEFT), table(spark, "k string", [["a"], [None]])
+    left = table(spark, "k string, v string", LEFT)
+    right = table(spark, "k string", [["a"], [None]])
     assert merge(left, right, ["k"], validate="m:1").count() == 3
     with pytest.raises(CardinalityError, match="is m:1, not 1:m"):
         merge(left, right, ["k"], validate="1:m")
@@ -54,7 +56,9 @@ def test_asof_join_on_numbers(spark, either_way, direction, allow_exact):
     expected = pd.merge_asof(
         left, right, left_on="at", right_on="since", allow_exact_matches=allow_exact, **options
     )
-    assert_same_rows(join_asof(*frames, "at", "since", allow_exact=allow_exact, **options), expected)
+    assert_same_rows(
+        join_asof(*frames, "at", "since", allow_exact=allow_exact, **options), expected
+    )
 
 
 def test_asof_join_matches_nothing_to_a_missing_position(spark):

@@ -2,13 +2,12 @@
 
 import json
 import math
-from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_same_rows, load_rows, run_sql, stop_at, write_tables
+from tests.support import Stopped, assert_same_rows, run_sql, stop_at, write_tables
 from wearline.plans import refresh, selection
 from wearline.plans.fleet import FleetSources
 from wearline.plans.refresh import RefreshStore
@@ -49,7 +48,9 @@ def sources(tmp_path_factory) -> FleetSources:
         tmp_path_factory.mktemp("fleet"),
         vehicles=[dict(zip(("vehicle_id", "user_id", "updated_at"), row)) for row in VEHICLES],
         component_type_vehicle=[
-            {"component_type_vehicle_id": n, "vehicle_id": n // 10} for n in {d[1] for d in DOCUMENTS}
+            {"component_type_vehicle_id": n, "vehicle_id": n // 10} for n in {
+                d[1] for d in DOCUMENTS
+            }
         ],
         component_damages=[
             {
@@ -95,11 +96,11 @@ def test_a_series_is_held_against_its_newest_prognosis(spark, sources):
 
 def test_without_any_history_every_series_is_due(spark, sources):
     fleet = sources.load(spark, user_id=5)
-    assert selection.due_pairs(replace(fleet, history=fleet.history.limit(0))).count() == 8
+    assert selection.due_pairs(fleet.reading(history=fleet.history.limit(0))).count() == 8
 
 
 def test_a_run_that_stops_before_logging_is_completed_by_the_next(spark, sources, store):
-    store.requests.start_from(sources.requests.load(spark, store.requests.schema))
+    store.requests.start_from(sources.load(spark).requests)
     with stop_at(store.requests), pytest.raises(Stopped):
         refresh.submit_due(spark, sources, store, user_id=5)
     assert str(refresh.submit_due(spark, sources, store, 5)) == "Submitted 0, logged 4, set aside 0"
@@ -114,7 +115,9 @@ def test_a_run_that_stops_before_logging_is_completed_by_the_next(spark, sources
 
 
 def test_each_run_spends_its_budget_on_the_newest_series(spark, sources, store):
-    sizes = [refresh.work_off_queue(sources.load(spark), store, budget).count() for budget in (0, 2, 2)]
+    sizes = [
+        refresh.work_off_queue(sources.load(spark), store, budget).count() for budget in (0, 2, 2)
+    ]
     assert sizes == [0, 2, 1]
     expected = [("foreign", 1, 2), ("boundary", 2, 2), ("new", 3, 3)]
     assert_same_rows(store.queue_log.read().select("damage_id", "queue_no", "run_no"), expected)
@@ -131,7 +134,9 @@ def test_scoring_replaces_prognoses_once_even_after_a_stop(spark, sources, store
     history = store.history.read().select(
         *SERIES_KEY, F.expr("int(results.mileage[0])"), F.btrim("update_date_at", F.lit('"'))
     )
-    fresh = [("boundary", 1, 3000, "2020-02-10 12:00:00"), ("foreign", 1, 9000, "2020-02-12 00:00:00")]
+    fresh = [
+        ("boundary", 1, 3000, "2020-02-10 12:00:00"), ("foreign", 1, 9000, "2020-02-12 00:00:00")
+    ]
     assert_same_rows(history, PROGNOSES[1:] + fresh)
     assert store.requests.read().count() == 4
     assert store.set_aside.read().first().reason == "fewer than two distinct mileages"
@@ -159,7 +164,9 @@ def test_payloads_decode_to_the_stored_lists(spark, request, tables):
 
     folder = request.getfixturevalue(tables)
     sendable = f"WITH {FLEET} FROM series WHERE len(mileages) > 0 AND len(damage) > 0"
-    series = {(s["damage_id"], s["damage_type_id"]): s for s in run_sql(sendable, folder).to_pylist()}
+    series = {
+        (s["damage_id"], s["damage_type_id"]): s for s in run_sql(sendable, folder).to_pylist()
+    }
     for row in build_payloads(spark, folder).collect():
         stored = series.pop((row.damage_id, row.damage_type_id))
         data = json.loads(row.payload, parse_constant=pytest.fail)["data"]
@@ -167,5 +174,7 @@ def test_payloads_decode_to_the_stored_lists(spark, request, tables):
         assert comparable(data["distance"]) == comparable(stored["mileages"])
         assert (row.damage_points, row.distance_points) == tuple(map(len, data.values()))
         assert row.update_date_at == (stored["updated_at"] and f'"{stored["updated_at"]}"')
-        assert json.loads(row.callback_param) == {n: row[n] for n in (*SERIES_KEY, "update_date_at")}
+        assert json.loads(row.callback_param) == {
+            n: row[n] for n in (*SERIES_KEY, "update_date_at")
+        }
     assert not series

@@ -5,11 +5,18 @@ from math import inf, nan
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, table
 from wearline.errors import TooLargeError
-from wearline.operators import binning, categories, nested, projections, reshape, tabulate, user_code
+from wearline.operators import (
+    binning,
+    categories,
+    nested,
+    projections,
+    reshape,
+    tabulate,
+    user_code,
+)
 
 
 @pytest.fixture(scope="module")
@@ -69,9 +76,10 @@ def test_pivot_table_finds_its_levels_and_fills_empty_cells(sales):
     assert_same_rows(pivoted, [("a", 2.0, 8.0), ("b", 0.0, 0.0)])
 
 
-def test_crosstab_refuses_too_many_columns(sales):
-    with pytest.raises(TooLargeError):
-        tabulate.crosstab(sales, "shop", "item", max_levels=1)
+def test_crosstab_with_too_many_columns_for_a_constant_list(sales):
+    in_strips = tabulate.crosstab(sales, "shop", "item", max_levels=1)
+    assert_same_rows(in_strips, tabulate.crosstab(sales, "shop", "item"))
+    assert in_strips.where("shop = 'b' AND item = 'x'").first().row_count == 0
 
 
 def test_replacements_do_not_feed_each_other(sales):
@@ -113,9 +121,13 @@ def test_row_function_sees_nested_values_unchanged(spark):
 
 
 def test_any_group_function_gets_whole_groups(sales):
-    spread = user_code.reduce_groups(sales, ["shop"], ["price"], lambda g: g.price.std(), "s double")
+    spread = user_code.reduce_groups(
+        sales, ["shop"], ["price"], lambda g: g.price.std(), "s double"
+    )
     assert_same_rows(spread, [("a", 13**0.5), ("b", None), (None, None)])
-    dear = user_code.apply_groups(sales, ["shop"], ["price"], lambda g: g[g.price > 2], "price double")
+    dear = user_code.apply_groups(
+        sales, ["shop"], ["price"], lambda g: g[g.price > 2], "price double"
+    )
     assert_same_rows(dear, [("a", 1, 3.0), ("a", 2, 8.0), (None, 1, 5.0)])
 
 
@@ -134,7 +146,9 @@ def test_runs_are_stitched_across_many_pieces(spark, either_way):
     def stitch(earlier: dict, later: dict) -> dict | None:
         return {"size": earlier["size"] + later["size"]} if earlier["v"] == later["v"] else None
 
-    rows = table(spark, "k int, n int, v string", [(1, *e) for e in enumerate("abbbbbbbbbbcdaaaaa")])
+    rows = table(
+        spark, "k int, n int, v string", [(1, *e) for e in enumerate("abbbbbbbbbbcdaaaaa")]
+    )
     result = user_code.apply_groups(rows, ["k"], ["n"], runs, "v string, size long", stitch)
     expected = [("a", 1), ("b", 10), ("c", 1), ("d", 1), ("a", 5)]
     assert_same_rows(result, [(1, n, *run) for n, run in enumerate(expected, 1)])

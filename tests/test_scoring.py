@@ -17,10 +17,14 @@ from wearline.schemas import SERIES_KEY
 from wearline.sources.files import read_table
 from wearline.sources.stored import StoredTable
 
+SERIES = "damage_id string, damage_type_id long"
+
 
 def test_a_failing_model_stops_no_other_series(spark):
-    schema = "damage_id string, damage_type_id long, points array<struct<km: double, damage: double>>"
-    curves = table(spark, schema, [("a", 1, [(0.0, 1.0), (10.0, 2.0)]), ("b", 1, []), ("c", 1, None)])
+    schema = f"{SERIES}, points array<struct<km: double, damage: double>>"
+    curves = table(
+        spark, schema, [("a", 1, [(0.0, 1.0), (10.0, 2.0)]), ("b", 1, []), ("c", 1, None)]
+    )
     models = Models()
     models.register("first_damage", lambda km, damage: damage[0])
     scored = models.score(curves, ["first_damage", "line_slope"], ahead_km=5)
@@ -61,10 +65,12 @@ def test_remote_jobs_finish_fail_or_time_out_independently(spark):
         "garbled": "unreadable predictions",
         "lost": "timed out",
     }
-    schema = "job_id string, damage_id string, damage_type_id long, payload string, callback_param string"
+    schema = f"job_id string, {SERIES}, payload string, callback_param string"
     messages = table(spark, schema, [(job, "d", 1, "{}", "{}") for job in errors])
     patience = remote.Patience(2, jobs_in_flight=2, poll_seconds=0.01, timeout_seconds=1)
-    replies = remote.score_remotely(messages, Service, patience).select("job_id", "success", "error")
+    replies = remote.score_remotely(messages, Service, patience).select(
+        "job_id", "success", "error"
+    )
     assert_same_rows(replies, [(job, error is None, error) for job, error in errors.items()])
 
 
@@ -106,7 +112,9 @@ def test_the_request_log_keeps_its_rows_and_takes_each_state_once(spark, odd, tm
         (upsert_documents, "component_damages", "broken_lines"),
     ],
 )
-def test_a_merge_survives_a_stop_and_changes_nothing_twice(spark, odd, tmp_path, job, name, quarantine):
+def test_a_merge_survives_a_stop_and_changes_nothing_twice(
+    spark, odd, tmp_path, job, name, quarantine
+):
     original = read_table(spark, odd, name)
     merged = StoredTable(spark, f"{tmp_path}/{name}", schemas.TABLES[name]).start_from(original)
     set_aside = StoredTable(spark, f"{tmp_path}/{quarantine}", "line_id long, event_id long")

@@ -1,7 +1,6 @@
 """Files, stored tables, databases and the command line."""
 
 import json
-from datetime import datetime
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace

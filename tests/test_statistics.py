@@ -101,7 +101,9 @@ def test_trip_wear_model_beats_the_baseline_on_later_trips(spark, typical):
     result = learn_trip_wear(spark, typical).toPandas().set_index("trip_id")
     baseline = trips.distance_km * train.wear.sum() / train.distance_km.sum()
     assert set(result.index) == set(trips.index[trips.started_at >= "2024-03-01"])
-    misses = [(guess - result.actual_wear).abs().mean() for guess in (result.predicted_wear, baseline)]
+    misses = [
+        (guess - result.actual_wear).abs().mean() for guess in (result.predicted_wear, baseline)
+    ]
     assert misses[0] < 0.5 * misses[1]
 
 
@@ -132,7 +134,9 @@ def test_damage_model_covers_exactly_the_readings_ahead_of_a_series(spark, odd):
                 lines[document["_id"], kind] = km.max(), np.poly1d(np.polyfit(km, damage, 1))
     expected = {}
     for reading in load_rows(odd, "damage_readings"):
-        farthest, line = lines.get((reading["damage_id"], reading["damage_type_id"]), (np.inf, None))
+        farthest, line = lines.get(
+            (reading["damage_id"], reading["damage_type_id"]), (np.inf, None)
+        )
         if reading["mileage"] is not None and farthest < reading["mileage"] < np.inf:
             expected[reading["reading_id"]] = float(line(reading["mileage"]))
 

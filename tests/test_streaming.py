@@ -103,6 +103,8 @@ def test_late_results_never_displace_newer_ones(spark, odd, tmp_path):
     with stop_at(job.prognoses.table), pytest.raises(StreamingQueryException):
         job.run(events.second_half())
     job.run(events.first_half())
-    assert_agrees(job.prognoses.read().drop("update_date_at"), streams.STREAM_MERGE_RESULTS_SQL, odd)
+    assert_agrees(
+        job.prognoses.read().drop("update_date_at"), streams.STREAM_MERGE_RESULTS_SQL, odd
+    )
     quarantined = job.quarantine.read().select("event_id")
     assert 0 < quarantined.count() == quarantined.distinct().count()

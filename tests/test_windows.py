@@ -74,7 +74,9 @@ def test_triangular_weights():
 def test_rolling_time_under_every_boundary_rule(rows, frame, either_way):
     wanted = {"a": ("mean", "right"), "b": ("min", "both"), "c": ("max", "left")}
     wanted["d"] = ("sum", "neither")
-    timed = rows.withColumn("at", F.expr("timestampadd(SECOND, n, TIMESTAMP_NTZ '1969-12-31 23:58')"))
+    timed = rows.withColumn(
+        "at", F.expr("timestampadd(SECOND, n, TIMESTAMP_NTZ '1969-12-31 23:58')")
+    )
 
     def by_pandas(statistic: str, closed: str):
         def column(group: pd.DataFrame) -> np.ndarray:

@@ -51,7 +51,10 @@ def wall_clock_status(local: ColumnOrName, zone: ColumnOrName) -> Column:
 
 
 def to_utc(
-    local: ColumnOrName, zone: ColumnOrName, strict: bool = False, status: ColumnOrName | None = None
+    local: ColumnOrName,
+    zone: ColumnOrName,
+    strict: bool = False,
+    status: ColumnOrName | None = None,
 ) -> Column:
     """The UTC time at which clocks in the zone show ``local``.
 

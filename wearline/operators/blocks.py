@@ -164,8 +164,11 @@ class Blocks:
         on = [*self.keys, BLOCK]
         return self.with_rows(skew.join_null_safe(self.rows, F.broadcast(values), on, "left"))
 
-    def scan(self, scans: Mapping[str, Scan]) -> "Blocks":
-        """Add running aggregates over whole groups as columns."""
+    def scan(self, scans: Mapping[str, Scan], summarising: "Blocks | None" = None) -> "Blocks":
+        """Add running aggregates over whole groups as columns.
+
+        ``summarising`` may name rows that are cheaper to read and give the same result per block.
+        """
         frames = self._frames({scan.reach for scan in scans.values()}, self.window, own_row=True)
         inside = self.with_columns(
             {name: s.accumulate(s.value).over(frames[s.reach]) for name, s in scans.items()}
@@ -174,7 +177,8 @@ class Blocks:
             return inside
 
         merged = {n: s.complete(F.col(n), F.col(f"_far.{n}")) for n, s in scans.items()}
-        completed = inside.with_block_values(self._other_blocks(scans)).with_columns(merged)
+        far = (summarising or self)._other_blocks(scans)
+        completed = inside.with_block_values(far).with_columns(merged)
         return self.with_rows(completed.rows.drop("_far"))
 
     def _other_blocks(self, scans: Mapping[str, Scan]) -> DataFrame:

@@ -112,7 +112,8 @@ def _add_degree(blocks: Blocks, degree: int) -> Blocks:
         return f"ifnull(get({coefficients}, {power}), 0)"
 
     fit = f"{term(f'_fit_{degree - 1}')} + _gain * _basis[i]"
-    basis = f"{term('_basis', 'i - 1')} - _shift * {term('_basis')} - _ratio * {term('_last_basis')}"
+    basis = f"{term('_basis', 'i - 1')} - _shift * {term('_basis')}"
+    basis += f" - _ratio * {term('_last_basis')}"
     return _derive(
         projected,
         **{f"_fit_{degree}": f"transform(sequence(0, {degree}), i -> {fit})"},

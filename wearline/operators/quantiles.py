@@ -101,14 +101,16 @@ def describe(df: DataFrame, keys: Sequence[str], column: str, prefix: str = "")
 def _placed_values(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Each distinct value with its weight and the number of values ``_through`` it."""
     values = df.select(*keys, present(df, column).cast("double").alias("_value"))
-    blocks = Blocks.of(values, keys, ["_value"])
-    counted = blocks.rows.groupBy(*keys, BLOCK, "_value").agg(F.count("_value").alias("_weight"))
+    blocks = Blocks.of(values, keys, ["_value"]).with_columns(
+        {"_weight": F.isnotnull("_value").cast("int")}
+    )
+    counted = blocks.rows.groupBy(*keys, BLOCK, "_value").agg(F.sum("_weight").alias("_weight"))
     scans = {
         "_through": total("_weight"),
         "_count": total("_weight", Reach.ALL),
         "_sum": total(F.expr("_weight * _value"), Reach.ALL),
     }
-    return blocks.with_rows(counted).scan(scans).rows
+    return blocks.with_rows(counted).scan(scans, summarising=blocks).rows
 
 
 def _count() -> Column:

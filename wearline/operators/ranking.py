@@ -17,12 +17,13 @@ from wearline.operators.sort_keys import (
     sortable,
 )
 
-# Each rule for ties, in terms of the places (from 1) that ``_with_tie_runs`` works out.
+# Each rule for ties, in terms of the places (from 1) that ``_from_tie_runs`` works out.
+_RUN_LAST = "ifnull(_next_run - 1, _group_size)"
 _RANKS = {
     "first": "_place",
     "min": "_run_first",
-    "max": "_run_last",
-    "average": "(_run_first + _run_last) / 2",
+    "max": _RUN_LAST,
+    "average": f"(_run_first + {_RUN_LAST}) / 2",
     "dense": "_run_no",
 }
 _RANKS |= {
@@ -62,8 +63,8 @@ def rank(
     rows = df.withColumn("_value", present(df, by.name)).withColumn(
         "_ranked", F.lit(rank_missing) | F.isnotnull("_value")
     )
-    ranks = {name: F.expr(f"IF(_ranked, {_RANKS[rule]}, NULL)") for name, rule in rules.items()}
-    return _with_tie_runs(rows, keys, value, tie_break).result(df, ranks)
+    ranks = {name: f"IF(_ranked, {_RANKS[rule]}, NULL)" for name, rule in rules.items()}
+    return _from_tie_runs(rows, keys, value, tie_break, ranks)
 
 
 def number_groups(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -73,33 +74,36 @@ def number_groups(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     """
     rows = df.withColumns({"_value": F.struct(*keys), "_ranked": F.lit(True)})
     numbers = {
-        "group_no": F.expr("_run_no - 1"),
-        "group_no_desc": F.expr("_ranked_runs - _run_no"),
-        "row_no": F.expr("_place - _run_first"),
-        "row_no_desc": F.expr("_run_last - _place"),
+        "group_no": "_run_no - 1",
+        "group_no_desc": "_ranked_runs - _run_no",
+        "row_no": "_place - _run_first",
+        "row_no_desc": f"{_RUN_LAST} - _place",
     }
-    return _with_tie_runs(rows, [], SortKey("_value"), order).result(df, numbers)
+    return _from_tie_runs(rows, [], SortKey("_value"), order, numbers)
 
 
-def _with_tie_runs(rows: DataFrame, keys: Sequence[str], by: SortKey, tie_break: Order) -> Blocks:
-    """Place each row, and the run of equal values it belongs to, within its group."""
+def _from_tie_runs(
+    rows: DataFrame, keys: Sequence[str], by: SortKey, tie_break: Order, formulas: Mapping[str, str]
+) -> DataFrame:
+    """Add SQL formulas of each row's place and of the run of equal values that it belongs to."""
     value = sortable([by.reversed() if by.descending else by])
     previous = (least if by.descending else greatest)(value, Reach.BEFORE)
     placed = Blocks.of(rows, keys, [by, *tie_break]).scan({"_place": count(), "_prior": previous})
 
-    starts_run = ~value.eqNullSafe(F.col("_prior"))
-    start, ranked = F.when(starts_run, F.col("_place")), F.col("_ranked")
-    runs = placed.scan(
-        {
-            "_run_first": greatest(start),
-            "_run_no": count(start),
-            "_rows": count(reach=Reach.ALL),
-            "_ranked_rows": total(ranked.cast("int"), Reach.ALL),
-            "_ranked_runs": count(F.when(ranked, start), Reach.ALL),
-            "_next_run": least(start, Reach.AFTER),
-        }
-    )
-    return runs.with_columns({"_run_last": F.expr("ifnull(_next_run - 1, _rows)")})
+    start = F.when(~value.eqNullSafe(F.col("_prior")), F.col("_place"))
+    ranked = F.col("_ranked")
+    scans = {
+        "_run_first": greatest(start),
+        "_run_no": count(start),
+        "_group_size": count(reach=Reach.ALL),
+        "_ranked_rows": total(ranked.cast("int"), Reach.ALL),
+        "_ranked_runs": count(F.when(ranked, start), Reach.ALL),
+        "_next_run": least(start, Reach.AFTER),
+    }
+    if needed := {name: scans[name] for name in scans if name in " ".join(formulas.values())}:
+        placed = placed.scan(needed)
+    outputs = {name: F.expr(formula) for name, formula in formulas.items()}
+    return placed.result(rows.drop("_value", "_ranked"), outputs)
 
 
 def head(df: DataFrame, keys: Sequence[str], order: Order, n: int, name: str) -> DataFrame:

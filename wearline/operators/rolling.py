@@ -134,7 +134,10 @@ class Rows:
 
         lags = range(self.before, -self.after - 1, -1)
         return self._statistic(
-            value, [F.min(value)], finish, lambda window: [F.lag(value, n).over(window) for n in lags]
+            value,
+            [F.min(value)],
+            finish,
+            lambda window: [F.lag(value, n).over(window) for n in lags],
         )
 
     def _count(self, value: Column) -> Moving:
@@ -153,7 +156,7 @@ class Rows:
         finish: Callable[..., Column],
         other_parts: Callable[[WindowSpec], list[Column]] = lambda _: [],
     ) -> Moving:
-        """``finish`` of the value count, the aggregates and the other parts, given enough values."""
+        """``finish`` of the count, the aggregates and the other parts, given enough values."""
 
         def parts(window: WindowSpec) -> list[Column]:
             framed = [part.over(self._frame(window)) for part in (F.count(value), *aggregates)]

@@ -21,7 +21,7 @@ def cumulative(
     """Add running aggregates, such as ``blocks.total``. A row without a value gets null."""
     running = Blocks.of(df, keys, order).scan({f"_{name}": scan for name, scan in scans.items()})
     return running.result(
-        df, {name: F.when(scan.value.isNotNull(), F.col(f"_{name}")) for name, scan in scans.items()}
+        df, {name: F.when(s.value.isNotNull(), F.col(f"_{name}")) for name, s in scans.items()}
     )
 
 

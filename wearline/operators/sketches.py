@@ -42,8 +42,8 @@ def approximate_quantiles(
 def trailing_distinct(df: DataFrame, date: str, column: str, days: int) -> DataFrame:
     """Per date with rows: ``row_count`` and estimates of a column's distinct values.
 
-    ``day_distinct`` covers that date and ``trailing_distinct`` the ``days`` dates up to it. Rows are
-    read once; only the daily sketches are repeated for each date they count toward.
+    ``day_distinct`` covers that date and ``trailing_distinct`` the ``days`` dates up to it. Rows
+    are read once; only the daily sketches are repeated for each date they count toward.
     """
     daily = df.groupBy(date).agg(
         F.count("*").alias("_rows"), F.theta_sketch_agg(column, _SKETCH_BITS).alias("_sketch")

@@ -1,13 +1,16 @@
 """Pivot tables and cross-tabulations with margins."""
 
+import json
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from wearline.errors import TooLargeError
 from wearline.functions.missing import ColumnOrName, or_else, present
 from wearline.operators.categories import MAX_LEVELS, find_levels
+from wearline.operators.skew import row_hash
 from wearline.session import materialize
 
 ALL = "All"
@@ -57,25 +60,17 @@ def crosstab(
 ) -> DataFrame:
     """Count every combination of two text columns, empty ones and margins included, in long form.
 
-    ``cell_kind`` is ``cell``, ``row_total``, ``column_total`` or ``total``. ``row_count`` comes with
-    its ``row_share``, ``column_share`` and ``total_share``. ``row`` may have any number of values,
-    ``column`` at most ``max_levels``.
+    ``cell_kind`` is ``cell``, ``row_total``, ``column_total`` or ``total``. ``row_count`` comes
+    with its ``row_share``, ``column_share`` and ``total_share``.
     """
     counted = F.count("*") if weight is None else F.sum(weight)
     # Missing keys are dropped first, so that from here on null marks a margin.
     cube = materialize(df.dropna(subset=[row, column]).cube(row, column).agg(counted.alias("_n")))
-    margins = cube.where(F.isnull(row) & F.isnotnull(column)).select(column, "_n")
-    totals = dict(margins.limit(max_levels + 1).collect())
-    if len(totals) > max_levels:
-        raise TooLargeError(f"{column} has more than {max_levels} distinct values")
-    grand_total = sum(totals.values())
-
-    every_column = F.arrays_zip(
-        F.lit([*totals, None]).cast("array<string>"), F.lit([*totals.values(), grand_total])
-    )
-    grid = cube.where(F.isnull(column)).select(
-        row, F.col("_n").alias("_of_row"), F.inline(every_column).alias(column, "_of_column")
-    )
+    rows = cube.where(F.isnull(column)).select(row, F.col("_n").alias("_of_row"))
+    columns = cube.where(F.isnull(row)).select(column, F.col("_n").alias("_of_column"))
+    width, grand_total = columns.agg(F.count("*"), F.max("_of_column")).first()
+    grid = _every_cell(rows, columns, width, max_levels)
+
     count = or_else(F.max("_n"), 0)
     cells = (
         grid.unionByName(cube, allowMissingColumns=True)
@@ -94,3 +89,16 @@ def crosstab(
         .otherwise("cell")
     )
     return cells.select(kind.alias("cell_kind"), "*").fillna(ALL, subset=[row, column])
+
+
+def _every_cell(rows: DataFrame, columns: DataFrame, width: int, max_levels: int) -> DataFrame:
+    """Repeat each row per column: from a constant list, or strip by strip if there are many."""
+    if width <= max_levels:
+        listed = json.dumps([entry.asDict() for entry in columns.collect()])
+        return rows.select("*", F.inline(F.from_json(F.lit(listed), ArrayType(columns.schema))))
+    strips = math.ceil(width / max_levels)
+    return (
+        rows.withColumn("_strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
+        .join(columns.withColumn("_strip", F.pmod(row_hash(columns), strips)), "_strip")
+        .drop("_strip")
+    )

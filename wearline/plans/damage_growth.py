@@ -40,11 +40,12 @@ def extrapolate(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``predicted_damage`` and ``line_damage`` to the rows whose ``mileage`` lies ahead."""
     km = F.col("mileage")
     line = line_at("line", km)
-    grown = F.expr("IF(farthest.km > 0, farthest.damage * pow(mileage / farthest.km, exponent), NULL)")
+    grown = F.expr(
+        "IF(farthest.km > 0, farthest.damage * pow(mileage / farthest.km, exponent), NULL)"
+    )
     predicted = F.greatest(F.ifnull(finite(grown), finite(line)), F.lit(0.0))
     return (
-        rows.where(is_finite(km))
-        .join(model, SERIES_KEY)
+        lookup_join(rows.where(is_finite(km)), model, SERIES_KEY, "inner")
         .where(km > F.col("farthest.km"))
         .select(*rows.columns, line.alias("line_damage"), predicted.alias("predicted_damage"))
     )

@@ -43,7 +43,9 @@ def upsert_export(collection: StoredTable, lines: DataFrame, quarantine: StoredT
     versions = stored.select("_id", whole.alias("old")).join(
         offered.select("_id", "line_id", whole.alias("new")), "_id", "outer"
     )
-    is_fresh = F.expr("new IS NOT NULL AND (old.updated_at IS NULL OR new.updated_at >= old.updated_at)")
+    is_fresh = F.expr(
+        "new IS NOT NULL AND (old.updated_at IS NULL OR new.updated_at >= old.updated_at)"
+    )
     outcome = F.when(F.isnull("old"), "inserted").when(is_fresh, "updated").otherwise("kept")
     merged = versions.select(
         F.when(is_fresh, F.col("new")).otherwise(F.col("old")).alias("document"),

@@ -1,6 +1,7 @@
 """Where the refresh jobs find their inputs, and how they load them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,35 +11,24 @@ from wearline import schemas
 from wearline.operators.projections import select_by_position
 from wearline.sources.files import FileSource, Schema, table_path
 
-# The relational tables are read by position, so their stored column names may be anything.
+# The relational tables are read by position, so a database may call their columns anything.
 VEHICLE_COLUMNS = {0: "vehicle_id", 1: "slug", 6: "user_id", 10: "updated_at"}
 COMPONENT_COLUMNS = {0: "component_type_vehicle_id", 1: "component_type_id", 2: "vehicle_id"}
 
 
-class Source(Protocol):
+class Location(Protocol):
     """Anything that yields a table, such as a ``FileSource`` or a ``JdbcTable``."""
 
     def load(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The rows."""
 
 
-@dataclass(frozen=True)
-class Fleet:
-    """Vehicles, their components, the components' damage documents and earlier prognoses."""
-
-    vehicles: DataFrame
-    components: DataFrame
-    documents: DataFrame
-    history: DataFrame
-
-    def fitted_components(self) -> DataFrame:
-        """The components whose vehicle exists, with that vehicle's columns."""
-        return self.components.join(self.vehicles, "vehicle_id")
+Source = Location | DataFrame
 
 
 @dataclass(frozen=True)
 class FleetSources:
-    """The location of each input."""
+    """The location of each input, or its rows."""
 
     vehicles: Source
     components: Source
@@ -49,23 +39,65 @@ class FleetSources:
     @classmethod
     def in_folder(cls, folder: str) -> "FleetSources":
         """The Parquet tables of one folder."""
-        names = (
-            "vehicles",
-            "component_type_vehicle",
-            "component_damages",
-            "prognosis_history",
-            "requests",
+        return cls(
+            vehicles=FileSource(table_path(folder, "vehicles")),
+            components=FileSource(table_path(folder, "component_type_vehicle")),
+            documents=FileSource(table_path(folder, "component_damages")),
+            history=FileSource(table_path(folder, "prognosis_history")),
+            requests=FileSource(table_path(folder, "requests")),
         )
-        return cls(*[FileSource(table_path(folder, name)) for name in names])
 
-    def load(self, spark: SparkSession, user_id: int | None = None) -> Fleet:
+    def load(self, spark: SparkSession, user_id: int | None = None) -> "Fleet":
         """The fleet of one user or, by default, of all."""
-        vehicles = select_by_position(self.vehicles.load(spark, schemas.VEHICLES), VEHICLE_COLUMNS)
-        if user_id is not None:
-            vehicles = vehicles.where(F.col("user_id") == user_id)
-        return Fleet(
-            vehicles,
-            select_by_position(self.components.load(spark, schemas.COMPONENTS), COMPONENT_COLUMNS),
-            self.documents.load(spark, schemas.DOCUMENT_CURVES),
-            self.history.load(spark, schemas.HISTORY),
-        )
+        return Fleet(spark, self, user_id)
+
+
+@dataclass(frozen=True)
+class Fleet:
+    """A fleet's tables with their declared schemas. Each is opened only when a job needs it."""
+
+    spark: SparkSession
+    sources: FleetSources
+    user_id: int | None = None
+
+    @cached_property
+    def vehicles(self) -> DataFrame:
+        """The vehicles, of one user if one is given."""
+        stored = self._open(self.sources.vehicles, schemas.VEHICLES)
+        vehicles = select_by_position(stored, VEHICLE_COLUMNS)
+        if self.user_id is None:
+            return vehicles
+        return vehicles.where(F.col("user_id") == self.user_id)
+
+    @cached_property
+    def components(self) -> DataFrame:
+        """The components of all vehicles."""
+        stored = self._open(self.sources.components, schemas.COMPONENTS)
+        return select_by_position(stored, COMPONENT_COLUMNS)
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        """The damage documents, without error bounds and audit times."""
+        stored = self._open(self.sources.documents, schemas.DOCUMENT_CURVES)
+        return stored.drop("created_at", "updated_at")
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """The earlier prognoses."""
+        return self._open(self.sources.history, schemas.HISTORY)
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        """The log of earlier submissions."""
+        return self._open(self.sources.requests, schemas.REQUESTS)
+
+    def fitted_components(self) -> DataFrame:
+        """The components whose vehicle exists, with that vehicle's columns."""
+        return self.components.join(self.vehicles, "vehicle_id")
+
+    def reading(self, **sources: Source) -> "Fleet":
+        """The same fleet with some inputs taken from elsewhere."""
+        return replace(self, sources=replace(self.sources, **sources))
+
+    def _open(self, source: Source, schema: Schema) -> DataFrame:
+        return source if isinstance(source, DataFrame) else source.load(self.spark, schema)

@@ -44,11 +44,13 @@ class Models:
         self._scorers[name] = lambda points: _guarded(rate)(points["km"], points["damage"])
 
     def score(self, curves: DataFrame, names: Sequence[str], ahead_km: float = 1000.0) -> DataFrame:
-        """One row per series and model: the damage ``ahead_km`` after the last point, or an error."""
+        """One row per series and model: the damage ``ahead_km`` past its end, or an error."""
         for name in names:
             check_choice("model", name, self._scorers)
         outcomes = [
-            F.struct(F.lit(name).alias("algorithm"), self._scorers[name](F.col("points")).alias("of"))
+            F.struct(
+                F.lit(name).alias("algorithm"), self._scorers[name](F.col("points")).alias("of")
+            )
             for name in names
         ]
         rate = nan_to_null("of.rate")

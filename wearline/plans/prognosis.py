@@ -39,13 +39,16 @@ def predict(curves: DataFrame, step_km: float = STEP_KM, steps: int = STEPS) ->
         .select(*SERIES_KEY, "line", last_point("points")["km"].alias("from_km"))
         .withColumn("step_no", F.explode(F.sequence(F.lit(0), F.lit(steps))))
         .select(
-            *SERIES_KEY, "step_no", mileage.alias("mileage"), line_at("line", mileage).alias("damage")
+            *SERIES_KEY,
+            "step_no",
+            mileage.alias("mileage"),
+            line_at("line", mileage).alias("damage"),
         )
     )
 
 
 def evaluate(curves: DataFrame, hold_out_one_in: int = 5) -> DataFrame:
-    """Fit each series without its last points and measure ``mae``, ``rmse`` and ``bias`` on them."""
+    """Fit each series without its last points and give their ``mae``, ``rmse`` and ``bias``."""
     size = F.array_size("points")
     held = F.ceil(size / hold_out_one_in).cast("int")
     split = curves.withColumns({"train_points": size - held, "test_points": held})

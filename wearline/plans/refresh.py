@@ -5,7 +5,7 @@ it finds out from those tables what is left to do, and no request is lost or log
 """
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +84,7 @@ def submit_due(
     between the two writes is completed by the next.
     """
     fleet = sources.load(spark, user_id)
-    store.requests.start_from(sources.requests.load(spark, schemas.REQUESTS))
+    store.requests.start_from(fleet.requests)
     due = materialize(as_requests(due_pairs(fleet, threshold_km), now))
 
     lacking = due.where("NOT has_data").withColumn("reason", F.lit("no mileages or no damage"))
@@ -129,8 +129,8 @@ def score_due(
     The history is written last, because that write is what stops a series from being due.
     """
     fleet = sources.load(spark, user_id)
-    store.requests.start_from(sources.requests.load(spark, schemas.REQUESTS))
-    fleet = replace(fleet, history=store.history.start_from(fleet.history).read())
+    store.requests.start_from(fleet.requests)
+    fleet = fleet.reading(history=store.history.start_from(fleet.history).read())
     due = with_lists(as_requests(due_series(fleet, threshold_km), now), fleet.documents)
     scored = materialize(_with_prognosis(due))
 

@@ -45,7 +45,9 @@ def read_callbacks(events: DataFrame) -> Split:
             "damage_type_id": json_values.as_integer,
             "update_date_at": json_values.as_text,
         }
-        return F.struct(*[read(json_values.field(parsed, n)).alias(n) for n, read in readers.items()])
+        return F.struct(
+            *[read(json_values.field(parsed, n)).alias(n) for n, read in readers.items()]
+        )
 
     parsed = events.where((F.col("status") == FINISHED) & F.col("success")).withColumns(
         {

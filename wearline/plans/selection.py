@@ -86,7 +86,9 @@ def series_status(fleet: Fleet, threshold_km: float = THRESHOLD_KM) -> DataFrame
         .select(*SERIES_KEY, "newest.*", "prognosis_count")
     )
     status = _with_has_data(series).join(newest, SERIES_KEY, "left").fillna({"prognosis_count": 0})
-    return _with_defaults(status).withColumn("is_due", has_driven_far(threshold_km) & has_new_data())
+    return _with_defaults(status).withColumn(
+        "is_due", has_driven_far(threshold_km) & has_new_data()
+    )
 
 
 def due_series(fleet: Fleet, threshold_km: float = THRESHOLD_KM) -> DataFrame:

@@ -28,9 +28,7 @@ def component_series(fleet: Fleet) -> DataFrame:
     Documents are joined before they are unpacked, so that no list is shuffled more than once.
     """
     documents = fleet.documents.withColumnRenamed("_id", "damage_id")
-    joined = fleet.fitted_components().join(
-        documents.drop("created_at", "updated_at"), "component_type_vehicle_id"
-    )
+    joined = fleet.fitted_components().join(documents, "component_type_vehicle_id")
     return (
         explode_entries(joined, "damages_types", "damage_type_id", "entry_no")
         .withColumn("damage", curve_of())

@@ -57,8 +57,7 @@ def all_payloads(fleet: Fleet) -> DataFrame:
     """The payload of every series that has data, due or not."""
     owners = fleet.fitted_components().select("component_type_vehicle_id", "updated_at")
     series = (
-        fleet.documents.drop("updated_at")
-        .join(owners, "component_type_vehicle_id")
+        fleet.documents.join(owners, "component_type_vehicle_id")
         .withColumn("damage_type_id", F.explode(distinct_types()))
         .withColumns({"damage_id": F.col("_id"), "damage": curve_of()})
     )

@@ -83,7 +83,8 @@ def record_failures(
         error = ClientError if first.failure_kind == "client" else ServerError
         raise error(f"Job {first.job_id} was refused with {first.status_code}: {first.message}")
 
-    owners = requests.dropna(subset="job_id").groupBy("job_id").agg(F.min("user_id").alias("user_id"))
+    owner = F.min("user_id").alias("user_id")
+    owners = requests.dropna(subset="job_id").groupBy("job_id").agg(owner)
     rejects.append_new(lookup_join(refusals, owners, ["job_id"]).distinct(), "event_id")
     return rejects.read()
 
@@ -91,11 +92,11 @@ def record_failures(
 def daily_latency(
     requests: DataFrame, events: DataFrame, waits: Mapping[str, Quantile]
 ) -> DataFrame:
-    """Per date of submission: jobs submitted, finished and successful, and quantiles of the wait."""
+    """Per date of submission: jobs submitted, finished and successful, and the given waits."""
     finishes = events.where(F.col("status") == FINISHED).dropna(subset="job_id")
     jobs = join_asof(
         materialize(submitted_jobs(requests)),
-        finishes.select("job_id", "event_time", "event_id", "success"),
+        materialize(finishes.select("job_id", "event_time", "event_id", "success").distinct()),
         "created_at",
         "event_time",
         by=["job_id"],

@@ -65,7 +65,7 @@ def train(trips: DataFrame) -> TripWearModel:
 
 
 def _features() -> dict[str, Column]:
-    """The model's inputs. An implausible measurement counts as missing, which has its own effect."""
+    """The model's inputs. An implausible measurement counts as missing, with its own effect."""
     tonnes = F.expr("IF(load_kg BETWEEN 0 AND 50000, load_kg / 1000, NULL)")
     celsius = F.expr("IF(temp_c BETWEEN -60 AND 60, temp_c, NULL)")
     brakes = F.expr("IF(harsh_brakes >= 0, harsh_brakes, NULL)")

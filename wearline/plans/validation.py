@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.arrays import entry_count
 from wearline.functions.curves import neighbours
 from wearline.functions.missing import is_finite, or_else
 from wearline.functions.numeric import holds
 from wearline.functions.text import matches
-from wearline.operators.categories import find_levels
 from wearline.operators.filters import names_that_hold
 from wearline.plans.fleet import Fleet
 from wearline.plans.series import curve_of, distinct_types
@@ -21,13 +19,15 @@ def check_series(fleet: Fleet, damage_types: DataFrame) -> DataFrame:
     A document that lists no damage type is checked once, as type 0.
     """
     fitted = fleet.fitted_components().select("component_type_vehicle_id", "vehicle_id")
+    known = damage_types.select("damage_type_id", F.lit(True).alias("is_known"))
     series = (
         fleet.documents.join(fitted, "component_type_vehicle_id", "left")
         .withColumn("listed", F.explode_outer(distinct_types()))
         .withColumns({"damage_id": F.col("_id"), "damage_type_id": or_else("listed", 0)})
         .withColumn("damage", curve_of())
+        .join(known, "damage_type_id", "left")
     )
-    reasons = names_that_hold(_faults(find_levels(damage_types, "damage_type_id")))
+    reasons = names_that_hold(_faults())
     return series.select(*SERIES_KEY, "mileages", "damage", reasons.alias("reasons"))
 
 
@@ -42,19 +42,20 @@ def write_by_verdict(checked: DataFrame, path: str) -> DataFrame:
     return checked.sparkSession.read.schema(judged.schema).parquet(path)
 
 
-def _faults(known_types: list[int]) -> dict[str, Column]:
+def _faults() -> dict[str, Column]:
     def has_bad_entry(name: str) -> Column:
         return F.exists(name, lambda entry: ~holds(is_finite(entry) & (entry >= 0)))
 
     def drops(pair: Column) -> Column:
         return is_finite(pair["start"]) & is_finite(pair["end"]) & (pair["end"] < pair["start"])
 
+    usable = F.filter("mileages", is_finite)
     return {
         "bad_id": ~matches("damage_id", "[0-9a-f]{24}"),
         "no_vehicle": F.isnull("vehicle_id"),
-        "unknown_type": ~F.col("damage_type_id").isin(known_types),
+        "unknown_type": F.isnull("is_known"),
         "no_curve": F.isnull("damage"),
-        "too_short": entry_count(F.array_distinct(F.filter("mileages", is_finite))) < 2,
+        "too_short": ~holds(F.array_min(usable) < F.array_max(usable)),
         "length_mismatch": F.array_size("mileages") != F.array_size("damage"),
         "bad_value": has_bad_entry("mileages") | has_bad_entry("damage"),
         "mileage_drop": F.exists(neighbours("mileages"), drops),

@@ -36,14 +36,17 @@ GROUP_AGGREGATE_SQL = f"""
 SELECT vehicle_id, road, count(*) AS trip_count, count(km) AS km_count,
        coalesce(sum(km), 0) AS km_sum, min(km) AS km_min, max(km) AS km_max, avg(km) AS km_mean,
        coalesce(product(1 - gauged / 1e6), 1) AS life_left,
-       coalesce(bool_or(towing), false) AS any_towing, coalesce(bool_and(towing), true) AS all_towing
+       coalesce(bool_or(towing), false) AS any_towing, coalesce(bool_and(towing), true)
+           AS all_towing
 FROM {DRIVEN} WHERE road IS NOT NULL GROUP BY ALL
 """
 
 
 def group_dispersion_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Describe the spread, skew and tail weight of each vehicle's loads."""
-    return grouped.dispersion(read_table(spark, folder, "trips"), VEHICLE, "load_kg", prefix="load_")
+    return grouped.dispersion(
+        read_table(spark, folder, "trips"), VEHICLE, "load_kg", prefix="load_"
+    )
 
 
 GROUP_DISPERSION_SHAPE_SQL = """
@@ -57,7 +60,8 @@ SELECT vehicle_id, n AS load_count, if(n > 1, m2 * n / (n - 1), NULL) AS load_va
        CASE WHEN n < 3 THEN NULL WHEN m2 = 0 THEN 0
             ELSE m3 / m2 ** 1.5 * sqrt(n * (n - 1)) / (n - 2) END AS load_skew,
        CASE WHEN n < 4 THEN NULL WHEN m2 = 0 THEN 0
-            ELSE ((n * n - 1) * m4 / m2 ** 2 - 3 * (n - 1) ** 2) / (n - 2) / (n - 3) END AS load_kurt
+            ELSE ((n * n - 1) * m4 / m2 ** 2 - 3 * (n - 1) ** 2) / (n - 2) / (n - 3) END
+                AS load_kurt
 FROM moments
 """
 
@@ -117,7 +121,8 @@ GROUP_FIRST_LAST_NTH_SQL = f"""
 SELECT vehicle_id, arg_min(km, n) AS first_km, arg_max(km, n) AS last_km,
        max(trip_id) FILTER (n = 3) AS third_trip_id, max(km) FILTER (n = 3) AS third_km,
        arg_max(trip_id, n) AS final_trip_id, arg_max_null(km, n) AS final_km
-FROM (SELECT *, if(isnan(mileage), NULL, mileage) AS km, row_number() OVER ({ALONG_TRIPS}) AS n FROM trips)
+FROM (SELECT *, if(isnan(mileage), NULL, mileage) AS km, row_number() OVER ({ALONG_TRIPS}) AS n
+      FROM trips)
 GROUP BY ALL
 """
 
@@ -156,7 +161,8 @@ def group_arg_extreme(spark: SparkSession, folder: str) -> DataFrame:
 
 GROUP_ARG_EXTREME_SQL = f"""
 SELECT vehicle_id,
-       first(trip_id ORDER BY wear DESC, started_at, trip_id) FILTER (isfinite(wear)) AS max_trip_id,
+       first(trip_id ORDER BY wear DESC, started_at, trip_id) FILTER (isfinite(wear))
+           AS max_trip_id,
        max(gauged) AS max_wear,
        first(trip_id ORDER BY wear, started_at, trip_id) FILTER (isfinite(wear)) AS min_trip_id,
        min(gauged) AS min_wear
@@ -301,8 +307,10 @@ def correlation(spark: SparkSession, folder: str) -> DataFrame:
 CORRELATION_SQL = """
 WITH ranked AS (
     SELECT road, load_kg AS x, harsh_brakes AS y,
-           rank() OVER (PARTITION BY road ORDER BY x) + count(*) OVER (PARTITION BY road, x) / 2 AS rx,
-           rank() OVER (PARTITION BY road ORDER BY y) + count(*) OVER (PARTITION BY road, y) / 2 AS ry
+           rank() OVER (PARTITION BY road ORDER BY x) + count(*) OVER (PARTITION BY road, x) / 2
+               AS rx,
+           rank() OVER (PARTITION BY road ORDER BY y) + count(*) OVER (PARTITION BY road, y) / 2
+               AS ry
     FROM trips WHERE x IS NOT NULL AND y IS NOT NULL),
 linear AS (
     SELECT road, count(*) AS n, covar_samp(x, y) AS covariance,
@@ -312,7 +320,8 @@ linear AS (
 cells AS (SELECT road, x, y, count(*)::DOUBLE AS n FROM ranked GROUP BY ALL),
 ordinal AS (
     SELECT road, sum(a.n * b.n * sign(a.x - b.x) * sign(a.y - b.y))
-           / sqrt(sum(a.n * b.n) FILTER (a.x <> b.x) * sum(a.n * b.n) FILTER (a.y <> b.y)) AS kendall
+           / sqrt(sum(a.n * b.n) FILTER (a.x <> b.x) * sum(a.n * b.n) FILTER (a.y <> b.y))
+               AS kendall
     FROM cells a JOIN cells b USING (road) GROUP BY road)
 SELECT road, coalesce(n, 0) AS pair_count, covariance, pearson, spearman, kendall
 FROM (SELECT DISTINCT road FROM trips WHERE road IS NOT NULL)

@@ -70,11 +70,11 @@ _MAX_LOAD_KG = 3000
 def replace_values(spark: SparkSession, folder: str) -> DataFrame:
     """Clean logger error codes and road labels by value lists, patterns and conditions."""
     trips = read_table(spark, folder, "trips")
-    distance, load = nan_to_null("distance_km"), F.col("load_kg")
+    celsius, distance, load = nan_to_null("temp_c"), nan_to_null("distance_km"), F.col("load_kg")
     return trips.withColumn("road", F.regexp_replace("road", r" +\z", "")).select(
         "trip_id",
         projections.replace_values("road", _ROAD_LABELS).alias("road"),
-        projections.replace_values(nan_to_null("temp_c"), {TEMPERATURE_ERROR: None}).alias("temp_c"),
+        projections.replace_values(celsius, {TEMPERATURE_ERROR: None}).alias("temp_c"),
         projections.keep_where(distance, distance >= 0).alias("distance_km"),
         projections.replace_where(load, load > _MAX_LOAD_KG, _MAX_LOAD_KG).alias("load_kg"),
     )
@@ -112,7 +112,9 @@ def deduplicate(
 ) -> DataFrame:
     """Mark trips that were sent more than once, and write the survivors to ``unique_trips``."""
     trips = read_table(spark, folder, "trips")
-    write_parquet(surviving_trips(trips, keep), f"{out or work_folder(spark, 'unique')}/unique_trips")
+    write_parquet(
+        surviving_trips(trips, keep), f"{out or work_folder(spark, 'unique')}/unique_trips"
+    )
     return sets.mark_duplicates(trips, SAME_TRIP, ARRIVAL_ORDER).select(
         "trip_id", "copies", "keep_first", "keep_last", "keep_none"
     )

@@ -37,7 +37,7 @@ FROM (SELECT *, make_timestamp(epoch_us(received_at) - epoch_us(ended_at)) AS la
 
 
 def coerce_columns(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """Type the hand-entered fields of visits. Unreadable text gives null, or fails if ``strict``."""
+    """Type hand-entered fields of visits. Unreadable text gives null, or fails if ``strict``."""
     fields = {
         "odometer_km": ("odometer_text", coercion.to_integer("odometer_text")),
         "cost": ("cost_text", coercion.to_number("cost_text")),
@@ -120,7 +120,7 @@ FROM (SELECT trip_id, started_at AS t FROM trips)
 
 
 def convert_timezone(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """Convert trip starts between UTC and each vehicle's zone, flagging skipped or repeated times."""
+    """Convert trip starts between UTC and each vehicle's zone, flagging clock changes."""
     vehicles = read_table(spark, folder, "vehicles").select(
         "vehicle_id", zones.known_zone(spark, "time_zone").alias("zone")
     )

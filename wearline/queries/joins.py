@@ -50,7 +50,7 @@ _FLEET_JOINS = {
 
 
 def validate_cardinality(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """Check whether the fleet's joins have the expected cardinality, and how large each would be."""
+    """Check whether the fleet's joins have the expected cardinality, and their sizes."""
     reports = {
         name: joins.check_cardinality(
             read_table(spark, folder, left), read_table(spark, folder, right), [key], wanted, strict
@@ -122,7 +122,9 @@ def join_ordered(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "service_visits")
         .dropna(subset=["vehicle_id", "opened_at"])
         .groupBy("vehicle_id", F.to_date("opened_at").alias("on_date"))
-        .agg(F.max("visit_id").alias("visit_id"), F.max_by("workshop", "visit_id").alias("workshop"))
+        .agg(
+            F.max("visit_id").alias("visit_id"), F.max_by("workshop", "visit_id").alias("workshop")
+        )
     )
     return joins.merge_ordered(driving, servicing, "on_date", by=VEHICLE)
 
@@ -151,14 +153,20 @@ def join_point_in_interval(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "prognosis_history")
         .select("*", F.posexplode(neighbours("results.mileage")).alias("segment_no", "km"))
         .selectExpr(
-            *SERIES_KEY, "_id AS prognosis_id", "segment_no", "km.start AS from_km", "km.end AS to_km"
+            *SERIES_KEY,
+            "_id AS prognosis_id",
+            "segment_no",
+            "km.start AS from_km",
+            "km.end AS to_km",
         )
         .where(is_finite("from_km") & is_finite("to_km"))
     )
     held = intervals.join_containing(
         readings, segments, "mileage", Interval("from_km", "to_km"), by=SERIES_KEY
     )
-    return readings.select("reading_id").join(held.drop(*SERIES_KEY, "mileage"), "reading_id", "left")
+    return readings.select("reading_id").join(
+        held.drop(*SERIES_KEY, "mileage"), "reading_id", "left"
+    )
 
 
 JOIN_POINT_IN_INTERVAL_SQL = """
@@ -224,7 +232,8 @@ SELECT 'trips' AS origin, trip_id AS record_id, started_at AS happened_at, vehic
        NULL AS damage_id, if(isnan(mileage), NULL, mileage) AS mileage, NULL AS workshop
 FROM trips
 UNION ALL
-SELECT 'damage_readings', reading_id, read_at, NULL, damage_id, if(isnan(mileage), NULL, mileage), NULL
+SELECT 'damage_readings', reading_id, read_at, NULL, damage_id,
+       if(isnan(mileage), NULL, mileage), NULL
 FROM damage_readings
 UNION ALL
 SELECT 'service_visits', visit_id, opened_at, vehicle_id, NULL, NULL, workshop FROM service_visits

@@ -37,7 +37,9 @@ def top_k(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     for direction, by in {"largest": descending("distance_km"), "smallest": "distance_km"}.items():
         # The other two rules only choose among the trips that "all" takes.
         leading = materialize(ranking.top_k(trips, by, k, ["trip_id"], keep="all"))
-        taken = {rule: ranking.top_k(leading, by, k, ["trip_id"], rule) for rule in ("first", "last")}
+        taken = {
+            rule: ranking.top_k(leading, by, k, ["trip_id"], rule) for rule in ("first", "last")
+        }
         for rule, rows in {**taken, "all": leading}.items():
             tags = F.lit(direction).alias("direction"), F.lit(rule).alias("keep_rule")
             picks.append(rows.select(*tags, "*"))
@@ -72,7 +74,8 @@ SELECT 'head' AS side, trip_id, vehicle_id, started_at,
 FROM trips QUALIFY place_no <= 5
 UNION ALL
 SELECT 'tail', trip_id, vehicle_id, started_at,
-       (row_number() OVER (PARTITION BY vehicle_id ORDER BY started_at DESC, trip_id DESC))::INT AS n
+       (row_number() OVER (PARTITION BY vehicle_id ORDER BY started_at DESC, trip_id DESC))::INT
+           AS n
 FROM trips QUALIFY n <= 5
 """
 

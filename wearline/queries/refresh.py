@@ -1,7 +1,5 @@
 """Finding the series that need a new prognosis, and acting on them."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +8,9 @@ from wearline.plans import refresh, selection, series, submissions
 from wearline.plans.fleet import FleetSources
 from wearline.plans.refresh import RefreshStore
 from wearline.queries.shared_sql import CURVES, FLEET
-from wearline.schemas import SERIES_KEY
+from wearline.schemas import HISTORY, SERIES_KEY
 from wearline.session import work_folder
+from wearline.sources.files import no_rows
 
 
 def component_series(spark: SparkSession, folder: str, user_id: int | None = None) -> DataFrame:
@@ -78,7 +77,7 @@ WHERE last_km - prior_km > 1000 AND NOT isnan(last_km - prior_km) AND updated_at
 def due_cold_start(spark: SparkSession, folder: str) -> DataFrame:
     """Show what a fleet's first run would submit: without any history, every series is due."""
     fleet = FleetSources.in_folder(folder).load(spark)
-    return selection.due_pairs(replace(fleet, history=fleet.history.limit(0))).select(
+    return selection.due_pairs(fleet.reading(history=no_rows(spark, HISTORY))).select(
         "vehicle_id",
         "user_id",
         "component_type_vehicle_id",
@@ -176,7 +175,7 @@ FROM status WHERE due
 
 
 def refresh_score_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Score all due series in bulk and replace their prognoses, so the next run finds them fresh."""
+    """Score all due series and replace their prognoses, so the next run finds them fresh."""
     store = RefreshStore.at(spark, out or work_folder(spark, "rescore"))
     return refresh.score_due(spark, FleetSources.in_folder(folder), store).rows.select(
         *SERIES_KEY,

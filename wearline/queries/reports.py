@@ -167,6 +167,6 @@ def learn_damage_curves(spark: SparkSession, folder: str) -> DataFrame:
         "reading_id", *SERIES_KEY, "mileage", finite("damage").alias("actual_damage")
     )
     model = damage_growth.train(damage_curves(documents))
-    predicted = materialize(damage_growth.extrapolate(model, readings.distinct()).drop("mileage"))
+    predicted = materialize(damage_growth.extrapolate(model, readings).drop("mileage").distinct())
     log.info("Held-out median absolute error: %s", damage_growth.errors(predicted, "actual_damage"))
     return predicted

@@ -8,7 +8,7 @@ from wearline.functions.arrays import first_number
 from wearline.functions.missing import named
 from wearline.operators import binning, categories, nested, projections, reshape
 from wearline.plans.trips import ROADS
-from wearline.session import work_folder
+from wearline.session import materialize, work_folder
 from wearline.sources.files import read_table, write_parquet
 
 
@@ -99,7 +99,8 @@ def pivot_unique(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 PIVOT_UNIQUE_SQL = """
 SELECT damage_id, {}
-FROM (SELECT *, if(isnan(results.mileage[1]), NULL, results.mileage[1]) AS km FROM prognosis_history)
+FROM (SELECT *, if(isnan(results.mileage[1]), NULL, results.mileage[1]) AS km
+      FROM prognosis_history)
 WHERE damage_id IS NOT NULL AND damage_type_id BETWEEN 1 AND 9
 GROUP BY damage_id HAVING count(*) = count(DISTINCT damage_type_id)
 """.format(", ".join(f"min(km) FILTER (damage_type_id = {t}) AS km_{t}" for t in range(1, 10)))
@@ -136,8 +137,8 @@ ONE_HOT_SQL = "SELECT trip_id, {}, if(road IN {}, 0, 1) AS road_nan FROM trips".
 
 def encode_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Replace job ids by dense integer codes, in order of first appearance and in sorted order."""
-    events = read_table(spark, folder, "task_events").select("event_id", "job_id").distinct()
-    return categories.factorize(events, "job_id", seen_by="event_id")
+    events = read_table(spark, folder, "task_events").select("event_id", "job_id")
+    return categories.factorize(materialize(events.distinct()), "job_id", seen_by="event_id")
 
 
 ENCODE_CATEGORIES_SQL = """

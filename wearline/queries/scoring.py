@@ -26,7 +26,8 @@ def series_points(spark: SparkSession, folder: str) -> DataFrame:
 
 SERIES_POINTS_SQL = f"""
 WITH {CURVES}
-SELECT damage_id, damage_type_id, i::INT AS point_no, if(isnan(mileages[i + 1]), NULL, mileages[i + 1]) AS mileage,
+SELECT damage_id, damage_type_id, i::INT AS point_no,
+       if(isnan(mileages[i + 1]), NULL, mileages[i + 1]) AS mileage,
        if(isnan(lists.damage[i + 1]), NULL, lists.damage[i + 1]) AS damage,
        if(isnan(lists.lower_damage[i + 1]), NULL, lists.lower_damage[i + 1]) AS lower_damage,
        if(isnan(lists.upper_damage[i + 1]), NULL, lists.upper_damage[i + 1]) AS upper_damage

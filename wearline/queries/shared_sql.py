@@ -2,7 +2,8 @@
 
 # The time in a column update_date_at, or null if it is unreadable.
 READABLE_TIME = r"""TRY_CAST(regexp_extract(update_date_at,
-    '^[\s"]*(\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)[\s"]*$', 1) AS TIMESTAMP)"""
+    '^[\s"]*(\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)[\s"]*$', 1)
+    AS TIMESTAMP)"""
 
 PROGNOSIS_TIME = f"coalesce({READABLE_TIME}, TIMESTAMP '1900-01-01')"
 

@@ -73,7 +73,8 @@ exported AS (
 DECODE_DOCUMENT_EXPORT_SQL = f"""
 WITH {_EXPORTED}
 SELECT line_id, doc IS NOT NULL AS decoded, damage_id, component_type_vehicle_id, created_at,
-       updated_at, array_to_string(TRY_CAST(doc -> '$.damages_types' AS BIGINT[]), ',') AS type_list,
+       updated_at, array_to_string(TRY_CAST(doc -> '$.damages_types' AS BIGINT[]), ',')
+           AS type_list,
        len(mileages)::INT AS km_points, if(isnan(mileages[-1]), NULL, mileages[-1]) AS last_km,
        if(decoded, coalesce(list_sum(list_filter(
            TRY_CAST(doc ->> '$.damages.*.damage[*]' AS DOUBLE[]), lambda x: isfinite(x))), 0), NULL)
@@ -118,7 +119,7 @@ QUALIFY row_number() OVER (
 
 
 def reload_collection(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Load the prognoses into a collection in two parts, clear it, reload it, and audit each step."""
+    """Load a collection of prognoses in two parts, clear it, reload it, and audit each step."""
     history = read_table(spark, folder, "prognosis_history")
     path = f"{out or work_folder(spark, 'reload')}/collection"
     collection = StoredTable(spark, path, schemas.HISTORY)
@@ -202,8 +203,9 @@ def json_io(spark: SparkSession, folder: str, out: str | None = None) -> DataFra
 
 
 JSON_IO_SQL = """
-SELECT unnest(['lines', 'array']) AS layout, _id AS damage_id, component_type_vehicle_id, updated_at,
-       len(mileages)::INT AS km_points, if(isfinite(mileages[-1]), mileages[-1], NULL) AS last_km,
+SELECT unnest(['lines', 'array']) AS layout, _id AS damage_id, component_type_vehicle_id,
+       updated_at, len(mileages)::INT AS km_points,
+       if(isfinite(mileages[-1]), mileages[-1], NULL) AS last_km,
        coalesce(len(list_filter(flatten(list_transform(map_values(damages), lambda c: c.damage)),
            lambda x: isfinite(x))), 0) AS damage_values
 FROM component_damages

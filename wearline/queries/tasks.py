@@ -90,10 +90,11 @@ QUALIFY row_number() OVER (PARTITION BY damage_id, damage_type_id
 
 def request_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Report per day how many jobs were submitted, finished and successful, and how fast."""
+    waits = {"median_seconds": 0.5, "p95_seconds": 0.95, "max_seconds": 1}
     return tasks.daily_latency(
         read_table(spark, folder, "requests"),
         read_table(spark, folder, "task_events"),
-        {"median_seconds": Quantile(0.5), "p95_seconds": Quantile(0.95), "max_seconds": Quantile(1)},
+        {name: Quantile(q) for name, q in waits.items()},
     )
 
 

@@ -38,7 +38,8 @@ def apply_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 APPLY_ROWS_SQL = """
 WITH entries AS (
-    SELECT _id, i, (i > 1 AND isfinite(mileages[i - 1]) AND mileages[i - 1] < mileages[i]) AS goes_on
+    SELECT _id, i, (i > 1 AND isfinite(mileages[i - 1]) AND mileages[i - 1] < mileages[i])
+        AS goes_on
     FROM (SELECT _id, mileages, generate_subscripts(mileages, 1) AS i FROM component_damages)
     WHERE isfinite(mileages[i])),
 runs AS (
@@ -156,9 +157,10 @@ def apply_rolling(spark: SparkSession, folder: str) -> DataFrame:
 
 APPLY_ROLLING_SQL = f"""
 WITH listed AS (SELECT *, list(load_kg) OVER ({ALONG_TRIPS} ROWS 6 PRECEDING) AS v FROM trips),
-signed AS (SELECT *, [sign(v[i + 1] - v[i]) FOR i IN range(1, 7) IF v[i + 1] <> v[i]] AS s FROM listed)
+signed AS (SELECT *, [sign(v[i + 1] - v[i]) FOR i IN range(1, 7) IF v[i + 1] <> v[i]] AS s
+      FROM listed)
 SELECT trip_id, vehicle_id,
-       if(list_count(v) = 7, len(list_filter(range(1, len(s)), lambda i: s[i] <> s[i + 1])), NULL)::INT
-           AS reversals
+       if(list_count(v) = 7, len(list_filter(range(1, len(s)), lambda i: s[i] <> s[i + 1])),
+          NULL)::INT AS reversals
 FROM signed
 """

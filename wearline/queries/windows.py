@@ -23,7 +23,9 @@ from wearline.sources.files import read_table
 
 
 def _trips(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return read_table(spark, folder, "trips").select("trip_id", "vehicle_id", "started_at", *columns)
+    return read_table(spark, folder, "trips").select(
+        "trip_id", "vehicle_id", "started_at", *columns
+    )
 
 
 def _moving(trips: DataFrame, statistics: Mapping[str, Moving]) -> DataFrame:
@@ -78,7 +80,7 @@ FROM (SELECT *, lag(load_kg) OVER w AS previous_kg, lead(load_kg, 1, 0) OVER w A
 
 
 def fill_directional(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill gaps in each vehicle's odometer from earlier or later trips, with and without a limit."""
+    """Fill gaps in each vehicle's odometer from earlier or later trips, also with a limit."""
     fills = {
         "km_forward": Fill("previous"),
         "km_forward_3": Fill("previous", limit=3),
@@ -100,7 +102,9 @@ FROM (SELECT *, if(isnan(mileage), NULL, mileage) AS km FROM trips) WINDOW w AS
 
 def interpolate(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate missing odometer values by position, by time and by nearest neighbour."""
-    fills = {"km_linear": Fill("linear"), "km_time": Fill("position"), "km_nearest": Fill("nearest")}
+    fills = {
+        "km_linear": Fill("linear"), "km_time": Fill("position"), "km_nearest": Fill("nearest")
+    }
     trips = _trips(spark, folder, "mileage").withColumn("mileage", finite("mileage"))
     filled = running.fill_gaps(
         trips, VEHICLE, DRIVING_ORDER, "mileage", fills, position=epoch_micros("started_at")
@@ -166,7 +170,8 @@ centred AS (
     SELECT *, if(list_unique(v) > 1, list_transform(v, lambda x: x - mean), NULL) AS d FROM listed)
 SELECT trip_id, vehicle_id, list_count(recent)::INT AS load_count, list_sum(v)::BIGINT AS load_sum,
        mean AS load_mean, list_min(v) AS load_min, list_max(v) AS load_max,
-       list_stddev_samp(v) AS load_std, list_skewness(d) AS load_skew, list_kurtosis(d) AS load_kurt,
+       list_stddev_samp(v) AS load_std, list_skewness(d) AS load_skew, list_kurtosis(d)
+           AS load_kurt,
        if(list_count(near) = 5, list_avg(near), NULL) AS centred_mean
 FROM centred
 """
@@ -317,7 +322,7 @@ FROM placed LEFT JOIN results USING (vehicle_id, k)
 
 
 def resample_down(spark: SparkSession, folder: str) -> DataFrame:
-    """Roll each vehicle's trips up to days, weeks and months, the empty ones in between included."""
+    """Roll each vehicle's trips up to days, weeks and months, including empty ones in between."""
     km = finite("distance_km")
     # All three frequencies start from the same daily totals, so the trips are read once.
     daily = (
@@ -331,9 +336,10 @@ def resample_down(spark: SparkSession, folder: str) -> DataFrame:
         "km_mean": F.try_divide(F.sum("km"), F.sum("measured")),
     }
     zeros = {"trip_count": 0, "km_sum": 0.0}
+    frequencies = {"day": periods.DAY, "week": periods.WEEK, "month": periods.MONTH}
     rolled_up = {
         name: resample.downsample(daily, VEHICLE, "day", period, statistics, when_empty=zeros)
-        for name, period in {"day": periods.DAY, "week": periods.WEEK, "month": periods.MONTH}.items()
+        for name, period in frequencies.items()
     }
     return concat(rolled_up, "freq").select(
         "vehicle_id", "freq", F.to_date("period_end").alias("bucket_date"), *statistics

@@ -56,6 +56,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return FileSource(table_path(folder, name)).load(spark, schemas.TABLES[name])
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def write_parquet(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "snappy"
 ) -> None:

@@ -16,7 +16,7 @@ from wearline.errors import TableExistsError, check_choice
 from wearline.functions.missing import named
 from wearline.operators.sets import drop_duplicates
 from wearline.operators.sort_keys import Order
-from wearline.sources.files import Schema
+from wearline.sources.files import Schema, no_rows
 from wearline.sources.folders import Folder
 
 
@@ -64,7 +64,7 @@ class StoredTable:
     def append_new(self, df: DataFrame, key: str, label: str = "") -> DataFrame:
         """Add the rows whose key the table does not hold yet, and return them as stored."""
         if self.write_count():
-            df = df.join(self.read().select(key), key, "left_anti")
+            df = df.join(self.read().select(key).distinct(), key, "left_anti")
         return self.append(df, label)
 
     def start_from(self, df: DataFrame) -> "StoredTable":
@@ -80,7 +80,7 @@ class StoredTable:
         return removed
 
     def save(self, df: DataFrame, if_exists: str = "fail") -> DataFrame:
-        """Create the table. If it exists, ``fail`` without touching it, ``replace`` or ``append``."""
+        """Create the table. If it exists, ``fail`` and leave it, ``replace`` or ``append``."""
         check_choice("if_exists", if_exists, ("fail", "replace", "append"))
         if if_exists == "fail" and self.write_count():
             raise TableExistsError(f"The table {self.path} exists")
@@ -100,9 +100,10 @@ class StoredTable:
         return writes[max(replacements, default=0) :]
 
     def _rows(self, writes: Sequence[_Write]) -> DataFrame:
+        if not writes:
+            return no_rows(self.spark, self.schema)
         folders = [f"{self.path}/{write.folder}" for write in writes]
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, df: DataFrame, kind: str, label: str) -> DataFrame:
         earlier = self._writes()

@@ -1,7 +1,5 @@
 """Checking damage documents as they arrive, instead of rescanning them all."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline import schemas
@@ -18,7 +16,9 @@ REQUEST_LOG = f"""{schemas.REQUESTS},
 class RefreshStream:
     """Logs a request for each due series of each newly arrived document."""
 
-    def __init__(self, spark: SparkSession, folder: str, threshold_km: float = THRESHOLD_KM) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, threshold_km: float = THRESHOLD_KM
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.threshold_km = threshold_km
@@ -28,9 +28,11 @@ class RefreshStream:
         """Check what has arrived. The other tables are read afresh for each batch."""
 
         def check(batch: DataFrame, label: str) -> None:
-            fleet = replace(sources.load(batch.sparkSession), documents=batch)
+            fleet = sources.load(batch.sparkSession).reading(documents=batch)
             due = as_requests(due_series(fleet, self.threshold_km))
             # A document that is delivered again unchanged leads to the same job.
             self.requests.append_new(due.dropDuplicates(["job_id"]), "job_id", label)
 
-        run_available(once_per_batch(documents.stream(self.spark), check, self.requests), self.folder)
+        run_available(
+            once_per_batch(documents.stream(self.spark), check, self.requests), self.folder
+        )

@@ -25,7 +25,8 @@ TRIGGERS = """
 _FIRED = TRIGGERS.replace("timestamp_ntz", "bigint")
 _READING = ["reading_id", *SERIES_KEY, "mileage", "read_at"]
 _LAST_FIRINGS = """firings array<struct<
-    damage_id: string, damage_type_id: bigint, mileage: double, read_at: bigint, trigger_no: int>>"""
+    damage_id: string, damage_type_id: bigint, mileage: double, read_at: bigint, trigger_no: int
+>>"""
 _NEVER_FIRED = (0.0, int(np.datetime64(NEVER, "us").astype("int64")), 0)
 
 _SHARDS_PER_PARTITION = 16
@@ -35,11 +36,13 @@ class DistanceTrigger:
     """Fires when a series has advanced in both distance and time since it last fired.
 
     A call into Python costs milliseconds, so series are hashed into shards and each state entry
-    holds the last firings of one shard. Every firing depends on the one before, which keeps a series
-    in one task; the size of a batch bounds how much of it that task gets.
+    holds the last firings of one shard. Every firing depends on the one before, which keeps a
+    series in one task; the size of a batch bounds how much of it that task gets.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, threshold_km: float = THRESHOLD_KM) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, threshold_km: float = THRESHOLD_KM
+    ) -> None:
         if threshold_km < 0:
             raise ValueError("The threshold must not be negative")
         self.spark = spark
