@@ -111,3 +111,10 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     expected = windows.rolling_rows(spark, odd).toArrow()
     with settings(spark, {**NO_SHORTCUTS, "spark.sql.shuffle.partitions": 3}):
         assert_same_rows(windows.rolling_rows(spark, odd), expected)
+
+
+def test_due_pairs_read_the_documents_once_and_no_curve(spark, odd):
+    due = selection.due_pairs(FleetSources.in_folder(odd).load(spark)).drop("has_data")
+    schemas = [line for line in plan_of(due).splitlines() if line.startswith("ReadSchema")]
+    assert sum("mileages" in line for line in schemas) == 1
+    assert not any("damage:" in line for line in schemas)

@@ -7,24 +7,27 @@ from random import Random
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, settings, table
 from wearline.errors import CardinalityError
 from wearline.operators import filters, sets
 from wearline.operators.asof import join_asof
 from wearline.operators.intervals import Interval, join_containing, join_overlapping
 from wearline.operators.joins import merge, merge_ordered
+from wearline.operators.skew import BLOCK_ROWS_SETTING
 
 LEFT = [("a", "1"), ("a", "2"), (None, "3"), ("b", None)]
 RIGHT = [("a", "4"), (None, "5"), (None, "6"), ("c", "7")]
 
 
-@pytest.mark.parametrize("hot_keys", [False, True])
+@pytest.mark.parametrize("skewed", [None, "left", "right"])
 @pytest.mark.parametrize("how", ["inner", "left", "right", "outer"])
-def test_merge_matches_null_keys_and_tells_the_sides_apart(spark, how, hot_keys):
-    left = table(spark, "k string, v string", LEFT)
-    right = table(spark, "j string, v string", RIGHT)
-    result = merge(left, right, ["k"], how, right_on=["j"], indicator="side", hot_keys=hot_keys)
-    frames = [pd.DataFrame(rows, columns=["k", "v"]) for rows in (LEFT, RIGHT)]
+def test_merge_matches_null_and_hot_keys_and_tells_the_sides_apart(spark, how, skewed):
+    lefts = LEFT + [("a", "same")] * 12 + [("hot left", str(n)) for n in range(12)]
+    rights = RIGHT + [(None, "same")] * 12 + [("hot right", str(n)) for n in range(12)]
+    sides = table(spark, "k string, v string", lefts), table(spark, "j string, v string", rights)
+    with settings(spark, {BLOCK_ROWS_SETTING: 2}):
+        result = merge(*sides, ["k"], how, right_on=["j"], indicator="side", skewed=skewed)
+    frames = [pd.DataFrame(rows, columns=["k", "v"]) for rows in (lefts, rights)]
     assert result.columns == ["k", "v_x", "v_y", "side"]
     assert_same_rows(result, pd.merge(*frames, how, on="k", indicator=True))
 

@@ -16,8 +16,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser, queries = _parser(), catalog()
     given = parser.parse_args(arguments)
     if given.command == "list":
-        for name, query in sorted(queries.items()):
-            print(f"{name:26}{inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in queries.items()}
+        print("".join(f"{name:26}{purposes[name]}\n" for name in sorted(purposes)), end="")
         return
 
     if given.name not in queries:

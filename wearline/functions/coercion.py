@@ -42,7 +42,8 @@ def to_seconds(text: ColumnOrName) -> Column:
 
 def to_time(text: ColumnOrName, layout: str) -> Column:
     """A time that exists and is written in exactly this all-numeric Spark datetime pattern."""
-    digits = re.sub("[yMdHmsS]", r"\\d", re.escape(layout.replace("'", "")))
+    spelling = re.escape(layout.replace("'", "")).replace("yyyy", "(?!0000)yyyy")
+    digits = re.sub("[yMdHmsS]", r"\\d", spelling)
     # The suffix pins the zone, so that the session's clock changes cannot move the result.
     instant = F.try_to_timestamp(F.concat(_spelled(text, digits), F.lit("Z")), F.lit(layout + "X"))
     return from_epoch_micros(F.unix_micros(instant))

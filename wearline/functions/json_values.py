@@ -18,7 +18,7 @@ from wearline.functions.times import from_epoch_micros
 _NUMBER_WRAPPERS = ("$numberDouble", "$numberLong", "$numberInt")
 
 _NUMBER = r"[+-]?((\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|Infinity)|NaN"
-_LOCAL_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
+_LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 _UTC_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 # Epoch milliseconds of the years 1 to 9999.

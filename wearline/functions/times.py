@@ -174,6 +174,6 @@ def quote_time(time: ColumnOrName) -> Column:
 
 def unquote_time(text: ColumnOrName) -> Column:
     """Read what ``quote_time`` wrote, forgiving outer white space and quotes; else null."""
-    pattern = r'\A[\p{IsWhite_Space}"]*(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?)'
+    pattern = r'\A[\p{IsWhite_Space}"]*(?!0000)(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?)'
     pattern += r'[\p{IsWhite_Space}"]*\z'
     return F.regexp_extract(text, pattern, 1).try_cast("timestamp_ntz")

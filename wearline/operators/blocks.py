@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from wearline.functions.missing import ColumnOrName, as_column
 from wearline.operators import skew
@@ -112,7 +112,7 @@ class Blocks:
     rows: DataFrame
     keys: Sequence[str]
     order: Order
-    # Which rows belong to a cut group, judged by their keys alone; None if no group is cut.
+    # Which rows belong to a cut group, told by their keys alone; None if no group is cut.
     in_cut_group: Column | None = None
 
     @classmethod
@@ -123,10 +123,10 @@ class Blocks:
             return cls.whole(df, keys, order)
 
         places = [place for of_key in cuts.values() for place in of_key]
-        searched = _count_places_passed(skew.with_position(df, keys, order), places)
+        searched = _count_places_passed(df, skew.position(df, keys, order), places)
         is_cut = skew.is_hot(keys, cuts)
         rows = searched.withColumn(BLOCK, F.when(is_cut, F.col("_passed") + 1).otherwise(0))
-        return cls(rows.drop(skew.KEY_HASH, skew.POSITION, "_passed"), keys, order, is_cut)
+        return cls(rows.drop("_passed"), keys, order, is_cut)
 
     @classmethod
     def whole(cls, df: DataFrame, keys: Sequence[str], order: Order) -> "Blocks":
@@ -220,21 +220,15 @@ class Blocks:
         after: int = 0,
     ) -> "Blocks":
         """Add window columns that look at most ``before`` rows back and ``after`` rows ahead."""
-        return self.with_neighbours(before, after).with_columns(columns(self.window())).own_rows()
-
-    def with_neighbours(self, before: int, after: int) -> "Blocks":
-        """Lend each block copies of the rows just outside it. ``own_rows`` drops them again."""
         rows = self.rows.withColumn("_lent", F.lit(False))
         for reach, backward in ((before, False), (after, True)):
             if self.has_cuts and reach > 0:
                 rows = rows.unionByName(self._lent_rows(reach, backward))
-        return self.with_rows(rows)
-
-    def own_rows(self) -> "Blocks":
-        """The rows without the copies that ``with_neighbours`` added."""
-        return self.with_rows(self.rows.where("NOT _lent").drop("_lent"))
+        framed = rows.withColumns(dict(columns(self.window())))
+        return self.with_rows(framed.where("NOT _lent").drop("_lent"))
 
     def _lent_rows(self, reach: int, backward: bool) -> DataFrame:
+        """Copies of each block's last rows for the blocks after it, or the other way around."""
         edges = (
             self.cut_groups()
             .rows.withColumn("_from_edge", F.row_number().over(self.window(not backward)))
@@ -268,19 +262,6 @@ class Blocks:
         ordered = placed.sortWithinPartitions(*self.keys, BLOCK, *sort_columns(self.order))
         return ordered.mapInArrow(run, schema)
 
-    def compute(
-        self, kernel: Callable[[pa.Table, np.ndarray], Sequence[pa.Array]], added: str
-    ) -> "Blocks":
-        """Like ``map_sorted``, for a kernel that returns new columns, declared in DDL."""
-        new_fields = StructType.fromDDL(added).fields
-        names = [field.name for field in new_fields]
-
-        def extend(table: pa.Table, offsets: np.ndarray) -> pa.Table:
-            return pa.table([*table.columns, *kernel(table, offsets)], table.column_names + names)
-
-        schema = StructType(self.rows.schema.fields + new_fields).toNullable()
-        return self.with_rows(self.map_sorted(extend, schema))
-
     def result(self, like: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:
         """The columns of ``like`` plus the given ones, without any working columns."""
         kept = {name: f"`{name}`" for name in like.columns}
@@ -288,7 +269,7 @@ class Blocks:
         return self.rows.select(*{**kept, **added}.values())
 
 
-def _count_places_passed(rows: DataFrame, places: list[str]) -> DataFrame:
+def _count_places_passed(rows: DataFrame, position: Column, places: list[str]) -> DataFrame:
     """Add ``_passed``: how many of the sorted places lie before the row's position.
 
     This is a binary search with one projection per step, so that it compiles with the scan. Each
@@ -296,18 +277,17 @@ def _count_places_passed(rows: DataFrame, places: list[str]) -> DataFrame:
     """
     steps = len(places).bit_length()
     padded = places + places[-1:] * (2**steps - len(places))
-    position = rows.schema[skew.POSITION].dataType.toNullable()
-    probe = StructType().add("node", "integer").add("place", position)
-    rows, node = rows.withColumn(skew.POSITION, F.col(skew.POSITION).cast(position)), F.lit(0)
+    place_type = rows.select(position).schema[0].dataType.toNullable()
+    probe_type = StructType().add("node", "integer").add("place", place_type)
+    rows, node = rows.withColumn("_position", position.cast(place_type)), F.lit(0)
     for step in reversed(range(steps)):
-        probes = enumerate(padded[2**step - 1 :: 2 ** (step + 1)])
-        listed = ",".join(f'{{"node":{number},"place":{place}}}' for number, place in probes)
-        constant = F.from_json(F.lit(f"[{listed}]"), ArrayType(probe), skew.JSON_OPTIONS)
-        rows = rows.withColumn("_probe", F.get(constant, node))
-        node = F.expr(f"2 * _probe.node + int(_probe.place < {skew.POSITION})")
+        probed = enumerate(padded[2**step - 1 :: 2 ** (step + 1)])
+        probes = [f'{{"node":{number},"place":{place}}}' for number, place in probed]
+        rows = rows.withColumn("_probe", F.get(skew.constant_list(probes, probe_type), node))
+        node = F.expr("2 * _probe.node + int(_probe.place < _position)")
     # No filter can be pushed through a generator. Below it, each step would double its size.
     passed = F.explode(F.array(F.least(node, F.lit(len(places)))))
-    return rows.withColumn("_passed", passed).drop("_probe")
+    return rows.withColumn("_passed", passed).drop("_probe", "_position")
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wearline.errors import check_choice
 from wearline.functions import moments
 from wearline.functions.missing import present
-from wearline.operators.blocks import Blocks, Reach, count, greatest, least, total
+from wearline.operators.blocks import BLOCK, Blocks, Reach, count, greatest, least, total
 from wearline.operators.quantiles import Quantile
 from wearline.operators.running_quantiles import with_running_quantiles
 from wearline.operators.sort_keys import Order, sortable
@@ -42,16 +42,18 @@ def expanding(
     )
     wanted = {name: q for name, q in statistics.items() if isinstance(q, Quantile)}
     summed = _with_power_sums(blocks)
+    # Python sees every column it is handed, so the sums are reduced to their results first.
+    plain = {name: _from_sums(what) for name, what in statistics.items() if name not in wanted}
+    working = {name: name for name in (BLOCK, "_value", "_n", "_pairs")}
+    found = summed.with_rows(summed.result(df, {**working, **plain}))
     if wanted:
-        summed = with_running_quantiles(summed, blocks, wanted)
+        found = with_running_quantiles(found, blocks, wanted)
 
-    def output(name: str, statistic: str | Quantile) -> Column:
-        if statistic == "count":
-            return F.col("_n")
+    def with_enough(name: str, statistic: str | Quantile) -> Column:
         seen = F.col("_pairs" if statistic in ("cov", "corr") else "_n")
-        return F.when(seen >= min_values, F.col(name) if name in wanted else _from_sums(statistic))
+        return F.when(seen >= (0 if statistic == "count" else min_values), F.col(name))
 
-    return summed.result(df, {name: output(name, what) for name, what in statistics.items()})
+    return found.result(df, {name: with_enough(name, what) for name, what in statistics.items()})
 
 
 def _with_power_sums(blocks: Blocks) -> Blocks:
@@ -71,7 +73,7 @@ def _with_power_sums(blocks: Blocks) -> Blocks:
     dx, dy = F.expr("_x - _first_pair._x"), F.expr("_y - _first_pair._y")
     terms = {"_s1": d, "_s2": d * d, "_s3": d * d * d, "_s4": d * d * d * d}
     terms |= {"_sx": dx, "_sy": dy, "_sxx": dx * dx, "_syy": dy * dy, "_sxy": dx * dy}
-    summed = anchored.scan(
+    return anchored.scan(
         {
             "_n": count("_value"),
             "_pairs": count("_x"),
@@ -81,11 +83,12 @@ def _with_power_sums(blocks: Blocks) -> Blocks:
             **{name: total(term) for name, term in terms.items()},
         }
     )
-    return summed.with_rows(summed.rows.drop("_first", "_first_pair", "_x", "_y"))
 
 
 def _from_sums(statistic: str) -> Column:
     check_choice("statistic", statistic, STATISTICS)
+    if statistic == "count":
+        return F.col("_n")
     if statistic in ("sum", "min", "max"):
         return F.col(f"_{statistic}")
     if statistic == "mean":

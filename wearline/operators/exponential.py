@@ -147,20 +147,21 @@ def _accumulate(blocks: Blocks, states: list[str]) -> Blocks:
 
 def _scan_blocks(blocks: Blocks, states: list[str]) -> Blocks:
     """Accumulate states within each block, starting from its ``<state>_seed`` if there is one."""
+    seeds = [f"{name}_seed" for name in states if f"{name}_seed" in blocks.rows.columns]
 
-    def kernel(table: pa.Table, offsets: np.ndarray) -> list[pa.Array]:
-        results = []
+    def accumulate(table: pa.Table, offsets: np.ndarray) -> pa.Table:
         for name in states:
             state = _scan(_matrix(table[name]), offsets)
-            if f"{name}_seed" in table.column_names:
+            if seeds:
                 state = _merge(_matrix(table[f"{name}_seed"]), state)
             bounds = np.arange(0, state.size + 1, len(_STATE), dtype=np.int32)
-            results.append(pa.ListArray.from_arrays(bounds, state.T.ravel()))
-        return [*results, pa.array(np.append(offsets[1:] == 0, True))]
+            listed = pa.ListArray.from_arrays(bounds, state.T.ravel())
+            table = table.set_column(table.column_names.index(name), name, listed)
+        ends_block = pa.array(np.append(offsets[1:] == 0, True))
+        return table.drop_columns(seeds).append_column("_ends_block", ends_block)
 
-    added = [f"{name}_new array<double>" for name in states] + ["_ends_block boolean"]
-    scanned = blocks.compute(kernel, ", ".join(added))
-    return scanned.with_columns({name: F.col(f"{name}_new") for name in states})
+    schema = blocks.rows.drop(*seeds).schema.toNullable().add("_ends_block", "boolean")
+    return blocks.with_rows(blocks.map_sorted(accumulate, schema))
 
 
 def _matrix(states: pa.ChunkedArray) -> np.ndarray:

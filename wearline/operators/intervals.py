@@ -6,6 +6,7 @@ rows meet by an equality join on the cell, at the coarser of their two levels. T
 number of matches, and neither one very long interval nor one very busy key blows it up.
 """
 
+import math
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,10 @@ from wearline.functions.times import epoch_micros
 
 _BITS_PER_LEVEL = 3
 _COARSEST_LEVEL = sys.float_info.max_exp // _BITS_PER_LEVEL
+_MAX_CELLS = 4096
+
+# Rows per level; points have no level. The range of a double allows for some 700 levels.
+_Counts = dict[int | None, int]
 
 
 @dataclass(frozen=True)
@@ -52,8 +57,10 @@ def join_overlapping(
     Empty intervals and those with a missing bound match nothing. Apart from ``by``, the tables
     must not share column names.
     """
-    left, left_levels = _measure(left, left_interval, "_left")
-    right, right_levels = _measure(right, right_interval, "_right")
+    left, left_counts = _measure(left, left_interval, "_left")
+    right, right_counts = _measure(right, right_interval, "_right")
+    left, left_levels = _lower_rare_levels(left, "_left", left_counts, right_counts)
+    right, right_levels = _lower_rare_levels(right, "_right", right_counts, left_counts)
     pairs = _spread(left, "_left", right_levels).join(
         _spread(right, "_right", left_levels), [*by, "_level", "_cell"]
     )
@@ -73,19 +80,34 @@ def join_containing(
     return join_overlapping(points, intervals, Interval(point, point, "both"), interval, by)
 
 
-def _measure(df: DataFrame, interval: Interval, side: str) -> tuple[DataFrame, list[int | None]]:
-    """The usable rows with numeric bounds and a level, and the levels in use (some 700 at most)."""
+def _measure(df: DataFrame, interval: Interval, side: str) -> tuple[DataFrame, _Counts]:
+    """The usable rows with numeric bounds and a level, and their number per level."""
     usable = interval.starts_before_end_of(interval) & present(df, interval.end).isNotNull()
     start, end = _position(df, interval.start), _position(df, interval.end)
     rows = df.where(usable).withColumns({f"{side}_start": start, f"{side}_end": end})
-    if interval.start == interval.end:
-        return rows.withColumn(f"{side}_level", F.lit(None).cast("int")), [None]
 
-    level = f"ceil(log2({side}_end - {side}_start) / {_BITS_PER_LEVEL})"
-    rows = rows.withColumn(
-        f"{side}_level", F.expr(f"int(least(ifnull({level}, 0), {_COARSEST_LEVEL}))")
-    )
-    return rows, [found for (found,) in rows.select(f"{side}_level").distinct().collect()]
+    fitting = f"ifnull(ceil(log2({side}_end - {side}_start) / {_BITS_PER_LEVEL}), 0)"
+    level = "NULL" if interval.start == interval.end else f"least({fitting}, {_COARSEST_LEVEL})"
+    rows = rows.withColumn(f"{side}_level", F.expr(f"int({level})"))
+    return rows, dict(rows.groupBy(f"{side}_level").count().collect())
+
+
+def _lower_rare_levels(
+    rows: DataFrame, side: str, counts: _Counts, other_counts: _Counts
+) -> tuple[DataFrame, list[int | None]]:
+    """Move levels with few rows to a finer grid, and return the levels that remain.
+
+    Every level in use costs a copy of the other table. Covering a few long intervals with many
+    small cells is cheaper than that.
+    """
+    kept, lowered = [], F.col(f"{side}_level")
+    for level in sorted(counts):
+        cells = 2 ** (_BITS_PER_LEVEL * (level - kept[-1])) if kept else math.inf
+        if cells <= _MAX_CELLS and counts[level] * cells <= sum(other_counts.values()):
+            lowered = F.when(F.col(f"{side}_level") == level, kept[-1]).otherwise(lowered)
+        else:
+            kept.append(level)
+    return rows.withColumn(f"{side}_level", lowered), kept
 
 
 def _position(df: DataFrame, name: str) -> Column:

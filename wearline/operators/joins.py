@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wearline.errors import CardinalityError, check_choice
 from wearline.functions.missing import or_else
 from wearline.operators.blocks import Blocks, closest
-from wearline.operators.skew import join_null_safe
+from wearline.operators.skew import IS_COPY, SALT, salt_hot_keys
 from wearline.session import materialize
 
 CARDINALITIES = ("1:1", "1:m", "m:1", "m:m")
@@ -24,7 +24,7 @@ def merge(
     suffixes: tuple[str, str] = SUFFIXES,
     indicator: str | None = None,
     validate: str | None = None,
-    hot_keys: bool = False,
+    skewed: str | None = None,
 ) -> DataFrame:
     """Join on equal keys, giving the keys once and then the other columns of both sides.
 
@@ -34,16 +34,16 @@ def merge(
         suffixes: endings for column names that both sides have.
         indicator: name of a column that says ``left_only``, ``right_only`` or ``both``.
         validate: a cardinality such as ``1:m``; the join is refused unless it holds.
-        hot_keys: set this if a side that may be padded with nulls can have a hot key. Adaptive
-            execution cannot split such a side, so matched and unmatched rows are found separately.
+        skewed: the side, ``left`` or ``right``, whose hot keys to find and salt. Adaptive execution
+            cannot split a side that the join pads with nulls.
     """
     check_choice("how", how, ("inner", "left", "right", "outer"))
+    check_choice("skewed", skewed, (None, "left", "right"))
     right = right.withColumnsRenamed(dict(zip(right_on or on, on, strict=True)))
     if validate:
         check_cardinality(left, right, on, validate, strict=True)
 
-    sides = _pack(left, on, "_left"), _pack(right, on, "_right")
-    joined = _join_in_parts(*sides, on, how) if hot_keys else _join_packed(*sides, on, how)
+    joined = _join_salted(left, right, on, how, skewed) if skewed else _join(left, right, on, how)
     columns = [*on, *_unpack(left, right, on, suffixes)]
     if indicator:
         side = F.when(F.isnull("_right"), "left_only").when(F.isnull("_left"), "right_only")
@@ -63,8 +63,8 @@ def merge_ordered(
     Each side must have at most one row per group and value of ``on``.
     """
     keys = [*by, on]
-    joined = _join_packed(_pack(left, keys, "_left"), _pack(right, keys, "_right"), keys, "outer")
-    carried = Blocks.of(materialize(joined), by, [on]).scan(
+    joined = materialize(_join(left, right, keys, "outer"))
+    carried = Blocks.of(joined, by, [on]).scan(
         {side: closest(side) for side in ("_left", "_right")}
     )
     return carried.rows.select(*keys, *_unpack(left, right, keys, suffixes))
@@ -106,11 +106,6 @@ def check_cardinality(
     return report
 
 
-def _pack(df: DataFrame, on: Sequence[str], name: str) -> DataFrame:
-    """The keys, and the other columns as one struct that is null only where a join pads it."""
-    return df.select(*on, F.struct(*df.drop(*on).columns).alias(name))
-
-
 def _unpack(
     left: DataFrame, right: DataFrame, on: Sequence[str], suffixes: tuple[str, str]
 ) -> list[Column]:
@@ -123,17 +118,23 @@ def _unpack(
     ]
 
 
-def _join_packed(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    # Structs are equal when their fields are, nulls included.
-    key = F.struct(*on).alias("_key")
-    joined = left.select(key, "_left").join(right.select(key, "_right"), "_key", how)
-    return joined.select("_key.*", "_left", "_right")
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """The keys, and each side's row as a struct that is null only where the join pads it."""
+    equal = " AND ".join(f"_left.`{key}` <=> _right.`{key}`" for key in on)
+    joined = left.select(F.struct("*").alias("_left")).join(
+        right.select(F.struct("*").alias("_right")), F.expr(equal), how
+    )
+    keys = [f"ifnull(_left.`{key}`, _right.`{key}`) AS `{key}`" for key in on]
+    return joined.selectExpr(*keys, "_left", "_right")
 
 
-def _join_in_parts(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    joined = join_null_safe(left, right, on, "inner")
-    for kept, other, side in ((left, right, "left"), (right, left, "right")):
-        if how in (side, "outer"):
-            unmatched = join_null_safe(kept, other.select(*on).distinct(), on, "left_anti")
-            joined = joined.unionByName(unmatched, allowMissingColumns=True)
-    return joined
+def _join_salted(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, skewed: str
+) -> DataFrame:
+    flip, copied = (1, "_right") if skewed == "left" else (-1, "_left")
+    salted = salt_hot_keys(*(left, right)[::flip], on)
+    if not salted:
+        return _join(left, right, on, how)
+    # A copy without a partner has merely drawn a salt that no row of its key has.
+    is_spare = f"{copied}.{IS_COPY} IS TRUE AND _{skewed} IS NULL"
+    return _join(*salted[::flip], [*on, SALT], how).where(f"NOT ({is_spare})")

@@ -8,11 +8,13 @@ every other band as one stand-in value that carries the band's weight.
 
 from collections.abc import Mapping
 from dataclasses import replace
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wearline.operators.blocks import BLOCK, Blocks
 from wearline.operators.quantiles import Quantile
@@ -29,29 +31,24 @@ def with_running_quantiles(
     whatever else ``blocks`` computes is not computed again.
     """
     rows = blocks.rows.withColumns(
-        {"_lent": F.lit(False), "_own": F.lit(1), "_weight": F.isnotnull("_value").cast("bigint")}
+        {"_own": F.lit(True), "_weight": F.isnotnull("_value").cast("bigint")}
     )
     if blocks.has_cuts:
         earlier = _earlier_values(source, [quantile.q for quantile in wanted.values()])
-        lent = earlier.withColumns({"_lent": F.lit(True), "_own": F.lit(0)})
-        rows = rows.unionByName(lent, allowMissingColumns=True)
+        rows = rows.unionByName(earlier.withColumn("_own", F.lit(False)), allowMissingColumns=True)
     ratios = [quantile.ratio for quantile in wanted.values()]
+    bounds = [f"_{side}_{name} double" for side in ("lower", "following") for name in wanted]
+    added = StructType.fromDDL(", ".join(["_seen bigint", *bounds]))
+    schema = StructType(rows.schema.toNullable().fields + added.fields)
 
-    def kernel(table: pa.Table, offsets: np.ndarray) -> list[pa.Array]:
+    def extend(table: pa.Table, offsets: np.ndarray) -> pa.Table:
         values, weights = table["_value"].fill_null(0).to_numpy(), table["_weight"].to_numpy()
-        stop = np.arange(1, len(values) + 1)
-        start = stop - 1 - offsets
-        passed = _prefix_sums(weights)
-        seen = passed[stop] - passed[start]
-        lower = np.stack([(seen - 1) * ratio.numerator // ratio.denominator for ratio in ratios])
-        places = np.concatenate([lower, lower + 1]).clip(0, np.maximum(seen - 1, 0))
-        found = _smallest(values, weights, start, stop, places)
-        return [pa.array(seen), *[pa.array(row, mask=seen == 0) for row in found]]
+        seen, found = _values_around(values, weights, offsets, ratios)
+        around = [pa.array(row, mask=seen == 0) for row in found]
+        return pa.table([*table.columns, seen, *around], schema.names)
 
-    bounds = [f"_{side}_{name} double" for side in ("lower", "following") for name in wanted]
     seeded = replace(blocks, rows=rows, order=["_own", *blocks.order])
-    picked = seeded.compute(kernel, ", ".join(["_seen bigint", *bounds])).own_rows()
-    return blocks.with_rows(picked.rows).with_columns(
+    return blocks.with_rows(seeded.map_sorted(extend, schema).where("_own")).with_columns(
         {
             name: q.between(F.col(f"_lower_{name}"), F.col(f"_following_{name}"), F.col("_seen"))
             for name, q in wanted.items()
@@ -59,6 +56,19 @@ def with_running_quantiles(
     )
 
 
+def _values_around(
+    values: np.ndarray, weights: np.ndarray, offsets: np.ndarray, ratios: list[Fraction]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the weight seen so far, and the values at and after each quantile's place."""
+    stop = np.arange(1, len(values) + 1)
+    start = stop - 1 - offsets
+    passed = _prefix_sums(weights)
+    seen = passed[stop] - passed[start]
+    lower = np.stack([(seen - 1) * ratio.numerator // ratio.denominator for ratio in ratios])
+    places = np.concatenate([lower, lower + 1]).clip(0, np.maximum(seen - 1, 0))
+    return seen, _smallest(values, weights, start, stop, places)
+
+
 def _prefix_sums(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(values)])
 

@@ -6,12 +6,12 @@ from it has a fixed bound. The sample only decides where work runs, never what t
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import ArrayType, AtomicType, StructType, VariantType
 
 from wearline.errors import check_choice
 from wearline.operators.sort_keys import Order, sortable
@@ -24,10 +24,10 @@ MAX_BLOCKS = 100_000
 BLOCKS_PER_PARTITION = 4
 SAMPLES_PER_BLOCK = 32
 
-KEY_HASH = "_key_hash"
-POSITION = "_position"
+SALT = "_salt"
+IS_COPY = "_is_copy"
 
-JSON_OPTIONS = {
+_JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -53,16 +53,20 @@ def is_hot(keys: Sequence[str], cuts: Mapping[int, list[str]]) -> Column:
     return key_hash(keys).isin(*cuts)
 
 
-def with_position(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add the ``KEY_HASH``, and a ``POSITION`` that sorts rows by that hash and then in order."""
-    hashed = df.withColumn(KEY_HASH, key_hash(keys))
-    return hashed.withColumn(POSITION, sortable([KEY_HASH, *order], df.schema))
+def position(df: DataFrame, keys: Sequence[str], order: Order) -> Column:
+    """A struct that sorts rows by their key's hash and then in order."""
+    return F.struct(key_hash(keys).alias("hash"), sortable(order, df.schema).alias("order"))
 
 
-def find_cuts(df: DataFrame, keys: Sequence[str], order: Order = ()) -> dict[int, list[str]]:
+def constant_list(entries: Sequence[str], entry_type: StructType) -> Column:
+    """JSON objects as one constant of the plan, however many there are."""
+    return F.from_json(F.lit(f"[{','.join(entries)}]"), ArrayType(entry_type), _JSON_OPTIONS)
+
+
+def find_cuts(df: DataFrame, keys: Sequence[str], order: Order) -> dict[int, list[str]]:
     """For each hot key's hash, the places at which to cut its rows into blocks of even size.
 
-    A place is a ``POSITION`` as JSON. There are about ``MAX_BLOCKS`` of them at most, however large
+    A place is a ``position`` as JSON. There are about ``MAX_BLOCKS`` of them at most, however large
     the table is.
     """
     row_count = df.count()
@@ -72,13 +76,13 @@ def find_cuts(df: DataFrame, keys: Sequence[str], order: Order = ()) -> dict[int
 
     stride = min(SAMPLES_PER_BLOCK, block_rows)
     places = (
-        with_position(df.sample(fraction=stride / block_rows, seed=0), keys, order)
-        .select(KEY_HASH, POSITION)
-        .repartition(KEY_HASH)
-        .sortWithinPartitions(POSITION)
-        .withColumn("_number", F.monotonically_increasing_id())
-        .where(f"_number % {stride} = {stride - 1}")
-        .select(KEY_HASH, F.to_json(POSITION, JSON_OPTIONS))
+        df.sample(fraction=stride / block_rows, seed=0)
+        .select(position(df, keys, order).alias("place"))
+        .repartition("place.hash")
+        .sortWithinPartitions("place")
+        .withColumn("number", F.monotonically_increasing_id())
+        .where(f"number % {stride} = {stride - 1}")
+        .select("place.hash", F.to_json("place", _JSON_OPTIONS))
     )
     cuts = defaultdict(list)
     for hashed, place in places.collect():
@@ -96,24 +100,49 @@ def _block_rows(df: DataFrame, row_count: int) -> int:
     return max(int(wanted), math.ceil(row_count / MAX_BLOCKS))
 
 
+def salt_hot_keys(
+    busy: DataFrame, other: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame] | None:
+    """Prepare two tables for a join on ``on`` and ``SALT``; ``None`` if ``busy`` has no hot key.
+
+    The busy table's rows of a hot key get one of several salts. The other table's rows of that key
+    are repeated once per salt and marked ``IS_COPY``; their key is certain to occur in ``busy``.
+    """
+    busy, other = _with_common_types(busy, other, on)
+    cuts = find_cuts(busy, on, on)
+    if not cuts:
+        return None
+
+    shares = Counter(place for places in cuts.values() for place in places)
+    own = position(busy, on, on)
+    hot = constant_list(list(shares), busy.select(own).schema[0].dataType)
+    counts = F.expr(f"array(1, {', '.join(map(str, shares.values()))})")
+    salts = F.when(is_hot(on, cuts), counts[F.array_position(hot, own)]).otherwise(1)
+    return (
+        busy.withColumn(SALT, F.pmod(row_hash(busy), salts).cast("int")),
+        other.withColumns({IS_COPY: salts > 1, SALT: F.explode(F.sequence(F.lit(0), salts - 1))}),
+    )
+
+
+def _with_common_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[DataFrame]:
+    """Equal keys hash alike only if their types are the same."""
+    common = left.select(*on).union(right.select(*on)).schema
+    casts = {key: F.col(key).cast(common[key].dataType) for key in on}
+    return [side.withColumns(casts) for side in (left, right)]
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join rows to a table of any size that has one or a few rows per key. Null matches null.
 
-    Rows of a hot key are salted and that key's lookup rows are repeated once per salt. Adaptive
-    execution cannot do this when the lookup side comes straight from an aggregation.
+    Hot keys are salted. Adaptive execution cannot split them when the lookup side comes straight
+    from an aggregation.
     """
     check_choice("how", how, ("inner", "left", "left_semi", "left_anti"))
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})
-    joined_on = list(on)
-    if cuts := find_cuts(rows, on):
-        counts = ", ".join(f"{hashed}L, {len(places)}L" for hashed, places in cuts.items())
-        salts = F.when(is_hot(on, cuts), F.expr(f"map({counts})")[key_hash(on)]).otherwise(1)
-        rows = rows.withColumn("_salt", F.pmod(row_hash(rows), salts))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined_on.append("_salt")
-    return join_null_safe(rows, lookup, joined_on, how).drop("_salt")
+    if salted := salt_hot_keys(rows, lookup, on):
+        return join_null_safe(*salted, [*on, SALT], how).drop(SALT, IS_COPY)
+    return join_null_safe(rows, lookup, on, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -51,14 +51,14 @@ def extrapolate(model: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def errors(predicted: DataFrame, actual: str) -> dict[str, float | None]:
+def errors(predicted: DataFrame, actual: str) -> DataFrame:
     """The median absolute errors of the ``model`` and the ``line`` against a measured column."""
     estimates = {"model": "predicted_damage", "line": "line_damage"}
     misses = [
         F.percentile_approx(F.abs(F.col(column) - F.col(actual)), 0.5).alias(name)
         for name, column in estimates.items()
     ]
-    return predicted.agg(*misses).first().asDict()
+    return predicted.agg(*misses)
 
 
 def _logarithms(points: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions import json_values
 from wearline.functions.arrays import bind
+from wearline.operators.filters import Split
 from wearline.operators.sets import drop_duplicates
 from wearline.operators.sort_keys import SortKey
 from wearline.session import materialize
@@ -13,8 +14,8 @@ from wearline.sources.stored import StoredTable
 _CURVES = ("damage", "lower_damage", "upper_damage")
 
 
-def decode_export(lines: DataFrame, quarantine: StoredTable) -> DataFrame:
-    """The typed document of each line, with its ``line_id``.
+def decode_export(lines: DataFrame, quarantine: StoredTable) -> Split:
+    """The typed document of each good line, with its ``line_id``, and the broken lines.
 
     A line that is no complete JSON object with a valid id goes to the quarantine as it came. In
     other lines a field that cannot be decoded is null, and unknown fields are ignored.
@@ -25,8 +26,10 @@ def decode_export(lines: DataFrame, quarantine: StoredTable) -> DataFrame:
             "line_id", "document", "IF(document._id IS NULL, body, NULL) AS body"
         )
     )
-    quarantine.append_new(decoded.where("document._id IS NULL"), "line_id")
-    return decoded.where("document._id IS NOT NULL").select("line_id", "document.*")
+    broken = decoded.where("document._id IS NULL").drop("document")
+    # Each export numbers its lines afresh, so a line is known only together with its text.
+    quarantine.append(broken.subtract(quarantine.read()))
+    return Split(decoded.where("document._id IS NOT NULL").select("line_id", "document.*"), broken)
 
 
 def upsert_export(collection: StoredTable, lines: DataFrame, quarantine: StoredTable) -> DataFrame:
@@ -37,22 +40,21 @@ def upsert_export(collection: StoredTable, lines: DataFrame, quarantine: StoredT
     """
     stored = collection.read()
     oldest_first = [SortKey("updated_at", nulls_first=True), "line_id"]
-    offered = drop_duplicates(decode_export(lines, quarantine), ["_id"], oldest_first, keep="last")
+    decoded = decode_export(lines, quarantine).accepted
+    offered = drop_duplicates(decoded, ["_id"], oldest_first, keep="last")
 
-    whole = F.struct(*stored.columns)
-    versions = stored.select("_id", whole.alias("old")).join(
-        offered.select("_id", "line_id", whole.alias("new")), "_id", "outer"
+    # Only ids and times decide, so the stored curves take no part in this join.
+    versions = stored.select("_id", F.struct("updated_at").alias("old"))
+    accepted = materialize(
+        offered.join(versions, "_id", "left")
+        .where("old.updated_at IS NULL OR updated_at >= old.updated_at")
+        .withColumn("outcome", F.when(F.isnull("old"), "inserted").otherwise("updated"))
+        .drop("old")
     )
-    is_fresh = F.expr(
-        "new IS NOT NULL AND (old.updated_at IS NULL OR new.updated_at >= old.updated_at)"
+    kept = stored.join(accepted.select("_id"), "_id", "left_anti").withColumn(
+        "outcome", F.lit("kept")
     )
-    outcome = F.when(F.isnull("old"), "inserted").when(is_fresh, "updated").otherwise("kept")
-    merged = versions.select(
-        F.when(is_fresh, F.col("new")).otherwise(F.col("old")).alias("document"),
-        outcome.alias("outcome"),
-        F.when(is_fresh, F.col("line_id")).alias("line_id"),
-    )
-    documents = materialize(merged.select("document.*", "outcome", "line_id"))
+    documents = kept.unionByName(accepted, allowMissingColumns=True)
     collection.replace(documents)
     return documents
 

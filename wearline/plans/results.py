@@ -60,10 +60,10 @@ def read_callbacks(events: DataFrame) -> Split:
         entry_count("results.mileage") == 0, "predictions hold no mileages"
     )
     raw = [F.when(reason.isNotNull(), F.col(n)).alias(n) for n in ("callback_param", "predictions")]
-    judged = materialize(
+    checked = materialize(
         parsed.select("event_id", "job_id", "series.*", "results", reason.alias("reason"), *raw)
     )
-    delivered = judged.where("reason IS NULL").withColumns(
+    delivered = checked.where("reason IS NULL").withColumns(
         {
             "_id": F.substring(F.sha2(F.format_string("event %d", "event_id"), 256), 1, 24),
             "made_at": prognosis_time("update_date_at"),
@@ -71,7 +71,7 @@ def read_callbacks(events: DataFrame) -> Split:
     )
     return Split(
         delivered.drop("reason", "callback_param", "predictions"),
-        judged.where("reason IS NOT NULL").dropDuplicates(["event_id"]),
+        checked.where("reason IS NOT NULL").dropDuplicates(["event_id"]),
     )
 
 
@@ -91,8 +91,8 @@ def merge_callbacks(history: StoredTable, events: DataFrame, quarantine: StoredT
     stored = history.read()
     of_a_series = F.isnotnull("damage_id") & F.isnotnull("damage_type_id")
     candidates = stored.where(of_a_series).withColumn("made_at", prognosis_time("update_date_at"))
-    winners = materialize(
-        newest_per_series(candidates.unionByName(callbacks.accepted, allowMissingColumns=True))
+    winners = newest_per_series(
+        candidates.unionByName(callbacks.accepted, allowMissingColumns=True)
     )
     history.replace(stored.where(~of_a_series).unionByName(winners.select(*stored.columns)))
     return winners

@@ -62,7 +62,7 @@ def prognosis_pairs(fleet: Fleet) -> DataFrame:
     """Each listed damage type, repeats included, with each of its prognoses or else with none."""
     series = explode_entries(_outlines(fleet), "damages_types", "damage_type_id", "entry_no")
     priors = prior_prognoses(fleet.history)
-    return _with_defaults(merge(_with_has_data(series), priors, SERIES_KEY, "left", hot_keys=True))
+    return _with_defaults(merge(_with_has_data(series), priors, SERIES_KEY, "left", skewed="right"))
 
 
 def due_pairs(fleet: Fleet, threshold_km: float = THRESHOLD_KM) -> DataFrame:

@@ -38,11 +38,11 @@ class TripWearModel:
         """The estimate that looks at distance alone."""
         return driven_km() * self.baseline_rate
 
-    def errors(self, trips: DataFrame) -> dict[str, float | None]:
+    def errors(self, trips: DataFrame) -> DataFrame:
         """The mean absolute errors of the ``model`` and the ``baseline`` on gauged trips."""
         estimates = {"model": self.predicted_wear(), "baseline": self.baseline_wear()}
         misses = [F.avg(F.abs(value - finite("wear"))).alias(n) for n, value in estimates.items()]
-        return trips.where(driven_km().isNotNull()).agg(*misses).first().asDict()
+        return trips.where(driven_km().isNotNull()).agg(*misses)
 
 
 def train(trips: DataFrame) -> TripWearModel:

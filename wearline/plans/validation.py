@@ -37,9 +37,9 @@ def write_by_verdict(checked: DataFrame, path: str) -> DataFrame:
     One write feeds both folders, so no series can land in both or in neither.
     """
     verdict = F.when(F.array_size("reasons") == 0, "valid").otherwise("quarantined")
-    judged = checked.withColumn("verdict", verdict)
-    judged.write.partitionBy("verdict").parquet(path)
-    return checked.sparkSession.read.schema(judged.schema).parquet(path)
+    sorted_out = checked.withColumn("verdict", verdict)
+    sorted_out.write.partitionBy("verdict").parquet(path)
+    return checked.sparkSession.read.schema(sorted_out.schema).parquet(path)
 
 
 def _faults() -> dict[str, Column]:

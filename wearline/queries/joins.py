@@ -12,6 +12,7 @@ from wearline.operators import asof, intervals, joins, reshape, sets
 from wearline.operators.intervals import Interval
 from wearline.plans.trips import VEHICLE
 from wearline.schemas import SERIES_KEY
+from wearline.session import materialize
 from wearline.sources.files import read_table
 
 
@@ -148,7 +149,7 @@ ASOF LEFT JOIN servicing USING (vehicle_id, on_date)
 def join_point_in_interval(spark: SparkSession, folder: str) -> DataFrame:
     """Find for each reading the prognosis segments whose mileage interval holds it."""
     readings = read_table(spark, folder, "damage_readings")
-    readings = readings.select("reading_id", *SERIES_KEY, "mileage").distinct()
+    readings = materialize(readings.select("reading_id", *SERIES_KEY, "mileage").distinct())
     segments = (
         read_table(spark, folder, "prognosis_history")
         .select("*", F.posexplode(neighbours("results.mileage")).alias("segment_no", "km"))

@@ -132,7 +132,10 @@ def refresh_cycle(
     user_id: int | None = 5,
     threshold_km: float = selection.THRESHOLD_KM,
 ) -> DataFrame:
-    """Run the scheduled job for one user: pick the due series, submit each and log its request."""
+    """Run the scheduled job for one user: pick the due series, submit each and log its request.
+
+    A ``user_id`` of ``None`` runs it for all users. Returns the requests that this run added.
+    """
     store = RefreshStore.at(spark, out or work_folder(spark, "refresh"))
     report = refresh.submit_due(spark, FleetSources.in_folder(folder), store, user_id, threshold_km)
     return report.rows.select(

@@ -15,8 +15,9 @@ from wearline.plans.series import damage_curves
 from wearline.plans.trips import driven_km, road_type
 from wearline.queries.shared_sql import CURVES, DRIVEN, READABLE_TIME
 from wearline.schemas import SERIES_KEY
-from wearline.session import materialize
+from wearline.session import materialize, work_folder
 from wearline.sources.files import read_table
+from wearline.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -140,27 +141,36 @@ FROM passes QUALIFY n = max(n) OVER (PARTITION BY label)
 """
 
 
+def _report_errors(errors: DataFrame, out: str | None, name: str) -> None:
+    """Log a model's held-out errors and add them to its table of earlier trainings."""
+    spark = errors.sparkSession
+    table = StoredTable(spark, f"{out or work_folder(spark, 'learning')}/{name}", errors.schema)
+    log.info("Held-out %s: %s", name, table.append(errors).first().asDict())
+
+
 def learn_trip_wear(
-    spark: SparkSession, folder: str, split: date | str = "2024-03-01"
+    spark: SparkSession, folder: str, out: str | None = None, split: date | str = "2024-03-01"
 ) -> DataFrame:
     """Learn how use causes wear from the trips before a date, and predict the wear of later ones.
 
-    The mean absolute errors of the model and of a distance-only baseline are logged.
+    The mean absolute errors of the model and a distance-only baseline go to ``trip_wear_errors``.
     """
     trips = read_table(spark, folder, "trips").where(driven_km().isNotNull())
     is_later = F.col("started_at") >= time_literal(split)
     model = trip_wear.train(trips.where(~is_later))
     later = trips.where(is_later)
-    log.info("Held-out mean absolute error: %s", model.errors(later))
+    _report_errors(model.errors(later), out, "trip_wear_errors")
     return later.select(
-        "trip_id", finite("wear").alias("actual_wear"), model.predicted_wear().alias("predicted_wear")
+        "trip_id",
+        finite("wear").alias("actual_wear"),
+        model.predicted_wear().alias("predicted_wear"),
     )
 
 
-def learn_damage_curves(spark: SparkSession, folder: str) -> DataFrame:
+def learn_damage_curves(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Learn how damage grows from all histories, and predict each series' later readings.
 
-    The median absolute errors of the model and of each series' straight line are logged.
+    The median absolute errors of the model and each series' straight line go to ``damage_errors``.
     """
     documents = FleetSources.in_folder(folder).load(spark).documents
     readings = read_table(spark, folder, "damage_readings").select(
@@ -168,5 +178,5 @@ def learn_damage_curves(spark: SparkSession, folder: str) -> DataFrame:
     )
     model = damage_growth.train(damage_curves(documents))
     predicted = materialize(damage_growth.extrapolate(model, readings).drop("mileage").distinct())
-    log.info("Held-out median absolute error: %s", damage_growth.errors(predicted, "actual_damage"))
+    _report_errors(damage_growth.errors(predicted, "actual_damage"), out, "damage_errors")
     return predicted

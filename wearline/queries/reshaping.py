@@ -118,8 +118,10 @@ def wide_to_long(spark: SparkSession, folder: str) -> DataFrame:
 
 WIDE_TO_LONG_SQL = """
 SELECT visit_id, unnest(['front', 'rear']) AS axle, vehicle_id, opened_at,
-       unnest([if(isnan(tread_front), NULL, tread_front), if(isnan(tread_rear), NULL, tread_rear)]) AS tread,
-       unnest([if(isnan(pad_front), NULL, pad_front), if(isnan(pad_rear), NULL, pad_rear)]) AS pad
+       unnest([if(isnan(tread_front), NULL, tread_front),
+               if(isnan(tread_rear), NULL, tread_rear)]) AS tread,
+       unnest([if(isnan(pad_front), NULL, pad_front),
+               if(isnan(pad_rear), NULL, pad_rear)]) AS pad
 FROM service_visits
 """
 

@@ -31,7 +31,8 @@ def decode_document_export(spark: SparkSession, folder: str, out: str | None = N
     """Read an extended JSON export into typed damage documents and quarantine the broken lines."""
     out = out or work_folder(spark, "import")
     quarantine = StoredTable(spark, f"{out}/broken_lines", schemas.EXPORT_LINES)
-    documents = exports.decode_export(read_table(spark, folder, "damage_exports"), quarantine)
+    lines = read_table(spark, folder, "damage_exports")
+    documents, broken = exports.decode_export(lines, quarantine)
     StoredTable(spark, f"{out}/decoded", schemas.DOCUMENTS).replace(documents)
 
     damage_sum = F.aggregate(_damage_values(), F.lit(0.0), lambda total, value: total + value)
@@ -47,8 +48,8 @@ def decode_document_export(spark: SparkSession, folder: str, out: str | None = N
         last_number("mileages").alias("last_km"),
         or_else(damage_sum, 0.0).alias("damage_sum"),
     )
-    broken = quarantine.read().select("line_id", F.lit(False).alias("decoded"))
-    return decoded.unionByName(broken, allowMissingColumns=True)
+    failed = broken.select("line_id", F.lit(False).alias("decoded"))
+    return decoded.unionByName(failed, allowMissingColumns=True)
 
 
 _EXPORT_TIME = """CASE WHEN json_type(doc, '$.{0}."$date"') = 'VARCHAR'

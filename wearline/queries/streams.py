@@ -105,7 +105,7 @@ def stream_resample(
     archive = Feed.of_table(folder, "trips")
     for trips in replay(spark, archive, "received_at", f"{job.folder}/trips", batch_rows):
         job.run(trips)
-    return job.totals.read()
+    return job.close()
 
 
 STREAM_RESAMPLE_SQL = f"""

@@ -349,8 +349,8 @@ def resample_down(spark: SparkSession, folder: str) -> DataFrame:
 RESAMPLE_DOWN_SQL = f"""
 WITH calendar AS (
     SELECT vehicle_id,
-           unnest(generate_series(min(started_at::DATE), max(started_at::DATE), INTERVAL 1 DAY))::DATE
-               AS d
+           unnest(generate_series(
+               min(started_at::DATE), max(started_at::DATE), INTERVAL 1 DAY))::DATE AS d
     FROM trips GROUP BY vehicle_id),
 labelled AS (
     SELECT *, unnest(['day', 'week', 'month']) AS freq,

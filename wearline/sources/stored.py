@@ -140,4 +140,8 @@ class KeyedTable:
         """Offer rows; each displaces the stored row of its key only if its version is later."""
         self.table.append(df, label)
         if self.table.write_count() % (self.compact_after + 1) == self.compact_after:
-            self.table.replace(self.read())
+            self.compact()
+
+    def compact(self) -> DataFrame:
+        """Store just the current row of each key, and return those rows."""
+        return self.table.replace(self.read())

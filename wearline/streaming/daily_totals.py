@@ -20,9 +20,9 @@ TOTALS = """
 class DailyTotals:
     """Keeps a table of totals per vehicle and day, leaving out uploads that come too late.
 
-    Lateness is judged per trip, so the result does not depend on how batches fall. The watermark
+    Lateness is decided per trip, so the result does not depend on how batches fall. The watermark
     only frees the state of days that no timely upload can change any more. Every change of a total
-    is upserted, so the table also holds the days that are still open when the input ends.
+    is upserted, so the table also shows the days that are still open.
     """
 
     def __init__(
@@ -43,6 +43,10 @@ class DailyTotals:
         writer = once_per_batch(changed, self.totals.upsert, self.totals.table)
         run_available(writer.outputMode("update"), self.folder)
 
+    def close(self) -> DataFrame:
+        """Store the final total of every day, the open ones too. Call this when the input ends."""
+        return self.totals.compact()
+
     def _changed_totals(self, trips: DataFrame) -> DataFrame:
         delay = micros(self.max_delay)
         totals = (

@@ -28,7 +28,10 @@ class RefreshStream:
         """Check what has arrived. The other tables are read afresh for each batch."""
 
         def check(batch: DataFrame, label: str) -> None:
-            fleet = sources.load(batch.sparkSession).reading(documents=batch)
+            fleet = sources.load(batch.sparkSession)
+            arrived = batch.selectExpr("_id AS damage_id")
+            their_history = fleet.history.join(arrived, "damage_id", "left_semi")
+            fleet = fleet.reading(documents=batch, history=their_history)
             due = as_requests(due_series(fleet, self.threshold_km))
             # A document that is delivered again unchanged leads to the same job.
             self.requests.append_new(due.dropDuplicates(["job_id"]), "job_id", label)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ TRIGGERS = """
 
 # Times cross to Python as microseconds.
 _FIRED = TRIGGERS.replace("timestamp_ntz", "bigint")
-_READING = ["reading_id", *SERIES_KEY, "mileage", "read_at"]
+_FIRED_COLUMNS = ["reading_id", *SERIES_KEY, "mileage", "read_at", "prior_km", "trigger_no"]
 _LAST_FIRINGS = """firings array<struct<
     damage_id: string, damage_type_id: bigint, mileage: double, read_at: bigint, trigger_no: int
 >>"""
@@ -32,6 +33,16 @@ _NEVER_FIRED = (0.0, int(np.datetime64(NEVER, "us").astype("int64")), 0)
 _SHARDS_PER_PARTITION = 16
 
 
+class _Reading(NamedTuple):
+    """A reading, which sorts by its arrival."""
+
+    received_at: int
+    reading_id: int
+    series: tuple[str, int]
+    mileage: float
+    read_at: int
+
+
 class DistanceTrigger:
     """Fires when a series has advanced in both distance and time since it last fired.
 
@@ -88,14 +99,24 @@ def _fire(
     threshold_km: float, shard: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     last = {tuple(entry[:2]): tuple(entry[2:]) for entry in (state.get[0] if state.exists else [])}
-    readings = pd.concat(chunks).sort_values(["received_at", "reading_id"])
+
+    def advances(reading: _Reading) -> bool:
+        last_km, last_at, _ = last.get(reading.series, _NEVER_FIRED)
+        return reading.mileage - last_km > threshold_km and reading.read_at > last_at
+
+    # A firing only raises the bar, so what fails it now need not be kept or sorted.
+    candidates = {reading for chunk in chunks for reading in _readings(chunk) if advances(reading)}
     fired = []
-    for reading in zip(*[readings[name].tolist() for name in _READING]):
-        series, (km, at) = reading[1:3], reading[3:]
-        last_km, last_at, count = last.get(series, _NEVER_FIRED)
-        if km - last_km > threshold_km and at > last_at:
-            last[series] = (km, at, count + 1)
-            fired.append((*reading, last_km, count + 1))
+    for _, reading_id, series, km, at in filter(advances, sorted(candidates)):
+        prior_km, _, count = last.get(series, _NEVER_FIRED)
+        last[series] = (km, at, count + 1)
+        fired.append((reading_id, *series, km, at, prior_km, count + 1))
     if fired:
         state.update(([series + firing for series, firing in last.items()],))
-        yield pd.DataFrame(fired, columns=[*_READING, "prior_km", "trigger_no"])
+        yield pd.DataFrame(fired, columns=_FIRED_COLUMNS)
+
+
+def _readings(chunk: pd.DataFrame) -> Iterator[_Reading]:
+    columns = {name: chunk[name].tolist() for name in chunk}
+    columns["series"] = zip(*[columns[name] for name in SERIES_KEY])
+    return map(_Reading, *[columns[name] for name in _Reading._fields])
