@@ -19,7 +19,7 @@ _SPECIAL_TIMES = (
     datetime(2024, 4, 7, 1, 45),
 )
 _ZONES = ("Europe/Berlin", "Australia/Lord_Howe", "EST", "UTC", "europe/berlin", "+01:00", "", None)
-_PLATES = ("T-ß-10", "　\tİx-Σ\xa0", "-7", "+", "", " ", "😀-", "a--b-c-d-e-f-g-0", None)
+_PLATES = ("T-ß-10", "\u3000\tİx-Σ\xa0", "-7", "+", "", " ", "😀-", "a--b-c-d-e-f-g-0", None)
 _ROADS = (
     "urban", "urban", "rural", "gravel", "offroad", "Gravel", "gravel  ", "All", "n/a ", "", None
 )
@@ -65,7 +65,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     dice = _Dice(seed)
     documents = [f"{n + 0xABC:024x}" for n in range(60)] + ["import-1", "F" * 24]
     series = [(document, dice.randint(1, 3)) for document in documents]
-    jobs = [f"job-{n}" for n in range(150)] + ["Job-1", "😀", "￮", "", None]
+    jobs = [f"job-{n}" for n in range(150)] + ["Job-1", "😀", "\uffee", "", None]
     tables = {
         "vehicles": [_vehicle(dice, n) for n in range(1, 19)],
         "component_type_vehicle": [_component(dice, n) for n in range(1, 41)],

@@ -118,3 +118,19 @@ def test_due_pairs_read_the_documents_once_and_no_curve(spark, odd):
     schemas = [line for line in plan_of(due).splitlines() if line.startswith("ReadSchema")]
     assert sum("mileages" in line for line in schemas) == 1
     assert not any("damage:" in line for line in schemas)
+
+
+def test_adaptive_execution_splits_a_vehicle_with_most_components(spark, typical):
+    components = spark.range(ROWS, numPartitions=8).selectExpr(
+        "id", "id % 12 AS kind", "IF(id % 4 > 0, 1, id % 160) AS vehicle"
+    )
+    fleet = FleetSources.in_folder(typical).load(spark).reading(components=components)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    with settings(spark, as_if_large):
+        due = selection.due_series(fleet)
+        assert due.collect()
+        assert "SortMergeJoin(skew=true) [vehicle_id" in plan_of(due, "simple")

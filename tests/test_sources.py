@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, load_rows, plan_of, table
 from wearline import cli
 from wearline.errors import TableExistsError
+from wearline.plans.fleet import FleetSources
+from wearline.plans.selection import due_series
 from wearline.queries import cleaning, reshaping, storage
 from wearline.session import materialize, shared_folder
 from wearline.sources import files
+from wearline.sources.connector import ConnectorCollection
 from wearline.sources.jdbc import JdbcTable
 from wearline.sources.sql import run_query
 from wearline.sources.stored import KeyedTable, StoredTable
@@ -59,7 +62,7 @@ def test_a_keyed_table_keeps_the_latest_versions_through_compaction(spark, store
 
 
 def test_csv_keeps_every_awkward_text(spark, tmp_path):
-    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "﻿", "é😀", "NULL"]
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "é😀", "NULL"]
     texts = ["".join(chosen) for n in (1, 2, 3) for chosen in product(pieces, repeat=n)]
     rows = [(text, n, text) for n, text in enumerate([*texts, "x\n" * 600_000])]
     schema = "a string, n int, b string"
@@ -116,6 +119,13 @@ def test_jdbc_reads_in_parallel_and_pushes_filters_down(spark, tmp_path):
     assert "numPartitions=3" in plan_of(odd_rows) and "*EqualTo(V,1)" in plan_of(odd_rows)
 
 
+def test_documents_can_come_from_any_connector(spark, typical, tmp_path):
+    collection = ConnectorCollection("json", {"path": str(tmp_path / "documents")})
+    collection.append(files.read_table(spark, typical, "component_damages"))
+    fleet = FleetSources.in_folder(typical).load(spark)
+    assert_same_rows(due_series(fleet.reading(documents=collection)), due_series(fleet))
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     [path] = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

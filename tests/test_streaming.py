@@ -18,6 +18,8 @@ from tests.support import (
 from wearline import schemas
 from wearline.plans.fleet import FleetSources
 from wearline.queries import equivalent_sql, streams
+from wearline.sources.files import read_table
+from wearline.sources.stored import StoredTable
 from wearline.streaming.completion import TaskCompletion
 from wearline.streaming.daily_totals import DailyTotals
 from wearline.streaming.feeds import Feed, replay
@@ -57,14 +59,24 @@ def test_batch_boundaries_do_not_matter(spark, odd, query):
 def test_an_interrupted_replay_goes_on_with_each_series_last_firing(spark, odd, tmp_path):
     archive = Feed.of_table(odd, "damage_readings")
     job = DistanceTrigger(spark, str(tmp_path))
-    job.run(next(replay(spark, archive, "received_at", f"{tmp_path}/readings", batch_rows=300)))
+    job.run(next(replay(spark, archive, "received_at", f"{tmp_path}/feed", batch_rows=300)))
     early = job.triggers().count()
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):
-        triggers = streams.stream_distance_trigger(spark, odd, str(tmp_path), batch_rows=300)
+        triggers = streams.stream_distance_trigger(spark, odd, str(tmp_path), batch_rows=100)
     assert_matches_sql(triggers, streams.STREAM_DISTANCE_TRIGGER_SQL, odd)
     assert 0 < early < triggers.count()
 
 
+def test_a_hot_series_is_thinned_before_it_reaches_one_task(spark, odd, tmp_path):
+    def largest_series(readings) -> int:
+        return max(row["count"] for row in readings.groupBy(*schemas.SERIES_KEY).count().collect())
+
+    triggers = streams.stream_distance_trigger(spark, odd, str(tmp_path))
+    assert_matches_sql(triggers, streams.STREAM_DISTANCE_TRIGGER_SQL, odd)
+    thinned = StoredTable(spark, f"{tmp_path}/thinned", schemas.READINGS).read()
+    assert largest_series(thinned) < largest_series(read_table(spark, odd, "damage_readings")) / 4
+
+
 def test_totals_survive_a_stop_between_the_write_and_the_checkpoint(spark, odd, tmp_path):
     trips = Deliveries(odd, "trips", tmp_path, "received_at")
     job = DailyTotals(spark, str(tmp_path / "job"))

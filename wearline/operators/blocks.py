@@ -14,6 +14,7 @@ All other groups stay whole, and without a hot group the plan is the plain windo
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,25 +49,23 @@ class Reach(Enum):
 class Scan:
     """An aggregate that can be computed for stretches of rows and then merged.
 
-    ``merge`` takes the results of the nearer and the farther stretch, either of which may be null.
-    An ``aggregate`` of ``None`` picks the closest non-null value.
+    Attributes:
+        aggregate: reduces values that come in order, from the far end toward the row.
+        merge: joins the results of the nearer and the farther stretch; either may be null.
+        unordered: reduces values with their positions. Needed only if order matters.
     """
 
     value: Column
     reach: Reach
-    aggregate: Callable[[Column], Column] | None
+    aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
-
-    def accumulate(self, value: Column) -> Column:
-        """The aggregate for use over a window."""
-        return self.aggregate(value) if self.aggregate else F.last(value, ignorenulls=True)
+    unordered: Callable[[Column, Column], Column] | None = None
 
     def summarise(self, position: Column) -> Column:
         """The aggregate for use over a block's rows in no particular order."""
-        if self.aggregate:
+        if self.unordered is None:
             return self.aggregate(self.value)
-        pick = F.min_by if self.reach.backward else F.max_by
-        return pick(self.value, F.when(F.isnotnull(self.value), position))
+        return self.unordered(self.value, F.when(F.isnotnull(self.value), position))
 
     def complete(self, in_block: Column, far: Column) -> Column:
         """The final value from the block's own result and that of the block summaries."""
@@ -102,7 +101,16 @@ def greatest(value: ColumnOrName, reach: Reach = Reach.SO_FAR) -> Scan:
 
 def closest(value: ColumnOrName, reach: Reach = Reach.SO_FAR) -> Scan:
     """The non-null value closest to the row; over the whole group, the last one."""
-    return Scan(as_column(value), reach, None, F.ifnull)
+    pick = F.min_by if reach.backward else F.max_by
+    return Scan(as_column(value), reach, partial(F.last, ignorenulls=True), F.ifnull, pick)
+
+
+def earliest(value: ColumnOrName) -> Scan:
+    """The group's first non-null value, from the row that has it onward."""
+    first = partial(F.first, ignorenulls=True)
+    return Scan(
+        as_column(value), Reach.SO_FAR, first, lambda near, far: F.ifnull(far, near), F.min_by
+    )
 
 
 @dataclass(frozen=True)
@@ -171,7 +179,7 @@ class Blocks:
         """
         frames = self._frames({scan.reach for scan in scans.values()}, self.window, own_row=True)
         inside = self.with_columns(
-            {name: s.accumulate(s.value).over(frames[s.reach]) for name, s in scans.items()}
+            {name: s.aggregate(s.value).over(frames[s.reach]) for name, s in scans.items()}
         )
         if not self.has_cuts:
             return inside
@@ -194,7 +202,7 @@ class Blocks:
             lambda backward: self.across().orderBy(F.desc(BLOCK) if backward else BLOCK),
             own_row=False,
         )
-        far = [s.accumulate(F.col(n)).over(frames[s.reach]).alias(n) for n, s in scans.items()]
+        far = [s.aggregate(F.col(n)).over(frames[s.reach]).alias(n) for n, s in scans.items()]
         return summaries.select(*self.keys, BLOCK, F.struct(*far).alias("_far"))
 
     @staticmethod

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from wearline.errors import check_choice
 from wearline.functions import moments
 from wearline.functions.missing import present
-from wearline.operators.blocks import BLOCK, Blocks, Reach, count, greatest, least, total
+from wearline.operators.blocks import Blocks, count, earliest, greatest, least, total
 from wearline.operators.quantiles import Quantile
-from wearline.operators.running_quantiles import with_running_quantiles
-from wearline.operators.sort_keys import Order, sortable
+from wearline.operators.running_quantiles import with_earlier_values, with_running_quantiles
+from wearline.operators.sort_keys import Order
 
 STATISTICS = ("count", "sum", "mean", "min", "max", "var", "std", "skew", "kurt", "cov", "corr")
 
@@ -33,21 +33,17 @@ def expanding(
     """
     value = present(df, column).cast("double")
     partner = present(df, other or column).cast("double")
-    blocks = Blocks.of(df, keys, order).with_columns(
-        {
-            "_value": value,
-            "_x": F.when(partner.isNotNull(), value),
-            "_y": F.when(value.isNotNull(), partner),
-        }
-    )
+    blocks = Blocks.of(df, keys, order).with_columns({"_value": value, "_other": partner})
     wanted = {name: q for name, q in statistics.items() if isinstance(q, Quantile)}
-    summed = _with_power_sums(blocks)
+    if wanted:
+        blocks = with_earlier_values(blocks, wanted)
+
     # Python sees every column it is handed, so the sums are reduced to their results first.
     plain = {name: _from_sums(what) for name, what in statistics.items() if name not in wanted}
-    working = {name: name for name in (BLOCK, "_value", "_n", "_pairs")}
-    found = summed.with_rows(summed.result(df, {**working, **plain}))
+    counts = {"_n": "_n", "_pairs": "_pairs"}
+    found = blocks.with_rows(_with_power_sums(blocks).result(blocks.rows, counts | plain))
     if wanted:
-        found = with_running_quantiles(found, blocks, wanted)
+        found = with_running_quantiles(found, wanted)
 
     def with_enough(name: str, statistic: str | Quantile) -> Column:
         seen = F.col("_pairs" if statistic in ("cov", "corr") else "_n")
@@ -62,21 +58,17 @@ def _with_power_sums(blocks: Blocks) -> Blocks:
     That value is part of every stretch, so the sums stay small next to the spread and subtracting
     them loses no precision. Equal values give exact zeros.
     """
-    place = sortable(blocks.order).alias("place")
+    x, y = F.expr("nvl2(_other, _value, NULL)"), F.expr("nvl2(_value, _other, NULL)")
     anchored = blocks.scan(
-        {
-            "_first": least(F.when(F.isnotnull("_value"), F.struct(place, "_value")), Reach.ALL),
-            "_first_pair": least(F.when(F.isnotnull("_x"), F.struct(place, "_x", "_y")), Reach.ALL),
-        }
+        {"_first": earliest("_value"), "_first_x": earliest(x), "_first_y": earliest(y)}
     )
-    d = F.expr("_value - _first._value")
-    dx, dy = F.expr("_x - _first_pair._x"), F.expr("_y - _first_pair._y")
+    d, dx, dy = F.expr("_value - _first"), x - F.col("_first_x"), y - F.col("_first_y")
     terms = {"_s1": d, "_s2": d * d, "_s3": d * d * d, "_s4": d * d * d * d}
     terms |= {"_sx": dx, "_sy": dy, "_sxx": dx * dx, "_syy": dy * dy, "_sxy": dx * dy}
     return anchored.scan(
         {
             "_n": count("_value"),
-            "_pairs": count("_x"),
+            "_pairs": count(x),
             "_sum": total("_value"),
             "_min": least("_value"),
             "_max": greatest("_value"),

@@ -43,7 +43,7 @@ def merge(
     if validate:
         check_cardinality(left, right, on, validate, strict=True)
 
-    joined = _join_salted(left, right, on, how, skewed) if skewed else _join(left, right, on, how)
+    joined = _join_salted(left, right, on, how, skewed)
     columns = [*on, *_unpack(left, right, on, suffixes)]
     if indicator:
         side = F.when(F.isnull("_right"), "left_only").when(F.isnull("_left"), "right_only")
@@ -129,12 +129,14 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> Dat
 
 
 def _join_salted(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, skewed: str
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, skewed: str | None
 ) -> DataFrame:
-    flip, copied = (1, "_right") if skewed == "left" else (-1, "_left")
-    salted = salt_hot_keys(*(left, right)[::flip], on)
-    if not salted:
+    if skewed == "left" and (salted := salt_hot_keys(left, right, on)):
+        (left, right), copied = salted, "right"
+    elif skewed == "right" and (salted := salt_hot_keys(right, left, on)):
+        (right, left), copied = salted, "left"
+    else:
         return _join(left, right, on, how)
     # A copy without a partner has merely drawn a salt that no row of its key has.
-    is_spare = f"{copied}.{IS_COPY} IS TRUE AND _{skewed} IS NULL"
-    return _join(*salted[::flip], [*on, SALT], how).where(f"NOT ({is_spare})")
+    is_spare = f"_{copied}.{IS_COPY} IS TRUE AND _{skewed} IS NULL"
+    return _join(left, right, [*on, SALT], how).where(f"NOT ({is_spare})")

@@ -21,34 +21,44 @@ from wearline.operators.quantiles import Quantile
 from wearline.operators.skew import join_null_safe
 from wearline.session import materialize
 
+EARLIER = "_earlier"
 
-def with_running_quantiles(
-    blocks: Blocks, source: Blocks, wanted: Mapping[str, Quantile]
-) -> Blocks:
-    """Add running quantiles of the double column ``_value``.
 
-    ``source`` holds the same values in the same blocks; it is read for the earlier values, so that
-    whatever else ``blocks`` computes is not computed again.
+def with_earlier_values(blocks: Blocks, wanted: Mapping[str, Quantile]) -> Blocks:
+    """Start each block with rows whose ``EARLIER`` stands for the ``_value`` of earlier blocks.
+
+    Their other columns are null, so scans of values can run over the result in the same shuffle.
     """
-    rows = blocks.rows.withColumns(
-        {"_own": F.lit(True), "_weight": F.isnotnull("_value").cast("bigint")}
-    )
+    rows = blocks.rows.withColumn(EARLIER, F.lit(None).cast("struct<value: double, weight: long>"))
     if blocks.has_cuts:
-        earlier = _earlier_values(source, [quantile.q for quantile in wanted.values()])
-        rows = rows.unionByName(earlier.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+        earlier = _earlier_values(blocks, [quantile.q for quantile in wanted.values()])
+        weighted = f"struct(_value AS value, _weight AS weight) AS {EARLIER}"
+        added = materialize(earlier.selectExpr(*blocks.keys, BLOCK, weighted))
+        rows = rows.unionByName(added, allowMissingColumns=True)
+    return replace(blocks, rows=rows, order=[EARLIER, *blocks.order])
+
+
+def with_running_quantiles(blocks: Blocks, wanted: Mapping[str, Quantile]) -> Blocks:
+    """Add the quantiles to blocks from ``with_earlier_values``, and drop the rows that it added."""
+    weighted = blocks.with_columns(
+        {
+            "_value": F.expr(f"coalesce({EARLIER}.value, _value, 0)"),
+            "_weight": F.expr(f"ifnull({EARLIER}.weight, int(_value IS NOT NULL))"),
+        }
+    )
     ratios = [quantile.ratio for quantile in wanted.values()]
     bounds = [f"_{side}_{name} double" for side in ("lower", "following") for name in wanted]
     added = StructType.fromDDL(", ".join(["_seen bigint", *bounds]))
-    schema = StructType(rows.schema.toNullable().fields + added.fields)
+    schema = StructType(weighted.rows.schema.toNullable().fields + added.fields)
 
     def extend(table: pa.Table, offsets: np.ndarray) -> pa.Table:
-        values, weights = table["_value"].fill_null(0).to_numpy(), table["_weight"].to_numpy()
+        values, weights = table["_value"].to_numpy(), table["_weight"].to_numpy()
         seen, found = _values_around(values, weights, offsets, ratios)
         around = [pa.array(row, mask=seen == 0) for row in found]
         return pa.table([*table.columns, seen, *around], schema.names)
 
-    seeded = replace(blocks, rows=rows, order=["_own", *blocks.order])
-    return blocks.with_rows(seeded.map_sorted(extend, schema).where("_own")).with_columns(
+    own = weighted.map_sorted(extend, schema).where(F.isnull(EARLIER))
+    return blocks.with_rows(own).with_columns(
         {
             name: q.between(F.col(f"_lower_{name}"), F.col(f"_following_{name}"), F.col("_seen"))
             for name, q in wanted.items()

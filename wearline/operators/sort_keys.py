@@ -68,7 +68,7 @@ def sortable(order: Order, schema: StructType | None = None) -> Column:
     """
     parts = []
     for key in sort_keys(order):
-        parts.append(f"`{key.name}` IS {'NOT ' * key.nulls_first}NULL")
+        parts.append(f"isnotnull(`{key.name}`)" if key.nulls_first else f"isnull(`{key.name}`)")
         if not key.descending:
             parts.append(f"`{key.name}`")
         elif schema is None:

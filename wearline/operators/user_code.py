@@ -92,13 +92,15 @@ def apply_groups(
     blocks = Blocks.of(df, keys, order) if stitch else Blocks.whole(df, keys, order)
     schema = StructType.fromDDL(result)
     pieces = _per_block(blocks, df.columns, function, schema)
+    output = [*keys, "row_no", *schema.names]
     if not blocks.has_cuts:
-        return pieces.select(*keys, F.col("_place").alias("row_no"), *schema.names)
+        return pieces.withColumnRenamed("_place", "row_no").select(*output)
 
     pieces = materialize(pieces.withColumnsRenamed({BLOCK: "_piece", "_place": "_within"}))
-    sewn = materialize(_stitch_pieces(pieces, keys, schema.names, stitch))
-    numbered = number_rows(sewn, keys, ["_piece", "_within"], "row_no")
-    return numbered.select(*keys, "row_no", *schema.names)
+    whole = pieces.where("_piece = 0").withColumnRenamed("_within", "row_no")
+    sewn = materialize(_stitch_pieces(pieces.where("_piece > 0"), keys, schema.names, stitch))
+    renumbered = number_rows(sewn, keys, ["_piece", "_within"], "row_no")
+    return whole.select(*output).union(renumbered.select(*output))
 
 
 def _stitch_pieces(
@@ -120,7 +122,7 @@ def _stitch_pieces(
         return pd.DataFrame(sewn)
 
     columns = ["_piece", "_within", *names]
-    is_edge = F.expr("_piece > 0 AND _within IN (1, _places)")
+    is_edge = F.expr("_within IN (1, _places)")
     edges = Blocks.whole(pieces.where(is_edge), keys, columns[:2])
     stitched = _per_block(edges, columns, sew, pieces.select(*columns).schema)
     return pieces.where(~is_edge).select(*keys, *columns).union(stitched.select(*keys, *columns))

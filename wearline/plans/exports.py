@@ -51,9 +51,8 @@ def upsert_export(collection: StoredTable, lines: DataFrame, quarantine: StoredT
         .withColumn("outcome", F.when(F.isnull("old"), "inserted").otherwise("updated"))
         .drop("old")
     )
-    kept = stored.join(accepted.select("_id"), "_id", "left_anti").withColumn(
-        "outcome", F.lit("kept")
-    )
+    untouched = stored.join(accepted.select("_id"), "_id", "left_anti")
+    kept = untouched.withColumn("outcome", F.lit("kept"))
     documents = kept.unionByName(accepted, allowMissingColumns=True)
     collection.replace(documents)
     return documents

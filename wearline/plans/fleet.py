@@ -17,7 +17,7 @@ COMPONENT_COLUMNS = {0: "component_type_vehicle_id", 1: "component_type_id", 2:
 
 
 class Location(Protocol):
-    """Anything that yields a table, such as a ``FileSource`` or a ``JdbcTable``."""
+    """Anything that yields a table, such as a ``FileSource``, ``JdbcTable`` or connector."""
 
     def load(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The rows."""
@@ -92,7 +92,10 @@ class Fleet:
         return self._open(self.sources.requests, schemas.REQUESTS)
 
     def fitted_components(self) -> DataFrame:
-        """The components whose vehicle exists, with that vehicle's columns."""
+        """The components whose vehicle exists, with that vehicle's columns.
+
+        Adaptive execution splits a hot vehicle here, and a hot component in the join that follows.
+        """
         return self.components.join(self.vehicles, "vehicle_id")
 
     def reading(self, **sources: Source) -> "Fleet":

@@ -123,7 +123,8 @@ def _run_jobs(client: ScoringClient, jobs: list[dict], patience: Patience) -> tu
             return None
 
     def running() -> list[int]:
-        return [place for place in range(len(jobs)) if answers[place] is errors[place] is None]
+        outcomes = enumerate(zip(answers, errors))
+        return [place for place, outcome in outcomes if outcome == (None, None)]
 
     tasks = [
         attempt(place, client.submit, job["job_id"], job["payload"], job["callback_param"])

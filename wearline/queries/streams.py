@@ -42,9 +42,7 @@ def stream_distance_trigger(
 ) -> DataFrame:
     """Fire a trigger whenever a series has advanced in distance and time since it last fired."""
     job = DistanceTrigger(spark, out or work_folder(spark, "triggers"))
-    archive = Feed.of_table(folder, "damage_readings")
-    for readings in replay(spark, archive, "received_at", f"{job.folder}/readings", batch_rows):
-        job.run(readings)
+    job.backfill(Feed.of_table(folder, "damage_readings"), batch_rows)
     return job.triggers()
 
 

@@ -64,12 +64,7 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 def write_parquet(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "snappy"
 ) -> None:
-    """Write Parquet, with one folder per value of ``partition_by``.
-
-    Rebalancing gathers each folder's rows into few files and splits a folder that is too large.
-    """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
+    """Write Parquet, with one folder per value of ``partition_by``."""
     df.write.parquet(path, partitionBy=list(partition_by), compression=compression)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wearline import schemas
 from wearline.functions.times import epoch_micros
 from wearline.operators.binning import bin_number
-from wearline.sources.files import FileSource, table_path, write_parquet
+from wearline.sources.files import table_path, write_parquet
 from wearline.sources.folders import Folder
 from wearline.sources.stored import StoredTable
 
@@ -33,6 +33,10 @@ class Feed:
         """One of the fleet's tables as a feed."""
         return cls(table_path(folder, name), schemas.TABLES[name])
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows that have arrived so far."""
+        return spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as a stream with the declared schema."""
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
@@ -49,7 +53,7 @@ def replay(
     Yields the same feed once per batch, each time with that batch added; run the job after each.
     The batches are kept under ``path``, from where an interrupted replay goes on.
     """
-    rows = FileSource(archive.path).load(spark, archive.schema)
+    rows = archive.read(spark)
     batches = math.ceil(rows.count() / batch_rows)
     if batches <= 1:
         yield Feed(archive.path, archive.schema)
@@ -59,7 +63,9 @@ def replay(
     prepared = Folder(spark, f"{path}/_prepared")
     if not prepared.names():
         attempt = uuid.uuid4().hex
-        write_parquet(_in_batches(rows, arrival, batches), f"{path}/{attempt}", ["batch"])
+        # Without gathering, every task would write a small file for every batch.
+        gathered = _in_batches(rows, arrival, batches).hint("rebalance", "batch")
+        write_parquet(gathered, f"{path}/{attempt}", ["batch"])
         prepared.create_empty(attempt)
     if "arrived" in folder.names():
         yield feed

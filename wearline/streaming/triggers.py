@@ -6,16 +6,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wearline.functions.missing import finite
-from wearline.functions.times import epoch_micros, from_epoch_micros
+from wearline.functions.times import epoch_micros, from_epoch_micros, time_literal
+from wearline.operators.blocks import Blocks, Reach, greatest
 from wearline.plans.selection import NEVER, THRESHOLD_KM
 from wearline.schemas import SERIES_KEY
 from wearline.sources.folders import Folder
-from wearline.streaming.feeds import Feed, run_available
+from wearline.sources.stored import StoredTable
+from wearline.streaming.feeds import BATCH_ROWS, Feed, replay, run_available
 
 TRIGGERS = """
     reading_id bigint, damage_id string, damage_type_id bigint, mileage double,
@@ -30,6 +32,7 @@ _LAST_FIRINGS = """firings array<struct<
 >>"""
 _NEVER_FIRED = (0.0, int(np.datetime64(NEVER, "us").astype("int64")), 0)
 
+_ARRIVAL = ("received_at", "reading_id")
 _SHARDS_PER_PARTITION = 16
 
 
@@ -64,7 +67,7 @@ class DistanceTrigger:
         """Append the triggers of what has arrived."""
         candidates = (
             readings.stream(self.spark)
-            .where(finite("mileage") > self.threshold_km)
+            .where(self._may_fire())
             .withColumns({name: epoch_micros(name) for name in ("read_at", "received_at")})
             .withColumn("shard", F.pmod(F.xxhash64(*SERIES_KEY), self._shards()))
             .drop("damage")
@@ -79,10 +82,26 @@ class DistanceTrigger:
         writer = fired.withColumn("read_at", from_epoch_micros("read_at")).writeStream
         run_available(writer.format("parquet").option("path", self._path()), self.folder)
 
+    def backfill(self, archive: Feed, batch_rows: int = BATCH_ROWS) -> None:
+        """Start from an archive of readings that is stored in no order.
+
+        Hot series are first thinned, by many tasks, to the readings that have a chance to fire.
+        """
+        readings = archive.read(self.spark).where(self._may_fire())
+        blocks = Blocks.of(readings, SERIES_KEY, _ARRIVAL)
+        if blocks.has_cuts:
+            thinned = StoredTable(self.spark, f"{self.folder}/thinned", archive.schema)
+            archive = Feed(thinned.start_from(_without_hopeless(blocks)).path, archive.schema)
+        for feed in replay(self.spark, archive, "received_at", f"{self.folder}/feed", batch_rows):
+            self.run(feed)
+
     def triggers(self) -> DataFrame:
         """All triggers so far."""
         return self.spark.read.schema(TRIGGERS).parquet(self._path())
 
+    def _may_fire(self) -> Column:
+        return (finite("mileage") > self.threshold_km) & (F.col("read_at") > time_literal(NEVER))
+
     def _path(self) -> str:
         return f"{self.folder}/triggers"
 
@@ -95,6 +114,23 @@ class DistanceTrigger:
         return int(noted.names()[0])
 
 
+def _without_hopeless(readings: Blocks) -> DataFrame:
+    """Drop from the cut series every reading that cannot fire, whatever came before it.
+
+    A reading that is newer than all earlier arrivals passes the time test. Either it fires, or its
+    mileage is too low; both ways no later arrival with at most its mileage can fire.
+    """
+    hot = readings.cut_groups()
+    timely_km = F.expr("IF(read_at <= _newest, NULL, mileage)")
+    barred = (
+        hot.with_rows(hot.rows.distinct())
+        .scan({"_newest": greatest("read_at", Reach.BEFORE)}, summarising=hot)
+        .scan({"_bar": greatest(timely_km, Reach.BEFORE)})
+    )
+    others = readings.rows.where(~readings.in_cut_group)
+    return others.union(barred.rows.where("_bar IS NULL OR mileage > _bar").select(*others.columns))
+
+
 def _fire(
     threshold_km: float, shard: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
