@@ -17,6 +17,7 @@ from wearline.functions.times import from_epoch_micros
 # The keys under which extended JSON wraps a number's text.
 _NUMBER_WRAPPERS = ("$numberDouble", "$numberLong", "$numberInt")
 
+_NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 _NUMBER = r"[+-]?((\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|Infinity)|NaN"
 _LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 _UTC_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
@@ -51,14 +52,10 @@ def as_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def is_number(value: Column) -> Column:
-    """Whether a variant is a plain JSON number."""
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-
-
 def as_number(value: Column) -> Column:
     """A plain JSON number as a double."""
-    return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
+    is_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin(*_NUMBER_TYPES)
+    return F.when(is_number, F.try_variant_get(value, "$", "double"))
 
 
 def as_integer(value: Column) -> Column:
@@ -79,8 +76,8 @@ def as_map(value: Column, read_entry: Callable[[Column], Column]) -> Column:
 
 def as_number_list(value: Column) -> Column:
     """A JSON list that holds nothing but plain numbers and nulls."""
-    fits = as_list(value, lambda entry: is_number(entry) | F.is_variant_null(entry))
-    return F.when(~F.array_contains(fits, False), F.try_variant_get(value, "$", "array<double>"))
+    is_numeric = F.schema_of_variant(value).rlike(f"^ARRAY<({'|'.join(_NUMBER_TYPES)}|VOID)")
+    return F.when(is_numeric, F.try_variant_get(value, "$", "array<double>"))
 
 
 def _wrapped_number(value: Column) -> Column:
@@ -93,6 +90,11 @@ def extended_number(value: Column) -> Column:
     return F.ifnull(as_number(value), _wrapped_number(value).try_cast("double"))
 
 
+def extended_number_list(value: Column) -> Column:
+    """A list of plain or wrapped doubles. One without wrappers is converted in a single step."""
+    return F.coalesce(as_number_list(value), as_list(value, extended_number))
+
+
 def extended_integer(value: Column) -> Column:
     """A whole number, plain or wrapped."""
     wrapped = _wrapped_number(value).try_cast("decimal(38,18)")

@@ -12,28 +12,23 @@ from pyspark.sql import functions as F
 
 from wearline.functions.missing import ColumnOrName, as_column
 
+TICK = timedelta(microseconds=1)
+
+# Lengths in microseconds.
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# strftime directives that depend on the date alone, as Spark date patterns.
-_DATE_DIRECTIVES = {
-    "%Y": "yyyy",
-    "%y": "yy",
-    "%m": "MM",
-    "%d": "dd",
-    "%j": "DDD",
-    "%a": "EEE",
-    "%A": "EEEE",
-    "%b": "MMM",
-    "%B": "MMMM",
-}
+_DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
+_MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+)
 
 
 def micros(duration: timedelta) -> int:
     """A Python duration in microseconds."""
-    return duration // timedelta(microseconds=1)
+    return duration // TICK
 
 
 def time_literal(value: object) -> Column:
@@ -48,8 +43,7 @@ def duration_literal(duration: timedelta) -> Column:
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact number of microseconds from ``start`` to ``end``."""
-    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
-    return (seconds * SECOND).cast("bigint")
+    return F.call_function("div", as_column(end) - as_column(start), duration_literal(TICK))
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -64,7 +58,7 @@ def epoch_micros(time: ColumnOrName) -> Column:
 
 def from_epoch_micros(count: ColumnOrName) -> Column:
     """The time that lies ``count`` microseconds after 1970-01-01."""
-    return F.timestamp_add("MICROSECOND", as_column(count), time_literal("1970-01-01"))
+    return time_literal("1970-01-01") + duration_literal(TICK) * as_column(count)
 
 
 def midnight(time: ColumnOrName) -> Column:
@@ -117,6 +111,16 @@ def nearest_time(time: ColumnOrName, step: timedelta) -> Column:
     return from_epoch_micros(at - rest + upward * width)
 
 
+def day_name(time: ColumnOrName) -> Column:
+    """The English name of the weekday."""
+    return F.get(F.lit(_DAY_NAMES.split()), F.weekday(time))
+
+
+def month_name(time: ColumnOrName) -> Column:
+    """The English name of the month."""
+    return F.get(F.lit(_MONTH_NAMES.split()), F.month(time) - 1)
+
+
 def calendar_fields(time: ColumnOrName) -> dict[str, Column]:
     """The Gregorian attributes of a time, by name. Weekdays count from 0 for Monday."""
     time = as_column(time)
@@ -142,22 +146,35 @@ def calendar_fields(time: ColumnOrName) -> dict[str, Column]:
         "is_quarter_end": is_last & (month % 3 == 0),
         "is_year_start": is_first & (month == 1),
         "is_year_end": is_last & (month == 12),
-        "day_name": F.date_format(date, "EEEE"),
-        "month_name": F.date_format(date, "MMMM"),
+        "day_name": day_name(date),
+        "month_name": month_name(date),
     }
 
 
 def strftime(time: ColumnOrName, layout: str) -> Column:
     """Format a time with the directives ``%Y %y %m %d %j %a %A %b %B %H %M %S %f %%``."""
     time = as_column(time)
-    clock = {"%H": (F.hour, 2), "%M": (F.minute, 2), "%S": (F.second, 2), "%f": (microsecond, 6)}
+    names = {"%A": day_name, "%B": month_name}
+    numbers = {
+        "%Y": (F.year, 4),
+        "%y": (lambda at: F.year(at) % 100, 2),
+        "%m": (F.month, 2),
+        "%d": (F.dayofmonth, 2),
+        "%j": (F.dayofyear, 3),
+        "%H": (F.hour, 2),
+        "%M": (F.minute, 2),
+        "%S": (F.second, 2),
+        "%f": (microsecond, 6),
+    }
 
     def render(piece: str) -> Column:
-        if piece in _DATE_DIRECTIVES:
-            return F.date_format(time.cast("date"), _DATE_DIRECTIVES[piece])
-        if piece in clock:
-            field, width = clock[piece]
+        if piece in numbers:
+            field, width = numbers[piece]
             return F.lpad(field(time).cast("string"), width, "0")
+        if piece in names:
+            return names[piece](time)
+        if piece.upper() in names:
+            return F.substring(names[piece.upper()](time), 1, 3)
         if piece.startswith("%") and piece != "%%":
             raise ValueError(f"Unsupported directive {piece!r}")
         return F.lit(piece.replace("%%", "%"))

@@ -59,8 +59,7 @@ def upsert_export(collection: StoredTable, lines: DataFrame, quarantine: StoredT
 
 
 def _document(parsed: Column) -> Column:
-    def numbers(value: Column) -> Column:
-        return json_values.as_list(value, json_values.extended_number)
+    numbers = json_values.extended_number_list
 
     def curves(of_type: Column) -> Column:
         lists = [numbers(json_values.field(of_type, name)).alias(name) for name in _CURVES]

@@ -110,7 +110,8 @@ class StoredTable:
         if repeated := [write for write in earlier if label and write.label == label]:
             return self._rows(repeated)
 
-        write = _Write(f"{len(earlier):010}", kind, uuid.uuid4().hex, label)
+        number = f"{len(earlier):010}"
+        write = _Write(number, kind, f"{number}-{uuid.uuid4().hex}", label)
         typed = df.select(*[named(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
         typed.write.parquet(f"{self.path}/{write.folder}")
         self._markers.create_empty("+".join(write))
