@@ -134,3 +134,8 @@ def test_adaptive_execution_splits_a_vehicle_with_most_components(spark, typical
         due = selection.due_series(fleet)
         assert due.collect()
         assert "SortMergeJoin(skew=true) [vehicle_id" in plan_of(due, "simple")
+
+
+def test_moving_statistics_share_their_parts(spark, typical):
+    with settings(spark, {skew.BLOCK_ROWS_SETTING: 10_000}):
+        assert plan_of(windows.rolling_quantile(spark, typical)).count("collect_list(") == 1

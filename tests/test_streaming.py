@@ -1,5 +1,6 @@
 """Streams give their batch result however the input is split, stopped and restarted."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,7 @@ from wearline.sources.files import read_table
 from wearline.sources.stored import StoredTable
 from wearline.streaming.completion import TaskCompletion
 from wearline.streaming.daily_totals import DailyTotals
-from wearline.streaming.feeds import Feed, replay
+from wearline.streaming.feeds import Feed, once_per_batch, replay, run_available
 from wearline.streaming.refresh import RefreshStream
 from wearline.streaming.results import ResultStream
 from wearline.streaming.triggers import DistanceTrigger
@@ -109,6 +110,15 @@ def test_documents_delivered_again_are_not_requested_again(spark, odd, tmp_path)
     assert_agrees(job.requests.read(), streams.STREAM_REFRESH_SQL, odd)
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, odd, tmp_path):
+    readings = Deliveries(odd, "damage_readings", tmp_path, "received_at")
+    readings.first_half()
+    backlog = replace(readings.second_half(), max_files=1)
+    stored = StoredTable(spark, str(tmp_path / "stored"), schemas.READINGS)
+    run_available(once_per_batch(backlog.stream(spark), stored.append, stored), str(tmp_path))
+    assert (stored.write_count(), stored.read().count()) == (2, len(readings.rows))
+
+
 def test_late_results_never_displace_newer_ones(spark, odd, tmp_path):
     events = Deliveries(odd, "task_events", tmp_path, "received_at")
     job = ResultStream(spark, str(tmp_path / "job"))

@@ -221,3 +221,11 @@ def test_downsampling_to_shifted_periods_closed_at_the_right(spark):
     )
     expected = [(55, 1), (5, 2), (15, 0), (25, 0), (35, 1)]
     assert_same_rows(counted.select(F.minute("period_start"), "n"), expected)
+
+
+def test_rolling_keeps_apart_expressions_that_merely_print_alike(spark):
+    source = F.col("id")
+    double, triple = F.udf(lambda v: 2 * v, "long")(source), F.udf(lambda v: 3 * v, "long")(source)
+    assert str(double) == str(triple)
+    sums = {"double": Rows(2).aggregate(F.sum, double), "triple": Rows(2).aggregate(F.sum, triple)}
+    assert_same_rows(rolling(spark.range(2), [], ["id"], sums), [(0, None, None), (1, 2, 3)])

@@ -190,11 +190,13 @@ def rolling(
     They share one shuffle and one sort, and a part that several of them need is computed once.
     """
     grouped = Blocks.of(df, keys, order)
-    window, parts, names = grouped.window(), {}, {}
+    window, parts, printed = grouped.window(), {}, {}
 
     def shared(part: Column) -> Column:
-        name = names.setdefault(str(part), f"_part_{len(names)}")
-        parts[name] = part
+        name = printed.get(str(part))
+        if name is None or not _is_same(grouped.rows, part, parts[name]):
+            name = printed[str(part)] = f"_part_{len(parts)}"
+            parts[name] = part
         return F.col(name)
 
     results = {name: s.finish(*map(shared, s.parts(window))) for name, s in statistics.items()}
@@ -206,6 +208,10 @@ def rolling(
     return framed.result(df, results)
 
 
+def _is_same(df: DataFrame, one: Column, other: Column) -> bool:
+    return df.select(one).sameSemantics(df.select(other))
+
+
 # A row enters time windows at its own time and leaves them one window length later. Each end rule
 # is one copy of the row: (tiles ahead, order among the rows at the very same time).
 _ENTERS = {True: (0, 1), False: (0, 2)}

@@ -136,8 +136,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a table of any size that has one or a few rows per key. Null matches null.
 
-    Hot keys are salted. Adaptive execution cannot split them when the lookup side comes straight
-    from an aggregation.
+    Hot keys are salted by a hash of the row. Exact copies therefore share a salt, and splitting a
+    mass of them is left to adaptive execution.
     """
     check_choice("how", how, ("inner", "left", "left_semi", "left_anti"))
     if salted := salt_hot_keys(rows, lookup, on):
