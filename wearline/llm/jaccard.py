@@ -21,7 +21,7 @@ from wearline.llm.components import connected_components
 from wearline.llm.exchange import shuffle_partitions
 from wearline.llm.set_trie import join_tile
 from wearline.llm.shingles import describe_sets, shared_tokens
-from wearline.llm.tables import keyed, store, unpack_row
+from wearline.llm.tables import attach, keyed, store, unpack_row
 from wearline.operators.skew import lookup_join
 
 SLICE_TOKENS = 65_536
@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5
     docs = keyed(docs)
     joined = jaccard_join(docs.select(F.col("key").alias("doc_id"), "text"), threshold, words)
     later = store(joined.where("doc_id != component_id").select(F.col("doc_id").alias("key")))
-    return unpack_row(docs.select("key", "row").join(later, "key", "left_anti"))
+    return unpack_row(attach(docs.select("key", "row"), later, "key", "left_anti"))
 
 
 def _reaches(overlap: Column, union: Column, ratio: Fraction) -> Column:

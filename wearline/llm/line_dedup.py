@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.arrays import bind
-from wearline.llm.tables import keyed, store, unpack_row
+from wearline.llm.tables import attach, keyed, store, unpack_row
 from wearline.operators.skew import lookup_join
 
 # A line's place in the corpus: its document's key and its number there.
@@ -52,7 +52,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
     per_document = removed.groupBy("key").agg(F.collect_list("number").alias("numbers"))
     return unpack_row(
-        docs.select("key", "row").join(per_document, "key", "left"),
+        attach(docs.select("key", "row"), per_document, "key"),
         text=F.when(F.isnull("numbers"), F.col("row.text")).otherwise(
             bind(F.split("row.text", "\n"), remaining)
         ),
@@ -82,7 +82,7 @@ def _near_repeats(docs: DataFrame, exact_repeats: DataFrame, holes: int) -> Data
     parts = _narrowed(_opened(_lines(docs), holes), holes, lambda width: width / (holes + 1))
     parts = store(_shared(parts.drop("rest")).join(exact_repeats, _PLACE, "left_anti"))
 
-    involved = docs.select("key", "text").join(parts.select("key").distinct(), "key", "left_semi")
+    involved = attach(docs.select("key", "text"), parts.select("key"), "key", "left_semi")
     lines = store(_lines(involved).join(parts.select(*_PLACE), _PLACE, "left_semi"))
     parts = parts.join(lines, _PLACE).withColumn("rest", _middle("line")).drop("line")
     blocks = _shared(_narrowed(parts, holes, F.sqrt))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wearline.llm.batches import run_bounds
 from wearline.llm.exchange import per_bucket
-from wearline.llm.tables import store, unpack_row, whole_row
+from wearline.llm.tables import attach, store, unpack_row, whole_row
 
 _PLACED = (
     "item long, length long, sequence_id long, offset long,"
@@ -78,7 +78,7 @@ def pack(
 
     placements = reduce(DataFrame.union, settled, loose)
     added = ("sequence_id", "offset", "partition_sequences", "partition_bound")
-    return unpack_row(numbered.join(placements, "item", "left"), **{c: F.col(c) for c in added})
+    return unpack_row(attach(numbered, placements, "item"), **{c: F.col(c) for c in added})
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

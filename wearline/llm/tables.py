@@ -61,6 +61,15 @@ def keyed(docs: DataFrame) -> DataFrame:
     return store(ordered.select(F.monotonically_increasing_id().alias("key"), "text", "row"))
 
 
+def attach(wide: DataFrame, notes: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join rows that hold whole texts to a narrow table of notes on some of them.
+
+    The notes grow with the corpus, so they are never broadcast, however small their files look. They
+    are hashed per partition, which spares sorting the texts.
+    """
+    return wide.join(notes.hint("shuffle_hash"), key, how)
+
+
 def readable_text() -> Column:
     """The column ``text`` as Python can take it: null is empty, and broken UTF-8 is replaced."""
     return F.make_valid_utf8(F.ifnull("text", F.lit(""))).alias("text")
