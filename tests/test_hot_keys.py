@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from math import inf, nan
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,9 +42,28 @@ def test_even_data_gets_a_plain_window(skewed):
     assert not Blocks.of(skewed.dropna(), ["key"], ["id"]).has_cuts
 
 
-def test_cuts_do_not_grow_with_the_data(spark):
-    [places] = skew.find_cuts(spark.range(20_000_000), [], ["id"]).values()
-    assert len(places) < 1.2 * 8 * skew.BLOCKS_PER_PARTITION
+def test_the_number_of_cuts_is_bounded(spark, monkeypatch):
+    few = skew.find_cuts(spark.range(8_000_000), [], ["id"])
+    assert len(few.places) < 1.2 * 8 * skew.BLOCKS_PER_PARTITION
+    monkeypatch.setattr(skew, "MAX_BLOCKS", 32)
+    assert len(skew.find_cuts(spark.range(20_000_000), [], ["id"]).places) < 1.2 * 32
+
+
+def test_python_holds_no_more_rows_when_the_table_grows_tenfold(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BLOCK_ROWS", 2_000)
+
+    def largest_table(rows: int) -> int:
+        df = spark.range(rows).withColumn("key", F.expr("IF(id % 3 = 0, -1, id % 1000)"))
+        sizes = Blocks.of(df, ["key"], ["id"]).map_sorted(
+            lambda table, _: pa.table({"id": [table.num_rows]}), spark.range(0).schema
+        )
+        return sizes.agg(F.max("id")).first()[0]
+
+    assert largest_table(1_500_000) < 1.25 * largest_table(150_000) < 20_000
+
+
+def test_the_scans_of_a_hot_vehicle_skip_the_others(spark, odd):
+    assert "EqualTo(vehicle_id,1)" in plan_of(windows.interpolate(spark, odd))
 
 
 def test_lookup_join_spreads_a_hot_key(spark, skewed):

@@ -105,12 +105,10 @@ def closest(value: ColumnOrName, reach: Reach = Reach.SO_FAR) -> Scan:
     return Scan(as_column(value), reach, partial(F.last, ignorenulls=True), F.ifnull, pick)
 
 
-def earliest(value: ColumnOrName) -> Scan:
-    """The group's first non-null value, from the row that has it onward."""
-    first = partial(F.first, ignorenulls=True)
-    return Scan(
-        as_column(value), Reach.SO_FAR, first, lambda near, far: F.ifnull(far, near), F.min_by
-    )
+def earliest(value: ColumnOrName, reach: Reach = Reach.SO_FAR) -> Scan:
+    """The first non-null value within reach; if that looks ahead, the first from the end."""
+    first, pick = partial(F.first, ignorenulls=True), F.max_by if reach.backward else F.min_by
+    return Scan(as_column(value), reach, first, lambda near, far: F.ifnull(far, near), pick)
 
 
 @dataclass(frozen=True)
@@ -130,11 +128,9 @@ class Blocks:
         if not cuts:
             return cls.whole(df, keys, order)
 
-        places = [place for of_key in cuts.values() for place in of_key]
-        searched = _count_places_passed(df, skew.position(df, keys, order), places)
-        is_cut = skew.is_hot(keys, cuts)
-        rows = searched.withColumn(BLOCK, F.when(is_cut, F.col("_passed") + 1).otherwise(0))
-        return cls(rows.drop("_passed"), keys, order, is_cut)
+        searched = _count_places_passed(df, skew.position(df, keys, order), cuts.places)
+        rows = searched.withColumn(BLOCK, F.when(cuts.is_hot, F.col("_passed") + 1).otherwise(0))
+        return cls(rows.drop("_passed"), keys, order, cuts.is_hot)
 
     @classmethod
     def whole(cls, df: DataFrame, keys: Sequence[str], order: Order) -> "Blocks":
@@ -266,9 +262,12 @@ class Blocks:
                 offsets = table["_offset"].to_numpy()
                 yield from transform(table.drop_columns("_offset"), offsets).to_batches()
 
+        return self.in_order().mapInArrow(run, schema)
+
+    def in_order(self) -> DataFrame:
+        """The rows with each block sorted and in one piece; ``_offset`` is their place in it."""
         placed = self.rows.withColumn("_offset", F.row_number().over(self.window()) - 1)
-        ordered = placed.sortWithinPartitions(*self.keys, BLOCK, *sort_columns(self.order))
-        return ordered.mapInArrow(run, schema)
+        return placed.sortWithinPartitions(*self.keys, BLOCK, *sort_columns(self.order))
 
     def result(self, like: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:
         """The columns of ``like`` plus the given ones, without any working columns."""

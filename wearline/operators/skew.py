@@ -1,17 +1,26 @@
 """Finding the keys that hold more rows than one task should get, and joining despite them.
 
-A key is *hot* if it holds more than the fair share of one shuffle partition. Hot keys are found in
-a sample whose size follows the number of shuffle partitions, not the data, so whatever is derived
-from it has a fixed bound. The sample only decides where work runs, never what the result is.
+A key is *hot* if it holds more than the fair share of one shuffle partition, or more than a million
+rows. Hot keys are found in a sample of bounded size, so whatever is derived from it has a fixed
+bound. The sample only decides where work runs, never what the result is.
 """
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Sequence
+from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    IntegralType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from wearline.errors import check_choice
 from wearline.operators.sort_keys import Order, sortable
@@ -24,6 +33,9 @@ MAX_BLOCKS = 100_000
 BLOCKS_PER_PARTITION = 4
 SAMPLES_PER_BLOCK = 32
 
+# Blocks stop growing with the table at this size, which bounds what a Python stage holds at once.
+MAX_BLOCK_ROWS = 250_000
+
 SALT = "_salt"
 IS_COPY = "_is_copy"
 
@@ -33,6 +45,13 @@ _JSON_OPTIONS = {
 }
 
 
+class Cuts(NamedTuple):
+    """The sorted ``position``s, as JSON, at which to cut, and whether a row's key is cut."""
+
+    places: list[str]
+    is_hot: Column
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """One number for a key of any shape. Keys that collide are merely treated as equally hot."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
@@ -48,11 +67,6 @@ def row_hash(df: DataFrame) -> Column:
     return key_hash([f"`{name}`" for name in plain])
 
 
-def is_hot(keys: Sequence[str], cuts: Mapping[int, list[str]]) -> Column:
-    """Whether a row's key is among those that ``find_cuts`` found."""
-    return key_hash(keys).isin(*cuts)
-
-
 def position(df: DataFrame, keys: Sequence[str], order: Order) -> Column:
     """A struct that sorts rows by their key's hash and then in order."""
     return F.struct(key_hash(keys).alias("hash"), sortable(order, df.schema).alias("order"))
@@ -63,31 +77,47 @@ def constant_list(entries: Sequence[str], entry_type: StructType) -> Column:
     return F.from_json(F.lit(f"[{','.join(entries)}]"), ArrayType(entry_type), _JSON_OPTIONS)
 
 
-def find_cuts(df: DataFrame, keys: Sequence[str], order: Order) -> dict[int, list[str]]:
-    """For each hot key's hash, the places at which to cut its rows into blocks of even size.
+def find_cuts(df: DataFrame, keys: Sequence[str], order: Order) -> Cuts | None:
+    """Where to cut the rows of the hot keys into blocks of even size; ``None`` if none is hot.
 
-    A place is a ``position`` as JSON. There are about ``MAX_BLOCKS`` of them at most, however large
-    the table is.
+    There are about ``MAX_BLOCKS`` places at most, however large the table is.
     """
+    if not (sampled := _sample(df)):
+        return None
+
+    sample, stride = sampled
+    plain = [key for key in keys if isinstance(df.schema[key].dataType, (IntegralType, StringType))]
+    found = (
+        sample.select(position(df, keys, order).alias("_place"), *plain)
+        .repartition("_place.hash")
+        .sortWithinPartitions("_place")
+        .withColumn("_number", F.monotonically_increasing_id())
+        .where(f"_number % {stride} = {stride - 1}")
+        .select("_place.hash", F.to_json("_place", _JSON_OPTIONS), *plain)
+        .collect()
+    )
+    blocks = Counter(row[0] for row in found)
+    hot = sorted((row for row in found if blocks[row[0]] > BLOCKS_PER_PARTITION), key=itemgetter(0))
+    if not hot:
+        return None
+
+    hashes, places, *values = zip(*hot)
+    is_hot = key_hash(keys).isin(set(hashes))
+    # The hash decides for keys of any type. Naming the values too lets a scan skip other rows.
+    for key, found in zip(plain, map(set, values)):
+        is_listed = F.col(key).isin(found - {None})
+        is_hot &= F.isnull(key) | is_listed if None in found else F.isnotnull(key) & is_listed
+    return Cuts(list(places), is_hot)
+
+
+def _sample(df: DataFrame) -> tuple[DataFrame, int] | None:
+    """A sample, and how many of its rows stand for one block; ``None`` if no key can be hot."""
     row_count = df.count()
     block_rows = _block_rows(df, row_count)
     if row_count <= BLOCKS_PER_PARTITION * block_rows:
-        return {}
-
+        return None
     stride = min(SAMPLES_PER_BLOCK, block_rows)
-    places = (
-        df.sample(fraction=stride / block_rows, seed=0)
-        .select(position(df, keys, order).alias("place"))
-        .repartition("place.hash")
-        .sortWithinPartitions("place")
-        .withColumn("number", F.monotonically_increasing_id())
-        .where(f"number % {stride} = {stride - 1}")
-        .select("place.hash", F.to_json("place", _JSON_OPTIONS))
-    )
-    cuts = defaultdict(list)
-    for hashed, place in places.collect():
-        cuts[hashed].append(place)
-    return {key: cuts[key] for key in sorted(cuts) if len(cuts[key]) > BLOCKS_PER_PARTITION}
+    return df.sample(fraction=stride / block_rows, seed=0), stride
 
 
 def _block_rows(df: DataFrame, row_count: int) -> int:
@@ -96,7 +126,7 @@ def _block_rows(df: DataFrame, row_count: int) -> int:
     if wanted is None:
         partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         blocks = BLOCKS_PER_PARTITION * int(partitions or conf.get("spark.sql.shuffle.partitions"))
-        wanted = max(SAMPLES_PER_BLOCK, math.ceil(row_count / blocks))
+        wanted = min(max(SAMPLES_PER_BLOCK, math.ceil(row_count / blocks)), MAX_BLOCK_ROWS)
     return max(int(wanted), math.ceil(row_count / MAX_BLOCKS))
 
 
@@ -109,15 +139,25 @@ def salt_hot_keys(
     are repeated once per salt and marked ``IS_COPY``; their key is certain to occur in ``busy``.
     """
     busy, other = _with_common_types(busy, other, on)
-    cuts = find_cuts(busy, on, on)
-    if not cuts:
+    if not (sampled := _sample(busy)):
+        return None
+
+    sample, stride = sampled
+    own, blocks = position(busy, on, on), F.expr(f"int(_rows DIV {stride})")
+    found = (
+        sample.groupBy(*on)
+        .agg(F.count("*").alias("_rows"))
+        .where(blocks > BLOCKS_PER_PARTITION)
+        .select(key_hash(on), F.to_json(own, _JSON_OPTIONS), blocks)
+        .collect()
+    )
+    if not found:
         return None
 
-    shares = Counter(place for places in cuts.values() for place in places)
-    own = position(busy, on, on)
-    hot = constant_list(list(shares), busy.select(own).schema[0].dataType)
-    counts = F.expr(f"array(1, {', '.join(map(str, shares.values()))})")
-    salts = F.when(is_hot(on, cuts), counts[F.array_position(hot, own)]).otherwise(1)
+    hashes, places, shares = zip(*found)
+    hot = constant_list(places, busy.select(own).schema[0].dataType)
+    counts = F.expr(f"array(1, {', '.join(map(str, shares))})")
+    salts = F.when(key_hash(on).isin(*hashes), counts[F.array_position(hot, own)]).otherwise(1)
     return (
         busy.withColumn(SALT, F.pmod(row_hash(busy), salts).cast("int")),
         other.withColumns({IS_COPY: salts > 1, SALT: F.explode(F.sequence(F.lit(0), salts - 1))}),
