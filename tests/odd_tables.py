@@ -77,6 +77,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "damage_readings": dice.with_copies([_reading(dice, n, series) for n in range(700)]),
         "trips": [_trip(dice, n) for n in range(900)],
         "service_visits": [_visit(dice, n) for n in range(90)],
+        "submissions": [_submission(dice, n, jobs, series) for n in range(300)],
     }
     limits = {1: 1.0, 2: 0.01, 3: None, 4: inf}
     tables["damage_types"] = [{"damage_type_id": n, "damage_limit": v} for n, v in limits.items()]
@@ -172,6 +173,17 @@ def _event(dice: _Dice, number: int, jobs: list, series: list) -> dict:
     }
 
 
+def _submission(dice: _Dice, number: int, jobs: list, series: list) -> dict:
+    document, kind = dice.hot(series)
+    return {
+        "submission_id": number,
+        "job_id": dice.pick(dice.hot(jobs), dice.choice(jobs), "lost"),
+        "damage_id": dice.mostly(document, None, "unknown"),
+        "damage_type_id": dice.mostly(kind),
+        "submitted_at": datetime(2024, 4, 30, dice.randint(20, 23)),
+    }
+
+
 def _export_line(dice: _Dice, number: int, documents: list) -> dict:
     millis = (dice.time() - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
     text = dice.time().isoformat() + dice.pick("", "Z", "+05:30", "-0500", "+01")

@@ -44,11 +44,11 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at(target: StoredTable, after: bool = False) -> Iterator[None]:
-    """Crash a job once a table's files are written, just before or after they come to count."""
+    """Crash a job once it has written a change to a table, just before or after that counts."""
     mark = Folder.create_empty
 
     def crash(folder: Folder, name: str) -> None:
-        is_target = folder.path.startswith(f"{target.path}/")
+        is_target = folder.path.startswith(f"{target.path}/") and "+source+" not in name
         if after or not is_target:
             mark(folder, name)
         if is_target:

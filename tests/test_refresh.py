@@ -7,13 +7,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_same_rows, run_sql, stop_at, write_tables
+from tests.support import Stopped, assert_same_rows, load_rows, run_sql, stop_at, write_tables
 from wearline.plans import refresh, selection
 from wearline.plans.fleet import FleetSources
 from wearline.plans.refresh import RefreshStore
-from wearline.queries.refresh import build_payloads, refresh_cycle
+from wearline.queries.refresh import build_payloads, dispatch_requests, refresh_cycle
 from wearline.queries.shared_sql import FLEET
-from wearline.schemas import SERIES_KEY
+from wearline.schemas import REQUESTS, SERIES_KEY
+from wearline.sources.files import FileSource
 
 VEHICLES = [
     (1, 5, datetime(2020, 2, 10, 12)),
@@ -100,7 +101,6 @@ def test_without_any_history_every_series_is_due(spark, sources):
 
 
 def test_a_run_that_stops_before_logging_is_completed_by_the_next(spark, sources, store):
-    store.requests.start_from(sources.load(spark).requests)
     with stop_at(store.requests), pytest.raises(Stopped):
         refresh.submit_due(spark, sources, store, user_id=5)
     assert str(refresh.submit_due(spark, sources, store, 5)) == "Submitted 0, logged 4, set aside 0"
@@ -123,8 +123,57 @@ def test_each_run_spends_its_budget_on_the_newest_series(spark, sources, store):
     assert_same_rows(store.queue_log.read().select("damage_id", "queue_no", "run_no"), expected)
 
 
+@pytest.mark.parametrize("has_appended", [False, True])
+def test_requests_reach_the_callers_table_once(spark, sources, store, tmp_path, has_appended):
+    class FailingTable(FileSource):
+        def append(self, df):
+            if has_appended:
+                super().append(df)
+            raise Stopped("on purpose")
+
+    def run(log, budget=None) -> str:
+        return str(refresh.submit_due(spark, sources, store, budget=budget, request_log=log))
+
+    table = FileSource(str(tmp_path / "own"))
+    table.append(sources.load(spark).requests)
+    with pytest.raises(Stopped):
+        run(FailingTable(table.path), budget=3)
+    assert run(table, budget=1) == f"Submitted 1, logged {1 if has_appended else 4}, set aside 0"
+    assert [run(table), run(table)] == ["Submitted 1, logged 1, set aside 0", "Nothing was due"]
+
+    outbox = store.outbox.read()
+    sent = [("foreign", 1, 1), ("history", 2, 1), ("history", 3, 1)]
+    sent += [("boundary", 4, 2), ("new", 5, 3)]
+    assert_same_rows(outbox.select("damage_id", "send_no", "run_no"), sent)
+    jobs = [None, "earlier", *{row.job_id for row in outbox.collect()}]
+    assert_same_rows(table.load(spark, REQUESTS).select("job_id"), zip(jobs))
+    assert store.requests.write_count() == 0
+
+
+@pytest.mark.parametrize("tables", ["typical", "odd"])
+def test_dispatch_keeps_old_requests_and_numbers_the_new(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    sent = f"""
+        WITH {FLEET}
+        SELECT 'Pending', false, false, coalesce(user_id, 0), 'prognosis',
+               damage_id, damage_type_id,
+               row_number() OVER (ORDER BY updated_at DESC, damage_id, damage_type_id) AS n,
+               if(n <= 2, 1, 2)
+        FROM status WHERE due AND len(mileages) > 0 AND len(damage) > 0"""
+    table = dispatch_requests(spark, folder, budgets=[2, None, None])
+    new, old = table.where("run_no > 0"), table.where("run_no IS NULL")
+    assert_same_rows(new.drop("job_id", "created_at"), run_sql(sent, folder))
+    assert_same_rows(old, [(*row.values(), *[None] * 4) for row in load_rows(folder, "requests")])
+
+
+def test_the_cycle_sees_stored_prognoses_of_which_only_new_ones_were_written(spark, sources, store):
+    refresh.score_due(spark, sources, store)
+    assert spark.read.parquet(f"{store.history.path}/0*").count() == len(PROGNOSES) + 2
+    submitted = refresh.submit_due(spark, sources, store).rows.select(*SERIES_KEY)
+    assert_same_rows(submitted, [("history", 2), ("history", 2), ("new", 3)])
+
+
 def test_scoring_replaces_prognoses_once_even_after_a_stop(spark, sources, store):
-    store.history.start_from(sources.load(spark).history)
     with stop_at(store.history), pytest.raises(Stopped):
         refresh.score_due(spark, sources, store)
     assert_same_rows(store.history.read(), sources.load(spark).history)

@@ -4,14 +4,26 @@ import json
 
 import pytest
 
-from tests.support import Stopped, assert_same_rows, load_rows, settings, stop_at, table
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    load_rows,
+    settings,
+    stop_at,
+    table,
+    write_tables,
+)
 from wearline import schemas
 from wearline.errors import ClientError, ServerError
 from wearline.plans import remote, tasks
+from wearline.plans.fleet import FleetSources
 from wearline.plans.models import Models
 from wearline.plans.refresh import RefreshStore
-from wearline.queries.scoring import predict_damage, remote_damage_prognosis, validate_inputs
+from wearline.plans.selection import due_series
+from wearline.queries.refresh import build_payloads
+from wearline.queries.scoring import validate_inputs
 from wearline.queries.storage import upsert_documents
+from wearline.queries.streams import stream_merge_results
 from wearline.queries.tasks import merge_results, task_status
 from wearline.schemas import SERIES_KEY
 from wearline.sources.files import read_table
@@ -74,16 +86,55 @@ def test_remote_jobs_finish_fail_or_time_out_independently(spark):
     assert_same_rows(replies, [(job, error is None, error) for job, error in errors.items()])
 
 
-def test_without_a_service_due_series_get_the_straight_line(spark, odd):
-    replies = remote_damage_prognosis(spark, odd)
-    lines = predict_damage(spark, odd).join(replies, SERIES_KEY, "left_semi")
-    assert_same_rows(replies.where("success").select(*lines.columns), lines)
-    assert {row.success for row in replies.collect()} == {True, False}
+def test_every_due_series_with_data_reaches_the_service(spark, odd):
+    # A made-up service that answers with the number of mileages it was sent.
+    class Counting:
+        def submit(self, job_id, payload, callback_param):
+            return str(len(json.loads(payload)["data"]["distance"]))
+
+        def poll(self, task_id):
+            return json.dumps({"mileage": [int(task_id)]})
+
+    fleet = FleetSources.in_folder(odd).load(spark)
+    replies = remote.score_due_remotely(fleet, Counting, remote.Patience(connections=2))
+    due = build_payloads(spark, odd).join(due_series(fleet), SERIES_KEY, "left_semi")
+    assert not due.isEmpty()
+    assert_same_rows(
+        replies.selectExpr(*SERIES_KEY, "int(results.mileage[0])"),
+        due.select(*SERIES_KEY, "distance_points"),
+    )
 
 
-def test_the_client_is_chosen_by_a_setting(spark):
-    with settings(spark, {remote.CLIENT_SETTING: "json:JSONDecoder"}):
-        assert remote.configured_client(spark) is json.JSONDecoder
+def test_json_may_repeat_a_key_but_nothing_may_follow_it(spark, tmp_path):
+    # The broken texts are made up to slip out of the list in which the parser wraps them.
+    curves = ['{"mileage":[1],"x":1,"x":2}', '{"mileage":[1],"mileage":[7,8]}']
+    curves += ['{"mileage":[1]},0] cut', '{"mileage":[1]},"x"] cut', '{"mileage":[1]}]']
+    events = [
+        {"event_id": n, "status": "Finished", "success": True, "predictions": curve}
+        | {"callback_param": json.dumps({"damage_id": "d", "damage_type_id": n})}
+        for n, curve in enumerate(curves)
+    ]
+    lines = [
+        {"line_id": n, "body": f'{{"_id":{{"$oid":"{n:024}"}},{fields}'}
+        for n, fields in enumerate(curve[1:].replace("mileage", "mileages") for curve in curves)
+    ]
+    folder = write_tables(tmp_path, task_events=events, damage_exports=lines)
+    for query, key in (
+        (stream_merge_results, "event_id"),
+        (merge_results, "event_id"),
+        (upsert_documents, "line_id"),
+    ):
+        with settings(spark, {"spark.sql.variant.allowDuplicateKeys": False}):
+            assert_same_rows(query(spark, folder).select(key, "km_points"), [(0, 1), (1, 2)])
+
+
+def test_the_request_log_takes_in_what_its_source_has_gained(spark, odd, tmp_path):
+    requests, events = load_rows(odd, "requests"), load_rows(odd, "task_events")
+    early = write_tables(tmp_path / "early", requests=requests[:100], task_events=events)
+    out = str(tmp_path / "out")
+    assert task_status(spark, early, out).count() < task_status(spark, odd).count()
+    assert_same_rows(task_status(spark, odd, out), task_status(spark, odd))
+    assert RefreshStore.at(spark, out).requests.row_count() == len(requests)
 
 
 @pytest.mark.parametrize("code, error", [(499, ClientError), (500, ServerError)])
@@ -116,7 +167,7 @@ def test_a_merge_survives_a_stop_and_changes_nothing_twice(
     spark, odd, tmp_path, job, name, quarantine
 ):
     original = read_table(spark, odd, name)
-    merged = StoredTable(spark, f"{tmp_path}/{name}", schemas.TABLES[name]).start_from(original)
+    merged = StoredTable(spark, f"{tmp_path}/{name}", schemas.TABLES[name])
     set_aside = StoredTable(spark, f"{tmp_path}/{quarantine}", "line_id long, event_id long")
     with stop_at(merged), pytest.raises(Stopped):
         job(spark, odd, str(tmp_path))

@@ -20,6 +20,7 @@ def decode_export(lines: DataFrame, quarantine: StoredTable) -> Split:
     A line that is no complete JSON object with a valid id goes to the quarantine as it came. In
     other lines a field that cannot be decoded is null, and unknown fields are ignored.
     """
+    json_values.accept_repeated_keys(lines.sparkSession)
     document = bind(json_values.parse_complete("body"), _document)
     decoded = materialize(
         lines.withColumn("document", document).selectExpr(
@@ -37,6 +38,7 @@ def upsert_export(collection: StoredTable, lines: DataFrame, quarantine: StoredT
 
     Returns each document of the new collection with its ``outcome`` (``inserted``, ``updated`` or
     ``kept``) and the ``line_id`` it came from. A line wins against an equally old stored version.
+    Only the documents that change are written.
     """
     stored = collection.read()
     oldest_first = [SortKey("updated_at", nulls_first=True), "line_id"]
@@ -53,9 +55,8 @@ def upsert_export(collection: StoredTable, lines: DataFrame, quarantine: StoredT
     )
     untouched = stored.join(accepted.select("_id"), "_id", "left_anti")
     kept = untouched.withColumn("outcome", F.lit("kept"))
-    documents = kept.unionByName(accepted, allowMissingColumns=True)
-    collection.replace(documents)
-    return documents
+    collection.replace_groups(accepted, ["_id"])
+    return kept.unionByName(accepted, allowMissingColumns=True)
 
 
 def _document(parsed: Column) -> Column:

@@ -5,6 +5,7 @@ it finds out from those tables what is left to do, and no request is lost or log
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,6 +19,7 @@ from wearline.functions.missing import finite
 from wearline.functions.times import quote_time
 from wearline.operators.ranking import number_rows
 from wearline.plans.fleet import Fleet, FleetSources
+from wearline.plans.outbox import Log, Outbox
 from wearline.plans.prognosis import projected_curve
 from wearline.plans.selection import NEWEST_FIRST, THRESHOLD_KM, due_pairs, due_series
 from wearline.plans.submissions import FINISHED, as_requests, with_lists, with_payloads
@@ -28,7 +30,7 @@ log = logging.getLogger(__name__)
 
 _SERIES = "damage_id string, damage_type_id bigint"
 OUTBOX = f"""{schemas.REQUESTS}, {_SERIES},
-    prognosis_id string, payload string, callback_param string"""
+    prognosis_id string, payload string, callback_param string, send_no bigint, run_no int"""
 SET_ASIDE = f"job_id string, {_SERIES}, created_at timestamp_ntz, reason string"
 QUEUE_LOG = f"{schemas.REQUESTS}, {_SERIES}, queue_no bigint, run_no int"
 
@@ -37,7 +39,7 @@ QUEUE_LOG = f"{schemas.REQUESTS}, {_SERIES}, queue_no bigint, run_no int"
 class RefreshStore:
     """The tables that the refresh jobs keep in one folder."""
 
-    outbox: StoredTable
+    outbox: Outbox
     requests: StoredTable
     set_aside: StoredTable
     queue_log: StoredTable
@@ -47,13 +49,19 @@ class RefreshStore:
     def at(cls, spark: SparkSession, folder: str) -> "RefreshStore":
         """The store in a folder, which need not exist yet."""
         return cls(
-            outbox=StoredTable(spark, f"{folder}/outbox", OUTBOX),
+            outbox=Outbox(spark, f"{folder}/outbox", OUTBOX),
             requests=StoredTable(spark, f"{folder}/requests", schemas.REQUESTS),
             set_aside=StoredTable(spark, f"{folder}/set_aside", SET_ASIDE),
             queue_log=StoredTable(spark, f"{folder}/queue_log", QUEUE_LOG),
             history=StoredTable(spark, f"{folder}/prognosis_history", schemas.HISTORY),
         )
 
+    def with_own_history(self, fleet: Fleet) -> Fleet:
+        """The fleet with the prognoses that jobs have stored here, and those new in its source."""
+        if not self.history.write_count():
+            return fleet
+        return fleet.reading(history=self.history.take_in(fleet.history, "_id").read())
+
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -77,22 +85,33 @@ def submit_due(
     user_id: int | None = None,
     threshold_km: float = THRESHOLD_KM,
     now: datetime | None = None,
+    budget: int | None = None,
+    request_log: Log | None = None,
+    select: Callable[[Fleet, float], DataFrame] = due_pairs,
 ) -> RefreshReport:
-    """Put a request for each due pair of series and prognosis in the outbox, and log it.
+    """Put a request for what is due and not yet sent in the outbox, newest first, and log it.
+
+    Due series without data are set aside and cost nothing of the budget.
 
-    Due series without data are set aside. The log is filled from the outbox, so a run that stopped
-    between the two writes is completed by the next.
+    Args:
+        budget: the most requests that this run sends; by default all.
+        request_log: the caller's own table, which is only appended to. By default requests are
+            logged in the store's copy of the fleet's request table.
+        select: ``due_pairs`` or ``due_series``.
     """
-    fleet = sources.load(spark, user_id)
-    store.requests.start_from(fleet.requests)
-    due = materialize(as_requests(due_pairs(fleet, threshold_km), now))
+    fleet = store.with_own_history(sources.load(spark, user_id))
+    if request_log is None:
+        request_log = store.requests.take_in(fleet.requests)
+    caught_up = store.outbox.complete_log(request_log, schemas.REQUESTS)
+    due = materialize(store.outbox.lacking(as_requests(select(fleet, threshold_km), now), "job_id"))
 
     lacking = due.where("NOT has_data").withColumn("reason", F.lit("no mileages or no damage"))
     set_aside = store.set_aside.append_new(lacking, "job_id")
-    messages = with_payloads(with_lists(due.where("has_data"), fleet.documents))
-    submitted = store.outbox.append_new(messages, "job_id")
-    logged = store.requests.append_new(store.outbox.read(), "job_id")
-    return _report(submitted, logged, set_aside)
+    queue = _next_in_line(due.where("has_data"), store.outbox, "send_no", budget)
+    messages = with_payloads(with_lists(queue, fleet.documents))
+    sent = store.outbox.send(messages, request_log, schemas.REQUESTS)
+    submitted = sent.count()
+    return _report(sent, submitted, caught_up + submitted, set_aside.count())
 
 
 def work_off_queue(
@@ -105,15 +124,9 @@ def work_off_queue(
 
     ``queue_no`` and ``run_no`` carry on from the stored log. Returns the rows of this run.
     """
-    logged = store.queue_log.read()
-    waiting = as_requests(due_series(fleet, threshold_km)).join(logged, "job_id", "left_anti")
-    order = [NEWEST_FIRST, *schemas.SERIES_KEY]
-    done = logged.count()
-    queue = number_rows(materialize(waiting), [], order, "queue_no", start=done + 1)
-    if budget is not None:
-        queue = queue.where(F.col("queue_no") <= done + budget)
-    run_no = store.queue_log.write_count() + 1
-    return store.queue_log.append(queue.withColumn("run_no", F.lit(run_no)))
+    due = as_requests(due_series(store.with_own_history(fleet), threshold_km))
+    waiting = materialize(store.queue_log.lacking(due, "job_id"))
+    return store.queue_log.append(_next_in_line(waiting, store.queue_log, "queue_no", budget))
 
 
 def score_due(
@@ -126,24 +139,36 @@ def score_due(
 ) -> RefreshReport:
     """Fit each due series a straight line here and replace its stored prognoses by the result.
 
-    The history is written last, because that write is what stops a series from being due.
+    The history is written last, because that write is what stops a series from being due. It holds
+    only the new prognoses.
     """
     fleet = sources.load(spark, user_id)
-    store.requests.start_from(fleet.requests)
-    fleet = fleet.reading(history=store.history.start_from(fleet.history).read())
+    store.requests.take_in(fleet.requests)
+    fleet = fleet.reading(history=store.history.take_in(fleet.history, "_id").read())
     due = with_lists(as_requests(due_series(fleet, threshold_km), now), fleet.documents)
     scored = materialize(_with_prognosis(due))
 
     refreshed = scored.where("reason IS NULL")
     set_aside = store.set_aside.append_new(scored.where("reason IS NOT NULL"), "job_id")
     logged = store.requests.append_new(refreshed, "job_id")
-    report = _report(refreshed, logged, set_aside)
+    report = _report(refreshed, refreshed.count(), logged.count(), set_aside.count())
     if report.submitted:
-        kept = fleet.history.join(refreshed, schemas.SERIES_KEY, "left_anti")
-        store.history.replace(kept.unionByName(refreshed.select(*kept.columns)))
+        store.history.replace_groups(refreshed, schemas.SERIES_KEY)
     return report
 
 
+def _next_in_line(
+    waiting: DataFrame, done: StoredTable, name: str, budget: int | None
+) -> DataFrame:
+    """The newest waiting rows, with their number and ``run_no`` carrying on from those done."""
+    before = done.row_count()
+    order = [NEWEST_FIRST, *schemas.SERIES_KEY, "job_id"]
+    queue = number_rows(waiting, [], order, name, start=before + 1)
+    if budget is not None:
+        queue = queue.where(F.col(name) <= before + budget)
+    return queue.withColumn("run_no", F.lit(done.write_count() + 1))
+
+
 def _with_prognosis(due: DataFrame) -> DataFrame:
     """Replace the lists by a prognosis in the stored form, or by the ``reason`` there is none."""
     fitted = due.withColumns(
@@ -167,7 +192,7 @@ def _with_prognosis(due: DataFrame) -> DataFrame:
     ).drop("mileages", "damage", "line")
 
 
-def _report(submitted: DataFrame, logged: DataFrame, set_aside: DataFrame) -> RefreshReport:
-    report = RefreshReport(submitted, submitted.count(), logged.count(), set_aside.count())
+def _report(rows: DataFrame, submitted: int, logged: int, set_aside: int) -> RefreshReport:
+    report = RefreshReport(rows, submitted, logged, set_aside)
     log.info("%s", report)
     return report

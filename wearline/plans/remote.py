@@ -4,28 +4,25 @@ Each task submits a whole batch before it polls, so the service works on all of
 wire protocol belongs to the service: supply a client with the two methods of ``ScoringClient``.
 """
 
-import json
-import pkgutil
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.arrays import entry_count
+from wearline.functions.json_values import accept_repeated_keys
 from wearline.functions.missing import or_else
-from wearline.plans.prognosis import STEP_KM, STEPS
+from wearline.plans.fleet import Fleet
 from wearline.plans.results import predicted_curve
+from wearline.plans.selection import due_series
+from wearline.plans.submissions import as_requests, with_lists, with_payloads
 from wearline.schemas import SERIES_KEY
 from wearline.session import materialize
 
-# Session setting that names the client's factory, as in ``my_package.scoring:connect``.
-CLIENT_SETTING = "spark.wearline.scoringClient"
-
 
 class ScoringClient(Protocol):
     """A connection to a scoring service. Either method raises to say that a job failed."""
@@ -47,34 +44,12 @@ class Patience:
     timeout_seconds: float = 3600.0
 
 
-class StraightLineClient:
-    """The client used where no service is configured. It answers itself, with a straight line."""
-
-    def __init__(self) -> None:
-        self._answers: dict[str, str] = {}
-
-    def submit(self, job_id: str, payload: str, callback_param: str) -> str:
-        """Fit the payload's finite points."""
-        data = json.loads(payload)["data"]
-        points = np.array(list(zip(data["distance"], data["damage"])), dtype=float)
-        km, damage = points[np.isfinite(points).all(axis=1)].T
-        if len(set(km)) < 2:
-            raise ValueError("fewer than two distinct mileages")
-        centred = km - km.mean()
-        ahead = km[-1] + STEP_KM * np.arange(STEPS + 1)
-        line = damage.mean() + centred @ damage / (centred @ centred) * (ahead - km.mean())
-        self._answers[job_id] = json.dumps({"mileage": ahead.tolist(), "damage": line.tolist()})
-        return job_id
-
-    def poll(self, task_id: str) -> str:
-        """The line fitted on submission."""
-        return self._answers.pop(task_id)
-
-
-def configured_client(spark: SparkSession) -> Callable[[], ScoringClient]:
-    """The client factory named in the session's settings, else ``StraightLineClient``."""
-    name = spark.conf.get(CLIENT_SETTING, None)
-    return pkgutil.resolve_name(name) if name else StraightLineClient
+def score_due_remotely(
+    fleet: Fleet, connect: Callable[[], ScoringClient], patience: Patience = Patience()
+) -> DataFrame:
+    """Send every due series that has data to the service; see ``score_remotely``."""
+    due = as_requests(due_series(fleet).where("has_data"))
+    return score_remotely(with_payloads(with_lists(due, fleet.documents)), connect, patience)
 
 
 def score_remotely(
@@ -84,6 +59,7 @@ def score_remotely(
 
     The replies are stored before they are returned, so using them never sends anything again.
     """
+    accept_repeated_keys(messages.sparkSession)
     kept = ["job_id", *SERIES_KEY]
 
     def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,7 @@ def predicted_curve(predictions: ColumnOrName) -> Column:
 
 def read_callbacks(events: DataFrame) -> Split:
     """Successful callbacks as ``DELIVERED`` prognoses, and the ``UNUSABLE_CALLBACKS``."""
+    json_values.accept_repeated_keys(events.sparkSession)
 
     def series(parsed: Column) -> Column:
         readers = {
@@ -91,8 +92,8 @@ def merge_callbacks(history: StoredTable, events: DataFrame, quarantine: StoredT
     stored = history.read()
     of_a_series = F.isnotnull("damage_id") & F.isnotnull("damage_type_id")
     candidates = stored.where(of_a_series).withColumn("made_at", prognosis_time("update_date_at"))
-    winners = newest_per_series(
-        candidates.unionByName(callbacks.accepted, allowMissingColumns=True)
+    winners = materialize(
+        newest_per_series(candidates.unionByName(callbacks.accepted, allowMissingColumns=True))
     )
     history.replace(stored.where(~of_a_series).unionByName(winners.select(*stored.columns)))
     return winners

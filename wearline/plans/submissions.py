@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.arrays import entry_count
@@ -44,6 +44,11 @@ def with_lists(series: DataFrame, documents: DataFrame) -> DataFrame:
     return series.join(lists, "damage_id").withColumn("damage", curve_of()).drop("damages")
 
 
+def has_lists() -> Column:
+    """Whether both ``mileages`` and ``damage`` have entries, so that there is something to send."""
+    return (entry_count("mileages") > 0) & (entry_count("damage") > 0)
+
+
 def with_payloads(series: DataFrame) -> DataFrame:
     """Add the JSON ``payload`` and the ``callback_param`` under which the result comes back."""
     data = F.struct("damage", F.col("mileages").alias("distance"))
@@ -61,4 +66,4 @@ def all_payloads(fleet: Fleet) -> DataFrame:
         .withColumn("damage_type_id", F.explode(distinct_types()))
         .withColumns({"damage_id": F.col("_id"), "damage": curve_of()})
     )
-    return with_payloads(series.where((entry_count("mileages") > 0) & (entry_count("damage") > 0)))
+    return with_payloads(series.where(has_lists()))

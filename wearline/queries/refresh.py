@@ -1,16 +1,20 @@
 """Finding the series that need a new prognosis, and acting on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.arrays import last_number
+from wearline.operators.skew import lookup_join
 from wearline.plans import refresh, selection, series, submissions
 from wearline.plans.fleet import FleetSources
 from wearline.plans.refresh import RefreshStore
 from wearline.queries.shared_sql import CURVES, FLEET
-from wearline.schemas import HISTORY, SERIES_KEY
+from wearline.schemas import HISTORY, REQUESTS, SERIES_KEY
 from wearline.session import work_folder
 from wearline.sources.files import no_rows
+from wearline.sources.stored import StoredTable
 
 
 def component_series(spark: SparkSession, folder: str, user_id: int | None = None) -> DataFrame:
@@ -177,6 +181,28 @@ FROM status WHERE due
 """
 
 
+def dispatch_requests(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    budgets: Sequence[int | None] = (2, None),
+) -> DataFrame:
+    """Send due series newest first, one run per budget, and log each in a request table.
+
+    That table starts as a copy of ``requests``. It is returned with what the outbox knows of a row.
+    """
+    out = out or work_folder(spark, "dispatch")
+    sources, store = FleetSources.in_folder(folder), RefreshStore.at(spark, out)
+    table = StoredTable(spark, f"{out}/request_table", REQUESTS)
+    table.take_in(sources.load(spark).requests)
+    for budget in budgets:
+        refresh.submit_due(
+            spark, sources, store, budget=budget, request_log=table, select=selection.due_series
+        )
+    sent = store.outbox.read().select("job_id", *SERIES_KEY, "send_no", "run_no")
+    return lookup_join(table.read(), sent, ["job_id"])
+
+
 def refresh_score_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Score all due series and replace their prognoses, so the next run finds them fresh."""
     store = RefreshStore.at(spark, out or work_folder(spark, "rescore"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline import schemas
-from wearline.plans import prognosis, remote, selection, series, submissions, validation
+from wearline.plans import prognosis, series, validation
 from wearline.plans.fleet import FleetSources
 from wearline.plans.models import Models
 from wearline.queries.shared_sql import CURVES
@@ -162,19 +162,3 @@ SELECT damage_id, damage_type_id, threshold_km, max(refreshes) AS refresh_count,
        max(km) AS final_mark_km, avg(abs(miss)) AS mae
 FROM marks GROUP BY ALL
 """
-
-
-def remote_damage_prognosis(spark: SparkSession, folder: str) -> DataFrame:
-    """Send every due series to the scoring service and collect the predicted curves or errors.
-
-    The service's client is named by the setting ``spark.wearline.scoringClient``. Without it
-    nothing leaves the cluster, and a straight line stands in for the service's model.
-    """
-    fleet = FleetSources.in_folder(folder).load(spark)
-    due = submissions.as_requests(selection.due_series(fleet).where("has_data"))
-    messages = submissions.with_payloads(submissions.with_lists(due, fleet.documents))
-    replies = remote.score_remotely(messages, remote.configured_client(spark))
-    points = F.posexplode_outer(F.arrays_zip("results.mileage", "results.damage"))
-    return replies.select("*", points.alias("step_no", "point")).select(
-        "job_id", *SERIES_KEY, "success", "error", "step_no", "point.mileage", "point.damage"
-    )

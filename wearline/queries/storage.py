@@ -89,7 +89,7 @@ def upsert_documents(spark: SparkSession, folder: str, out: str | None = None) -
     out = out or work_folder(spark, "upsert")
     collection = StoredTable(spark, f"{out}/component_damages", schemas.DOCUMENTS)
     merged = exports.upsert_export(
-        collection.start_from(read_table(spark, folder, "component_damages")),
+        collection.take_in(read_table(spark, folder, "component_damages"), "_id"),
         read_table(spark, folder, "damage_exports"),
         StoredTable(spark, f"{out}/broken_lines", schemas.EXPORT_LINES),
     )

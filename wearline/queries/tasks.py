@@ -1,14 +1,17 @@
 """Following requests and results of the scoring service."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline import schemas
 from wearline.functions.arrays import entry_count, first_number
 from wearline.operators.quantiles import Quantile
-from wearline.plans import results, tasks
+from wearline.plans import results, retries, tasks
+from wearline.plans.fleet import FleetSources
 from wearline.plans.refresh import RefreshStore
-from wearline.queries.shared_sql import CALLBACKS, PROGNOSIS_TIME
+from wearline.queries.shared_sql import CALLBACKS, FLEET, PROGNOSIS_TIME
 from wearline.session import work_folder
 from wearline.sources.files import read_table
 from wearline.sources.stored import StoredTable
@@ -17,7 +20,7 @@ from wearline.sources.stored import StoredTable
 def task_status(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Bring the request log up to date with each job's latest reported state."""
     store = RefreshStore.at(spark, out or work_folder(spark, "status"))
-    request_log = store.requests.start_from(read_table(spark, folder, "requests"))
+    request_log = store.requests.take_in(read_table(spark, folder, "requests"))
     return tasks.update_request_log(request_log, read_table(spark, folder, "task_events"))
 
 
@@ -55,12 +58,55 @@ FROM task_events e WHERE status_code BETWEEN 400 AND 599
 """
 
 
+def retry_failed_jobs(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    now: str = "2024-05-01 00:00",
+    timeout_hours: float = 1,
+    max_attempts: int = 3,
+) -> DataFrame:
+    """Queue again the series whose last job ended in a server error or timed out, up to a limit."""
+    return retries.retry_failed(
+        FleetSources.in_folder(folder).load(spark),
+        read_table(spark, folder, "submissions"),
+        read_table(spark, folder, "task_events"),
+        retries.RetryStore.at(spark, out or work_folder(spark, "retries")),
+        datetime.fromisoformat(now),
+        timedelta(hours=timeout_hours),
+        max_attempts,
+    )
+
+
+RETRY_FAILED_JOBS_SQL = f"""
+WITH {FLEET},
+replies AS (
+    SELECT job_id, bool_or(status = 'Finished') AS finished,
+           last(status_code ORDER BY event_time, event_id) // 100 AS class
+    FROM task_events GROUP BY ALL),
+judged AS (
+    SELECT *, CASE WHEN finished OR class = 4 THEN NULL WHEN class = 5 THEN 'server_error'
+                   WHEN submitted_at < TIMESTAMP '2024-04-30 23:00' THEN 'timed_out' END AS outcome,
+           row_number() OVER (PARTITION BY damage_id, damage_type_id
+                              ORDER BY submitted_at DESC, submission_id DESC) AS back
+    FROM submissions LEFT JOIN replies USING (job_id)
+    WHERE damage_id IS NOT NULL AND damage_type_id IS NOT NULL)
+SELECT damage_id, damage_type_id, submission_id, job_id, outcome,
+       coalesce(min(back - 1) FILTER (outcome IS NULL) OVER own, count(*) OVER own) AS attempts,
+       CASE WHEN attempts >= 3 THEN 'give_up'
+            WHEN len(mileages) > 0 AND len(damages[damage_type_id::VARCHAR].damage) > 0 THEN 'retry'
+            ELSE 'no_data' END AS action
+FROM judged LEFT JOIN fitted USING (damage_id)
+WINDOW own AS (PARTITION BY damage_id, damage_type_id) QUALIFY back = 1 AND outcome IS NOT NULL
+"""
+
+
 def merge_results(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Upsert the results of finished jobs into the history, keeping each series' newest."""
     out = out or work_folder(spark, "results")
     history = RefreshStore.at(spark, out).history
     winners = results.merge_callbacks(
-        history.start_from(read_table(spark, folder, "prognosis_history")),
+        history.take_in(read_table(spark, folder, "prognosis_history"), "_id"),
         read_table(spark, folder, "task_events"),
         StoredTable(spark, f"{out}/unusable_callbacks", results.UNUSABLE_CALLBACKS),
     )

@@ -38,6 +38,11 @@ TASK_EVENTS = """
     status_code int, event_time timestamp_ntz, received_at timestamp_ntz
 """
 
+SUBMISSIONS = """
+    submission_id bigint, job_id string, damage_id string, damage_type_id bigint,
+    submitted_at timestamp_ntz
+"""
+
 EXPORT_LINES = "line_id bigint, body string"
 
 READINGS = """
@@ -68,6 +73,7 @@ TABLES = {
     "prognosis_history": HISTORY,
     "requests": REQUESTS,
     "task_events": TASK_EVENTS,
+    "submissions": SUBMISSIONS,
     "damage_exports": EXPORT_LINES,
     "damage_readings": READINGS,
     "trips": TRIPS,

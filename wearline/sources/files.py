@@ -1,4 +1,4 @@
-"""Files with declared schemas. No writer here touches a path that already exists."""
+"""Files with declared schemas. No writer here changes a file that already exists."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -45,6 +45,10 @@ class FileSource:
         """The rows. Columns and nested fields that the schema leaves out are not read."""
         return spark.read.format(self.format).schema(schema).load(self.path)
 
+    def append(self, df: DataFrame) -> None:
+        """Add rows to the folder as new files."""
+        df.write.format(self.format).mode("append").save(self.path)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of fleet tables keeps the named one."""

@@ -48,6 +48,10 @@ class JdbcTable:
         writer = df.write.format("jdbc").options(**self._options(self.table))
         writer.mode(_SAVE_MODES[if_exists]).save()
 
+    def append(self, df: DataFrame) -> None:
+        """Add rows, as ``save`` does."""
+        self.save(df, "append")
+
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
         return spark.read.format("jdbc").options(**self._options(table))
 

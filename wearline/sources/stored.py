@@ -1,15 +1,16 @@
 """Parquet tables that jobs keep between runs and that a stop midway cannot damage.
 
 Each write goes to a new subfolder and counts only once its marker file exists. Readers see the last
-replacement and the appends after it. Nothing is overwritten or deleted, so a table can be replaced
+replacement and the changes after it. Nothing is overwritten or deleted, so a table can be replaced
 by a result computed from itself. A table has one writer at a time.
 """
 
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearline.errors import TableExistsError, check_choice
@@ -19,6 +20,11 @@ from wearline.operators.sort_keys import Order
 from wearline.sources.files import Schema, no_rows
 from wearline.sources.folders import Folder
 
+_NUMBER_DIGITS = 10
+
+# The kind of a write that replaces groups of rows. The names of their keys follow it.
+_BY = "by="
+
 
 class _Write(NamedTuple):
     number: str
@@ -45,37 +51,90 @@ class StoredTable:
         """How many writes have been completed."""
         return len(self._writes())
 
+    def row_count(self) -> int:
+        """How many rows the table has."""
+        return self.read().count() if self.write_count() else 0
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has been completed."""
         return any(write.label == label for write in self._writes())
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written. Later writes do not affect the result."""
-        return self._rows(self._current())
+        writes = self._current()
+        kinds = sorted({write.kind for write in writes if write.kind.startswith(_BY)})
+        if not kinds:
+            return self._rows(writes)
+
+        folder = F.substring_index("_metadata.file_path", "/", -2)
+        number = F.substring(folder, 1, _NUMBER_DIGITS).alias("_write")
+        rows = self._rows(writes).select("*", number)
+        for kind in kinds:
+            keys = F.struct(*kind.removeprefix(_BY).split(","))
+            groups = self._rows([write for write in writes if write.kind == kind])
+            latest = groups.select(keys.alias("_group"), number).groupBy("_group").agg(
+                F.max("_write").alias("_latest")
+            )
+            is_replaced = (keys == F.col("_group")) & (F.col("_write") < F.col("_latest"))
+            rows = rows.join(latest, is_replaced, "left_anti")
+        return rows.drop("_write")
+
+    def load(self, spark: SparkSession, schema: Schema) -> DataFrame:
+        """The current rows, for use as a job's input or log."""
+        return self.read()
+
+    def lacking(self, df: DataFrame, key: str) -> DataFrame:
+        """The rows of ``df`` whose key the table does not hold."""
+        if not self.write_count():
+            return df
+        return df.join(self.read().select(key).distinct(), key, "left_anti")
 
     def append(self, df: DataFrame, label: str = "") -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
         return self._write(df, "append", label)
 
+    def append_new(self, df: DataFrame, key: str, label: str = "") -> DataFrame:
+        """Add the rows whose key the table does not hold yet, and return them as stored."""
+        return self.append(self.lacking(df, key), label)
+
     def replace(self, df: DataFrame, label: str = "") -> DataFrame:
         """Replace all rows, matching columns by name, and return the new ones as stored."""
         return self._write(df, "replace", label)
 
-    def append_new(self, df: DataFrame, key: str, label: str = "") -> DataFrame:
-        """Add the rows whose key the table does not hold yet, and return them as stored."""
-        if self.write_count():
-            df = df.join(self.read().select(key).distinct(), key, "left_anti")
-        return self.append(df, label)
-
-    def start_from(self, df: DataFrame) -> "StoredTable":
-        """Fill the table with a copy of ``df``, unless it has been written before."""
-        if not self.write_count():
-            self.replace(df)
+    def replace_groups(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Let rows take the place of all stored rows with their keys, and return them as stored.
+
+        Only these rows are written, and readers leave out what they replace. The table is written
+        anew only once the changes outweigh it, so over time the cost follows the change.
+        """
+        stored = self._write(df, _BY + ",".join(keys), "")
+        if self.is_outgrown(least_writes=3):
+            self.replace(self.read())
+        return stored
+
+    def is_outgrown(self, least_writes: int) -> bool:
+        """Whether a read takes so many writes, and the later ones outweigh the first in rows."""
+        writes = self._current()
+        if len(writes) < least_writes:
+            return False
+        return self._rows(writes[1:]).count() >= self._rows(writes[:1]).count()
+
+    def take_in(self, source: DataFrame, key: str | None = None) -> Self:
+        """Add the rows of a growing source that earlier calls have not added.
+
+        Rows are told apart by ``key``, or else by all their columns, repeats counted. A row is
+        taken in once only; from then on the stored copy is its master, and may change or drop it.
+        """
+        if taken := [write for write in self._writes() if write.kind == "source"]:
+            known = self._rows(taken)
+            source = self._typed(source)
+            source = source.join(known, key, "left_anti") if key else source.exceptAll(known)
+        self._write(source, "source", "")
         return self
 
     def clear(self) -> int:
         """Empty the table and return the number of rows it had."""
-        removed = self.read().count()
+        removed = self.row_count()
         self.replace(self._rows([]))
         return removed
 
@@ -88,8 +147,8 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The subfolders that only earlier readers need, for a retention policy to expire."""
-        writes = self._writes()
-        return [f"{self.path}/{w.folder}" for w in writes[: len(writes) - len(self._current())]]
+        earlier = self._writes()[: -len(self._current())]
+        return [f"{self.path}/{write.folder}" for write in earlier if write.kind != "source"]
 
     def _writes(self) -> list[_Write]:
         return [_Write(*name.split("+", 3)) for name in self._markers.names()]
@@ -105,15 +164,17 @@ class StoredTable:
         folders = [f"{self.path}/{write.folder}" for write in writes]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _typed(self, df: DataFrame) -> DataFrame:
+        return df.select(*[named(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
+
     def _write(self, df: DataFrame, kind: str, label: str) -> DataFrame:
         earlier = self._writes()
         if repeated := [write for write in earlier if label and write.label == label]:
             return self._rows(repeated)
 
-        number = f"{len(earlier):010}"
+        number = f"{len(earlier):0{_NUMBER_DIGITS}}"
         write = _Write(number, kind, f"{number}-{uuid.uuid4().hex}", label)
-        typed = df.select(*[named(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
-        typed.write.parquet(f"{self.path}/{write.folder}")
+        self._typed(df).write.parquet(f"{self.path}/{write.folder}")
         self._markers.create_empty("+".join(write))
         return self._rows([write])
 
@@ -122,7 +183,8 @@ class KeyedTable:
     """A stored table with one row per key: of all rows ever given, the last in ``version`` order.
 
     An upsert only appends, so its cost follows the change and not the table. Reading picks the
-    winners, and every ``compact_after`` upserts they replace what has piled up.
+    winners. They replace what has piled up once that is ``compact_after`` writes and outweighs
+    them.
     """
 
     def __init__(
@@ -140,7 +202,7 @@ class KeyedTable:
     def upsert(self, df: DataFrame, label: str = "") -> None:
         """Offer rows; each displaces the stored row of its key only if its version is later."""
         self.table.append(df, label)
-        if self.table.write_count() % (self.compact_after + 1) == self.compact_after:
+        if self.table.is_outgrown(self.compact_after):
             self.compact()
 
     def compact(self) -> DataFrame:
