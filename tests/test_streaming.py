@@ -1,10 +1,14 @@
 """Streams give their batch result however the input is split, stopped and restarted."""
 
+import os
 from dataclasses import replace
+from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import (
     Stopped,
@@ -15,6 +19,7 @@ from tests.support import (
     settings,
     stop_at,
     write_rows,
+    write_tables,
 )
 from wearline import schemas
 from wearline.plans.fleet import FleetSources
@@ -23,18 +28,19 @@ from wearline.sources.files import read_table
 from wearline.sources.stored import StoredTable
 from wearline.streaming.completion import TaskCompletion
 from wearline.streaming.daily_totals import DailyTotals
-from wearline.streaming.feeds import Feed, once_per_batch, replay, run_available
+from wearline.streaming.feeds import Feed, once_per_batch, run_available
 from wearline.streaming.refresh import RefreshStream
 from wearline.streaming.results import ResultStream
 from wearline.streaming.triggers import DistanceTrigger
 
 
 class Deliveries:
-    """A table that arrives in two halves."""
+    """A table that arrives in several files."""
 
     def __init__(self, tables: str, name: str, landing: Path, arrival: str) -> None:
-        self.name, self.folder = name, landing / name
-        self.rows = sorted(load_rows(tables, name), key=lambda row: row[arrival])
+        self.name, self.folder = name, landing / f"{name}.parquet"
+        rows = load_rows(tables, name)
+        self.rows = sorted(rows, key=lambda row: (row[arrival], row.get("reading_id", 0)))
         self.feed = Feed(str(self.folder), schemas.TABLES[name])
 
     def first_half(self) -> Feed:
@@ -45,6 +51,12 @@ class Deliveries:
         write_rows(self.folder / "2.parquet", self.name, self.rows[len(self.rows) // 2 - again :])
         return self.feed
 
+    def in_parts(self, parts: int) -> None:
+        for part in range(parts):
+            start, stop = (len(self.rows) * edge // parts for edge in (part, part + 1))
+            write_rows(file := self.folder / f"{part}.parquet", self.name, self.rows[start:stop])
+            os.utime(file, (part + 1, part + 1))
+
 
 def assert_agrees(stored, sql: str, tables: str) -> None:
     expected = run_sql(sql, tables)
@@ -52,30 +64,81 @@ def assert_agrees(stored, sql: str, tables: str) -> None:
     assert_same_rows(stored.select(*shared), expected.select(shared))
 
 
-@pytest.mark.parametrize("query", [streams.stream_resample, streams.stream_task_completion])
-def test_batch_boundaries_do_not_matter(spark, odd, query):
-    assert_matches_sql(query(spark, odd, batch_rows=300), equivalent_sql(query), odd)
+# The feeds of each query, with the time by which their rows arrive.
+FEEDS = {
+    streams.stream_resample: {"trips": "received_at"},
+    streams.stream_task_completion: {"requests": "created_at", "task_events": "received_at"},
+    streams.stream_distance_trigger: {"damage_readings": "received_at"},
+}
+
+
+@pytest.mark.parametrize("tables", ["typical", "odd"])
+@pytest.mark.parametrize("query", FEEDS)
+def test_a_second_run_over_grown_tables_equals_a_fresh_run(spark, request, tmp_path, query, tables):
+    folder, landing, out = request.getfixturevalue(tables), tmp_path / "in", str(tmp_path / "out")
+    feeds = [Deliveries(folder, name, landing, arrival) for name, arrival in FEEDS[query].items()]
+    for feed in feeds:
+        feed.first_half()
+    early = query(spark, str(landing), out).count()
+    for feed in feeds:
+        feed.second_half()
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        result = query(spark, str(landing), out)
+    assert_matches_sql(result, equivalent_sql(query), folder)
+    assert 0 < early < result.count() == query(spark, str(landing), out).count()
+
 
+@pytest.mark.parametrize("query", FEEDS)
+def test_batch_boundaries_do_not_matter(spark, odd, tmp_path, query):
+    for name, arrival in FEEDS[query].items():
+        Deliveries(odd, name, tmp_path, arrival).in_parts(3)
+    real_start = DataStreamWriter.start
+    with patch.object(DataStreamWriter, "start", autospec=True, side_effect=real_start) as start:
+        result = query(spark, str(tmp_path), str(tmp_path / "out"), max_files=1)
+    assert_matches_sql(result, equivalent_sql(query), odd)
+    assert (start.call_count, len(list(tmp_path.glob("out/checkpoint/commits/?")))) == (1, 3)
 
-def test_an_interrupted_replay_goes_on_with_each_series_last_firing(spark, odd, tmp_path):
-    archive = Feed.of_table(odd, "damage_readings")
-    job = DistanceTrigger(spark, str(tmp_path))
-    job.run(next(replay(spark, archive, "received_at", f"{tmp_path}/feed", batch_rows=300)))
-    early = job.triggers().count()
-    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
-        triggers = streams.stream_distance_trigger(spark, odd, str(tmp_path), batch_rows=100)
+
+def test_a_stopped_trigger_goes_on_with_each_series_last_firing(spark, odd, tmp_path):
+    readings = Deliveries(odd, "damage_readings", tmp_path, "received_at")
+    job = DistanceTrigger(spark, str(tmp_path / "job"))
+    with stop_at(job.last_firings.table), pytest.raises(StreamingQueryException):
+        job.run(readings.first_half())
+    job.run(readings.second_half())
+    triggers = job.triggers.read()
     assert_matches_sql(triggers, streams.STREAM_DISTANCE_TRIGGER_SQL, odd)
-    assert 0 < early < triggers.count()
+    assert job.last_firings.read().count() == triggers.where("trigger_no = 1").count()
 
 
 def test_a_hot_series_is_thinned_before_it_reaches_one_task(spark, odd, tmp_path):
     def largest_series(readings) -> int:
         return max(row["count"] for row in readings.groupBy(*schemas.SERIES_KEY).count().collect())
 
-    triggers = streams.stream_distance_trigger(spark, odd, str(tmp_path))
-    assert_matches_sql(triggers, streams.STREAM_DISTANCE_TRIGGER_SQL, odd)
-    thinned = StoredTable(spark, f"{tmp_path}/thinned", schemas.READINGS).read()
-    assert largest_series(thinned) < largest_series(read_table(spark, odd, "damage_readings")) / 4
+    readings = read_table(spark, odd, "damage_readings")
+    thinned = DistanceTrigger(spark, str(tmp_path)).candidates(readings)
+    assert largest_series(thinned) < largest_series(readings) / 4
+
+
+def test_a_hot_series_whose_mileage_only_rises(spark, tmp_path):
+    times = [datetime(2024, 1, 1) + timedelta(minutes=n) for n in range(20_000)]
+    readings = [
+        {"reading_id": n, "damage_id": "hot", "damage_type_id": 1, "mileage": 10.0 * n}
+        | dict.fromkeys(["read_at", "received_at"], time)
+        for n, time in enumerate(times)
+    ]
+    folder = write_tables(tmp_path, damage_readings=readings[::-1])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 64}):
+        triggers = streams.stream_distance_trigger(spark, folder)
+    expected = [(101 * k, 1010.0 * (k - 1), k) for k in range(1, 199)]
+    assert_same_rows(triggers.select("reading_id", "prior_km", "trigger_no"), expected)
+
+
+def test_a_file_that_comes_late_loses_no_trips(spark, odd, tmp_path):
+    trips = Deliveries(odd, "trips", tmp_path, "received_at")
+    job = DailyTotals(spark, str(tmp_path / "job"))
+    job.run(trips.second_half())
+    job.run(trips.first_half())
+    assert_matches_sql(job.totals.read(), streams.STREAM_RESAMPLE_SQL, odd)
 
 
 def test_totals_survive_a_stop_between_the_write_and_the_checkpoint(spark, odd, tmp_path):
@@ -95,10 +158,9 @@ def test_outcomes_are_written_once_and_before_the_input_ends(spark, typical, tmp
         job.run(requests.first_half(), events.first_half())
     job.run(requests.second_half(), events.second_half())
     assert job.waiting.read().count() < job.outcomes.read().count() / 10
-    with stop_at(job.waiting), pytest.raises(Stopped):
+    with stop_at(job.closing), pytest.raises(Stopped):
         job.close()
-    job.close()
-    assert_matches_sql(job.outcomes.read(), streams.STREAM_TASK_COMPLETION_SQL, typical)
+    assert_matches_sql(job.close(), streams.STREAM_TASK_COMPLETION_SQL, typical)
 
 
 def test_documents_delivered_again_are_not_requested_again(spark, odd, tmp_path):

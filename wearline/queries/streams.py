@@ -1,6 +1,8 @@
-"""The streaming jobs, run over the fleet's tables until their input ends."""
+"""The streaming jobs, run over the fleet's tables until their input ends.
 
-from itertools import zip_longest
+Run again with the same ``out``, a job reads just the files that have been added since. For
+``max_files``, see ``Feed``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from wearline.session import work_folder
 from wearline.sources.files import table_path
 from wearline.streaming.completion import TaskCompletion
 from wearline.streaming.daily_totals import DailyTotals
-from wearline.streaming.feeds import BATCH_ROWS, Feed, replay
+from wearline.streaming.feeds import Feed
 from wearline.streaming.refresh import RefreshStream
 from wearline.streaming.results import ResultStream
 from wearline.streaming.triggers import DistanceTrigger
@@ -38,12 +40,12 @@ FROM status WHERE due
 
 
 def stream_distance_trigger(
-    spark: SparkSession, folder: str, out: str | None = None, batch_rows: int = BATCH_ROWS
+    spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Fire a trigger whenever a series has advanced in distance and time since it last fired."""
     job = DistanceTrigger(spark, out or work_folder(spark, "triggers"))
-    job.backfill(Feed.of_table(folder, "damage_readings"), batch_rows)
-    return job.triggers()
+    job.run(Feed.of_table(folder, "damage_readings", max_files))
+    return job.triggers.read()
 
 
 STREAM_DISTANCE_TRIGGER_SQL = """
@@ -66,20 +68,12 @@ SELECT * EXCLUDE (place) FROM fired WHERE trigger_no > 0
 
 
 def stream_task_completion(
-    spark: SparkSession, folder: str, out: str | None = None, batch_rows: int = BATCH_ROWS
+    spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Match requests to the service's events and report each as succeeded, failed or timed out."""
     job = TaskCompletion(spark, out or work_folder(spark, "completion"))
-    releases = [
-        replay(spark, Feed.of_table(folder, name), arrival, f"{job.folder}/{name}", batch_rows)
-        for name, arrival in (("requests", "created_at"), ("task_events", "received_at"))
-    ]
-    requests = events = None
-    for more_requests, more_events in zip_longest(*releases):
-        requests, events = more_requests or requests, more_events or events
-        job.run(requests, events)
-    job.close()
-    return job.outcomes.read()
+    job.run(*[Feed.of_table(folder, name, max_files) for name in ("requests", "task_events")])
+    return job.close()
 
 
 STREAM_TASK_COMPLETION_SQL = """
@@ -96,14 +90,12 @@ QUALIFY row_number() OVER (PARTITION BY r.job_id, created_at ORDER BY event_time
 
 
 def stream_resample(
-    spark: SparkSession, folder: str, out: str | None = None, batch_rows: int = BATCH_ROWS
+    spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Keep daily driving totals per vehicle, leaving out uploads that come too late."""
     job = DailyTotals(spark, out or work_folder(spark, "daily"))
-    archive = Feed.of_table(folder, "trips")
-    for trips in replay(spark, archive, "received_at", f"{job.folder}/trips", batch_rows):
-        job.run(trips)
-    return job.close()
+    job.run(Feed.of_table(folder, "trips", max_files))
+    return job.totals.read()
 
 
 STREAM_RESAMPLE_SQL = f"""

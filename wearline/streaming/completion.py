@@ -28,6 +28,9 @@ class TaskCompletion:
     request is settled when both streams have moved past the last moment that could still change
     this; until then it waits in a table. A stream-stream join would pair every request of a job
     with every one of its events in a single task, so each batch uses an as-of join instead.
+
+    ``close`` settles the waiting requests as if the input had ended. Should more arrive after all,
+    those closing outcomes lapse and the requests are settled by what has come.
     """
 
     def __init__(
@@ -42,6 +45,7 @@ class TaskCompletion:
         self.timeout = micros(timeout)
         self.max_delay = micros(max_delay)
         self.outcomes = StoredTable(spark, f"{folder}/outcomes", OUTCOMES)
+        self.closing = StoredTable(spark, f"{folder}/closing_outcomes", OUTCOMES)
         self.waiting = StoredTable(spark, f"{folder}/waiting", _WAITING)
 
     def run(self, requests: Feed, events: Feed) -> None:
@@ -49,11 +53,11 @@ class TaskCompletion:
         arrivals = self._arrivals(requests.stream(self.spark), events.stream(self.spark))
         run_available(once_per_batch(arrivals, self._advance, self.waiting), self.folder)
 
-    def close(self) -> None:
-        """Settle all requests that still wait. Call this when the input has ended."""
-        label, waiting = f"close-{self.waiting.write_count()}", self.waiting.read()
-        self.outcomes.append(self._settle(waiting.where("kind = 'request'"), waiting), label)
-        self.waiting.replace(waiting.where("kind != 'request'"), label)
+    def close(self) -> DataFrame:
+        """Settle all requests that still wait, and return the outcome of every request."""
+        label, waiting = f"after-{self.waiting.write_count()}", self.waiting.read()
+        closing = self._settle(waiting.where("kind = 'request'"), waiting)
+        return self.outcomes.read().union(self.closing.replace(closing, label))
 
     def _arrivals(self, requests: DataFrame, events: DataFrame) -> DataFrame:
         created = epoch_micros("created_at")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.missing import finite
-from wearline.functions.times import epoch_micros, from_epoch_micros, micros, micros_between
+from wearline.functions.times import micros, micros_between, midnight, time_literal
 from wearline.operators import aggregates
+from wearline.session import materialize
 from wearline.sources.stored import KeyedTable, StoredTable
 from wearline.streaming.feeds import Feed, once_per_batch, run_available
 
@@ -16,13 +17,15 @@ TOTALS = """
     km_sum double, max_load_kg int
 """
 
+_DAY = ["vehicle_id", "window_start"]
+
 
 class DailyTotals:
     """Keeps a table of totals per vehicle and day, leaving out uploads that come too late.
 
-    Lateness is decided per trip, so the result does not depend on how batches fall. The watermark
-    only frees the state of days that no timely upload can change any more. Every change of a total
-    is upserted, so the table also shows the days that are still open.
+    Lateness is decided per trip, and the stored totals are the only state: a batch is added to the
+    days that it touches. A watermark would silently drop the timely trips of a file that is itself
+    delivered late; this way neither batch boundaries nor the order of files matter.
     """
 
     def __init__(
@@ -30,35 +33,39 @@ class DailyTotals:
     ) -> None:
         self.spark = spark
         self.folder = folder
-        self.max_delay = max_delay
+        self.max_delay = micros(max_delay)
         self.totals = KeyedTable(
-            StoredTable(spark, f"{folder}/totals", TOTALS),
-            keys=["vehicle_id", "window_start"],
-            version=["trip_count"],
+            StoredTable(spark, f"{folder}/totals", TOTALS), keys=_DAY, version=["trip_count"]
         )
 
     def run(self, trips: Feed) -> None:
-        """Add what has arrived to the totals."""
-        changed = self._changed_totals(trips.stream(self.spark))
-        writer = once_per_batch(changed, self.totals.upsert, self.totals.table)
-        run_available(writer.outputMode("update"), self.folder)
+        """Add what has arrived. Afterwards every day's total is stored, that of the last too."""
+        is_timely = micros_between("started_at", "received_at").between(0, self.max_delay)
+        timely = trips.stream(self.spark).where(is_timely)
+        single_trips = timely.select(
+            "vehicle_id",
+            midnight("started_at").alias("window_start"),
+            F.lit(1).alias("trip_count"),
+            finite("distance_km").alias("km_sum"),
+            F.col("load_kg").alias("max_load_kg"),
+        )
+        run_available(once_per_batch(single_trips, self._add, self.totals.table), self.folder)
 
-    def close(self) -> DataFrame:
-        """Store the final total of every day, the open ones too. Call this when the input ends."""
-        return self.totals.compact()
+    def _add(self, batch: DataFrame, label: str) -> None:
+        changed = _added_up(batch)
+        if self.totals.table.write_count():
+            changed = materialize(changed)
+            first_day = changed.agg(F.min("window_start")).first()[0]
+            if first_day is not None:
+                recent = self.totals.read().where(F.col("window_start") >= time_literal(first_day))
+                changed = _added_up(changed.unionByName(recent.join(changed, _DAY, "left_semi")))
+        self.totals.upsert(changed, label)
 
-    def _changed_totals(self, trips: DataFrame) -> DataFrame:
-        delay = micros(self.max_delay)
-        totals = (
-            trips.where(micros_between("started_at", "received_at").between(0, delay))
-            .withColumn("instant", F.timestamp_micros(epoch_micros("started_at")))
-            .withWatermark("instant", f"{delay} microseconds")
-            .groupBy("vehicle_id", F.window("instant", "1 day"))
-            .agg(
-                F.count("*").alias("trip_count"),
-                aggregates.total(finite("distance_km")).alias("km_sum"),
-                F.max("load_kg").alias("max_load_kg"),
-            )
-        )
-        edges = {edge: F.unix_micros(f"window.{edge}") for edge in ("start", "end")}
-        return totals.withColumns({f"window_{e}": from_epoch_micros(at) for e, at in edges.items()})
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_DAY).agg(
+        F.expr("window_start + INTERVAL 1 DAY").alias("window_end"),
+        F.sum("trip_count").alias("trip_count"),
+        aggregates.total("km_sum").alias("km_sum"),
+        F.max("max_load_kg").alias("max_load_kg"),
+    )

@@ -1,41 +1,37 @@
-"""Folders of arriving files as streams, and replaying an archive in its order of arrival."""
+"""Folders of arriving files as streams.
 
-import math
-import uuid
-from collections.abc import Callable, Iterator
+A job always streams from the feed's own path, and its checkpoint records the files that it has
+read. Every job orders the rows within a batch itself and takes batches of any size, so an archive
+that is stored in no order is simply the first batch.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wearline import schemas
-from wearline.functions.times import epoch_micros
-from wearline.operators.binning import bin_number
-from wearline.sources.files import table_path, write_parquet
-from wearline.sources.folders import Folder
+from wearline.sources.files import table_path
 from wearline.sources.stored import StoredTable
 
-# The rows per replayed batch. It bounds what one task can get of a single hot key.
-BATCH_ROWS = 20_000_000
-
 
 @dataclass(frozen=True)
 class Feed:
-    """Parquet files that arrive under a path. ``max_files`` limits the size of a batch."""
+    """Parquet files that arrive under a path and are not changed afterwards.
+
+    A batch has all new files, or else the ``max_files`` that were written first. Set that only if
+    files are written in the order in which their rows arrived.
+    """
 
     path: str
     schema: str
     max_files: int | None = None
 
     @classmethod
-    def of_table(cls, folder: str, name: str) -> "Feed":
+    def of_table(cls, folder: str, name: str, max_files: int | None = None) -> "Feed":
         """One of the fleet's tables as a feed."""
-        return cls(table_path(folder, name), schemas.TABLES[name])
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows that have arrived so far."""
-        return spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        return cls(table_path(folder, name), schemas.TABLES[name], max_files)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as a stream with the declared schema."""
@@ -45,47 +41,6 @@ class Feed:
         return reader.parquet(self.path)
 
 
-def replay(
-    spark: SparkSession, archive: Feed, arrival: str, path: str, batch_rows: int = BATCH_ROWS
-) -> Iterator[Feed]:
-    """Release an archive that is stored in no order as batches in order of an ``arrival`` time.
-
-    Yields the same feed once per batch, each time with that batch added; run the job after each.
-    The batches are kept under ``path``, from where an interrupted replay goes on.
-    """
-    rows = archive.read(spark)
-    batches = math.ceil(rows.count() / batch_rows)
-    if batches <= 1:
-        yield Feed(archive.path, archive.schema)
-        return
-
-    folder, feed = Folder(spark, path), Feed(f"{path}/arrived", archive.schema)
-    prepared = Folder(spark, f"{path}/_prepared")
-    if not prepared.names():
-        attempt = uuid.uuid4().hex
-        # Without gathering, every task would write a small file for every batch.
-        gathered = _in_batches(rows, arrival, batches).hint("rebalance", "batch")
-        write_parquet(gathered, f"{path}/{attempt}", ["batch"])
-        prepared.create_empty(attempt)
-    if "arrived" in folder.names():
-        yield feed
-    else:
-        folder.create_empty("arrived/_started")
-
-    [waiting] = prepared.names()
-    for name in Folder(spark, f"{path}/{waiting}").names():
-        if name.startswith("batch="):
-            folder.rename(f"{waiting}/{name}", f"arrived/{name}")
-            yield feed
-
-
-def _in_batches(rows: DataFrame, arrival: str, batches: int) -> DataFrame:
-    timed = rows.withColumn("_at", epoch_micros(arrival).cast("double"))
-    cuts = timed.approxQuantile("_at", [n / batches for n in range(1, batches)], 0.1 / batches)
-    number = bin_number("_at", [-math.inf, *sorted(set(cuts)), math.inf])
-    return timed.withColumn("batch", F.format_string("%09d", number)).drop("_at")
-
-
 def run_available(writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived since the checkpoint in a job's folder, then stop."""
     started = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)

@@ -2,56 +2,41 @@
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wearline.functions.missing import finite
-from wearline.functions.times import epoch_micros, from_epoch_micros, time_literal
-from wearline.operators.blocks import Blocks, Reach, greatest
+from wearline.operators.blocks import BLOCK, Blocks, Reach, greatest
+from wearline.operators.projections import fill_defaults
 from wearline.plans.selection import NEVER, THRESHOLD_KM
 from wearline.schemas import SERIES_KEY
-from wearline.sources.folders import Folder
-from wearline.sources.stored import StoredTable
-from wearline.streaming.feeds import BATCH_ROWS, Feed, replay, run_available
+from wearline.sources.stored import KeyedTable, StoredTable
+from wearline.streaming.feeds import Feed, once_per_batch, run_available
 
 TRIGGERS = """
     reading_id bigint, damage_id string, damage_type_id bigint, mileage double,
     read_at timestamp_ntz, prior_km double, trigger_no int
 """
 
-# Times cross to Python as microseconds.
-_FIRED = TRIGGERS.replace("timestamp_ntz", "bigint")
-_FIRED_COLUMNS = ["reading_id", *SERIES_KEY, "mileage", "read_at", "prior_km", "trigger_no"]
-_LAST_FIRINGS = """firings array<struct<
-    damage_id: string, damage_type_id: bigint, mileage: double, read_at: bigint, trigger_no: int
->>"""
-_NEVER_FIRED = (0.0, int(np.datetime64(NEVER, "us").astype("int64")), 0)
-
+_LAST_FIRINGS = """
+    damage_id string, damage_type_id bigint, mileage double, read_at timestamp_ntz, trigger_no int
+"""
+_NEVER_FIRED = {"fired_km": 0, "fired_at": NEVER, "firings": 0}
+_READING = ["reading_id", *SERIES_KEY, "mileage", "read_at"]
 _ARRIVAL = ("received_at", "reading_id")
-_SHARDS_PER_PARTITION = 16
-
-
-class _Reading(NamedTuple):
-    """A reading, which sorts by its arrival."""
-
-    received_at: int
-    reading_id: int
-    series: tuple[str, int]
-    mileage: float
-    read_at: int
 
 
 class DistanceTrigger:
     """Fires when a series has advanced in both distance and time since it last fired.
 
-    A call into Python costs milliseconds, so series are hashed into shards and each state entry
-    holds the last firings of one shard. Every firing depends on the one before, which keeps a
-    series in one task; the size of a batch bounds how much of it that task gets.
+    The state is a stored row per series. A firing only raises the bar, so readings that fail
+    against that row are dropped at once, and many tasks drop those of a hot series that fail
+    against earlier readings. Every firing depends on the one before, so what is left of a series is
+    sorted by one task, which may spill, and walked in constant memory from firing to firing.
     """
 
     def __init__(
@@ -62,56 +47,35 @@ class DistanceTrigger:
         self.spark = spark
         self.folder = folder
         self.threshold_km = threshold_km
+        self.triggers = StoredTable(spark, f"{folder}/triggers", TRIGGERS)
+        self.last_firings = KeyedTable(
+            StoredTable(spark, f"{folder}/last_firings", _LAST_FIRINGS), SERIES_KEY, ["trigger_no"]
+        )
 
     def run(self, readings: Feed) -> None:
         """Append the triggers of what has arrived."""
-        candidates = (
-            readings.stream(self.spark)
-            .where(self._may_fire())
-            .withColumns({name: epoch_micros(name) for name in ("read_at", "received_at")})
-            .withColumn("shard", F.pmod(F.xxhash64(*SERIES_KEY), self._shards()))
-            .drop("damage")
-        )
-        fired = candidates.groupBy("shard").applyInPandasWithState(
-            partial(_fire, self.threshold_km),
-            _FIRED,
-            _LAST_FIRINGS,
-            "append",
-            GroupStateTimeout.NoTimeout,
+        stream = readings.stream(self.spark).select(*_READING, "received_at")
+        run_available(once_per_batch(stream, self._advance, self.last_firings.table), self.folder)
+
+    def _advance(self, batch: DataFrame, label: str) -> None:
+        fired = (
+            self.candidates(batch)
+            .repartition(*SERIES_KEY)
+            .sortWithinPartitions(*SERIES_KEY, *_ARRIVAL)
+            .select(*_READING, *_NEVER_FIRED)
+            .mapInArrow(partial(_fire, self.threshold_km), TRIGGERS)
         )
-        writer = fired.withColumn("read_at", from_epoch_micros("read_at")).writeStream
-        run_available(writer.format("parquet").option("path", self._path()), self.folder)
+        self.last_firings.upsert(self.triggers.append(fired, label), label)
 
-    def backfill(self, archive: Feed, batch_rows: int = BATCH_ROWS) -> None:
-        """Start from an archive of readings that is stored in no order.
-
-        Hot series are first thinned, by many tasks, to the readings that have a chance to fire.
-        """
-        readings = archive.read(self.spark).where(self._may_fire())
+    def candidates(self, readings: DataFrame) -> DataFrame:
+        """The readings that have a chance to fire, each with the last firing of its series."""
         blocks = Blocks.of(readings, SERIES_KEY, _ARRIVAL)
-        if blocks.has_cuts:
-            thinned = StoredTable(self.spark, f"{self.folder}/thinned", archive.schema)
-            archive = Feed(thinned.start_from(_without_hopeless(blocks)).path, archive.schema)
-        for feed in replay(self.spark, archive, "received_at", f"{self.folder}/feed", batch_rows):
-            self.run(feed)
-
-    def triggers(self) -> DataFrame:
-        """All triggers so far."""
-        return self.spark.read.schema(TRIGGERS).parquet(self._path())
-
-    def _may_fire(self) -> Column:
-        return (finite("mileage") > self.threshold_km) & (F.col("read_at") > time_literal(NEVER))
-
-    def _path(self) -> str:
-        return f"{self.folder}/triggers"
-
-    def _shards(self) -> int:
-        """The number of shards. The first run fixes it, or a series would lose its state."""
-        noted = Folder(self.spark, f"{self.folder}/shards")
-        if not noted.names():
-            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            noted.create_empty(str(_SHARDS_PER_PARTITION * partitions))
-        return int(noted.names()[0])
+        state = self.last_firings.read().toDF(*SERIES_KEY, *_NEVER_FIRED)
+        rows = fill_defaults(blocks.rows.join(state, SERIES_KEY, "left"), _NEVER_FIRED).where(
+            (finite("mileage") - F.col("fired_km") > self.threshold_km)
+            & (F.col("read_at") > F.col("fired_at"))
+        )
+        return (_without_hopeless(blocks.with_rows(rows)) if blocks.has_cuts else rows).drop(BLOCK)
 
 
 def _without_hopeless(readings: Blocks) -> DataFrame:
@@ -131,28 +95,29 @@ def _without_hopeless(readings: Blocks) -> DataFrame:
     return others.union(barred.rows.where("_bar IS NULL OR mileage > _bar").select(*others.columns))
 
 
-def _fire(
-    threshold_km: float, shard: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    last = {tuple(entry[:2]): tuple(entry[2:]) for entry in (state.get[0] if state.exists else [])}
-
-    def advances(reading: _Reading) -> bool:
-        last_km, last_at, _ = last.get(reading.series, _NEVER_FIRED)
-        return reading.mileage - last_km > threshold_km and reading.read_at > last_at
-
-    # A firing only raises the bar, so what fails it now need not be kept or sorted.
-    candidates = {reading for chunk in chunks for reading in _readings(chunk) if advances(reading)}
-    fired = []
-    for _, reading_id, series, km, at in filter(advances, sorted(candidates)):
-        prior_km, _, count = last.get(series, _NEVER_FIRED)
-        last[series] = (km, at, count + 1)
-        fired.append((reading_id, *series, km, at, prior_km, count + 1))
-    if fired:
-        state.update(([series + firing for series, firing in last.items()],))
-        yield pd.DataFrame(fired, columns=_FIRED_COLUMNS)
-
-
-def _readings(chunk: pd.DataFrame) -> Iterator[_Reading]:
-    columns = {name: chunk[name].tolist() for name in chunk}
-    columns["series"] = zip(*[columns[name] for name in SERIES_KEY])
-    return map(_Reading, *[columns[name] for name in _Reading._fields])
+def _fire(threshold_km: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk sorted readings. Each step finds the next firing of all series of a batch at once."""
+    open_series = open_state = None
+    for batch in batches:
+        keys = batch.select(SERIES_KEY)
+        changes = [np.asarray(pc.not_equal(key[1:], key[:-1])) for key in keys.columns]
+        starts = np.append(True, np.any(changes, axis=0))
+        series = np.cumsum(starts) - 1
+        km, at, firings = (batch[name].to_numpy()[starts] for name in _NEVER_FIRED)
+        if keys[:1].to_pylist() == open_series:
+            km[0], at[0], firings[0] = open_state
+
+        mileage, read_at = batch["mileage"].to_numpy(), batch["read_at"].to_numpy()
+        prior_km, trigger_no = np.zeros(len(batch)), np.zeros(len(batch), np.int32)
+        rows = np.arange(len(batch))
+        while len(rows):
+            own = series[rows]
+            rows = rows[(mileage[rows] - km[own] > threshold_km) & (read_at[rows] > at[own])]
+            fired = rows[np.diff(series[rows], prepend=-1) != 0]
+            own = series[fired]
+            prior_km[fired], trigger_no[fired] = km[own], firings[own] + 1
+            km[own], at[own], firings[own] = mileage[fired], read_at[fired], trigger_no[fired]
+
+        open_series, open_state = keys[-1:].to_pylist(), (km[-1], at[-1], firings[-1])
+        columns = [*batch.select(_READING).columns, prior_km, trigger_no]
+        yield pa.record_batch(columns, [*_READING, "prior_km", "trigger_no"]).filter(trigger_no > 0)
