@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, load_rows, table, write_tables
-from wearline.operators import aggregates, grouped, sketches
+from wearline.operators import aggregates, clipping, grouped, sketches
 from wearline.operators.clipping import sigma_clip
 from wearline.operators.correlation import correlate
 from wearline.operators.fitting import evaluate_polynomial, fit_polynomials
@@ -57,6 +57,13 @@ def test_clipping_peels_off_one_spike_after_another(spark):
     assert_same_rows(result, [("a", 33, 30, 3, 0.1, 0.0), ("b", 1, 1, 0, 7.0, None)])
 
 
+def test_clipping_takes_any_number_of_groups(spark, monkeypatch):
+    monkeypatch.setattr(clipping, "MAX_BROADCAST_GROUPS", 100)
+    values = spark.range(12 * 10_001).selectExpr("id DIV 12 AS k", "IF(id % 12 = 0, 50d, 1d) AS v")
+    result = sigma_clip(values, "k", "v").drop("k")
+    assert_same_rows(result.groupBy(result.columns).count(), [(12, 11, 1, 1.0, 0.0, 10_001)])
+
+
 @pytest.fixture(params=["typical", "odd"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)

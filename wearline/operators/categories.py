@@ -34,12 +34,14 @@ def one_hot(
     missing_indicator: bool = False,
     drop_first: bool = False,
     prefix: str | None = None,
+    max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Replace a column by one 0/1 column per level, by default the levels found in the data.
 
-    The missing indicator, ``<prefix>_nan``, also covers values that are no level.
+    The missing indicator, ``<prefix>_nan``, also covers values that are no level. ``max_levels``
+    guards against making more columns by accident.
     """
-    levels = find_levels(df, column) if levels is None else list(levels)
+    levels = find_levels(df, column, max_levels) if levels is None else list(levels)
     value = F.col(column)
     indicators = {level: holds(value == level) for level in levels[int(drop_first) :]}
     if missing_indicator:

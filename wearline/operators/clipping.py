@@ -1,22 +1,18 @@
 """Sigma clipping: discarding outliers again and again until none is left."""
 
-from dataclasses import dataclass
+from functools import reduce
 from math import inf
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.missing import is_finite
 from wearline.operators import aggregates
-from wearline.operators.categories import category_code, find_levels
+from wearline.operators.skew import lookup_join
+from wearline.session import materialize
 
-
-@dataclass
-class _Bounds:
-    low: float = -inf
-    high: float = inf
-    passes: int = 0
+# The bounds of up to so many groups are broadcast; more are joined.
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def sigma_clip(df: DataFrame, key: str, column: str, sigmas: float = 3.0) -> DataFrame:
@@ -24,52 +20,37 @@ def sigma_clip(df: DataFrame, key: str, column: str, sigmas: float = 3.0) -> Dat
 
     Gives ``row_count``, ``kept_count``, ``pass_count`` (passes that discarded something) and the
     ``mean`` and ``std`` of what is left. The kept values always form one range, so a pass is a
-    single aggregation and only two bounds per group, of at most ``MAX_LEVELS``, are carried on.
+    single aggregation, and only a table of two bounds per unsettled group is carried on.
     """
-    values = df.where(is_finite(column) & F.isnotnull(key)).select(key, column)
-    values.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bounds = {group: _Bounds() for group in find_levels(values, key)}
-        unsettled = dict(bounds)
-        while unsettled:
-            unsettled = _tighten(values, key, column, sigmas, unsettled)
-    finally:
-        values.unpersist()
-
-    kept = F.when(_is_kept(key, column, bounds), F.col(column))
-    return values.groupBy(key).agg(
+    usable = df.where(is_finite(column) & F.isnotnull(key))
+    values = materialize(usable.select(key, F.col(column).cast("double").alias("_value")))
+    bounded, settled = values.withColumns({"_low": F.lit(-inf), "_high": F.lit(inf)}), []
+    while True:
+        figures = materialize(_one_pass(bounded, key, sigmas))
+        settled.append(figures.where("NOT _loses").withColumn("pass_count", F.lit(len(settled))))
+        bounds = figures.where("_loses").select(key, "_low", "_high")
+        if not (unsettled := bounds.count()):
+            break
+        if unsettled <= MAX_BROADCAST_GROUPS:
+            bounded = values.join(F.broadcast(bounds), key)
+        else:
+            bounded = lookup_join(values, bounds, [key], "inner")
+    outputs = ("row_count", "kept_count", "pass_count", "mean", "std")
+    return reduce(DataFrame.union, settled).select(key, *outputs)
+
+
+def _one_pass(bounded: DataFrame, key: str, sigmas: float) -> DataFrame:
+    """Per group: the figures of the values within its bounds, its next bounds, and if they cut."""
+    kept = F.expr("IF(_value BETWEEN _low AND _high, _value, NULL)")
+    mean, std = F.avg(kept), aggregates.std(kept)
+    low, high = F.nanvl(mean - sigmas * std, F.lit(-inf)), mean + sigmas * std
+    loses = (F.min(kept) < F.max(kept)) & ((F.min(kept) < low) | (F.max(kept) > high))
+    return bounded.groupBy(key).agg(
         F.count("*").alias("row_count"),
         F.count(kept).alias("kept_count"),
-        _of_group(key, bounds, "passes").cast("int").alias("pass_count"),
-        F.avg(kept).alias("mean"),
-        aggregates.std(kept).alias("std"),
-    )
-
-
-def _tighten(
-    values: DataFrame, key: str, column: str, sigmas: float, bounds: dict[object, _Bounds]
-) -> dict[object, _Bounds]:
-    """Make one pass over the given groups and return those that lost values."""
-    figures = (
-        values.where(_is_kept(key, column, bounds))
-        .groupBy(key)
-        .agg(F.avg(column), F.stddev_samp(column), F.min(column), F.max(column))
+        mean.alias("mean"),
+        std.alias("std"),
+        F.greatest(F.min(kept), low).alias("_low"),
+        F.least(F.max(kept), high).alias("_high"),
+        loses.eqNullSafe(True).alias("_loses"),
     )
-    changed = {}
-    for group, mean, std, least, greatest in figures.collect():
-        if least == greatest:
-            continue
-        low, high = mean - sigmas * std, mean + sigmas * std
-        if least < low or greatest > high:
-            own = changed[group] = bounds[group]
-            own.low, own.high, own.passes = max(own.low, low), min(own.high, high), own.passes + 1
-    return changed
-
-
-def _is_kept(key: str, column: str, bounds: dict[object, _Bounds]) -> Column:
-    return F.col(column).between(_of_group(key, bounds, "low"), _of_group(key, bounds, "high"))
-
-
-def _of_group(key: str, bounds: dict[object, _Bounds], field: str) -> Column:
-    listed = F.lit([getattr(own, field) for own in bounds.values()]).cast("array<double>")
-    return F.get(listed, category_code(key, list(bounds)))

@@ -1,6 +1,6 @@
 """Turning nested documents into flat tables."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,34 @@ def flatten(
     )
 
 
+def leaf_cells(
+    df: DataFrame, key: str, describe: Callable[[Column, DataType], Column]
+) -> DataFrame:
+    """The non-null cells of ``flatten`` in long form: the ``key``, a ``path`` and a ``value``.
+
+    ``describe`` turns a leaf of any type into a value of one common type. No column is made, so the
+    maps may have any number of keys.
+    """
+
+    def cells(path: Column, value: Column, data_type: DataType) -> Column:
+        def below(name: Column, inner: Column, inner_type: DataType) -> Column:
+            return cells(F.concat_ws(".", path, name), inner, inner_type)
+
+        if isinstance(data_type, StructType):
+            return F.concat(*[below(F.lit(f.name), value[f.name], f.dataType) for f in data_type])
+        if isinstance(data_type, MapType):
+            of_entries = F.transform(
+                F.map_entries(value), lambda pair: below(pair.key, pair.value, data_type.valueType)
+            )
+            return F.ifnull(F.flatten(of_entries), F.array())
+        cell = F.struct(path.alias("path"), describe(value, data_type).alias("value"))
+        return F.when(value.isNotNull(), F.array(cell)).otherwise(F.array())
+
+    others = df.drop(key).schema
+    row = F.struct(*map(named, others.names))
+    return df.select(key, F.inline(cells(F.lit(None), row, others)))
+
+
 def explode_entries(df: DataFrame, column: str, entry: str, place: str) -> DataFrame:
     """One row per non-null list entry, with its ``place`` among them; else one row with nulls."""
     return df.select("*", F.posexplode_outer(F.array_compact(column)).alias(place, entry))

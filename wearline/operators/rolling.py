@@ -98,17 +98,22 @@ class Rows:
         return self._statistic(x, moments, lambda _, xy, xx, yy: pearson(xy, xx, yy))
 
     def apply(self, function: Callable[[list], object], value: ColumnOrName, result: str) -> Moving:
-        """A Python function of the window's values, oldest first, with a DDL result type."""
+        """A Python function of the window's rows, oldest first, with a DDL result type.
+
+        A missing value keeps its place in the list, as ``None``.
+        """
         value, needed, result_type = nan_to_null(value), self._needed(), DataType.fromDDL(result)
         arrow_type = to_arrow_type(result_type)
 
         @F.arrow_udf(result_type)
         def each(windows: pa.Array) -> pa.Array:
-            values = iter(windows.flatten().to_numpy(zero_copy_only=False).tolist())
+            values = iter(windows.flatten().to_pylist())
             lists = (list(islice(values, n)) for n in windows.value_lengths().to_numpy())
-            return pa.array([function(w) if len(w) >= needed else None for w in lists], arrow_type)
+            results = [function(w) if len(w) - w.count(None) >= needed else None for w in lists]
+            return pa.array(results, arrow_type)
 
-        return self._statistic(value, [F.collect_list(value)], lambda _, listed: each(listed))
+        rows = F.collect_list(F.struct(value.alias("value")))
+        return self._statistic(value, [rows], lambda _, listed: each(listed["value"]))
 
     def weighted(self, value: ColumnOrName, weights: Sequence[float], statistic: str) -> Moving:
         """The ``sum``, ``mean``, ``var`` or ``std`` with one weight per row, oldest first."""
@@ -241,7 +246,8 @@ def rolling_time(
 
     Time is cut into tiles of the window's length, so every window is the end of one tile and the
     start of the next (van Herk, 1992). Two running aggregates then give it in constant time per
-    row, where a range frame would add up the whole window again for each.
+    row, where a range frame would add up the whole window again for each. For variance, shape,
+    covariance and quantiles, see ``time_windows.describe_recent``.
     """
     copies, scans, outputs = [_ENTERS[True]], {}, {}
 

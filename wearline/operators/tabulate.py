@@ -25,6 +25,7 @@ def pivot_table(
     levels: Sequence | None = None,
     margin: str | None = None,
     fill: float | None = None,
+    max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """One row per ``index`` and one column per level of ``column``, in a single aggregation.
 
@@ -34,8 +35,9 @@ def pivot_table(
         margin: the name of a column over all levels. It also adds a row ``All``, marked by
             ``is_total``. Margins aggregate the rows themselves, not the cells.
         fill: the value of cells that would be null.
+        max_levels: guards against finding more levels, and so columns, than were expected.
     """
-    levels = find_levels(df, column) if levels is None else list(levels)
+    levels = find_levels(df, column, max_levels) if levels is None else list(levels)
     rows = df.dropna(subset=index).where(F.col(column).isin(levels))
 
     def cell(inside: Column) -> Column:

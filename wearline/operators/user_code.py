@@ -2,11 +2,14 @@
 
 Data crosses to Python in Arrow batches. A function that needs a group in one piece cannot cope
 with a hot group, so each group operator takes an optional second function that says how results for
-pieces fit together. Without one, a group too large for a single task is refused up front.
+pieces fit together. Without one, every group is handed over whole, with a warning if one is large.
+``apply_batches`` hands a group over bit by bit instead, and so takes any size in constant memory.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from itertools import pairwise
+import logging
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -16,14 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from wearline.errors import TooLargeError
 from wearline.operators.blocks import BLOCK, Blocks
 from wearline.operators.ranking import number_rows
 from wearline.operators.skew import row_hash
 from wearline.operators.sort_keys import Order, sort_keys
 from wearline.session import materialize
 
-MAX_GROUP_ROWS = 5_000_000
+log = logging.getLogger(__name__)
+
+LARGE_GROUP_ROWS = 5_000_000
 
 # Rows may be returned as a frame or, which is cheaper, as columns by name.
 FrameFunction = Callable[[pd.DataFrame], pd.DataFrame | Mapping[str, Sequence]]
@@ -49,7 +53,7 @@ def reduce_groups(
     function: Callable[[pd.DataFrame], object],
     result: str,
     condense: FrameFunction | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    warn_above_rows: int = LARGE_GROUP_ROWS,
 ) -> DataFrame:
     """Reduce each group's columns to one value, declared in DDL as in ``"peak double"``.
 
@@ -58,7 +62,7 @@ def reduce_groups(
     """
     rows, order = df.select(*keys, *columns, row_hash(df).alias("_spread")), ["_spread"]
     if condense is None:
-        _refuse_large_groups(df, keys, max_group_rows)
+        _warn_of_large_groups(df, keys, warn_above_rows)
     elif (blocks := Blocks.of(rows, keys, order)).has_cuts:
         few = _per_block(blocks.cut_groups(), columns, condense, df.select(*columns).schema)
         rows = rows.where(~blocks.in_cut_group).unionByName(few, allowMissingColumns=True)
@@ -77,7 +81,7 @@ def apply_groups(
     function: FrameFunction,
     result: str,
     stitch: Stitch | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    warn_above_rows: int = LARGE_GROUP_ROWS,
 ) -> DataFrame:
     """Turn each group's rows, sorted by ``order``, into any number of rows declared in DDL.
 
@@ -88,7 +92,7 @@ def apply_groups(
     row that replaces both, or ``None`` to keep both.
     """
     if stitch is None:
-        _refuse_large_groups(df, keys, max_group_rows)
+        _warn_of_large_groups(df, keys, warn_above_rows)
     blocks = Blocks.of(df, keys, order) if stitch else Blocks.whole(df, keys, order)
     schema = StructType.fromDDL(result)
     pieces = _per_block(blocks, df.columns, function, schema)
@@ -103,6 +107,42 @@ def apply_groups(
     return whole.select(*output).union(renumbered.select(*output))
 
 
+def apply_batches(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    function: Callable[[Iterator[pd.DataFrame]], Iterable[pd.DataFrame | Mapping[str, Sequence]]],
+    result: str,
+) -> DataFrame:
+    """Hand each group, sorted by ``order``, to a function as an iterator of small frames.
+
+    The function yields any number of rows declared in DDL; the output has the keys before them.
+    """
+    declared = StructType.fromDDL(result)
+    fields, columns = list(to_arrow_type(declared)), df.columns
+
+    def numbered_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        group = 0
+        for batch in batches:
+            starts = batch["_offset"].to_numpy() == 0
+            for start, stop in pairwise(sorted({0, *np.flatnonzero(starts), len(batch)})):
+                group += starts[start]
+                yield group, batch[start:stop]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, numbered in groupby(numbered_parts(batches), itemgetter(0)):
+            parts = map(itemgetter(1), numbered)
+            first = next(parts)
+            frames = (part.select(columns).to_pandas() for part in chain([first], parts))
+            for rows in function(frames):
+                values = [pa.array(rows[f.name], f.type, from_pandas=True) for f in fields]
+                labels = [first[key].take(np.zeros(len(values[0]), int)) for key in keys]
+                yield pa.record_batch(labels + values, [*keys, *declared.names])
+
+    schema = StructType([df.schema[key] for key in keys] + declared.fields).toNullable()
+    return Blocks.whole(df, keys, order).in_order().mapInArrow(run, schema)
+
+
 def _stitch_pieces(
     pieces: DataFrame, keys: Sequence[str], names: list[str], stitch: Stitch
 ) -> DataFrame:
@@ -154,10 +194,11 @@ def _per_block(
     return needed.map_sorted(run, StructType(schema.fields + result.fields).toNullable())
 
 
-def _refuse_large_groups(df: DataFrame, keys: Sequence[str], max_rows: int) -> None:
+def _warn_of_large_groups(df: DataFrame, keys: Sequence[str], large_rows: int) -> None:
     largest = df.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0]
-    if largest and largest > max_rows:
-        raise TooLargeError(
-            f"A group has {largest} rows, more than the {max_rows} that one task may get; "
-            "say how its pieces combine, or raise max_group_rows"
+    if largest and largest > large_rows:
+        log.warning(
+            "One task will hold a group of %d rows in memory; say how its pieces combine, "
+            "or use apply_batches",
+            largest,
         )

@@ -5,10 +5,11 @@ from datetime import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.errors import check_choice
 from wearline.functions.missing import nan_to_null
 from wearline.operators import filters, projections, sets
-from wearline.plans.trips import ARRIVAL_ORDER, SAME_TRIP, TEMPERATURE_ERROR, surviving_trips
-from wearline.session import work_folder
+from wearline.plans.trips import ARRIVAL_ORDER, SAME_TRIP, TEMPERATURE_ERROR
+from wearline.session import materialize, work_folder
 from wearline.sources.files import read_table, write_parquet
 
 
@@ -111,13 +112,12 @@ def deduplicate(
     spark: SparkSession, folder: str, out: str | None = None, keep: str = "first"
 ) -> DataFrame:
     """Mark trips that were sent more than once, and write the survivors to ``unique_trips``."""
+    check_choice("keep", keep, ("first", "last", "none"))
     trips = read_table(spark, folder, "trips")
-    write_parquet(
-        surviving_trips(trips, keep), f"{out or work_folder(spark, 'unique')}/unique_trips"
-    )
-    return sets.mark_duplicates(trips, SAME_TRIP, ARRIVAL_ORDER).select(
-        "trip_id", "copies", "keep_first", "keep_last", "keep_none"
-    )
+    marked = materialize(sets.mark_duplicates(trips, SAME_TRIP, ARRIVAL_ORDER))
+    survivors = marked.where(f"keep_{keep}").select(trips.columns)
+    write_parquet(survivors, f"{out or work_folder(spark, 'unique')}/unique_trips")
+    return marked.select("trip_id", "copies", "keep_first", "keep_last", "keep_none")
 
 
 DEDUPLICATE_SQL = """

@@ -1,31 +1,43 @@
 """Flattening, pivoting, encoding and binning."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField
+from pyspark.sql.types import ArrayType, DataType
 
+from wearline.errors import TooLargeError
 from wearline.functions.arrays import first_number
-from wearline.functions.missing import named
 from wearline.operators import binning, categories, nested, projections, reshape
+from wearline.plans.fleet import FleetSources
 from wearline.plans.trips import ROADS
 from wearline.session import materialize, work_folder
 from wearline.sources.files import read_table, write_parquet
 
+log = logging.getLogger(__name__)
 
-def flatten_documents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write the damage documents as a flat table of dotted columns, and list its filled cells."""
-    documents = read_table(spark, folder, "component_damages").drop("created_at", "updated_at")
-    wide = projections.drop_by_suffix(nested.flatten(documents), ["lower_damage", "upper_damage"])
-    write_parquet(wide, f"{out or work_folder(spark, 'flat')}/flat_documents")
 
-    def cell(column: StructField) -> Column:
-        value = named(column.name)
-        entries = F.array_size(value) if isinstance(column.dataType, ArrayType) else F.lit(None)
-        described = F.struct(F.lit(column.name).alias("column_path"), entries.alias("entries"))
-        return F.when(value.isNotNull(), described)
+def flatten_documents(
+    spark: SparkSession, folder: str, out: str | None = None, max_keys: int = categories.MAX_LEVELS
+) -> DataFrame:
+    """Write the damage documents as a flat table of dotted columns, and list its filled cells.
 
-    cells = F.array_compact(F.array(*map(cell, wide.drop("_id").schema)))
-    return wide.select(F.col("_id").alias("damage_id"), F.inline(cells))
+    With more than ``max_keys`` damage types the table is left out, with a warning; the list is not.
+    """
+    documents = read_table(spark, folder, "component_damages").drop("created_at", "updated_at")
+    try:
+        wide = nested.flatten(documents, max_keys=max_keys)
+    except TooLargeError as error:
+        log.warning("The flat table is not written; raise max_keys to get it: %s", error)
+    else:
+        without_bounds = projections.drop_by_suffix(wide, ["lower_damage", "upper_damage"])
+        write_parquet(without_bounds, f"{out or work_folder(spark, 'flat')}/flat_documents")
+
+    def entries(value: Column, data_type: DataType) -> Column:
+        return F.array_size(value) if isinstance(data_type, ArrayType) else F.lit(None).cast("int")
+
+    cells = nested.leaf_cells(FleetSources.in_folder(folder).load(spark).documents, "_id", entries)
+    return cells.toDF("damage_id", "column_path", "entries")
 
 
 FLATTEN_DOCUMENTS_SQL = """
