@@ -4,13 +4,14 @@ import json
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, load_rows, plan_of, table
-from wearline import cli
+from wearline import cli, session
 from wearline.errors import TableExistsError
 from wearline.plans.fleet import FleetSources
 from wearline.plans.selection import due_series
@@ -53,12 +54,29 @@ def test_failed_refused_and_repeated_writes_change_nothing(spark, stored):
     assert_same_rows(stored.read(), [(1, 2)])
 
 
+def test_a_source_is_taken_in_once_and_changes_write_only_themselves(spark, stored):
+    source = [(k, 0) for k in (1, 1, 2, 3, 4, None)]
+    stored.take_in(table(spark, PAIRS, source))
+    stored.replace_groups(table(spark, PAIRS, [(1, 1), (2, 1), (2, 2)]), ["k"])
+    stored.replace_groups(table(spark, PAIRS, [(2, 3)]), ["k"])
+    stored.take_in(table(spark, PAIRS, [*source, (1, 0)]))
+    expected = [(1, 1), (1, 0), (2, 3), (3, 0), (4, 0)]
+    assert_same_rows(stored.read(), [*expected, (None, 0)])
+    assert (spark.read.parquet(f"{stored.path}/0*").count(), stored.superseded()) == (11, [])
+
+    stored.replace_groups(table(spark, PAIRS, [(None, 4)]), ["k"])
+    assert len(stored.superseded()) == 3
+    assert_same_rows(stored.take_in(table(spark, PAIRS, source)).read(), [*expected, (None, 4)])
+
+
 def test_a_keyed_table_keeps_the_latest_versions_through_compaction(spark, stored):
     keyed = KeyedTable(stored, ["k"], ["v"], compact_after=2)
-    for rows in ([(1, 5), (2, 5)], [(1, 6)], [(2, 4), (3, 1)]):
+    sizes = []
+    for rows in ([(1, 5), (2, 5)], [(1, 6)], [(2, 4), (3, 1)], [(3, 0)]):
         keyed.upsert(table(spark, PAIRS, rows))
+        sizes.append(stored.row_count())
     assert_same_rows(keyed.read(), [(1, 6), (2, 5), (3, 1)])
-    assert stored.read().count() == 4
+    assert sizes == [2, 3, 3, 4]
 
 
 def test_csv_keeps_every_awkward_text(spark, tmp_path):
@@ -131,6 +149,16 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_cleaning_up_removes_only_intermediate_results(spark, monkeypatch):
+    monkeypatch.setattr(session, "_intermediates", [])
+    kept = StoredTable(spark, session.work_folder(spark, "own"), "id long")
+    step = materialize(spark.range(3, numPartitions=1))
+    kept.append(step)
+    session.remove_intermediates(spark)
+    assert not Path(urlparse(step.inputFiles()[0]).path).parent.exists()
+    assert kept.row_count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

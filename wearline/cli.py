@@ -4,16 +4,18 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from wearline.queries import catalog
-from wearline.session import get_session
+from wearline.queries import Query, catalog
+from wearline.session import get_session, remove_intermediates
 from wearline.sources.files import write_parquet
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    parser, queries = _parser(), catalog()
+def main(
+    arguments: Sequence[str] | None = None, queries: Mapping[str, Query] | None = None
+) -> None:
+    """Run the command line, by default over the fleet's jobs."""
+    parser, queries = _parser(), queries or catalog()
     given = parser.parse_args(arguments)
     if given.command == "list":
         purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in queries.items()}
@@ -34,6 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         write_parquet(result, given.result)
     else:
         result.show()
+    if given.clean_up:
+        remove_intermediates(result.sparkSession)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name and describe every job")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("name")
-    run.add_argument("tables", help="the folder of the fleet's Parquet tables")
+    run.add_argument("tables", help="the folder of the Parquet tables")
     run.add_argument(
         "options",
         nargs="*",
@@ -51,6 +55,9 @@ def _parser() -> argparse.ArgumentParser:
         help="the job's own options, such as out=FOLDER, user_id=7 or strict=true",
     )
     run.add_argument("--result", help="a new folder for the result; by default its start is shown")
+    run.add_argument(
+        "--clean-up", action="store_true", help="delete the run's intermediate results at its end"
+    )
     return parser
 
 

@@ -11,6 +11,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,12 +22,19 @@ def catalog() -> dict[str, Query]:
     """Every query by name."""
     found = {}
     for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
-        for name, member in vars(importlib.import_module(entry.name)).items():
-            if inspect.isfunction(member) and member.__module__ == entry.name and name[0] != "_":
-                found[name] = member
+        found |= queries_of(importlib.import_module(entry.name))
     return found
 
 
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 def equivalent_sql(query: Query) -> str | None:
     """The DuckDB SQL that states a query's result, if it has one."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

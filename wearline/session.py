@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_intermediates: list[str] = []
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,11 +53,27 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate result, which ``remove_intermediates`` will know of."""
+    _intermediates.append(path := work_folder(spark, "step"))
+    return path
+
+
+def remove_intermediates(spark: SparkSession) -> None:
+    """Delete the intermediate results that this process has written, and nothing else.
+
+    Call it once the results of a job are stored: DataFrames made before may read these folders.
+    """
+    while _intermediates:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, a Parquet table can be counted from its footers and read column by column.
     """
-    path = work_folder(df.sparkSession, "step")
+    path = intermediate_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
