@@ -5,8 +5,9 @@ from math import inf, nan
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, settings, table, write_tables
 from wearline.errors import TooLargeError
 from wearline.operators import (
     binning,
@@ -17,6 +18,7 @@ from wearline.operators import (
     tabulate,
     user_code,
 )
+from wearline.queries.reshaping import flatten_documents
 
 
 @pytest.fixture(scope="module")
@@ -131,11 +133,58 @@ def test_any_group_function_gets_whole_groups(sales):
     assert_same_rows(dear, [("a", 1, 3.0), ("a", 2, 8.0), (None, 1, 5.0)])
 
 
-def test_a_group_too_large_for_one_task_is_refused(sales):
-    with pytest.raises(TooLargeError, match="3 rows"):
-        user_code.reduce_groups(sales, ["shop"], ["price"], len, "n long", max_group_rows=2)
-    with pytest.raises(TooLargeError, match="3 rows"):
-        user_code.apply_groups(sales, ["shop"], ["price"], dict, "price double", max_group_rows=2)
+def test_a_large_group_runs_whole_with_a_warning(sales, caplog):
+    sizes = user_code.reduce_groups(sales, ["shop"], ["price"], len, "n long", warn_above_rows=2)
+    assert_same_rows(sizes, [("a", 3), ("b", 1), (None, 1)])
+    rows = user_code.apply_groups(sales, ["shop"], ["item"], dict, "item string", warn_above_rows=2)
+    assert (rows.count(), caplog.text.count("a group of 3 rows")) == (5, 2)
+
+
+def test_a_group_of_any_size_comes_in_small_sorted_frames(spark):
+    def summary(frames):
+        lengths, first, last = zip(*[(len(f), f.id.iloc[0], f.id.iloc[-1]) for f in frames])
+        yield {"n": [sum(lengths)], "small": [max(lengths) <= 50], "span": [last[-1] - first[0]]}
+
+    rows = spark.range(900).selectExpr("id", "nullif(least(id % 3, 1), 0) AS k")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        result = user_code.apply_batches(
+            rows, ["k"], ["id"], summary, "n int, small boolean, span int"
+        )
+        assert_same_rows(result, [(None, 300, True, 897), (1, 600, True, 898)])
+
+
+def test_documents_with_more_keys_than_columns_still_give_all_cells(spark, tmp_path, caplog):
+    curves = {str(key): {"damage": [0.5], "lower_damage": [0.4]} for key in range(10_001)}
+    folder = write_tables(tmp_path, component_damages=[{"_id": "d", "damages": curves}])
+    expected = [("d", f"damages.{key}.damage", 1) for key in curves]
+    assert_same_rows(flatten_documents(spark, folder), expected)
+    assert "max_keys" in caplog.text
+
+
+def test_bin_counts_agree_with_pandas(spark):
+    values = pd.Series([0, 1, 2, 2, 2, 5, 9, 10, nan])
+    rows = table(spark, "a double, b double", zip(values, values))
+    counted = binning.bin_counts(rows, [], {"a": 5, "b": [1, 2, 4, 9]})
+    expected = [
+        (name, number, count, 9, count / 9)
+        for name, bins in (("a", 5), ("b", [1, 2, 4, 9]))
+        for number, count in enumerate(values.value_counts(bins=bins, sort=False))
+    ]
+    assert_same_rows(counted, expected)
+
+
+def test_tables_side_by_side(spark):
+    tables = {
+        "a": table(spark, "k int, v int", [(1, None), (2, 20), (None, 30)]),
+        "b": table(spark, "v string, k long, w int", [("x", 1, 7), ("y", None, 8), ("z", 3, 9)]),
+    }
+    outer = reshape.side_by_side(tables, ["k"], "sides")
+    assert outer.columns == ["k", "a_v", "b_v", "w", "sides"]
+    both = [(1, None, "x", 7, ["a", "b"]), (None, 30, "y", 8, ["a", "b"])]
+    assert_same_rows(outer, [*both, (2, 20, None, None, ["a"]), (3, None, "z", 9, ["b"])])
+    assert_same_rows(reshape.side_by_side(tables, ["k"], "sides", "inner"), both)
+    with pytest.raises(PySparkException, match="more than once"):
+        reshape.side_by_side({"a": tables["a"].union(tables["a"])}, ["k"], "sides").collect()
 
 
 def test_runs_are_stitched_across_many_pieces(spark, either_way):

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, settings
-from wearline.functions.periods import Every
+from tests.support import assert_same_rows, settings, table
+from wearline.functions.periods import Anchored, Every
 from wearline.operators import ranking, resample, running
 from wearline.operators.expanding import expanding
 from wearline.operators.exponential import Fading, exponentially_weighted
@@ -17,6 +17,7 @@ from wearline.operators.quantiles import INTERPOLATIONS, Quantile
 from wearline.operators.rolling import Rows, rolling, rolling_time, triangular
 from wearline.operators.running import Fill
 from wearline.operators.sort_keys import SortKey, descending
+from wearline.operators.time_windows import describe_recent
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +67,45 @@ def test_rolling_with_partial_and_centred_windows(rows, frame, either_way):
     assert_same_rows(rolling(rows, ["key"], ["n"], statistics), expected)
 
 
+def test_missing_values_keep_their_place_in_a_users_window(spark):
+    rows = table(spark, "n int, x int", [(1, 1), (2, None), (3, 3), (4, None)])
+    seen = rolling(rows, [], ["n"], {"seen": Rows(3, min_values=2).apply(repr, "x", "string")})
+    assert_same_rows(seen.select("n", "seen").dropna(), [(3, "[1, None, 3]")])
+
+
+@pytest.mark.parametrize("closed", ["right", "left"])
+def test_spread_shape_and_quantiles_over_a_stretch_of_time(rows, frame, either_way, closed):
+    wanted = {name: name for name in ("sum", "min", "var", "skew", "kurt", "cov")}
+    wanted |= {"median": Quantile(0.5), "high": Quantile(0.8, "nearest")}
+    at = F.expr("TIMESTAMP_NTZ '1969-12-31 23:58' + make_dt_interval(0, 0, 0, n)")
+    timed, length = rows.withColumn("at", at), timedelta(seconds=90)
+    result = describe_recent(timed, ["key"], "at", ["n"], "x", length, wanted, "y", closed)
+
+    def described(row) -> tuple:
+        recent = frame[(frame.key == row.key) & frame.n.between(row.n - 90, row.n, closed)]
+        x, pairs = recent.x.dropna(), recent.dropna()
+        covariance = pairs.x.cov(pairs.y) if len(pairs) > 1 else nan
+        figures = x.sum(min_count=1), x.min(), x.var(), x.skew(), x.kurt(), covariance
+        return row.n, *figures, x.median(), x.quantile(0.8, "nearest")
+
+    expected = pd.DataFrame(map(described, frame.itertuples()), columns=["n", *wanted])
+    assert_same_rows(result.select("n", *wanted), expected)
+
+
+def test_upsampling_from_the_first_midnight_with_a_limit(spark, either_way):
+    hours = [5, 21, 28, 90, 91, 140]
+    series = pd.Series(np.arange(6.0), pd.Timestamp("2024-03-30") + pd.to_timedelta(hours, "h"))
+    rows = table(spark, "k int, at timestamp_ntz, x double", [(1, *e) for e in series.items()])
+    anchored = rows.join(resample.first_midnights(rows, ["k"], "at"), "k")
+    period, methods = Anchored(timedelta(hours=7), "origin"), ["exact", "pad", "backfill"]
+    result = resample.upsample(anchored, ["k", "origin"], "at", ["x"], "x", period, "", methods, 2)
+    grid = series.resample("7h")
+    expected = pd.concat([grid.asfreq(), grid.ffill(2), grid.bfill(2)], axis=1, keys=methods)
+    assert_same_rows(
+        result.select(F.col("grid_at").cast("string"), *methods), expected.rename(str).reset_index()
+    )
+
+
 def test_triangular_weights():
     assert triangular(5) == pytest.approx([1 / 3, 2 / 3, 1, 2 / 3, 1 / 3])
     assert triangular(4) == pytest.approx([0.25, 0.75, 0.75, 0.25])

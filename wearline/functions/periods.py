@@ -12,7 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wearline.functions.missing import ColumnOrName, as_column
-from wearline.functions.times import epoch_micros, from_epoch_micros, micros, midnight, time_literal
+from wearline.functions.times import (
+    epoch_micros,
+    from_epoch_micros,
+    micros,
+    micros_between,
+    midnight,
+    time_literal,
+)
 
 
 class Period(ABC):
@@ -54,6 +61,20 @@ class Every(Period):
         return from_epoch_micros(number * micros(self.length) + micros(self.offset))
 
 
+@dataclass(frozen=True)
+class Anchored(Period):
+    """Periods of a fixed length, counted from the time in each row's column ``origin``."""
+
+    length: timedelta
+    origin: str
+
+    def number(self, time: ColumnOrName) -> Column:
+        return Every(self.length).number(from_epoch_micros(micros_between(self.origin, time)))
+
+    def start(self, number: Column) -> Column:
+        return from_epoch_micros(number * micros(self.length) + epoch_micros(self.origin))
+
+
 @dataclass(frozen=True)
 class Months(Period):
     """Periods of whole months, one of which starts in ``first_month`` of 1970."""

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.missing import ColumnOrName, as_column, finite, nan_to_null
+from wearline.functions.missing import ColumnOrName, as_column, finite, nan_to_null, or_else
 from wearline.operators.quantiles import Quantile, quantiles
 
 
@@ -80,6 +80,40 @@ def bin_by_quantile(df: DataFrame, column: str, bins: int) -> DataFrame:
     )
 
 
+def bin_counts(
+    df: DataFrame, keys: Sequence[str], bins: Mapping[str, Sequence[float] | int]
+) -> DataFrame:
+    """Count each group's values per ``column`` and ``bin_no``, empty bins included, in one shuffle.
+
+    A column's bins are given as edges, or as a number of equally wide ones over its whole range.
+    They include their upper edge, and the first also its lower one. ``row_count`` comes with all
+    ``group_rows``, binned or not, and its ``share`` of them.
+    """
+
+    def placed(name: str, given: Sequence[float] | int) -> Column:
+        if isinstance(given, int):
+            count, number = given, equal_width_bin(name, value_range(df, name), given)
+        else:
+            count, number = len(given) - 1, bin_number(name, given, include_outer=True)
+        fields = {"column": F.lit(name), "_bins": F.lit(count), "_bin": or_else(number, -1)}
+        return F.struct(*[value.alias(field) for field, value in fields.items()])
+
+    rows = or_else(F.try_element_at("_counts", "bin_no"), 0)
+    return (
+        df.select(*keys, F.inline(F.array(*[placed(*entry) for entry in bins.items()])))
+        .groupBy(*keys, "column", "_bins", "_bin")
+        .agg(F.count("*").alias("_rows"))
+        .groupBy(*keys, "column", "_bins")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("_bin", "_rows"))).alias("_counts"),
+            F.sum("_rows").alias("group_rows"),
+        )
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.col("_bins") - 1)))
+        .withColumns({"row_count": rows, "share": rows / F.col("group_rows")})
+        .select(*keys, "column", "bin_no", "row_count", "group_rows", "share")
+    )
+
+
 def histogram(
     df: DataFrame,
     column: str,

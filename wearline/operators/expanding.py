@@ -1,6 +1,6 @@
 """Statistics over all of a group's rows up to each row."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,23 @@ def expanding(
     """
     value = present(df, column).cast("double")
     partner = present(df, other or column).cast("double")
-    blocks = Blocks.of(df, keys, order).with_columns({"_value": value, "_other": partner})
+    inputs = {"_value": value, "_other": partner, "_sign": F.lit(1)}
+    blocks = Blocks.of(df, keys, order).with_columns(inputs)
+    found, results = summarise(blocks, _with_power_sums, statistics, min_values)
+    return found.result(df, results)
+
+
+def summarise(
+    blocks: Blocks,
+    with_sums: Callable[[Blocks], Blocks],
+    statistics: Mapping[str, str | Quantile],
+    min_values: int,
+) -> tuple[Blocks, dict[str, Column]]:
+    """The blocks with working columns, and each statistic as an expression over those.
+
+    Quantiles cover every ``_value`` so far, where a ``_sign`` of -1 takes one back. The other
+    statistics come from the counts and sums of powers that ``with_sums`` adds.
+    """
     wanted = {name: q for name, q in statistics.items() if isinstance(q, Quantile)}
     if wanted:
         blocks = with_earlier_values(blocks, wanted)
@@ -41,7 +57,7 @@ def expanding(
     # Python sees every column it is handed, so the sums are reduced to their results first.
     plain = {name: _from_sums(what) for name, what in statistics.items() if name not in wanted}
     counts = {"_n": "_n", "_pairs": "_pairs"}
-    found = blocks.with_rows(_with_power_sums(blocks).result(blocks.rows, counts | plain))
+    found = blocks.with_rows(with_sums(blocks).result(blocks.rows, counts | plain))
     if wanted:
         found = with_running_quantiles(found, wanted)
 
@@ -49,7 +65,7 @@ def expanding(
         seen = F.col("_pairs" if statistic in ("cov", "corr") else "_n")
         return F.when(seen >= (0 if statistic == "count" else min_values), F.col(name))
 
-    return found.result(df, {name: with_enough(name, what) for name, what in statistics.items()})
+    return found, {name: with_enough(name, what) for name, what in statistics.items()}
 
 
 def _with_power_sums(blocks: Blocks) -> Blocks:

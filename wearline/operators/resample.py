@@ -9,12 +9,21 @@ from wearline.errors import check_choice
 from wearline.functions.missing import present
 from wearline.functions.numeric import between_points
 from wearline.functions.periods import Period
-from wearline.functions.times import epoch_micros
+from wearline.functions.times import epoch_micros, midnight
 from wearline.operators import aggregates
 from wearline.operators.blocks import BLOCK, Blocks
 from wearline.operators.sort_keys import Order
 
 
+def first_midnights(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Each group's ``origin``: the midnight that opens its first day.
+
+    To start every group's periods there, join this to the rows, count ``origin`` among the keys and
+    resample by ``Anchored(length, "origin")``.
+    """
+    return df.groupBy(*keys).agg(midnight(F.min(time)).alias("origin"))
+
+
 def downsample(
     df: DataFrame,
     keys: Sequence[str],
@@ -64,13 +73,16 @@ def upsample(
     column: str,
     period: Period,
     prefix: str = "",
+    methods: Sequence[str] = ("pad", "backfill", "nearest", "linear"),
+    limit: int | None = None,
 ) -> DataFrame:
     """Estimate a column at the start of every period from a group's first value to its last.
 
-    Gives ``grid_at`` and the value by ``pad`` (the latest at or before), ``backfill`` (the earliest
-    at or after), ``nearest`` (the later on ties) and ``linear`` interpolation. Of values with the
-    same time, the last in ``tie_break`` order counts. Each value brings forth the grid points
-    since the one before it, so no grid has to be joined.
+    Gives ``grid_at`` and the value by each method: ``exact`` (read at that very time), ``pad`` (the
+    latest at or before), ``backfill`` (the earliest at or after), ``nearest`` (the later on ties)
+    or ``linear`` interpolation. Padding, backfilling and the nearest value reach over at most
+    ``limit`` grid points. Of values with the same time, the last in ``tie_break`` order counts.
+    Each value brings forth the grid points since the one before it, so no grid has to be joined.
     """
     blocks = Blocks.of(df.where(present(df, column).isNotNull()).dropna(subset=time), keys, [time])
     distinct = blocks.rows.groupBy(*keys, BLOCK, time).agg(
@@ -91,10 +103,18 @@ def upsample(
     at, since, until = (epoch_micros(name) for name in ("grid_at", "_since", time))
     prior, value = F.col("_prior"), F.col("_value")
     exact = F.when(at == until, value)
+    pad, backfill = prior, value
+    if limit is not None:
+        just_before = period.number(F.col(time) - F.expr("INTERVAL 1 MICROSECOND"))
+        pad = F.when(F.col("_number") - first < limit, prior)
+        backfill = F.when(just_before - F.col("_number") < limit, value)
     estimates = {
-        "pad": exact.otherwise(prior),
-        "backfill": value,
-        "nearest": F.when(at - since < until - at, prior).otherwise(value),
+        "exact": exact,
+        "pad": exact.otherwise(pad),
+        "backfill": backfill,
+        "nearest": F.when(at - since < until - at, pad).otherwise(backfill),
         "linear": exact.otherwise(between_points(at, since, prior, until, value)),
     }
-    return grid.select(*keys, "grid_at", *[v.alias(prefix + n) for n, v in estimates.items()])
+    for method in methods:
+        check_choice("method", method, estimates)
+    return grid.select(*keys, "grid_at", *[estimates[m].alias(prefix + m) for m in methods])

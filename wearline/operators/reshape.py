@@ -1,13 +1,15 @@
 """Moving between wide and long layouts, and stacking tables."""
 
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.missing import present
+from wearline.errors import check_choice
+from wearline.functions.missing import named, present
 from wearline.operators.filters import Split
 
 
@@ -92,3 +94,32 @@ def concat(tables: Mapping[str, DataFrame], tag: str, shared_only: bool = False)
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         [tagged(name, table) for name, table in tables.items()],
     )
+
+
+def side_by_side(
+    tables: Mapping[str, DataFrame], on: Sequence[str], tag: str, how: str = "outer"
+) -> DataFrame:
+    """Line up any number of tables on keys, in one shuffle. Null keys match each other.
+
+    ``outer`` keeps every key, with nulls for the tables that lack it, and ``inner`` only the keys
+    that all have. ``tag`` lists the names of the tables that have the key. A column name that
+    occurs in several tables is prefixed with theirs. A key that a table repeats fails the job.
+    """
+    check_choice("how", how, ("outer", "inner"))
+    own = {name: table.drop(*on).columns for name, table in tables.items()}
+    uses = Counter(column for columns in own.values() for column in columns)
+    labels = {
+        name: {column: column if uses[column] == 1 else f"{name}_{column}" for column in columns}
+        for name, columns in own.items()
+    }
+    stacked = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        [t.withColumnsRenamed(labels[n]).withColumn(tag, F.lit(n)) for n, t in tables.items()],
+    )
+    repeated = F.raise_error(F.lit(f"A table holds a key of {list(on)} more than once"))
+    names = F.sort_array(F.collect_set(tag))
+    lined_up = stacked.groupBy(*on).agg(
+        *[F.first(named(c), ignorenulls=True).alias(c) for n in tables for c in labels[n].values()],
+        F.when(F.array_size(names) < F.count("*"), repeated).otherwise(names).alias(tag),
+    )
+    return lined_up if how == "outer" else lined_up.where(F.array_size(tag) == len(tables))

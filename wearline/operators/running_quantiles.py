@@ -4,6 +4,8 @@ No fixed-size summary can stand in for the earlier blocks of a cut group. But ``
 a quantile by at most ``m`` places, so a block needs to see only the earlier values near the
 quantile. The values are cut into bands. Each block gets the bands near the quantile in full and
 every other band as one stand-in value that carries the band's weight.
+
+A row whose ``_sign`` is -1 takes an earlier value back, which moves a quantile no further.
 """
 
 from collections.abc import Mapping
@@ -43,7 +45,7 @@ def with_running_quantiles(blocks: Blocks, wanted: Mapping[str, Quantile]) -> Bl
     weighted = blocks.with_columns(
         {
             "_value": F.expr(f"coalesce({EARLIER}.value, _value, 0)"),
-            "_weight": F.expr(f"ifnull({EARLIER}.weight, int(_value IS NOT NULL))"),
+            "_weight": F.expr(f"ifnull({EARLIER}.weight, nvl2(_value, _sign, 0))"),
         }
     )
     ratios = [quantile.ratio for quantile in wanted.values()]
@@ -108,11 +110,11 @@ def _smallest(
 def _earlier_values(source: Blocks, fractions: list[float]) -> DataFrame:
     """Per block of a cut group, weighted values that stand for all its earlier blocks."""
     keys = list(source.keys)
-    timed = source.cut_groups().rows.select(*keys, F.col(BLOCK).alias("_from"), "_value")
+    timed = source.cut_groups().rows.select(*keys, F.col(BLOCK).alias("_from"), "_value", "_sign")
     counted = materialize(
         Blocks.of(timed, keys, ["_value"])
         .rows.groupBy(*keys, "_from", F.col(BLOCK).alias("_band"), "_value")
-        .agg(F.count("_value").alias("_weight"))
+        .agg(F.expr("sum(nvl2(_value, _sign, 0)) AS _weight"), F.count("_value").alias("_size"))
     )
     bands = materialize(_earlier_bands(source, counted, fractions))
 
@@ -132,17 +134,18 @@ def _earlier_bands(source: Blocks, counted: DataFrame, fractions: list[float]) -
     """Per block and band: the weight of its earlier values, one of them, and if they matter."""
     keys = list(source.keys)
     cells = counted.groupBy(*keys, "_from", "_band").agg(
-        F.sum("_weight").alias("_weight"), F.min("_value").alias("_value")
+        *[F.sum(name).alias(name) for name in ("_weight", "_size")], F.min("_value").alias("_value")
     )
     # One row per block, and one per cut group: both are bounded by MAX_BLOCKS.
-    sizes = cells.groupBy(*keys, F.col("_from").alias(BLOCK)).agg(F.sum("_weight").alias("_size"))
+    sizes = cells.groupBy(*keys, F.col("_from").alias(BLOCK)).agg(F.sum("_size").alias("_size"))
     spans = sizes.groupBy(F.struct(*keys).alias("_group")).agg(
         F.min(BLOCK).alias("_first"), F.max(BLOCK).alias("_last")
     )
 
     along_blocks = Window.partitionBy(*keys, "_band").orderBy("_from")
     held = (
-        cells.withColumn("_group", F.struct(*keys))
+        cells.drop("_size")
+        .withColumn("_group", F.struct(*keys))
         .join(F.broadcast(spans), "_group")
         .withColumns(
             {

@@ -8,15 +8,17 @@ from wearline.functions.missing import is_finite, or_else
 from wearline.functions.numeric import holds
 from wearline.functions.text import matches
 from wearline.operators.filters import names_that_hold
+from wearline.operators.rules import Rules, violations
 from wearline.plans.fleet import Fleet
 from wearline.plans.series import curve_of, distinct_types
 from wearline.schemas import SERIES_KEY
 
 
-def check_series(fleet: Fleet, damage_types: DataFrame) -> DataFrame:
+def check_series(fleet: Fleet, damage_types: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Each series with its lists and the ``reasons`` for rejecting it, none if it is valid.
 
-    A document that lists no damage type is checked once, as type 0.
+    A document that lists no damage type is checked once, as type 0. Further ``rules`` may be
+    declared for the returned columns; breaking one gives a reason such as ``mileages_length``.
     """
     fitted = fleet.fitted_components().select("component_type_vehicle_id", "vehicle_id")
     known = damage_types.select("damage_type_id", F.lit(True).alias("is_known"))
@@ -27,7 +29,10 @@ def check_series(fleet: Fleet, damage_types: DataFrame) -> DataFrame:
         .withColumn("damage", curve_of())
         .join(known, "damage_type_id", "left")
     )
-    reasons = names_that_hold(_faults())
+    declared = F.transform(
+        violations(series, rules or {}), lambda one: F.concat_ws("_", one.field_name, one.rule)
+    )
+    reasons = F.concat(names_that_hold(_faults()), declared)
     return series.select(*SERIES_KEY, "mileages", "damage", reasons.alias("reasons"))
 
 
