@@ -35,14 +35,16 @@ def two_languages(spark):
 def test_words_come_first_and_ngrams_stand_in(spark, two_languages):
     texts = ["ING", "jumping", "Rechnung!", "xüx", "the 1,übung-zeitung", "thing " * 200_000]
     found = identify_language(documents(spark, enumerate(texts)), two_languages)
-    assert [row.lang_pred for row in sorted(found.collect())] == ["bb", "aa", "bb", "bb", "bb", "aa"]
+    predicted = [row.lang_pred for row in sorted(found.collect())]
+    assert predicted == ["bb", "aa", "bb", "bb", "bb", "aa"]
 
 
 def test_texts_without_letters_are_undetermined(spark, two_languages):
     rows = [(1, None), (2, ""), (3, "12 + 3 ́"), (3, "12 + 3 ́"), (None, "...")]
     found = identify_language(with_clashes(documents(spark, rows)), two_languages)
     assert_same_rows(found, [(doc_id, "und", 0.0) for doc_id, _ in rows])
-    assert identify_language(documents(spark, [(1, "漢字")]), two_languages).first().lang_pred != "und"
+    unknown_script = identify_language(documents(spark, [(1, "漢字")]), two_languages)
+    assert unknown_script.first().lang_pred in two_languages.languages
 
 
 def test_ties_and_empty_tables(spark):

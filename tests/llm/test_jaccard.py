@@ -26,7 +26,7 @@ def brute_force(rows, percent, size):
         starts = range(max(len(words) - size + 1, bool(words)))
         sets.append({tuple(words[start : start + size]) for start in starts})
     links = [
-        [j for j, b in enumerate(sets) if i != j and a & b and 100 * len(a & b) >= percent * len(a | b)]
+        [j for j, b in enumerate(sets) if i != j and 100 * len(a & b) >= percent * len(a | b) > 0]
         for i, a in enumerate(sets)
     ]
     for i, (doc_id, _) in enumerate(rows):
@@ -116,5 +116,6 @@ def test_components_of_long_paths_and_stars(spark):
 def test_the_query_equals_its_sql(spark, typical):
     expected = run_corpus_sql(queries.NEAR_DUPLICATE_GROUPS_SQL, typical, "documents")
     found = queries.near_duplicate_groups(spark, typical).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)

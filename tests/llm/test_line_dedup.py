@@ -17,7 +17,8 @@ def is_within(one: str, other: str, edits: int) -> bool:
     if same is None:
         return True
     return any(
-        is_within(one[same + a :], other[same + b :], edits - 1) for a, b in ((1, 1), (1, 0), (0, 1))
+        is_within(one[same + skipped :], other[same + other_skipped :], edits - 1)
+        for skipped, other_skipped in ((1, 1), (1, 0), (0, 1))
     )
 
 

@@ -22,7 +22,7 @@ def skewed(spark):
     place = F.col("id") % 20
     source = F.when(place < 16, "hot").when(place == 19, "rare")
     text = F.when(place == 19, "x" * 19).otherwise("x" * 9)
-    return spark.range(20_000).select(F.col("id").alias("doc_id"), text.alias("text"), source.alias("source"))
+    return spark.range(20_000).select("id", text, source).toDF("doc_id", "text", "source")
 
 
 def test_rates_bring_each_source_to_its_share(spark):

@@ -52,7 +52,9 @@ def fewest_bins(lengths: tuple, rooms: tuple, capacity: int) -> int:
     return min(fewest_bins(tuple(others), tuple(sorted(c)), capacity) for c in choices)
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_pieces_hold_the_tokenizers_ids(spark, name, by_word):
     odd = "It's é ́x ΟΔΟΣ İ\x1c\x85 <|endoftext|>a 12,5 😀\r\n\tJ̌ 　 '"
     rows = [(1, None), (2, ""), (3, " \n"), (4, odd), (4, odd), (None, "no id"), (5, "a " * 49)]

@@ -19,7 +19,11 @@ from wearline.llm import queries
 from wearline.llm.secret_scan import CHARACTER_CLASSES, find_secrets, peak_entropy
 
 ASSIGNED = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-KINDS = [("assign", ASSIGNED, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+KINDS = [
+    ("assign", ASSIGNED, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 RANDOM_KEY = "q7Zr2LxV9mKc4TnB8wHy3GdP"
 
@@ -42,7 +46,7 @@ def found_in(spark, text, **options):
 
 def test_known_formats(spark, typical, tmp_path):
     rng = random.Random(0)
-    parts = ["token", "API_key", "PassWd", "ſecret", "=", ":", " ", '"', "'", "😀", "é", "\n", "AKIA"]
+    parts = ["token", "API_key", "PassWd", "ſecret", "AKIA", *"=: \"'😀é\n"]
     parts += ["ABCD1234", "0123456789ab", "c0ffee", "x", RANDOM_KEY]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 200))) for _ in range(300)]
     texts += [None, "", 'token=token = "abcdefgh"', "😀 secret=abcdef " * 20_000]
@@ -74,7 +78,8 @@ def test_sliding_entropy_equals_counting_each_window(spark, characters):
         windows = [Counter(text[i : i + width]) for i in range(len(text) - width + 1)]
         return max(sum(n / width * math.log2(width / n) for n in w.values()) for w in windows)
 
-    found = documents(spark, enumerate(texts)).select("doc_id", peak_entropy(F.col("text"), characters))
+    docs = documents(spark, enumerate(texts))
+    found = docs.select("doc_id", peak_entropy(F.col("text"), characters))
     assert_same_rows(found, enumerate(map(peak, texts)))
 
 

@@ -32,10 +32,10 @@ def brute_force(rows, width):
 def corpus(width):
     rng = random.Random(width)
     source, passage = prose(rng, 400, "abé€"), prose(rng, width // 3)
-    exact, short, twice, split = (prose(rng, width)[:n] for n in (width, width - 1, width + 9, width))
+    exact, short, twice, split = (prose(rng, width)[: width + more] for more in (0, -1, 9, 0))
     quotes = [source[start : start + rng.randint(0, 2 * width)] for start in range(0, 1500, 37)]
     texts = [
-        *[f"{prose(rng, rng.randint(0, 50))}{quote}{prose(rng, rng.randint(0, 9))}" for quote in quotes],
+        *[prose(rng, rng.randint(0, 50)) + part + prose(rng, rng.randint(0, 9)) for part in quotes],
         *[f"{prose(rng, rng.randint(0, 50))} {passage} {prose(rng, 50)}" for _ in range(150)],
         *[source, None, "", f"1{exact}2", f"3{exact}4", f"1{short}2", f"3{short}4", short],
         *[f"{twice}|{twice}", "z" * width, "y" * (width + 1), "xw" * 40_000, prose(rng, 30_000)],
@@ -67,7 +67,8 @@ def test_hot_seeds_change_nothing(spark, monkeypatch):
 
 def test_nothing_to_sort(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
-    assert_same_rows(remove_repeated_passages(documents(spark, [(1, "é")])), brute_force([(1, "é")], 200))
+    too_short = remove_repeated_passages(documents(spark, [(1, "é")]))
+    assert_same_rows(too_short, brute_force([(1, "é")], 200))
 
 
 def coded_run(strings):
@@ -80,7 +81,8 @@ def coded_run(strings):
 def test_merging_sorts_and_knows_each_common_prefix(runs):
     ordered = sorted(string for run in runs for string in run)
     prefixes = [len(os.path.commonprefix(pair)) for pair in zip([b"", *ordered], ordered)]
-    assert list(merge_runs([coded_run(run) for run in runs])) == list(zip(prefixes, ordered, ordered))
+    merged = merge_runs([coded_run(run) for run in runs])
+    assert list(merged) == list(zip(prefixes, ordered, ordered))
 
 
 def test_merging_does_not_compare_known_prefixes_again(monkeypatch):

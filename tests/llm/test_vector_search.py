@@ -108,7 +108,8 @@ def test_stored_bounds_avoid_most_distances():
 def test_recall_of_the_query(spark, data):
     folder = f"{data}/sf0.1"
     vectors = {row["vec_id"]: row["embedding"] for row in load_rows(folder, "embeddings")}
-    exact = table(spark, ANSWERS, brute_force(vectors, [i for i in vectors if i % 50 == 0], cosine, 5))
+    asked = [vec_id for vec_id in vectors if vec_id % 50 == 0]
+    exact = table(spark, ANSWERS, brute_force(vectors, asked, cosine, 5))
     found = queries.nearest_neighbours(spark, folder)
     assert found.dtypes == exact.dtypes
     assert recall(found, exact) >= 0.9

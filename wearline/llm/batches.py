@@ -17,7 +17,7 @@ HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """The words of several texts: text ``i`` is ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
+    """The words of texts: text ``i`` is ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
 
     vocabulary: np.ndarray
     codes: np.ndarray

@@ -8,7 +8,7 @@ from wearline.operators.skew import join_null_safe, lookup_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges given as two columns: each ``node`` with the smallest node it reaches, its ``root``.
+    """For edges in two columns: each ``node`` with its ``root``, the smallest node it reaches.
 
     Roots themselves have no row. Edges point from the larger node to the smaller. In each step a
     node keeps only its edge to its smallest neighbour and hands its other neighbours over to that
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = join_null_safe(ahead, smallest.toDF("node", "smallest"), ["node"], "inner")
 
         is_kept = F.col("root") == F.col("smallest")
-        one, other = F.when(is_kept, F.col("node")).otherwise(F.col("smallest")), F.ifnull("ahead", "root")
+        one = F.when(is_kept, F.col("node")).otherwise(F.col("smallest"))
+        other = F.ifnull("ahead", "root")
         moved = store(
             both.where(one != other)
             .groupBy(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))

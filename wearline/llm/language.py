@@ -33,7 +33,7 @@ _Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, the one with most words first, and the levels: words, then n-grams by length."""
+    """The languages, the one with most words first, and the levels: words, then 1-grams onward."""
 
     languages: list[str]
     levels: list[_Level]

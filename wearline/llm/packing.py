@@ -45,8 +45,8 @@ def pack(
     partition in which a piece was last packed: the sequences that it uses and the least possible.
 
     Every row is a piece of its own, also if it is repeated. A row whose length is null, below 1 or
-    above the capacity is placed nowhere and gets nulls. Equal lengths are placed in the order of the
-    input. At most ``exchanges`` exchanges are made, and none after one that saved nothing.
+    above the capacity is placed nowhere and gets nulls. Equal lengths are placed in the order of
+    the input. At most ``exchanges`` exchanges are made, and none after one that saved nothing.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -82,15 +82,16 @@ def pack(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per packed sequence: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.where(F.isnotnull("sequence_id"))
         .groupBy("sequence_id")
         .agg(pieces)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

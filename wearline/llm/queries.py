@@ -1,7 +1,7 @@
 """The operators applied to a folder with the tables ``documents``, ``labels`` and ``embeddings``.
 
-Each query is a function ``(spark, folder) -> DataFrame``. A constant ``<NAME>_SQL`` beside it states
-the same result in DuckDB's SQL, which the tests compare the query with.
+Each query is a function ``(spark, folder) -> DataFrame``. A constant ``<NAME>_SQL`` beside it
+states the same result in DuckDB's SQL, which the tests compare the query with.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +40,7 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = Non
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies: five-word shingles, Jaccard similarity of 0.8 or more."""
+    """Each document's group of near copies: five-word shingles, similarity of 0.8 or more."""
     return jaccard_join(read_corpus_table(spark, folder, "documents"))
 
 
@@ -104,7 +104,9 @@ FROM scored QUALIFY rank <= 10
 """
 
 
-def mixed_sources(spark: SparkSession, folder: str, epochs: float = 1.0, seed: int = 0) -> DataFrame:
+def mixed_sources(
+    spark: SparkSession, folder: str, epochs: float = 1.0, seed: int = 0
+) -> DataFrame:
     """A shuffled corpus in which each source weighs as the square root of its size."""
     docs = read_corpus_table(spark, folder, "documents")
     return mix_sources(docs, tempered(production.MIXING_TEMPERATURE), epochs, seed)

@@ -121,7 +121,8 @@ def join_tile(members: pa.Table, threshold: Fraction) -> pa.Table:
     roots = np.arange(len(classes))
 
     tile = Tile(members, threshold)
-    for member, partners in tile.links(np.flatnonzero(slices == low), np.flatnonzero(slices == high)):
+    stored, walkers = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
+    for member, partners in tile.links(stored, walkers):
         if low == high:
             partners = partners[partners < member]
         link_counts[member] += copies[partners].sum()

@@ -35,7 +35,7 @@ _HOT_FREQUENCY = 1 << 48
 
 
 class _Sets(NamedTuple):
-    """Each set's key as two numbers, its size, and the sorted shingles of one set after the other."""
+    """Each set's key as two numbers, its size, and the sorted shingles of one set after another."""
 
     keys: np.ndarray
     sizes: np.ndarray
@@ -135,7 +135,8 @@ def _postings(sets: _Sets, hot: np.ndarray, buckets: int) -> pa.RecordBatch:
         keys = sets.keys[owners[places[bounds[:-1]]]]
         packed = sets.shingles[places], keys, np.diff(bounds).astype(np.int32)
         rows.append((np.int32(bucket), *[values.tobytes() for values in packed]))
-    return pa.record_batch(list(map(pa.array, zip(*rows))), ["bucket", "shingles", "sets", "counts"])
+    columns = [pa.array(column) for column in zip(*rows)]
+    return pa.record_batch(columns, ["bucket", "shingles", "sets", "counts"])
 
 
 def _tokens(bucket: pa.Table, hot: np.ndarray, hot_counts: np.ndarray) -> pa.Table:

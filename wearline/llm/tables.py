@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.missing import named
-from wearline.session import work_folder
+from wearline.session import intermediate_folder
 from wearline.sources.files import table_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,7 +22,7 @@ def store(df: DataFrame) -> DataFrame:
     disk of its largest step and not that of all its steps together.
     """
     spark = df.sparkSession
-    path = work_folder(spark, "corpus")
+    path = intermediate_folder(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -47,7 +47,7 @@ def unpack_row(df: DataFrame, **changes: Column) -> DataFrame:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """The documents as ``key``, ``text`` and ``row``, where ``key`` is unique and rises with the id.
+    """The documents as ``key``, ``text`` and ``row``; the key is unique and rises with the id.
 
     Unique ids serve as keys themselves. Otherwise the rows are numbered: null ids come last, and
     rows that share an id are ordered by a hash of their text.
@@ -64,8 +64,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 def attach(wide: DataFrame, notes: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows that hold whole texts to a narrow table of notes on some of them.
 
-    The notes grow with the corpus, so they are never broadcast, however small their files look. They
-    are hashed per partition, which spares sorting the texts.
+    The notes grow with the corpus, so they are never broadcast, however small their files look.
+    They are hashed per partition, which spares sorting the texts.
     """
     return wide.join(notes.hint("shuffle_hash"), key, how)
 

@@ -72,7 +72,9 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, byte
     return pc.binary_join(pa.ListArray.from_arrays(words.offsets, spelled), b"").to_pylist()
 
 
-def _pieces(doc_ids: pa.Array, encoded: list[bytes], max_tokens: int, end_id: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, encoded: list[bytes], max_tokens: int, end_id: int
+) -> pa.RecordBatch:
     end, step = np.array(end_id, ID_TYPE).tobytes(), max_tokens * ID_TYPE.itemsize
     rows, numbers, ids = zip(
         *[

@@ -52,7 +52,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash buckets of the ``subwords`` that have ``embeddings``, and the softmax's parameters."""
+    """The hash buckets of the ``subwords`` that have ``embeddings``, and the linear softmax."""
 
     buckets: int
     subwords: np.ndarray
@@ -124,7 +124,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", score.asNondeterministic()(readable_text()))
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, shares: np.ndarray, training: Training) -> ToxicityModel:
+def fit(
+    texts: pa.Array, toxic: np.ndarray, shares: np.ndarray, training: Training
+) -> ToxicityModel:
     """Minimise the cross entropy of texts that fit in memory, each weighted by its share."""
     words = arrays.letter_words(texts)
     word_means = _word_means(words).merged()

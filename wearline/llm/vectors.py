@@ -65,7 +65,7 @@ def search_shards(
     score_type: str,
     block_rows: int,
 ) -> DataFrame:
-    """Search every tree for every block of queries: ``query_id``, ``rank``, ``vec_id``, ``score``."""
+    """Search every tree for every block: ``query_id``, ``rank``, ``vec_id`` and ``score``."""
     if k < 1:
         raise ValueError("k must be at least 1")
     dealt, blocks = _dealt(queries, "block", block_rows)
@@ -110,7 +110,7 @@ def matrix_of(table: pa.Table) -> np.ndarray:
 
 
 def chord(cosines: np.ndarray) -> np.ndarray:
-    """The distance between unit vectors that have these cosines. Unlike 1 - cosine it is a metric."""
+    """The distance between unit vectors with these cosines. Unlike 1 - cosine it is a metric."""
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
@@ -163,7 +163,7 @@ class Frontier:
     def add(
         self, nodes: Sequence[Hashable], rows: np.ndarray, bounds: np.ndarray, distances: np.ndarray
     ) -> None:
-        """Note sibling nodes, one column of bounds and distances each. Infinity rules a node out."""
+        """Note sibling nodes, a column of bounds and distances each. Infinity rules a node out."""
         nearest = bounds.argmin(axis=1) if self._diving else np.full(len(rows), -1)
         for column, node in enumerate(nodes):
             visit = rows, bounds[:, column], distances[:, column]
