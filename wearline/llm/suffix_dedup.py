@@ -99,8 +99,9 @@ def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
                 rows = chunk.runs(segments, routes, buckets, repeated)
                 yield pa.RecordBatch.from_pylist(list(rows), _RUN_SCHEMA)
 
+    # What a task settles depends on the order of its texts, and a retry must send the same rows.
     return per_bucket(
-        texts.mapInArrow(sort_runs, _RUNS),
+        texts.sortWithinPartitions("key").mapInArrow(sort_runs, _RUNS),
         lambda bucket: _spans_of_bucket(bucket, width),
         "key long, start long, end long",
     )
