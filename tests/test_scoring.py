@@ -156,6 +156,17 @@ def test_the_request_log_keeps_its_rows_and_takes_each_state_once(spark, odd, tm
     assert_same_rows(stored, [request.values() for request in expected])
 
 
+def test_merging_stores_the_winners_and_writes_nothing_for_no_change(spark, odd, tmp_path):
+    history = RefreshStore.at(spark, str(tmp_path)).history
+    written = []
+    for _ in range(2):
+        winners = merge_results(spark, odd, str(tmp_path))
+        written.append(spark.read.parquet(f"{history.path}/0*").count())
+    assert written[0] == written[1]
+    stored = history.read().selectExpr(*SERIES_KEY, "ifnull(array_size(results.mileage), 0)")
+    assert_same_rows(stored.dropna(subset=SERIES_KEY), winners.select(*SERIES_KEY, "km_points"))
+
+
 @pytest.mark.parametrize(
     "job, name, quarantine",
     [

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType
 
 from wearline.functions.missing import is_finite, is_floating, named
 from wearline.operators.filters import Split
+from wearline.sources.files import write_split
 
 _VIOLATIONS = "array<struct<field_name: string, rule: string, message: string>>"
 
@@ -126,9 +127,7 @@ def split_by_rules(df: DataFrame, rules: Rules, path: str) -> Split:
     """
     verdict = F.when(F.array_size("violations") == 0, "clean").otherwise("quarantined")
     checked = df.select("*", violations(df, rules).alias("violations"))
-    checked = checked.select("*", verdict.alias("verdict"))
-    checked.write.partitionBy("verdict").parquet(path)
-    stored = df.sparkSession.read.schema(checked.schema).parquet(path)
+    stored = write_split(checked.select("*", verdict.alias("verdict")), path, "verdict")
     return Split(
         stored.where("verdict = 'clean'").drop("verdict", "violations"),
         stored.where("verdict = 'quarantined'").drop("verdict"),

@@ -8,29 +8,34 @@ from wearline.functions.arrays import bind
 from wearline.operators.filters import Split
 from wearline.operators.sets import drop_duplicates
 from wearline.operators.sort_keys import SortKey
-from wearline.session import materialize
+from wearline.session import intermediate_folder, materialize
+from wearline.sources.files import write_split
 from wearline.sources.stored import StoredTable
 
 _CURVES = ("damage", "lower_damage", "upper_damage")
 
 
-def decode_export(lines: DataFrame, quarantine: StoredTable) -> Split:
+def decode_export(lines: DataFrame, quarantine: StoredTable, path: str | None = None) -> Split:
     """The typed document of each good line, with its ``line_id``, and the broken lines.
 
     A line that is no complete JSON object with a valid id goes to the quarantine as it came. In
-    other lines a field that cannot be decoded is null, and unknown fields are ignored.
+    other lines a field that cannot be decoded is null, and unknown fields are ignored. The
+    documents are written once, to ``verdict=decoded`` in the new folder ``path`` if one is given.
     """
-    json_values.accept_repeated_keys(lines.sparkSession)
+    spark = lines.sparkSession
+    json_values.accept_repeated_keys(spark)
     document = bind(json_values.parse_complete("body"), _document)
-    decoded = materialize(
-        lines.withColumn("document", document).selectExpr(
-            "line_id", "document", "IF(document._id IS NULL, body, NULL) AS body"
-        )
+    checked = lines.withColumn("document", document).selectExpr(
+        "document.*",
+        "line_id",
+        "IF(document._id IS NULL, body, NULL) AS body",
+        "IF(document._id IS NULL, 'broken', 'decoded') AS verdict",
     )
-    broken = decoded.where("document._id IS NULL").drop("document")
+    stored = write_split(checked, path or intermediate_folder(spark), "verdict")
+    broken = stored.where("verdict = 'broken'").select("line_id", "body")
     # Each export numbers its lines afresh, so a line is known only together with its text.
     quarantine.append(broken.subtract(quarantine.read()))
-    return Split(decoded.where("document._id IS NOT NULL").select("line_id", "document.*"), broken)
+    return Split(stored.where("verdict = 'decoded'").drop("body", "verdict"), broken)
 
 
 def upsert_export(collection: StoredTable, lines: DataFrame, quarantine: StoredTable) -> DataFrame:

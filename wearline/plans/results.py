@@ -84,16 +84,19 @@ def newest_per_series(prognoses: DataFrame) -> DataFrame:
 def merge_callbacks(history: StoredTable, events: DataFrame, quarantine: StoredTable) -> DataFrame:
     """Keep each series' newest prognosis, stored or just delivered, and return those winners.
 
-    Stored prognoses that name no series cannot be superseded and stay as they are.
+    Stored prognoses that name no series cannot be superseded and stay as they are. A series whose
+    only stored prognosis wins is not written again.
     """
     callbacks = read_callbacks(events)
     quarantine.append_new(callbacks.rejected, "event_id")
 
-    stored = history.read()
-    of_a_series = F.isnotnull("damage_id") & F.isnotnull("damage_type_id")
-    candidates = stored.where(of_a_series).withColumn("made_at", prognosis_time("update_date_at"))
+    series = schemas.SERIES_KEY
+    stored = history.read().dropna(subset=series)
+    candidates = stored.withColumn("made_at", prognosis_time("update_date_at"))
     winners = materialize(
         newest_per_series(candidates.unionByName(callbacks.accepted, allowMissingColumns=True))
     )
-    history.replace(stored.where(~of_a_series).unionByName(winners.select(*stored.columns)))
+    only_id = F.when(F.count("*") == 1, F.max("_id")).alias("_id")
+    changed = winners.join(stored.groupBy(*series).agg(only_id), [*series, "_id"], "left_anti")
+    history.replace_groups(changed, series)
     return winners

@@ -12,6 +12,7 @@ from wearline.operators.rules import Rules, violations
 from wearline.plans.fleet import Fleet
 from wearline.plans.series import curve_of, distinct_types
 from wearline.schemas import SERIES_KEY
+from wearline.sources.files import write_split
 
 
 def check_series(fleet: Fleet, damage_types: DataFrame, rules: Rules | None = None) -> DataFrame:
@@ -42,9 +43,7 @@ def write_by_verdict(checked: DataFrame, path: str) -> DataFrame:
     One write feeds both folders, so no series can land in both or in neither.
     """
     verdict = F.when(F.array_size("reasons") == 0, "valid").otherwise("quarantined")
-    sorted_out = checked.withColumn("verdict", verdict)
-    sorted_out.write.partitionBy("verdict").parquet(path)
-    return checked.sparkSession.read.schema(sorted_out.schema).parquet(path)
+    return write_split(checked.withColumn("verdict", verdict), path, "verdict")
 
 
 def _faults() -> dict[str, Column]:

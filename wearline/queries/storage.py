@@ -15,6 +15,7 @@ from wearline.plans import exports
 from wearline.session import work_folder
 from wearline.sources import files
 from wearline.sources.files import read_table
+from wearline.sources.folders import Folder
 from wearline.sources.sql import run_query
 from wearline.sources.stored import StoredTable
 
@@ -28,12 +29,15 @@ def _damage_values() -> Column:
 
 
 def decode_document_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Read an extended JSON export into typed damage documents and quarantine the broken lines."""
+    """Read an extended JSON export into typed damage documents and quarantine the broken lines.
+
+    The documents of the n-th run with this ``out`` are in ``imports/<n>/verdict=decoded``.
+    """
     out = out or work_folder(spark, "import")
     quarantine = StoredTable(spark, f"{out}/broken_lines", schemas.EXPORT_LINES)
     lines = read_table(spark, folder, "damage_exports")
-    documents, broken = exports.decode_export(lines, quarantine)
-    StoredTable(spark, f"{out}/decoded", schemas.DOCUMENTS).replace(documents)
+    run_no = len(Folder(spark, f"{out}/imports").names()) + 1
+    documents, broken = exports.decode_export(lines, quarantine, f"{out}/imports/{run_no}")
 
     damage_sum = F.aggregate(_damage_values(), F.lit(0.0), lambda total, value: total + value)
     decoded = documents.select(

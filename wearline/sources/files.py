@@ -72,6 +72,12 @@ def write_parquet(
     df.write.parquet(path, partitionBy=list(partition_by), compression=compression)
 
 
+def write_split(df: DataFrame, path: str, by: str) -> DataFrame:
+    """Write one folder per value of a column, in a single pass, and read the rows back."""
+    write_parquet(df, path, [by])
+    return FileSource(path).load(df.sparkSession, df.schema)
+
+
 def write_orc(df: DataFrame, path: str) -> None:
     """Write ORC files."""
     df.write.orc(path)
