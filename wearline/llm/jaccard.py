@@ -88,27 +88,30 @@ def _reaches(overlap: Column, union: Column, ratio: Fraction) -> Column:
 
 
 def _linkable_sets(sets: DataFrame, tokens: DataFrame, ratio: Fraction) -> DataFrame:
-    """The sets that could link, with their ordered ``tokens`` and their ``class_key``.
-
-    Each token notes the weight that is ``remaining`` from it to the end of its set.
-    """
-    from_the_end = Window.partitionBy("set_key").orderBy(F.desc("frequency"), F.desc("token"))
-    entry = F.struct("frequency", "token", "weight", "remaining")
+    """The sets that could link: ordered ``tokens``, ``weights``, ``prefix`` size, ``class_key``."""
+    from_the_end = Window.partitionBy("set_key").orderBy(F.desc("token"))
     lists = (
         tokens.repartition("set_key")
-        .groupBy("set_key", "frequency", "token")
-        .agg(F.sum("weight").alias("weight"))
+        .groupBy("set_key", "token")
+        .agg(F.sum("weight").cast("int").alias("weight"))
         .withColumn("remaining", F.sum("weight").over(from_the_end))
         .groupBy("set_key")
-        .agg(F.sort_array(F.collect_list(entry)).alias("tokens"))
+        .agg(F.sort_array(F.collect_list(F.struct("token", "weight", "remaining"))).alias("list"))
     )
-    size, shared = F.col("n_shingles"), F.col("tokens")[0]["remaining"]
-    outward = F.unhex(F.sha2(F.to_json(F.struct(size, "tokens.token")), 256))
-    class_key = F.when(_reaches(shared, 2 * size - shared, ratio), outward).otherwise(F.col("set_key"))
+    size, shared = F.col("n_shingles"), F.col("list")[0]["remaining"]
+    prefix = F.filter("list.remaining", lambda remaining: _reaches(remaining, size, ratio))
+    outward_view = F.unhex(F.sha2(F.to_json(F.struct(size, "list.token")), 256))
+    links_with_twins = _reaches(shared, 2 * size - shared, ratio)
     return (
         lists.join(sets, "set_key")
         .where(_reaches(shared, size, ratio))
-        .withColumn("class_key", class_key)
+        .select(
+            *sets.columns,
+            F.col("list.token").alias("tokens"),
+            F.col("list.weight").alias("weights"),
+            F.array_size(prefix).alias("prefix"),
+            F.when(links_with_twins, outward_view).otherwise(F.col("set_key")).alias("class_key"),
+        )
     )
 
 
@@ -116,7 +119,7 @@ def _classes(linkable: DataFrame) -> DataFrame:
     return (
         linkable.groupBy("class_key", "n_shingles")
         .agg(
-            F.first("tokens").alias("tokens"),
+            *[F.first(name).alias(name) for name in ("tokens", "weights", "prefix")],
             F.min("first_id").alias("first_id"),
             F.sum("copies").alias("copies"),
         )
@@ -124,11 +127,11 @@ def _classes(linkable: DataFrame) -> DataFrame:
     )
 
 
-def _memberships(classes: DataFrame, ratio: Fraction) -> DataFrame:
+def _memberships(classes: DataFrame) -> DataFrame:
     """Each class with each of its leaders, and the tokens of its prefix that the leader owns."""
-    prefix = F.filter("tokens", lambda entry: _reaches(entry.remaining, F.col("n_shingles"), ratio))
+    prefix = F.slice("tokens", 1, "prefix")
     cost = F.greatest(F.array_size("tokens"), F.lit(_LEAST_TOKENS))
-    prefixes = classes.select("class_id", cost.alias("cost"), F.explode(prefix.token).alias("token"))
+    prefixes = classes.select("class_id", cost.alias("cost"), F.explode(prefix).alias("token"))
     leaders = (
         prefixes.groupBy("token")
         .agg(F.min("class_id").alias("leader"), F.count("*").alias("holders"))
@@ -143,7 +146,7 @@ def _memberships(classes: DataFrame, ratio: Fraction) -> DataFrame:
 
 def _join_groups(classes: DataFrame, ratio: Fraction, slice_tokens: int) -> DataFrame:
     """Per tile and class with links there: ``class_id``, ``n_links`` and a connected ``root``."""
-    memberships = store(_memberships(classes, ratio))
+    memberships = store(_memberships(classes))
     slice_count = F.least(F.ceil(F.sum("cost") / slice_tokens), F.count("*"))
     large = memberships.groupBy("leader").agg(slice_count.alias("slices")).where("slices > 1")
     slices = F.ifnull("slices", F.lit(1))
@@ -155,8 +158,9 @@ def _join_groups(classes: DataFrame, ratio: Fraction, slice_tokens: int) -> Data
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
     )
     tile = ["leader", "low", "high"]
+    member = ["slice", "class_id", "n_shingles", "copies", "tokens", "weights", "owned"]
     return (
-        tiles.select(*tile, "slice", "class_id", "n_shingles", "copies", "tokens", "owned")
+        tiles.select(*tile, *member)
         .repartition(shuffle_partitions(classes.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(

@@ -31,18 +31,18 @@ class Tile:
     """Sets with their sizes and their shared tokens, which are numbered in the global order."""
 
     def __init__(self, members: pa.Table, threshold: Fraction) -> None:
-        lists = members["tokens"].combine_chunks()
-        frequency, token, weight, remaining = (
-            lists.flatten().field(name).to_numpy()
-            for name in ("frequency", "token", "weight", "remaining")
+        tokens, weights, owned = (
+            members[name].combine_chunks() for name in ("tokens", "weights", "owned")
         )
-        distinct, first, numbers = np.unique(token, return_index=True, return_inverse=True)
-        order = np.argsort(frequency[first], kind="stable")
-        self.tokens = np.argsort(order)[numbers]
-        self.weights = weight[first][order]
-        self.is_owned = np.isin(distinct[order], members["owned"].combine_chunks().flatten())
-        self.remaining = remaining
-        self.offsets = offsets_of(lists.value_lengths().to_numpy())
+        lengths, weights = tokens.value_lengths().to_numpy(), weights.flatten().to_numpy()
+        distinct, first, self.tokens = np.unique(
+            tokens.flatten(), return_index=True, return_inverse=True
+        )
+        self.weights = weights[first]
+        self.is_owned = np.isin(distinct, owned.flatten())
+        self.offsets = offsets_of(lengths)
+        passed = offsets_of(weights)
+        self.remaining = np.repeat(passed[self.offsets[1:]], lengths) - passed[:-1]
         self.sizes = members["n_shingles"].to_numpy()
         self.threshold = threshold
         self.nodes_visited = 0

@@ -4,7 +4,8 @@ Most shingles of a corpus occur in one set only and can add to no overlap. Shing
 exactly the same sets are all in an overlap or all outside it, so they are merged into one *token*
 with a weight. Two long near copies thus come down to one shared token.
 
-A shingle is a 64-bit hash of its words, and a set is named by a 128-bit hash of its shingles.
+A shingle is a 64-bit hash of its words, and a set is named by a 128-bit hash of its shingles. A
+token is a hash of its sets with their number in the leading byte, so the rare ones sort first.
 """
 
 from collections.abc import Iterator
@@ -24,14 +25,13 @@ from wearline.llm.tables import readable_text
 BUCKET_SHINGLES = 3_000_000
 
 _POSTINGS = "bucket int, shingles binary, sets binary, counts binary"
-_TOKENS = "set_key binary, frequency long, token long, weight long"
+_TOKENS = "set_key binary, token long, weight long"
 _KEY = pa.binary(16)
 
 # A task sends no set twice among so many.
 _REMEMBERED_SETS = 500_000
 
-# Hot shingles are ordered after all others, by their count in a sample.
-_HOT_FREQUENCY = 1 << 48
+_HASH_BITS = 56
 
 
 class _Sets(NamedTuple):
@@ -62,7 +62,7 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def shared_tokens(docs: DataFrame, words: int, shingle_count: int) -> DataFrame:
-    """What each distinct set shares with others: ``set_key``, ``frequency``, ``token``, ``weight``.
+    """What each distinct set shares with others: ``set_key``, ``token`` and ``weight``.
 
     A token's weight comes in several rows that add up. ``shingle_count``, the total size of the
     distinct sets, decides the number of buckets. A hot shingle is not gathered: it stays a token of
@@ -164,23 +164,26 @@ def _tokens(bucket: pa.Table, hot: np.ndarray, hot_counts: np.ndarray) -> pa.Tab
     bounds = arrays.run_bounds(shingle)
     holder_counts = np.diff(bounds)
     frequency = np.repeat(holder_counts, holder_counts)
-    token = np.repeat(np.add.reduceat(keys[holder, 0], bounds[:-1]), holder_counts)
+    names = np.repeat(np.add.reduceat(keys[holder, 0], bounds[:-1]), holder_counts)
 
     is_hot = hot_place[shingle] >= 0
-    frequency[is_hot] = _HOT_FREQUENCY + hot_counts[hot_place[shingle[is_hot]]]
-    token[is_hot] = distinct[shingle[is_hot]]
-    rows = pa.table({"holder": holder, "frequency": frequency, "token": token.view(np.int64)})
+    frequency[is_hot] = hot_counts[hot_place[shingle[is_hot]]]
+    names[is_hot] = distinct[shingle[is_hot]]
     weights = (
-        rows.filter(frequency > 1)
-        .group_by(rows.column_names, use_threads=False)
+        pa.table({"holder": holder, "token": _ordered(names, frequency, is_hot)})
+        .filter(frequency > 1)
+        .group_by(["holder", "token"], use_threads=False)
         .aggregate([([], "count_all")])
         .sort_by("holder")
     )
     set_keys = _as_binary(keys[weights["holder"].to_numpy()])
-    return pa.table(
-        [set_keys, weights["frequency"], weights["token"], weights["count_all"]],
-        ["set_key", "frequency", "token", "weight"],
-    )
+    return pa.table({"set_key": set_keys, "token": weights["token"], "weight": weights[-1]})
+
+
+def _ordered(names: np.ndarray, frequency: np.ndarray, is_hot: np.ndarray) -> np.ndarray:
+    """Names with a leading byte that rises with the logarithm of the frequency, hot ones last."""
+    level = np.minimum(6 * np.log2(frequency), 127).astype(np.int64) - 128 * ~is_hot
+    return level << _HASH_BITS | (names >> np.uint64(64 - _HASH_BITS)).view(np.int64)
 
 
 def _as_binary(keys: np.ndarray) -> pa.Array:
