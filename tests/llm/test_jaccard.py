@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.corpora import documents, prose, run_corpus_sql, with_clashes
 from tests.support import assert_same_rows, table
-from wearline.llm import queries, shingles
+from wearline.llm import exchange, queries, shingles
 from wearline.llm.components import connected_components
 from wearline.llm.jaccard import drop_near_duplicates, jaccard_join
 from wearline.llm.set_trie import Tile
@@ -71,7 +71,8 @@ def test_equals_brute_force(spark, rows, percent, words, slice_tokens):
     assert_same_rows(found, brute_force(rows, percent, words))
 
 
-def test_hot_shingles_and_small_tiles_change_nothing(spark, rows, monkeypatch):
+def test_hot_shingles_two_hops_and_small_tiles_change_nothing(spark, rows, monkeypatch):
+    monkeypatch.setattr(exchange, "MAX_DIRECT_BUCKETS", 4)
     monkeypatch.setattr(shingles, "BUCKET_SHINGLES", 100)
     docs = documents(spark, rows)
     assert not shingles.shared_tokens(docs, 5, 30_000).where("token >= 0").isEmpty()

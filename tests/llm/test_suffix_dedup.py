@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, prose, with_clashes
 from tests.support import assert_same_rows, load_rows
-from wearline.llm import queries, sorted_runs, suffix_dedup
+from wearline.llm import exchange, queries, sorted_runs, suffix_dedup
 from wearline.llm.sorted_runs import front_code, front_decode, merge_runs
 from wearline.llm.suffix_dedup import remove_repeated_passages
 
@@ -65,6 +65,13 @@ def test_hot_seeds_change_nothing(spark, monkeypatch):
     assert len(found_hot[0][0])
 
 
+def test_two_hops_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "MAX_DIRECT_BUCKETS", 4)
+    monkeypatch.setattr(suffix_dedup, "BUCKET_SUFFIXES", 300)
+    rows = corpus(40)
+    assert_same_rows(remove_repeated_passages(documents(spark, rows), 40), brute_force(rows, 40))
+
+
 def test_nothing_to_sort(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
     too_short = remove_repeated_passages(documents(spark, [(1, "é")]))

@@ -3,11 +3,15 @@
 A task packs all its items for one bucket into a single row, which saves Spark's cost per row. The
 number of buckets follows the data, so each fits in memory, provided that the few items that are
 frequent enough to fill a bucket by themselves are found beforehand and spread.
+
+With millions of buckets a task would have a single item for each, and packing would save nothing.
+Items then travel in two hops, in each of which a task packs for the square root of that number.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +24,14 @@ from wearline.llm.expressions import uniform
 # Bounds what ``hot_items`` collects and its callers broadcast: 16 MB.
 MAX_HOT_ITEMS = 1_000_000
 
+# Up to so many buckets are reached in one hop.
+MAX_DIRECT_BUCKETS = 4096
+
 _LEAST_HOT_COUNT = 64
 _SAMPLES_PER_HOT_ITEM = 32
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+TableFunction = Callable[[pa.Table], pa.Table]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,10 +39,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def bucket_count(spark: SparkSession, items: float, bucket_items: int) -> int:
-    """Enough buckets for so many items, and equally many for each shuffle partition."""
-    partitions = shuffle_partitions(spark)
-    return partitions * max(1, math.ceil(items / bucket_items / partitions))
+class Buckets(NamedTuple):
+    """The ``count`` of buckets. Tasks pack their items by bucket modulo ``first_hop``."""
+
+    count: int
+    first_hop: int
+
+    @classmethod
+    def enough_for(cls, spark: SparkSession, items: float, bucket_items: int) -> "Buckets":
+        """Buckets of about ``bucket_items`` at most, and equally many per shuffle partition."""
+        partitions = shuffle_partitions(spark)
+        count = partitions * max(1, math.ceil(items / bucket_items / partitions))
+        return cls(count, count if count <= MAX_DIRECT_BUCKETS else math.isqrt(count))
+
+    def gather(
+        self, packed: DataFrame, repack: TableFunction, reduce: TableFunction, schema: str
+    ) -> DataFrame:
+        """Reduce each bucket. For a second hop, ``repack`` packs rows anew by their own buckets."""
+        if self.first_hop < self.count:
+            salt = F.spark_partition_id() % math.ceil(self.count / self.first_hop)
+            relayed = packed.withColumn("bucket", F.col("bucket") + salt * self.first_hop)
+            packed = per_bucket(relayed, repack, packed.schema.toDDL())
+        return per_bucket(packed, reduce, schema)
 
 
 def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -45,7 +71,7 @@ def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(narrow[order[start]]), order[start:stop]
 
 
-def per_bucket(rows: DataFrame, reduce: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def per_bucket(rows: DataFrame, reduce: TableFunction, schema: str) -> DataFrame:
     """Apply a function to the rows of each ``bucket``. Buckets are dealt to tasks in turn."""
     dealt = rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket")
     return dealt.groupBy("bucket").applyInArrow(lambda table: reduce(table), schema)

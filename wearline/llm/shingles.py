@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from wearline.llm import batches as arrays
-from wearline.llm.exchange import bucket_count, by_bucket, hot_items, per_bucket
+from wearline.llm.exchange import Buckets, by_bucket, hot_items
 from wearline.llm.tables import readable_text
 
 BUCKET_SHINGLES = 3_000_000
@@ -69,7 +69,7 @@ def shared_tokens(docs: DataFrame, words: int, shingle_count: int) -> DataFrame:
     its own and travels to the bucket of its set.
     """
     texts = docs.select(readable_text())
-    buckets = bucket_count(docs.sparkSession, shingle_count, BUCKET_SHINGLES)
+    buckets = Buckets.enough_for(docs.sparkSession, shingle_count, BUCKET_SHINGLES)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _new_sets(batches, words):
@@ -77,16 +77,20 @@ def shared_tokens(docs: DataFrame, words: int, shingle_count: int) -> DataFrame:
             yield pa.record_batch([c.view(np.int64) for c in columns], ["item", "variant"])
 
     hot = docs.sparkSession.sparkContext.broadcast(
-        hot_items(texts, occurrences, shingle_count / buckets / 2)
+        hot_items(texts, occurrences, shingle_count / buckets.count / 2)
     )
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _new_sets(batches, words):
-            yield _postings(sets, hot.value[0], buckets)
+            yield _postings(sets, hot.value[0], *buckets)
 
-    return per_bucket(
-        texts.mapInArrow(post, _POSTINGS), lambda bucket: _tokens(bucket, *hot.value), _TOKENS
-    )
+    def repost(postings: pa.Table) -> pa.Table:
+        return pa.table(_postings(_unpacked(postings), hot.value[0], buckets.count, buckets.count))
+
+    def name_tokens(postings: pa.Table) -> pa.Table:
+        return _tokens(_unpacked(postings), *hot.value)
+
+    return buckets.gather(texts.mapInArrow(post, _POSTINGS), repost, name_tokens, _TOKENS)
 
 
 def _shingle_sets(texts: pa.Array, words_per_shingle: int) -> _Sets:
@@ -125,12 +129,12 @@ def _new_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[_Sets]:
             yield _Sets(sets.keys[is_new], sets.sizes[is_new], shingles)
 
 
-def _postings(sets: _Sets, hot: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket: its shingles, the sets they are from, and how many are from each."""
+def _postings(sets: _Sets, hot: np.ndarray, buckets: int, packs: int) -> pa.RecordBatch:
+    """One row per pack: its shingles, the sets they are from, and how many are from each."""
     owners = sets.owners()
     routes = np.where(arrays.lookup(hot, sets.shingles) < 0, sets.shingles, sets.keys[owners, 0])
     rows = []
-    for bucket, places in by_bucket(routes % np.uint64(buckets)):
+    for bucket, places in by_bucket(routes % buckets % packs):
         bounds = arrays.run_bounds(owners[places])
         keys = sets.keys[owners[places[bounds[:-1]]]]
         packed = sets.shingles[places], keys, np.diff(bounds).astype(np.int32)
@@ -139,19 +143,24 @@ def _postings(sets: _Sets, hot: np.ndarray, buckets: int) -> pa.RecordBatch:
     return pa.record_batch(columns, ["bucket", "shingles", "sets", "counts"])
 
 
-def _tokens(bucket: pa.Table, hot: np.ndarray, hot_counts: np.ndarray) -> pa.Table:
-    """Name each shared shingle of a bucket by the sum of the keys of its sets."""
-    shingles, sets, counts = (
-        b"".join(bucket[name].to_pylist()) for name in ("shingles", "sets", "counts")
+def _unpacked(postings: pa.Table) -> _Sets:
+    """The parts of sets that some rows of ``_postings`` hold."""
+    keys, counts, shingles = (
+        np.frombuffer(b"".join(postings[name].to_pylist()), number)
+        for name, number in (("sets", np.uint64), ("counts", np.int32), ("shingles", np.uint64))
     )
-    named = pa.Array.from_buffers(_KEY, len(sets) // 16, [None, pa.py_buffer(sets)])
-    named = named.dictionary_encode()
-    keys = np.frombuffer(named.dictionary.buffers()[1], np.uint64, 2 * len(named.dictionary))
-    keys = keys.reshape(-1, 2)
-    owners = np.repeat(named.indices.to_numpy(), np.frombuffer(counts, np.int32))
-
-    order = np.argsort(np.frombuffer(shingles, np.uint64))
-    shingles, owners = np.frombuffer(shingles, np.uint64)[order], owners[order]
+    return _Sets(keys.reshape(-1, 2), counts, shingles)
+
+
+def _tokens(parts: _Sets, hot: np.ndarray, hot_counts: np.ndarray) -> pa.Table:
+    """Name each shared shingle of a bucket by the sum of the keys of its sets."""
+    named = _as_binary(parts.keys).dictionary_encode()
+    keys = np.empty(len(named.dictionary), np.uint64)
+    keys[named.indices.to_numpy()] = parts.keys[:, 0]
+
+    order = np.argsort(parts.shingles)
+    shingles = parts.shingles[order]
+    owners = np.repeat(named.indices.to_numpy(), parts.sizes)[order]
     bounds = arrays.run_bounds(shingles)
     distinct, repeats = shingles[bounds[:-1]], np.diff(bounds)
     hot_place = arrays.lookup(hot, distinct)
@@ -164,7 +173,7 @@ def _tokens(bucket: pa.Table, hot: np.ndarray, hot_counts: np.ndarray) -> pa.Tab
     bounds = arrays.run_bounds(shingle)
     holder_counts = np.diff(bounds)
     frequency = np.repeat(holder_counts, holder_counts)
-    names = np.repeat(np.add.reduceat(keys[holder, 0], bounds[:-1]), holder_counts)
+    names = np.repeat(np.add.reduceat(keys[holder], bounds[:-1]), holder_counts)
 
     is_hot = hot_place[shingle] >= 0
     frequency[is_hot] = hot_counts[hot_place[shingle[is_hot]]]
@@ -176,7 +185,7 @@ def _tokens(bucket: pa.Table, hot: np.ndarray, hot_counts: np.ndarray) -> pa.Tab
         .aggregate([([], "count_all")])
         .sort_by("holder")
     )
-    set_keys = _as_binary(keys[weights["holder"].to_numpy()])
+    set_keys = named.dictionary.take(weights["holder"])
     return pa.table({"set_key": set_keys, "token": weights["token"], "weight": weights[-1]})
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from wearline.llm import anchors
 from wearline.llm.anchors import Segments
 from wearline.llm.batches import hash_each, lookup, offsets_of, text_slices
-from wearline.llm.exchange import bucket_count, by_bucket, hot_items, per_bucket
+from wearline.llm.exchange import Buckets, by_bucket, hot_items
 from wearline.llm.sorted_runs import common_prefixes, front_code, front_decode, merge_runs
 from wearline.llm.tables import keyed, store
 
@@ -44,7 +44,8 @@ _RUN_SCHEMA = pa.schema(
     {"bucket": pa.int32()} | dict.fromkeys(["entries", "tails", "leads", "settled"], pa.binary())
 )
 _ENTRY = np.dtype(
-    [("key", "<i8"), ("anchor", "<i4"), ("lead", "<u2"), ("length", "<u2"), ("shared", "<u2")]
+    [("key", "<i8"), ("anchor", "<i4"), ("bucket", "<i4")]
+    + [(name, "<u2") for name in ("lead", "length", "shared")]
 )
 
 
@@ -77,7 +78,7 @@ def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     """Spans ``key``, ``start`` and ``end`` that together cover just the repeated windows."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     suffix_count = size / anchors.mean_spacing(width)
-    buckets = bucket_count(texts.sparkSession, suffix_count, BUCKET_SUFFIXES)
+    buckets = Buckets.enough_for(texts.sparkSession, suffix_count, BUCKET_SUFFIXES)
 
     def seeds_in_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -88,7 +89,7 @@ def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
                 yield pa.record_batch([c.view(np.int64) for c in columns], ["item", "variant"])
 
     hot_seeds = texts.sparkSession.sparkContext.broadcast(
-        hot_items(texts, seeds_in_surroundings, suffix_count / buckets)[0]
+        hot_items(texts, seeds_in_surroundings, suffix_count / buckets.count)[0]
     )
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +101,9 @@ def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(list(rows), _RUN_SCHEMA)
 
     # What a task settles depends on the order of its texts, and a retry must send the same rows.
-    return per_bucket(
+    return buckets.gather(
         texts.sortWithinPartitions("key").mapInArrow(sort_runs, _RUNS),
+        _relayed,
         lambda bucket: _spans_of_bucket(bucket, width),
         "key long, start long, end long",
     )
@@ -139,7 +141,7 @@ class _Chunk:
             yield _portion(parts)
 
     def runs(
-        self, segments: Segments, routes: np.ndarray, buckets: int, repeated: set[bytes]
+        self, segments: Segments, routes: np.ndarray, buckets: Buckets, repeated: set[bytes]
     ) -> Iterator[dict]:
         """One sorted run per bucket, and the spans of the segments that this task knows to repeat.
 
@@ -157,24 +159,21 @@ class _Chunk:
             keys, starts = self._located(segments.starts[settled])
             ends = starts + (segments.ends - segments.starts)[settled]
             spans = _joined(np.column_stack([keys, starts, ends]))
-            yield {"bucket": zlib.crc32(spans) % buckets, "settled": spans.tobytes()}
+            yield {"bucket": zlib.crc32(spans) % buckets.first_hop, "settled": spans.tobytes()}
 
         sent = np.fromiter(firsts.values(), np.int64)
-        for bucket, places in by_bucket(routes[sent] % buckets):
-            yield {"bucket": bucket} | self._run(segments.take(sent[places]))
-
-    def _run(self, segments: Segments) -> dict[str, bytes]:
-        suffixes = self.cut(segments.anchors, segments.ends)
-        order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-        segments = segments.take(np.array(order))
-        entries = np.empty(len(order), _ENTRY)
+        segments = segments.take(sent)
+        entries = np.zeros(len(sent), _ENTRY)
         entries["key"], entries["anchor"] = self._located(segments.anchors)
+        entries["bucket"] = routes[sent] % buckets.count
         entries["lead"] = segments.anchors - segments.starts
         entries["length"] = segments.ends - segments.anchors
-        entries["shared"], tails = front_code([suffixes[place] for place in order])
-        leads = b"".join(self.cut(segments.starts, segments.anchors))
-        packed = {"entries": entries.tobytes(), "tails": tails, "leads": leads}
-        return {name: zstandard.compress(value) for name, value in packed.items()}
+        for bucket, places in by_bucket(entries["bucket"] % buckets.first_hop):
+            suffixes = self.cut(segments.anchors[places], segments.ends[places])
+            order = sorted(range(len(places)), key=suffixes.__getitem__)
+            places, suffixes = places[order], [suffixes[place] for place in order]
+            leads = self.cut(segments.starts[places], segments.anchors[places])
+            yield _run(bucket, entries[places], suffixes, leads)
 
     def _located(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in the buffer as the keys of their texts and the places there."""
@@ -187,26 +186,63 @@ def _portion(parts: list[tuple]) -> tuple[Segments, np.ndarray]:
     return Segments(*columns), routes
 
 
-def _spans_of_bucket(bucket: pa.Table, width: int) -> pa.Table:
-    rows = bucket.to_pylist()
-    spans = [np.frombuffer(row["settled"] or b"", np.int64).reshape(-1, 3) for row in rows]
-    if runs := [row for row in rows if row["entries"]]:
-        spans.append(_repeated_windows(*_merge_bucket(runs, anchors.seed_bytes(width)), width))
-    return pa.table(list(_joined(np.concatenate(spans)).T), ["key", "start", "end"])
+def _run(bucket: int, entries: np.ndarray, suffixes: list[bytes], leads: list[bytes]) -> dict:
+    """Sorted suffixes as a row of the exchange."""
+    entries["shared"], tails = front_code(suffixes)
+    packed = {"entries": entries.tobytes(), "tails": tails, "leads": b"".join(leads)}
+    return {"bucket": bucket} | {name: zstandard.compress(part) for name, part in packed.items()}
 
 
-def _merge_bucket(runs: list[dict], seed_bytes: int) -> tuple[np.ndarray, list[bytes]]:
-    """The entries of the suffixes that share their seed, in sorted order, and their leads."""
-    parts = [np.frombuffer(zstandard.decompress(run["entries"]), _ENTRY) for run in runs]
-    numbers = pairwise(offsets_of([len(part) for part in parts]))
+class _Runs:
+    """The runs among some rows of the exchange, with all their ``entries`` numbered through."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.rows = rows.filter(rows["entries"].is_valid()).to_pylist()
+        self.parts = [np.frombuffer(packed, _ENTRY) for packed in self._unpacked("entries")]
+        self.entries = np.concatenate([np.empty(0, _ENTRY), *self.parts])
+
+    def merged(self) -> Iterator[tuple[int, bytes, int]]:
+        """In sorted order: each suffix's prefix in common with the last, itself, and its number."""
+        numbers, runs = pairwise(offsets_of([len(part) for part in self.parts])), []
+        for part, tails in zip(self.parts, self._unpacked("tails")):
+            shared = part["shared"].tolist()
+            suffixes = front_decode(shared, part["length"].tolist(), tails)
+            runs.append(zip(shared, suffixes, range(*next(numbers))))
+        return merge_runs(runs)
+
+    def leads(self, numbers: list[int]) -> list[bytes]:
+        leads, bounds = b"".join(self._unpacked("leads")), offsets_of(self.entries["lead"]).tolist()
+        return [leads[bounds[number] : bounds[number + 1]] for number in numbers]
+
+    def _unpacked(self, column: str) -> Iterator[bytes]:
+        return (zstandard.decompress(row[column]) for row in self.rows)
 
-    def decoded(run: dict, part: np.ndarray, first: int, stop: int) -> Iterator[tuple]:
-        shared, tails = part["shared"].tolist(), zstandard.decompress(run["tails"])
-        return zip(shared, front_decode(shared, part["length"].tolist(), tails), range(first, stop))
 
-    merged = merge_runs([decoded(*run, *next(numbers)) for run in zip(runs, parts)])
+def _relayed(rows: pa.Table) -> pa.Table:
+    """Merge runs that are bound for several buckets, and cut the result into one run for each."""
+    runs = _Runs(rows)
+    suffixes = {number: suffix for _, suffix, number in runs.merged()}
+    order, suffixes = list(suffixes), list(suffixes.values())
+    entries, leads = runs.entries[order], runs.leads(order)
+    onward = [
+        _run(bucket, entries[places], [suffixes[p] for p in places], [leads[p] for p in places])
+        for bucket, places in by_bucket(entries["bucket"])
+    ]
+    settled = rows.filter(rows["settled"].is_valid()).to_pylist()
+    return pa.Table.from_pylist(onward + settled, _RUN_SCHEMA)
+
+
+def _spans_of_bucket(bucket: pa.Table, width: int) -> pa.Table:
+    settled = np.frombuffer(b"".join(bucket["settled"].drop_null().to_pylist()), np.int64)
+    found = _repeated_windows(*_sharing_a_seed(_Runs(bucket), anchors.seed_bytes(width)), width)
+    spans = _joined(np.concatenate([settled.reshape(-1, 3), found]))
+    return pa.table(list(spans.T), ["key", "start", "end"])
+
+
+def _sharing_a_seed(runs: _Runs, seed_bytes: int) -> tuple[np.ndarray, list[bytes]]:
+    """The entries of the suffixes that share their seed, in sorted order, and their leads."""
     order, prefixes, previous = [], [], None
-    for shared, _, number in merged:
+    for shared, _, number in runs.merged():
         if shared >= seed_bytes:
             if order[-1:] != [previous]:
                 order.append(previous)
@@ -215,12 +251,9 @@ def _merge_bucket(runs: list[dict], seed_bytes: int) -> tuple[np.ndarray, list[b
             prefixes.append(shared)
         previous = number
 
-    entries = np.concatenate(parts)
-    leads = b"".join([zstandard.decompress(run["leads"]) for run in runs])
-    bounds = offsets_of(entries["lead"]).tolist()
-    entries = entries[order]
+    entries = runs.entries[order]
     entries["shared"] = prefixes
-    return entries, [leads[bounds[number] : bounds[number + 1]] for number in order]
+    return entries, runs.leads(order)
 
 
 def _repeated_windows(entries: np.ndarray, leads: list[bytes], width: int) -> np.ndarray:
