@@ -104,9 +104,9 @@ def find_cuts(df: DataFrame, keys: Sequence[str], order: Order) -> Cuts | None:
     hashes, places, *values = zip(*hot)
     is_hot = key_hash(keys).isin(set(hashes))
     # The hash decides for keys of any type. Naming the values too lets a scan skip other rows.
-    for key, found in zip(plain, map(set, values)):
-        is_listed = F.col(key).isin(found - {None})
-        is_hot &= F.isnull(key) | is_listed if None in found else F.isnotnull(key) & is_listed
+    for key, listed in zip(plain, map(set, values)):
+        is_listed = F.col(key).isin(listed - {None})
+        is_hot &= (F.isnull(key) | is_listed) if None in listed else (F.isnotnull(key) & is_listed)
     return Cuts(list(places), is_hot)
 
 
