@@ -25,6 +25,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearline.functions.arrays import bind
 from wearline.llm import anchors
 from wearline.llm.anchors import Segments
 from wearline.llm.batches import hash_each, lookup, offsets_of, text_slices
@@ -70,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200) -> DataFrame:
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         spans.alias("spans"),
-        _without(F.col("text"), spans).alias("kept"),
+        bind(F.col("text"), lambda whole: _without(whole, spans)).alias("kept"),
     )
 
 
