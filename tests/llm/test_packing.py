@@ -56,9 +56,11 @@ def fewest_bins(lengths: tuple, rooms: tuple, capacity: int) -> int:
     "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
 def test_pieces_hold_the_tokenizers_ids(spark, name, by_word):
-    odd = "It's é ́x ΟΔΟΣ İ\x1c\x85 <|endoftext|>a 12,5 😀\r\n\tJ̌ 　 '"
+    odd = "It's é ́x ΟΔΟΣ İ\x1c\x85 <|endoftext|>a 12,5 a|b | 😀\r\n\tJ̌ 　 '"
     rows = [(1, None), (2, ""), (3, " \n"), (4, odd), (4, odd), (None, "no id"), (5, "a " * 49)]
     rows += [(6, prose(random.Random(0), 5000)), (7, "a " * 50)]
+    characters = [*map(chr, range(9, 0x110)), *"aS .'" * 30, "<|ENDOFTEXT|>", "\u030c"]
+    rows.append((8, "".join(random.Random(1).choices(characters, k=50_000))))
     docs = with_clashes(documents(spark, rows))
     pieces = cut_into_pieces(docs, tokenizer_file(name), 50, 1, by_word)
     assert_same_rows(pieces, expected_pieces(rows, name, 50))

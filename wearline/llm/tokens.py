@@ -1,7 +1,8 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
+import os
+import string
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wearline.llm.batches import offsets_of, split_words, text_slices
+from wearline.llm.batches import text_slices
 from wearline.llm.tables import readable_text
 
-ID_TYPE = np.dtype("<u4")
-
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_ID = np.dtype("<u4")
 _CACHED_WORDS = 750_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
+_SEPARATOR = " | "
+
+# Latin-1 letters, which Unicode normalisation leaves alone, and punctuation that starts no special
+# token or contraction. Such words are looked up in lower case, apart from their punctuation.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = '!"#$%&()*,.:;?'
 
 
 def cut_into_pieces(
@@ -31,55 +37,87 @@ def cut_into_pieces(
     is one piece that holds ``end_id``. Repeated rows give repeated pieces.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; it is read where the
-    application starts and sent to the executors. Set ``by_word`` if the tokenizer drops white space
-    and never looks across it. Each task then tokenizes a word only once, which is much faster.
+    application starts and sent to the executors. Set ``by_word`` if the tokenizer lower-cases,
+    drops white space, and cuts there and between letters and punctuation. A worker then tokenizes
+    each word only once, which gives the same ids many times faster.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    shared = docs.sparkSession.sparkContext.broadcast({"file": Path(tokenizer_file).read_bytes()})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = None, {}
+        # A worker keeps its copy of a broadcast value from task to task, and the encoder with it.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["file"])
+        encode = shared.value["encoder"].by_word if by_word else shared.value["encoder"].whole
         for batch in text_slices(batches):
-            tokenizer = tokenizer or Tokenizer.from_buffer(definition.value)
-            if by_word:
-                encoded = _encode_by_word(tokenizer, batch["text"], known)
-            else:
-                encoded = [_encode(tokenizer, text) for text in batch["text"].to_pylist()]
-            yield _pieces(batch["doc_id"], encoded, max_tokens, end_id)
+            yield _pieces(batch["doc_id"], encode(batch["text"]), max_tokens, end_id)
 
     return docs.select(F.col("doc_id").cast("long"), readable_text()).mapInArrow(tokenize, _PIECES)
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
-    if len(known) > _CACHED_WORDS:
-        known.clear()
-    words = split_words(texts)
-    new = [word for word in words.vocabulary if word not in known]
-    for first in range(0, len(new), _WORDS_PER_CALL):
-        some = new[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        bounds = (offsets_of(counts) * ID_TYPE.itemsize).tolist()
-        known.update(zip(some, [ids[start:stop] for start, stop in pairwise(bounds)]))
-
-    spelled = pa.array([known[word] for word in words.vocabulary], pa.binary()).take(words.codes)
-    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, spelled), b"").to_pylist()
-
-
-def _pieces(
-    doc_ids: pa.Array, encoded: list[bytes], max_tokens: int, end_id: int
-) -> pa.RecordBatch:
-    end, step = np.array(end_id, ID_TYPE).tobytes(), max_tokens * ID_TYPE.itemsize
+class _Encoder:
+    """A tokenizer, and the ids of the words that it has seen. Ids are kept as bytes."""
+
+    def __init__(self, definition: bytes) -> None:
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_buffer(definition)
+        self.separator = self._encode(_SEPARATOR)
+        self.known = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._encode(text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+    def by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_PUNCTUATION}]*$")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _PUNCTUATION)), words)
+        endings = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+
+        of_parts = self._remembered(pa.concat_arrays([stems, endings]))
+        of_words = pc.binary_join_element_wise(of_parts[: len(words)], of_parts[len(words) :], b"")
+        spelled = pa.ListArray.from_arrays(split.offsets, of_words.take(coded.indices))
+        return pc.binary_join(spelled, b"")
+
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Those that are not known yet are tokenized and become known."""
+        known_words, known_ids = (values[:_CACHED_WORDS] for values in self.known)
+        coded = words.dictionary_encode()
+        codes = pc.index_in(known_words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(known_words) + np.arange(len(new))
+        calls = [new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL)]
+        ids = pa.concat_arrays([known_ids, *map(self._each, calls)])
+        self.known = pa.concat_arrays([known_words, new]), ids
+        return ids.take(places).take(coded.indices)
+
+    def _each(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, from a single call unless a word has the separator's id itself."""
+        ids = self._encode(_SEPARATOR.join([*words.to_numpy(zero_copy_only=False), ""]))
+        ends = np.flatnonzero(ids == self.separator) if len(self.separator) == 1 else []
+        if len(ends) != len(words):
+            return self.whole(words)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32) * _ID.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _encode(self, text: str) -> np.ndarray:
+        [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, _ID)
+
+
+def _pieces(doc_ids: pa.Array, encoded: pa.Array, max_tokens: int, end_id: int) -> pa.RecordBatch:
+    end, step = np.array(end_id, _ID).tobytes(), max_tokens * _ID.itemsize
     rows, numbers, ids = zip(
         *[
             (row, number, whole[start : start + step])
-            for row, whole in enumerate(text_ids + end for text_ids in encoded)
+            for row, whole in enumerate(of_text + end for of_text in encoded.to_pylist())
             for number, start in enumerate(range(0, len(whole), step))
         ]
     )
@@ -88,7 +126,7 @@ def _pieces(
             "doc_id": doc_ids.take(np.array(rows)),
             "piece": pa.array(numbers, pa.int32()),
             "start": np.array(numbers) * max_tokens,
-            "length": [len(piece) // ID_TYPE.itemsize for piece in ids],
+            "length": [len(piece) // _ID.itemsize for piece in ids],
             "ids": pa.array(ids, pa.binary()),
         }
     )
