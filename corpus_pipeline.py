@@ -2,8 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 works on all that the stage before it kept. All but the last return the columns of ``documents``.
-Null and empty texts pass through the filters and are packed as an end-of-document token, and an
-empty table gives an empty result.
+
+Texts may have any length. Null and empty ones are duplicates of nothing and are packed as an
+end-of-document token. A row with a null id is a document like any other, and a null source is a
+source. Of repeated rows and of ties the filters keep the first by id. Further columns are left out,
+whatever their names, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
