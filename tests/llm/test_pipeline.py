@@ -13,7 +13,7 @@ from wearline.llm.tables import read_corpus_table, store
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, toxic int"
 
-TOXIC, EXACT_COPY, NEAR_COPY, QUOTING = 1000, 1001, 1002, 1003
+TOXIC, EXACT_COPY, NEAR_COPY, QUOTING, LONG = range(1000, 1005)
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +26,7 @@ def folder(spark, tmp_path_factory):
         EXACT_COPY: texts[1],
         NEAR_COPY: f"{texts[2]} two more",
         QUOTING: f"{texts[3]}!\nits own line",
+        LONG: prose(rng, 50_000),
     }
     rows = [(i, text, "en", "hot" if i % 3 else "rare", len(text)) for i, text in texts.items()]
     rows += [(2000, None, None, None, None), (None, "", "en", "hot", 0), rows[4]]
@@ -44,13 +45,24 @@ def test_each_stage_takes_effect(spark, folder):
         assert name == "packing" or docs.dtypes == table(spark, DOCUMENTS, []).dtypes
     ids = {name: Counter(row.doc_id for row in rows) for name, rows in after.items()}
 
-    clean = Counter([*[i for i in range(150) if i % 5], QUOTING, 2000, None])
+    clean = Counter([*[i for i in range(150) if i % 5], QUOTING, LONG, 2000, None])
     assert ids["toxicity"] == clean + Counter([4, EXACT_COPY, NEAR_COPY])
     assert ids["line_dedup"] == clean + Counter([NEAR_COPY])
     assert (QUOTING, "its own line", "en", "hot", 12) in after["line_dedup"]
     assert ids["near_duplicates"] == clean
     assert set(after["mixing"]) < set(after["near_duplicates"]) and max(ids["mixing"].values()) > 1
-    assert ids["packing"] == ids["mixing"]
+    assert Counter(row.doc_id for row in after["packing"] if row.piece == 0) == ids["mixing"]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, folder, name, stage):
+    docs = read_corpus_table(spark, folder, "documents")
+    ids = Counter(row.doc_id for row in stage(spark, docs, folder).select("doc_id").collect())
+    expected = {"line_dedup": (1, 1, 1), "near_duplicates": (1, 1, 1), "packing": (2, 1, 1)}
+    if name in expected:
+        assert (ids[4], ids[2000], ids[None]) == expected[name] and ids[LONG]
+    else:
+        assert ids and ids[4] % 2 == 0
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
