@@ -1,5 +1,8 @@
 """Options of the reshaping, encoding and binning operators, and running user code."""
 
+import json
+from collections import defaultdict
+from contextlib import suppress
 from math import inf, nan
 
 import numpy as np
@@ -7,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, settings, table, write_tables
+from tests.support import assert_same_rows, load_rows, settings, table, write_tables
 from wearline.errors import TooLargeError
 from wearline.operators import (
     binning,
@@ -18,6 +21,7 @@ from wearline.operators import (
     tabulate,
     user_code,
 )
+from wearline.queries.monitoring import export_field_census
 from wearline.queries.reshaping import flatten_documents
 
 
@@ -161,6 +165,29 @@ def test_documents_with_more_keys_than_columns_still_give_all_cells(spark, tmp_p
     assert "max_keys" in caplog.text
 
 
+@pytest.mark.parametrize("tables", ["typical", "odd"])
+def test_the_field_census_agrees_with_pythons_parser(spark, request, tables):
+    kinds = {type(None): "null", bool: "boolean", str: "string", list: "list"}
+
+    def fields(document: dict, prefix: str = ""):
+        for key, value in document.items():
+            if not isinstance(value, dict):
+                yield prefix + key, kinds.get(type(value), "number")
+            elif len(value) == 1 and min(value).startswith("$"):
+                yield prefix + key, min(value)
+            else:
+                yield from fields(value, f"{prefix}{key}.")
+
+    folder, lines = request.getfixturevalue(tables), defaultdict(set)
+    for line in load_rows(folder, "damage_exports"):
+        with suppress(json.JSONDecodeError):
+            document = json.loads(line["body"] or "")
+            for field in fields(document) if isinstance(document, dict) else []:
+                lines[field].add(line["line_id"])
+    census = export_field_census(spark, folder).drop("line_share", "mixed")
+    assert_same_rows(census, [(*field, len(ids), min(ids)) for field, ids in lines.items()])
+
+
 def test_bin_counts_agree_with_pandas(spark):
     values = pd.Series([0, 1, 2, 2, 2, 5, 9, 10, nan])
     rows = table(spark, "a double, b double", zip(values, values))

@@ -92,17 +92,26 @@ def test_spread_shape_and_quantiles_over_a_stretch_of_time(rows, frame, either_w
     assert_same_rows(result.select("n", *wanted), expected)
 
 
-def test_upsampling_from_the_first_midnight_with_a_limit(spark, either_way):
-    hours = [5, 21, 28, 90, 91, 140]
-    series = pd.Series(np.arange(6.0), pd.Timestamp("2024-03-30") + pd.to_timedelta(hours, "h"))
-    rows = table(spark, "k int, at timestamp_ntz, x double", [(1, *e) for e in series.items()])
-    anchored = rows.join(resample.first_midnights(rows, ["k"], "at"), "k")
-    period, methods = Anchored(timedelta(hours=7), "origin"), ["exact", "pad", "backfill"]
-    result = resample.upsample(anchored, ["k", "origin"], "at", ["x"], "x", period, "", methods, 2)
-    grid = series.resample("7h")
-    expected = pd.concat([grid.asfreq(), grid.ffill(2), grid.bfill(2)], axis=1, keys=methods)
+def test_resampling_from_each_first_midnight_with_a_limit(rows, frame, either_way):
+    at = F.expr("TIMESTAMP_NTZ '2024-03-20' + make_dt_interval(0, int(n))")
+    timed = rows.withColumn("at", at).dropna(subset="x")
+    anchored = timed.join(resample.first_midnights(timed, ["key"], "at"), "key")
+    keys, period = ["key", "origin"], Anchored(timedelta(hours=7), "origin")
+    methods = ["exact", "pad", "backfill"]
+    filled = resample.upsample(anchored, keys, "at", ["n"], "x", period, "", methods, limit=2)
+    counted = resample.downsample(anchored, keys, "at", period, {"n": F.count("*")}, {"n": 0})
+    result = filled.join(counted.withColumnRenamed("period_start", "grid_at"), [*keys, "grid_at"])
+
+    def by_pandas(key: int, group: pd.DataFrame) -> pd.DataFrame:
+        times = pd.Timestamp("2024-03-20") + pd.to_timedelta(group.n, "h")
+        grid = group.x.set_axis(times).resample("7h")
+        columns = [grid.asfreq(), grid.ffill(2), grid.bfill(2), grid.count()]
+        return pd.concat(columns, axis=1, keys=[*methods, "n"]).assign(key=key)
+
+    expected = pd.concat([by_pandas(*group) for group in frame.dropna(subset="x").groupby("key")])
     assert_same_rows(
-        result.select(F.col("grid_at").cast("string"), *methods), expected.rename(str).reset_index()
+        result.select(F.col("grid_at").cast("string"), *methods, "n", "key"),
+        expected.rename(str).reset_index(names="at"),
     )
 
 

@@ -99,9 +99,8 @@ def usage_panel(
     grid = resample.upsample(
         used, keys, "read_at", ["reading_id"], "damage", period, "damage_", methods, limit
     )
-    counts = used.groupBy(*SERIES_KEY, period.start_of("read_at").alias("grid_at")).agg(
-        F.count("*").alias("reading_count")
-    )
+    counts = resample.downsample(used, keys, "read_at", period, {"reading_count": F.count("*")})
+    counts = counts.select(*SERIES_KEY, F.col("period_start").alias("grid_at"), "reading_count")
     return (
         grid.join(counts, [*SERIES_KEY, "grid_at"], "left")
         .join(_driving_per_step(trips, series, step), ["vehicle_id", "grid_at"], "left")
