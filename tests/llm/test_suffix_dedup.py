@@ -62,7 +62,7 @@ def test_hot_seeds_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "hot_items", eager_hot_items)
     rows = corpus(60)
     assert_same_rows(remove_repeated_passages(documents(spark, rows), 60), brute_force(rows, 60))
-    assert len(found_hot[0][0])
+    assert len(found_hot[0][0]) > 2
 
 
 def test_two_hops_change_nothing(spark, monkeypatch):

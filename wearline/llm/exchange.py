@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.llm.batches import run_bounds
-from wearline.llm.expressions import uniform
 
 # Bounds what ``hot_items`` collects and its callers broadcast: 16 MB.
 MAX_HOT_ITEMS = 1_000_000
@@ -80,24 +79,24 @@ def per_bucket(rows: DataFrame, reduce: TableFunction, schema: str) -> DataFrame
 def hot_items(
     texts: DataFrame, items_of: BatchFunction, hot_count: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The items that occur in about ``hot_count`` different variants or more.
+    """The items that would be sent about ``hot_count`` times or more.
 
-    ``items_of`` turns batches of ``text`` into 64-bit pairs ``item`` and ``variant``. It runs on a
+    ``items_of`` turns batches of ``text`` into a 64-bit ``item`` per occurrence. It runs on a
     sample of the texts, so the answer may decide where work is done but never what the result is.
     Returns the items, sorted as unsigned numbers, and their counts in the sample.
     """
     fraction = _SAMPLES_PER_HOT_ITEM / max(hot_count, _LEAST_HOT_COUNT)
     found = (
-        texts.where(uniform("text") < fraction)
-        .select("text")
-        .mapInArrow(items_of, "item long, variant long")
+        texts.select("text")
+        .sample(fraction, seed=0)
+        .mapInArrow(items_of, "item long")
         .groupBy("item")
-        .agg(F.count_distinct("variant").alias("variants"))
-        .where(F.col("variants") >= _SAMPLES_PER_HOT_ITEM)
-        .orderBy(F.desc("variants"), "item")
+        .count()
+        .where(F.col("count") >= _SAMPLES_PER_HOT_ITEM)
+        .orderBy(F.desc("count"), "item")
         .limit(MAX_HOT_ITEMS)
         .toArrow()
     )
     items = found["item"].to_numpy().view(np.uint64)
     order = np.argsort(items)
-    return items[order], found["variants"].to_numpy()[order]
+    return items[order], found["count"].to_numpy()[order]

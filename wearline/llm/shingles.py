@@ -66,15 +66,14 @@ def shared_tokens(docs: DataFrame, words: int, shingle_count: int) -> DataFrame:
 
     A token's weight comes in several rows that add up. ``shingle_count``, the total size of the
     distinct sets, decides the number of buckets. A hot shingle is not gathered: it stays a token of
-    its own and travels to the bucket of its set.
+    its own, and each set sends it to another bucket.
     """
     texts = docs.select(readable_text())
     buckets = Buckets.enough_for(docs.sparkSession, shingle_count, BUCKET_SHINGLES)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _new_sets(batches, words):
-            columns = sets.shingles, sets.keys[sets.owners(), 0]
-            yield pa.record_batch([c.view(np.int64) for c in columns], ["item", "variant"])
+            yield pa.record_batch({"item": sets.shingles.view(np.int64)})
 
     hot = docs.sparkSession.sparkContext.broadcast(
         hot_items(texts, occurrences, shingle_count / buckets.count / 2)
@@ -132,7 +131,7 @@ def _new_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[_Sets]:
 def _postings(sets: _Sets, hot: np.ndarray, buckets: int, packs: int) -> pa.RecordBatch:
     """One row per pack: its shingles, the sets they are from, and how many are from each."""
     owners = sets.owners()
-    routes = np.where(arrays.lookup(hot, sets.shingles) < 0, sets.shingles, sets.keys[owners, 0])
+    routes = sets.shingles + sets.keys[owners, 0] * (arrays.lookup(hot, sets.shingles) >= 0)
     rows = []
     for bucket, places in by_bucket(routes % buckets % packs):
         bounds = arrays.run_bounds(owners[places])

@@ -10,8 +10,8 @@ with its suffix in ``width - o`` bytes and with its lead in ``o`` bytes. Hashes
 and buckets; every match is one of the bytes themselves.
 
 Two things keep buckets even. Segments that a task sees more than once are settled there and sent
-only once. And the windows of a seed that is frequent in many different surroundings are sorted one
-by one, in the buckets that their whole content chooses.
+only once. And the windows of a seed that would fill a bucket by itself are sorted one by one, in
+the buckets that their whole content chooses.
 """
 
 import zlib
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from wearline.functions.arrays import bind
 from wearline.llm import anchors
 from wearline.llm.anchors import Segments
-from wearline.llm.batches import hash_each, lookup, offsets_of, text_slices
+from wearline.llm.batches import lookup, offsets_of, text_slices
 from wearline.llm.exchange import Buckets, by_bucket, hot_items
 from wearline.llm.sorted_runs import common_prefixes, front_code, front_decode, merge_runs
 from wearline.llm.tables import keyed, store
@@ -81,16 +81,14 @@ def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     suffix_count = size / anchors.mean_spacing(width)
     buckets = Buckets.enough_for(texts.sparkSession, suffix_count, BUCKET_SUFFIXES)
 
-    def seeds_in_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             chunk = _Chunk(batch, width)
             for segments in anchors.find_segments(chunk.buffer, chunk.offsets, width):
-                surroundings = hash_each(chunk.cut(segments.starts, segments.ends))
-                columns = chunk.seeds(segments), surroundings
-                yield pa.record_batch([c.view(np.int64) for c in columns], ["item", "variant"])
+                yield pa.record_batch({"item": chunk.seeds(segments).view(np.int64)})
 
     hot_seeds = texts.sparkSession.sparkContext.broadcast(
-        hot_items(texts, seeds_in_surroundings, suffix_count / buckets.count)[0]
+        hot_items(texts, seeds, suffix_count / buckets.count)[0]
     )
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
