@@ -63,8 +63,9 @@ CHECK_DECLARED_RULES_SQL = " UNION ALL ".join(
          "powertrain IN ('diesel', 'petrol', 'electric', 'hybrid')"),
         ("trips", "ended_at", "required", "be given", "ended_at IS NOT NULL"),
         ("trips", "distance_km", "range", "be above 0 and at most 500",
-         "distance_km > 0 AND distance_km <= 500"),
-        ("trips", "temp_c", "range", "be at least -40 and at most 60", "temp_c BETWEEN -40 AND 60"),
+         "isfinite(distance_km) AND distance_km > 0 AND distance_km <= 500"),
+        ("trips", "temp_c", "range", "be at least -40 and at most 60",
+         "isfinite(temp_c) AND temp_c BETWEEN -40 AND 60"),
         ("component_damages", "mileages", "required", "be given", "mileages IS NOT NULL"),
         ("component_damages", "mileages", "length", "be at least 2 long", "len(mileages) >= 2"),
     ]
