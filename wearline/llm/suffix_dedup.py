@@ -31,7 +31,7 @@ from wearline.llm.anchors import Segments
 from wearline.llm.batches import lookup, offsets_of, text_slices
 from wearline.llm.exchange import Buckets, by_bucket, hot_items
 from wearline.llm.sorted_runs import common_prefixes, front_code, front_decode, merge_runs
-from wearline.llm.tables import keyed, store
+from wearline.llm.tables import attach, keyed, store
 
 BUCKET_SUFFIXES = 300_000
 
@@ -67,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200) -> DataFrame:
 
     merged = store(_merged(_repeated_spans(docs.select("key", "text"), width)))
     spans = F.ifnull("spans", F.array())
-    return docs.join(merged, "key", "left").select(
+    return attach(docs, merged, "key").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         spans.alias("spans"),
