@@ -100,7 +100,8 @@ def _with_window_sums(blocks: Blocks) -> Blocks:
         anchors |= {f"_{half}_{f}": earliest(value, reach) for f, value in own.items()}
         for name, powers in _POWER_SUMS.items():
             distances = {f: own[f] - F.col(f"_{half}_{f}") for f in powers}
-            scans[f"_{half}{name}"] = total(_product(distances, powers), reach)
+            term = F.when(own[min(powers)].isNotNull(), _product(distances, powers))
+            scans[f"_{half}{name}"] = total(term, reach)
         for name, scan in (("_sum", total), ("_min", least), ("_max", greatest)):
             scans[f"_{half}{name}"] = scan(own["v"], reach)
 
@@ -121,4 +122,5 @@ def _with_window_sums(blocks: Blocks) -> Blocks:
 
 
 def _product(bases: Mapping[str, Column], powers: Mapping[str, int]) -> Column:
-    return math.prod(F.pow(bases[factor], power) for factor, power in powers.items())
+    factors = [bases[factor] for factor, power in powers.items() for _ in range(power)]
+    return math.prod(factors, start=F.lit(1.0))
