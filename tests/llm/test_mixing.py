@@ -56,6 +56,13 @@ def test_the_shuffle_is_global_and_depends_only_on_the_seed(spark, skewed, monke
         assert mixed == mix_sources(skewed.repartition(3), tempered(2)).collect()
 
 
+def test_any_columns_of_a_mix_can_be_selected(skewed):
+    mixed = mix_sources(skewed.where("doc_id < 100"), tempered(2))
+    whole = mixed.toArrow()
+    for names in (["doc_id", "text"], ["source", "doc_id", "copy"], ["text"]):
+        assert_same_rows(mixed.select(names), whole.select(names))
+
+
 def test_a_tiny_source_is_repeated_thousands_of_times(spark):
     docs = table(spark, SCHEMA, [(1, "x" * 99_998, "large"), (2, "", "tiny")])
     copies = [row["copy"] for row in mix_sources(docs, {"tiny": 1}, epochs=0.5).collect()]

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.arrays import bind
+from wearline.functions.missing import named
 from wearline.llm.exchange import shuffle_partitions
 from wearline.llm.expressions import running_sums, uniform
-from wearline.llm.tables import store, unpack_row, whole_row
+from wearline.llm.tables import store, unpack_row
 from wearline.operators.skew import join_null_safe, lookup_join
 
 MAX_BROADCAST_BYTES = 16 << 20
@@ -74,8 +75,12 @@ def mix_sources(
         F.sum(row_bytes), F.max(F.col("least") + F.array_size("cumulative"))
     ).first()
 
+    # The input's columns travel under numbers: Spark fails to prune a struct beneath generators.
+    carried = {f"column_{place}": name for place, name in enumerate(docs.columns)}
     rows = docs.select(
-        "source", F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity"), whole_row(docs)
+        "source",
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity"),
+        *[named(name).alias(number) for number, name in carried.items()],
     )
     if (rates_bytes or 0) <= MAX_BROADCAST_BYTES:
         rated = join_null_safe(rows, F.broadcast(rates), ["source"], "inner")
@@ -83,17 +88,18 @@ def mix_sources(
         rated = lookup_join(rows, rates, ["source"], "inner")
 
     passed = F.filter("cumulative", lambda probability: probability <= uniform("identity"))
-    counted = rated.select("identity", "row", (F.col("least") + F.array_size(passed)).alias("n"))
+    counted = rated.select("identity", *carried, (F.col("least") + F.array_size(passed)).alias("n"))
     batches = counted.where("n > 0").withColumn(
         "first", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(_COPIES_PER_TASK)))
     )
     if (most_copies or 0) > _COPIES_PER_TASK:
         batches = batches.repartition(shuffle_partitions(docs.sparkSession), "identity", "first")
     last = F.least(F.col("first") + _COPIES_PER_TASK, "n") - 1
-    copies = batches.select("identity", "row", F.explode(F.sequence("first", last)).alias("copy"))
+    copies = batches.withColumn("copy", F.explode(F.sequence("first", last)))
 
+    row = F.struct(*[F.col(number).alias(name) for number, name in carried.items()]).alias("row")
     shuffled = _sorted_by_uniform_key(
-        copies.select("row", "copy", uniform("identity", "copy").alias("shuffle_key"))
+        copies.select(row, "copy", uniform("identity", "copy").alias("shuffle_key"))
     )
     return unpack_row(shuffled, copy=F.col("copy"), shuffle_key=F.col("shuffle_key"))
 
