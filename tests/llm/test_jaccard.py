@@ -11,7 +11,8 @@ import pytest
 
 from tests.llm.corpora import documents, prose, run_corpus_sql, with_clashes
 from tests.support import assert_same_rows, table
-from wearline.llm import exchange, queries, shingles
+from wearline.llm import exchange, jaccard, queries, shingles
+from wearline.llm.cliques import clique_links, find_cliques
 from wearline.llm.components import connected_components
 from wearline.llm.jaccard import drop_near_duplicates, jaccard_join
 from wearline.llm.set_trie import Tile
@@ -79,6 +80,48 @@ def test_hot_shingles_two_hops_and_small_tiles_change_nothing(spark, rows, monke
     assert_same_rows(jaccard_join(docs, slice_tokens=2_000), brute_force(rows, 80, 5))
 
 
+def test_cliques_beside_looser_copies_lose_no_link_and_count_none_twice(spark, monkeypatch):
+    rng = random.Random(2)
+    original = prose(rng, 300)
+    families = original, edited(rng, original, 4), prose(rng, 300)
+    texts = [
+        edited(rng, family, rng.choice([1, 1, 2, 2, 3, 5, 8]))
+        for family, size in zip(families, (150, 60, 90))
+        for _ in range(size)
+    ]
+    rows = list(enumerate(rng.sample(texts * 2, 400)))
+    proven = []
+
+    def noted(cliques):
+        proven.append(cliques.count())
+        return clique_links(cliques)
+
+    monkeypatch.setattr(jaccard, "clique_links", noted)
+    found = jaccard_join(documents(spark, rows), slice_tokens=4_000)
+    assert_same_rows(found, brute_force(rows, 80, 5))
+    assert proven[0] > 100
+
+
+def test_a_clique_ends_exactly_where_two_members_could_fail_to_link(spark):
+    centre = list(range(20))
+    sets = [(centre, 20), (centre[2:], 18), (centre[:-2], 18), (centre[3:], 17), (centre, 23)]
+    classes = table(
+        spark,
+        "class_id long, copies long, n_shingles long, group long, group_size long,"
+        " tokens array<long>, weights array<int>",
+        [(i, i + 1, size, 7, 5, held, [1] * len(held)) for i, (held, size) in enumerate(sets)],
+    )
+    links = clique_links(find_cliques(classes, Fraction(4, 5)))
+    assert_same_rows(links, [(0, 5, 0), (1, 4, 0), (2, 3, 0)])
+
+
+def test_members_of_a_clique_are_sent_only_to_those_outside_it(spark):
+    members = [(i, 1, leader, 9) for leader in (1, 2) for i in range(500)] + [(500, 1, 2, None)]
+    memberships = table(spark, "class_id long, cost int, leader long, clique long", members)
+    sent = jaccard._tiled(jaccard._sliced(memberships, slice_tokens=10))
+    assert_same_rows(sent.groupBy("leader", "clique").count(), [(2, 9, 500), (2, None, 51)])
+
+
 def test_one_row_of_each_group_stays_whole(spark):
     rows = [(5, "a b c"), (2, "A b  c"), (2, "A b  c"), (None, "a b c"), (7, None), (7, None)]
     docs = with_clashes(documents(spark, rows))

@@ -8,8 +8,11 @@
    enough weight remains. A class joins the group of the *leader* of each of its prefix tokens,
    the smallest class with that token in its prefix. Near copies have few leaders, so few copies of
    a class are sent, and a pair counts only in the group that owns its first common token.
-4. Large groups are cut into slices. Each pair of slices is a tile, joined by ``set_trie``.
-5. Tiles return link counts and spanning trees, which are merged into components.
+4. In large groups, a bound on the overlap proves which near copies all link with each other (see
+   ``cliques``). Such pairs are counted without meeting, so they take linear time.
+5. Large groups are cut into slices. Each pair of slices, unless both are of one clique, is a tile,
+   and so is each small group. Tiles are joined by ``set_trie``.
+6. Tiles and cliques give link counts and spanning trees, which are merged into components.
 """
 
 from fractions import Fraction
@@ -17,12 +20,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearline.llm.cliques import clique_links, find_cliques
 from wearline.llm.components import connected_components
 from wearline.llm.exchange import shuffle_partitions
 from wearline.llm.set_trie import join_tile
 from wearline.llm.shingles import describe_sets, shared_tokens
 from wearline.llm.tables import attach, keyed, store, unpack_row
-from wearline.operators.skew import lookup_join
+from wearline.operators.skew import join_null_safe, lookup_join
 
 SLICE_TOKENS = 65_536
 
@@ -145,27 +149,77 @@ def _memberships(classes: DataFrame) -> DataFrame:
 
 
 def _join_groups(classes: DataFrame, ratio: Fraction, slice_tokens: int) -> DataFrame:
-    """Per tile and class with links there: ``class_id``, ``n_links`` and a connected ``root``."""
+    """Per tile or clique and class there: ``class_id``, ``n_links`` and a connected ``root``."""
     memberships = store(_memberships(classes))
-    slice_count = F.least(F.ceil(F.sum("cost") / slice_tokens), F.count("*"))
-    large = memberships.groupBy("leader").agg(slice_count.alias("slices")).where("slices > 1")
-    slices = F.ifnull("slices", F.lit(1))
-    tiles = (
-        lookup_join(memberships, large, ["leader"])
-        .join(classes, "class_id")
-        .withColumn("slice", F.pmod(F.xxhash64("class_id"), slices))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-    )
+    crowded = classes.join(_largest_groups(memberships, slice_tokens), "class_id")
+    cliques = store(find_cliques(crowded, ratio))
+    memberships = store(memberships.join(cliques.drop("copies"), "class_id", "left"))
+
     tile = ["leader", "low", "high"]
-    member = ["slice", "class_id", "n_shingles", "copies", "tokens", "weights", "owned"]
+    member = ["slice", "class_id", "clique", "n_shingles", "copies", "tokens", "weights", "owned"]
     return (
-        tiles.select(*tile, *member)
+        _tiled(_sliced(memberships, slice_tokens).join(classes, "class_id"))
+        .select(*tile, *member)
         .repartition(shuffle_partitions(classes.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(
             lambda members: join_tile(members, ratio), "class_id long, n_links long, root long"
         )
+        .unionByName(clique_links(cliques))
+    )
+
+
+def _largest_groups(memberships: DataFrame, slice_tokens: int) -> DataFrame:
+    """Per class in groups of more than a slice: the largest such ``group`` and ``group_size``."""
+    large = (
+        memberships.groupBy("leader")
+        .agg(F.sum("cost").alias("group_cost"), F.count("*").alias("group_size"))
+        .where(F.col("group_cost") > slice_tokens)
+    )
+    return (
+        lookup_join(memberships.select("class_id", "leader"), large, ["leader"], "inner")
+        .groupBy("class_id")
+        .agg(F.max(F.struct("group_size", F.col("leader").alias("group"))).alias("largest"))
+        .select("class_id", "largest.*")
+    )
+
+
+def _sliced(memberships: DataFrame, slice_tokens: int) -> DataFrame:
+    """Add the number of ``slices`` of the group, and where those of the member's ``part`` are.
+
+    A clique that fills a slice is a part of its own; the other members make up the null part. A
+    part has ``part_slices`` slices from ``start`` on.
+    """
+    shares = (
+        memberships.groupBy("leader", "clique")
+        .agg(F.sum("cost").alias("cost"), F.count("*").alias("classes"))
+        .withColumn("part", F.when(F.col("cost") > slice_tokens, F.col("clique")))
+    )
+    slice_count = F.least(F.ceil(F.sum("cost") / slice_tokens), F.sum("classes"))
+    group = Window.partitionBy("leader")
+    stop = F.sum("part_slices").over(group.orderBy("part"))
+    parts = (
+        shares.groupBy("leader", "part")
+        .agg(slice_count.alias("part_slices"))
+        .withColumn("start", stop - F.col("part_slices"))
+        .withColumn("slices", F.sum("part_slices").over(group))
+        .where("slices > 1")
+    )
+    layout = join_null_safe(shares.drop("cost", "classes"), parts, ["leader", "part"], "inner")
+    uncut = {"slices": 1, "part_slices": 1, "start": 0}
+    return lookup_join(memberships, layout, ["leader", "clique"]).fillna(uncut)
+
+
+def _tiled(members: DataFrame) -> DataFrame:
+    """Each member once per tile that its ``slice`` is in; the slices of a clique do not meet."""
+    start, other = F.col("start"), F.col("other")
+    skipped = F.when(F.isnull("part"), 0).otherwise(F.col("part_slices"))
+    return (
+        members.where(F.col("slices") > skipped)
+        .withColumn("slice", start + F.pmod(F.xxhash64("class_id"), "part_slices"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - skipped - 1)))
+        .withColumn("other", F.when(other < start, other).otherwise(other + skipped))
+        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
     )
 
 

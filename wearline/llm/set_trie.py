@@ -15,6 +15,8 @@ import pyarrow as pa
 
 from wearline.llm.batches import offsets_of, ranges
 
+_NO_CLIQUE = -1
+
 
 @dataclass
 class _Node:
@@ -113,10 +115,12 @@ def join_tile(members: pa.Table, threshold: Fraction) -> pa.Table:
 
     Links are counted and merged as they are found, never listed. Each class with a link gets one
     row: how many documents it links to, and the smallest class that these links connect it with.
+    Links within a ``clique`` are known already and left out.
     """
     members = members.sort_by("class_id")
     classes, copies, slices = (members[c].to_numpy() for c in ("class_id", "copies", "slice"))
     low, high = members["low"][0].as_py(), members["high"][0].as_py()
+    cliques = members["clique"].fill_null(_NO_CLIQUE).to_numpy()
     link_counts = np.zeros(len(classes), np.int64)
     roots = np.arange(len(classes))
 
@@ -125,6 +129,8 @@ def join_tile(members: pa.Table, threshold: Fraction) -> pa.Table:
     for member, partners in tile.links(stored, walkers):
         if low == high:
             partners = partners[partners < member]
+        if cliques[member] != _NO_CLIQUE:
+            partners = partners[cliques[partners] != cliques[member]]
         link_counts[member] += copies[partners].sum()
         link_counts[partners] += copies[member]
         if (roots[partners] != roots[member]).any():
