@@ -61,7 +61,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     return store(ordered.select(F.monotonically_increasing_id().alias("key"), "text", "row"))
 
 
-def attach(wide: DataFrame, notes: DataFrame, key: str, how: str = "left") -> DataFrame:
+def attach(wide: DataFrame, notes: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join rows that hold whole texts to a narrow table of notes on some of them.
 
     The notes grow with the corpus, so they are never broadcast, however small their files look.

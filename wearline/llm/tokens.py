@@ -2,13 +2,13 @@
 
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -43,19 +43,31 @@ def cut_into_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
-    shared = docs.sparkSession.sparkContext.broadcast({"file": Path(tokenizer_file).read_bytes()})
+    encode = shared_encoder(docs.sparkSession, tokenizer_file, by_word)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker keeps its copy of a broadcast value from task to task, and the encoder with it.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["file"])
-        encode = shared.value["encoder"].by_word if by_word else shared.value["encoder"].whole
         for batch in text_slices(batches):
             yield _pieces(batch["doc_id"], encode(batch["text"]), max_tokens, end_id)
 
     return docs.select(F.col("doc_id").cast("long"), readable_text()).mapInArrow(tokenize, _PIECES)
 
 
+def shared_encoder(
+    spark: SparkSession, tokenizer_file: str, by_word: bool
+) -> Callable[[pa.Array], pa.Array]:
+    """A function by which tasks turn texts into their ids, as bytes."""
+    shared = spark.sparkContext.broadcast({"file": Path(tokenizer_file).read_bytes()})
+
+    def encode(texts: pa.Array) -> pa.Array:
+        # A worker keeps its copy of a broadcast value from task to task, and the encoder with it.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["file"])
+        encoder = shared.value["encoder"]
+        return encoder.by_word(texts) if by_word else encoder.whole(texts)
+
+    return encode
+
+
 class _Encoder:
     """A tokenizer, and the ids of the words that it has seen. Ids are kept as bytes."""
 
