@@ -15,7 +15,8 @@ from wearline.sources.files import table_path
 # Names that operators use for columns of their own.
 WORKING_NAMES = (
     "key", "row", "item", "bucket", "count", "rate", "weight", "number", "line", "variant",
-    "tokens", "start", "vector", "shard", "identity", "n", "_salt", "a.b",
+    "tokens", "start", "vector", "shard", "identity", "n", "_salt", "a.b", "lane", "prefix",
+    "positives", "member",
 )
 
 

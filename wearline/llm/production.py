@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearline.llm.hard_negatives import build_index, mine_hard_negatives
 from wearline.llm.tokens import cut_into_pieces
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -12,13 +13,22 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 MIXING_TEMPERATURE = 2.0
 TOXIC_SCORE = 0.5
+MINING_SCALE = 256
 
 
-def token_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The documents' pieces with ``ids_crc32``, a checksum of their ids.
+def tokenizer_file(tokenizers: str | None = None) -> str:
+    """The tokenizer's file in the folder ``tokenizers``, by default that in ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
 
-    ``tokenizers`` is the folder of the tokenizer's file, by default the one in ``TOKENIZER_DIR``.
-    """
-    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def token_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The documents' pieces with ``ids_crc32``, a checksum of their ids."""
+    file = tokenizer_file(tokenizers)
     pieces = cut_into_pieces(docs, file, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """The positives and hard negatives of every 100th labelled vector, among all of them."""
+    index = build_index(embeddings, MINING_SCALE)
+    return mine_hard_negatives(index, embeddings.where("vec_id % 100 = 0"), MINING_SCALE)

@@ -7,7 +7,8 @@ states the same result in DuckDB's SQL, which the tests compare the query with.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm import m_tree, production, vp_tree
+from wearline.llm import hard_negatives, m_tree, production, vp_tree
+from wearline.llm.collocations import best_collocations, mine_collocations
 from wearline.llm.jaccard import jaccard_join
 from wearline.llm.language import identify_language, train_language_model
 from wearline.llm.line_dedup import dedup_lines
@@ -17,6 +18,7 @@ from wearline.llm.secret_scan import ENTROPY, FORMATS, find_secrets
 from wearline.llm.suffix_dedup import remove_repeated_passages
 from wearline.llm.tables import read_corpus_table
 from wearline.llm.toxicity import score_toxicity, train_toxicity_model
+from wearline.llm.window_packing import cut_into_windows, fill_windows
 
 
 def _fold(folds: int) -> Column:
@@ -158,3 +160,84 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str, max_edits: int = 1) -> DataFrame:
     """The documents without the lines that repeat an earlier line up to one edit."""
     return dedup_lines(read_corpus_table(spark, folder, "documents"), max_edits)
+
+
+def packed_windows(
+    spark: SparkSession, folder: str, tokenizers: str | None = None, end_id: int = 2
+) -> DataFrame:
+    """Where each piece goes when the whole corpus is packed by one pass of best-fit decreasing."""
+    docs, size = read_corpus_table(spark, folder, "documents"), production.SEQUENCE_TOKENS
+    pieces = cut_into_windows(docs, production.tokenizer_file(tokenizers), size, end_id, True)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return fill_windows(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), size)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that stick together most."""
+    phrases = mine_collocations(read_corpus_table(spark, folder, "documents"))
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    ranked = best_collocations(phrases, 2000).withColumnsRenamed(short_names)
+    return ranked.select("lang", "rank", "phrase", *short_names.values(), "score")
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, phrase, size, count(*) AS f
+    FROM (SELECT lang, size, unnest(list_transform(range(1, len(words) - size + 2),
+              lambda i: array_to_string(words[i:i + size - 1], ' '))) AS phrase
+          FROM pieces, range(1, 5) sizes(size))
+    GROUP BY ALL
+), candidates AS (
+    SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND f >= 30
+), held AS (
+    SELECT lang, array_to_string(words[i:j], ' ') AS phrase, max(f) AS longer
+    FROM candidates, range(1, 5) firsts(i), range(1, 5) lasts(j)
+    WHERE i < j AND j <= size AND j - i + 1 < size GROUP BY ALL
+), weakest AS (
+    SELECT c.lang, c.phrase, c.f AS a, x.f AS l, y.f AS r,
+        (2000000 * c.f::HUGEINT // (x.f + y.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) c
+    JOIN counts x ON x.lang = c.lang AND x.phrase = array_to_string(c.words[:k], ' ')
+    JOIN counts y ON y.lang = c.lang AND y.phrase = array_to_string(c.words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest LEFT JOIN held USING (lang, phrase)
+JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) USING (lang)
+WHERE 100 * coalesce(longer, 0) < 80 * a QUALIFY rank <= 2000
+"""
+
+
+def hard_negative_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every 100th vector."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return production.training_triples(embeddings)
+
+
+HARD_NEGATIVE_TRIPLES_SQL = """
+WITH usable AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS alike,
+        list_inner_product(a.v, c.v)::BIGINT AS score
+    FROM usable a JOIN usable c ON a.vec_id <> c.vec_id AND len(a.v) = len(c.v)
+    WHERE a.vec_id % 100 = 0
+), positives AS (
+    FROM scored WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT
+        AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score QUALIFY rank <= 10
+"""
