@@ -69,6 +69,11 @@ def test_split_stripes_two_hops_and_hot_parts_change_nothing(spark, rows, monkey
     assert_same_rows(mine_collocations(docs, 4, bucket_bytes=1000), plain_collocations(rows, 4))
 
 
+def test_a_bitmap_that_is_full_changes_nothing(spark, rows, monkeypatch):
+    monkeypatch.setattr(stripes, "_MAX_CELLS", 1)
+    assert_same_rows(mine_collocations(table(spark, SCHEMA, rows), 5), plain_collocations(rows, 5))
+
+
 def test_stripes_give_totals_extensions_and_maxima(spark, rows):
     merged = stripes.merged_stripes(table(spark, SCHEMA, rows), 3, 5).collect()
     of_hot_word = [row for row in merged if (row.lang, row.prefix) == ("en", ["the"])]

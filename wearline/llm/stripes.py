@@ -2,7 +2,11 @@
 
 The stripe of a prefix counts the words that follow it. The end of a piece of text counts as a word
 too, so a stripe adds up to the frequency of its prefix. Each task builds the stripes of its own
-text, and stripes of the same prefix are added elementwise after a single shuffle.
+text, and stripes of the same prefix are added elementwise after a shuffle.
+
+A first pass counts words and pairs. No frequent phrase holds a rare pair, so the second pass, for
+the longer phrases, also ends a piece within each pair that a bitmap shows to be rare. The bitmap has
+a bounded size; where pairs share a bit, more stripes are sent but no count changes.
 
 Stripes travel in compressed packets, one per bucket. A prefix that is frequent enough to crowd a
 bucket has its stripe split by the hash of the next word. Hashes only choose buckets: what is
@@ -39,7 +43,11 @@ _PACKETS = "bucket int, keys binary, words binary, per_stripe binary, per_entry
 _MERGED = "key string, total long, top long, extensions map<string, long>"
 
 # The stripes of so many places in the text are built at a time, however long a text is.
-_PLACES = 1 << 20
+_PLACES = 1 << 19
+
+# The bitmap has 16 bits per frequent pair, and 32 MB at most.
+_PAIRS_PER_CELL = 4
+_MAX_CELLS = 1 << 22
 
 # A stripe is split if it could make up this share of a bucket.
 _HOT_SHARE = 1 / 16
@@ -90,7 +98,7 @@ def merged_stripes(
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nameless = (batch.append_column("lang", pa.repeat("", len(batch))) for batch in batches)
-        for _, _, levels in _count(nameless, max_words):
+        for _, _, levels in _count(nameless, range(max_words)):
             for level in levels:
                 each = np.repeat(level.hashes[level.stripes], level.counts)
                 yield pa.record_batch({"item": each.view(np.int64)})
@@ -98,50 +106,83 @@ def merged_stripes(
     bucket_entries = max_words * text_bytes / _BYTES_PER_WORD / buckets.count
     hot = spark.sparkContext.broadcast(hot_items(texts, prefixes, bucket_entries * _HOT_SHARE))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counted in _count(batches, max_words):
-            stripes = _addressed(*counted, *hot.value, buckets.count)
-            yield from _packed(stripes, buckets.first_hop).to_batches()
+    def merge(lengths: range, bitmap: np.ndarray | None = None) -> DataFrame:
+        shared = spark.sparkContext.broadcast(bitmap)
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for counted in _count(batches, lengths, shared.value):
+                stripes = _addressed(*counted, *hot.value, buckets.count)
+                yield from _packed(stripes, buckets.first_hop).to_batches()
+
+        merged = buckets.gather(
+            texts.mapInArrow(send, _PACKETS),
+            lambda packets: _packed(_added(packets, 1)[0], buckets.count),
+            lambda packets: _summaries(*_added(packets, min_count), min_count),
+            _MERGED,
+        )
+        parts = F.split("key", " ")
+        lang, prefix = F.url_decode(parts[0]), F.slice(parts, 2, max_words)
+        return store(merged.select(lang.alias("lang"), prefix.alias("prefix"), *merged.columns[1:]))
+
+    short = merge(range(2))
+    return short.union(merge(range(2, max_words), _frequent_pairs(short))) if max_words > 2 else short
 
-    merged = buckets.gather(
-        texts.mapInArrow(send, _PACKETS),
-        lambda packets: _packed(_added(packets, 1)[0], buckets.count),
-        lambda packets: _summaries(*_added(packets, min_count), min_count),
-        _MERGED,
-    )
-    parts = F.split("key", " ")
-    prefix = F.slice(parts, 2, max_words).alias("prefix")
-    return store(merged.select(F.url_decode(parts[0]).alias("lang"), prefix, *merged.columns[1:]))
+
+def _frequent_pairs(stripes: DataFrame) -> np.ndarray:
+    """A bitmap in which the bit of each pair that is frequent in some language is set."""
+    pairs = stripes.where(F.size("prefix") == 1).select(F.col("prefix")[0], F.explode("extensions"))
+    cells = min(pairs.count() // _PAIRS_PER_CELL + 1, _MAX_CELLS)
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell, bit = _bit_of(*[arrays.hash_each(batch[n].to_pylist()) for n in (0, 1)], cells)
+            yield pa.record_batch({"cell": cell, "bits": bit.view(np.int64)})
+
+    marked = pairs.mapInArrow(bits, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits"))
+    cell, values = (column.to_numpy() for column in marked.toArrow().columns)
+    bitmap = np.zeros(cells, np.uint64)
+    bitmap[cell] = values.view(np.uint64)
+    return bitmap
+
+
+def _bit_of(first: np.ndarray, second: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell and the bit of each pair, from the hashes of its words."""
+    place = arrays.scramble(arrays.scramble(first) + second) % np.uint64(64 * cells)
+    return (place >> 6).view(np.int64), np.uint64(1) << (place & 63)
 
 
 def _count(
-    batches: Iterable[pa.RecordBatch], max_words: int
+    batches: Iterable[pa.RecordBatch], lengths: range, bitmap: np.ndarray | None = None
 ) -> Iterator[tuple[pa.Array, np.ndarray, list[_Level]]]:
-    """For each stretch of text: its distinct words, their hashes, and its stripes by level."""
+    """Per stretch of text: its words, their hashes, and the stripes of prefixes of these lengths."""
     for batch in arrays.text_slices(batches):
         text = _words(batch["text"])
         vocabulary = pa.array(text.vocabulary, pa.string())
         word_hashes, end = arrays.hash_each(text.vocabulary), text.codes[-1]
         languages = batch["lang"].dictionary_encode()
         language_at = languages.indices.to_numpy()[text.owners()]
-
-        for start in range(0, len(text.codes), _PLACES):
-            places = start + np.flatnonzero(text.codes[start : start + _PLACES] != end)
-            keys, prefix_at = languages.dictionary, language_at[places].astype(np.int64)
-            hashes, levels = np.zeros(len(keys), np.uint64), []
+        followers = text.codes[1:]
+        if bitmap is not None:
+            cell, bit = _bit_of(word_hashes[text.codes[:-1]], word_hashes[followers], len(bitmap))
+            followers = np.where(bitmap[cell] & bit, followers, end)
+
+        starts = np.flatnonzero((text.codes[:-1] != end) & ((followers != end) | (lengths.start < 2)))
+        for places in np.array_split(starts, len(starts) // _PLACES + 1):
+            keys, hashes = languages.dictionary, np.zeros(len(languages.dictionary), np.uint64)
+            prefix_at, word_at, levels = language_at[places].astype(np.int64), text.codes[places], []
             while True:
-                cells = prefix_at * len(vocabulary) + text.codes[places]
+                cells = prefix_at * len(vocabulary) + word_at
                 cells, entry_at, counts = np.unique(cells, return_inverse=True, return_counts=True)
                 stripes, words = np.divmod(cells, len(vocabulary))
                 levels.append(_Level(keys, hashes, stripes, words, counts))
-                if len(levels) == max_words:
+                if len(levels) == lengths.stop:
                     break
                 # Each entry is a prefix of the next level.
                 keys = pc.binary_join_element_wise(keys.take(stripes), vocabulary.take(words), " ")
                 hashes = arrays.scramble(hashes[stripes] + word_hashes[words])
-                goes_on = text.codes[places] != end
-                places, prefix_at = places[goes_on] + 1, entry_at[goes_on]
-            yield vocabulary, word_hashes, levels
+                places, prefix_at = places[word_at != end], entry_at[word_at != end]
+                places, word_at = places + 1, followers[places]
+            yield vocabulary, word_hashes, levels[lengths.start :]
 
 
 def _words(texts: pa.Array) -> arrays.Words:
