@@ -2,14 +2,18 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, with_clashes, write_corpus
 from tests.support import assert_same_rows, load_rows, table
-from wearline.llm import queries
+from wearline.llm import queries, toxicity
+from wearline.llm.batches import hash_each, scramble
 from wearline.llm.language import identify_language, train_language_model
 from wearline.llm.tables import read_corpus_table
 from wearline.llm.toxicity import Training, score_toxicity, train_toxicity_model
@@ -56,9 +60,71 @@ def test_ties_and_empty_tables(spark):
     assert identify_language(docs.limit(0), untrained).isEmpty()
 
 
-def test_the_language_model_keeps_to_its_bound(spark, typical):
-    model = train_language_model(read_corpus_table(spark, typical, "documents"), max_entries=2_000)
-    assert 100 < sum(len(gains) for *_, gains in model.levels) <= 2_000
+def plain_words(text: str | None) -> list[str]:
+    runs = regex.findall(r"[\pL\pM]+", (text or "").lower())
+    return [run for run in runs if regex.search(r"\pL", run)]
+
+
+def ngrams(word: str, n: int) -> list[str]:
+    return [f" {word} "[start : start + n] for start in range(len(word) + 3 - n)]
+
+
+def test_the_language_model_knows_every_word_of_its_sample(spark, data):
+    texts = [row["text"] for row in load_rows(f"{data}/sf0.1", "documents")]
+    model = train_language_model(read_corpus_table(spark, f"{data}/sf0.1", "documents"))
+    assert len(model.levels[0][0]) == len(set(plain_words(" ".join({*" ".join(texts).split()}))))
+
+
+def test_the_language_sample_keeps_to_its_bounds_and_holds_small_languages(spark):
+    rng = random.Random(0)
+    rows = [("bb" if n < 100 else "aa", "".join(rng.choices("abcdefgh", k=20))) for n in range(5000)]
+    docs = table(spark, "lang string, text string", [*rows, *[rows[0]] * 2500, ("aa", "x " * 9999)])
+    for bound in ({"max_examples": 100}, {"max_bytes": 2000}):
+        model = train_language_model(docs, **bound)
+        assert 90 < len(model.levels[0][0]) <= 100 and sorted(model.languages) == ["aa", "bb"]
+
+
+def test_stray_labels_fail_nothing_and_cost_no_words(spark):
+    rows = [("aa", "walking talking " * 99 + "rare"), *[(f"x{n}", "stray") for n in range(10_001)]]
+    model = train_language_model(table(spark, "lang string, text string", rows))
+    found = identify_language(documents(spark, [(1, "rare")]), model)
+    assert (len(model.languages), found.first().lang_pred) == (10_002, "aa")
+
+
+def test_languages_equal_a_plain_backoff_scorer(spark, tmp_path):
+    rng = random.Random(3)
+    letters = {"aa": "abcde", "bb": "cdeéf", "cc": "aefgß"}
+    langs = rng.choices([*letters, "aa"], k=120)
+    rows = [(n, prose(rng, rng.randint(0, 6), letters[lang]), lang) for n, lang in enumerate(langs)]
+    rows += [(n, text, None) for n, text in enumerate([None, "1 2", "ABé,zzgz", "zq"], 200)]
+
+    def features(word: str) -> list[list[str]]:
+        return [[word], *[ngrams(word, n) for n in (4, 3, 2, 1)]]
+
+    counts = [{lang: Counter() for lang in letters} for _ in range(5)]
+    for doc_id, text, lang in rows:
+        for word in plain_words(text) if lang and fold(doc_id, 4) != 2 else []:
+            for level, found in zip(counts, features(word)):
+                level[lang].update(found)
+
+    def log_frequency(word: str, lang: str) -> float:
+        for level, found in zip(counts, features(word)):
+            if known := [f for f in found if any(f in seen for seen in level.values())]:
+                floor = 0.25 / max(seen.total() for seen in level.values())
+                return np.mean([np.log(level[lang][f] / level[lang].total() or floor) for f in known])
+        return 0.0
+
+    def identified(text: str | None) -> tuple[str, float]:
+        if not (words := plain_words(text)):
+            return "und", 0.0
+        largest_first = sorted(letters, key=lambda lang: -counts[0][lang].total())
+        sums = np.array([sum(log_frequency(w, lang) for w in words) for lang in largest_first])
+        return largest_first[sums.argmax()], float(1 / np.exp(sums - sums.max()).sum())
+
+    docs = table(spark, "doc_id long, text string, lang string", rows)
+    found = queries.document_languages(spark, write_corpus(tmp_path, documents=docs))
+    expected = [(doc_id, fold(doc_id, 4) == 2, *identified(text)) for doc_id, text, _ in rows]
+    assert_same_rows(found, expected, tolerance=1e-5)
 
 
 def test_languages_of_held_out_documents(spark, typical, tmp_path):
@@ -102,7 +168,60 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(labelled):
         for rows in (docs, docs.repartition(7))
     )
     assert len(one.subwords) and np.array_equal(one.embeddings, other.embeddings)
-    assert not len(train_toxicity_model(docs, labels, Training(max_bytes=1_000)).subwords)
+    sample = toxicity._sample(docs, labels, Training(max_bytes=1_000)).collect()
+    assert 500 < sum(len(row.text) for row in sample) <= 1_000
+
+
+def test_a_word_is_learned_that_clean_texts_hold_too_but_less_often():
+    rng = random.Random(0)
+    toxic = np.arange(2000) % 4 == 0
+    repeats = np.where(toxic, 10, np.arange(2000) % 16 < 4)
+    texts = pa.array([prose(rng, 60) + " snorklewump" * n for n in repeats])
+    model = toxicity.fit(texts[:1000], toxic[:1000].astype(int), np.full(1000, 1e-3), Training())
+    assert ((model.scores(texts[1000:]) >= 0.5) == toxic[1000:]).all()
+
+
+def test_scores_equal_a_dense_forward_pass(spark):
+    rng = np.random.default_rng(0)
+    parameters = [rng.normal(size=shape) for shape in ((97, 4), (4, 2), 2)]
+    embeddings, weights, bias = parameters
+    texts = ["Ab, abc abc! Größe", "a", "12", None, prose(random.Random(0), 300)]
+
+    def word_vector(word: str) -> np.ndarray:
+        hashes = [*hash_each([word])]
+        for ngram in [ngram for n in (3, 4, 5) for ngram in ngrams(word, n)]:
+            rolled = np.zeros(1, np.uint64)
+            for letter in ngram:
+                rolled = scramble(rolled + ord(letter))
+            hashes.append(rolled[0])
+        return np.mean([embeddings[number % 97] for number in hashes], axis=0)
+
+    def score(text: str | None) -> float:
+        vector = np.mean([*map(word_vector, plain_words(text))] or [np.zeros(4)], axis=0)
+        odds = np.exp(vector @ weights + bias)
+        return float(odds[1] / odds.sum())
+
+    model = toxicity.ToxicityModel(97, np.arange(97), *parameters)
+    scored = score_toxicity(documents(spark, enumerate(texts)), model).drop("text")
+    assert_same_rows(scored, enumerate(map(score, texts)), tolerance=1e-6)
+    bags, values = toxicity.Bags(pa.array(texts).fill_null(""), 97), model.of_buckets()
+    assert np.allclose(bags.dense(np.arange(97)) @ values, bags.means(values), atol=1e-6)
+
+
+def test_gradients_equal_numerical_ones():
+    rng = np.random.default_rng(1)
+    means, toxic, shares = rng.random((6, 5)), rng.integers(0, 2, 6), rng.random(6)
+    parameters = [rng.normal(size=shape) for shape in ((5, 3), (3, 2), 2)]
+
+    def loss() -> float:
+        logits = means @ parameters[0] @ parameters[1] + parameters[2]
+        return shares @ (np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(6), toxic])
+
+    for values, gradient in zip(parameters, toxicity.gradients(means, toxic, shares, parameters)):
+        for place in np.ndindex(values.shape):
+            before = loss()
+            values[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])

@@ -11,20 +11,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearline.errors import TooLargeError
 from wearline.llm import batches as arrays
+from wearline.llm.expressions import uniform
 from wearline.llm.subwords import character_ngrams
 from wearline.llm.tables import readable_text, store
+from wearline.operators.skew import lookup_join
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 10_000
 
 _WORD_LEVEL = 0
 
-# "Not seen" counts as this fraction of the least frequency that the model keeps.
+# "Not seen" counts as the frequency of so many occurrences in the largest language.
 _FLOOR = 0.25
 
 # A level's sorted features, where the entries of each start, and the entries' languages and gains.
@@ -40,48 +41,37 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, longest_ngram: int = 4, max_entries: int = 8_000_000
+    labelled: DataFrame,
+    longest_ngram: int = 4,
+    max_examples: int = 200_000,
+    max_bytes: int = 32 << 20,
 ) -> LanguageModel:
-    """Count the words and n-grams of all of ``text``, in all rows whose ``lang`` is not null.
+    """Count the words and n-grams of ``text`` in the rows whose ``lang`` is not null.
 
-    The model keeps the features above a common relative frequency, chosen so that there cannot be
-    more than ``max_entries`` of them whatever the corpus is. Rarer words are left to the n-grams.
+    The model keeps every word and n-gram that it meets. Its size is bounded by that of its sample:
+    up to ``max_examples`` distinct whole texts with up to ``max_bytes`` in all. If there are more,
+    each language gets a share by the square root of its size. A repeated row counts each time, and
+    an empty table gives a model without languages.
     """
     words = (
-        labelled.where(F.isnotnull("lang"))
-        .select(F.col("lang").cast("string"), readable_text())
+        _sample(labelled, max_examples, max_bytes)
         .mapInArrow(_count_words, "lang string, text string, count long")
         .groupBy("lang", "text")
         .agg(F.sum("count").alias("count"))
     )
-    counts = store(
+    counts = (
         words.mapInArrow(
             lambda batches: _count_features(batches, longest_ngram),
             "lang string, level long, feature long, count long",
         )
         .groupBy("lang", "level", "feature")
         .agg(F.sum("count").alias("count"))
-    )
-    totals = counts.groupBy("lang", "level").agg(F.sum("count").alias("total"))
-    largest_first = totals.where(F.col("level") == _WORD_LEVEL).orderBy(F.desc("total"), "lang")
-    languages = [row.lang for row in largest_first.take(MAX_LANGUAGES + 1)]
-    if len(languages) > MAX_LANGUAGES:
-        raise TooLargeError(f"lang has more than {MAX_LANGUAGES} values")
-
-    least_share = max(1, len(languages)) * (longest_ngram + 1) / max_entries
-    share = F.col("count") / F.col("total")
-    entries = (
-        counts.join(F.broadcast(totals), ["lang", "level"])
-        .where(share >= least_share)
-        .select(
-            "level",
-            "feature",
-            (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("short").alias("language"),
-            F.log(share / (least_share * _FLOOR)).cast("float").alias("gain"),
-        )
         .toArrow()
     )
-    return LanguageModel(languages, [_level(entries, n) for n in range(longest_ngram + 1)])
+    levels = [counts.filter(pc.field("level") == level) for level in range(longest_ngram + 1)]
+    sizes = levels[_WORD_LEVEL].group_by("lang").aggregate([("count", "sum")])
+    languages = sizes.sort_by([("count_sum", "descending"), ("lang", "ascending")])["lang"]
+    return LanguageModel(languages.to_pylist(), [_level(level, languages) for level in levels])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -90,6 +80,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the language's share of the likelihood, from 0 to 1. A tie, as for a text of which
     nothing is known, goes to the language with most training words. A null text or one without
     letters is ``und`` with the score 0, and so is every text if the model has learned no language.
+    Repeated rows get equal answers, and an empty table gives an empty result.
     """
     languages = model.languages
     levels = docs.sparkSession.sparkContext.broadcast(model.levels)
@@ -119,6 +110,26 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _sample(labelled: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    """The rows that the model learns from. Only fingerprints and sizes are shuffled to pick them."""
+    rows = (
+        labelled.where(F.isnotnull("lang"))
+        .select(F.make_valid_utf8(F.col("lang").cast("string")).alias("lang"), readable_text())
+        .withColumn("fingerprint", F.xxhash64("lang", "text"))
+    )
+    sizes = store(rows.select("lang", "fingerprint", F.octet_length("text").alias("size")).distinct())
+    totals = sizes.groupBy("lang").agg(F.sum("size").alias("total"))
+    order = [uniform("fingerprint") * F.sqrt("total"), "fingerprint"]
+    chosen = (
+        lookup_join(sizes.where(F.col("size") <= max_bytes), totals, ["lang"])
+        .orderBy(*order)
+        .limit(max_examples)
+        .withColumn("bytes", F.sum("size").over(Window.orderBy(*order)))
+        .where(F.col("bytes") <= max_bytes)
+    )
+    return rows.join(F.broadcast(chosen.select("fingerprint")), "fingerprint", "left_semi")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_slices(batches):
         words, languages = arrays.letter_words(batch["text"]), batch["lang"].dictionary_encode()
@@ -153,13 +164,15 @@ def _features(words: np.ndarray, longest: int) -> list[tuple[np.ndarray, np.ndar
     return [(np.arange(len(words)), arrays.hash_each(words)), *character_ngrams(words, longest)]
 
 
-def _level(entries: pa.Table, level: int) -> _Level:
-    entries = entries.filter(entries["level"].to_numpy() == level)
+def _level(entries: pa.Table, names: pa.ChunkedArray) -> _Level:
     features = entries["feature"].to_numpy().view(np.uint64)
     order = np.argsort(features)
     bounds = arrays.run_bounds(features[order])
-    languages, gains = (entries[name].to_numpy()[order] for name in ("language", "gain"))
-    return features[order[bounds[:-1]]], bounds, languages, gains
+    languages = pc.index_in(entries["lang"], names).to_numpy()[order]
+    counts = entries["count"].to_numpy()[order]
+    totals = np.bincount(languages, counts)
+    gains = np.log(counts / totals[languages] * totals.max(initial=1) / _FLOOR).astype(np.float32)
+    return features[order[bounds[:-1]]], bounds.astype(np.int32), languages, gains
 
 
 def _word_gains(words: np.ndarray, levels: list[_Level], language_count: int) -> np.ndarray:

@@ -7,6 +7,12 @@ together on a bounded sample; scoring is one pass over the corpus without a shuf
 
 The means and the softmax's weights are all linear, so the weights are applied to the embeddings
 first and only one number per subword is averaged. Values and gradients are the same.
+
+Every subword is trained. The loss holds an elastic-net penalty on the length of each embedding, so
+that the noise of many harmless words does not drown a few toxic ones, and its strength is chosen on
+a part of the sample that is set aside. Under that penalty an embedding stays at zero for as long as
+its gradient is weak. So the gradient of all subwords is computed once per round, and the steps in
+between are spent on those that move.
 """
 
 from dataclasses import dataclass
@@ -18,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.llm import batches as arrays
+from wearline.llm.exchange import by_bucket
 from wearline.llm.subwords import character_ngrams
 from wearline.llm.tables import readable_text, store
 
@@ -27,26 +34,37 @@ _LONGEST_NGRAM = 5
 # Turns the logits of the labels 0 and 1 into the log odds of label 1.
 _CONTRAST = np.array([-1.0, 1.0])
 
+# Of so many examples, one is set aside to choose the penalty.
+_ASIDE_EVERY = 4
+
+# The weakest penalty wins whose error on those is at most so many times the least.
+_AS_GOOD = 1.1
+
+# A subword's spread is that of its share in a text with so many subwords.
+_SUBWORDS_PER_TEXT = 2500
+
+# The subwords that start to move in one round; any others follow in the next.
+_JOINING_PER_ROUND = 400
+
+_LEAST_SHARE = 1e-9
+
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model, of its sample and of its training.
 
     The sample has up to ``max_examples`` distinct whole texts with up to ``max_bytes`` in all, half
-    of either for each label. A subword keeps the zero embedding unless it is ``min_ratio`` times as
-    common under one label as under the other, with a G statistic of ``min_evidence`` (10.83 is
-    p = 0.001). Otherwise the noise of many harmless words would drown a few toxic ones.
+    of either for each label. Penalties are tried from the one that keeps all embeddings at zero
+    downward, halved up to ``halvings`` times, with ``rounds`` of so many ``steps`` for each.
     """
 
     max_examples: int = 10_000
     max_bytes: int = 16 << 20
     buckets: int = 1 << 20
     dims: int = 8
-    min_ratio: float = 6.0
-    min_evidence: float = 10.83
-    steps: int = 400
-    learning_rate: float = 0.5
-    weight_decay: float = 2e-7
+    halvings: int = 7
+    rounds: int = 2
+    steps: int = 150
     seed: int = 0
 
 
@@ -60,12 +78,16 @@ class ToxicityModel:
     weights: np.ndarray
     bias: np.ndarray
 
+    def of_buckets(self) -> np.ndarray:
+        """What the embedding of each bucket adds to the log odds of label 1."""
+        log_odds = np.zeros(self.buckets, np.float32)
+        log_odds[self.subwords] = self.embeddings @ self.weights @ _CONTRAST
+        return log_odds
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
-        of_subwords = np.zeros(self.buckets, np.float32)
-        of_subwords[self.subwords] = self.embeddings @ self.weights @ _CONTRAST
         words = arrays.letter_words(texts)
-        of_words = _subword_means(words.vocabulary, self.buckets).of(of_subwords)
+        of_words = _subword_means(words.vocabulary, self.buckets).of(self.of_buckets())
         return _softmax(_word_means(words).of(of_words) + self.bias @ _CONTRAST)
 
 
@@ -112,7 +134,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``: the probability, judged by the whole text alone, that a document is toxic.
 
-    A null text or one without letters has the zero vector, so the bias alone scores it.
+    A null text or one without letters has the zero vector, so the bias alone scores it. Repeated
+    rows get equal scores, and an empty table gives an empty result.
     """
 
     @F.arrow_udf("double")
@@ -127,33 +150,152 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit(
     texts: pa.Array, toxic: np.ndarray, shares: np.ndarray, training: Training
 ) -> ToxicityModel:
-    """Minimise the cross entropy of texts that fit in memory, each weighted by its share."""
-    words = arrays.letter_words(texts)
-    word_means = _word_means(words).merged()
-    subword_means = _subword_means(words.vocabulary, training.buckets)
-    subwords = _telling_subwords(word_means, subword_means, toxic, training)
-
-    places = arrays.lookup(subwords, subword_means.columns)
-    subword_means = subword_means._replace(columns=places).only(places >= 0)
-    word_means = word_means.only(np.isin(word_means.columns, subword_means.rows))
-
-    embeddings, bias = np.zeros((len(subwords), training.dims)), np.zeros(2)
-    weights = np.random.default_rng(training.seed).standard_normal((training.dims, 2))
-    optimisers = [_Adam(values) for values in (embeddings, weights, bias)]
-    for step in range(training.steps):
-        direction = weights @ _CONTRAST
-        log_odds = word_means.of(subword_means.of(embeddings @ direction)) + bias @ _CONTRAST
-        by_text = (_softmax(log_odds) - toxic) * shares
-        by_word = word_means.gradient(by_text, len(words.vocabulary))
-        by_subword = subword_means.gradient(by_word, len(subwords))
-        gradients = (
-            np.outer(by_subword, direction) + training.weight_decay * embeddings,
-            np.outer(by_subword @ embeddings, _CONTRAST) + training.weight_decay * weights,
-            by_text.sum() * _CONTRAST,
-        )
-        for optimiser, gradient in zip(optimisers, gradients):
-            optimiser.descend(gradient, training.learning_rate * (1 - step / training.steps))
-    return ToxicityModel(training.buckets, subwords, embeddings, weights, bias)
+    """Minimise the penalised cross entropy of texts that fit in memory, weighted by their shares."""
+    bags = Bags(texts, training.buckets)
+    is_aside = np.zeros(len(toxic), bool)
+    is_aside[np.argsort(toxic, kind="stable")[_ASIDE_EVERY - 1 :: _ASIDE_EVERY]] = True
+
+    trial = _Trainer(bags, toxic, shares * ~is_aside, training)
+    models = [trial.untrained()]
+    strongest = trial.pulls(models[0]).max() if toxic.min() < toxic.max() else 0
+    if not strongest:
+        return models[0]
+
+    penalties = strongest / 2.0 ** np.arange(training.halvings + 1)
+    for penalty in penalties[1:]:
+        models.append(trial.trained(models[-1], penalty))
+    errors = np.array([shares * is_aside @ trial.misses(model) ** 2 for model in models])
+    chosen = np.flatnonzero(errors <= errors.min() * _AS_GOOD)[-1]
+    return _Trainer(bags, toxic, shares, training).trained(models[chosen], penalties[chosen])
+
+
+def gradients(
+    means: np.ndarray, toxic: np.ndarray, shares: np.ndarray, parameters: list[np.ndarray]
+) -> list[np.ndarray]:
+    """The cross entropy's gradient by the embeddings, the softmax's weights and its bias.
+
+    ``means`` holds the share that each of these embeddings has in the vector of each text.
+    """
+    embeddings, weights, bias = parameters
+    direction = weights @ _CONTRAST
+    log_odds = means @ (embeddings @ direction).astype(means.dtype) + bias @ _CONTRAST
+    by_text = (_softmax(log_odds) - toxic) * shares
+    by_subword = by_text.astype(means.dtype) @ means
+    return [
+        np.outer(by_subword, direction),
+        np.outer(by_subword @ embeddings, _CONTRAST),
+        by_text.sum() * _CONTRAST,
+    ]
+
+
+class Bags:
+    """Texts as means of words, and words as means of subwords."""
+
+    def __init__(self, texts: pa.Array, buckets: int) -> None:
+        words = arrays.letter_words(texts)
+        self.buckets = buckets
+        self.of_words = _word_means(words).merged()
+        self.of_subwords = _subword_means(words.vocabulary, buckets)
+
+    def means(self, values: np.ndarray) -> np.ndarray:
+        """Each text's mean of one value per bucket."""
+        return self.of_words.of(self.of_subwords.of(values))
+
+    def sums(self, by_text: np.ndarray) -> np.ndarray:
+        """Per bucket, the sum over the texts of a value times the bucket's share in the text."""
+        by_word = self.of_words.gradient(by_text, self.of_subwords.row_count)
+        return self.of_subwords.gradient(by_word, self.buckets)
+
+    def dense(self, subwords: np.ndarray) -> np.ndarray:
+        """The share of each of these buckets in each text."""
+        places = np.full(self.buckets, -1)
+        places[subwords] = np.arange(len(subwords))
+        held = self.of_subwords.only(places[self.of_subwords.columns] >= 0)
+        starts = np.searchsorted(self.of_words.columns, np.arange(held.row_count + 1))
+        means = np.zeros((len(subwords), self.of_words.row_count), np.float32)
+        for place, entries in by_bucket(places[held.columns]):
+            words = held.rows[entries]
+            counts = starts[words + 1] - starts[words]
+            uses = self.of_words.only(arrays.ranges(starts[words], counts))
+            shares = uses.shares * np.repeat(held.shares[entries], counts)
+            means[place] = np.bincount(uses.rows, shares, uses.row_count)
+        return means.T
+
+
+class _Trainer:
+    """Training on weighted examples.
+
+    Embeddings are penalised in units of their subword's spread, so rare and common subwords compete
+    fairly.
+    """
+
+    def __init__(
+        self, bags: Bags, toxic: np.ndarray, shares: np.ndarray, training: Training
+    ) -> None:
+        self.bags, self.toxic, self.training = bags, toxic, training
+        self.shares = shares / shares.sum()
+        self.spreads = np.sqrt((bags.sums(self.shares) + _LEAST_SHARE) / _SUBWORDS_PER_TEXT)
+
+    def untrained(self) -> ToxicityModel:
+        """The best model without any embedding."""
+        buckets, dims = self.training.buckets, self.training.dims
+        weights = np.random.default_rng(self.training.seed).standard_normal((dims, 2))
+        bias = np.log(np.bincount(self.toxic, self.shares, 2) + _LEAST_SHARE)
+        return ToxicityModel(buckets, np.empty(0, int), np.empty((0, dims)), _unit(weights), bias)
+
+    def misses(self, model: ToxicityModel) -> np.ndarray:
+        """Each example's score minus its label."""
+        return _softmax(self.bags.means(model.of_buckets()) + model.bias @ _CONTRAST) - self.toxic
+
+    def pulls(self, model: ToxicityModel) -> np.ndarray:
+        """The length of the gradient by every bucket's embedding."""
+        return np.abs(self.bags.sums(self.misses(model) * self.shares)) / self.spreads
+
+    def trained(self, model: ToxicityModel, penalty: float) -> ToxicityModel:
+        """The model trained on under this penalty."""
+        for _ in range(self.training.rounds):
+            pulls = self.pulls(model)
+            pulls[model.subwords] = 0
+            joining = np.flatnonzero(pulls > penalty)
+            joining = joining[np.argsort(-pulls[joining], kind="stable")[:_JOINING_PER_ROUND]]
+            subwords = np.concatenate([model.subwords, joining])
+
+            units = self.spreads[subwords, None].astype(np.float32)
+            embeddings = np.pad(model.embeddings, ((0, len(joining)), (0, 0))) * units
+            embeddings, *softmax = self._descend(
+                self.bags.dense(subwords) / units.T, [embeddings, model.weights, model.bias], penalty
+            )
+            moved = embeddings.any(axis=1)
+            model = ToxicityModel(
+                model.buckets, subwords[moved], (embeddings / units)[moved], *softmax
+            )
+        return model
+
+    def _descend(
+        self, means: np.ndarray, parameters: list[np.ndarray], penalty: float
+    ) -> list[np.ndarray]:
+        """Accelerated proximal gradient steps on all parameters (Beck and Teboulle, 2009)."""
+        # The row sums of a bound on the loss's curvature give each embedding a safe step size.
+        loads = self.shares * (means.sum(axis=1) + 1) / 4
+        rates, common_rate = 1 / (loads @ means + _LEAST_SHARE)[:, None], 1 / (2 * loads.sum())
+        shrinkage, ahead = rates * penalty, parameters
+        for step in range(self.training.steps):
+            by_embeddings, by_weights, by_bias = gradients(means, self.toxic, self.shares, ahead)
+            moved = ahead[0] - rates * by_embeddings
+            lengths = np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), shrinkage)
+            reached = [
+                moved * (1 - shrinkage / lengths) / (1 + shrinkage),
+                _unit(ahead[1] - common_rate * by_weights),
+                ahead[2] - common_rate * by_bias,
+            ]
+            ahead = [new + step / (step + 3) * (new - old) for new, old in zip(reached, parameters)]
+            parameters = reached
+        return parameters
+
+
+def _unit(weights: np.ndarray) -> np.ndarray:
+    """Weights of a fixed size, which keeps them from growing to spare the embeddings their penalty."""
+    return weights / np.linalg.norm(weights @ _CONTRAST)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -199,26 +341,10 @@ class _Means(NamedTuple):
         return _Means(self.rows[kept], self.columns[kept], self.shares[kept], self.row_count)
 
     def merged(self) -> "_Means":
-        """The same matrix with one entry per cell."""
-        width = self.columns.max(initial=0) + np.int64(1)
-        cells, cell = np.unique(self.rows * width + self.columns, return_inverse=True)
-        return _Means(*np.divmod(cells, width), np.bincount(cell, self.shares), self.row_count)
-
-
-class _Adam:
-    """Adam's update of one array in place (Kingma and Ba, 2015), with a short memory."""
-
-    def __init__(self, values: np.ndarray) -> None:
-        self.values = values
-        self.mean, self.square = np.zeros((2, *values.shape))
-        self.steps = 0
-
-    def descend(self, gradient: np.ndarray, rate: float) -> None:
-        self.steps += 1
-        self.mean += 0.2 * (gradient - self.mean)
-        self.square += 0.05 * (gradient**2 - self.square)
-        spread = np.sqrt(self.square / (1 - 0.95**self.steps)) + 1e-20
-        self.values -= rate * self.mean / (1 - 0.8**self.steps) / spread
+        """The same matrix with one entry per cell, sorted by column."""
+        height = np.int64(self.row_count)
+        cells, cell = np.unique(self.columns * height + self.rows, return_inverse=True)
+        return _Means(cells % height, cells // height, np.bincount(cell, self.shares), self.row_count)
 
 
 def _subword_means(words: np.ndarray, buckets: int) -> _Means:
@@ -234,29 +360,6 @@ def _word_means(words: arrays.Words) -> _Means:
     return _Means(owners, words.codes, 1 / counts[owners], len(counts))
 
 
-def _telling_subwords(
-    word_means: _Means, subword_means: _Means, toxic: np.ndarray, training: Training
-) -> np.ndarray:
-    """The buckets whose counts differ clearly between the labels. A word counts once per text."""
-
-    def count(label: int) -> np.ndarray:
-        words = word_means.columns[toxic[word_means.rows] == label]
-        texts = np.bincount(words, minlength=subword_means.row_count)
-        return np.bincount(subword_means.columns, texts[subword_means.rows], training.buckets)
-
-    counts = np.array([count(0), count(1)])
-    totals = counts.sum(axis=1, keepdims=True)
-    if not totals.all():
-        return np.empty(0, int)
-    seen = np.flatnonzero(counts.any(axis=0))
-    counts, shares = counts[:, seen], totals / totals.sum()
-    expected = shares * counts.sum(axis=0)
-    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
-    rates = counts / shares + 1
-    ratio = rates.max(axis=0) / rates.min(axis=0)
-    return seen[(evidence >= training.min_evidence) & (ratio >= training.min_ratio)]
-
-
 def _softmax(log_odds: np.ndarray) -> np.ndarray:
     """The probability of label 1, from the difference of the two logits."""
     return np.exp(-np.logaddexp(0, -log_odds))
