@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -58,6 +59,44 @@ def stop_at(target: StoredTable, after: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill files with zeros for a while, so that reading them fails. Sizes and times stay."""
+
+    def put(path: Path, content: bytes) -> None:
+        before = path.stat()
+        path.write_bytes(content)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        put(path, bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            put(path, content)
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files below a folder, with the times of their last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """Collect the ids of the Spark jobs that a block of code starts."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -3,11 +3,13 @@
 import json
 import math
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_same_rows, load_rows, run_sql, stop_at, write_tables
+from wearline.operators import skew
 from wearline.plans import refresh, selection
 from wearline.plans.fleet import FleetSources
 from wearline.plans.refresh import RefreshStore
@@ -114,6 +116,17 @@ def test_a_run_that_stops_before_logging_is_completed_by_the_next(spark, sources
     assert json.loads(sent.payload) == {"data": {"damage": [0.012], "distance": [1200]}}
 
 
+def test_a_report_is_counted_while_the_run_writes(spark, sources, tmp_path):
+    stores = [RefreshStore.at(spark, str(tmp_path / name)) for name in ("sent", "scored")]
+    frames = type(sources.load(spark).vehicles)
+    # Numbering the queue looks for hot keys, which is no part of the report.
+    with patch.object(skew, "_sample", return_value=None), patch.object(frames, "count", None):
+        sent = refresh.submit_due(spark, sources, stores[0], user_id=5)
+        scored = refresh.score_due(spark, sources, stores[1])
+    assert str(sent) == "Submitted 4, logged 4, set aside 1"
+    assert str(scored) == "Submitted 2, logged 2, set aside 1"
+
+
 def test_each_run_spends_its_budget_on_the_newest_series(spark, sources, store):
     sizes = [
         refresh.work_off_queue(sources.load(spark), store, budget).count() for budget in (0, 2, 2)
@@ -168,7 +181,7 @@ def test_dispatch_keeps_old_requests_and_numbers_the_new(spark, request, tables)
 
 def test_the_cycle_sees_stored_prognoses_of_which_only_new_ones_were_written(spark, sources, store):
     refresh.score_due(spark, sources, store)
-    assert spark.read.parquet(f"{store.history.path}/0*").count() == len(PROGNOSES) + 2
+    assert spark.read.parquet(store.history.path).count() == len(PROGNOSES) + 2
     submitted = refresh.submit_due(spark, sources, store).rows.select(*SERIES_KEY)
     assert_same_rows(submitted, [("history", 2), ("history", 2), ("new", 3)])
 

@@ -161,7 +161,7 @@ def test_merging_stores_the_winners_and_writes_nothing_for_no_change(spark, odd,
     written = []
     for _ in range(2):
         winners = merge_results(spark, odd, str(tmp_path))
-        written.append(spark.read.parquet(f"{history.path}/0*").count())
+        written.append(spark.read.parquet(history.path).count())
     assert written[0] == written[1]
     stored = history.read().selectExpr(*SERIES_KEY, "ifnull(array_size(results.mileage), 0)")
     assert_same_rows(stored.dropna(subset=SERIES_KEY), winners.select(*SERIES_KEY, "km_points"))
@@ -179,6 +179,8 @@ def test_a_merge_survives_a_stop_and_changes_nothing_twice(
 ):
     original = read_table(spark, odd, name)
     merged = StoredTable(spark, f"{tmp_path}/{name}", schemas.TABLES[name])
+    if job is merge_results:
+        merged = RefreshStore.at(spark, str(tmp_path)).history
     set_aside = StoredTable(spark, f"{tmp_path}/{quarantine}", "line_id long, event_id long")
     with stop_at(merged), pytest.raises(Stopped):
         job(spark, odd, str(tmp_path))

@@ -2,28 +2,28 @@
 
 from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline import schemas
 from wearline.operators.projections import select_by_position
+from wearline.sources.catalog import CatalogTable
 from wearline.sources.files import FileSource, Schema, table_path
+from wearline.sources.inputs import Source, open_source
 
 # The relational tables are read by position, so a database may call their columns anything.
 VEHICLE_COLUMNS = {0: "vehicle_id", 1: "slug", 6: "user_id", 10: "updated_at"}
 COMPONENT_COLUMNS = {0: "component_type_vehicle_id", 1: "component_type_id", 2: "vehicle_id"}
 
-
-class Location(Protocol):
-    """Anything that yields a table, such as a ``FileSource``, ``JdbcTable`` or connector."""
-
-    def load(self, spark: SparkSession, schema: Schema) -> DataFrame:
-        """The rows."""
-
-
-Source = Location | DataFrame
+# The schema of each input, and the keys by which its catalog table is bucketed.
+_PUBLISHED = {
+    "vehicles": (schemas.VEHICLES, ["vehicle_id"]),
+    "components": (schemas.COMPONENTS, ["vehicle_id"]),
+    "documents": (schemas.DOCUMENTS, ["component_type_vehicle_id"]),
+    "history": (schemas.HISTORY, schemas.SERIES_KEY),
+    "requests": (schemas.REQUESTS, []),
+}
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,25 @@ class FleetSources:
             requests=FileSource(table_path(folder, "requests")),
         )
 
+    @classmethod
+    def in_catalog(cls, prefix: str) -> "FleetSources":
+        """The tables that ``publish`` has made under this prefix."""
+        return cls(**{name: CatalogTable(f"{prefix}_{name}") for name in _PUBLISHED})
+
+    def publish(
+        self, spark: SparkSession, prefix: str, folder: str, buckets: int | None = None
+    ) -> "FleetSources":
+        """Copy the inputs to catalog tables that are bucketed by the keys on which jobs join them.
+
+        The selection of due series then shuffles none of them, but only the narrow rows that pass
+        from one join to the next.
+        """
+        published = self.in_catalog(prefix)
+        for name, (schema, keys) in _PUBLISHED.items():
+            rows = open_source(spark, getattr(self, name), schema)
+            getattr(published, name).save(rows, f"{folder}/{name}", keys, buckets, "replace")
+        return published
+
     def load(self, spark: SparkSession, user_id: int | None = None) -> "Fleet":
         """The fleet of one user or, by default, of all."""
         return Fleet(spark, self, user_id)
@@ -103,4 +122,4 @@ class Fleet:
         return replace(self, sources=replace(self.sources, **sources))
 
     def _open(self, source: Source, schema: Schema) -> DataFrame:
-        return source if isinstance(source, DataFrame) else source.load(self.spark, schema)
+        return open_source(self.spark, source, schema)

@@ -5,10 +5,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wearline.plans.fleet import Location
 from wearline.session import materialize
 from wearline.sources.folders import Folder
-from wearline.sources.stored import StoredTable
+from wearline.sources.inputs import Location
+from wearline.sources.stored import Counted, StoredTable
 
 
 class Log(Location, Protocol):
@@ -25,10 +25,10 @@ class Outbox(StoredTable):
     first, and a write without a note is completed by the next run. Only then is the log read.
     """
 
-    def send(self, messages: DataFrame, log: Log, log_schema: str) -> DataFrame:
+    def send(self, messages: DataFrame, log: Log, log_schema: str) -> Counted:
         """Add messages, append their share of the columns to the log, and return them as stored."""
-        sent = self.append(messages)
-        log.append(sent.select(StructType.fromDDL(log_schema).names))
+        sent = self.append_counted(messages)
+        log.append(sent.rows.select(StructType.fromDDL(log_schema).names))
         self._notes().create_empty(self._writes()[-1].number)
         return sent
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wearline import schemas
@@ -18,12 +18,17 @@ from wearline.functions.curves import finite_points, fit_line
 from wearline.functions.missing import finite
 from wearline.functions.times import quote_time
 from wearline.operators.ranking import number_rows
+from wearline.operators.skew import MAX_BLOCK_ROWS
+from wearline.operators.sort_keys import sort_columns
 from wearline.plans.fleet import Fleet, FleetSources
 from wearline.plans.outbox import Log, Outbox
 from wearline.plans.prognosis import projected_curve
 from wearline.plans.selection import NEWEST_FIRST, THRESHOLD_KM, due_pairs, due_series
 from wearline.plans.submissions import FINISHED, as_requests, with_lists, with_payloads
+from wearline.plans.tasks import JOB_STATES
+from wearline.schemas import HISTORY, SERIES_KEY
 from wearline.session import materialize
+from wearline.sources.partitioned import BucketedTable
 from wearline.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -40,32 +45,34 @@ class RefreshStore:
     """The tables that the refresh jobs keep in one folder."""
 
     outbox: Outbox
-    requests: StoredTable
+    requests: BucketedTable
+    job_states: BucketedTable
     set_aside: StoredTable
     queue_log: StoredTable
-    history: StoredTable
+    history: BucketedTable
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "RefreshStore":
         """The store in a folder, which need not exist yet."""
         return cls(
             outbox=Outbox(spark, f"{folder}/outbox", OUTBOX),
-            requests=StoredTable(spark, f"{folder}/requests", schemas.REQUESTS),
+            requests=BucketedTable(spark, f"{folder}/requests", schemas.REQUESTS, ["job_id"]),
+            job_states=BucketedTable(spark, f"{folder}/job_states", JOB_STATES, ["job_id"]),
             set_aside=StoredTable(spark, f"{folder}/set_aside", SET_ASIDE),
             queue_log=StoredTable(spark, f"{folder}/queue_log", QUEUE_LOG),
-            history=StoredTable(spark, f"{folder}/prognosis_history", schemas.HISTORY),
+            history=BucketedTable(spark, f"{folder}/prognosis_history", HISTORY, SERIES_KEY),
         )
 
     def with_own_history(self, fleet: Fleet) -> Fleet:
         """The fleet with the prognoses that jobs have stored here, and those new in its source."""
         if not self.history.write_count():
             return fleet
-        return fleet.reading(history=self.history.take_in(fleet.history, "_id").read())
+        return fleet.reading(history=self.history.take_in(fleet.sources.history, "_id").read())
 
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """What one run did. ``rows`` has one row per series that it submitted."""
+    """What one run did, counted while it wrote. ``rows`` has a row per series that it submitted."""
 
     rows: DataFrame
     submitted: int
@@ -101,17 +108,16 @@ def submit_due(
     """
     fleet = store.with_own_history(sources.load(spark, user_id))
     if request_log is None:
-        request_log = store.requests.take_in(fleet.requests)
+        request_log = store.requests.take_in(fleet.sources.requests)
     caught_up = store.outbox.complete_log(request_log, schemas.REQUESTS)
     due = materialize(store.outbox.lacking(as_requests(select(fleet, threshold_km), now), "job_id"))
 
     lacking = due.where("NOT has_data").withColumn("reason", F.lit("no mileages or no damage"))
-    set_aside = store.set_aside.append_new(lacking, "job_id")
+    set_aside = _log_new(store.set_aside, lacking)
     queue = _next_in_line(due.where("has_data"), store.outbox, "send_no", budget)
     messages = with_payloads(with_lists(queue, fleet.documents))
     sent = store.outbox.send(messages, request_log, schemas.REQUESTS)
-    submitted = sent.count()
-    return _report(sent, submitted, caught_up + submitted, set_aside.count())
+    return _report(sent.rows, sent.total, caught_up + sent.total, set_aside)
 
 
 def work_off_queue(
@@ -143,17 +149,17 @@ def score_due(
     only the new prognoses.
     """
     fleet = sources.load(spark, user_id)
-    store.requests.take_in(fleet.requests)
-    fleet = fleet.reading(history=store.history.take_in(fleet.history, "_id").read())
+    store.requests.take_in(fleet.sources.requests)
+    fleet = fleet.reading(history=store.history.take_in(fleet.sources.history, "_id").read())
     due = with_lists(as_requests(due_series(fleet, threshold_km), now), fleet.documents)
-    scored = materialize(_with_prognosis(due))
+    seen = Observation()
+    scored = materialize(_with_prognosis(due).observe(seen, F.expr("count_if(reason IS NULL) n")))
 
     refreshed = scored.where("reason IS NULL")
-    set_aside = store.set_aside.append_new(scored.where("reason IS NOT NULL"), "job_id")
-    logged = store.requests.append_new(refreshed, "job_id")
-    report = _report(refreshed, refreshed.count(), logged.count(), set_aside.count())
+    set_aside = _log_new(store.set_aside, scored.where("reason IS NOT NULL"))
+    report = _report(refreshed, seen.get["n"], _log_new(store.requests, refreshed), set_aside)
     if report.submitted:
-        store.history.replace_groups(refreshed, schemas.SERIES_KEY)
+        store.history.replace_groups(refreshed, SERIES_KEY)
     return report
 
 
@@ -162,13 +168,20 @@ def _next_in_line(
 ) -> DataFrame:
     """The newest waiting rows, with their number and ``run_no`` carrying on from those done."""
     before = done.row_count()
-    order = [NEWEST_FIRST, *schemas.SERIES_KEY, "job_id"]
+    order = [NEWEST_FIRST, *SERIES_KEY, "job_id"]
+    if budget is not None and budget <= MAX_BLOCK_ROWS:
+        waiting = materialize(waiting.orderBy(*sort_columns(order)).limit(budget))
     queue = number_rows(waiting, [], order, name, start=before + 1)
     if budget is not None:
         queue = queue.where(F.col(name) <= before + budget)
     return queue.withColumn("run_no", F.lit(done.write_count() + 1))
 
 
+def _log_new(table: StoredTable, jobs: DataFrame) -> int:
+    """Add the jobs that a table lacks, and return their number."""
+    return table.append_counted(table.lacking(jobs, "job_id")).total
+
+
 def _with_prognosis(due: DataFrame) -> DataFrame:
     """Replace the lists by a prognosis in the stored form, or by the ``reason`` there is none."""
     fitted = due.withColumns(

@@ -13,6 +13,7 @@ from wearline.operators.sort_keys import SortKey
 from wearline.plans.selection import prognosis_time
 from wearline.plans.submissions import FINISHED
 from wearline.session import materialize
+from wearline.sources.inputs import Source
 from wearline.sources.stored import StoredTable
 
 UNUSABLE_CALLBACKS = """
@@ -25,6 +26,9 @@ DELIVERED = f"{schemas.HISTORY}, event_id bigint, job_id string, made_at timesta
 # Oldest first. At the same time a callback beats a stored prognosis, which has no event.
 PRECEDENCE = ("made_at", SortKey("event_id", nulls_first=True), "_id")
 
+# A delivered prognosis has this and its event as its id, so later merges know where it came from.
+_DELIVERED_BY = "callback:"
+
 
 def predicted_curve(predictions: ColumnOrName) -> Column:
     """The ``mileage`` and ``damage`` lists of the service's JSON; each is null if unreadable."""
@@ -66,7 +70,7 @@ def read_callbacks(events: DataFrame) -> Split:
     )
     delivered = checked.where("reason IS NULL").withColumns(
         {
-            "_id": F.substring(F.sha2(F.format_string("event %d", "event_id"), 256), 1, 24),
+            "_id": F.concat(F.lit(_DELIVERED_BY), F.col("event_id").cast("string")),
             "made_at": prognosis_time("update_date_at"),
         }
     )
@@ -81,22 +85,42 @@ def newest_per_series(prognoses: DataFrame) -> DataFrame:
     return drop_duplicates(prognoses, schemas.SERIES_KEY, PRECEDENCE, keep="last")
 
 
-def merge_callbacks(history: StoredTable, events: DataFrame, quarantine: StoredTable) -> DataFrame:
+def merge_callbacks(history: StoredTable, events: Source, quarantine: StoredTable) -> DataFrame:
     """Keep each series' newest prognosis, stored or just delivered, and return those winners.
 
-    Stored prognoses that name no series cannot be superseded and stay as they are. A series whose
-    only stored prognosis wins is not written again.
+    ``events`` may be just the new ones; of a folder that has only gained files, just those are
+    read. After the first call only the series with new callbacks or new stored prognoses are looked
+    at, and only those that change are written. Stored prognoses that name no series stay as they
+    are.
     """
-    callbacks = read_callbacks(events)
+    backlog = history.backlog("merge", events, schemas.TASK_EVENTS)
+    callbacks = read_callbacks(backlog.news)
     quarantine.append_new(callbacks.rejected, "event_id")
 
     series = schemas.SERIES_KEY
-    stored = history.read().dropna(subset=series)
-    candidates = stored.withColumn("made_at", prognosis_time("update_date_at"))
-    winners = materialize(
-        newest_per_series(candidates.unionByName(callbacks.accepted, allowMissingColumns=True))
+    if backlog.written is None:
+        stored = history.read()
+    else:
+        touched = callbacks.accepted.select(series).union(backlog.written.select(series))
+        stored = history.look_up(touched)
+    candidates = (
+        _with_origin(stored)
+        .withColumn("stored_id", F.col("_id"))
+        .unionByName(callbacks.accepted, allowMissingColumns=True)
+    )
+    prognosis = F.struct(*history.schema.names)
+    contests = candidates.groupBy(*series).agg(
+        F.max_by(prognosis, F.struct("made_at", "event_id", "_id")).alias("winner"),
+        F.when(F.count("stored_id") == 1, F.max("stored_id")).alias("only_id"),
+    )
+    changed = contests.where("NOT winner._id <=> only_id").select("winner.*")
+    history.replace_groups(changed, series, backlog.label)
+    return _with_origin(history.read())
+
+
+def _with_origin(stored: DataFrame) -> DataFrame:
+    """The prognoses of a series, with ``made_at`` and the ``event_id`` that delivered them."""
+    event = F.when(F.col("_id").startswith(_DELIVERED_BY), F.substring_index("_id", ":", -1))
+    return stored.dropna(subset=schemas.SERIES_KEY).withColumns(
+        {"made_at": prognosis_time("update_date_at"), "event_id": event.try_cast("bigint")}
     )
-    only_id = F.when(F.count("*") == 1, F.max("_id")).alias("_id")
-    changed = winners.join(stored.groupBy(*series).agg(only_id), [*series, "_id"], "left_anti")
-    history.replace_groups(changed, series)
-    return winners

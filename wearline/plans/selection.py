@@ -73,9 +73,14 @@ def due_pairs(fleet: Fleet, threshold_km: float = THRESHOLD_KM) -> DataFrame:
     return pairs.where(has_driven_far(threshold_km) & has_new_data())
 
 
+def listed_series(fleet: Fleet) -> DataFrame:
+    """Each distinct series whose component and vehicle exist, with ``last_km`` and ``has_data``."""
+    series = _outlines(fleet).withColumn("damage_type_id", F.explode(distinct_types()))
+    return _with_has_data(series)
+
+
 def series_status(fleet: Fleet, threshold_km: float = THRESHOLD_KM) -> DataFrame:
     """Each distinct series with its newest prognosis, its ``prognosis_count`` and ``is_due``."""
-    series = _outlines(fleet).withColumn("damage_type_id", F.explode(distinct_types()))
     newest = (
         prior_prognoses(fleet.history)
         .groupBy(*SERIES_KEY)
@@ -85,7 +90,7 @@ def series_status(fleet: Fleet, threshold_km: float = THRESHOLD_KM) -> DataFrame
         )
         .select(*SERIES_KEY, "newest.*", "prognosis_count")
     )
-    status = _with_has_data(series).join(newest, SERIES_KEY, "left").fillna({"prognosis_count": 0})
+    status = listed_series(fleet).join(newest, SERIES_KEY, "left").fillna({"prognosis_count": 0})
     return _with_defaults(status).withColumn(
         "is_due", has_driven_far(threshold_km) & has_new_data()
     )

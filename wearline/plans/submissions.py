@@ -10,13 +10,14 @@ from wearline.functions.json_values import encode_json
 from wearline.functions.times import quote_time, time_literal
 from wearline.plans.fleet import Fleet
 from wearline.plans.series import curve_of, distinct_types
+from wearline.schemas import SERIES_KEY
 
 ALGORITHM = "prognosis"
 PENDING = "Pending"
 FINISHED = "Finished"
 
 # What tells one request from another: the series, what it was held against and the data it had.
-_JOB_IDENTITY = ("damage_id", "damage_type_id", "entry_no", "prognosis_id", "updated_at", "last_km")
+_JOB_IDENTITY = (*SERIES_KEY, "entry_no", "prognosis_id", "updated_at", "last_km", "run_no")
 
 
 def as_requests(due: DataFrame, now: datetime | None = None) -> DataFrame:

@@ -5,18 +5,26 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline import schemas
 from wearline.errors import ClientError, ServerError
 from wearline.functions.missing import or_else
 from wearline.functions.numeric import holds
 from wearline.functions.times import SECOND, micros_between
 from wearline.operators.asof import join_asof
 from wearline.operators.quantiles import Quantile, quantiles
-from wearline.operators.sets import drop_duplicates
 from wearline.operators.skew import lookup_join
 from wearline.plans.submissions import FINISHED, PENDING
 from wearline.session import materialize
+from wearline.sources.inputs import Source
 from wearline.sources.stored import StoredTable
 
+# What is known of a job. Replies sort by their first two fields, and may precede the request.
+JOB_STATES = """
+    job_id string, is_logged boolean, created_at timestamp_ntz,
+    reply struct<event_time: timestamp_ntz, event_id: bigint, status: string, success: boolean,
+        error: string, predictions: string, evaluations: string>
+"""
+
 FAILURES = """
     event_id bigint, job_id string, user_id bigint, status_code int, failure_kind string,
     message string, event_time timestamp_ntz
@@ -29,39 +37,40 @@ def submitted_jobs(requests: DataFrame) -> DataFrame:
     return requests.dropna(subset="job_id").groupBy("job_id").agg(earliest)
 
 
-def current_status(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """Each job with the state of its latest event that is no refusal, else as pending.
+def update_request_log(
+    request_log: StoredTable, job_states: StoredTable, events: Source
+) -> DataFrame:
+    """Write each job's current ``status`` and ``success`` into the log, and return all states.
 
+    A job has the state of its latest event that is no refusal, and is pending without one.
     Predictions and evaluations are released only for jobs that finished successfully.
-    """
-    replies = events.where(F.isnotnull("job_id") & ~holds(_is_refusal()))
-    latest = drop_duplicates(replies, ["job_id"], ["event_time", "event_id"], keep="last")
-    released = (F.col("status") == FINISHED) & F.col("success")
-    return (
-        submitted_jobs(requests)
-        .join(latest, "job_id", "left")
-        .select(
-            "job_id",
-            "created_at",
-            "event_id",
-            or_else("status", PENDING).alias("status"),
-            (F.isnotnull("event_id") & F.col("success")).alias("success"),
-            "error",
-            *[F.when(released, F.col(name)).alias(name) for name in ("predictions", "evaluations")],
-        )
-    )
-
 
-def update_request_log(request_log: StoredTable, events: DataFrame) -> DataFrame:
-    """Write each job's current ``status`` and ``success`` into the log, and return the states."""
-    requests = request_log.read()
-    states = materialize(current_status(requests, events))
-    news = states.select("job_id", F.struct("status", "success").alias("_new"))
-    updated = lookup_join(requests, news, ["job_id"]).withColumn(
-        "_new", F.ifnull("_new", F.struct("status", "success"))
+    ``job_states``, a table of ``JOB_STATES``, remembers earlier events, so ``events`` may be just
+    the new ones, in any order. Of a folder that has only gained files, just those are read. A call
+    touches the jobs with new events or new requests; one that stops midway is simply repeated.
+    """
+    backlog = request_log.backlog("status", events, schemas.TASK_EVENTS)
+    is_first = backlog.written is None
+    new_requests = request_log.read() if is_first else backlog.written
+    logged = new_requests.select("job_id", F.lit(True).alias("is_logged"), "created_at")
+    reply = F.struct(*job_states.schema["reply"].dataType.names).alias("reply")
+    replies = backlog.news.where(~holds(_is_refusal())).select("job_id", reply)
+    states = _per_job(logged.unionByName(replies, allowMissingColumns=True))
+    if job_states.write_count():
+        states = materialize(states)
+        states = _per_job(states.union(job_states.look_up(states.select("job_id"))))
+    status = _status(job_states.replace_groups(states, ["job_id"]))
+
+    requests = request_log.read() if is_first else request_log.look_up(status.select("job_id"))
+    state = F.struct("status", "success")
+    outdated = status.select("job_id", state.alias("new")).join(
+        requests.select("job_id", state.alias("new")).distinct().toDF("logged_id", "old"),
+        F.expr("job_id = logged_id AND new != old"),
+        "left_semi",
     )
-    request_log.replace(updated.drop("status", "success").select("*", "_new.*"))
-    return states
+    updated = lookup_join(requests.drop("status", "success"), outdated, ["job_id"], "inner")
+    request_log.replace_groups(updated.select("*", "new.*"), ["job_id"], backlog.label)
+    return _status(job_states.read())
 
 
 def record_failures(
@@ -119,5 +128,28 @@ def daily_latency(
     return counts.join(spread, "request_date")
 
 
+def _per_job(facts: DataFrame) -> DataFrame:
+    merges = {"is_logged": F.max, "created_at": F.min, "reply": F.max}
+    jobs = facts.dropna(subset="job_id").groupBy("job_id")
+    return jobs.agg(*[merge(name).alias(name) for name, merge in merges.items()])
+
+
+def _status(states: DataFrame) -> DataFrame:
+    released = (F.col("status") == FINISHED) & F.col("success")
+    return (
+        states.where("is_logged")
+        .select("job_id", "created_at", "reply.*")
+        .select(
+            "job_id",
+            "created_at",
+            "event_id",
+            or_else("status", PENDING).alias("status"),
+            (F.isnotnull("event_id") & F.col("success")).alias("success"),
+            "error",
+            *[F.when(released, F.col(name)).alias(name) for name in ("predictions", "evaluations")],
+        )
+    )
+
+
 def _is_refusal() -> Column:
     return F.col("status_code").between(400, 599)

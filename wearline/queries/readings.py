@@ -9,7 +9,7 @@ from wearline.plans import readings
 from wearline.plans.fleet import FleetSources
 from wearline.queries.shared_sql import CURVES, DRIVEN
 from wearline.session import work_folder
-from wearline.sources.files import read_table
+from wearline.sources.files import read_table, table_files
 from wearline.sources.stored import StoredTable
 
 
@@ -18,7 +18,7 @@ def append_readings(spark: SparkSession, folder: str, out: str | None = None) ->
     out = out or work_folder(spark, "growth")
     collection = StoredTable(spark, f"{out}/component_damages", schemas.DOCUMENTS)
     return readings.append_readings(
-        collection.take_in(read_table(spark, folder, "component_damages"), "_id"),
+        collection.take_in(table_files(folder, "component_damages"), "_id"),
         read_table(spark, folder, "damage_readings"),
         StoredTable(spark, f"{out}/unusable_readings", readings.UNUSABLE_READINGS),
     )

@@ -1,5 +1,6 @@
 """Finding the series that need a new prognosis, and acting on them."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,31 @@ WHERE last_km - prior_km > 1000 AND NOT isnan(last_km - prior_km) AND updated_at
 """
 
 
+def due_from_catalog(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    prefix: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Publish the fleet as bucketed catalog tables, and find the due series from those.
+
+    The tables are named ``<prefix>_vehicles`` and so on; by default the prefix is a new one.
+    """
+    sources = FleetSources.in_folder(folder).publish(
+        spark, prefix or f"fleet_{uuid.uuid4().hex}", out or work_folder(spark, "catalog"), buckets
+    )
+    due = selection.due_series(sources.load(spark))
+    return due.select(*SERIES_KEY, "vehicle_id", "user_id", "last_km", "prior_km")
+
+
+DUE_FROM_CATALOG_SQL = f"""
+WITH {FLEET}
+SELECT damage_id, damage_type_id, vehicle_id, coalesce(user_id, 0) AS user_id, last_km, prior_km
+FROM status WHERE due
+"""
+
+
 def due_cold_start(spark: SparkSession, folder: str) -> DataFrame:
     """Show what a fleet's first run would submit: without any history, every series is due."""
     fleet = FleetSources.in_folder(folder).load(spark)
@@ -194,7 +220,7 @@ def dispatch_requests(
     out = out or work_folder(spark, "dispatch")
     sources, store = FleetSources.in_folder(folder), RefreshStore.at(spark, out)
     table = StoredTable(spark, f"{out}/request_table", REQUESTS)
-    table.take_in(sources.load(spark).requests)
+    table.take_in(sources.requests)
     for budget in budgets:
         refresh.submit_due(
             spark, sources, store, budget=budget, request_log=table, select=selection.due_series

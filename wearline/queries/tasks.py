@@ -13,15 +13,16 @@ from wearline.plans.fleet import FleetSources
 from wearline.plans.refresh import RefreshStore
 from wearline.queries.shared_sql import CALLBACKS, FLEET, PROGNOSIS_TIME
 from wearline.session import work_folder
-from wearline.sources.files import read_table
+from wearline.sources.files import read_table, table_files
 from wearline.sources.stored import StoredTable
 
 
 def task_status(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Bring the request log up to date with each job's latest reported state."""
     store = RefreshStore.at(spark, out or work_folder(spark, "status"))
-    request_log = store.requests.take_in(read_table(spark, folder, "requests"))
-    return tasks.update_request_log(request_log, read_table(spark, folder, "task_events"))
+    request_log = store.requests.take_in(table_files(folder, "requests"))
+    events = table_files(folder, "task_events")
+    return tasks.update_request_log(request_log, store.job_states, events)
 
 
 TASK_STATUS_SQL = """
@@ -106,8 +107,8 @@ def merge_results(spark: SparkSession, folder: str, out: str | None = None) -> D
     out = out or work_folder(spark, "results")
     history = RefreshStore.at(spark, out).history
     winners = results.merge_callbacks(
-        history.take_in(read_table(spark, folder, "prognosis_history"), "_id"),
-        read_table(spark, folder, "task_events"),
+        history.take_in(table_files(folder, "prognosis_history"), "_id"),
+        table_files(folder, "task_events"),
         StoredTable(spark, f"{out}/unusable_callbacks", results.UNUSABLE_CALLBACKS),
     )
     return winners.select(

@@ -15,14 +15,14 @@ from wearline.functions.missing import finite_throughout, named, present
 Schema = StructType | str
 
 # Spark's text formats keep only milliseconds by default.
-_EXACT_TIMES = {
+EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
 # RFC 4180 quoting, with no trimming and no rewriting of line breaks inside fields.
 _CSV = {
-    **_EXACT_TIMES,
+    **EXACT_TIMES,
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
@@ -50,14 +50,24 @@ class FileSource:
         df.write.format(self.format).mode("append").save(self.path)
 
 
+def declared(schema: Schema) -> StructType:
+    """A schema given in either form, with every field nullable."""
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a folder of fleet tables keeps the named one."""
     return f"{folder}/{name}.parquet"
 
 
+def table_files(folder: str, name: str) -> FileSource:
+    """The files of the named table in a folder of fleet tables."""
+    return FileSource(table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the fleet's tables, with its declared schema."""
-    return FileSource(table_path(folder, name)).load(spark, schemas.TABLES[name])
+    return table_files(folder, name).load(spark, schemas.TABLES[name])
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -108,14 +118,14 @@ def write_json(
         *[finite_throughout(named(top.name), top.dataType).alias(top.name) for top in df.schema]
     )
     if layout == "lines":
-        records.write.options(**_EXACT_TIMES).json(path, compression=compression)
+        records.write.options(**EXACT_TIMES).json(path, compression=compression)
         return
 
     def to_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"text": ["[" + ",".join(batch[0].to_pylist()) + "]"]})
 
-    texts = records.select(F.to_json(F.struct("*"), _EXACT_TIMES).alias("text"))
+    texts = records.select(F.to_json(F.struct("*"), EXACT_TIMES).alias("text"))
     arrays = texts.mapInArrow(to_arrays, "text string")
     arrays.write.option("maxRecordsPerFile", 1).text(path, compression=compression)
 
@@ -123,5 +133,5 @@ def write_json(
 def read_json(spark: SparkSession, path: str, schema: Schema, layout: str = "lines") -> DataFrame:
     """Read what ``write_json`` wrote. A broken record fails the job."""
     check_choice("layout", layout, ("lines", "array"))
-    reader = spark.read.schema(schema).options(**_EXACT_TIMES)
+    reader = spark.read.schema(schema).options(**EXACT_TIMES)
     return reader.json(path, multiLine=layout == "array", mode="FAILFAST")

@@ -1,7 +1,20 @@
 """The few file-system calls that jobs need, on whatever store a path names."""
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
+_HIDDEN = re.compile(r"\.|_[^=]*$")
+
+
+class File(NamedTuple):
+    """A file, with the time of its last change in epoch milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
 
 class Folder:
     """A folder reached through the session's Hadoop settings. It need not exist yet."""
@@ -18,6 +31,25 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path))
 
+    def find(self, *patterns: str) -> list[list[str]]:
+        """The names along each path below the folder that matches one glob pattern per level."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        found = self._store.globStatus(self._new_path("/".join([literal, *patterns]))) or []
+        return [entry.getPath().toString().split("/")[-len(patterns) :] for entry in found]
+
+    def files(self) -> list[File]:
+        """The sorted files at or below the path, without those that Spark's readers ignore."""
+        found, pending = [], list(self._store.globStatus(self._path) or [])
+        while pending:
+            entry = pending.pop()
+            path = entry.getPath()
+            if entry.isDirectory():
+                inside = self._store.listStatus(path)
+                pending += [e for e in inside if not _HIDDEN.match(e.getPath().getName())]
+            else:
+                found.append(File(path.toString(), entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
     def create_empty(self, name: str) -> None:
         """Create an empty file that must not exist yet."""
         self._store.create(self._new_path(self._path, name), False).close()

@@ -6,32 +6,64 @@ by a result computed from itself. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wearline.errors import TableExistsError, check_choice
 from wearline.functions.missing import named
 from wearline.operators.sets import drop_duplicates
 from wearline.operators.sort_keys import Order
-from wearline.sources.files import Schema, no_rows
+from wearline.sources.files import Schema, declared, no_rows
 from wearline.sources.folders import Folder
+from wearline.sources.inputs import Source, news_of
 
-_NUMBER_DIGITS = 10
+Transform = Callable[[DataFrame], DataFrame]
 
 # The kind of a write that replaces groups of rows. The names of their keys follow it.
 _BY = "by="
 
+# A partition that takes so many writes to read is compacted, however small they are.
+_MOST_WRITES = 64
+
+
+class Write(NamedTuple):
+    """A completed write, or its share of one partition."""
 
-class _Write(NamedTuple):
     number: str
     kind: str
     folder: str
     label: str
 
+    @property
+    def partition(self) -> str:
+        """The folder of the partition; empty for a table without partitions."""
+        return self.folder.rpartition("/")[0]
+
+
+class Counted(NamedTuple):
+    """Rows as stored, their number, and how many of them meet each named condition."""
+
+    rows: DataFrame
+    total: int
+    counts: dict[str, int]
+
+
+class Backlog(NamedTuple):
+    """What a job that keeps a table up to date has yet to look at.
+
+    Attributes:
+        news: the rows that its source may have gained.
+        written: the rows that others have written to the table; ``None`` in the job's first run.
+        label: the label by which the job's next write records that all this is done.
+    """
+
+    news: DataFrame
+    written: DataFrame | None
+    label: str
+
 
 class StoredTable:
     """A table in a folder.
@@ -43,8 +75,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
         self.spark = spark
         self.path = path
-        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.schema = declared.toNullable()
+        self.schema = declared(schema)
         self._markers = Folder(spark, f"{path}/_written")
 
     def write_count(self) -> int:
@@ -55,34 +86,33 @@ class StoredTable:
         """How many rows the table has."""
         return self.read().count() if self.write_count() else 0
 
+    def labels(self) -> list[str]:
+        """The labels of the completed writes, oldest first."""
+        return [write.label for write in self._writes() if write.label]
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has been completed."""
-        return any(write.label == label for write in self._writes())
+        return label in self.labels()
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written. Later writes do not affect the result."""
-        writes = self._current()
-        kinds = sorted({write.kind for write in writes if write.kind.startswith(_BY)})
-        if not kinds:
-            return self._rows(writes)
-
-        folder = F.substring_index("_metadata.file_path", "/", -2)
-        number = F.substring(folder, 1, _NUMBER_DIGITS).alias("_write")
-        rows = self._rows(writes).select("*", number)
-        for kind in kinds:
-            keys = F.struct(*kind.removeprefix(_BY).split(","))
-            groups = self._rows([write for write in writes if write.kind == kind])
-            latest = groups.select(keys.alias("_group"), number).groupBy("_group").agg(
-                F.max("_write").alias("_latest")
-            )
-            is_replaced = (keys == F.col("_group")) & (F.col("_write") < F.col("_latest"))
-            rows = rows.join(latest, is_replaced, "left_anti")
-        return rows.drop("_write")
+        return self._combined(self._current())
 
     def load(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The current rows, for use as a job's input or log."""
         return self.read()
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows that equal a row of ``keys`` in its columns. Null equals nothing."""
+        return self._combined(
+            self._current(self._partitions_of(keys)),
+            lambda rows: rows.join(keys, keys.columns, "left_semi"),
+        )
+
+    def written_as(self, label: str) -> DataFrame:
+        """The rows of the write with this label, whatever has become of them."""
+        return self._rows(self._pieces([w for w in self._writes() if w.label == label]))
+
     def lacking(self, df: DataFrame, key: str) -> DataFrame:
         """The rows of ``df`` whose key the table does not hold."""
         if not self.write_count():
@@ -91,7 +121,20 @@ class StoredTable:
 
     def append(self, df: DataFrame, label: str = "") -> DataFrame:
         """Add rows, matching columns by name, and return them as stored."""
-        return self._write(df, "append", label)
+        return self._rows(self._write(df, "append", label))
+
+    def append_counted(self, df: DataFrame, label: str = "", **conditions: Column) -> Counted:
+        """Add rows and count them while they are written, which takes no further job."""
+        counts = [F.count("*").alias("_total")]
+        counts += [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+        if self.has(label):
+            rows = self.written_as(label)
+            found = rows.agg(*counts).first().asDict()
+        else:
+            seen = Observation()
+            rows = self._rows(self._write(df, "append", label, lambda d: d.observe(seen, *counts)))
+            found = seen.get
+        return Counted(rows, found.pop("_total"), found)
 
     def append_new(self, df: DataFrame, key: str, label: str = "") -> DataFrame:
         """Add the rows whose key the table does not hold yet, and return them as stored."""
@@ -99,39 +142,50 @@ class StoredTable:
 
     def replace(self, df: DataFrame, label: str = "") -> DataFrame:
         """Replace all rows, matching columns by name, and return the new ones as stored."""
-        return self._write(df, "replace", label)
+        return self._rows(self._write(df, "replace", label))
 
-    def replace_groups(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def replace_groups(self, df: DataFrame, keys: Sequence[str], label: str = "") -> DataFrame:
         """Let rows take the place of all stored rows with their keys, and return them as stored.
 
         Only these rows are written, and readers leave out what they replace. The table is written
         anew only once the changes outweigh it, so over time the cost follows the change.
         """
-        stored = self._write(df, _BY + ",".join(keys), "")
-        if self.is_outgrown(least_writes=3):
-            self.replace(self.read())
-        return stored
-
-    def is_outgrown(self, least_writes: int) -> bool:
-        """Whether a read takes so many writes, and the later ones outweigh the first in rows."""
-        writes = self._current()
-        if len(writes) < least_writes:
-            return False
-        return self._rows(writes[1:]).count() >= self._rows(writes[:1]).count()
-
-    def take_in(self, source: DataFrame, key: str | None = None) -> Self:
+        pieces = self._write(df, _BY + ",".join(keys), label)
+        self._compact(pieces, least_writes=3)
+        return self._rows(pieces)
+
+    def append_and_reduce(
+        self, df: DataFrame, reduce: Transform, least_writes: int, label: str = ""
+    ) -> None:
+        """Add rows. Once so many writes outweigh the first, keep what ``reduce`` leaves of them."""
+        self._compact(self._write(df, "append", label), least_writes, reduce)
+
+    def take_in(self, source: Source, key: str | None = None) -> Self:
         """Add the rows of a growing source that earlier calls have not added.
 
-        Rows are told apart by ``key``, or else by all their columns, repeats counted. A row is
-        taken in once only; from then on the stored copy is its master, and may change or drop it.
+        Of a source that has only gained files, just those are read. Otherwise rows are told apart
+        by ``key``, or else by all their columns, repeats counted. A row is taken in once only; from
+        then on the stored copy is its master, and may change or drop it.
         """
-        if taken := [write for write in self._writes() if write.kind == "source"]:
-            known = self._rows(taken)
-            source = self._typed(source)
-            source = source.join(known, key, "left_anti") if key else source.exceptAll(known)
-        self._write(source, "source", "")
+        news = news_of(self.spark, source, self.schema, self.labels())
+        rows, taken = news.rows, [write for write in self._writes() if write.kind == "source"]
+        if taken and not news.are_all_new:
+            rows, known = self._typed(rows), self._rows(self._pieces(taken))
+            rows = rows.join(known, key, "left_anti") if key else rows.exceptAll(known)
+        self._write(rows, "source", news.mark)
         return self
 
+    def backlog(self, job: str, source: Source, schema: Schema) -> Backlog:
+        """What has happened since the named job last wrote to this table."""
+        writes = self._writes()
+        own = [write for write in writes if write.label.startswith(f"{job}-")]
+        news = news_of(self.spark, source, schema, [write.label for write in own])
+        written = None
+        if own:
+            later = [w for w in writes if w.number > own[-1].number and w.kind != "compact"]
+            written = self._rows(self._pieces(later))
+        return Backlog(news.rows, written, f"{job}-{len(writes)}-{news.mark}")
+
     def clear(self) -> int:
         """Empty the table and return the number of rows it had."""
         removed = self.row_count()
@@ -147,36 +201,90 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The subfolders that only earlier readers need, for a retention policy to expire."""
-        earlier = self._writes()[: -len(self._current())]
-        return [f"{self.path}/{write.folder}" for write in earlier if write.kind != "source"]
-
-    def _writes(self) -> list[_Write]:
-        return [_Write(*name.split("+", 3)) for name in self._markers.names()]
-
-    def _current(self) -> list[_Write]:
-        writes = self._writes()
+        earlier = set(self._pieces(self._writes())).difference(*self._current())
+        return sorted(f"{self.path}/{write.folder}" for write in earlier if write.kind != "source")
+
+    def _partitions_of(self, rows: DataFrame) -> Collection[str] | None:
+        """The partitions in which these rows belong; ``None`` stands for all."""
+        return None
+
+    def _pieces(
+        self, writes: list[Write], partitions: Collection[str] | None = None
+    ) -> list[Write]:
+        """The shares that the writes have in these partitions, oldest first."""
+        return writes
+
+    def _save(self, rows: DataFrame, name: str, watch: Transform) -> str:
+        """Write rows under a new name, and return the folder by which ``_pieces`` finds them."""
+        watch(rows).write.parquet(f"{self.path}/{name}")
+        return name
+
+    def _writes(self) -> list[Write]:
+        return [Write(*name.split("+", 3)) for name in self._markers.names()]
+
+    def _current(self, partitions: Collection[str] | None = None) -> list[list[Write]]:
+        """For each partition, the writes that a reader needs."""
+        writes, current = self._writes(), {}
         replacements = [place for place, write in enumerate(writes) if write.kind == "replace"]
-        return writes[max(replacements, default=0) :]
+        for piece in self._pieces(writes[max(replacements, default=0) :], partitions):
+            if piece.kind in ("partitions", "compact"):
+                current[piece.partition] = []
+            current.setdefault(piece.partition, []).append(piece)
+        return list(current.values())
+
+    def _combined(self, partitions: list[list[Write]], pick: Transform = lambda d: d) -> DataFrame:
+        """Those of the picked rows that no later write has replaced."""
+        rows = self._rows([piece for pieces in partitions for piece in pieces])
+        later = [piece for pieces in partitions for piece in pieces[1:]]
+        if kinds := sorted({piece.kind for piece in later if piece.kind.startswith(_BY)}):
+            folder = F.substring_index("_metadata.file_path", "/", -2)
+            number = F.substring_index(folder, "-", 1).alias("_write")
+            rows = rows.select("*", number)
+        rows = pick(rows)
+        for kind in kinds:
+            keys = F.struct(*kind.removeprefix(_BY).split(","))
+            groups = self._rows([piece for piece in later if piece.kind == kind])
+            latest = groups.select(keys.alias("_group"), number).groupBy("_group").agg(
+                F.max("_write").alias("_latest")
+            )
+            is_replaced = (keys == F.col("_group")) & (F.col("_write") < F.col("_latest"))
+            rows = rows.join(latest, is_replaced, "left_anti")
+        return rows.select(*map(named, self.schema.names))
 
-    def _rows(self, writes: Sequence[_Write]) -> DataFrame:
-        if not writes:
+    def _compact(
+        self, written: list[Write], least_writes: int, reduce: Transform = lambda d: d
+    ) -> None:
+        current = self._current({piece.partition for piece in written})
+        if not (crowded := [pieces for pieces in current if len(pieces) >= least_writes]):
+            return
+        firsts = self._rows([pieces[0] for pieces in crowded])
+        later = self._rows([piece for pieces in crowded for piece in pieces[1:]])
+        if later.count() < firsts.count():
+            crowded = [pieces for pieces in crowded if len(pieces) >= _MOST_WRITES]
+        if crowded:
+            self._write(reduce(self._combined(crowded)), "compact", "")
+
+    def _rows(self, pieces: Sequence[Write]) -> DataFrame:
+        if not pieces:
             return no_rows(self.spark, self.schema)
-        folders = [f"{self.path}/{write.folder}" for write in writes]
+        folders = [f"{self.path}/{piece.folder}" for piece in pieces]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _typed(self, df: DataFrame) -> DataFrame:
         return df.select(*[named(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
 
-    def _write(self, df: DataFrame, kind: str, label: str) -> DataFrame:
+    def _write(
+        self, df: DataFrame, kind: str, label: str, watch: Transform = lambda d: d
+    ) -> list[Write]:
         earlier = self._writes()
         if repeated := [write for write in earlier if label and write.label == label]:
-            return self._rows(repeated)
+            return self._pieces(repeated)
 
-        number = f"{len(earlier):0{_NUMBER_DIGITS}}"
-        write = _Write(number, kind, f"{number}-{uuid.uuid4().hex}", label)
-        self._typed(df).write.parquet(f"{self.path}/{write.folder}")
+        number = f"{len(earlier):010}"
+        folder = self._save(self._typed(df), f"{number}-{uuid.uuid4().hex}", watch)
+        write = Write(number, kind, folder, label)
         self._markers.create_empty("+".join(write))
-        return self._rows([write])
+        return self._pieces([write])
 
 
 class KeyedTable:
@@ -197,14 +305,15 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return drop_duplicates(self.table.read(), self.keys, self.version, keep="last")
+        return self._winners(self.table.read())
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current row of each of these keys that has one."""
+        return self._winners(self.table.look_up(keys))
 
     def upsert(self, df: DataFrame, label: str = "") -> None:
         """Offer rows; each displaces the stored row of its key only if its version is later."""
-        self.table.append(df, label)
-        if self.table.is_outgrown(self.compact_after):
-            self.compact()
+        self.table.append_and_reduce(df, self._winners, self.compact_after, label)
 
-    def compact(self) -> DataFrame:
-        """Store just the current row of each key, and return those rows."""
-        return self.table.replace(self.read())
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return drop_duplicates(rows, self.keys, self.version, keep="last")
