@@ -1,7 +1,8 @@
 """Files, stored tables, databases and the command line."""
 
 import json
-from itertools import product
+import re
+from itertools import pairwise, product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,7 +11,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, load_rows, plan_of, table
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    data_files,
+    jobs_started,
+    load_rows,
+    plan_of,
+    settings,
+    table,
+)
 from wearline import cli, session
 from wearline.errors import TableExistsError
 from wearline.plans.fleet import FleetSources
@@ -18,6 +28,7 @@ from wearline.plans.selection import due_series
 from wearline.queries import cleaning, reshaping, storage
 from wearline.session import materialize, shared_folder
 from wearline.sources import files
+from wearline.sources.catalog import CatalogTable
 from wearline.sources.connector import ConnectorCollection
 from wearline.sources.jdbc import JdbcTable
 from wearline.sources.sql import run_query
@@ -137,6 +148,76 @@ def test_jdbc_reads_in_parallel_and_pushes_filters_down(spark, tmp_path):
     assert "numPartitions=3" in plan_of(odd_rows) and "*EqualTo(V,1)" in plan_of(odd_rows)
 
 
+def test_a_database_gets_each_row_once_though_tasks_write_again(spark, tmp_path, monkeypatch):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url, schema = "jdbc:derby:memory:requests;create=true", "job_id string, user_id bigint"
+    log = JdbcTable(url, "requests", {"createTableColumnTypes": "job_id VARCHAR(32)"})
+    log.save(table(spark, schema, [("earlier", None)]))
+    rows = [(f"job {n}", n) for n in range(20)] + [("twice", 1)] * 2
+    requests, write = table(spark, schema, rows).repartition(3), JdbcTable._write
+
+    def failing(self, df, *target):
+        write(self, df, *target)
+        if not df.isEmpty():
+            raise Stopped("on purpose")
+
+    def retried(self, df, *target):
+        write(self, df.where("user_id < 9"), *target)
+        write(self, df, *target)
+
+    monkeypatch.setattr(JdbcTable, "_write", failing)
+    with pytest.raises(Stopped):
+        log.save(requests, "replace")
+    assert_same_rows(log.load(spark), [("earlier", None)])
+
+    monkeypatch.setattr(JdbcTable, "_write", retried)
+    log.append(requests.select("user_id", "job_id"))
+    assert_same_rows(log.load(spark), [("earlier", None), *rows])
+    log.save(requests, "replace")
+    assert_same_rows(log.load(spark), rows)
+    tables = JdbcTable(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
+    assert_same_rows(tables.load(spark), [("REQUESTS",)])
+
+
+def test_bucketed_catalog_tables_are_joined_without_an_exchange(spark, typical, tmp_path):
+    plain = FleetSources.in_folder(typical)
+    plain.publish(spark, "bucketed", str(tmp_path))
+
+    def shuffled_scans(sources: FleetSources) -> int:
+        """The scans whose rows reach an exchange before they reach a join."""
+        plan = plan_of(due_series(sources.load(spark)), "simple")
+        steps = re.findall(r"Exchange|Join|FileScan", plan)
+        return sum(pair == ("Exchange", "FileScan") for pair in pairwise(steps))
+
+    published = FleetSources.in_catalog("bucketed")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert (shuffled_scans(plain), shuffled_scans(published)) == (4, 0)
+        assert_same_rows(due_series(published.load(spark)), due_series(plain.load(spark)))
+
+
+def test_a_catalog_table_is_refused_extended_or_replaced_and_no_file_goes(spark, tmp_path):
+    pairs, folder = CatalogTable("named_pairs"), str(tmp_path)
+    pairs.save(table(spark, PAIRS, [(1, 2)]), folder, ["k"])
+    with pytest.raises(TableExistsError):
+        pairs.save(table(spark, PAIRS, []), folder)
+    pairs.save(table(spark, "v int, k int", [(4, 3)]), folder, if_exists="append")
+    before = data_files(folder)
+    pairs.save(pairs.load(spark, PAIRS).withColumn("v", -F.col("v")), folder, ["k"], 2, "replace")
+    assert_same_rows(spark.sql("FROM named_pairs SELECT *"), [(1, -2), (3, -4)])
+    assert before.items() < data_files(folder).items()
+
+
+def test_counting_while_writing_starts_no_job(spark, stored):
+    rows = table(spark, PAIRS, [(1, 2), (3, None), (5, 6)])
+    with jobs_started(spark) as plain:
+        stored.append(rows)
+    with jobs_started(spark) as counting:
+        counted = stored.append_counted(rows, "once", large=F.col("v") > 2)
+    assert len(counting) == len(plain) and counted[1:] == (3, {"large": 1})
+    assert stored.append_counted(rows.limit(0), "once", large=F.col("v") > 2)[1:] == counted[1:]
+    assert stored.append_counted(rows.limit(0)).total == 0
+
+
 def test_documents_can_come_from_any_connector(spark, typical, tmp_path):
     collection = ConnectorCollection("json", {"path": str(tmp_path / "documents")})
     collection.append(files.read_table(spark, typical, "component_damages"))

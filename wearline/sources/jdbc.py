@@ -1,14 +1,18 @@
 """Tables and queries in a relational database. Its JDBC jar must be on Spark's class path."""
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from wearline.errors import check_choice
+from wearline.session import materialize
 from wearline.sources.files import Schema
 
-_SAVE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
+_ROW_NUMBER = "staged_row"
 
 
 @dataclass(frozen=True)
@@ -40,18 +44,65 @@ class JdbcTable:
         return reader.load()
 
     def save(self, df: DataFrame, if_exists: str = "fail") -> None:
-        """Write rows in batches, matching columns by name.
-
-        A retried task may insert its rows twice; give them a key by which repeats can be told.
-        """
-        check_choice("if_exists", if_exists, _SAVE_MODES)
-        writer = df.write.format("jdbc").options(**self._options(self.table))
-        writer.mode(_SAVE_MODES[if_exists]).save()
+        """Create and fill the table. If it exists, ``fail``, ``replace`` or ``append``."""
+        check_choice("if_exists", if_exists, ("fail", "replace", "append"))
+        mode = "errorifexists" if if_exists == "fail" else "append"
+        self._write(df.limit(0), self.table, mode)
+        self._commit(df, replace=if_exists == "replace")
 
     def append(self, df: DataFrame) -> None:
-        """Add rows, as ``save`` does."""
+        """Add rows, matching columns by name: all of them exactly once, or none.
+
+        Each task commits by itself, so a task that is retried writes its rows again. Tasks
+        therefore write numbered rows to a staging table, and one transaction copies each number
+        once. That needs the right to create tables, and a database that knows ``WITH NO DATA``.
+        """
         self.save(df, "append")
 
+    def _commit(self, df: DataFrame, replace: bool) -> None:
+        spark = df.sparkSession
+        numbered = materialize(df.withColumn(_ROW_NUMBER, F.monotonically_increasing_id()))
+        spelled = {name.lower(): name for name in self._reader(spark, self.table).load().columns}
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        columns = ", ".join(dialect.quoteIdentifier(spelled[name.lower()]) for name in df.columns)
+        schema, dot, _ = self.table.rpartition(".")
+        staging = f"{schema}{dot}staging_{uuid.uuid4().hex[:20]}"
+
+        self._execute(
+            spark,
+            f"CREATE TABLE {staging} AS SELECT {columns} FROM {self.table} WITH NO DATA",
+            f"ALTER TABLE {staging} ADD COLUMN {_ROW_NUMBER} BIGINT",
+        )
+        try:
+            self._write(numbered, staging, "append")
+            self._execute(
+                spark,
+                *[f"DELETE FROM {self.table}"] * replace,
+                f"INSERT INTO {self.table} ({columns}) SELECT {columns}"
+                f" FROM (SELECT DISTINCT {_ROW_NUMBER}, {columns} FROM {staging}) staged",
+            )
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
+
+    def _write(self, df: DataFrame, table: str, mode: str) -> None:
+        df.write.format("jdbc").options(**self._options(table)).mode(mode).save()
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in one transaction."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
         return spark.read.format("jdbc").options(**self._options(table))
 
