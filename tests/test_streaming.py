@@ -1,11 +1,13 @@
 """Streams give their batch result however the input is split, stopped and restarted."""
 
 import os
+import random
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,10 +24,12 @@ from tests.support import (
     write_tables,
 )
 from wearline import schemas
+from wearline.operators.blocks import BLOCK
 from wearline.plans.fleet import FleetSources
 from wearline.queries import equivalent_sql, streams
 from wearline.sources.files import read_table
 from wearline.sources.stored import StoredTable
+from wearline.streaming import jumps
 from wearline.streaming.completion import TaskCompletion
 from wearline.streaming.daily_totals import DailyTotals
 from wearline.streaming.feeds import Feed, once_per_batch, run_available
@@ -133,6 +137,52 @@ def test_a_hot_series_whose_mileage_only_rises(spark, tmp_path):
     assert_same_rows(triggers.select("reading_id", "prior_km", "trigger_no"), expected)
 
 
+def test_next_firings_equal_a_plain_search():
+    rng = np.random.default_rng(0)
+    for count in [*range(1, 20), 64, 333]:
+        km = rng.integers(0, 12, count) / 10
+        at = rng.integers(0, 12, count).astype("datetime64[us]")
+        beats = (km - km[:, None] > 0.3) & (at > at[:, None])
+        expected = np.where(beats.any(axis=1), beats.argmax(axis=1), count)
+        assert (jumps.next_firings(km, at, 0.3) == expected).all()
+
+
+@pytest.mark.parametrize("step_km, jitter", [(10, 0), (0.2, 0), (40, 100), (0, 3000)])
+def test_the_blocks_of_a_hot_series_fire_as_one_walk_would(spark, tmp_path, step_km, jitter):
+    """Odometers that rise fast or slowly, with clocks and mileages that are exact or erratic."""
+    rng, start = random.Random(0), datetime(2024, 1, 1)
+    readings = [
+        {"reading_id": n, "damage_id": "hot" if n % 9 else f"cold {n % 7}", "damage_type_id": 1}
+        | {"mileage": step_km * n + 10.0 * rng.randint(-jitter, jitter)}
+        | {"read_at": start + timedelta(minutes=n + rng.randint(-jitter, jitter))}
+        | {"received_at": start + timedelta(minutes=n // 2)}
+        for n in range(20_000)
+    ]
+    expected, states = [], {}
+    for reading in readings:
+        km, at, firings = states.get(reading["damage_id"], (0.0, datetime.min, 0))
+        if reading["mileage"] - km > 1000 and reading["read_at"] > at:
+            states[reading["damage_id"]] = reading["mileage"], reading["read_at"], firings + 1
+            expected.append((reading["reading_id"], km, firings + 1))
+
+    folder = write_tables(tmp_path, damage_readings=readings)
+    triggers = streams.stream_distance_trigger(spark, folder)
+    assert_same_rows(triggers.select("reading_id", "prior_km", "trigger_no"), expected)
+
+
+def test_a_rising_odometer_is_spread_over_tasks(spark, tmp_path):
+    time = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 MINUTE"
+    readings = spark.range(100_000).selectExpr(
+        *["id AS reading_id", "'hot' AS damage_id", "1L AS damage_type_id", "id * 10D AS mileage"],
+        *[f"{time} AS read_at", f"{time} AS received_at"],
+    )
+    with patch.object(jumps, "jump_tables", side_effect=jumps.jump_tables) as tabulating:
+        walked = DistanceTrigger(spark, str(tmp_path)).candidates(readings)
+    assert max(row["count"] for row in walked.groupBy(BLOCK).count().collect()) < 100_000 / 10
+    tables = jumps.jump_tables(*tabulating.call_args.args)
+    assert tables.selectExpr("sum(size(jumps))").first()[0] < 100_000 / 20
+
+
 def test_a_file_that_comes_late_loses_no_trips(spark, odd, tmp_path):
     trips = Deliveries(odd, "trips", tmp_path, "received_at")
     job = DailyTotals(spark, str(tmp_path / "job"))

@@ -14,8 +14,11 @@ from wearline.operators.blocks import BLOCK, Blocks, Reach, greatest
 from wearline.operators.projections import fill_defaults
 from wearline.plans.selection import NEVER, THRESHOLD_KM
 from wearline.schemas import SERIES_KEY
+from wearline.session import materialize
+from wearline.sources.partitioned import BucketedTable
 from wearline.sources.stored import KeyedTable, StoredTable
 from wearline.streaming.feeds import Feed, once_per_batch, run_available
+from wearline.streaming.jumps import STATE, with_entry_states
 
 TRIGGERS = """
     reading_id bigint, damage_id string, damage_type_id bigint, mileage double,
@@ -25,7 +28,8 @@ TRIGGERS = """
 _LAST_FIRINGS = """
     damage_id string, damage_type_id bigint, mileage double, read_at timestamp_ntz, trigger_no int
 """
-_NEVER_FIRED = {"fired_km": 0, "fired_at": NEVER, "firings": 0}
+_NEVER_FIRED = dict(zip(STATE, (0, NEVER, 0)))
+_STRETCH = [*SERIES_KEY, BLOCK]
 _READING = ["reading_id", *SERIES_KEY, "mileage", "read_at"]
 _ARRIVAL = ("received_at", "reading_id")
 
@@ -33,10 +37,10 @@ _ARRIVAL = ("received_at", "reading_id")
 class DistanceTrigger:
     """Fires when a series has advanced in both distance and time since it last fired.
 
-    The state is a stored row per series. A firing only raises the bar, so readings that fail
-    against that row are dropped at once, and many tasks drop those of a hot series that fail
-    against earlier readings. Every firing depends on the one before, so what is left of a series is
-    sorted by one task, which may spill, and walked in constant memory from firing to firing.
+    The state is a stored row per series, of which a batch reads only the buckets that it names. A
+    firing only raises the bar, so readings that fail against that row are dropped at once. The rest
+    of a series is sorted and walked from firing to firing. A hot series is first thinned and cut
+    into blocks, and ``jumps`` finds the state with which each block can be walked by itself.
     """
 
     def __init__(
@@ -48,9 +52,8 @@ class DistanceTrigger:
         self.folder = folder
         self.threshold_km = threshold_km
         self.triggers = StoredTable(spark, f"{folder}/triggers", TRIGGERS)
-        self.last_firings = KeyedTable(
-            StoredTable(spark, f"{folder}/last_firings", _LAST_FIRINGS), SERIES_KEY, ["trigger_no"]
-        )
+        state = BucketedTable(spark, f"{folder}/last_firings", _LAST_FIRINGS, SERIES_KEY)
+        self.last_firings = KeyedTable(state, SERIES_KEY, ["trigger_no"])
 
     def run(self, readings: Feed) -> None:
         """Append the triggers of what has arrived."""
@@ -60,22 +63,26 @@ class DistanceTrigger:
     def _advance(self, batch: DataFrame, label: str) -> None:
         fired = (
             self.candidates(batch)
-            .repartition(*SERIES_KEY)
-            .sortWithinPartitions(*SERIES_KEY, *_ARRIVAL)
-            .select(*_READING, *_NEVER_FIRED)
+            .repartition(*_STRETCH)
+            .sortWithinPartitions(*_STRETCH, *_ARRIVAL)
+            .select(*_READING, BLOCK, *STATE)
             .mapInArrow(partial(_fire, self.threshold_km), TRIGGERS)
         )
         self.last_firings.upsert(self.triggers.append(fired, label), label)
 
     def candidates(self, readings: DataFrame) -> DataFrame:
-        """The readings that have a chance to fire, each with the last firing of its series."""
+        """The readings that have a chance to fire, each with the state before its ``BLOCK``."""
         blocks = Blocks.of(readings, SERIES_KEY, _ARRIVAL)
-        state = self.last_firings.read().toDF(*SERIES_KEY, *_NEVER_FIRED)
+        series = readings.select(SERIES_KEY).distinct()
+        state = self.last_firings.look_up(series).toDF(*SERIES_KEY, *STATE)
         rows = fill_defaults(blocks.rows.join(state, SERIES_KEY, "left"), _NEVER_FIRED).where(
             (finite("mileage") - F.col("fired_km") > self.threshold_km)
             & (F.col("read_at") > F.col("fired_at"))
         )
-        return (_without_hopeless(blocks.with_rows(rows)) if blocks.has_cuts else rows).drop(BLOCK)
+        if not blocks.has_cuts:
+            return rows
+        thinned = materialize(_without_hopeless(blocks.with_rows(rows)))
+        return with_entry_states(blocks.with_rows(thinned), self.threshold_km)
 
 
 def _without_hopeless(readings: Blocks) -> DataFrame:
@@ -99,11 +106,11 @@ def _fire(threshold_km: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     """Walk sorted readings. Each step finds the next firing of all series of a batch at once."""
     open_series = open_state = None
     for batch in batches:
-        keys = batch.select(SERIES_KEY)
+        keys = batch.select(_STRETCH)
         changes = [np.asarray(pc.not_equal(key[1:], key[:-1])) for key in keys.columns]
         starts = np.append(True, np.any(changes, axis=0))
         series = np.cumsum(starts) - 1
-        km, at, firings = (batch[name].to_numpy()[starts] for name in _NEVER_FIRED)
+        km, at, firings = (batch[name].to_numpy()[starts] for name in STATE)
         if keys[:1].to_pylist() == open_series:
             km[0], at[0], firings[0] = open_state
 
