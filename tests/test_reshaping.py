@@ -1,16 +1,17 @@
 """Options of the reshaping, encoding and binning operators, and running user code."""
 
 import json
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from contextlib import suppress
 from math import inf, nan
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, load_rows, settings, table, write_tables
+from tests.support import assert_same_rows, jobs_started, load_rows, settings, table, write_tables
 from wearline.errors import TooLargeError
 from wearline.operators import (
     binning,
@@ -157,12 +158,33 @@ def test_a_group_of_any_size_comes_in_small_sorted_frames(spark):
         assert_same_rows(result, [(None, 300, True, 897), (1, 600, True, 898)])
 
 
-def test_documents_with_more_keys_than_columns_still_give_all_cells(spark, tmp_path, caplog):
-    curves = {str(key): {"damage": [0.5], "lower_damage": [0.4]} for key in range(10_001)}
-    folder = write_tables(tmp_path, component_damages=[{"_id": "d", "damages": curves}])
+def test_any_number_of_damage_types_gets_its_columns(spark, tmp_path):
+    curves = {str(key): {"damage": [float(key)]} for key in range(10_001)}
+    documents = [{"_id": "d", "damages": curves}, {"_id": "e", "damages": {"9999": {}}}]
+    folder = write_tables(tmp_path, component_damages=[*documents, {"_id": "f"}])
     expected = [("d", f"damages.{key}.damage", 1) for key in curves]
-    assert_same_rows(flatten_documents(spark, folder), expected)
-    assert "max_keys" in caplog.text
+    assert_same_rows(flatten_documents(spark, folder, str(tmp_path / "out")), expected)
+
+    parts = [pq.read_table(path).to_pylist() for path in sorted(tmp_path.glob("out/*"))]
+    assert sorted(row["_id"] for row in parts[0]) == ["d", "e", "f"]
+    written = ChainMap(*[row for part in parts for row in part if row["_id"] == "d"])
+    assert all(written[f"damages.{key}.damage"] == curves[key]["damage"] for key in curves)
+
+
+def test_keys_that_differ_only_in_case_get_columns_of_their_own(spark):
+    flat = nested.flatten(table(spark, "m map<string, int>", [({"a": 1, "A": 2},)]))
+    assert flat.first().asDict() == {"m.A": 2, "m.a~2": 1}
+
+
+def test_the_census_takes_as_many_jobs_at_any_depth(spark, tmp_path):
+    started = []
+    for depth in (2, 40):
+        lines = [{"line_id": 1, "body": '{"a":' * depth + "1" + "}" * depth}]
+        with jobs_started(spark) as jobs:
+            folder = write_tables(tmp_path / str(depth), damage_exports=lines)
+            assert export_field_census(spark, folder).first().field_path == ".".join("a" * depth)
+        started.append(len(jobs))
+    assert started[0] == started[1] < 8
 
 
 @pytest.mark.parametrize("tables", ["typical", "odd"])

@@ -1,17 +1,13 @@
 """Finding out which fields schemaless JSON documents hold."""
 
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearline.functions.json_values import accept_repeated_keys, parse_complete
+from wearline.functions.json_leaves import leaf_kinds
 from wearline.session import materialize
 
-# The kind of a JSON value by the start of its variant type. All other types are numbers.
-_KINDS = {"VOID": "null", "BOOL": "boolean", "STRI": "string", "ARRA": "list"}
-
 
 class Census(NamedTuple):
     """The fields that were found, and the number of rows that hold no complete JSON object."""
@@ -26,49 +22,26 @@ def field_census(df: DataFrame, row_id: str, text: str) -> Census:
     Lists are not entered. Neither is a wrapper, an object whose only key starts with ``$``; that
     key is its kind. Gives ``row_count``, its ``row_share`` of the used rows, the least
     ``first_row_id``, and whether the path is ``mixed``: has several kinds other than null.
+    The documents are read once, and only counts are shuffled or stored.
     """
-    accept_repeated_keys(df.sparkSession)
-    documents = df.select(
-        F.col(row_id).alias("row_id"),
-        F.lit(None).cast("string").alias("field_path"),
-        _fields(parse_complete(text)).alias("fields"),
-    )
-    objects = materialize(documents)
-    rows, used = objects.agg(F.count("*"), F.count("fields")).first()
-
-    levels = []
-    while not levels or not objects.isEmpty():
-        levels.append(materialize(_one_level_down(objects)))
-        objects = levels[-1].where("kind IS NULL")
-
-    values = reduce(DataFrame.union, levels).where("kind IS NOT NULL")
-    counted = values.groupBy("field_path", "kind").agg(
-        F.count_distinct("row_id").alias("row_count"),
-        F.try_divide(F.count_distinct("row_id"), F.lit(used)).alias("row_share"),
-        F.min("row_id").alias("first_row_id"),
+    documents = df.select(F.col(row_id).alias("row_id"), leaf_kinds(text).alias("leaves"))
+    # Each row also counts itself, under no path.
+    verdict = F.when(F.isnull("leaves"), "unused").otherwise("used")
+    itself = F.struct(F.lit(None).cast("string").alias("path"), verdict.alias("kind"))
+    leaves = F.concat(F.ifnull("leaves", F.array()), F.array(itself))
+    counted = materialize(
+        documents.select("row_id", F.inline(leaves))
+        .groupBy(F.col("path").alias("field_path"), "kind")
+        .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
     )
+    rows = dict(counted.where("field_path IS NULL").select("kind", "row_count").collect())
     kinds = F.count_if(F.col("kind") != "null").over(Window.partitionBy("field_path"))
-    return Census(counted.withColumn("mixed", kinds > 1), rows - used)
-
-
-def _fields(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "map<string, variant>")
-
-
-def _one_level_down(objects: DataFrame) -> DataFrame:
-    """The objects' fields, each with its ``kind`` or else with the ``fields`` to enter next."""
-    entries = objects.select("row_id", "field_path", F.explode("fields")).withColumn(
-        "fields", _fields(F.col("value"))
-    )
-    only_key = F.when(F.cardinality("fields") == 1, F.get(F.map_keys("fields"), 0))
-    names = F.create_map(*[F.lit(word) for entry in _KINDS.items() for word in entry])
-    plain = F.try_element_at(names, F.substring(F.schema_of_variant("value"), 1, 4))
-    kind = F.when(F.isnull("fields"), F.ifnull(plain, F.lit("number"))).when(
-        only_key.startswith("$"), only_key
-    )
-    return entries.withColumn("kind", kind).select(
-        "row_id",
-        F.concat_ws(".", "field_path", "key").alias("field_path"),
+    fields = counted.where("field_path IS NOT NULL").select(
+        "field_path",
         "kind",
-        F.when(F.isnull("kind"), F.col("fields")).alias("fields"),
+        "row_count",
+        (F.col("row_count") / rows.get("used", 1)).alias("row_share"),
+        "first_row_id",
+        (kinds > 1).alias("mixed"),
     )
+    return Census(fields, rows.get("unused", 0))

@@ -1,5 +1,7 @@
 """Turning nested documents into flat tables."""
 
+import itertools
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,13 @@ from pyspark.sql.types import DataType, MapType, StructType
 
 from wearline.functions.missing import named
 from wearline.operators.categories import MAX_LEVELS, find_levels
+from wearline.operators.ranking import number_rows
+from wearline.operators.skew import lookup_join
+from wearline.session import intermediate_folder, materialize
+from wearline.sources.files import write_split
+
+# Parquet and Spark's planner slow down with every further column, so wide tables come in parts.
+PART_COLUMNS = 1000
 
 
 def flatten(
@@ -15,8 +24,8 @@ def flatten(
 ) -> DataFrame:
     """Give every leaf of the structs and maps a column named by its path. Lists stay whole.
 
-    A map contributes every key found in any row; more than ``max_keys`` of them are refused.
-    Objects that lie deeper than ``max_level`` stay nested.
+    A map contributes every key found in any row; more than ``max_keys`` of them are refused, so
+    cut such a table by ``split_by_keys`` first. Objects deeper than ``max_level`` stay nested.
     """
 
     def leaves(path: list[str], value: Column, data_type: DataType) -> Iterator[Column]:
@@ -31,9 +40,49 @@ def flatten(
         else:
             yield value.alias(separator.join(path))
 
-    return df.select(
+    flat = df.select(
         *[leaf for top in df.schema for leaf in leaves([top.name], named(top.name), top.dataType)]
     )
+    return flat.toDF(*distinct_names(flat.columns))
+
+
+def split_by_keys(df: DataFrame, row_key: str, column: str, max_keys: int) -> Iterator[DataFrame]:
+    """The table in parts whose map ``column`` has at most ``max_keys`` distinct keys each.
+
+    The first part has all rows and columns; as a rule it is the only one. Each further part has the
+    unique ``row_key`` and the next keys in sorted order, for just the rows that hold one of them.
+    """
+    keys = df.select(F.explode(F.map_keys(column)).alias("key")).distinct()
+    if (key_count := keys.count()) <= max_keys:
+        yield df
+        return
+
+    numbered = number_rows(materialize(keys), [], ["key"], "place", start=0)
+    parts = numbered.selectExpr("key", f"place DIV {max_keys} AS _part")
+    entries = lookup_join(df.select(row_key, F.explode(column)), parts, ["key"], "inner")
+    maps = entries.groupBy(row_key, "_part").agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias(column)
+    )
+    stored = write_split(maps, intermediate_folder(df.sparkSession), "_part")
+    first = stored.where("_part = 0")
+    yield df.drop(column).join(first, row_key, "left").select(*map(named, df.columns))
+    for part in range(1, math.ceil(key_count / max_keys)):
+        yield stored.where(F.col("_part") == part).drop("_part")
+
+
+def part_path(path: str, number: int) -> str:
+    """Where a part of a wide table lies: the first at ``path``, the second at ``path-2``."""
+    return path if number == 1 else f"{path}-{number}"
+
+
+def distinct_names(paths: Sequence[str]) -> list[str]:
+    """Column names that differ even when case is ignored, as Spark does: ``a``, then ``A~2``."""
+    names, taken = [], {""}
+    for path in paths:
+        choices = (path if number == 1 else f"{path}~{number}" for number in itertools.count(1))
+        names.append(next(name for name in choices if name.lower() not in taken))
+        taken.add(names[-1].lower())
+    return names
 
 
 def leaf_cells(

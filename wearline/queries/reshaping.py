@@ -1,12 +1,9 @@
 """Flattening, pivoting, encoding and binning."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from wearline.errors import TooLargeError
 from wearline.functions.arrays import first_number
 from wearline.operators import binning, categories, nested, projections, reshape
 from wearline.plans.fleet import FleetSources
@@ -14,29 +11,25 @@ from wearline.plans.trips import ROADS
 from wearline.session import materialize, work_folder
 from wearline.sources.files import read_table, write_parquet
 
-log = logging.getLogger(__name__)
-
 
 def flatten_documents(
-    spark: SparkSession, folder: str, out: str | None = None, max_keys: int = categories.MAX_LEVELS
+    spark: SparkSession, folder: str, out: str | None = None, max_keys: int = nested.PART_COLUMNS
 ) -> DataFrame:
     """Write the damage documents as a flat table of dotted columns, and list its filled cells.
 
-    With more than ``max_keys`` damage types the table is left out, with a warning; the list is not.
+    Damage types beyond ``max_keys`` continue in ``flat_documents-2`` and so on, keyed by ``_id``.
     """
-    documents = read_table(spark, folder, "component_damages").drop("created_at", "updated_at")
-    try:
-        wide = nested.flatten(documents, max_keys=max_keys)
-    except TooLargeError as error:
-        log.warning("The flat table is not written; raise max_keys to get it: %s", error)
-    else:
+    documents = FleetSources.in_folder(folder).load(spark).documents
+    path = f"{out or work_folder(spark, 'flat')}/flat_documents"
+    for number, part in enumerate(nested.split_by_keys(documents, "_id", "damages", max_keys), 1):
+        wide = nested.flatten(part, max_keys=max_keys)
         without_bounds = projections.drop_by_suffix(wide, ["lower_damage", "upper_damage"])
-        write_parquet(without_bounds, f"{out or work_folder(spark, 'flat')}/flat_documents")
+        write_parquet(without_bounds, nested.part_path(path, number))
 
     def entries(value: Column, data_type: DataType) -> Column:
         return F.array_size(value) if isinstance(data_type, ArrayType) else F.lit(None).cast("int")
 
-    cells = nested.leaf_cells(FleetSources.in_folder(folder).load(spark).documents, "_id", entries)
+    cells = nested.leaf_cells(documents, "_id", entries)
     return cells.toDF("damage_id", "column_path", "entries")
 
 

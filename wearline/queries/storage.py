@@ -10,8 +10,10 @@ from wearline.errors import TableExistsError
 from wearline.functions.arrays import entry_count, last_number
 from wearline.functions.missing import finite, is_finite, or_else
 from wearline.operators import aggregates
+from wearline.operators.nested import PART_COLUMNS
 from wearline.operators.reshape import concat
 from wearline.plans import exports
+from wearline.plans.undeclared import UndeclaredImport
 from wearline.session import work_folder
 from wearline.sources import files
 from wearline.sources.files import read_table
@@ -88,12 +90,22 @@ FROM damage_exports LEFT JOIN exported USING (line_id)
 """
 
 
+def load_undeclared_documents(
+    spark: SparkSession, folder: str, out: str | None = None, part_columns: int = PART_COLUMNS
+) -> DataFrame:
+    """Load a document export into a table whose columns and types are found in the data."""
+    loaded = UndeclaredImport(spark, out or work_folder(spark, "undeclared"))
+    loaded.load(read_table(spark, folder, "damage_exports"), part_columns)
+    log.info("The types of the mixed paths are listed in %s/conflicts", loaded.folder)
+    return loaded.values()
+
+
 def upsert_documents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Apply an export to the stored damage documents without letting stale versions win."""
     out = out or work_folder(spark, "upsert")
     collection = StoredTable(spark, f"{out}/component_damages", schemas.DOCUMENTS)
     merged = exports.upsert_export(
-        collection.take_in(read_table(spark, folder, "component_damages"), "_id"),
+        collection.take_in(files.table_files(folder, "component_damages"), "_id"),
         read_table(spark, folder, "damage_exports"),
         StoredTable(spark, f"{out}/broken_lines", schemas.EXPORT_LINES),
     )
