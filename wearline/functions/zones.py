@@ -1,9 +1,17 @@
 """Conversions between UTC and wall-clock time, with a zone per row."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.missing import ColumnOrName, as_column
+from wearline.functions.times import duration_literal, floor_time
+
+_SECOND = timedelta(seconds=1)
+
+# No clock change has skipped more than a day, which is fewer seconds than 2 to this power.
+_GAP_BITS = 17
 
 # IANA names that Java does not list, with an equivalent that it does.
 _ALIASES = {
@@ -38,9 +46,7 @@ def to_local(utc: ColumnOrName, zone: ColumnOrName) -> Column:
 def wall_clock_status(local: ColumnOrName, zone: ColumnOrName) -> Column:
     """``ok``, ``nonexistent`` (skipped), ``ambiguous`` (shown twice) or ``no_zone``."""
     local, zone = as_column(local), as_column(zone)
-    earlier, day = _first_reading(local, zone), F.expr("INTERVAL 24 HOURS")
-    # Spark reads a time with the offset before a clock change. The other is in force a day later.
-    change = to_local(earlier + day, zone) - (local + day)
+    earlier, change = _first_reading(local, zone), _coming_change(local, zone)
     return (
         F.when(zone.isNull(), "no_zone")
         .when(local.isNull() | (change == F.expr("INTERVAL 0 HOURS")), "ok")
@@ -70,5 +76,30 @@ def to_utc(
     return utc
 
 
+def both_readings(local: ColumnOrName, zone: ColumnOrName) -> tuple[Column, Column]:
+    """A wall-clock time read as UTC with the offset before a clock change, and with that after."""
+    local, zone = as_column(local), as_column(zone)
+    first = _first_reading(local, zone)
+    return first, first - _coming_change(local, zone)
+
+
+def end_of_gap(local: ColumnOrName, zone: ColumnOrName) -> Column:
+    """The UTC time of the clock change that skips ``local``, found by bisecting whole seconds."""
+    strides = F.lit([1 << bit for bit in reversed(range(_GAP_BITS))])
+
+    def advance(before: Column, seconds: Column) -> Column:
+        further = before + duration_literal(_SECOND) * seconds
+        return F.when(to_local(further, zone) < as_column(local), further).otherwise(before)
+
+    start = floor_time(both_readings(local, zone)[1], _SECOND)
+    return F.aggregate(strides, start, advance) + duration_literal(_SECOND)
+
+
+def _coming_change(local: Column, zone: Column) -> Column:
+    # Spark reads a time with the offset before a clock change. The other is in force a day later.
+    day = F.expr("INTERVAL 24 HOURS")
+    return to_local(_first_reading(local, zone) + day, zone) - (local + day)
+
+
 def _first_reading(local: Column, zone: Column) -> Column:
     return F.convert_timezone(zone, F.lit("UTC"), local)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from wearline.functions import coercion, numeric, periods, text, times, zones
 from wearline.functions.missing import finite
 from wearline.functions.workdays import WorkCalendar
+from wearline.operators.local_times import ByOrder, localize
 from wearline.operators.skew import lookup_join
-from wearline.plans.trips import VEHICLE
+from wearline.plans.trips import ARRIVAL_ORDER, VEHICLE
 from wearline.queries.shared_sql import DRIVEN
 from wearline.sources.files import read_table
 
@@ -119,13 +120,17 @@ FROM (SELECT trip_id, started_at AS t FROM trips)
 """
 
 
-def convert_timezone(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """Convert trip starts between UTC and each vehicle's zone, flagging clock changes."""
+def _zoned_trips(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     vehicles = read_table(spark, folder, "vehicles").select(
         "vehicle_id", zones.known_zone(spark, "time_zone").alias("zone")
     )
-    trips = read_table(spark, folder, "trips").select("trip_id", "vehicle_id", "started_at")
-    zoned = lookup_join(trips, vehicles, VEHICLE).withColumn(
+    trips = read_table(spark, folder, "trips").select("trip_id", "vehicle_id", *columns)
+    return lookup_join(trips, vehicles, VEHICLE)
+
+
+def convert_timezone(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Convert trip starts between UTC and each vehicle's zone, flagging clock changes."""
+    zoned = _zoned_trips(spark, folder, "started_at").withColumn(
         "status", zones.wall_clock_status("started_at", "zone")
     )
     columns = {
@@ -136,6 +141,26 @@ def convert_timezone(spark: SparkSession, folder: str, strict: bool = False) ->
     return _derive(zoned, "trip_id", columns)
 
 
+def resolve_clock_changes(
+    spark: SparkSession, folder: str, skipped: str | float = "forward", strict: bool = False
+) -> DataFrame:
+    """Put trips logged in local time on the UTC timeline, through both kinds of clock change.
+
+    Repeated times are told apart by the order of each vehicle's uploads. Skipped times are moved
+    ``forward``, ``backward`` or by a number of minutes.
+    """
+    placed = localize(
+        _zoned_trips(spark, folder, "started_at", "received_at"),
+        "started_at",
+        "zone",
+        ByOrder(VEHICLE, ARRIVAL_ORDER),
+        skipped if isinstance(skipped, str) else timedelta(minutes=skipped),
+        strict,
+    )
+    utc_start = F.col("utc").alias("utc_start")
+    return placed.select("trip_id", "resolution", utc_start, "utc_earlier", "utc_later")
+
+
 def calendar_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Schedule follow-ups to workshop visits by calendar offsets and period anchors."""
     columns = {
