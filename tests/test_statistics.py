@@ -13,6 +13,7 @@ from wearline.operators import aggregates, clipping, grouped, sketches
 from wearline.operators.clipping import sigma_clip
 from wearline.operators.correlation import correlate
 from wearline.operators.fitting import evaluate_polynomial, fit_polynomials
+from wearline.operators.survival import survival_curves
 from wearline.queries.aggregates import approx_active_vehicles, approx_wear_quantiles
 from wearline.queries.reports import learn_damage_curves, learn_trip_wear
 
@@ -150,3 +151,17 @@ def test_damage_model_covers_exactly_the_readings_ahead_of_a_series(spark, odd):
     result = learn_damage_curves(spark, odd).toPandas()
     assert_same_rows(result[["reading_id", "line_damage"]], expected.items())
     assert expected and result.predicted_damage.between(0, np.inf, inclusive="left").all()
+
+
+def test_survival_allows_for_units_that_have_not_failed(spark, either_way):
+    ends = [(1, True), (2, False), (3, True), (3, True), (3, False), (4, None), (5, True)]
+    rows = [("few", end, failed) for end, failed in [*ends, (None, True)]]
+    rows += [("many", end, True) for end in range(1, 51)]
+    units = table(spark, "kind string, km double, failed boolean", rows)
+    expected = [(1.0, 7, 1, 0, 6 / 7), (2.0, 6, 0, 1, 6 / 7), (3.0, 5, 2, 1, 18 / 35)]
+    expected += [(4.0, 2, 0, 1, 18 / 35), (5.0, 1, 1, 0, 0.0)]
+    assert_same_rows(
+        survival_curves(units, ["kind"], "km", "failed"),
+        [("few", *row) for row in expected]
+        + [("many", float(end), 51 - end, 1, 0, 1 - end / 50) for end in range(1, 51)],
+    )

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from wearline.functions.missing import finite
 from wearline.functions.times import time_literal
 from wearline.operators.clipping import sigma_clip
+from wearline.operators.survival import survival_curves
 from wearline.plans import damage_growth, reports, trip_wear
 from wearline.plans.fleet import FleetSources
+from wearline.plans.lifetimes import component_lifetimes
 from wearline.plans.series import damage_curves
 from wearline.plans.trips import driven_km, road_type
 from wearline.queries.shared_sql import CURVES, DRIVEN, READABLE_TIME
@@ -148,6 +150,43 @@ def _report_errors(errors: DataFrame, out: str | None, name: str) -> None:
     log.info("Held-out %s: %s", name, table.append(errors).first().asDict())
 
 
+def component_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate what share of each component type lasts beyond each mileage."""
+    names = ("component_type_vehicle", "damage_readings", "damage_types")
+    components, readings, damage_types = (read_table(spark, folder, name) for name in names)
+    documents = FleetSources.in_folder(folder).load(spark).documents
+    lifetimes = component_lifetimes(components, documents, readings, damage_types)
+    curves = survival_curves(lifetimes, ["component_type_id"], "end_km", "is_worn_out")
+    return curves.withColumnRenamed("failed", "worn_out")
+
+
+COMPONENT_SURVIVAL_SQL = f"""
+WITH {CURVES},
+measured AS (
+    SELECT component_type_vehicle_id, damage_type_id, km, damage FROM points
+    UNION ALL
+    SELECT component_type_vehicle_id, damage_type_id, mileage, damage
+    FROM curves JOIN damage_readings USING (damage_id, damage_type_id)),
+ends AS (
+    SELECT component_type_id, min(km) FILTER (damage >= damage_limit) AS worn_km,
+           coalesce(worn_km, max(km)) AS end_km
+    FROM measured JOIN damage_types USING (damage_type_id)
+    JOIN component_type_vehicle USING (component_type_vehicle_id)
+    WHERE isfinite(km) AND km > 0 AND isfinite(damage) AND isfinite(damage_limit)
+      AND component_type_id IS NOT NULL
+    GROUP BY component_type_vehicle_id, component_type_id),
+counted AS (
+    SELECT component_type_id, end_km,
+           sum(count(*)) OVER (PARTITION BY component_type_id ORDER BY end_km DESC)::BIGINT
+               AS at_risk,
+           count(worn_km) AS worn_out, count(*) - count(worn_km) AS censored
+    FROM ends GROUP BY component_type_id, end_km)
+SELECT *, product(1 - worn_out / at_risk) OVER (PARTITION BY component_type_id ORDER BY end_km)
+    AS survival
+FROM counted
+"""
+
+
 def learn_trip_wear(
     spark: SparkSession, folder: str, out: str | None = None, split: date | str = "2024-03-01"
 ) -> DataFrame:
