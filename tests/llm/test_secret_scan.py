@@ -3,6 +3,7 @@
 Every key, token and password in this file is made up for the test.
 """
 
+import base64
 import hashlib
 import math
 import random
@@ -11,12 +12,13 @@ import string
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, with_clashes, write_corpus
 from tests.support import assert_same_rows, load_rows, plan_of
 from wearline.llm import queries
-from wearline.llm.secret_scan import CHARACTER_CLASSES, find_secrets, peak_entropy
+from wearline.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, find_secrets, peak_entropy
 
 ASSIGNED = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = [
@@ -28,14 +30,28 @@ KINDS = [
 RANDOM_KEY = "q7Zr2LxV9mKc4TnB8wHy3GdP"
 
 
-def known_spans(text):
+def peak(text, width):
+    windows = [Counter(text[i : i + width]) for i in range(len(text) - width + 1)]
+    bits = [sum(n / width * math.log2(width / n) for n in w.values()) for w in windows]
+    return max(bits, default=0)
+
+
+def plain_spans(text):
     found = [
-        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(KINDS)
-        for match in re.finditer(pattern, text or "")
+        for match in re.finditer(pattern, text)
         if len(match[group]) >= least
     ]
-    return [name for *_, name in sorted(found)]
+    taken = {(start, end) for start, _, end, _ in found}
+    for rank, characters in enumerate(CHARACTER_CLASSES, len(KINDS)):
+        for run in re.finditer(f"[{re.escape(characters.alphabet)}]{{20,}}", text):
+            pieces = regex.split("|".join(ALLOW_LIST), run[0])
+            bits = max(peak(piece, characters.window) for piece in pieces)
+            if bits >= characters.min_bits - 1e-9 and run.span() not in taken:
+                taken.add(run.span())
+                found.append((run.start(), rank, run.end(), "entropy"))
+    return [f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found)]
 
 
 def found_in(spark, text, **options):
@@ -44,7 +60,7 @@ def found_in(spark, text, **options):
     return [(span.kind, span.value) for span in row.secrets]
 
 
-def test_known_formats(spark, typical, tmp_path):
+def test_all_spans_equal_a_plain_scan(spark, typical, tmp_path):
     rng = random.Random(0)
     parts = ["token", "API_key", "PassWd", "ſecret", "AKIA", *"=: \"'😀é\n"]
     parts += ["ABCD1234", "0123456789ab", "c0ffee", "x", RANDOM_KEY]
@@ -55,15 +71,12 @@ def test_known_formats(spark, typical, tmp_path):
     folder = write_corpus(tmp_path, documents=with_clashes(documents(spark, rows)))
 
     def summary(doc_id, text):
-        spans = known_spans(text)
+        spans = plain_spans(text or "")
         counts = [sum(span.startswith(kind) for span in spans) for kind, *_ in KINDS]
-        return doc_id, *counts, hashlib.sha256(",".join(spans).encode()).hexdigest(), spans
+        known = ",".join(span for span in spans if "entropy" not in span)
+        return doc_id, *counts, hashlib.sha256(known.encode()).hexdigest(), ",".join(spans)
 
-    found = [
-        (*row[:5], [span for span in row.spans.split(",") if span and "entropy" not in span])
-        for row in queries.secret_spans(spark, folder).collect()
-    ]
-    assert_same_rows(found, [summary(*row) for row in rows])
+    assert_same_rows(queries.secret_spans(spark, folder), [summary(*row) for row in rows])
 
 
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES)
@@ -73,14 +86,9 @@ def test_sliding_entropy_equals_counting_each_window(spark, characters):
         "".join(rng.choices(rng.sample(characters.alphabet, size), k=rng.randint(width, 90)))
         for size in range(1, len(characters.alphabet) + 1)
     ]
-
-    def peak(text):
-        windows = [Counter(text[i : i + width]) for i in range(len(text) - width + 1)]
-        return max(sum(n / width * math.log2(width / n) for n in w.values()) for w in windows)
-
     docs = documents(spark, enumerate(texts))
     found = docs.select("doc_id", peak_entropy(F.col("text"), characters))
-    assert_same_rows(found, enumerate(map(peak, texts)))
+    assert_same_rows(found, enumerate(peak(text, width) for text in texts))
 
 
 def test_entropy_finds_keys_of_no_known_format(spark):
@@ -91,13 +99,25 @@ def test_entropy_finds_keys_of_no_known_format(spark):
 
 
 def test_the_allow_list_suppresses_only_finds_by_entropy(spark):
-    harmless = ["TheQuickBrownFoxJumpsOverLazyDogs", string.ascii_letters, f"{RANDOM_KEY}Example"]
+    harmless = ["TheQuickBrownFoxJumpsOverLazyDogs", string.ascii_letters]
+    harmless.append("q7Zr2LxV9mKc4TExample8wHy")
     access = "AKIA" + "7Q2X9Z4K8EXAMPLE"
     text = " ".join([*harmless, access, "thequickbrownfox" * 5_000])
     assert found_in(spark, text) == [("access", access)]
     assert [value for _, value in found_in(spark, text[:300], allow_list=[])][:3] == harmless
 
 
+def test_an_allowed_word_beside_a_key_does_not_hide_it(spark):
+    keys = [f"{before}{RANDOM_KEY}" for before in ("/v1/", "/v1/samples/", "resample_")]
+    assert found_in(spark, " ".join(keys)) == [("entropy", key) for key in keys]
+
+
+def test_a_key_is_found_at_any_place_of_a_long_candidate(spark):
+    picture = base64.b64encode(random.Random(2).randbytes(750_000)).decode()
+    candidates = ["z1" * n + RANDOM_KEY[:15] + "z1" * 30 for n in (*range(21), 200_000)] + [picture]
+    assert found_in(spark, " ".join(candidates)) == [("entropy", each) for each in candidates]
+
+
 def test_a_scan_needs_neither_python_nor_a_shuffle(spark, typical):
     plan = plan_of(queries.secret_spans(spark, typical))
     assert not re.search("Exchange|Python|Arrow", plan)

@@ -62,16 +62,19 @@ CHARACTER_CLASSES = (
     CharacterClass(string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.8),
 )
 
-# Candidates that are no secrets: plain or camel-case words and paths of them, decimal numbers,
-# UUIDs, placeholders, and spelled-out alphabets.
+# What is no secret. As a whole candidate: plain or camel-case words and paths of them, decimal
+# numbers and UUIDs. As a part of one: placeholders and spelled-out alphabets.
 ALLOW_LIST = (
     r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[A-Za-z](?![A-Za-z])|[/_-])++$",
     r"^[0-9+/_-]+$",
-    r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"(?i)example|sample|placeholder|changeme",
-    r"(?i)abcdefgh|01234567",
+    r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
+    r"(?i:example|sample|placeholder|changeme)",
+    r"(?i:abcdefgh[i-z]*|01234567[89]*)",
 )
 
+# A candidate is scanned in chunks of so many windows, up to the first chunk that holds a secret.
+_CHUNK_WINDOWS = 20
+
 
 def find_secrets(
     docs: DataFrame,
@@ -82,11 +85,12 @@ def find_secrets(
     """Add ``secrets``: a list of ``kind``, ``start``, ``end`` and ``value``.
 
     Places count code points from 0, and the end is exclusive. The list is ordered by start and then
-    by kind: the formats as given, then ``entropy``. The patterns of the allow-list suppress only
-    finds by entropy, and a find by entropy with the same span as an earlier find is left out.
+    by kind: the formats as given, then ``entropy``. A window that overlaps a match of the
+    allow-list does not count; the rest of its candidate and the known formats still do. A find by
+    entropy with the same span as an earlier find is left out.
 
     Each row is scanned by itself and as a whole, so repeated rows get equal lists. A null or empty
-    text gets an empty list.
+    text gets an empty list, and an empty table gives an empty result.
     """
     text = F.ifnull("text", F.lit(""))
     found = [_by_format(text, known) for known in formats]
@@ -121,17 +125,17 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     """The greatest Shannon entropy, in bits, of any window of a candidate.
 
     With counts c, a window of w characters has the entropy log w - sum(c log c) / w. A step changes
-    the counts of one leaving and one entering character, and so only two terms of that sum.
+    the counts of one leaving and one entering character, and so only two terms of that sum. The
+    counts are kept as the characters of a string, which Spark changes far faster than a list.
     """
     window = characters.window
     terms = [count * math.log2(count or 1) for count in range(window + 1)]
     rises = F.lit([after - before for before, after in zip(terms, terms[1:])])
 
     def changed(state: Column, symbol: Column, step: int) -> Column:
-        counts, count = state["counts"], state["counts"][symbol]
-        others = F.slice(counts, 1, symbol), F.slice(counts, symbol + 2, len(characters.alphabet))
+        count = F.ascii(F.substring(state["counts"], symbol, 1))
         return _record(
-            counts=F.concat(others[0], F.array(count + step), others[1]),
+            counts=F.overlay(state["counts"], F.char(count + step), symbol, 1),
             total=state["total"] + step * rises[count + min(step, 0)],
             least=state["least"],
         )
@@ -146,7 +150,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
             )
 
         empty = _record(
-            counts=F.array_repeat(F.lit(0), len(characters.alphabet)),
+            counts=F.lit("\0" * len(characters.alphabet)),
             total=F.lit(0.0),
             least=F.lit(math.inf),
         )
@@ -154,7 +158,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         return F.aggregate(places, empty, slide, lambda last: F.least(last["least"], last["total"]))
 
     symbols = F.transform(
-        F.split(candidate, ""), lambda letter: F.position(letter, F.lit(characters.alphabet)) - 1
+        F.split(candidate, ""), lambda letter: F.position(letter, F.lit(characters.alphabet))
     )
     return math.log2(window) - bind(symbols, least_total) / window
 
@@ -167,11 +171,18 @@ def _by_format(text: Column, known: Format) -> Column:
 
 
 def _by_entropy(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
+    allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
+    lengths = f"{characters.window},{characters.window + _CHUNK_WINDOWS - 1}"
+    overlapping_chunks = rf"(?=(\S{{{lengths}}}))\S{{1,{_CHUNK_WINDOWS}}}"
+
+    def has_secret(chunk: Column) -> Column:
+        at_most = F.log2(F.array_size(F.array_distinct(F.split(chunk, ""))))
+        least = characters.min_bits - 1e-9
+        return (at_most >= least) & (peak_entropy(chunk, characters) >= least)
+
     def is_secret(match: Column) -> Column:
-        allowed = F.lit(False)
-        for pattern in allow_list:
-            allowed |= match.value.rlike(pattern)
-        return ~allowed & (peak_entropy(match.value, characters) >= characters.min_bits - 1e-9)
+        unexplained = F.regexp_replace(match.value, allowed, " ")
+        return F.exists(F.regexp_extract_all(unexplained, F.lit(overlapping_chunks), 1), has_secret)
 
     runs = f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"
     return F.filter(_matches(text, runs), is_secret)
