@@ -77,7 +77,7 @@ def test_the_language_model_knows_every_word_of_its_sample(spark, data):
 
 def test_the_language_sample_keeps_to_its_bounds_and_holds_small_languages(spark):
     rng = random.Random(0)
-    rows = [("bb" if n < 100 else "aa", "".join(rng.choices("abcdefgh", k=20))) for n in range(5000)]
+    rows = [(lang, "".join(rng.choices("abcdefgh", k=20))) for lang in ["bb"] * 100 + ["aa"] * 4900]
     docs = table(spark, "lang string, text string", [*rows, *[rows[0]] * 2500, ("aa", "x " * 9999)])
     for bound in ({"max_examples": 100}, {"max_bytes": 2000}):
         model = train_language_model(docs, **bound)
@@ -111,7 +111,7 @@ def test_languages_equal_a_plain_backoff_scorer(spark, tmp_path):
         for level, found in zip(counts, features(word)):
             if known := [f for f in found if any(f in seen for seen in level.values())]:
                 floor = 0.25 / max(seen.total() for seen in level.values())
-                return np.mean([np.log(level[lang][f] / level[lang].total() or floor) for f in known])
+                return np.log([level[lang][f] / level[lang].total() or floor for f in known]).mean()
         return 0.0
 
     def identified(text: str | None) -> tuple[str, float]:

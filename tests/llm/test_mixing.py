@@ -3,14 +3,16 @@
 import math
 import re
 from collections import Counter
+from itertools import accumulate, count
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import with_clashes
+from tests.llm.corpora import with_clashes, write_corpus
 from tests.support import assert_same_rows, load_rows, plan_of, settings, table
 from wearline.llm import mixing, queries
+from wearline.llm.expressions import uniform
 from wearline.llm.mixing import mix_sources, source_rates, tempered
 
 SCHEMA = "doc_id long, text string, source string"
@@ -40,9 +42,29 @@ def test_copies_are_poisson_and_meet_the_weights(skewed):
     assert sizes == pytest.approx({"hot": 0.3, None: 0.3, "rare": 0.4}, abs=0.02)
 
     copies = Counter(Counter(row.doc_id for row in mixed if row.source is None).values())
-    for count in range(1, 7):
-        expected = 3000 * math.exp(-2.1) * 2.1**count / math.factorial(count)
-        assert abs(copies[count] - expected) < 4 * math.sqrt(expected)
+    for times in range(1, 7):
+        expected = 3000 * math.exp(-2.1) * 2.1**times / math.factorial(times)
+        assert abs(copies[times] - expected) < 4 * math.sqrt(expected)
+
+
+def test_the_query_equals_a_plain_poisson_inversion(spark, tmp_path):
+    rows = [(n, "x" * (n % 7), ["hot", "hot", None, f"rare {n % 3}"][n % 4]) for n in range(300)]
+    rows += [(None, None, "hot"), rows[5], (300, "very long " * 100_000, "books")]
+    docs = table(spark, SCHEMA, rows)
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text or "") + 1
+
+    def copies(source: str | None, draw: float) -> int:
+        rate = 5 * sizes.total() / math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values()))
+        masses = (math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in count())
+        return next(k for k, cumulative in enumerate(accumulate(masses)) if cumulative > draw)
+
+    draws = docs.withColumn("draw", uniform(F.xxhash64(F.lit(0), "doc_id", "text"))).collect()
+    expected = [(*row[:3], copy) for row in draws for copy in range(copies(row.source, row.draw))]
+    mixed = queries.mixed_sources(spark, write_corpus(tmp_path, documents=docs), epochs=5)
+    assert_same_rows(mixed.drop("shuffle_key"), expected)
+    assert {row[0] for row in expected} == {row[0] for row in rows}
 
 
 def test_the_shuffle_is_global_and_depends_only_on_the_seed(spark, skewed, monkeypatch):

@@ -111,13 +111,13 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
-    """The rows that the model learns from. Only fingerprints and sizes are shuffled to pick them."""
+    """The rows that the model learns from. Only fingerprints and sizes are shuffled."""
     rows = (
         labelled.where(F.isnotnull("lang"))
         .select(F.make_valid_utf8(F.col("lang").cast("string")).alias("lang"), readable_text())
         .withColumn("fingerprint", F.xxhash64("lang", "text"))
     )
-    sizes = store(rows.select("lang", "fingerprint", F.octet_length("text").alias("size")).distinct())
+    sizes = store(rows.withColumn("size", F.octet_length("text")).drop("text").distinct())
     totals = sizes.groupBy("lang").agg(F.sum("size").alias("total"))
     order = [uniform("fingerprint") * F.sqrt("total"), "fingerprint"]
     chosen = (

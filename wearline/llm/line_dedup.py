@@ -37,7 +37,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     line counts even if it is removed itself, so of repeated rows only one keeps its lines. Blank
     lines always stay, and null and empty texts are unchanged. Lines may have any length.
 
-    Returns every row with all its columns, the remaining ``text`` and ``n_lines_removed``.
+    Returns every row with all its columns, the remaining ``text`` and ``n_lines_removed``. An empty
+    table gives an empty result.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")

@@ -67,7 +67,8 @@ def mix_sources(
 
     See ``source_rates`` for weights, nulls and sizes. The result has the input's columns, ``copy``
     (from 0) and ``shuffle_key``, by which it is sorted across all partitions. Rows that agree in
-    source, id and text get the same number of copies each. An empty table gives an empty mix.
+    source, id and text get the same number of copies each; those copies tie in their key, and ties
+    come in no particular order. Texts of any length stay whole. An empty table gives an empty mix.
     """
     rates = store(source_rates(docs, weights, epochs).select("source", *_poisson(F.col("rate"))))
     row_bytes = 32 + F.ifnull(F.octet_length("source"), F.lit(0)) + 8 * F.array_size("cumulative")

@@ -47,6 +47,7 @@ def pack(
     Every row is a piece of its own, also if it is repeated. A row whose length is null, below 1 or
     above the capacity is placed nowhere and gets nulls. Equal lengths are placed in the order of
     the input. At most ``exchanges`` exchanges are made, and none after one that saved nothing.
+    An empty table gives an empty result.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

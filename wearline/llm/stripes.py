@@ -5,8 +5,8 @@ too, so a stripe adds up to the frequency of its prefix. Each task builds the st
 text, and stripes of the same prefix are added elementwise after a shuffle.
 
 A first pass counts words and pairs. No frequent phrase holds a rare pair, so the second pass, for
-the longer phrases, also ends a piece within each pair that a bitmap shows to be rare. The bitmap has
-a bounded size; where pairs share a bit, more stripes are sent but no count changes.
+the longer phrases, also ends a piece within each pair that a bitmap shows to be rare. The bitmap
+has a bounded size; where pairs share a bit, more stripes are sent but no count changes.
 
 Stripes travel in compressed packets, one per bucket. A prefix that is frequent enough to crowd a
 bucket has its stripe split by the hash of the next word. Hashes only choose buckets: what is
@@ -125,7 +125,9 @@ def merged_stripes(
         return store(merged.select(lang.alias("lang"), prefix.alias("prefix"), *merged.columns[1:]))
 
     short = merge(range(2))
-    return short.union(merge(range(2, max_words), _frequent_pairs(short))) if max_words > 2 else short
+    if max_words <= 2:
+        return short
+    return short.union(merge(range(2, max_words), _frequent_pairs(short)))
 
 
 def _frequent_pairs(stripes: DataFrame) -> np.ndarray:
@@ -154,7 +156,7 @@ def _bit_of(first: np.ndarray, second: np.ndarray, cells: int) -> tuple[np.ndarr
 def _count(
     batches: Iterable[pa.RecordBatch], lengths: range, bitmap: np.ndarray | None = None
 ) -> Iterator[tuple[pa.Array, np.ndarray, list[_Level]]]:
-    """Per stretch of text: its words, their hashes, and the stripes of prefixes of these lengths."""
+    """Per stretch of text: its words, their hashes, and the stripes of these prefix lengths."""
     for batch in arrays.text_slices(batches):
         text = _words(batch["text"])
         vocabulary = pa.array(text.vocabulary, pa.string())
@@ -166,10 +168,12 @@ def _count(
             cell, bit = _bit_of(word_hashes[text.codes[:-1]], word_hashes[followers], len(bitmap))
             followers = np.where(bitmap[cell] & bit, followers, end)
 
-        starts = np.flatnonzero((text.codes[:-1] != end) & ((followers != end) | (lengths.start < 2)))
+        is_long_enough = (followers != end) | (lengths.start < 2)
+        starts = np.flatnonzero((text.codes[:-1] != end) & is_long_enough)
         for places in np.array_split(starts, len(starts) // _PLACES + 1):
             keys, hashes = languages.dictionary, np.zeros(len(languages.dictionary), np.uint64)
-            prefix_at, word_at, levels = language_at[places].astype(np.int64), text.codes[places], []
+            prefix_at, word_at = language_at[places].astype(np.int64), text.codes[places]
+            levels = []
             while True:
                 cells = prefix_at * len(vocabulary) + word_at
                 cells, entry_at, counts = np.unique(cells, return_inverse=True, return_counts=True)
@@ -209,9 +213,8 @@ def _addressed(
     hashes, words, counts = map(np.concatenate, (hashes, words, counts))
     parts = np.append(hot_parts, 1).astype(np.uint64)[arrays.lookup(hot_hashes, hashes)]
     buckets = (hashes[stripes] + word_hashes[words] % parts[stripes]) % np.uint64(bucket_count)
-    return _Stripes(
-        pa.concat_arrays(keys), parts > 1, vocabulary, stripes, words, counts, buckets.view(np.int64)
-    )
+    entries = stripes, words, counts, buckets.view(np.int64)
+    return _Stripes(pa.concat_arrays(keys), parts > 1, vocabulary, *entries)
 
 
 def _packed(sent: _Stripes, bucket_count: int) -> pa.Table:

@@ -58,7 +58,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200) -> DataFrame:
     repeated rows lose everything, unless they are shorter than the width.
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as a list of ``start``
-    and exclusive ``end``, and the ``kept`` bytes. A span may begin or end inside a character.
+    and exclusive ``end``, and the ``kept`` bytes. A span may begin or end inside a character. An
+    empty table gives an empty result.
     """
     if not anchors.WORD_BYTES <= width <= _MAX_WIDTH:
         raise ValueError(f"width must be from {anchors.WORD_BYTES} to {_MAX_WIDTH}")

@@ -150,7 +150,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit(
     texts: pa.Array, toxic: np.ndarray, shares: np.ndarray, training: Training
 ) -> ToxicityModel:
-    """Minimise the penalised cross entropy of texts that fit in memory, weighted by their shares."""
+    """Minimise the penalised cross entropy of texts in memory, each weighted by its share."""
     bags = Bags(texts, training.buckets)
     is_aside = np.zeros(len(toxic), bool)
     is_aside[np.argsort(toxic, kind="stable")[_ASIDE_EVERY - 1 :: _ASIDE_EVERY]] = True
@@ -262,9 +262,8 @@ class _Trainer:
 
             units = self.spreads[subwords, None].astype(np.float32)
             embeddings = np.pad(model.embeddings, ((0, len(joining)), (0, 0))) * units
-            embeddings, *softmax = self._descend(
-                self.bags.dense(subwords) / units.T, [embeddings, model.weights, model.bias], penalty
-            )
+            means, softmax = self.bags.dense(subwords) / units.T, [model.weights, model.bias]
+            embeddings, *softmax = self._descend(means, [embeddings, *softmax], penalty)
             moved = embeddings.any(axis=1)
             model = ToxicityModel(
                 model.buckets, subwords[moved], (embeddings / units)[moved], *softmax
@@ -294,7 +293,7 @@ class _Trainer:
 
 
 def _unit(weights: np.ndarray) -> np.ndarray:
-    """Weights of a fixed size, which keeps them from growing to spare the embeddings their penalty."""
+    """Weights of a fixed size, so that they cannot grow to spare the embeddings their penalty."""
     return weights / np.linalg.norm(weights @ _CONTRAST)
 
 
@@ -344,7 +343,8 @@ class _Means(NamedTuple):
         """The same matrix with one entry per cell, sorted by column."""
         height = np.int64(self.row_count)
         cells, cell = np.unique(self.columns * height + self.rows, return_inverse=True)
-        return _Means(cells % height, cells // height, np.bincount(cell, self.shares), self.row_count)
+        columns, rows = np.divmod(cells, height)
+        return _Means(rows, columns, np.bincount(cell, self.shares), self.row_count)
 
 
 def _subword_means(words: np.ndarray, buckets: int) -> _Means:

@@ -129,7 +129,7 @@ def fill_windows(pieces: DataFrame, window_tokens: int) -> DataFrame:
 
 
 def padded_windows(placed: DataFrame, window_tokens: int, pad_id: int) -> DataFrame:
-    """One row per window: its ``ids``, its pieces' ``doc_ids`` and ``offsets``, and its ``padding``.
+    """Per window: its ``ids``, its pieces' ``doc_ids`` and ``offsets``, and its ``padding``.
 
     A window is padded to full size unless its length is a power of two, which can be trained on as
     a shorter sequence.
