@@ -1,6 +1,7 @@
 """The settings that the ready-made queries and the corpus pipeline have in common."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ def tokenizer_file(tokenizers: str | None = None) -> str:
     return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def token_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizers: str | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """The documents' pieces with ``ids_crc32``, a checksum of their ids."""
     file = tokenizer_file(tokenizers)
-    pieces = cut_into_pieces(docs, file, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+    pieces = cut_into_pieces(docs, file, SEQUENCE_TOKENS, END_OF_DOCUMENT, True, carried)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -2,7 +2,7 @@
 
 import os
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from wearline.llm.batches import text_slices
 from wearline.llm.tables import readable_text
 
-_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PIECES = "piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
 _CACHED_WORDS = 750_000
 _WORDS_PER_CALL = 512
@@ -28,13 +28,19 @@ _PUNCTUATION = '!"#$%&()*,.:;?'
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    max_tokens: int,
+    end_id: int,
+    by_word: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut only what is longer than ``max_tokens``.
 
     Returns per piece ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
     ``length`` and ``ids``, the ids as little-endian unsigned 32-bit numbers. A null or empty text
-    is one piece that holds ``end_id``. Repeated rows give repeated pieces.
+    is one piece that holds ``end_id``. Repeated rows give repeated pieces, and an empty table gives
+    none. Of the other columns, the ``carried`` ones are put on every piece.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; it is read where the
     application starts and sent to the executors. Set ``by_word`` if the tokenizer lower-cases,
@@ -47,9 +53,10 @@ def cut_into_pieces(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield _pieces(batch["doc_id"], encode(batch["text"]), max_tokens, end_id)
+            yield _pieces(batch.drop_columns("text"), encode(batch["text"]), max_tokens, end_id)
 
-    return docs.select(F.col("doc_id").cast("long"), readable_text()).mapInArrow(tokenize, _PIECES)
+    texts = docs.select(F.col("doc_id").cast("long"), *carried, readable_text())
+    return texts.mapInArrow(tokenize, f"{texts.drop('text').schema.toDDL()}, {_PIECES}")
 
 
 def shared_encoder(
@@ -124,7 +131,9 @@ class _Encoder:
         return np.array(encoding.ids, _ID)
 
 
-def _pieces(doc_ids: pa.Array, encoded: pa.Array, max_tokens: int, end_id: int) -> pa.RecordBatch:
+def _pieces(
+    docs: pa.RecordBatch, encoded: pa.Array, max_tokens: int, end_id: int
+) -> pa.RecordBatch:
     end, step = np.array(end_id, _ID).tobytes(), max_tokens * _ID.itemsize
     rows, numbers, ids = zip(
         *[
@@ -135,7 +144,7 @@ def _pieces(doc_ids: pa.Array, encoded: pa.Array, max_tokens: int, end_id: int)
     )
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(np.array(rows)),
+            **dict(zip(docs.column_names, docs.take(np.array(rows)).columns)),
             "piece": pa.array(numbers, pa.int32()),
             "start": np.array(numbers) * max_tokens,
             "length": [len(piece) // _ID.itemsize for piece in ids],
