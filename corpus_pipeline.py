@@ -48,8 +48,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each document, with its token ids and its place in a sequence."""
-    return pack(production.token_pieces(docs), production.SEQUENCE_TOKENS)
+    """One row per piece of each document, with its token ids and its place in a sequence.
+
+    The pieces of one copy of a document share an ``occurrence``, which no other copy has.
+    """
+    copies = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("occurrence"))
+    return pack(production.token_pieces(copies, carried=["occurrence"]), production.SEQUENCE_TOKENS)
 
 
 STAGES = [
