@@ -52,6 +52,8 @@ def test_each_stage_takes_effect(spark, folder):
     assert ids["near_duplicates"] == clean
     assert set(after["mixing"]) < set(after["near_duplicates"]) and max(ids["mixing"].values()) > 1
     assert Counter(row.doc_id for row in after["packing"] if row.piece == 0) == ids["mixing"]
+    occurrences = {(row.doc_id, row.occurrence) for row in after["packing"]}
+    assert Counter(doc_id for doc_id, _ in occurrences) == ids["mixing"]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
@@ -65,6 +67,15 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, folder, name, sta
         assert ids and ids[4] % 2 == 0
 
 
+def test_mixing_keeps_null_long_and_repeated_rows_of_a_source_that_it_raises(spark):
+    odd = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "long " * 20_000)]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in odd]
+    bulk = spark.range(10, 50).selectExpr("id", "repeat('x', 1000000)", "'en'", "'bulk'", "0L")
+    mixed = corpus_pipeline.mix(spark, with_clashes(table(spark, DOCUMENTS, rows).union(bulk)), "")
+    copies = Counter(mixed.where("source IS NULL").collect())
+    assert set(copies) == set(rows) and copies[rows[3]] % 2 == 0
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     tables = {"documents": table(spark, DOCUMENTS, []), "labels": table(spark, LABELS, [])}
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, **tables)).isEmpty()
