@@ -177,14 +177,24 @@ def lookup_join(
     """Join rows to a table of any size that has one or a few rows per key. Null matches null.
 
     Hot keys are salted by a hash of the row. Exact copies therefore share a salt, and splitting a
-    mass of them is left to adaptive execution.
+    mass of them is left to adaptive execution. If Spark itself finds the lookup small enough to
+    broadcast, the rows are not shuffled at all and no hot keys are looked for.
     """
     check_choice("how", how, ("inner", "left", "left_semi", "left_anti"))
-    if salted := salt_hot_keys(rows, lookup, on):
+    if not _will_be_broadcast(lookup) and (salted := salt_hot_keys(rows, lookup, on)):
         return join_null_safe(*salted, [*on, SALT], how).drop(SALT, IS_COPY)
     return join_null_safe(rows, lookup, on, how)
 
 
+def _will_be_broadcast(df: DataFrame) -> bool:
+    """Whether the planner's estimate is within its threshold. Fixed block rows ask for salting."""
+    spark = df.sparkSession
+    if spark.conf.get(BLOCK_ROWS_SETTING, None):
+        return False
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match. The left keys are kept."""
     renamed = {key: f"_right_{key}" for key in on}
