@@ -100,24 +100,29 @@ def merge_callbacks(history: StoredTable, events: Source, quarantine: StoredTabl
     series = schemas.SERIES_KEY
     if backlog.written is None:
         stored = history.read()
+        winners = _contests(stored, callbacks.accepted).select("winner.*")
+        without_series = stored.where(F.isnull("damage_id") | F.isnull("damage_type_id"))
+        history.replace(winners.union(without_series), backlog.label)
     else:
         touched = callbacks.accepted.select(series).union(backlog.written.select(series))
-        stored = history.look_up(touched)
-    candidates = (
-        _with_origin(stored)
-        .withColumn("stored_id", F.col("_id"))
-        .unionByName(callbacks.accepted, allowMissingColumns=True)
-    )
-    prognosis = F.struct(*history.schema.names)
-    contests = candidates.groupBy(*series).agg(
-        F.max_by(prognosis, F.struct("made_at", "event_id", "_id")).alias("winner"),
-        F.when(F.count("stored_id") == 1, F.max("stored_id")).alias("only_id"),
-    )
-    changed = contests.where("NOT winner._id <=> only_id").select("winner.*")
-    history.replace_groups(changed, series, backlog.label)
+        contests = _contests(history.look_up(touched), callbacks.accepted)
+        changed = contests.where("NOT winner._id <=> only_id").select("winner.*")
+        history.replace_groups(changed, series, backlog.label)
     return _with_origin(history.read())
 
 
+def _contests(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each series' ``winner``, and as ``only_id`` its stored prognosis if it has exactly one."""
+    candidates = _with_origin(stored).withColumn("stored_id", F.col("_id"))
+    winner = F.max_by(F.struct(*stored.columns), F.struct("made_at", "event_id", "_id"))
+    only_id = F.when(F.count("stored_id") == 1, F.max("stored_id"))
+    return (
+        candidates.unionByName(delivered, allowMissingColumns=True)
+        .groupBy(*schemas.SERIES_KEY)
+        .agg(winner.alias("winner"), only_id.alias("only_id"))
+    )
+
+
 def _with_origin(stored: DataFrame) -> DataFrame:
     """The prognoses of a series, with ``made_at`` and the ``event_id`` that delivered them."""
     event = F.when(F.col("_id").startswith(_DELIVERED_BY), F.substring_index("_id", ":", -1))

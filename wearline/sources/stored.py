@@ -22,6 +22,8 @@ from wearline.sources.inputs import Source, news_of
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_DIGITS = 10
+
 # The kind of a write that replaces groups of rows. The names of their keys follow it.
 _BY = "by="
 
@@ -103,11 +105,11 @@ class StoredTable:
         return self.read()
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows that equal a row of ``keys`` in its columns. Null equals nothing."""
-        return self._combined(
-            self._current(self._partitions_of(keys)),
-            lambda rows: rows.join(keys, keys.columns, "left_semi"),
-        )
+        """The current rows that equal a row of ``keys`` in its columns. Null equals null."""
+        wanted = keys.distinct().select(F.struct(*keys.columns).alias("_wanted"))
+        is_wanted = F.struct(*keys.columns) == F.col("_wanted")
+        partitions = self._current(self._partitions_of(keys))
+        return self._combined(partitions, lambda rows: rows.join(wanted, is_wanted, "left_semi"))
 
     def written_as(self, label: str) -> DataFrame:
         """The rows of the write with this label, whatever has become of them."""
@@ -238,16 +240,16 @@ class StoredTable:
         later = [piece for pieces in partitions for piece in pieces[1:]]
         if kinds := sorted({piece.kind for piece in later if piece.kind.startswith(_BY)}):
             folder = F.substring_index("_metadata.file_path", "/", -2)
-            number = F.substring_index(folder, "-", 1).alias("_write")
-            rows = rows.select("*", number)
+            number = F.right(F.substring_index(folder, "-", 1), F.lit(_DIGITS)).cast("bigint")
+            rows = rows.withColumn("_write", number)
         rows = pick(rows)
         for kind in kinds:
-            keys = F.struct(*kind.removeprefix(_BY).split(","))
-            groups = self._rows([piece for piece in later if piece.kind == kind])
-            latest = groups.select(keys.alias("_group"), number).groupBy("_group").agg(
-                F.max("_write").alias("_latest")
-            )
-            is_replaced = (keys == F.col("_group")) & (F.col("_write") < F.col("_latest"))
+            keys = kind.removeprefix(_BY).split(",")
+            groups = self._rows([piece for piece in later if piece.kind == kind]).groupBy(*keys)
+            # Joining on a struct shuffles both sides, so adaptive execution can split hot keys.
+            latest = groups.agg(F.max(number).alias("_latest"))
+            latest = latest.select(F.struct(*keys).alias("_group"), "_latest")
+            is_replaced = (F.struct(*keys) == F.col("_group")) & F.expr("_write < _latest")
             rows = rows.join(latest, is_replaced, "left_anti")
         return rows.select(*map(named, self.schema.names))
 
@@ -280,7 +282,7 @@ class StoredTable:
         if repeated := [write for write in earlier if label and write.label == label]:
             return self._pieces(repeated)
 
-        number = f"{len(earlier):010}"
+        number = f"{len(earlier):0{_DIGITS}}"
         folder = self._save(self._typed(df), f"{number}-{uuid.uuid4().hex}", watch)
         write = Write(number, kind, folder, label)
         self._markers.create_empty("+".join(write))

@@ -73,8 +73,7 @@ class DistanceTrigger:
     def candidates(self, readings: DataFrame) -> DataFrame:
         """The readings that have a chance to fire, each with the state before its ``BLOCK``."""
         blocks = Blocks.of(readings, SERIES_KEY, _ARRIVAL)
-        series = readings.select(SERIES_KEY).distinct()
-        state = self.last_firings.look_up(series).toDF(*SERIES_KEY, *STATE)
+        state = self.last_firings.look_up(readings.select(SERIES_KEY)).toDF(*SERIES_KEY, *STATE)
         rows = fill_defaults(blocks.rows.join(state, SERIES_KEY, "left"), _NEVER_FIRED).where(
             (finite("mileage") - F.col("fired_km") > self.threshold_km)
             & (F.col("read_at") > F.col("fired_at"))
