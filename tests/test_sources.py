@@ -128,6 +128,16 @@ def test_side_outputs_complete_the_returned_rows(spark, odd, tmp_path):
     assert set(written("flat_documents").columns) == {"_id", *paths}
 
 
+def test_a_second_export_goes_beside_the_first(spark, odd, typical, tmp_path):
+    first = storage.parquet_io(spark, odd, str(tmp_path))
+    storage.parquet_io(spark, typical, str(tmp_path))
+    (tmp_path / "trips.3").mkdir()
+    latest = files.latest_export(spark, str(tmp_path), "trips")
+    assert spark.read.parquet(latest).count() == len(load_rows(typical, "trips"))
+    assert sum(row.trip_count for row in first.collect()) == len(load_rows(odd, "trips"))
+    assert files.export_path(spark, str(tmp_path), "trips") == f"{tmp_path}/trips.4"
+
+
 def test_sql_sees_the_given_tables_and_leaves_no_views(spark):
     query = "WITH big AS (SELECT * FROM pairs WHERE v > :least) SELECT k, '{x}' FROM big -- done"
     result = run_query(spark, query, {"pairs": table(spark, PAIRS, [(1, 2), (3, 4)])}, {"least": 2})

@@ -9,8 +9,8 @@ from wearline.errors import check_choice
 from wearline.functions.missing import nan_to_null
 from wearline.operators import filters, projections, sets
 from wearline.plans.trips import ARRIVAL_ORDER, SAME_TRIP, TEMPERATURE_ERROR
-from wearline.session import materialize, work_folder
-from wearline.sources.files import read_table, write_parquet
+from wearline.session import materialize
+from wearline.sources.files import export_path, read_table, write_parquet
 
 
 def filter_membership(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ _MEASUREMENTS = ("ended_at", "mileage", "distance_km", "load_kg", "temp_c", "roa
 def filter_missing(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the complete trips to ``complete_trips`` and say of the others what they lack."""
     complete, lacking = filters.split_missing(read_table(spark, folder, "trips"), _MEASUREMENTS)
-    write_parquet(complete, f"{out or work_folder(spark, 'complete')}/complete_trips")
+    write_parquet(complete, export_path(spark, out, "complete_trips"))
     return lacking.select(
         "trip_id",
         "vehicle_id",
@@ -116,7 +116,7 @@ def deduplicate(
     trips = read_table(spark, folder, "trips")
     marked = materialize(sets.mark_duplicates(trips, SAME_TRIP, ARRIVAL_ORDER))
     survivors = marked.where(f"keep_{keep}").select(trips.columns)
-    write_parquet(survivors, f"{out or work_folder(spark, 'unique')}/unique_trips")
+    write_parquet(survivors, export_path(spark, out, "unique_trips"))
     return marked.select("trip_id", "copies", "keep_first", "keep_last", "keep_none")
 
 

@@ -14,8 +14,7 @@ from wearline.operators.rules import Choice, Length, Pattern, Range, Required, s
 from wearline.operators.time_windows import describe_recent
 from wearline.plans.trips import VEHICLE, driven_km
 from wearline.queries.shared_sql import DRIVEN
-from wearline.session import work_folder
-from wearline.sources.files import read_table
+from wearline.sources.files import export_path, read_table
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +37,10 @@ _DRIFT_BINS = {"distance_km": [0, 10, 50, 200, 500], "temp_c": [-20, 0, 10, 20,
 
 def check_declared_rules(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Check tables against rules declared per field, pass clean rows on and list what is broken."""
-    out = out or work_folder(spark, "rules")
 
     def broken(name: str) -> DataFrame:
-        table = read_table(spark, folder, name)
-        rejected = split_by_rules(table, _DECLARED_RULES[name], f"{out}/{name}").rejected
+        table, path = read_table(spark, folder, name), export_path(spark, out, name)
+        rejected = split_by_rules(table, _DECLARED_RULES[name], path).rejected
         record_id = rejected[0].cast("string").alias("record_id")
         return rejected.select(record_id, F.inline("violations"))
 

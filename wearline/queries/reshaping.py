@@ -8,8 +8,8 @@ from wearline.functions.arrays import first_number
 from wearline.operators import binning, categories, nested, projections, reshape
 from wearline.plans.fleet import FleetSources
 from wearline.plans.trips import ROADS
-from wearline.session import materialize, work_folder
-from wearline.sources.files import read_table, write_parquet
+from wearline.session import materialize
+from wearline.sources.files import export_path, read_table, write_parquet
 
 
 def flatten_documents(
@@ -20,7 +20,7 @@ def flatten_documents(
     Damage types beyond ``max_keys`` continue in ``flat_documents-2`` and so on, keyed by ``_id``.
     """
     documents = FleetSources.in_folder(folder).load(spark).documents
-    path = f"{out or work_folder(spark, 'flat')}/flat_documents"
+    path = export_path(spark, out, "flat_documents")
     for number, part in enumerate(nested.split_by_keys(documents, "_id", "damages", max_keys), 1):
         wide = nested.flatten(part, max_keys=max_keys)
         without_bounds = projections.drop_by_suffix(wide, ["lower_damage", "upper_damage"])
@@ -98,7 +98,7 @@ def pivot_unique(spark: SparkSession, folder: str, out: str | None = None) -> Da
     wide, ambiguous = reshape.pivot_unique(
         starts, ["damage_id"], "damage_type_id", "start_km", _DAMAGE_TYPE_COLUMNS
     )
-    write_parquet(ambiguous, f"{out or work_folder(spark, 'pivot')}/ambiguous_cells")
+    write_parquet(ambiguous, export_path(spark, out, "ambiguous_cells"))
     return wide
 
 

@@ -10,8 +10,7 @@ from wearline.plans.fleet import FleetSources
 from wearline.plans.models import Models
 from wearline.queries.shared_sql import CURVES
 from wearline.schemas import SERIES_KEY
-from wearline.session import work_folder
-from wearline.sources.files import read_table
+from wearline.sources.files import export_path, read_table
 
 
 def _curves(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +39,7 @@ def validate_inputs(spark: SparkSession, folder: str, out: str | None = None) ->
     checked = validation.check_series(
         FleetSources.in_folder(folder).load(spark), read_table(spark, folder, "damage_types")
     )
-    stored = validation.write_by_verdict(checked, f"{out or work_folder(spark, 'checks')}/series")
+    stored = validation.write_by_verdict(checked, export_path(spark, out, "series"))
     return stored.select(
         *SERIES_KEY,
         (F.col("verdict") == "valid").alias("is_valid"),

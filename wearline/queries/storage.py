@@ -94,7 +94,7 @@ def load_undeclared_documents(
     spark: SparkSession, folder: str, out: str | None = None, part_columns: int = PART_COLUMNS
 ) -> DataFrame:
     """Load a document export into a table whose columns and types are found in the data."""
-    loaded = UndeclaredImport(spark, out or work_folder(spark, "undeclared"))
+    loaded = UndeclaredImport(spark, files.export_path(spark, out, "undeclared"))
     loaded.load(read_table(spark, folder, "damage_exports"), part_columns)
     log.info("The types of the mixed paths are listed in %s/conflicts", loaded.folder)
     return loaded.values()
@@ -202,12 +202,12 @@ SQL_QUERY_IO_SQL = f"SELECT unnest([3, 4]) AS write_no, * FROM ({_COMPONENTS_PER
 
 def json_io(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Export the damage documents as gzipped JSON lines and as JSON arrays, and read both back."""
-    out = out or work_folder(spark, "json")
     documents = read_table(spark, folder, "component_damages")
     copies = {}
     for layout, compression in (("lines", "gzip"), ("array", None)):
-        files.write_json(documents, f"{out}/{layout}", layout, compression)
-        copies[layout] = files.read_json(spark, f"{out}/{layout}", schemas.DOCUMENTS, layout)
+        path = files.export_path(spark, out, layout)
+        files.write_json(documents, path, layout, compression)
+        copies[layout] = files.read_json(spark, path, schemas.DOCUMENTS, layout)
     return concat(copies, "layout").select(
         "layout",
         F.col("_id").alias("damage_id"),
@@ -231,7 +231,7 @@ FROM component_damages
 
 def parquet_io(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Archive all trips as Parquet folders by month, and summarise each month from the archive."""
-    path = f"{out or work_folder(spark, 'archive')}/trips"
+    path = files.export_path(spark, out, "trips")
     month = F.date_format(F.col("started_at").cast("date"), "yyyy-MM")
     trips = read_table(spark, folder, "trips").withColumn("start_month", month)
     files.write_parquet(trips, path, ["start_month"])
@@ -260,7 +260,7 @@ FROM trips GROUP BY ALL
 
 def orc_scan(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the damage readings as ORC files, and summarise each series from chosen columns."""
-    path = f"{out or work_folder(spark, 'orc')}/readings"
+    path = files.export_path(spark, out, "readings")
     files.write_orc(read_table(spark, folder, "damage_readings"), path)
     return (
         files.FileSource(path, "orc")
@@ -283,7 +283,7 @@ FROM damage_readings GROUP BY ALL
 
 def csv_io(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Export workshop visits as CSV and read them back with their free-text notes intact."""
-    path = f"{out or work_folder(spark, 'csv')}/visits"
+    path = files.export_path(spark, out, "visits")
     visits = read_table(spark, folder, "service_visits").select(
         "visit_id", "vehicle_id", "opened_at", "workshop", "cost_text", "tread_front", "notes"
     )

@@ -1,5 +1,6 @@
 """Files with declared schemas. No writer here changes a file that already exists."""
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from wearline import schemas
 from wearline.errors import check_choice
 from wearline.functions.missing import finite_throughout, named, present
+from wearline.session import work_folder
+from wearline.sources.folders import Folder
 
 Schema = StructType | str
 
@@ -75,6 +78,30 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.createDataFrame([], schema).where(F.lit(False))
 
 
+def export_path(spark: SparkSession, out: str | None, name: str) -> str:
+    """A new path for an export: ``out/name``, and in later runs ``out/name.2``, ``out/name.3``...
+
+    Without ``out`` it lies in the shared folder.
+    """
+    out = out or work_folder(spark, "export")
+    taken = _versions(spark, out, name)
+    return f"{out}/{name}.{max(taken) + 1}" if taken else f"{out}/{name}"
+
+
+def latest_export(spark: SparkSession, out: str, name: str) -> str:
+    """The path of the newest version of an export that was completed."""
+    for _, version in sorted(_versions(spark, out, name).items(), reverse=True):
+        if Folder(spark, f"{out}/{version}").find("_SUCCESS"):
+            return f"{out}/{version}"
+    raise FileNotFoundError(f"{out} holds no complete export {name}")
+
+
+def _versions(spark: SparkSession, out: str, name: str) -> dict[int, str]:
+    pattern = re.compile(rf"{re.escape(name)}(?:\.(\d+))?")
+    found = filter(None, map(pattern.fullmatch, Folder(spark, str(out)).names()))
+    return {int(match[1] or 1): match[0] for match in found}
+
+
 def write_parquet(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "snappy"
 ) -> None:
