@@ -28,6 +28,9 @@ NESTED = "nested"
 # The keys by which extended JSON wraps a value.
 _WRAPPERS = {"$oid", "$numberInt", "$numberLong", "$numberDouble", "$date"}
 
+# Python's objects take many times the memory of their text.
+_TEXTS_AT_A_TIME = 128
+
 _OBJECT_ID = re.compile(r"[0-9a-fA-F]{24}")
 _INTEGER = re.compile(r"[+-]?[0-9]{1,30}")
 _NUMBER = re.compile(r"[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?|Infinity)|NaN")
@@ -85,7 +88,9 @@ def _per_object(text: ColumnOrName, describe: Callable[[dict], object], result:
 
     @F.arrow_udf(result_type)
     def describe_all(texts: pa.Array) -> pa.Array:
-        return pa.array(list(map(described, texts.to_pylist())), to_arrow_type(result_type))
+        arrow_type, starts = to_arrow_type(result_type), range(0, len(texts) + 1, _TEXTS_AT_A_TIME)
+        parts = (texts[start : start + _TEXTS_AT_A_TIME].to_pylist() for start in starts)
+        return pa.concat_arrays([pa.array(map(described, part), arrow_type) for part in parts])
 
     # Marked so that Spark does not compute it a second time for a filter on its result.
     return describe_all.asNondeterministic()(F.try_validate_utf8(text))
