@@ -1,6 +1,7 @@
 """Jobs that keep tables current touch only what changes, and survive a stop anywhere."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -187,6 +188,20 @@ def test_a_stopped_run_logs_everything_once(spark, fleet_folder, tmp_path, name,
     assert due_list.requests.row_count() == 2
 
 
+def test_catching_up_reads_new_files_and_follows_a_changed_fleet(spark, fleet_folder, tmp_path):
+    due_list, feed = DueList(spark, str(tmp_path / "list"), buckets=2), FileSource(f"{tmp_path}/in")
+    sources = FleetSources.in_folder(fleet_folder)
+    feed.append(readings(spark, 1, d1=2000))
+    assert due_list.catch_up(sources, feed) == (1, 1, 0, 1)
+    with unreadable([*data_files(feed.path), *Path(fleet_folder).iterdir()]):
+        feed.append(readings(spark, 2, d2=3000, new=4000))
+        assert due_list.catch_up(sources, feed) == (2, 1, 0, 1)
+
+    documents = sources.load(spark).documents.replace("d1", "new")
+    assert due_list.catch_up(replace(sources, documents=documents), feed) == (3, 1, 1, 1)
+    assert_same_rows(due_list.due().select("damage_id"), [("d2",), ("new",)])
+
+
 def test_a_late_upload_rewrites_only_its_month_and_only_once(spark, odd, tmp_path):
     archive, trips = TripArchive(spark, str(tmp_path)), read_table(spark, odd, "trips")
     archive.load(trips)

@@ -8,6 +8,7 @@ from wearline.operators import aggregates
 from wearline.operators.skew import join_null_safe
 from wearline.plans.trips import ARRIVAL_ORDER, SAME_TRIP, driven_km, surviving_trips
 from wearline.session import materialize
+from wearline.sources.inputs import Source
 from wearline.sources.partitioned import MonthlyTable
 
 MONTH = "start_month"
@@ -19,13 +20,16 @@ class TripArchive:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.trips = MonthlyTable(spark, folder, schemas.TRIPS, "started_at", MONTH)
 
-    def load(self, uploads: DataFrame) -> DataFrame:
+    def load(self, uploads: Source) -> DataFrame:
         """Apply uploads; returns each changed month's ``inserted_count`` and ``replaced_count``.
 
         Of the months that the uploads name, just the keys and versions are read. The months that
         change are then written anew and take effect together; no other file is touched. No upload
-        is too late, and a load can be repeated, whether it was completed or not.
+        is too late, and a load can be repeated, whether it was completed or not. Of a folder that
+        has only gained files since it last changed the archive, just those are read.
         """
+        backlog = self.trips.backlog("load", uploads, schemas.TRIPS)
+        uploads = backlog.news
         offered = surviving_trips(uploads, keep="last")
         version = F.struct(*ARRIVAL_ORDER)
         stored = self.trips.read_partitions(uploads).select(*SAME_TRIP, version.alias("_stored"))
@@ -34,17 +38,19 @@ class TripArchive:
         if not changes.isEmpty():
             months = self.trips.read_partitions(changes)
             kept = join_null_safe(months, changes.select(*SAME_TRIP), SAME_TRIP, "left_anti")
-            self.trips.replace_partitions(kept.union(changes.select(kept.columns)))
+            self.trips.replace_partitions(kept.union(changes.select(kept.columns)), backlog.label)
         return changes.groupBy(self.trips.partition().alias(MONTH)).agg(
             F.count_if(F.isnull("_stored")).alias("inserted_count"),
             F.count("_stored").alias("replaced_count"),
         )
 
-    def totals(self) -> DataFrame:
-        """Per month as stored now: ``trip_count``, ``km_sum`` and ``last_received``."""
+    def report(self, changes: DataFrame) -> DataFrame:
+        """Each month's stored totals, with a load's counts and whether it was ``rewritten``."""
         months = self.trips.read().groupBy(self.trips.partition().alias(MONTH))
-        return months.agg(
+        totals = months.agg(
             F.count("*").alias("trip_count"),
             aggregates.total(driven_km()).alias("km_sum"),
             F.max("received_at").alias("last_received"),
         )
+        reported = totals.join(changes.withColumn("rewritten", F.lit(True)), MONTH, "left")
+        return reported.fillna({"inserted_count": 0, "replaced_count": 0, "rewritten": False})

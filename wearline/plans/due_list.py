@@ -12,10 +12,11 @@ from wearline import schemas
 from wearline.functions.missing import is_finite
 from wearline.operators.projections import fill_defaults
 from wearline.plans import selection
-from wearline.plans.fleet import Fleet
+from wearline.plans.fleet import Fleet, FleetSources
 from wearline.plans.submissions import as_requests
 from wearline.schemas import SERIES_KEY
 from wearline.session import materialize
+from wearline.sources.inputs import Source, digest, news_of
 from wearline.sources.partitioned import BucketedTable
 from wearline.sources.stored import StoredTable
 
@@ -89,7 +90,37 @@ class DueList:
             fleet: the series that are new, or whose document or vehicle has changed; all of them
                 in the first run. News of a series is kept even before a fleet lists it.
         """
-        label = f"run-{run_no}"
+        return self._apply(run_no, f"run-{run_no}", _news(run_no, readings, prognoses, fleet), now)
+
+    def catch_up(
+        self, sources: FleetSources, readings: Source, now: datetime | None = None
+    ) -> RunReport:
+        """Make the next run, from the files that the readings and the prognoses have gained.
+
+        If the files of the vehicles, components or documents have changed, all series are listed
+        anew, and those that no longer exist leave the list.
+        """
+        spark, labels = self.state.spark, self.state.labels()
+        run_no = int(labels[-1].split("-")[1]) + 1 if labels else 1
+        new_readings = news_of(spark, readings, schemas.READINGS, labels)
+        new_prognoses = news_of(spark, sources.history, schemas.HISTORY, labels)
+        marks = [
+            news_of(spark, sources.vehicles, schemas.VEHICLES, []).mark,
+            news_of(spark, sources.components, schemas.COMPONENTS, []).mark,
+            news_of(spark, sources.documents, schemas.DOCUMENT_CURVES, []).mark,
+        ]
+        is_same_fleet = all(marks) and labels and labels[-1].endswith(digest(marks))
+        fleet = None if is_same_fleet else sources.load(spark)
+        news = _news(run_no, new_readings.rows, new_prognoses.rows, fleet)
+        if fleet and labels:
+            # An empty listing outranks those of earlier runs, but no other of this run.
+            listing = F.struct(F.lit(run_no), *[F.lit(None)] * 3)
+            unlisted = listing.cast(self.state.schema["listing"].dataType).alias("listing")
+            news = _latest([news, self.state.read().select(*SERIES_KEY, unlisted)])
+        label = f"run-{run_no}-{new_readings.mark}-{new_prognoses.mark}-{digest(marks)}"
+        return self._apply(run_no, label, news, now)
+
+    def _apply(self, run_no: int, label: str, news: DataFrame, now: datetime | None) -> RunReport:
         for earlier in self.state.labels()[-1:]:
             if earlier != label and not self.requests.has(earlier):
                 self._publish(earlier, self.state.written_as(earlier), now)
@@ -97,8 +128,7 @@ class DueList:
         if self.state.has(label):
             changed = self.state.written_as(label)
         else:
-            judged = self._judged(_news(run_no, readings, prognoses, fleet), run_no)
-            changed = self.state.replace_groups(judged, SERIES_KEY, label)
+            changed = self.state.replace_groups(self._judged(news, run_no), SERIES_KEY, label)
         report = RunReport(run_no, *self._publish(label, changed, now))
         log.info("Run %d: %d series entered, %d left, %d requests logged", *report)
         return report

@@ -1,33 +1,53 @@
 """Jobs that keep stored tables current, at a cost that follows the change."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline import schemas
-from wearline.functions.missing import or_else
 from wearline.functions.times import time_literal
 from wearline.plans.accounts import USER_TABLES, close_account
-from wearline.plans.archive import MONTH, TripArchive
+from wearline.plans.archive import TripArchive
 from wearline.plans.due_list import DueList
 from wearline.plans.fleet import FleetSources
 from wearline.plans.selection import prognosis_time
 from wearline.queries.shared_sql import FLEET
 from wearline.session import work_folder
-from wearline.sources.files import read_table
+from wearline.sources.files import read_table, table_files
 from wearline.sources.stored import StoredTable
 
 
+def update_due_list(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Take the files that have arrived into the list of due series, and return that list."""
+    due_list = DueList(spark, out or work_folder(spark, "due-list"))
+    due_list.catch_up(FleetSources.in_folder(folder), table_files(folder, "damage_readings"))
+    return due_list.due()
+
+
+UPDATE_DUE_LIST_SQL = f"""
+WITH {FLEET},
+read AS (
+    SELECT damage_id, damage_type_id, last(mileage ORDER BY read_at, reading_id) AS km
+    FROM damage_readings WHERE isfinite(mileage) GROUP BY ALL),
+compared AS (
+    SELECT damage_id, damage_type_id, coalesce(user_id, 0) AS user_id,
+           coalesce(km, last_km) AS last_km, coalesce(prior_km, 0) AS prior_km
+    FROM series LEFT JOIN read USING (damage_id, damage_type_id)
+    LEFT JOIN newest USING (damage_id, damage_type_id)
+    WHERE updated_at > coalesce(prior_at, TIMESTAMP '1900-01-01'))
+FROM compared WHERE last_km - prior_km > 1000 AND NOT isnan(last_km - prior_km)
+"""
+
+
 def maintain_due_list(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
     run_times: Sequence[str] = ("2024-03-01", "2024-03-02"),
 ) -> DataFrame:
-    """Keep the list of due series current, and log a request whenever one falls due.
+    """Build the list of due series run by run, logging a request whenever a series falls due.
 
     There is a run at each of ``run_times`` and one after all data. Each is given only what has
     become known since the run before. Returns every series that entered or left the list.
@@ -75,50 +95,20 @@ QUALIFY due != lag(due, 1, false) OVER (PARTITION BY damage_id, damage_type_id O
 """
 
 
-def patch_trip_archive(
-    spark: SparkSession, folder: str, out: str | None = None, backfill_until: str = "2024-04-01"
-) -> DataFrame:
-    """Keep a monthly trip archive up to date, rewriting only the months that a load changes.
-
-    The first load has the uploads before ``backfill_until``. The later ones come in two loads, of
-    even and of odd hours, and the first of those comes again. Returns the months after each load.
-    """
+def archive_trips(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load new uploads into the monthly trip archive, rewriting only the months that change."""
     archive = TripArchive(spark, f"{out or work_folder(spark, 'archive')}/trip_archive")
-    uploads = read_table(spark, folder, "trips")
-    is_late = F.col("received_at") >= time_literal(backfill_until)
-    is_even = F.hour("received_at") % 2 == 0
-
-    def load(load_no: int, belongs: Column) -> DataFrame:
-        changes = archive.load(uploads.where(belongs))
-        totals = archive.totals()
-        return totals.join(changes, MONTH, "left").select(
-            F.lit(load_no).alias("load_no"),
-            *totals.columns,
-            *[or_else(name, 0).alias(name) for name in ("inserted_count", "replaced_count")],
-            F.isnotnull("inserted_count").alias("rewritten"),
-        )
+    return archive.report(archive.load(table_files(folder, "trips")))
+
 
-    loads = [~is_late, is_late & is_even, is_late & ~is_even, is_late & is_even]
-    return reduce(DataFrame.union, [load(*numbered) for numbered in enumerate(loads, 1)])
-
-
-PATCH_TRIP_ARCHIVE_SQL = """
-WITH loaded AS (
-    SELECT *, CASE WHEN received_at < TIMESTAMP '2024-04-01' THEN 1
-                   ELSE 2 + hour(received_at) % 2 END AS first_load
-    FROM trips),
-stored AS (
-    SELECT *, min(first_load) OVER trip AS since
-    FROM loaded JOIN range(1, 5) loads(load_no) ON first_load <= load_no
-    WINDOW trip AS (PARTITION BY load_no, vehicle_id, started_at, ended_at)
-    QUALIFY row_number() OVER (trip ORDER BY received_at DESC, trip_id DESC) = 1)
-SELECT load_no::INT AS load_no, strftime(started_at, '%Y-%m') AS start_month,
-       count(*) AS trip_count,
+ARCHIVE_TRIPS_SQL = """
+SELECT strftime(started_at, '%Y-%m') AS start_month, count(*) AS trip_count,
        coalesce(sum(distance_km) FILTER (isfinite(distance_km) AND distance_km > 0), 0) AS km_sum,
-       max(received_at) AS last_received, count(*) FILTER (since = load_no) AS inserted_count,
-       count(*) FILTER (since < load_no AND first_load = load_no) AS replaced_count,
-       inserted_count + replaced_count > 0 AS rewritten
-FROM stored GROUP BY 1, 2
+       max(received_at) AS last_received, trip_count AS inserted_count, 0::BIGINT AS replaced_count,
+       true AS rewritten
+FROM (FROM trips QUALIFY row_number() OVER (
+    PARTITION BY vehicle_id, started_at, ended_at ORDER BY received_at DESC, trip_id DESC) = 1)
+GROUP BY 1
 """
 
 

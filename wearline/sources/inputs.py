@@ -47,17 +47,18 @@ def news_of(spark: SparkSession, source: Source, schema: Schema, notes: Sequence
         return News(rows, False, "")
 
     def mark(until: int) -> str:
-        return f"{_digest(source)}.{until}.{_digest([f for f in files if f.modified <= until])}"
+        return f"{digest(source)}.{until}.{digest([f for f in files if f.modified <= until])}"
 
     newest = max(file.modified for file in files)
     modified = F.col("_metadata.file_modification_time")
     is_new = modified <= F.timestamp_millis(F.lit(newest))
-    earlier = list(re.finditer(rf"{_digest(source)}\.(\d+)\.\w+", " ".join(notes)))
+    earlier = list(re.finditer(rf"{digest(source)}\.(\d+)\.\w+", " ".join(notes)))
     are_all_new = bool(earlier) and earlier[-1][0] == mark(int(earlier[-1][1]))
     if are_all_new:
         is_new &= modified > F.timestamp_millis(F.lit(int(earlier[-1][1])))
     return News(rows.where(is_new), are_all_new, mark(newest))
 
 
-def _digest(value: object) -> str:
+def digest(value: object) -> str:
+    """A short text that stands for a value."""
     return hashlib.sha256(repr(value).encode()).hexdigest()[:16]

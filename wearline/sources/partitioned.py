@@ -31,9 +31,9 @@ class PartitionedTable(StoredTable, ABC):
         """The current rows of the partitions in which the given rows belong. No other is listed."""
         return self._combined(self._current(self._partitions_of(rows)))
 
-    def replace_partitions(self, df: DataFrame) -> None:
+    def replace_partitions(self, df: DataFrame, label: str = "") -> None:
         """Replace the partitions for which there are rows, and leave the others' files alone."""
-        self._write(df, "partitions", "")
+        self._write(df, "partitions", label)
 
     def _partitions_of(self, rows: DataFrame) -> Collection[str]:
         found = rows.select(self.partition()).distinct().collect() if self.write_count() else []
