@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, rows_of, table
 from wearline.llm import queries
 from wearline.llm.hard_negatives import (
     Bands,
+    Leaders,
     Pruning,
     Vectors,
     build_index,
@@ -48,7 +49,7 @@ def brute_force(rows, positives, negatives, scale=8):
 
 def mined(spark, rows, positives=5, negatives=10, **options):
     embeddings = with_clashes(table(spark, SCHEMA, rows))
-    index = build_index(embeddings, 8, shard_components=300)
+    index = build_index(embeddings, 8, shard_components=50)
     return mine_hard_negatives(index, embeddings, 8, positives, negatives, **options)
 
 
@@ -90,14 +91,16 @@ def labelled(points: np.ndarray) -> pa.Table:
     return pa.table({"vec_id": ids, "label": ids * 0, "vector": list(np.floor(points))})
 
 
+def positives_of_50(rows: pa.Table, bucket_rows: int, focus: int) -> Leaders:
+    leaders = Leaders(Bands.of_positives(rows[:50]), 5)
+    search_buckets(length_buckets(rows, bucket_rows), Vectors(rows[:50]), leaders, focus)
+    return leaders
+
+
 def test_focus_coordinates_spare_most_verifications():
     points = np.random.default_rng(1).normal(size=(20_000, 4))
     rows = labelled(1000 * points / np.linalg.norm(points, axis=1, keepdims=True))
-    buckets, anchors = length_buckets(rows, 500), rows[:50]
-    unfocused, focused = (
-        search_buckets(buckets, Vectors(anchors), Bands.of_positives(anchors), 5, focus)
-        for focus in (0, 3)
-    )
+    unfocused, focused = (positives_of_50(rows, 500, focus) for focus in (0, 3))
     assert (focused.ids == unfocused.ids).all()
     assert focused.verified < 0.1 * unfocused.verified
 
@@ -105,10 +108,7 @@ def test_focus_coordinates_spare_most_verifications():
 def test_short_buckets_are_never_opened():
     rng = np.random.default_rng(2)
     rows = labelled(100 * rng.normal(size=(20_000, 16)) * rng.lognormal(size=(20_000, 1)))
-    found = search_buckets(
-        length_buckets(rows, 100), Vectors(rows[:50]), Bands.of_positives(rows[:50]), 5, 0
-    )
-    assert found.verified < 0.05 * 20_000 * 50
+    assert positives_of_50(rows, 100, focus=0).verified < 0.05 * 20_000 * 50
 
 
 def test_the_query_equals_its_sql(spark, data):

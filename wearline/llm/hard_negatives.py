@@ -8,31 +8,36 @@ a range. The ranges of the anchor's largest coordinates, its focus, are looked u
 sorted coordinate lists and intersected, and only the vectors in all of them are verified.
 
 The same search runs twice: for the positives, and then for a band of scores below each positive.
+Each time the shards are searched in waves, the longest first, and an anchor is sent on only to the
+shards that are long enough to improve on what it has.
 """
 
 import math
 from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearline.functions.arrays import bind
 from wearline.functions.missing import is_finite
 from wearline.llm import shards, whole_vectors
-from wearline.llm.batches import offsets_of, ranges, run_bounds
+from wearline.llm.batches import offsets_of, ranges
+from wearline.llm.exchange import shuffle_partitions
 from wearline.llm.tables import attach, store
 from wearline.llm.vectors import COSINE_SLACK, DISTANCE_SLACK, matrix_of
 from wearline.llm.whole_vectors import WIDE_SCORE, exact_products, lower_doubles, narrowed, polar
+from wearline.sources.files import no_rows
 
 _FOUND = (
     f"anchor_id long, positive_id long, positive_score {WIDE_SCORE},"
     f" vec_id long, score {WIDE_SCORE}"
 )
+_RANKED = f"{_FOUND}, rank int"
+_BAND = ["anchor_id", "positive_id"]
 
 # Components that are multiplied at a time when candidates are verified.
 _VERIFIED_COMPONENTS = 1 << 22
@@ -63,8 +68,10 @@ def build_index(
     """
     rows = store(_usable(embeddings, scale))
     count = shards.shard_count(rows, shard_components)
-    by_length = rows.repartitionByRange(count, F.desc("length"), "vec_id")
-    return store(by_length.withColumn("shard", F.spark_partition_id()))
+    # All shuffle partitions take part in the sorting, so a shard may be made of several.
+    per_shard = math.ceil(shuffle_partitions(rows.sparkSession) / count)
+    by_length = rows.repartitionByRange(count * per_shard, F.desc("length"), "vec_id")
+    return store(by_length.withColumn("shard", (F.spark_partition_id() / per_shard).cast("int")))
 
 
 def mine_hard_negatives(
@@ -89,27 +96,28 @@ def mine_hard_negatives(
     """
     if min(positives, negatives) < 1 or not 0 <= percents[0] < percents[1]:
         raise ValueError("The counts must be positive, and the percents rise from 0 or more")
-    anchors = store(_usable(anchors, scale))
+    spark, anchors = index.sparkSession, store(_usable(anchors, scale))
     longest = dict(index.groupBy("shard").agg(F.max("length")).collect())
     longest = [longest.get(shard, 0.0) for shard in range(max(longest, default=0) + 1)]
 
-    def best(asked: DataFrame, least: Column, bands: Callable, k: int) -> DataFrame:
-        opened = partial(_open_shard, bands=bands, k=k, pruning=pruning)
-        sent = asked.withColumn("shard", F.explode(_shards_in_reach(longest, least)))
-        found = shards.stream_past_shards(
-            index, sent, len(longest), opened, _FOUND, pruning.block_rows
-        )
-        order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-
-    chosen = store(
-        best(anchors, F.lit(0), Bands.of_positives, positives)
-        .groupBy(F.col("anchor_id").alias("vec_id"))
-        .agg(F.collect_list(F.struct("vec_id", "score")).alias("positives"))
-    )
-    least = F.array_min("positives.score.nearest") * (percents[0] / 100)
+    def best(wanted: DataFrame, bands: Callable[[pa.Table], "Bands"], k: int) -> DataFrame:
+        opened, leaders = partial(_open_shard, bands, k, pruning), no_rows(spark, _RANKED)
+        rank = F.row_number().over(Window.partitionBy(*_BAND).orderBy(F.desc("score"), "vec_id"))
+        for wave in shards.waves(spark, len(longest)):
+            asked = attach(anchors, _listed_bands(wanted, leaders, k), "vec_id", "inner")
+            reached = _shards_in_reach(longest[wave.start : wave.stop], percents[0])
+            sent = asked.withColumn("shard", F.explode(reached))
+            sent = sent.withColumn("shard", F.col("shard") + wave.start)
+            found = shards.stream_past_shards(index, sent, wave, opened, _FOUND, pruning.block_rows)
+            ranked = found.union(leaders.drop("rank")).withColumn("rank", rank)
+            leaders = store(ranked.where(F.col("rank") <= k))
+        return leaders
+
+    # In the search for its positives, an anchor stands in as its own positive with the score 0.
+    zero = F.struct(F.lit(0), F.lit(None)).cast(WIDE_SCORE)
+    chosen = best(anchors.select("vec_id", "vec_id", zero), Bands.of_positives, positives)
     below = partial(Bands.of_negatives, percents=percents)
-    return best(attach(anchors, chosen, "vec_id", "inner"), least, below, negatives).select(
+    return best(chosen.select("anchor_id", "vec_id", "score"), below, negatives).select(
         "anchor_id",
         "positive_id",
         "rank",
@@ -169,26 +177,21 @@ class Bands(NamedTuple):
     per_anchor: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    positives: pa.Array
 
     @classmethod
     def of_positives(cls, anchors: pa.Table) -> "Bands":
         """One band per anchor. It starts at 0, as lower positives would get no negatives."""
         zeros = np.zeros(len(anchors))
-        fields = [anchors["vec_id"].combine_chunks(), whole_vectors.to_wide(zeros)]
-        themselves = pa.StructArray.from_arrays(fields, ["vec_id", "score"])
-        return cls(True, np.ones(len(anchors), int), zeros, zeros + math.inf, themselves)
+        return cls(True, np.ones(len(anchors), int), zeros, zeros + math.inf)
 
     @classmethod
     def of_negatives(cls, anchors: pa.Table, percents: tuple[int, int]) -> "Bands":
-        """One band for each of an anchor's ``positives``."""
-        lists = anchors["positives"].combine_chunks()
-        positives = lists.flatten()
-        scores = whole_vectors.from_wide(positives.field("score"))
+        """One band for each positive in an anchor's list ``bands``."""
+        lists = anchors["bands"].combine_chunks()
+        scores = whole_vectors.from_wide(lists.flatten().field("positive_score"))
+        scores = np.array(list(map(int, scores)), object)
         limits = np.array([-(-percents[0] * scores // 100), percents[1] * scores // 100])
-        if (lower_doubles(limits) == limits).all():
-            limits = limits.astype(float)
-        return cls(False, lists.value_lengths().to_numpy(), *limits, positives)
+        return cls(False, lists.value_lengths().to_numpy(), *whole_vectors.compact(limits))
 
 
 class Leaders:
@@ -200,6 +203,10 @@ class Leaders:
         self.ids = np.zeros(self.scores.shape, np.int64)
         self.verified = 0
 
+    def start_from(self, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Fill each band with the member that has to be beaten."""
+        self.ids, self.scores = (np.tile(bar[:, None], self.ids.shape[1]) for bar in (ids, scores))
+
     def needed(self) -> np.ndarray:
         """Per anchor, the least score that any of its bands still takes."""
         wanted = lower_doubles(np.maximum(self.bands.low, self.scores[:, -1]))
@@ -225,10 +232,9 @@ class Leaders:
 
 
 def search_buckets(
-    buckets: list[Bucket], anchors: Vectors, bands: Bands, k: int, focus_size: int
-) -> Leaders:
+    buckets: list[Bucket], anchors: Vectors, leaders: Leaders, focus_size: int
+) -> None:
     """Search buckets of falling length for a block of anchors."""
-    leaders = Leaders(bands, k)
     focus = np.argsort(-np.abs(anchors.directions), axis=1)[:, :focus_size]
     values = np.take_along_axis(anchors.directions, focus, axis=1)
     step = _VERIFIED_COMPONENTS // max(1, anchors.numbers.shape[1]) + 1
@@ -238,7 +244,7 @@ def search_buckets(
         if not len(asking):
             break
         candidates = bucket.feasible(focus[asking], values[asking], cosines[asking])
-        candidates &= (anchors.labels[asking, None] == bucket.labels) == bands.same_label
+        candidates &= (anchors.labels[asking, None] == bucket.labels) == leaders.bands.same_label
         leaders.verified += (count := np.count_nonzero(candidates))
         if count > _DENSE_SHARE * candidates.size:
             candidates &= anchors.directions[asking] @ bucket.directions.T >= cosines[asking, None]
@@ -250,7 +256,6 @@ def search_buckets(
             rows, members = pairs[:, start : start + step]
             scores = exact_products(anchors.numbers[rows], bucket.numbers[members])
             leaders.offer(rows, bucket.ids[members], scores)
-    return leaders
 
 
 def length_buckets(rows: pa.Table, bucket_rows: int) -> list[Bucket]:
@@ -261,40 +266,55 @@ def length_buckets(rows: pa.Table, bucket_rows: int) -> list[Bucket]:
 
 
 def _open_shard(
-    shard: pa.Table, bands: Callable[[pa.Table], Bands], k: int, pruning: Pruning
+    bands: Callable[[pa.Table], Bands], k: int, pruning: Pruning, shard: pa.Table
 ) -> shards.BlockSearch:
-    buckets = {
-        dims: length_buckets(rows, pruning.bucket_rows) for dims, rows in _by_dims(shard).items()
-    }
-
-    def answer(dims: int, block: pa.Table) -> pa.Table:
-        anchors, wanted = Vectors(block), bands(block)
-        leaders = search_buckets(buckets.get(dims, []), anchors, wanted, k, pruning.focus)
-        band, rank = np.nonzero(leaders.scores > -math.inf)
+    buckets = length_buckets(shard, pruning.bucket_rows)
+
+    def answer(block: pa.Table) -> pa.Table:
+        anchors, leaders = Vectors(block), Leaders(bands(block), k)
+        listed = block["bands"].combine_chunks().flatten()
+        bar_ids = listed.field("bar_id").fill_null(0).to_numpy()
+        bars = whole_vectors.from_wide(listed.field("bar"))
+        leaders.start_from(bar_ids, bars)
+        search_buckets(buckets, anchors, leaders, pruning.focus)
+        is_better = (leaders.ids != bar_ids[:, None]) | (leaders.scores > bars[:, None])
+        band, rank = np.nonzero(is_better)
         return pa.table(
             {
-                "anchor_id": np.repeat(anchors.ids, wanted.per_anchor)[band],
-                "positive_id": wanted.positives.field("vec_id").take(band),
-                "positive_score": wanted.positives.field("score").take(band),
+                "anchor_id": np.repeat(anchors.ids, leaders.bands.per_anchor)[band],
+                "positive_id": listed.field("positive_id").take(band),
+                "positive_score": listed.field("positive_score").take(band),
                 "vec_id": leaders.ids[band, rank],
                 "score": whole_vectors.to_wide(leaders.scores[band, rank]),
             }
         )
 
-    return lambda block: pa.concat_tables(answer(*part) for part in _by_dims(block).items())
+    return answer
 
 
-def _by_dims(rows: pa.Table) -> dict[int, pa.Table]:
-    dims = pc.list_value_length(rows["vector"]).to_numpy()
-    order = np.argsort(dims, kind="stable")
-    return {dims[order[a]]: rows.take(order[a:b]) for a, b in pairwise(run_bounds(dims[order]))}
+def _listed_bands(wanted: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
+    """Per anchor its ``bands``, each with the k-th leader so far as the ``bar`` to beat."""
+    bars = leaders.where(F.col("rank") == k).selectExpr(*_BAND, "vec_id AS bar_id", "score AS bar")
+    band = F.struct("positive_id", "positive_score", "bar_id", "bar")
+    return (
+        attach(wanted.toDF(*_BAND, "positive_score"), bars, _BAND)
+        .groupBy(F.col("anchor_id").alias("vec_id"))
+        .agg(F.collect_list(band).alias("bands"))
+    )
+
 
+def _shards_in_reach(longest: list[float], low_percent: int) -> Column:
+    """The places of the shards whose longest vector could give an anchor a score that it needs."""
 
-def _shards_in_reach(longest: list[float], least: Column) -> Column:
-    """The shards whose longest vector could give an anchor the score ``least``."""
+    def least(band: Column) -> Column:
+        return F.greatest(band.positive_score.nearest * (low_percent / 100), band.bar.nearest)
+
+    needed = F.array_min(F.transform("bands", least)) / F.greatest("length", F.lit(1.0))
     lengths = F.split(F.lit(",".join(map(repr, longest))), ",").cast("array<double>")
-    needed = least / F.greatest("length", F.lit(1.0)) * (1 - DISTANCE_SLACK)
-    return F.array_compact(F.transform(lengths, lambda top, shard: F.when(top >= needed, shard)))
+    return bind(
+        needed * (1 - DISTANCE_SLACK),
+        lambda bound: F.array_compact(F.transform(lengths, lambda top, n: F.when(top >= bound, n))),
+    )
 
 
 def _usable(embeddings: DataFrame, scale: float) -> DataFrame:

@@ -6,11 +6,16 @@ stream past in blocks. Nothing is broadcast, and the index is not copied however
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.llm.batches import run_bounds
+
 # The components of all vectors of a shard: 32 MB as doubles.
 SHARD_COMPONENTS = 1 << 22
 
@@ -18,6 +23,7 @@ SHARD_COMPONENTS = 1 << 22
 MAX_SHARDS = 100_000
 
 _LEAST_SHARD_COMPONENTS = 1 << 17
+_WAVE_GROWTH = 4
 
 BlockSearch = Callable[[pa.Table], pa.Table]
 
@@ -30,37 +36,62 @@ def shard_count(rows: DataFrame, shard_components: int = SHARD_COMPONENTS) -> in
     return min(max(1, busy, math.ceil(components / shard_components)), MAX_SHARDS)
 
 
+def waves(spark: SparkSession, shards: int) -> Iterator[range]:
+    """The shards in groups that grow geometrically, starting with one shard per core.
+
+    If a query takes its best answers so far into each wave, the wave returns only improvements. So
+    the answers to merge grow with the logarithm of the number of shards, and not with that number.
+    """
+    start, stop = 0, spark.sparkContext.defaultParallelism
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
 def stream_past_shards(
     index: DataFrame,
     queries: DataFrame,
-    shards: int,
+    wave: range,
     open_shard: Callable[[pa.Table], BlockSearch],
     schema: str,
     block_rows: int,
 ) -> DataFrame:
-    """Search each ``shard``, numbered from 0 and below ``shards``, for the queries addressed to it.
+    """Search each ``shard`` of a wave for the queries that are addressed to it.
 
-    ``open_shard`` gets the rows of a shard and returns the function that answers a block.
+    ``open_shard`` gets the rows of a shard whose ``vector``s have one dimension, and returns the
+    function that answers a block of queries of that dimension.
+    Queries come in the order of a hash of their ``vec_id``, so a retried task sees the same blocks.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, answer = [], None
+        held, answers = [], {}
         for batch in batches:
             members, asked = (batch[name].drop_null() for name in ("member", "query"))
             if len(members):
                 held.append(pa.RecordBatch.from_struct_array(members))
             for start in range(0, len(asked) if held else 0, block_rows):
-                answer = answer or open_shard(pa.Table.from_batches(held))
+                answers = answers or {
+                    dims: open_shard(rows) for dims, rows in _by_dims(pa.Table.from_batches(held))
+                }
                 block = pa.Table.from_struct_array(asked[start : start + block_rows])
-                yield from answer(block).to_batches()
+                for dims, rows in _by_dims(block):
+                    yield from answers[dims](rows).to_batches() if dims in answers else []
 
     def boxed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("shard", F.struct(*rows.drop("shard").columns).alias(name))
+        of_wave = rows.where(F.col("shard").between(wave[0], wave[-1]))
+        return of_wave.select("shard", F.struct(*rows.drop("shard").columns).alias(name))
 
     return (
         boxed(index, "member")
         .unionByName(boxed(queries, "query"), allowMissingColumns=True)
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions(F.isnull("member"))
+        .repartitionById(len(wave), "shard")
+        .sortWithinPartitions(F.isnull("member"), F.xxhash64("query.vec_id"))
         .mapInArrow(search, schema)
     )
+
+
+def _by_dims(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    dims = pc.list_value_length(rows["vector"]).to_numpy()
+    order = np.argsort(dims, kind="stable")
+    for start, stop in pairwise(run_bounds(dims[order])):
+        yield dims[order[start]], rows.take(order[start:stop])

@@ -60,7 +60,7 @@ def polar(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     shrunk = numbers / largest[:, None]
     lengths = np.maximum(np.linalg.norm(shrunk, axis=1), 1)
     with np.errstate(over="ignore"):
-        return shrunk / lengths[:, None], lengths * largest
+        return shrunk / lengths[:, None], np.minimum(lengths * largest, _LARGEST_DOUBLE)
 
 
 def to_wide(scores: np.ndarray) -> pa.Array:
@@ -73,8 +73,15 @@ def to_wide(scores: np.ndarray) -> pa.Array:
 
 
 def from_wide(scores: pa.Array) -> np.ndarray:
-    """Scores in the form ``WIDE_SCORE`` as Python's integers."""
-    return np.array([int(s["digits"] or s["nearest"]) for s in scores.to_pylist()], object)
+    """Scores in the form ``WIDE_SCORE`` as exact numbers, and null as minus infinity."""
+    exact = [int(s["digits"] or s["nearest"]) if s else -np.inf for s in scores.to_pylist()]
+    return compact(np.array(exact, object))
+
+
+def compact(scores: np.ndarray) -> np.ndarray:
+    """Exact scores as doubles, which are far faster, if that changes none of them."""
+    doubles = lower_doubles(scores)
+    return doubles if (doubles == scores).all() else scores
 
 
 def narrowed(score: Column) -> Column:
