@@ -5,11 +5,14 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import run_corpus_sql, with_clashes
 from tests.support import assert_same_rows, load_rows, rows_of, table
-from wearline.llm import m_tree, queries, vp_tree
-from wearline.llm.vectors import recall
+from wearline.llm import m_tree, queries, shards, vp_tree
+from wearline.llm.vectors import BestSoFar, recall
 
 SCHEMA = "vec_id long, embedding array<double>"
 ANSWERS = "query_id long, rank int, vec_id long, score double"
@@ -56,7 +59,7 @@ def test_factor_one_is_exact(spark, vectors):
     repeats = [(7, vectors[7]), (8, [99.0, 0.0, 0.0, 0.0])]
     zeros = [(1004, [0.0] * 4), (1005, [])]
     rows = with_clashes(table(spark, SCHEMA, [*vectors.items(), *UNUSABLE, *repeats, *zeros]))
-    index = vp_tree.build_index(rows, shard_rows=150, leaf_rows=4)
+    index = vp_tree.build_index(rows, shard_rows=35, leaf_rows=4)
     found = vp_tree.nearest_neighbours(index, rows, 5, relax=1, block_rows=200)
     assert_same_rows(found, brute_force(vectors, vectors, cosine, 5), tolerance=1e-12)
 
@@ -69,13 +72,47 @@ def test_huge_and_tiny_vectors_keep_their_cosine(spark):
 
 def test_inner_products_are_exact(spark, vectors):
     vectors = vectors | {1004: [0.0] * 4, 1005: [3e8, 1e8, -1e8, 0.125]}
-    too_long = (1006, [1e30, 0.0, 0.0, 0.0])
-    rows = with_clashes(table(spark, SCHEMA, [*vectors.items(), *UNUSABLE, too_long]))
-    index = m_tree.build_index(rows, scale=8, shard_rows=150, page_rows=4)
+    rows = with_clashes(table(spark, SCHEMA, [*vectors.items(), *UNUSABLE]))
+    index = m_tree.build_index(rows, scale=8, shard_rows=35, page_rows=4)
     found = m_tree.highest_products(index, rows, scale=8, k=10, block_rows=200)
     assert_same_rows(found, brute_force(vectors, vectors, integer_product, 10))
 
 
+def test_long_vectors_take_part_as_queries_and_as_candidates(spark):
+    vectors = {0: [1.0, 0.0], 1: [6e8, 0.0], 2: [0.5, 0.5], 100: [0.0, 6e8]}
+    vectors |= {3: [1e30, -1e30, 0.125], 4: [1e300, 1e300, 2.0], 5: [0.0, 0.0, 1e15 + 0.125]}
+    rows = table(spark, SCHEMA, vectors.items())
+    found = m_tree.highest_products(m_tree.build_index(rows, 8, page_rows=2), rows, 8, 10)
+    assert_same_rows(found, brute_force(vectors, vectors, integer_product, 10))
+
+
+def test_only_a_score_of_the_result_has_to_fit_64_bits(spark):
+    rows = table(spark, SCHEMA, [(0, [1.0]), (1, [2.0]), (2, [-1e30])])
+    index, asked = m_tree.build_index(rows, 8), rows.where("vec_id = 0")
+    assert_same_rows(m_tree.highest_products(index, asked, 8, 1), [(0, 1, 1, 128)])
+    with pytest.raises(SparkRuntimeException, match="does not fit 64 bits"):
+        m_tree.highest_products(index, asked, 8, 2).collect()
+
+
+def test_the_index_is_shuffled_once_however_many_blocks_ask(spark, vectors, monkeypatch):
+    rows = table(spark, SCHEMA, vectors.items())
+    index, shuffles = vp_tree.build_index(rows, shard_rows=35), []
+    deal = type(rows).repartitionById
+
+    def counting(sent, *arguments):
+        shuffles.append(Observation())
+        return deal(sent.observe(shuffles[-1], F.count("member").alias("members")), *arguments)
+
+    monkeypatch.setattr(type(rows), "repartitionById", counting)
+    vp_tree.nearest_neighbours(index, rows, 5, block_rows=20).collect()
+    assert sum(shuffle.get["members"] for shuffle in shuffles) == len(vectors)
+
+
+def test_waves_cover_every_shard_once_and_are_few(spark):
+    waves = list(shards.waves(spark, 50_000))
+    assert [shard for wave in waves for shard in wave] == list(range(50_000)) and len(waves) < 10
+
+
 def test_empty_tables_give_no_answers(spark):
     nothing, one = table(spark, SCHEMA, []), table(spark, SCHEMA, [(0, [1.0])])
     assert vp_tree.nearest_neighbours(vp_tree.build_index(nothing), one, 5).isEmpty()
@@ -86,18 +123,36 @@ def shard_of(points: np.ndarray) -> pa.Table:
     return pa.table({"vec_id": np.arange(len(points)), "vector": list(points)})
 
 
+def searched(tree, block: pa.Table, k: int) -> BestSoFar:
+    tree.search(block, best := BestSoFar(block["vec_id"].to_numpy(), k))
+    return best
+
+
+def share_found(found: BestSoFar, exact: BestSoFar) -> float:
+    return np.mean([len(set(a) & set(b)) / len(a) for a, b in zip(exact.ids, found.ids)])
+
+
 def test_a_greater_factor_prunes_more():
     shard = shard_of(np.random.default_rng(1).normal(size=(8000, 6)))
     tree = vp_tree.build_tree(shard, leaf_rows=16)
-    exact, relaxed = (vp_tree.search_tree(tree, shard[:100], 5, relax) for relax in (1, 2))
+    exact, relaxed = (searched(vp_tree.Tree(tree, relax), shard[:100], 5) for relax in (1, 2))
     assert relaxed.distances_computed < 0.6 * exact.distances_computed < 0.1 * 8000 * 100
-    assert np.mean([len(set(a) & set(b)) / 5 for a, b in zip(exact.ids, relaxed.ids)]) > 0.9
+    assert share_found(relaxed, exact) > 0.9
+
+
+@pytest.mark.parametrize("dims", [3, 8, 24])
+def test_the_chosen_factor_keeps_the_recall_with_a_margin(dims):
+    shard = shard_of(np.random.default_rng(dims).normal(size=(16_384, dims)))
+    tree = vp_tree.build_tree(shard, leaf_rows=64)
+    exact, chosen = (searched(vp_tree.Tree(tree, relax), shard[:1000], 5) for relax in (1, None))
+    assert share_found(chosen, exact) > 0.94
+    assert chosen.distances_computed < exact.distances_computed
 
 
 def test_stored_bounds_avoid_most_distances():
-    points = np.random.default_rng(2).integers(-1000, 1000, size=(8000, 3))
+    points = np.random.default_rng(2).integers(-1000, 1000, size=(8000, 3)).astype(float)
     tree = m_tree.build_tree(shard_of(points), page_rows=16)
-    best = m_tree.search_tree(tree, shard_of(points)[:20], 3)
+    best = searched(m_tree.Tree(tree), shard_of(points)[:20], 3)
     products = points[:20] @ points.T
     products[np.arange(20), np.arange(20)] = products.min()
     assert (best.scores == -np.sort(-products)[:, :3]).all()
@@ -105,6 +160,16 @@ def test_stored_bounds_avoid_most_distances():
     assert np.bincount(tree["page"]).max() <= 16
 
 
+def test_parent_distances_spare_distances_in_a_large_block():
+    points = np.random.default_rng(3).normal(size=(16_384, 4))
+    shard = shard_of(np.floor(1024 * points / np.linalg.norm(points, axis=1, keepdims=True)))
+    tree, blind = (m_tree.Tree(m_tree.build_tree(shard, page_rows=64)) for _ in range(2))
+    blind.parent_distance = blind.parent_distance * np.nan
+    best, without = (searched(one, shard[:4096], 10) for one in (tree, blind))
+    assert (best.ids == without.ids).all()
+    assert best.distances_computed < 0.6 * without.distances_computed
+
+
 def test_recall_of_the_query(spark, data):
     folder = f"{data}/sf0.1"
     vectors = {row["vec_id"]: row["embedding"] for row in load_rows(folder, "embeddings")}

@@ -11,28 +11,27 @@ inequality rules out entries without computing their distance.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm import vectors
+from wearline.llm import vectors, whole_vectors
 from wearline.llm.batches import run_bounds
-from wearline.llm.vectors import COSINE_SLACK, DISTANCE_SLACK, BestSoFar, Frontier, chord
+from wearline.llm.vectors import COSINE_SLACK, DISTANCE_SLACK, BestSoFar, Frontier, ScoreType, chord
 
 _ENTRY = ("page", "child", "radius", "parent_distance")
 _NO_CHILD = -1
-_NO_SCORE = -np.iinfo(np.int64).max
+_WIDE = ScoreType(whole_vectors.WIDE_SCORE, whole_vectors.to_wide, whole_vectors.from_wide)
 
-# Vectors with a squared length below this cannot overflow a 64-bit product.
-_MAX_SQUARED_LENGTH = 9.2e18
+# If the stored bounds leave more than this share of a page's distances, one product computes all.
+_DENSE_SHARE = 0.5
 
 
 def build_index(
-    embeddings: DataFrame, scale: float, shard_rows: int = vectors.SHARD_ROWS, page_rows: int = 64
+    embeddings: DataFrame, scale: float, shard_rows: int | None = None, page_rows: int = 64
 ) -> DataFrame:
     """Index every vector that takes part, with each component x turned into floor(scale * x).
 
-    Those are the vectors described in ``vectors``, zero vectors included, except for any so long
-    that its product with itself would not fit 64 bits.
+    Those are the vectors described in ``vectors``, however short or long.
     """
     if page_rows < 2:
         raise ValueError("page_rows must be at least 2")
@@ -51,16 +50,13 @@ def highest_products(
 
     Queries are turned into integers like the index. Ties go to the smaller id. A query never finds
     its own id, and has fewer than ``k`` rows only if there are fewer candidates. An empty table on
-    either side gives no rows.
+    either side gives no rows. Products of any size are compared exactly; the job fails only if one
+    of the result does not fit 64 bits.
     """
-    return vectors.search_shards(
-        index,
-        _usable(queries, scale),
-        lambda tree, block: search_tree(tree, block, k),
-        k,
-        "long",
-        block_rows,
+    found = vectors.search_shards(
+        index, _usable(queries, scale), lambda rows: Tree(rows).search, k, _WIDE, block_rows
     )
+    return found.withColumn("score", whole_vectors.narrowed(F.col("score")))
 
 
 def build_tree(shard: pa.Table, page_rows: int) -> pa.Table:
@@ -90,62 +86,68 @@ def build_tree(shard: pa.Table, page_rows: int) -> pa.Table:
     return tree
 
 
-def search_tree(tree: pa.Table, block: pa.Table, k: int) -> BestSoFar:
-    """Search one tree best first for a block of queries."""
-    tree = tree.sort_by([("page", "ascending"), ("vec_id", "ascending")])
-    ids, page, child, radius, parent_distance = (
-        tree[name].to_numpy() for name in ("vec_id", *_ENTRY)
-    )
-    page_starts = run_bounds(page)
-    numbers, query_numbers = vectors.matrix_of(tree), vectors.matrix_of(block)
-    points, longest = _directions(numbers)
-    query_lengths = np.maximum(np.linalg.norm(query_numbers, axis=1), 1)
-    queries = np.pad(query_numbers / query_lengths[:, None], ((0, 0), (0, 1)))
-    best = BestSoFar(block["vec_id"].to_numpy(), k, _NO_SCORE)
-
-    frontier = Frontier(page[-1], len(queries))
-    for number, rows, bounds, to_parent in frontier:
-        entries = np.arange(page_starts[number], page_starts[number + 1])
-        cosine_to_beat = best.to_beat(rows) / (query_lengths[rows] * longest)
-        reach = chord(cosine_to_beat)[:, None] + DISTANCE_SLACK
-
-        stored_bounds = np.abs(to_parent[:, None] - parent_distance[entries]) - radius[entries]
-        possible = np.maximum(stored_bounds, bounds[:, None]) <= reach
-        asking, entries = possible.any(axis=1), entries[possible.any(axis=0)]
-        if not len(entries):
-            continue
-        rows = rows[asking]
-        cosines = queries[rows] @ points[entries].T
-        best.distances_computed += cosines.size
-
-        if child[entries[0]] == _NO_CHILD:
-            row, entry = np.nonzero(cosines >= cosine_to_beat[asking, None] - COSINE_SLACK)
-            products = (query_numbers[rows[row]] * numbers[entries[entry]]).sum(axis=1)
-            best.offer(rows[row], ids[entries[entry]], products)
-        else:
-            distances = chord(cosines)
-            bounds = distances - radius[entries]
-            bounds[bounds > reach[asking]] = np.inf
-            frontier.add(child[entries], rows, bounds, distances)
-    return best
+class Tree:
+    """The tree of one shard, in memory."""
+
+    def __init__(self, entries: pa.Table) -> None:
+        entries = entries.sort_by([("page", "ascending"), ("vec_id", "ascending")])
+        self.ids, pages, self.child, self.radius, self.parent_distance = (
+            entries[name].to_numpy() for name in ("vec_id", *_ENTRY)
+        )
+        self.root, self.page_starts = pages[-1], run_bounds(pages)
+        self.numbers = vectors.matrix_of(entries)
+        self.points, self.longest = _directions(self.numbers)
+
+    def search(self, block: pa.Table, best: BestSoFar) -> None:
+        """Search best first for a block of queries."""
+        numbers = vectors.matrix_of(block)
+        directions, lengths = whole_vectors.polar(numbers)
+        queries = np.pad(directions, ((0, 0), (0, 1)))
+
+        frontier = Frontier(self.root, len(queries))
+        for page, rows, bounds, to_parent in frontier:
+            entries = np.arange(self.page_starts[page], self.page_starts[page + 1])
+            to_beat = whole_vectors.lower_doubles(best.to_beat(rows)) / lengths[rows] / self.longest
+            to_beat = np.fmax(to_beat, -1)[:, None]
+            reach = chord(to_beat) + DISTANCE_SLACK
+
+            gaps = np.abs(to_parent[:, None] - self.parent_distance[entries]) - self.radius[entries]
+            possible = np.fmax(gaps, bounds[:, None]) <= reach
+            if not (asking := possible.any(axis=1)).any():
+                continue
+            rows, possible = rows[asking], possible[asking]
+            if possible.mean() > _DENSE_SHARE:
+                cosines = queries[rows] @ self.points[entries].T
+                best.distances_computed += cosines.size
+            else:
+                (row, entry), cosines = np.nonzero(possible), np.full(possible.shape, -np.inf)
+                cosines[row, entry] = np.vecdot(queries[rows[row]], self.points[entries[entry]])
+                best.distances_computed += len(row)
+
+            if self.child[entries[0]] == _NO_CHILD:
+                row, entry = np.nonzero(cosines >= to_beat[asking] - COSINE_SLACK)
+                rows, entries = rows[row], entries[entry]
+                products = whole_vectors.exact_products(numbers[rows], self.numbers[entries])
+                best.offer(rows, self.ids[entries], products)
+            else:
+                distances = chord(cosines)
+                bounds = distances - self.radius[entries]
+                bounds[bounds > reach[asking]] = np.inf
+                frontier.add(self.child[entries], rows, bounds, distances)
 
 
 def _usable(embeddings: DataFrame, scale: float) -> DataFrame:
-    def fits(vector: Column) -> Column:
-        squares = F.transform(vector, lambda x: F.pow(F.abs(x * scale) + 1, 2))
-        return F.aggregate(squares, F.lit(0.0), lambda total, x: total + x) < _MAX_SQUARED_LENGTH
-
     return vectors.usable(
-        embeddings, lambda vector: F.transform(vector, lambda x: F.floor(x * scale)), fits
+        embeddings, lambda vector: whole_vectors.whole_vector(vector, scale), F.isnotnull
     )
 
 
 def _directions(numbers: np.ndarray) -> tuple[np.ndarray, float]:
     """Unit vectors with one more coordinate, and the length that all were divided by."""
-    squares = np.square(numbers, dtype=float).sum(axis=1)
-    longest_square = max(squares.max(), 1.0)
-    longest = np.sqrt(longest_square)
-    return np.column_stack([numbers, np.sqrt(longest_square - squares)]) / longest, longest
+    directions, lengths = whole_vectors.polar(numbers)
+    shrunk = directions * (lengths / lengths.max())[:, None]
+    rest = np.sqrt(np.maximum(1 - np.vecdot(shrunk, shrunk), 0))
+    return np.column_stack([shrunk, rest]), lengths.max()
 
 
 def _close_groups(points: np.ndarray, most: int) -> list[np.ndarray]:

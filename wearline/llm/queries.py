@@ -7,7 +7,7 @@ states the same result in DuckDB's SQL, which the tests compare the query with.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm import hard_negatives, m_tree, production, vp_tree
+from wearline.llm import m_tree, production, vp_tree
 from wearline.llm.collocations import best_collocations, mine_collocations
 from wearline.llm.jaccard import jaccard_join
 from wearline.llm.language import identify_language, train_language_model
@@ -25,7 +25,7 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def nearest_neighbours(spark: SparkSession, folder: str, relax: float = 3.0) -> DataFrame:
+def nearest_neighbours(spark: SparkSession, folder: str, relax: float | None = None) -> DataFrame:
     """The five nearest vectors by cosine of every 50th vector; exact if ``relax`` is 1."""
     embeddings = read_corpus_table(spark, folder, "embeddings")
     asked = embeddings.where("vec_id % 50 = 0")

@@ -1,8 +1,9 @@
 """What the vector searches share: shards of an index, blocks of queries, and the merge of answers.
 
 An index is a table in which every ``shard`` holds a tree over a bounded number of vectors. A search
-sends each block of queries to each shard, walks that tree for the whole block at once, and keeps
-the best ``k`` answers per query. Nothing is broadcast or collected.
+moves each tree once and streams the queries past it, a block at a time. Shards are searched in
+waves, and a query takes its k-th best answer so far along as the bar to beat. Nothing is broadcast
+or collected.
 
 Rows with a null id, a null vector or a null or non-finite component take no part. Of rows that
 share an id, only the one with the smallest vector does. Vectors meet only vectors of their length.
@@ -11,23 +12,35 @@ share an id, only the one with the smallest vector does. Vectors meet only vecto
 import heapq
 import math
 from collections.abc import Callable, Hashable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.missing import is_finite
-from wearline.llm.tables import store
+from wearline.llm import shards
+from wearline.llm.tables import attach, store
+from wearline.sources.files import no_rows
 
-SHARD_ROWS = 16_384
 BLOCK_ROWS = 16_384
 
 # More than rounding can do to a cosine, and to a distance that is derived from one.
 COSINE_SLACK = 1e-12
 DISTANCE_SLACK = 1e-6
 
-_CELL = ["shard", "block", "dims"]
+
+class ScoreType(NamedTuple):
+    """How scores travel: their Spark type, and the conversions from and to NumPy."""
+
+    name: str
+    to_arrow: Callable[[np.ndarray], pa.Array]
+    to_numpy: Callable[[pa.Array], np.ndarray]
+
+
+DOUBLES = ScoreType("double", pa.array, lambda scores: scores.fill_null(-np.inf).to_numpy())
 
 
 def usable(
@@ -47,12 +60,21 @@ def usable(
 
 
 def build_shards(
-    rows: DataFrame, build: Callable[[pa.Table], pa.Table], tree_columns: str, shard_rows: int
+    rows: DataFrame,
+    build: Callable[[pa.Table], pa.Table],
+    tree_columns: str,
+    shard_rows: int | None,
 ) -> DataFrame:
     """Deal the rows into shards by a hash of their id, and store the tree built over each."""
-    dealt, _ = _dealt(rows, "shard", shard_rows)
-    trees = dealt.groupBy("shard", "dims").applyInArrow(
-        lambda shard: build(shard.sort_by("vec_id")), f"{dealt.schema.toDDL()}, {tree_columns}"
+    rows = store(rows.withColumn("dims", F.array_size("vector")))
+    count = math.ceil(rows.count() / shard_rows) if shard_rows else shards.shard_count(rows)
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(count or 1)).cast("int"))
+    trees = (
+        dealt.repartitionById(count or 1, "shard")
+        .groupBy("shard", "dims")
+        .applyInArrow(
+            lambda shard: build(shard.sort_by("vec_id")), f"{dealt.schema.toDDL()}, {tree_columns}"
+        )
     )
     return store(trees)
 
@@ -60,34 +82,43 @@ def build_shards(
 def search_shards(
     index: DataFrame,
     queries: DataFrame,
-    search: Callable[[pa.Table, pa.Table], "BestSoFar"],
+    open_tree: Callable[[pa.Table], Callable[[pa.Table, "BestSoFar"], None]],
     k: int,
-    score_type: str,
+    scores: ScoreType,
     block_rows: int,
 ) -> DataFrame:
-    """Search every tree for every block: ``query_id``, ``rank``, ``vec_id`` and ``score``."""
+    """Search every tree for every query: ``query_id``, ``rank``, ``vec_id`` and ``score``."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    dealt, blocks = _dealt(queries, "block", block_rows)
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    trees = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = dealt.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
-    score = pa.int64() if score_type == "long" else pa.float64()
-    answers = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score})
-
-    def search_cell(tree: pa.Table, block: pa.Table) -> pa.Table:
-        if not tree.num_rows or not block.num_rows:
-            return answers.empty_table()
-        return search(tree, block.sort_by("vec_id")).to_table()
-
-    found = (
-        trees.groupBy(*_CELL)
-        .cogroup(asked.groupBy(*_CELL))
-        .applyInArrow(search_cell, f"query_id long, vec_id long, score {score_type}")
-    )
+
+    def open_shard(tree: pa.Table) -> shards.BlockSearch:
+        search = open_tree(tree)
+
+        def answer(block: pa.Table) -> pa.Table:
+            bars = scores.to_numpy(block["bar"].combine_chunks())[:, None]
+            bar_ids = block["bar_id"].fill_null(0).to_numpy()[:, None]
+            best = BestSoFar(block["vec_id"].to_numpy(), k, bar_ids, bars)
+            search(block, best)
+            found = np.nonzero((best.ids != bar_ids) | (best.scores > bars))
+            ids = {"query_id": best.query_ids[found[0]], "vec_id": best.ids[found]}
+            return pa.table({**ids, "score": scores.to_arrow(best.scores[found])})
+
+        return answer
+
+    spark, queries = index.sparkSession, store(queries)
+    schema = f"query_id long, vec_id long, score {scores.name}"
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(best_first).alias("rank")
-    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    leaders = no_rows(spark, f"{schema}, rank int")
+    for wave in shards.waves(spark, (index.agg(F.max("shard")).first()[0] or 0) + 1):
+        leaders = store(leaders) if wave.start else leaders
+        bars = leaders.where(F.col("rank") == k).drop("rank").toDF("vec_id", "bar_id", "bar")
+        each_shard = F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1])))
+        sent = attach(queries, bars, "vec_id").withColumn("shard", each_shard)
+        found = shards.stream_past_shards(index, sent, wave, open_shard, schema, block_rows)
+        ranked = found.union(leaders.drop("rank")).select("query_id", rank, "vec_id", "score")
+        leaders = ranked.where(F.col("rank") <= k)
+    return leaders
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -97,12 +128,6 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return joined.agg(F.ifnull(F.avg(F.ifnull("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
 
 
-def _dealt(rows: DataFrame, name: str, group_rows: int) -> tuple[DataFrame, int]:
-    rows = store(rows.withColumn("dims", F.array_size("vector")))
-    groups = max(1, math.ceil(rows.count() / group_rows))
-    return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")), groups
-
-
 def matrix_of(table: pa.Table) -> np.ndarray:
     """The equally long vectors of a table as the rows of a matrix."""
     components = table["vector"].combine_chunks().flatten().to_numpy()
@@ -115,17 +140,21 @@ def chord(cosines: np.ndarray) -> np.ndarray:
 
 
 class BestSoFar:
-    """Each query's ``k`` highest scores so far, ties going to the smaller id."""
+    """Each query's ``k`` highest scores so far, ties going to the smaller id.
 
-    def __init__(self, query_ids: np.ndarray, k: int, no_score: float) -> None:
+    All places start with the query's bar, an answer that has to be beaten.
+    """
+
+    def __init__(
+        self, query_ids: np.ndarray, k: int, bar_ids: ArrayLike = 0, bars: ArrayLike = -np.inf
+    ) -> None:
         self.query_ids = query_ids
-        self.no_score = no_score
-        self.scores = np.full((len(query_ids), k), no_score)
-        self.ids = np.zeros((len(query_ids), k), np.int64)
+        self.scores = np.full((len(query_ids), k), bars)
+        self.ids = np.full((len(query_ids), k), bar_ids, np.int64)
         self.distances_computed = 0
 
     def to_beat(self, rows: np.ndarray) -> np.ndarray:
-        """The k-th best score of these queries; ``no_score`` while they have fewer answers."""
+        """The k-th best score of these queries."""
         return self.scores[rows, -1]
 
     def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
@@ -137,14 +166,9 @@ class BestSoFar:
         scores = np.concatenate([self.scores[touched].ravel(), scores[other]])
         order = np.lexsort((ids, -scores, rows))
         best = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(k)]
+        self.scores = self.scores.astype(scores.dtype, copy=False)
         self.ids[touched], self.scores[touched] = ids[best], scores[best]
 
-    def to_table(self) -> pa.Table:
-        """The answers, as ``query_id``, ``vec_id`` and ``score``."""
-        found = np.nonzero(self.scores != self.no_score)
-        columns = [self.query_ids[found[0]], self.ids[found], self.scores[found]]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
-
 
 class Frontier:
     """The nodes of a tree that a block of queries has yet to visit.

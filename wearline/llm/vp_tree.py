@@ -6,22 +6,29 @@ least and greatest distance of each half. By the triangle inequality, no point o
 to a query than the query's own distance is to that range.
 """
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm import vectors
-from wearline.llm.vectors import COSINE_SLACK, DISTANCE_SLACK, BestSoFar, Frontier, chord
+from wearline.llm.vectors import COSINE_SLACK, DISTANCE_SLACK, DOUBLES, BestSoFar, Frontier, chord
 
 _RANGES = ("inner_least", "outer_least", "inner_most", "outer_most")
 
 # The vantage point is the one of so many points whose distances vary most.
 _VANTAGE_TRIALS = 8
 
+# The factors among which a shard chooses, by the recall that it reaches on so many queries.
+_FACTORS = (1, 1.25, 1.5, 2, 3, 4, 5, 6)
+_RECALL = 0.97
+_TRIAL_QUERIES = 128
+
 
 def build_index(
-    embeddings: DataFrame, shard_rows: int = vectors.SHARD_ROWS, leaf_rows: int = 64
+    embeddings: DataFrame, shard_rows: int | None = None, leaf_rows: int = 64
 ) -> DataFrame:
     """Index every vector that takes part: those described in ``vectors``, except zero vectors."""
     columns = "position long, " + ", ".join(f"{name} double" for name in _RANGES)
@@ -34,28 +41,24 @@ def nearest_neighbours(
     index: DataFrame,
     queries: DataFrame,
     k: int,
-    relax: float = 3.0,
+    relax: float | None = None,
     block_rows: int = vectors.BLOCK_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     A subtree is skipped if ``relax`` times its lower bound exceeds the distance of the k-th answer
     so far. With 1 the search is exact. With more it is faster, and no answer is more than ``relax``
-    times as far as the true one of its rank.
+    times as far as the true one of its rank. By default each shard takes the greatest factor at
+    which a sample of its queries still finds 97% of their exact answers.
 
     The score is the cosine in double precision, and ties go to the smaller id. A query never finds
     its own id, and has fewer than ``k`` rows only if there are fewer candidates. An empty table on
     either side gives no rows.
     """
-    if not relax >= 1:
+    if relax is not None and not relax >= 1:
         raise ValueError("relax must be at least 1")
     return vectors.search_shards(
-        index,
-        _usable(queries),
-        lambda tree, block: search_tree(tree, block, k, relax),
-        k,
-        "double",
-        block_rows,
+        index, _usable(queries), lambda rows: Tree(rows, relax).search, k, DOUBLES, block_rows
     )
 
 
@@ -89,39 +92,57 @@ def build_tree(shard: pa.Table, leaf_rows: int) -> pa.Table:
     return tree
 
 
-def search_tree(tree: pa.Table, block: pa.Table, k: int, relax: float) -> BestSoFar:
-    """Walk one tree for a block of queries."""
-    tree = tree.sort_by("position")
-    ids = tree["vec_id"].to_numpy()
-    ranges = np.column_stack([tree[name].to_numpy() for name in _RANGES])
-    (points, point_lengths), (queries, query_lengths) = _scaled(tree), _scaled(block)
-    best = BestSoFar(block["vec_id"].to_numpy(), k, -np.inf)
-
-    def compare(rows: np.ndarray, start: int, stop: int) -> np.ndarray:
-        lengths = np.outer(query_lengths[rows], point_lengths[start:stop])
-        cosines = queries[rows] @ points[start:stop].T / lengths
-        best.distances_computed += cosines.size
-        # A matrix product rounds each cell its own way, so contenders are scored again one by one:
-        # equal vectors then tie exactly.
-        row, point = np.nonzero(cosines >= best.to_beat(rows)[:, None] - COSINE_SLACK)
-        products = (queries[rows[row]] * points[start + point]).sum(axis=1)
-        best.offer(rows[row], ids[start + point], products / lengths[row, point])
-        return chord(cosines)
-
-    frontier = Frontier((0, len(ids)), len(queries))
-    for (start, stop), rows, bounds, _ in frontier:
-        in_reach = (bounds - DISTANCE_SLACK) * relax <= chord(best.to_beat(rows))
-        rows, bounds = rows[in_reach], bounds[in_reach]
-        if not len(rows):
-            continue
-        if np.isnan(ranges[start, 0]):
-            compare(rows, start, stop)
-            continue
-        distances = compare(rows, start, start + 1).repeat(2, axis=1)
-        gaps = np.maximum(ranges[start, :2] - distances, distances - ranges[start, 2:])
-        inherited = np.where(bounds > 0, bounds, -np.inf)[:, None]
-        frontier.add(_halves(start, stop), rows, np.maximum(gaps, inherited), distances)
-    return best
+class Tree:
+    """The tree of one shard, in memory. Without a factor, it chooses one on its first queries."""
+
+    def __init__(self, rows: pa.Table, relax: float | None = None) -> None:
+        rows = rows.sort_by("position")
+        self.relax = relax
+        self.ids = rows["vec_id"].to_numpy()
+        self.ranges = np.column_stack([rows[name].to_numpy() for name in _RANGES])
+        self.points, self.lengths = _scaled(rows)
+
+    def search(self, block: pa.Table, best: BestSoFar) -> None:
+        """Walk the tree for a block of queries."""
+        self.relax = self.relax or self._fitting_factor(block[:_TRIAL_QUERIES], best.ids.shape[1])
+        self._walk(block, best, self.relax)
+
+    def _fitting_factor(self, sample: pa.Table, k: int) -> float:
+        def scores(relax: float) -> np.ndarray:
+            self._walk(sample, best := BestSoFar(sample["vec_id"].to_numpy(), k), relax)
+            return best.scores
+
+        kth = scores(1)[:, -1:]
+        too_lax = bisect_left(_FACTORS, True, 1, key=lambda f: np.mean(scores(f) >= kth) < _RECALL)
+        return _FACTORS[too_lax - 1]
+
+    def _walk(self, block: pa.Table, best: BestSoFar, relax: float) -> None:
+        (queries, query_lengths), points, ranges = _scaled(block), self.points, self.ranges
+
+        def compare(rows: np.ndarray, start: int, stop: int) -> np.ndarray:
+            lengths = np.outer(query_lengths[rows], self.lengths[start:stop])
+            cosines = queries[rows] @ points[start:stop].T / lengths
+            best.distances_computed += cosines.size
+            # A matrix product rounds each cell its own way, so contenders are scored again one by
+            # one: equal vectors then tie exactly.
+            row, point = np.nonzero(cosines >= best.to_beat(rows)[:, None] - COSINE_SLACK)
+            products = (queries[rows[row]] * points[start + point]).sum(axis=1)
+            best.offer(rows[row], self.ids[start + point], products / lengths[row, point])
+            return chord(cosines)
+
+        frontier = Frontier((0, len(points)), len(queries))
+        for (start, stop), rows, bounds, _ in frontier:
+            in_reach = (bounds - DISTANCE_SLACK) * relax <= chord(best.to_beat(rows))
+            rows, bounds = rows[in_reach], bounds[in_reach]
+            if not len(rows):
+                continue
+            if np.isnan(ranges[start, 0]):
+                compare(rows, start, stop)
+                continue
+            distances = compare(rows, start, start + 1).repeat(2, axis=1)
+            gaps = np.maximum(ranges[start, :2] - distances, distances - ranges[start, 2:])
+            inherited = np.where(bounds > 0, bounds, -np.inf)[:, None]
+            frontier.add(_halves(start, stop), rows, np.maximum(gaps, inherited), distances)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
