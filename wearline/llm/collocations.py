@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from wearline.llm.exchange import shuffle_partitions
 from wearline.llm.stripes import merged_stripes
-from wearline.llm.tables import attach, store
-from wearline.operators.skew import SALT, salt_hot_keys
+from wearline.llm.tables import attach_by_hot_keys, store
 
 # Each round of the ranking merges the best of so many lanes.
 _LANES_MERGED = 16
@@ -105,11 +104,8 @@ def _with_parts(candidates: DataFrame, facts: DataFrame) -> DataFrame:
             "part", F.array_join(part, " ")
         )
     )
-    on = ["lang", "part"]
-    if salted := salt_hot_keys(parts, facts, on):
-        (parts, facts), on = salted, [*on, SALT]
     return (
-        attach(parts, facts, on, "inner")
+        attach_by_hot_keys(parts, facts, ["lang", "part"], "inner")
         .groupBy("lang", "words", "count")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("cut", "total"))).alias("totals"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.missing import named
+from wearline.operators.skew import IS_COPY, SALT, salt_hot_keys
 from wearline.session import intermediate_folder
 from wearline.sources.files import table_path
 
@@ -70,6 +71,13 @@ def attach(wide: DataFrame, notes: DataFrame, key: str | list[str], how: str = "
     return wide.join(notes.hint("shuffle_hash"), key, how)
 
 
+def attach_by_hot_keys(rows: DataFrame, notes: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """``attach`` for keys of which one may be in a large share of the rows."""
+    if salted := salt_hot_keys(rows, notes, keys):
+        return attach(*salted, [*keys, SALT], how).drop(SALT, IS_COPY)
+    return attach(rows, notes, keys, how)
+
+
 def readable_text() -> Column:
     """The column ``text`` as Python can take it: null is empty, and broken UTF-8 is replaced."""
     return F.make_valid_utf8(F.ifnull("text", F.lit(""))).alias("text")
