@@ -177,13 +177,13 @@ def test_a_database_gets_each_row_once_though_tasks_write_again(spark, tmp_path,
 
     monkeypatch.setattr(JdbcTable, "_write", failing)
     with pytest.raises(Stopped):
-        log.save(requests, "replace")
+        log.replace_rows(requests)
     assert_same_rows(log.load(spark), [("earlier", None)])
 
     monkeypatch.setattr(JdbcTable, "_write", retried)
     log.append(requests.select("user_id", "job_id"))
     assert_same_rows(log.load(spark), [("earlier", None), *rows])
-    log.save(requests, "replace")
+    log.replace_rows(requests)
     assert_same_rows(log.load(spark), rows)
     tables = JdbcTable(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
     assert_same_rows(tables.load(spark), [("REQUESTS",)])
@@ -217,6 +217,12 @@ def test_a_catalog_table_is_refused_extended_or_replaced_and_no_file_goes(spark,
     assert before.items() < data_files(folder).items()
 
 
+def test_a_table_with_a_hot_key_gets_no_buckets(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS k")
+    CatalogTable("skewed").save(rows, str(tmp_path), ["k"])
+    assert "Exchange" in plan_of(spark.table("skewed").groupBy("k").count())
+
+
 def test_counting_while_writing_starts_no_job(spark, stored):
     rows = table(spark, PAIRS, [(1, 2), (3, None), (5, 6)])
     with jobs_started(spark) as plain:

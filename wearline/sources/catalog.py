@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.errors import TableExistsError, check_choice
+from wearline.operators.skew import find_cuts
 from wearline.sources.files import Schema, declared
 
 
@@ -35,8 +36,8 @@ class CatalogTable:
         """Create the table from Parquet files in a new subfolder, one sorted file per bucket.
 
         Tables that are joined should have equally many ``buckets``; the default is the number of
-        shuffle partitions. A bucket is written and joined by one task, so ``bucket_by`` should name
-        keys of which none is hot.
+        shuffle partitions. A bucket is written and joined by one task, so a table with a hot key
+        is stored without buckets; adaptive execution can then split that key in a join.
 
         If the table exists, ``fail``, ``append`` or ``replace``. A replacement takes over the name
         once it is complete, and the former files stay. A managed table is never replaced, because
@@ -51,7 +52,7 @@ class CatalogTable:
                 raise TableExistsError(f"The table {self.name} exists")
 
         writer = df.write
-        if bucket_by:
+        if bucket_by and not find_cuts(df, bucket_by, bucket_by):
             buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
             writer = df.repartition(buckets, *bucket_by).write.bucketBy(buckets, *bucket_by)
             writer = writer.sortBy(*bucket_by)

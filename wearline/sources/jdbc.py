@@ -12,6 +12,7 @@ from wearline.errors import check_choice
 from wearline.session import materialize
 from wearline.sources.files import Schema
 
+_SAVE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
 _ROW_NUMBER = "staged_row"
 
 
@@ -45,10 +46,9 @@ class JdbcTable:
 
     def save(self, df: DataFrame, if_exists: str = "fail") -> None:
         """Create and fill the table. If it exists, ``fail``, ``replace`` or ``append``."""
-        check_choice("if_exists", if_exists, ("fail", "replace", "append"))
-        mode = "errorifexists" if if_exists == "fail" else "append"
-        self._write(df.limit(0), self.table, mode)
-        self._commit(df, replace=if_exists == "replace")
+        check_choice("if_exists", if_exists, _SAVE_MODES)
+        self._write(df.limit(0), self.table, _SAVE_MODES[if_exists])
+        self._commit(df)
 
     def append(self, df: DataFrame) -> None:
         """Add rows, matching columns by name: all of them exactly once, or none.
@@ -59,7 +59,11 @@ class JdbcTable:
         """
         self.save(df, "append")
 
-    def _commit(self, df: DataFrame, replace: bool) -> None:
+    def replace_rows(self, df: DataFrame) -> None:
+        """Exchange all rows of the existing table in one transaction, staged as in ``append``."""
+        self._commit(df, f"DELETE FROM {self.table}")
+
+    def _commit(self, df: DataFrame, *preceding: str) -> None:
         spark = df.sparkSession
         numbered = materialize(df.withColumn(_ROW_NUMBER, F.monotonically_increasing_id()))
         spelled = {name.lower(): name for name in self._reader(spark, self.table).load().columns}
@@ -77,7 +81,7 @@ class JdbcTable:
             self._write(numbered, staging, "append")
             self._execute(
                 spark,
-                *[f"DELETE FROM {self.table}"] * replace,
+                *preceding,
                 f"INSERT INTO {self.table} ({columns}) SELECT {columns}"
                 f" FROM (SELECT DISTINCT {_ROW_NUMBER}, {columns} FROM {staging}) staged",
             )

@@ -169,8 +169,9 @@ class StoredTable:
         by ``key``, or else by all their columns, repeats counted. A row is taken in once only; from
         then on the stored copy is its master, and may change or drop it.
         """
-        news = news_of(self.spark, source, self.schema, self.labels())
-        rows, taken = news.rows, [write for write in self._writes() if write.kind == "source"]
+        taken = [write for write in self._writes() if write.kind == "source"]
+        news = news_of(self.spark, source, self.schema, [write.label for write in taken[-1:]])
+        rows = news.rows
         if taken and not news.are_all_new:
             rows, known = self._typed(rows), self._rows(self._pieces(taken))
             rows = rows.join(known, key, "left_anti") if key else rows.exceptAll(known)
