@@ -25,14 +25,18 @@ from wearline.llm.components import connected_components
 from wearline.llm.exchange import shuffle_partitions
 from wearline.llm.set_trie import join_tile
 from wearline.llm.shingles import describe_sets, shared_tokens
-from wearline.llm.tables import attach, keyed, store, unpack_row
+from wearline.llm.tables import attach, attach_by_hot_keys, keyed, store, unpack_row
 from wearline.operators.skew import join_null_safe, lookup_join
+from wearline.sources.files import no_rows
 
 SLICE_TOKENS = 65_536
 
 # A class counts as at least so many tokens, which bounds the classes in a slice as well.
 _LEAST_TOKENS = 128
 
+_LINKS = "class_id long, n_links long, root long"
+_UNCUT = {"slices": 1, "part_slices": 1, "start": 0}
+
 
 def jaccard_join(
     docs: DataFrame, threshold: float = 0.8, words: int = 5, slice_tokens: int = SLICE_TOKENS
@@ -46,7 +50,7 @@ def jaccard_join(
 
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead
     to, its own included; null only if all those ids are null) and ``n_links`` (the number of other
-    rows that it links with directly).
+    rows that it links with directly). An empty table gives an empty result.
     """
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < ratio <= 1 or words < 1:
@@ -66,12 +70,12 @@ def jaccard_join(
     by_class = lookup_join(
         linkable.select("set_key", "class_key"), _class_results(classes, links), ["class_key"]
     )
-    by_set = sets.join(by_class, "set_key", "left").select(
+    by_set = attach(sets, by_class, "set_key").select(
         "set_key",
         F.ifnull("component_id", "first_id").alias("component_id"),
         F.ifnull("n_links", F.col("copies") - 1).alias("n_links"),
     )
-    return lookup_join(members, by_set, ["set_key"]).select(
+    return attach_by_hot_keys(members, by_set, ["set_key"], "left").select(
         "doc_id",
         "n_shingles",
         F.ifnull("component_id", "doc_id").alias("component_id"),
@@ -107,7 +111,7 @@ def _linkable_sets(sets: DataFrame, tokens: DataFrame, ratio: Fraction) -> DataF
     outward_view = F.unhex(F.sha2(F.to_json(F.struct(size, "list.token")), 256))
     links_with_twins = _reaches(shared, 2 * size - shared, ratio)
     return (
-        lists.join(sets, "set_key")
+        attach(lists, sets, "set_key", "inner")
         .where(_reaches(shared, size, ratio))
         .select(
             *sets.columns,
@@ -151,31 +155,40 @@ def _memberships(classes: DataFrame) -> DataFrame:
 def _join_groups(classes: DataFrame, ratio: Fraction, slice_tokens: int) -> DataFrame:
     """Per tile or clique and class there: ``class_id``, ``n_links`` and a connected ``root``."""
     memberships = store(_memberships(classes))
-    crowded = classes.join(_largest_groups(memberships, slice_tokens), "class_id")
-    cliques = store(find_cliques(crowded, ratio))
-    memberships = store(memberships.join(cliques.drop("copies"), "class_id", "left"))
+    large = _large_groups(memberships, slice_tokens)
+    if large.isEmpty():
+        uncut = memberships.withColumns({name: F.lit(value) for name, value in _UNCUT.items()})
+        sliced = uncut.withColumns(dict.fromkeys(("clique", "part"), F.lit(None).cast("long")))
+        proven = no_rows(classes.sparkSession, _LINKS)
+    else:
+        crowded = attach(classes, _largest_groups(memberships, large), "class_id", "inner")
+        cliques = store(find_cliques(crowded, ratio))
+        memberships = store(attach(memberships, cliques.drop("copies"), "class_id"))
+        sliced, proven = _sliced(memberships, slice_tokens), clique_links(cliques)
 
     tile = ["leader", "low", "high"]
     member = ["slice", "class_id", "clique", "n_shingles", "copies", "tokens", "weights", "owned"]
     return (
-        _tiled(_sliced(memberships, slice_tokens).join(classes, "class_id"))
+        _tiled(attach(classes, sliced, "class_id", "inner"))
         .select(*tile, *member)
         .repartition(shuffle_partitions(classes.sparkSession), *tile)
         .groupBy(*tile)
-        .applyInArrow(
-            lambda members: join_tile(members, ratio), "class_id long, n_links long, root long"
-        )
-        .unionByName(clique_links(cliques))
+        .applyInArrow(lambda members: join_tile(members, ratio), _LINKS)
+        .unionByName(proven)
     )
 
 
-def _largest_groups(memberships: DataFrame, slice_tokens: int) -> DataFrame:
-    """Per class in groups of more than a slice: the largest such ``group`` and ``group_size``."""
-    large = (
+def _large_groups(memberships: DataFrame, slice_tokens: int) -> DataFrame:
+    """The ``leader`` and ``group_size`` of each group of more than a slice."""
+    return (
         memberships.groupBy("leader")
         .agg(F.sum("cost").alias("group_cost"), F.count("*").alias("group_size"))
         .where(F.col("group_cost") > slice_tokens)
     )
+
+
+def _largest_groups(memberships: DataFrame, large: DataFrame) -> DataFrame:
+    """Per class in large groups: the largest such ``group`` and its ``group_size``."""
     return (
         lookup_join(memberships.select("class_id", "leader"), large, ["leader"], "inner")
         .groupBy("class_id")
@@ -206,8 +219,7 @@ def _sliced(memberships: DataFrame, slice_tokens: int) -> DataFrame:
         .where("slices > 1")
     )
     layout = join_null_safe(shares.drop("cost", "classes"), parts, ["leader", "part"], "inner")
-    uncut = {"slices": 1, "part_slices": 1, "start": 0}
-    return lookup_join(memberships, layout, ["leader", "clique"]).fillna(uncut)
+    return lookup_join(memberships, layout, ["leader", "clique"]).fillna(_UNCUT)
 
 
 def _tiled(members: DataFrame) -> DataFrame:
