@@ -114,7 +114,7 @@ def test_products_beyond_64_bits_stay_exact(spark, monkeypatch):
     assert rows_of(mine_collocations(merged)) == [("en", "x y", a, left, right, 7, score)]
 
 
-def test_ranking_in_rounds_breaks_ties_by_count_and_bytes(spark):
+def test_ranking_in_lanes_breaks_ties_by_count_and_bytes(spark):
     rng = random.Random(2)
     phrases = [f"{a} {b}" for a in "aZ￿😀é" for b in range(40)]
     rows = [(lang, p, rng.randint(1, 2), rng.randint(1, 2)) for lang in "xy" for p in phrases]

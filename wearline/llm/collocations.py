@@ -14,7 +14,7 @@ from wearline.llm.exchange import shuffle_partitions
 from wearline.llm.stripes import merged_stripes
 from wearline.llm.tables import attach_by_hot_keys, store
 
-# Each round of the ranking merges the best of so many lanes.
+# Each level of the ranking merges the best of so many lanes.
 _LANES_MERGED = 16
 
 
@@ -67,7 +67,7 @@ def mine_collocations(
 def best_collocations(collocations: DataFrame, limit: int) -> DataFrame:
     """Each language's first phrases by falling score, falling count and bytes, with their ``rank``.
 
-    A language is ranked in many lanes whose leaders meet in rounds, so no task sorts all of it.
+    A language is ranked in many lanes whose leaders are merged, so no task sorts all of it.
     """
     lanes = shuffle_partitions(collocations.sparkSession)
     while True:

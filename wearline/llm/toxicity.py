@@ -11,7 +11,7 @@ first and only one number per subword is averaged. Values and gradients are the
 Every subword is trained. The loss holds an elastic-net penalty on the length of each embedding, so
 that the noise of many harmless words does not drown a few toxic ones, and its strength is chosen on
 a part of the sample that is set aside. Under that penalty an embedding stays at zero for as long as
-its gradient is weak. So the gradient of all subwords is computed once per round, and the steps in
+its gradient is weak. So the gradient of all subwords is computed once per sweep, and the steps in
 between are spent on those that move.
 """
 
@@ -43,8 +43,8 @@ _AS_GOOD = 1.1
 # A subword's spread is that of its share in a text with so many subwords.
 _SUBWORDS_PER_TEXT = 2500
 
-# The subwords that start to move in one round; any others follow in the next.
-_JOINING_PER_ROUND = 400
+# The subwords that start to move in one sweep; any others follow in the next.
+_JOINING_PER_SWEEP = 400
 
 _LEAST_SHARE = 1e-9
 
@@ -55,7 +55,7 @@ class Training:
 
     The sample has up to ``max_examples`` distinct whole texts with up to ``max_bytes`` in all, half
     of either for each label. Penalties are tried from the one that keeps all embeddings at zero
-    downward, halved up to ``halvings`` times, with ``rounds`` of so many ``steps`` for each.
+    downward, halved up to ``halvings`` times, with ``sweeps`` of so many ``steps`` for each.
     """
 
     max_examples: int = 10_000
@@ -63,7 +63,7 @@ class Training:
     buckets: int = 1 << 20
     dims: int = 8
     halvings: int = 7
-    rounds: int = 2
+    sweeps: int = 2
     steps: int = 150
     seed: int = 0
 
@@ -253,11 +253,11 @@ class _Trainer:
 
     def trained(self, model: ToxicityModel, penalty: float) -> ToxicityModel:
         """The model trained on under this penalty."""
-        for _ in range(self.training.rounds):
+        for _ in range(self.training.sweeps):
             pulls = self.pulls(model)
             pulls[model.subwords] = 0
             joining = np.flatnonzero(pulls > penalty)
-            joining = joining[np.argsort(-pulls[joining], kind="stable")[:_JOINING_PER_ROUND]]
+            joining = joining[np.argsort(-pulls[joining], kind="stable")[:_JOINING_PER_SWEEP]]
             subwords = np.concatenate([model.subwords, joining])
 
             units = self.spreads[subwords, None].astype(np.float32)
