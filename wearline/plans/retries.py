@@ -17,6 +17,7 @@ from wearline.plans.series import curve_of
 from wearline.plans.submissions import FINISHED, has_lists, with_payloads
 from wearline.schemas import SERIES_KEY
 from wearline.session import materialize
+from wearline.sources.inputs import Source
 from wearline.sources.stored import StoredTable
 
 # Attempts made here are numbered from this on, out of the way of the sender's own numbers.
@@ -46,7 +47,7 @@ class RetryStore:
 
 def retry_failed(
     fleet: Fleet,
-    submissions: DataFrame,
+    submissions: Source,
     events: DataFrame,
     store: RetryStore,
     now: datetime,

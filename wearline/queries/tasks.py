@@ -70,7 +70,7 @@ def retry_failed_jobs(
     """Queue again the series whose last job ended in a server error or timed out, up to a limit."""
     return retries.retry_failed(
         FleetSources.in_folder(folder).load(spark),
-        read_table(spark, folder, "submissions"),
+        table_files(folder, "submissions"),
         read_table(spark, folder, "task_events"),
         retries.RetryStore.at(spark, out or work_folder(spark, "retries")),
         datetime.fromisoformat(now),
