@@ -19,7 +19,10 @@ MAX_BUCKETS = 4096
 
 
 class PartitionedTable(StoredTable, ABC):
-    """A table in folders ``<column>=<value>``."""
+    """A table in folders ``<column>=<value>``.
+
+    The keys by which rows are looked up or replaced must determine their partition.
+    """
 
     column: str
 
