@@ -20,7 +20,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            # The tables are tiny, so optimising the generated code costs more than it saves.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+            ),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(scratch / "shared"),
