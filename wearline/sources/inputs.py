@@ -41,8 +41,9 @@ def news_of(spark: SparkSession, source: Source, schema: Schema, notes: Sequence
     A mark sums up the names, sizes and times of a ``FileSource``'s files. If files have only been
     added since, just those are read. In any other case, and for any other source, all rows are.
     """
-    rows = open_source(spark, source, schema)
+    # Listed before the source is opened, so the mark never covers a file that the rows lack.
     files = Folder(spark, source.path).files() if isinstance(source, FileSource) else []
+    rows = open_source(spark, source, schema)
     if not files:
         return News(rows, False, "")
 
