@@ -104,6 +104,23 @@ def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows the file scans of a query hand on, once statistics have ruled out the rest."""
+
+    def scanned(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return scanned(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scanned(node.plan())
+        return sum(scanned(node.children().apply(n)) for n in range(node.children().size()))
+
+    df.collect()
+    return scanned(df._jdf.queryExecution().executedPlan())
+
+
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """Rows as a DataFrame that lives in the JVM, with NaN and null kept apart."""
     declared = StructType.fromDDL(schema)

@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     data_files,
     load_rows,
+    rows_scanned,
     settings,
     stop_at,
     table,
@@ -31,7 +32,8 @@ from wearline.plans.trips import surviving_trips
 from wearline.queries import equivalent_sql, streams, tasks, upkeep
 from wearline.sources import stored as stored_tables
 from wearline.sources.files import FileSource, no_rows, read_table
-from wearline.sources.partitioned import BucketedTable
+from wearline.sources.folders import Folder
+from wearline.sources.partitioned import MAX_NAMED_KEYS, BucketedTable
 from wearline.sources.stored import StoredTable
 from wearline.streaming.triggers import DistanceTrigger
 
@@ -61,6 +63,48 @@ def test_a_bucket_is_read_changed_and_compacted_by_itself(spark, tmp_path, monke
     assert (pairs.bucket_count(), pairs.clear(), pairs.row_count()) == (5, 101, 0)
 
 
+def test_few_keys_cost_their_pages_and_not_their_buckets(spark, tmp_path):
+    states = BucketedTable(spark, str(tmp_path), "k string, v bigint", ["k"], buckets=2)
+    rows = spark.range(200_000).selectExpr("md5(string(id)) AS k", "id AS v")
+    with settings(spark, {"parquet.page.row.count.limit": 200}):
+        states.append(rows)
+
+    few, many = rows.where("v < 25"), rows.where(f"v <= {MAX_NAMED_KEYS}")
+    assert 25 <= rows_scanned(states.look_up(few.select("k"))) <= 25 * 2 * 300
+    for wanted in (few, many, rows.where("v < 0")):
+        assert_same_rows(states.look_up(wanted.select("k")), wanted)
+
+
+@pytest.mark.parametrize("kind", ["string", "bigint", "double"])
+def test_a_look_up_finds_null_and_compound_keys_in_their_latest_state(spark, tmp_path, kind):
+    def typed(rows):
+        return table(spark, "k int, part int, v int", rows).withColumn("k", F.col("k").cast(kind))
+
+    states = BucketedTable(spark, str(tmp_path), typed([]).schema, ["k", "part"], buckets=3)
+    states.append(typed([(k, part, 0) for k in (None, *range(30)) for part in (None, 1)]))
+    states.replace_groups(typed([(None, 1, 5), (7, None, 6), (8, 1, 7)]), ["k", "part"])
+    for wanted in ([(None, 1, 5)], [(None, None, 0), (7, None, 6), (9, 1, 0)]):
+        keys = typed([*wanted, *wanted, (99, 1, 0)]).drop("v")
+        assert_same_rows(states.look_up(keys), typed(wanted))
+
+
+def test_a_file_that_lands_while_a_run_lists_its_source_is_not_lost(spark, tmp_path, monkeypatch):
+    source, list_files = FileSource(str(tmp_path / "source")), Folder.files
+    copy = StoredTable(spark, str(tmp_path / "copy"), PAIRS)
+    source.append(table(spark, PAIRS, [(1, 1)]))
+
+    def list_between_arrivals(folder: Folder) -> list:
+        source.append(table(spark, PAIRS, [(2, 2)]))
+        listed = list_files(folder)
+        source.append(table(spark, PAIRS, [(3, 3)]))
+        return listed
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Folder, "files", list_between_arrivals)
+        copy.take_in(source)
+    assert_same_rows(copy.take_in(source).read(), [(1, 1), (2, 2), (3, 3)])
+
+
 def test_only_the_files_that_a_source_has_gained_are_read(spark, tmp_path):
     source = FileSource(str(tmp_path / "source"))
     copy = StoredTable(spark, str(tmp_path / "copy"), PAIRS)

@@ -10,6 +10,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from wearline.sources.files import Schema
 from wearline.sources.folders import Folder
@@ -17,6 +18,16 @@ from wearline.sources.stored import StoredTable, Transform, Write
 
 MAX_BUCKETS = 4096
 
+# A look-up of up to so many keys names them to the scan. One of more keys scans their buckets.
+MAX_NAMED_KEYS = 500
+
+# Spark hands a list of up to so many values to Parquet one by one. For a longer list, pages are
+# judged only by the range from its least value to its greatest.
+_LIST_VALUES = 10
+
+# What a text holds in place of bytes that are no UTF-8, once it has been collected.
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+
 
 class PartitionedTable(StoredTable, ABC):
     """A table in folders ``<column>=<value>``.
@@ -59,7 +70,7 @@ class PartitionedTable(StoredTable, ABC):
 
     def _save(self, rows: DataFrame, name: str, watch: Transform) -> str:
         dealt = self._dealt(rows.withColumn(self.column, self.partition()))
-        writer = watch(dealt).withColumn("write", F.lit(name)).write
+        writer = self._ordered(watch(dealt)).withColumn("write", F.lit(name)).write
         writer.parquet(self.path, mode="append", partitionBy=[self.column, "write"])
         return f"write={name}"
 
@@ -67,6 +78,10 @@ class PartitionedTable(StoredTable, ABC):
         """The rows, such that a small partition gets one file and a hot one many tasks."""
         return rows.hint("rebalance", F.col(self.column))
 
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        """The dealt rows in the order that their files are to have."""
+        return rows
+
 
 class MonthlyTable(PartitionedTable):
     """A table with a partition ``yyyy-MM`` for each month of ``time``, which is never null."""
@@ -87,6 +102,8 @@ class BucketedTable(PartitionedTable):
     """A table that is partitioned by a hash of its ``keys``, for looking up and changing few keys.
 
     The first write fixes the number of ``buckets``, by default at that of the shuffle partitions.
+    Files are sorted by the first key. If that is text or a whole number, a look-up of few keys
+    reads only the Parquet pages that could hold one of them, however large a bucket has grown.
     """
 
     column = "bucket"
@@ -120,5 +137,37 @@ class BucketedTable(PartitionedTable):
             return super().lacking(df, key)
         return df.join(self.look_up(df.select(key)).select(key).distinct(), key, "left_anti")
 
+    def _where_to_look(self, keys: DataFrame) -> tuple[Collection[str] | None, Column]:
+        key = self.schema[self.keys[0]]
+        if not (self.write_count() and isinstance(key.dataType, (IntegralType, StringType))):
+            return super()._where_to_look(keys)
+
+        placed = keys.select(self.partition(), F.col(key.name).cast(key.dataType))
+        found = placed.distinct().take(MAX_NAMED_KEYS + 1)
+        buckets = {f"{self.column}={bucket}" for bucket, _ in found}
+        values = {value for _, value in found}
+        if len(found) <= MAX_NAMED_KEYS and not any(_REPLACEMENT in str(v) for v in values):
+            return buckets, _is_among(F.col(key.name), values)
+        if len(buckets) == self.bucket_count():
+            return buckets, F.lit(True)
+        return super()._where_to_look(keys)
+
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.column, self.keys[0])
+
     def _save(self, rows: DataFrame, name: str, watch: Transform) -> str:
         return super()._save(rows, f"{name}-{self.bucket_count()}", watch)
+
+
+def _is_among(key: Column, values: set) -> Column:
+    """Whether the key is one of the values, in a form by which Parquet can skip pages."""
+    known = sorted(values - {None})
+
+    def in_short_lists(part: list) -> Column:
+        if len(part) <= _LIST_VALUES:
+            return key.isin(part)
+        return in_short_lists(part[: len(part) // 2]) | in_short_lists(part[len(part) // 2 :])
+
+    # The whole list comes first: as a hash set it spares most rows the comparisons that follow.
+    is_known = key.isin(known) & in_short_lists(known)
+    return is_known | key.isNull() if None in values else is_known

@@ -108,8 +108,12 @@ class StoredTable:
         """The current rows that equal a row of ``keys`` in its columns. Null equals null."""
         wanted = keys.distinct().select(F.struct(*keys.columns).alias("_wanted"))
         is_wanted = F.struct(*keys.columns) == F.col("_wanted")
-        partitions = self._current(self._partitions_of(keys))
-        return self._combined(partitions, lambda rows: rows.join(wanted, is_wanted, "left_semi"))
+        partitions, may_match = self._where_to_look(keys)
+        return self._combined(
+            self._current(partitions),
+            lambda rows: rows.join(wanted, is_wanted, "left_semi"),
+            may_match,
+        )
 
     def written_as(self, label: str) -> DataFrame:
         """The rows of the write with this label, whatever has become of them."""
@@ -211,6 +215,10 @@ class StoredTable:
         """The partitions in which these rows belong; ``None`` stands for all."""
         return None
 
+    def _where_to_look(self, keys: DataFrame) -> tuple[Collection[str] | None, Column]:
+        """The partitions of these keys, and a condition for the scan that all their groups meet."""
+        return self._partitions_of(keys), F.lit(True)
+
     def _pieces(
         self, writes: list[Write], partitions: Collection[str] | None = None
     ) -> list[Write]:
@@ -235,9 +243,14 @@ class StoredTable:
             current.setdefault(piece.partition, []).append(piece)
         return list(current.values())
 
-    def _combined(self, partitions: list[list[Write]], pick: Transform = lambda d: d) -> DataFrame:
+    def _combined(
+        self,
+        partitions: list[list[Write]],
+        pick: Transform = lambda d: d,
+        may_match: Column | str = "true",
+    ) -> DataFrame:
         """Those of the picked rows that no later write has replaced."""
-        rows = self._rows([piece for pieces in partitions for piece in pieces])
+        rows = self._rows([piece for pieces in partitions for piece in pieces]).where(may_match)
         later = [piece for pieces in partitions for piece in pieces[1:]]
         if kinds := sorted({piece.kind for piece in later if piece.kind.startswith(_BY)}):
             folder = F.substring_index("_metadata.file_path", "/", -2)
@@ -246,7 +259,8 @@ class StoredTable:
         rows = pick(rows)
         for kind in kinds:
             keys = kind.removeprefix(_BY).split(",")
-            groups = self._rows([piece for piece in later if piece.kind == kind]).groupBy(*keys)
+            changes = self._rows([piece for piece in later if piece.kind == kind])
+            groups = changes.where(may_match).groupBy(*keys)
             # Joining on a struct shuffles both sides, so adaptive execution can split hot keys.
             latest = groups.agg(F.max(number).alias("_latest"))
             latest = latest.select(F.struct(*keys).alias("_group"), "_latest")
