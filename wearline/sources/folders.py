@@ -1,6 +1,7 @@
 """The few file-system calls that jobs need, on whatever store a path names."""
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -21,7 +22,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,13 +31,14 @@ class Folder:
         """The sorted names of the entries."""
         if not self._store.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path))
+        paths = self._paths_of(self._store.listStatus(self._path))
+        return sorted(path.rpartition("/")[2] for path in paths)
 
     def find(self, *patterns: str) -> list[list[str]]:
         """The names along each path below the folder that matches one glob pattern per level."""
         literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
-        found = self._store.globStatus(self._new_path("/".join([literal, *patterns]))) or []
-        return [entry.getPath().toString().split("/")[-len(patterns) :] for entry in found]
+        found = self._store.globStatus(self._new_path("/".join([literal, *patterns])))
+        return [path.split("/")[-len(patterns) :] for path in self._paths_of(found)]
 
     def files(self) -> list[File]:
         """The sorted files at or below the path, without those that Spark's readers ignore."""
@@ -59,3 +62,11 @@ class Folder:
         old, new = (self._new_path(self._path, entry) for entry in (name, new_name))
         if not self._store.rename(old, new):
             raise OSError(f"Could not rename {old} to {new}")
+
+    def _paths_of(self, entries: Sequence | None) -> list[str]:
+        """The paths of a listing, fetched from the JVM as one text and not entry by entry."""
+        if not entries:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths)
+        return listed.mkString("\0").split("\0")
