@@ -6,7 +6,7 @@ A field of the wrong type gives null and leaves its neighbours alone.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wearline.functions.arrays import bind
@@ -32,15 +32,11 @@ def encode_json(**fields: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let a repeated key keep its last value. Spark offers that only as a setting of a session."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def parse_complete(text: ColumnOrName) -> Column:
     """The text as a variant if it is exactly one JSON value, else null.
 
-    An object may repeat a key only in a session that was given to ``accept_repeated_keys``.
+    An object may repeat a key, and then keeps its last value, only if the result is computed while
+    ``session.REPEATED_JSON_KEYS`` is switched on.
     """
     # The parser stops after the first value. Inside a list it has to account for the rest too, up
     # to an entry that the text itself cannot hold: its own hash.

@@ -11,7 +11,7 @@ from wearline.functions import json_values
 from wearline.functions.arrays import bind
 from wearline.functions.text import matches
 from wearline.operators.skew import lookup_join
-from wearline.session import materialize
+from wearline.session import REPEATED_JSON_KEYS, materialize, switched_on
 from wearline.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,6 @@ def close_account(user_id: int, stored: Mapping[str, StoredTable], hand_over: st
     earlier versions stay until the caller expires the folders that ``superseded`` lists.
     """
     spark = stored["vehicles"].spark
-    json_values.accept_repeated_keys(spark)
     handed = {n: StoredTable(spark, f"{hand_over}/{n}", stored[n].schema) for n in _LINKS}
     owner = f"user-{user_id}"
     if any(not label.startswith(f"{owner}-") for t in handed.values() for label in t.labels()):
@@ -65,7 +64,8 @@ def close_account(user_id: int, stored: Mapping[str, StoredTable], hand_over: st
         distinct = reduce(DataFrame.union, keys).dropna().distinct()
         return materialize(distinct).withColumn("_found", F.lit(True))
 
-    for name, links in _LINKS.items():
+    def move(name: str) -> None:
+        links = _LINKS[name]
         is_own = F.lit(False) if links else F.col("user_id").eqNullSafe(user_id)
         rows = stored[name].read().withColumn("_is_own", is_own)
         for column, origins in links.items():
@@ -86,6 +86,9 @@ def close_account(user_id: int, stored: Mapping[str, StoredTable], hand_over: st
             F.count_if(~F.col("is_removed")).alias("kept_rows"),
         )
 
+    with switched_on(spark, REPEATED_JSON_KEYS):
+        for name in _LINKS:
+            move(name)
     return reduce(DataFrame.union, map(counted, _LINKS))
 
 

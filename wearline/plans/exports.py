@@ -8,7 +8,7 @@ from wearline.functions.arrays import bind
 from wearline.operators.filters import Split
 from wearline.operators.sets import drop_duplicates
 from wearline.operators.sort_keys import SortKey
-from wearline.session import intermediate_folder, materialize
+from wearline.session import REPEATED_JSON_KEYS, intermediate_folder, materialize, switched_on
 from wearline.sources.files import write_split
 from wearline.sources.stored import StoredTable
 
@@ -23,15 +23,15 @@ def decode_export(lines: DataFrame, quarantine: StoredTable, path: str | None =
     documents are written once, to ``verdict=decoded`` in the new folder ``path`` if one is given.
     """
     spark = lines.sparkSession
-    json_values.accept_repeated_keys(spark)
     document = bind(json_values.parse_complete("body"), _document)
-    checked = lines.withColumn("document", document).selectExpr(
-        "document.*",
-        "line_id",
-        "IF(document._id IS NULL, body, NULL) AS body",
-        "IF(document._id IS NULL, 'broken', 'decoded') AS verdict",
-    )
-    stored = write_split(checked, path or intermediate_folder(spark), "verdict")
+    with switched_on(spark, REPEATED_JSON_KEYS):
+        checked = lines.withColumn("document", document).selectExpr(
+            "document.*",
+            "line_id",
+            "IF(document._id IS NULL, body, NULL) AS body",
+            "IF(document._id IS NULL, 'broken', 'decoded') AS verdict",
+        )
+        stored = write_split(checked, path or intermediate_folder(spark), "verdict")
     broken = stored.where("verdict = 'broken'").select("line_id", "body")
     # Each export numbers its lines afresh, so a line is known only together with its text.
     quarantine.append(broken.subtract(quarantine.read()))

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.arrays import entry_count
-from wearline.functions.json_values import accept_repeated_keys
 from wearline.functions.missing import or_else
 from wearline.plans.fleet import Fleet
 from wearline.plans.results import predicted_curve
 from wearline.plans.selection import due_series
 from wearline.plans.submissions import as_requests, with_lists, with_payloads
 from wearline.schemas import SERIES_KEY
-from wearline.session import materialize
+from wearline.session import REPEATED_JSON_KEYS, materialize, switched_on
 
 
 class ScoringClient(Protocol):
@@ -59,7 +58,6 @@ def score_remotely(
 
     The replies are stored before they are returned, so using them never sends anything again.
     """
-    accept_repeated_keys(messages.sparkSession)
     kept = ["job_id", *SERIES_KEY]
 
     def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,16 +72,14 @@ def score_remotely(
     outgoing = messages.select(*kept, "payload", "callback_param")
     schema = outgoing.select(*kept).schema.add("answer", "string").add("error", "string")
     replies = outgoing.repartition(patience.connections, "job_id").mapInArrow(exchange, schema)
+    with switched_on(messages.sparkSession, REPEATED_JSON_KEYS):
+        parsed = materialize(replies.withColumn("results", predicted_curve("answer")))
     success = entry_count("results.mileage") > 0
-    return (
-        materialize(replies)
-        .withColumn("results", predicted_curve("answer"))
-        .select(
-            *kept,
-            success.alias("success"),
-            F.when(success, F.col("results")).alias("results"),
-            F.when(~success, or_else("error", "unreadable predictions")).alias("error"),
-        )
+    return parsed.select(
+        *kept,
+        success.alias("success"),
+        F.when(success, F.col("results")).alias("results"),
+        F.when(~success, or_else("error", "unreadable predictions")).alias("error"),
     )
 
 

@@ -12,7 +12,7 @@ from wearline.operators.sets import drop_duplicates
 from wearline.operators.sort_keys import SortKey
 from wearline.plans.selection import prognosis_time
 from wearline.plans.submissions import FINISHED
-from wearline.session import materialize
+from wearline.session import REPEATED_JSON_KEYS, materialize, switched_on
 from wearline.sources.inputs import Source
 from wearline.sources.stored import StoredTable
 
@@ -42,7 +42,22 @@ def predicted_curve(predictions: ColumnOrName) -> Column:
 
 def read_callbacks(events: DataFrame) -> Split:
     """Successful callbacks as ``DELIVERED`` prognoses, and the ``UNUSABLE_CALLBACKS``."""
-    json_values.accept_repeated_keys(events.sparkSession)
+    with switched_on(events.sparkSession, REPEATED_JSON_KEYS):
+        checked = materialize(_checked_callbacks(events))
+    delivered = checked.where("reason IS NULL").withColumns(
+        {
+            "_id": F.concat(F.lit(_DELIVERED_BY), F.col("event_id").cast("string")),
+            "made_at": prognosis_time("update_date_at"),
+        }
+    )
+    return Split(
+        delivered.drop("reason", "callback_param", "predictions"),
+        checked.where("reason IS NOT NULL").dropDuplicates(["event_id"]),
+    )
+
+
+def _checked_callbacks(events: DataFrame) -> DataFrame:
+    """Each successful callback's series and ``results``, or a ``reason`` and its raw texts."""
 
     def series(parsed: Column) -> Column:
         readers = {
@@ -65,19 +80,7 @@ def read_callbacks(events: DataFrame) -> Split:
         entry_count("results.mileage") == 0, "predictions hold no mileages"
     )
     raw = [F.when(reason.isNotNull(), F.col(n)).alias(n) for n in ("callback_param", "predictions")]
-    checked = materialize(
-        parsed.select("event_id", "job_id", "series.*", "results", reason.alias("reason"), *raw)
-    )
-    delivered = checked.where("reason IS NULL").withColumns(
-        {
-            "_id": F.concat(F.lit(_DELIVERED_BY), F.col("event_id").cast("string")),
-            "made_at": prognosis_time("update_date_at"),
-        }
-    )
-    return Split(
-        delivered.drop("reason", "callback_param", "predictions"),
-        checked.where("reason IS NOT NULL").dropDuplicates(["event_id"]),
-    )
+    return parsed.select("event_id", "job_id", "series.*", "results", reason.alias("reason"), *raw)
 
 
 def newest_per_series(prognoses: DataFrame) -> DataFrame:

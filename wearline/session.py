@@ -3,8 +3,12 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +24,23 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What single steps need, though Spark offers it only per session; see ``switched_on``.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@dataclass
+class _Switch:
+    """What a setting was before it was switched on, and how many blocks still need it."""
+
+    before: str | None
+    users: int = 0
+
+
+_lock = threading.Lock()
+_switches: dict[tuple[str, str], _Switch] = {}
 _intermediates: list[str] = []
+_noting: ContextVar[tuple[list[str], ...]] = ContextVar("noting", default=())
 
 
 def get_session(
@@ -31,6 +51,34 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
+    """Keep a setting of the session on for a block, which must compute all that depends on it.
+
+    This is the only place where the library changes a caller's settings. Blocks may nest, or
+    overlap in several threads: the last to end puts back what the first one found.
+    """
+    key = spark._jsparkSession.sessionUUID(), name
+    with _lock:
+        if key not in _switches:
+            before = spark.conf.get(name, None)
+            spark.conf.set(name, "true")
+            _switches[key] = _Switch(before)
+        switch = _switches[key]
+        switch.users += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            switch.users -= 1
+            if not switch.users:
+                del _switches[key]
+                if switch.before is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, switch.before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the one named by ``spark.checkpoint.dir``.
 
@@ -55,7 +103,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def intermediate_folder(spark: SparkSession) -> str:
     """A new path for an intermediate result, which ``remove_intermediates`` will know of."""
-    _intermediates.append(path := work_folder(spark, "step"))
+    path = work_folder(spark, "step")
+    for noted in (_intermediates, *_noting.get()):
+        noted.append(path)
     return path
 
 
@@ -64,8 +114,33 @@ def remove_intermediates(spark: SparkSession) -> None:
 
     Call it once the results of a job are stored: DataFrames made before may read these folders.
     """
-    while _intermediates:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
+    _remove(spark, _intermediates)
+
+
+class WorkingTables:
+    """The intermediate results of one part of a job, which can go before the job has ended."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[str] = []
+
+    @contextmanager
+    def noting(self) -> Iterator[None]:
+        """Note the intermediate results that the current thread writes within a block."""
+        outer = _noting.set((*_noting.get(), self._folders))
+        try:
+            yield
+        finally:
+            _noting.reset(outer)
+
+    def remove(self) -> None:
+        """Delete the noted results and nothing else. No DataFrame that reads them works after."""
+        _remove(self._spark, self._folders)
+
+
+def _remove(spark: SparkSession, own_folders: list[str]) -> None:
+    while own_folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(own_folders.pop())
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 

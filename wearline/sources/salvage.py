@@ -15,6 +15,7 @@ from wearline.functions import json_values
 from wearline.functions.missing import named
 from wearline.functions.text import matches
 from wearline.operators.filters import drop_members
+from wearline.session import REPEATED_JSON_KEYS, switched_on
 from wearline.sources.files import EXACT_TIMES, FileSource, Schema, declared
 from wearline.sources.inputs import news_of
 from wearline.sources.partitioned import PartitionedTable
@@ -30,6 +31,7 @@ def judge_lines(lines: DataFrame, schema: Schema, format: str, separator: str =
     A line is broken if it is blank, malformed or no UTF-8, or holds a value that is unfit for its
     column. CSV has no header, exactly one field per column and quotes as in RFC 4180; an empty
     field is null. JSON is exactly one object; missing fields are null and unknown ones are ignored.
+    For repeated keys, see ``json_values.parse_complete``.
     """
     check_choice("format", format, ("csv", "json"))
     fields = StructType([*declared(schema)]).add(_CORRUPT, "string")
@@ -41,7 +43,6 @@ def judge_lines(lines: DataFrame, schema: Schema, format: str, separator: str =
         field = f'(?:"(?:[^"]++|"")*+"|(?:(?!{gap})[^"])*+)'
         is_well_formed = ~line.contains('"') | matches(line, f"{field}(?:{gap}{field})*+")
     else:
-        json_values.accept_repeated_keys(lines.sparkSession)
         parsed = F.from_json(line, fields, options)
         is_well_formed = line.rlike(r"^\s*\{") & F.isnotnull(json_values.parse_complete(line))
 
@@ -86,8 +87,9 @@ class Salvage(PartitionedTable):
         if strict:
             broken = F.raise_error(F.format_string("Broken line in %s: %s", _FILE_NAME, "value"))
         raw_text = F.when(F.isnull("record"), broken).alias(_RAW_TEXT)
-        judged = judge_lines(lines, self.fields, delivery.format, separator)
-        self.append(judged.select("record.*", _FILE_NAME, raw_text), news.mark)
+        with switched_on(self.spark, REPEATED_JSON_KEYS):
+            judged = judge_lines(lines, self.fields, delivery.format, separator)
+            self.append(judged.select("record.*", _FILE_NAME, raw_text), news.mark)
 
     def records(self) -> DataFrame:
         """The typed records."""
