@@ -4,7 +4,9 @@ Documents come as maps from paths to cells, as ``json_leaves.leaf_cells`` gives
 are merged by an aggregation over all of them, so a field that occurs once is found like any other.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.json_leaves import NESTED, VOID
@@ -24,27 +26,55 @@ def merge_types(documents: DataFrame, cells: str) -> DataFrame:
     but nulls is ``void``. Lists are ``array<T>``, with T merged from the entries of all of them;
     nested entries make it ``mixed``. A list counts once for each type of entry that it holds.
     """
+    return merge_counts(count_types(documents, cells))
+
+
+def count_types(documents: DataFrame, cells: str, *by: str) -> DataFrame:
+    """The ``count`` of documents per ``field_path``, ``is_list`` and ``type``; void is null.
+
+    The counts of several batches can be stacked, so types are merged without reading one again.
+    """
     types = F.array_distinct(F.array_remove("value.types", VOID))
-    counts = (
-        documents.select(F.explode(cells))
-        .select("key", "value.is_list", F.explode_outer(types).alias("type"))
-        .groupBy(F.col("key").alias("field_path"), "is_list", "type")
+    return (
+        documents.select(*by, F.explode(cells))
+        .select(*by, "key", "value.is_list", F.explode_outer(types).alias("type"))
+        .groupBy(*by, F.col("key").alias("field_path"), "is_list", "type")
         .count()
     )
-    is_list, own = F.col("is_list"), F.ifnull("type", F.lit(VOID))
-    counted = F.struct(F.when(is_list, _list_of(own)).otherwise(own), "count")
-    paths = counts.groupBy("field_path").agg(
-        F.sort_array(F.collect_set(F.when(~is_list, F.col("type")))).alias("singles"),
-        F.sort_array(F.collect_set(F.when(is_list, F.col("type")))).alias("entries"),
-        F.bool_or(is_list).alias("has_lists"),
+
+
+def merge_counts(counts: DataFrame) -> DataFrame:
+    """What ``merge_types`` gives, from one or more stacked results of ``count_types``."""
+    own = F.ifnull("type", F.lit(VOID))
+    counted = F.struct(F.when(F.col("is_list"), _list_of(own)).otherwise(own), "count")
+    totals = counts.groupBy("field_path", "is_list", "type").agg(F.sum("count").alias("count"))
+    return totals.groupBy("field_path").agg(
+        _column_type(lambda aggregate: aggregate).alias("column_type"),
         F.map_from_entries(F.sort_array(F.collect_list(counted))).alias("type_counts"),
     )
-    column_type = (
-        F.when(~F.col("has_lists"), _merged(F.col("singles")))
-        .when(F.size("singles") == 0, _list_of(_merged(F.col("entries"))))
-        .otherwise(MIXED)
+
+
+def type_changes(counts: DataFrame, batch: str) -> DataFrame:
+    """Each ``batch`` of stacked counts that gives a ``field_path`` another ``column_type``.
+
+    The ``change`` is ``added`` if there is no ``type_before``, ``conflict`` if the column is mixed
+    now, and else ``widened``. Only the first batch of each type is looked at, so a path has at most
+    a row per type however many batches there are.
+    """
+    firsts = counts.groupBy("field_path", "is_list", "type").agg(F.min(batch).alias(batch))
+    so_far = Window.partitionBy("field_path").orderBy(batch)
+    merged = _column_type(lambda aggregate: aggregate.over(so_far))
+    change = (
+        F.when(F.isnull("type_before"), "added")
+        .when(F.col("column_type").contains(MIXED), "conflict")
+        .otherwise("widened")
+    )
+    return (
+        firsts.select(batch, "field_path", merged.alias("column_type"))
+        .withColumn("type_before", F.lag("column_type").over(so_far))
+        .where("NOT type_before <=> column_type")
+        .select(batch, "field_path", change.alias("change"), "type_before", "column_type")
     )
-    return paths.select("field_path", column_type.alias("column_type"), "type_counts")
 
 
 def typed_value(cell: Column, column_type: str) -> Column:
@@ -93,6 +123,20 @@ def outline(value: Column, column_type: str) -> list[Column]:
     return [fields.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in types.items()]
 
 
+def _column_type(scope: Callable[[Column], Column]) -> Column:
+    """The type of a path, from its rows of type counts. ``scope`` may put a window on them."""
+    is_list = F.col("is_list")
+    singles, entries = (
+        F.sort_array(scope(F.collect_set(F.when(of_kind, F.col("type")))))
+        for of_kind in (~is_list, is_list)
+    )
+    return (
+        F.when(~scope(F.bool_or(is_list)), _merged(singles))
+        .when(F.size(singles) == 0, _list_of(_merged(entries)))
+        .otherwise(MIXED)
+    )
+
+
 def _merged(types: Column) -> Column:
     return (
         F.when(F.size(types) == 0, VOID)

@@ -13,6 +13,7 @@ from wearline.operators import aggregates
 from wearline.operators.nested import PART_COLUMNS
 from wearline.operators.reshape import concat
 from wearline.plans import exports
+from wearline.plans.evolving import EvolvingImport
 from wearline.plans.undeclared import UndeclaredImport
 from wearline.session import work_folder
 from wearline.sources import files
@@ -100,6 +101,13 @@ def load_undeclared_documents(
     return loaded.values()
 
 
+def follow_export_schema(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Take in an export's new files without a schema, and log the columns they add or retype."""
+    followed = EvolvingImport(spark, f"{out or work_folder(spark, 'evolving')}/evolving_export")
+    followed.take_in(files.table_files(folder, "damage_exports"))
+    return followed.changes()
+
+
 def upsert_documents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Apply an export to the stored damage documents without letting stale versions win."""
     out = out or work_folder(spark, "upsert")
