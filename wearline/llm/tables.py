@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from wearline.functions.missing import named
 from wearline.operators.skew import IS_COPY, SALT, salt_hot_keys
-from wearline.session import intermediate_folder
+from wearline.session import RELEASE_SHUFFLES, intermediate_folder, switched_on
 from wearline.sources.files import table_path
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels`` or ``embeddings`` of a folder."""
@@ -24,12 +22,8 @@ def store(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = intermediate_folder(spark)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with switched_on(spark, RELEASE_SHUFFLES):
         df.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
