@@ -19,6 +19,7 @@ from wearline.llm.mixing import mix_sources, tempered
 from wearline.llm.packing import pack
 from wearline.llm.tables import read_corpus_table, store
 from wearline.llm.toxicity import score_toxicity, train_toxicity_model
+from wearline.session import WorkingTables
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -66,9 +67,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. What each hands on is written to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. What each hands on is written to the shared folder.
+
+    Once that is complete, the stage's working tables and the copy that it read are removed, so the
+    folder never holds more than two stages' results at a time.
+    """
+    docs, used = read_corpus_table(spark, sf_dir, "documents"), WorkingTables(spark)
     *earlier, (_, last) = STAGES
     for _, stage in earlier:
-        docs = store(stage(spark, docs, sf_dir))
+        with used.noting():
+            kept = stage(spark, docs, sf_dir)
+        handed_on = WorkingTables(spark)
+        with handed_on.noting():
+            docs = store(kept)
+        used.remove()
+        used = handed_on
     return last(spark, docs, sf_dir)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ import corpus_pipeline
 from tests.llm.corpora import prose, with_clashes, write_corpus
 from tests.support import table
 from wearline.llm.tables import read_corpus_table, store
+from wearline.session import shared_folder
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, toxic int"
@@ -76,6 +78,22 @@ def test_mixing_keeps_null_long_and_repeated_rows_of_a_source_that_it_raises(spa
     assert set(copies) == set(rows) and copies[rows[3]] % 2 == 0
 
 
+def test_a_stage_finds_no_table_of_earlier_stages_but_its_input(spark, folder, monkeypatch):
+    def tables() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("*/step-*"))
+
+    def drop_an_id(spark, docs, sf_dir):
+        found.append(len(tables() - others))
+        return store(docs).where(f"NOT doc_id <=> {len(found) + 10}")
+
+    given = store(read_corpus_table(spark, folder, "documents"))
+    others, found, settings = tables(), [], spark.conf.getAll
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_an_id", drop_an_id)] * 4)
+    assert corpus_pipeline.run(spark, folder).count() == given.count() - 4
+    assert found == [0, 1, 1, 1] and others < tables() and spark.conf.getAll == settings
+    assert read_corpus_table(spark, folder, "documents").count() == given.count()
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     tables = {"documents": table(spark, DOCUMENTS, []), "labels": table(spark, LABELS, [])}
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, **tables)).isEmpty()
