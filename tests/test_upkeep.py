@@ -246,6 +246,50 @@ def test_catching_up_reads_new_files_and_follows_a_changed_fleet(spark, fleet_fo
     assert_same_rows(due_list.due().select("damage_id"), [("d2",), ("new",)])
 
 
+def last_written(due_list: DueList):
+    return due_list.state.written_as(due_list.state.labels()[-1]).select("damage_id")
+
+
+def test_a_changed_fleet_rewrites_only_the_series_that_differ(spark, fleet_folder, tmp_path):
+    due_list, feed = DueList(spark, str(tmp_path), buckets=8), readings(spark, 1, d1=2000)
+    sources = FleetSources.in_folder(fleet_folder)
+    due_list.catch_up(sources, feed)
+    others = outside(due_list.state, damage_id="d7", damage_type_id=1)
+
+    driven = {"mileages": F.expr("IF(_id = 'd7', array(1700D), mileages)")}
+    changed = replace(sources, documents=sources.load(spark).documents.withColumns(driven))
+    assert due_list.catch_up(changed, feed) == (2, 1, 0, 1)
+    assert_same_rows(last_written(due_list), [("d7",)])
+    assert outside(due_list.state, damage_id="d7", damage_type_id=1) == others
+
+    files = data_files(due_list.state.path)
+    assert due_list.catch_up(changed, feed) == (3, 0, 0, 0)
+    assert due_list.run(4, feed, no_rows(spark, schemas.HISTORY)) == (4, 0, 0, 0)
+    assert data_files(due_list.state.path) == files
+
+
+def test_another_threshold_judges_all_series_again(spark, fleet_folder, tmp_path):
+    sources, feed = FleetSources.in_folder(fleet_folder), FileSource(f"{tmp_path}/in")
+    feed.append(readings(spark, 1, d1=1500, d2=3000))
+    assert DueList(spark, f"{tmp_path}/list", buckets=2).catch_up(sources, feed) == (1, 2, 0, 2)
+    stricter = DueList(spark, f"{tmp_path}/list", threshold_km=2000)
+    assert stricter.catch_up(sources, feed) == (2, 0, 1, 0)
+    assert_same_rows(last_written(stricter), [("d1",)])
+
+
+def test_the_list_of_a_changing_fleet_equals_a_fresh_one(spark, odd, tmp_path):
+    names = ["vehicles", "component_type_vehicle", "component_damages"]
+    tables = {n: load_rows(odd, n) for n in [*names, "prognosis_history", "damage_readings"]}
+    shrunk = tables | {
+        "vehicles": [row | {"updated_at": LATER} for row in tables["vehicles"][1:]],
+        "component_damages": tables["component_damages"][::2],
+    }
+    for run_no, current in enumerate([tables, shrunk, tables]):
+        folder = write_tables(tmp_path / f"in-{run_no}", **current)
+        due = upkeep.update_due_list(spark, folder, str(tmp_path / "out"))
+        assert_matches_sql(due, upkeep.UPDATE_DUE_LIST_SQL, folder)
+
+
 def test_a_late_upload_rewrites_only_its_month_and_only_once(spark, odd, tmp_path):
     archive, trips = TripArchive(spark, str(tmp_path)), read_table(spark, odd, "trips")
     archive.load(trips)

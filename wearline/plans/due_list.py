@@ -36,6 +36,9 @@ _STATE = """
     is_due boolean, transition string, run_no int
 """
 
+# All that the rule asks of a series. Its row is written again only if this or its verdict changes.
+_FACTS = ["listing.user_id", "listing.updated_at", "listing.last_km", "reading", "prognosis"]
+
 _LEAST_BUCKETS = 64
 
 
@@ -51,9 +54,9 @@ class RunReport(NamedTuple):
 class DueList:
     """Each series' state, the transitions into and out of the list, and a request for each entry.
 
-    A run reads the buckets of the series that it has news of, and writes just those series. Neither
-    the transitions nor the requests are read. The state is written first and holds the run's
-    transitions, so whatever a stop leaves unlogged is logged from there, exactly once.
+    A run reads the buckets of the series that it has news of, and writes just the series that the
+    news change. Neither the transitions nor the requests are read. The state is written first and
+    holds the run's transitions, so whatever a stop leaves unlogged is logged from there, only once.
     """
 
     def __init__(
@@ -97,8 +100,9 @@ class DueList:
     ) -> RunReport:
         """Make the next run, from the files that the readings and the prognoses have gained.
 
-        If the files of the vehicles, components or documents have changed, all series are listed
-        anew, and those that no longer exist leave the list.
+        If the threshold or the files of the vehicles, components or documents have changed, all
+        series are compared with their state. Those that differ are written, and those that no
+        longer exist leave the list.
         """
         spark, labels = self.state.spark, self.state.labels()
         run_no = int(labels[-1].split("-")[1]) + 1 if labels else 1
@@ -109,18 +113,21 @@ class DueList:
             news_of(spark, sources.components, schemas.COMPONENTS, []).mark,
             news_of(spark, sources.documents, schemas.DOCUMENT_CURVES, []).mark,
         ]
-        is_same_fleet = all(marks) and labels and labels[-1].endswith(digest(marks))
-        fleet = None if is_same_fleet else sources.load(spark)
+        basis = digest([*marks, float(self.threshold_km)])
+        lists_all = not (all(marks) and labels and labels[-1].endswith(basis))
+        fleet = sources.load(spark) if lists_all else None
         news = _news(run_no, new_readings.rows, new_prognoses.rows, fleet)
-        if fleet and labels:
-            # An empty listing outranks those of earlier runs, but no other of this run.
-            listing = F.struct(F.lit(run_no), *[F.lit(None)] * 3)
-            unlisted = listing.cast(self.state.schema["listing"].dataType).alias("listing")
-            news = _latest([news, self.state.read().select(*SERIES_KEY, unlisted)])
-        label = f"run-{run_no}-{new_readings.mark}-{new_prognoses.mark}-{digest(marks)}"
-        return self._apply(run_no, label, news, now)
-
-    def _apply(self, run_no: int, label: str, news: DataFrame, now: datetime | None) -> RunReport:
+        label = f"run-{run_no}-{new_readings.mark}-{new_prognoses.mark}-{basis}"
+        return self._apply(run_no, label, news, now, lists_all)
+
+    def _apply(
+        self,
+        run_no: int,
+        label: str,
+        news: DataFrame,
+        now: datetime | None,
+        lists_all: bool = False,
+    ) -> RunReport:
         for earlier in self.state.labels()[-1:]:
             if earlier != label and not self.requests.has(earlier):
                 self._publish(earlier, self.state.written_as(earlier), now)
@@ -128,20 +135,29 @@ class DueList:
         if self.state.has(label):
             changed = self.state.written_as(label)
         else:
-            changed = self.state.replace_groups(self._judged(news, run_no), SERIES_KEY, label)
+            changes = self._changes(self._with_stored(news, lists_all), run_no)
+            changed = self.state.replace_groups(changes, SERIES_KEY, label)
         report = RunReport(run_no, *self._publish(label, changed, now))
         log.info("Run %d: %d series entered, %d left, %d requests logged", *report)
         return report
 
-    def _judged(self, news: DataFrame, run_no: int) -> DataFrame:
-        if self.state.write_count():
-            news = materialize(news)
-            news = _latest([news, self.state.look_up(news.select(SERIES_KEY))])
+    def _with_stored(self, news: DataFrame, lists_all: bool) -> DataFrame:
+        """The news merged with their series' state, and the facts that were ``stored`` before."""
+        if not self.state.write_count():
+            return news.withColumn("stored", F.lit(None))
+        facts = {"stored": F.struct(*_FACTS)}
+        if lists_all:
+            return _latest([news, self.state.read().withColumns(facts).drop("listing")])
+        news = materialize(news)
+        return _latest([news, self.state.look_up(news.select(SERIES_KEY)).withColumns(facts)])
+
+    def _changes(self, series: DataFrame, run_no: int) -> DataFrame:
         is_due = selection.has_driven_far(self.threshold_km) & selection.has_new_data()
         transition = F.when(is_due != F.col("is_due"), F.when(is_due, "entered").otherwise("left"))
         return (
-            _with_compared_values(news)
+            _with_compared_values(series)
             .withColumn("transition", transition)
+            .where(F.isnotnull("transition") | ~F.struct(*_FACTS).eqNullSafe(F.col("stored")))
             .withColumns({"is_due": is_due, "run_no": F.lit(run_no)})
         )
 
@@ -170,7 +186,7 @@ def _news(run_no: int, readings: DataFrame, prognoses: DataFrame, fleet: Fleet |
 
 def _latest(facts: list[DataFrame]) -> DataFrame:
     stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), facts)
-    latest = [F.max(name).alias(name) for name in ("listing", "reading", "prognosis", "is_due")]
+    latest = [F.max(name).alias(name) for name in stacked.drop(*SERIES_KEY).columns]
     return stacked.dropna(subset=SERIES_KEY).groupBy(*SERIES_KEY).agg(*latest)
 
 
