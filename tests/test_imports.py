@@ -6,8 +6,17 @@ from math import inf, nan
 
 import pytest
 from pyspark.errors import PySparkException
-
-from tests.support import assert_same_rows, load_rows, table
+from pyspark.sql import functions as F
+
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    data_files,
+    load_rows,
+    stop_at,
+    table,
+    unreadable,
+)
 from wearline import schemas
 from wearline.plans.exports import decode_export
 from wearline.plans.undeclared import UndeclaredImport
@@ -180,3 +189,32 @@ def test_strict_mode_stores_nothing_of_a_broken_delivery(spark, tmp_path):
         loaded.load_files(FileSource(str(tmp_path / "broken"), "csv"), ";", strict=True)
     assert_same_rows(loaded.records(), [(1, "a,b", None)])
     assert loaded.quarantine().isEmpty()
+
+
+def test_mended_lines_leave_the_quarantine_once_and_the_others_keep_their_text(spark, tmp_path):
+    def semicolons(line):
+        return F.translate(line, ";", ",")
+
+    # The broken lines are made up for the test.
+    landing, loaded = tmp_path / "in", Salvage(spark, str(tmp_path / "out"), RECORD)
+    landing.mkdir()
+    (landing / "first").write_text("1,a,\n2;b;\n2;b;\nx;c;\n")
+    assert loaded.mend(semicolons, "csv") == (0, 0)
+    loaded.load_files(FileSource(str(landing), "csv"))
+
+    with unreadable([landing / "first", *data_files(tmp_path / "out" / "verdict=sound")]):
+        with stop_at(loaded), pytest.raises(Stopped):
+            loaded.mend(semicolons, "csv")
+        assert loaded.mend(semicolons, "csv") == (2, 1)
+        assert loaded.mend(semicolons, "csv") == (0, 1)
+        assert loaded.mend(lambda line: F.nullif(line, line), "csv") == (0, 1)
+    assert_same_rows(loaded.quarantine().select("raw_text"), [("x;c;",)])
+
+    assert loaded.mend(lambda line: F.translate(line, "x;", "3,"), "csv") == (1, 0)
+    assert loaded.quarantine().isEmpty() and len(loaded.superseded()) == 4
+
+    (landing / "first").touch()
+    (landing / "second").write_text("4,d,\n5;e;\n")
+    loaded.load_files(FileSource(str(landing), "csv"))
+    assert_same_rows(loaded.records(), [(n, "_abcd"[n], None) for n in (1, 2, 2, 3, 4)])
+    assert_same_rows(loaded.quarantine().select("raw_text"), [("5;e;",)])

@@ -5,8 +5,10 @@ object cannot swallow its neighbours, and large files are still split among task
 """
 
 import re
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,12 +21,20 @@ from wearline.session import REPEATED_JSON_KEYS, switched_on
 from wearline.sources.files import EXACT_TIMES, FileSource, Schema, declared
 from wearline.sources.inputs import news_of
 from wearline.sources.partitioned import PartitionedTable
+from wearline.sources.stored import OUT_OF
 
 _CORRUPT = "_corrupt_record"
 _FILE_NAME = "_file_name"
 _RAW_TEXT = "_raw_text"
 
 
+class Mended(NamedTuple):
+    """How many lines a repair has released from the quarantine, and how many it has left there."""
+
+    released: int
+    still_broken: int
+
+
 def judge_lines(lines: DataFrame, schema: Schema, format: str, separator: str = ",") -> DataFrame:
     """Add ``record``: the line in ``value`` with the declared types, or null if it is broken.
 
@@ -91,6 +101,25 @@ class Salvage(PartitionedTable):
             judged = judge_lines(lines, self.fields, delivery.format, separator)
             self.append(judged.select("record.*", _FILE_NAME, raw_text), news.mark)
 
+    def mend(self, repair: Callable[[Column], Column], format: str, separator: str = ",") -> Mended:
+        """Judge the quarantined lines again as ``repair`` rewrites them, and release sound ones.
+
+        Neither the delivered files nor the earlier records are read. A line that is still broken,
+        or whose repair is null, keeps the text with which it was delivered. Lines leave the
+        quarantine and join the records in one write, so a stop or a second call doubles none.
+        """
+        broken = self._of_verdict("broken")
+        lines = broken.select(repair(F.col(_RAW_TEXT)).alias("value"), _FILE_NAME, _RAW_TEXT)
+        raw_text = F.when(F.isnull("record"), F.col(_RAW_TEXT)).alias(_RAW_TEXT)
+        released = F.count_if(F.isnull(_RAW_TEXT)).alias("released")
+        seen, counts = Observation(), [released, F.count(_RAW_TEXT).alias("still_broken")]
+        with switched_on(self.spark, REPEATED_JSON_KEYS):
+            judged = judge_lines(lines, self.fields, format, separator)
+            rows = judged.select("record.*", _FILE_NAME, raw_text)
+            kind = f"{OUT_OF}{self.column}=broken"
+            self._write(rows, kind, "", lambda written: written.observe(seen, *counts))
+        return Mended(**seen.get)
+
     def records(self) -> DataFrame:
         """The typed records."""
         return self._of_verdict("sound").select(*map(named, self.fields.names))

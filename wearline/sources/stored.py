@@ -27,6 +27,9 @@ _DIGITS = 10
 # The kind of a write that replaces groups of rows. The names of their keys follow it.
 _BY = "by="
 
+# The kind of a write that empties the partition named after it, and appends to all the others.
+OUT_OF = "out-of-"
+
 # A partition that takes so many writes to read is compacted, however small they are.
 _MOST_WRITES = 64
 
@@ -237,10 +240,12 @@ class StoredTable:
         """For each partition, the writes that a reader needs."""
         writes, current = self._writes(), {}
         replacements = [place for place, write in enumerate(writes) if write.kind == "replace"]
+        last_of_kind = {write.kind: write.number for write in writes}
         for piece in self._pieces(writes[max(replacements, default=0) :], partitions):
             if piece.kind in ("partitions", "compact"):
                 current[piece.partition] = []
-            current.setdefault(piece.partition, []).append(piece)
+            if piece.number >= last_of_kind.get(OUT_OF + piece.partition, ""):
+                current.setdefault(piece.partition, []).append(piece)
         return list(current.values())
 
     def _combined(
