@@ -1,6 +1,7 @@
 """Hard-negative mining against brute force in unbounded integers."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +10,14 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.llm.corpora import run_corpus_sql, with_clashes
 from tests.support import assert_same_rows, rows_of, table
-from wearline.llm import queries
+from wearline.llm import hard_negatives, queries
 from wearline.llm.hard_negatives import (
     Bands,
     Leaders,
     Pruning,
     Vectors,
     build_index,
+    first_copies,
     length_buckets,
     mine_hard_negatives,
     search_buckets,
@@ -67,6 +69,19 @@ def test_triples_equal_brute_force(spark, pruning):
     assert_same_rows(found, brute_force(rows, 3, 4))
 
 
+@pytest.mark.parametrize("spread", [0, 0.3])
+def test_a_hot_group_within_one_shard_equals_brute_force(spark, spread):
+    """Half of the rows are copies or near copies, far more than any band takes."""
+    rng = np.random.default_rng(3)
+    points = 5 * rng.normal(size=(300, 4))
+    points[::2] = points[0] + spread * rng.normal(size=(150, 4))
+    ids, labels = rng.permutation(300).tolist(), rng.integers(0, 3, 298).tolist() + [7, 7]
+    rows = list(zip(ids, points.tolist(), labels))
+    embeddings = table(spark, SCHEMA, rows)
+    found = mine_hard_negatives(build_index(embeddings, 8), embeddings, 8, 3, 4)
+    assert_same_rows(found, brute_force(rows, 3, 4))
+
+
 def test_huge_vectors_take_part_exactly(spark):
     rows = [(0, [1.0, 1.0, 0.0], 0), (1, [2.0, 1.0, 0.0], 0), (2, [0.0, 1.5, 0.0], 1)]
     rows += [(3, [1e200, 0.0, 0.0], 0), (4, [1e300, -1e300, 1.0], 2), (5, [1e30, 0.0, 0.0], 0)]
@@ -111,6 +126,23 @@ def test_short_buckets_are_never_opened():
     assert positives_of_50(rows, 100, focus=0).verified < 0.05 * 20_000 * 50
 
 
+def test_only_the_first_copies_of_each_label_are_searched():
+    vectors = [[1.0, 2.0]] * 5 + [[2.0, 1.0]]
+    rows = pa.table({"vec_id": [9, 3, 5, 1, 8, 7], "label": [0, 0, 0, 0, 1, 0], "vector": vectors})
+    assert first_copies(rows, 2)["vec_id"].to_pylist() == [3, 1, 8, 7]
+
+
+def test_near_copies_above_or_between_the_bands_are_not_multiplied_pair_by_pair():
+    rows = labelled(100 + np.random.default_rng(4).normal(size=(5000, 16)))
+    anchors = Vectors(rows[:50].set_column(1, "label", pa.array([1] * 50)))
+    # All scores are near 160,000.
+    for low, high in ([1e4, 1e5], [5e4, 1.4e5]), ([1e4, 2e5], [5e4, 3e5]):
+        leaders = Leaders(Bands(False, np.full(50, 2), np.tile(low, 50), np.tile(high, 50)), 10)
+        with patch.object(hard_negatives, "exact_products") as multiply:
+            search_buckets(length_buckets(rows, 500), anchors, leaders, 3)
+        multiply.assert_not_called()
+
+
 def test_the_query_equals_its_sql(spark, data):
     folder = f"{data}/sf0.1"
     expected = run_corpus_sql(queries.HARD_NEGATIVE_TRIPLES_SQL, folder, "embeddings")

@@ -10,10 +10,13 @@ sorted coordinate lists and intersected, and only the vectors in all of them are
 The same search runs twice: for the positives, and then for a band of scores below each positive.
 Each time the shards are searched in waves, the longest first, and an anchor is sent on only to the
 shards that are long enough to improve on what it has.
+
+Large groups of alike vectors are not verified pair by pair. Of exact copies a shard searches only
+the few whose ids can win a tie, and near copies are sifted against both ends of every band.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -141,7 +144,7 @@ class Bucket(Vectors):
 
     def __init__(self, rows: pa.Table) -> None:
         super().__init__(rows)
-        self.longest = self.lengths.max()
+        self.shortest, self.longest = self.lengths.min(), self.lengths.max()
         shifted = self.directions.T + _LIST_SPACING * np.arange(self.numbers.shape[1])[:, None]
         order = np.argsort(shifted, axis=1)
         self._lists = np.take_along_axis(shifted, order, axis=1).ravel()
@@ -202,6 +205,7 @@ class Leaders:
         self.scores = np.full((len(bands.low), k), -math.inf)
         self.ids = np.zeros(self.scores.shape, np.int64)
         self.verified = 0
+        self._highest = -lower_doubles(-bands.high)
 
     def start_from(self, ids: np.ndarray, scores: np.ndarray) -> None:
         """Fill each band with the member that has to be beaten."""
@@ -209,8 +213,14 @@ class Leaders:
 
     def needed(self) -> np.ndarray:
         """Per anchor, the least score that any of its bands still takes."""
-        wanted = lower_doubles(np.maximum(self.bands.low, self.scores[:, -1]))
-        return np.minimum.reduceat(wanted, self.starts)
+        return np.minimum.reduceat(self._lowest(), self.starts)
+
+    def open_ranges(self, anchors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Band by band, the least and the greatest score that each of these anchors still takes."""
+        counts, lowest = self.bands.per_anchor[anchors], self._lowest()
+        for place in range(counts.max(initial=0)):
+            band = self.starts[anchors] + np.minimum(place, counts - 1)
+            yield lowest[band], self._highest[band]
 
     def offer(self, anchors: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Offer each member to all bands of its anchor."""
@@ -230,6 +240,9 @@ class Leaders:
         self.scores = self.scores.astype(scores.dtype, copy=False)
         self.ids[touched], self.scores[touched] = ids[best], scores[best]
 
+    def _lowest(self) -> np.ndarray:
+        return lower_doubles(np.maximum(self.bands.low, self.scores[:, -1]))
+
 
 def search_buckets(
     buckets: list[Bucket], anchors: Vectors, leaders: Leaders, focus_size: int
@@ -247,7 +260,10 @@ def search_buckets(
         candidates &= (anchors.labels[asking, None] == bucket.labels) == leaders.bands.same_label
         leaders.verified += (count := np.count_nonzero(candidates))
         if count > _DENSE_SHARE * candidates.size:
-            candidates &= anchors.directions[asking] @ bucket.directions.T >= cosines[asking, None]
+            reached = anchors.directions[asking] @ bucket.directions.T
+            candidates &= reached >= cosines[asking, None]
+            busy = np.count_nonzero(candidates, axis=1) > _DENSE_SHARE * len(bucket.ids)
+            candidates[busy] &= _in_a_band(reached[busy], asking[busy], anchors, bucket, leaders)
 
         rows, members = np.nonzero(candidates)
         pairs = np.array([asking[rows], members])
@@ -265,10 +281,32 @@ def length_buckets(rows: pa.Table, bucket_rows: int) -> list[Bucket]:
     return [Bucket(longest_first[start : start + bucket_rows]) for start in starts]
 
 
+def first_copies(rows: pa.Table, copies: int) -> pa.Table:
+    """Of the rows that are equal in label and vector, so many with the smallest ids."""
+    content = np.column_stack([rows["label"].to_numpy(), matrix_of(rows).view(np.int64)])
+    _, group = np.unique(content.view(f"V{content[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((rows["vec_id"].to_numpy(), group))
+    place = np.arange(len(rows)) - np.searchsorted(group[order], group[order])
+    return rows.take(np.sort(order[place < copies]))
+
+
+def _in_a_band(
+    cosines: np.ndarray, asking: np.ndarray, anchors: Vectors, bucket: Bucket, leaders: Leaders
+) -> np.ndarray:
+    """Which cosines of the asking anchors with a bucket could give a score that a band takes."""
+    inside, lengths = np.zeros(cosines.shape, bool), anchors.lengths[asking]
+    for lowest, highest in leaders.open_ranges(asking):
+        low = lowest / lengths / bucket.longest - COSINE_SLACK
+        high = highest / lengths / bucket.shortest + COSINE_SLACK
+        inside |= (low[:, None] <= cosines) & (cosines <= high[:, None])
+    return inside
+
+
 def _open_shard(
     bands: Callable[[pa.Table], Bands], k: int, pruning: Pruning, shard: pa.Table
 ) -> shards.BlockSearch:
-    buckets = length_buckets(shard, pruning.bucket_rows)
+    # Copies tie for every anchor, and one of them may be the anchor itself.
+    buckets = length_buckets(first_copies(shard, k + 1), pruning.bucket_rows)
 
     def answer(block: pa.Table) -> pa.Table:
         anchors, leaders = Vectors(block), Leaders(bands(block), k)
