@@ -18,6 +18,7 @@ the few whose ids can win a tie, and near copies are sifted against both ends of
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,8 +43,11 @@ _FOUND = (
 _RANKED = f"{_FOUND}, rank int"
 _BAND = ["anchor_id", "positive_id"]
 
-# Components that are multiplied at a time when candidates are verified.
-_VERIFIED_COMPONENTS = 1 << 22
+# Components that are multiplied at a time when candidates are verified; they fit a core's cache.
+_VERIFIED_COMPONENTS = 1 << 17
+
+# The size of a shard's first bucket.
+_FIRST_BUCKET_ROWS = 64
 
 # Above this share of candidates, one matrix product sifts them faster than picking them out.
 _DENSE_SHARE = 1 / 64
@@ -275,10 +279,15 @@ def search_buckets(
 
 
 def length_buckets(rows: pa.Table, bucket_rows: int) -> list[Bucket]:
-    """Vectors of one dimension in buckets, the longest first."""
+    """Vectors of one dimension in buckets, the longest first.
+
+    Little can be pruned while the bands are empty, so buckets start small and double in size.
+    """
     longest_first = rows.take(np.argsort(-Vectors(rows).lengths, kind="stable"))
-    starts = range(0, len(rows), bucket_rows)
-    return [Bucket(longest_first[start : start + bucket_rows]) for start in starts]
+    cuts = [0]
+    while cuts[-1] < len(rows):
+        cuts.append(cuts[-1] + min(max(cuts[-1], _FIRST_BUCKET_ROWS), bucket_rows))
+    return [Bucket(longest_first[start:stop]) for start, stop in pairwise(cuts)]
 
 
 def first_copies(rows: pa.Table, copies: int) -> pa.Table:
