@@ -7,5 +7,6 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few functions that run in Python workers travel with their tasks, so executors do not need
-# this package installed.
+# this package installed. A module that such a function names travels whole, with all it imports,
+# which the state in ``session`` cannot. So import helpers by name from modules that store tables.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

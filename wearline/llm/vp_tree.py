@@ -13,8 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm import vectors
-from wearline.llm.vectors import COSINE_SLACK, DISTANCE_SLACK, DOUBLES, BestSoFar, Frontier, chord
+from wearline.llm.vectors import (
+    BLOCK_ROWS,
+    COSINE_SLACK,
+    DISTANCE_SLACK,
+    DOUBLES,
+    BestSoFar,
+    Frontier,
+    build_shards,
+    chord,
+    matrix_of,
+    search_shards,
+    usable,
+)
 
 _RANGES = ("inner_least", "outer_least", "inner_most", "outer_most")
 
@@ -32,7 +43,7 @@ def build_index(
 ) -> DataFrame:
     """Index every vector that takes part: those described in ``vectors``, except zero vectors."""
     columns = "position long, " + ", ".join(f"{name} double" for name in _RANGES)
-    return vectors.build_shards(
+    return build_shards(
         _usable(embeddings), lambda shard: build_tree(shard, leaf_rows), columns, shard_rows
     )
 
@@ -42,7 +53,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     relax: float | None = None,
-    block_rows: int = vectors.BLOCK_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -57,7 +68,7 @@ def nearest_neighbours(
     """
     if relax is not None and not relax >= 1:
         raise ValueError("relax must be at least 1")
-    return vectors.search_shards(
+    return search_shards(
         index, _usable(queries), lambda rows: Tree(rows, relax).search, k, DOUBLES, block_rows
     )
 
@@ -146,7 +157,7 @@ class Tree:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    return vectors.usable(
+    return usable(
         embeddings, lambda vector: vector, lambda vector: F.exists(vector, lambda x: x != 0)
     )
 
@@ -158,6 +169,6 @@ def _halves(start: int, stop: int) -> list[tuple[int, int]]:
 
 def _scaled(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The vectors and their lengths, scaled by powers of two so that no square overflows."""
-    matrix = vectors.matrix_of(table)
+    matrix = matrix_of(table)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1))[1][:, None])
     return matrix, np.sqrt((matrix * matrix).sum(axis=1))
