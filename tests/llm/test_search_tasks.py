@@ -6,7 +6,7 @@ import sys
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from wearline.llm import vp_tree
+from wearline.llm import m_tree, vp_tree
 from wearline.llm.vectors import BestSoFar
 
 SHARD = pa.table({"vec_id": [0, 1, 2], "vector": [[4.0, 3.0], [3.0, 4.0], [0.0, 9.0]]})
@@ -29,3 +29,7 @@ def answers_of_a_bare_worker(build, tree) -> str:
 
 def test_the_cosine_tree_travels_with_its_task():
     assert answers_of_a_bare_worker(vp_tree.build_tree, vp_tree.Tree) == "[1, 0, 1]"
+
+
+def test_the_inner_product_tree_travels_with_its_task():
+    assert answers_of_a_bare_worker(m_tree.build_tree, m_tree.Tree) == "[2, 2, 1]"

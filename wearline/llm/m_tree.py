@@ -14,9 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm import vectors, whole_vectors
+from wearline.llm import whole_vectors
 from wearline.llm.batches import run_bounds
-from wearline.llm.vectors import COSINE_SLACK, DISTANCE_SLACK, BestSoFar, Frontier, ScoreType, chord
+from wearline.llm.vectors import (
+    BLOCK_ROWS,
+    COSINE_SLACK,
+    DISTANCE_SLACK,
+    BestSoFar,
+    Frontier,
+    ScoreType,
+    build_shards,
+    chord,
+    matrix_of,
+    search_shards,
+    usable,
+)
 
 _ENTRY = ("page", "child", "radius", "parent_distance")
 _NO_CHILD = -1
@@ -35,7 +47,7 @@ def build_index(
     """
     if page_rows < 2:
         raise ValueError("page_rows must be at least 2")
-    return vectors.build_shards(
+    return build_shards(
         _usable(embeddings, scale),
         lambda shard: build_tree(shard, page_rows),
         "page long, child long, radius double, parent_distance double",
@@ -44,7 +56,7 @@ def build_index(
 
 
 def highest_products(
-    index: DataFrame, queries: DataFrame, scale: float, k: int, block_rows: int = vectors.BLOCK_ROWS
+    index: DataFrame, queries: DataFrame, scale: float, k: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -53,7 +65,7 @@ def highest_products(
     either side gives no rows. Products of any size are compared exactly; the job fails only if one
     of the result does not fit 64 bits.
     """
-    found = vectors.search_shards(
+    found = search_shards(
         index, _usable(queries, scale), lambda rows: Tree(rows).search, k, _WIDE, block_rows
     )
     return found.withColumn("score", whole_vectors.narrowed(F.col("score")))
@@ -61,7 +73,7 @@ def highest_products(
 
 def build_tree(shard: pa.Table, page_rows: int) -> pa.Table:
     """The entries of a balanced tree, loaded from the leaves up. The last page is the root."""
-    points, _ = _directions(vectors.matrix_of(shard))
+    points, _ = _directions(matrix_of(shard))
     level = np.arange(len(points)), np.full(len(points), _NO_CHILD), np.zeros(len(points))
     pages = []
     while True:
@@ -95,12 +107,12 @@ class Tree:
             entries[name].to_numpy() for name in ("vec_id", *_ENTRY)
         )
         self.root, self.page_starts = pages[-1], run_bounds(pages)
-        self.numbers = vectors.matrix_of(entries)
+        self.numbers = matrix_of(entries)
         self.points, self.longest = _directions(self.numbers)
 
     def search(self, block: pa.Table, best: BestSoFar) -> None:
         """Search best first for a block of queries."""
-        numbers = vectors.matrix_of(block)
+        numbers = matrix_of(block)
         directions, lengths = whole_vectors.polar(numbers)
         queries = np.pad(directions, ((0, 0), (0, 1)))
 
@@ -137,9 +149,7 @@ class Tree:
 
 
 def _usable(embeddings: DataFrame, scale: float) -> DataFrame:
-    return vectors.usable(
-        embeddings, lambda vector: whole_vectors.whole_vector(vector, scale), F.isnotnull
-    )
+    return usable(embeddings, lambda vector: whole_vectors.whole_vector(vector, scale), F.isnotnull)
 
 
 def _directions(numbers: np.ndarray) -> tuple[np.ndarray, float]:
