@@ -4,9 +4,12 @@ import subprocess
 import sys
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark import cloudpickle
 
-from wearline.llm import m_tree, vp_tree
+from tests.support import assert_same_rows
+from wearline.llm import m_tree, queries, vp_tree
 from wearline.llm.vectors import BestSoFar
 
 SHARD = pa.table({"vec_id": [0, 1, 2], "vector": [[4.0, 3.0], [3.0, 4.0], [0.0, 9.0]]})
@@ -33,3 +36,15 @@ def test_the_cosine_tree_travels_with_its_task():
 
 def test_the_inner_product_tree_travels_with_its_task():
     assert answers_of_a_bare_worker(m_tree.build_tree, m_tree.Tree) == "[2, 2, 1]"
+
+
+@pytest.fixture
+def folder(tmp_path) -> str:
+    rows = {"vec_id": [0, 1, 2, 50], "embedding": [[4.0, 3.0], [3.0, 4.0], None, [0.0, 9.0]]}
+    pq.write_table(pa.table(rows), tmp_path / "embeddings.parquet")
+    return str(tmp_path)
+
+
+def test_nearest_neighbours_of_a_folder(spark, folder):
+    expected = [(0, 1, 1, 0.96), (0, 2, 50, 0.6), (50, 1, 1, 0.8), (50, 2, 0, 0.6)]
+    assert_same_rows(queries.nearest_neighbours(spark, folder), expected)
