@@ -48,3 +48,8 @@ def folder(tmp_path) -> str:
 def test_nearest_neighbours_of_a_folder(spark, folder):
     expected = [(0, 1, 1, 0.96), (0, 2, 50, 0.6), (50, 1, 1, 0.8), (50, 2, 0, 0.6)]
     assert_same_rows(queries.nearest_neighbours(spark, folder), expected)
+
+
+def test_highest_inner_products_of_a_folder(spark, folder):
+    expected = [(0, 1, 50, 27 * 1024**2), (0, 2, 1, 24 * 1024**2)]
+    assert_same_rows(queries.highest_inner_products(spark, folder), expected)
