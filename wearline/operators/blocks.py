@@ -8,7 +8,8 @@ that the next block needs:
 * ``scan``: running aggregates, completed with one summary row per block;
 * ``frame``: windows of a few neighbouring rows, completed with copies of the rows beside a cut.
 
-All other groups stay whole, and without a hot group the plan is the plain window.
+All other groups stay whole, and without a hot group the plan is the plain window. The number of
+tasks follows the number of rows, so what one task sorts does not grow with the table.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -120,17 +121,19 @@ class Blocks:
     order: Order
     # Which rows belong to a cut group, told by their keys alone; None if no group is cut.
     in_cut_group: Column | None = None
+    # Over how many tasks the blocks are dealt; None leaves that to Spark.
+    tasks: int | None = None
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Order) -> "Blocks":
         """Sample ``df`` and cut its hot groups. Rows that tie in ``order`` stay together."""
-        cuts = skew.find_cuts(df, keys, order)
+        cuts, tasks = skew.plan_blocks(df, keys, order)
         if not cuts:
-            return cls.whole(df, keys, order)
+            return replace(cls.whole(df, keys, order), tasks=tasks)
 
         searched = _count_places_passed(df, skew.position(df, keys, order), cuts.places)
         rows = searched.withColumn(BLOCK, F.when(cuts.is_hot, F.col("_passed") + 1).otherwise(0))
-        return cls(rows.drop("_passed"), keys, order, cuts.is_hot)
+        return cls(rows.drop("_passed"), keys, order, cuts.is_hot, tasks)
 
     @classmethod
     def whole(cls, df: DataFrame, keys: Sequence[str], order: Order) -> "Blocks":
@@ -159,6 +162,12 @@ class Blocks:
         order = reverse(self.order) if backward else self.order
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*sort_columns(order))
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows partitioned for ``window``. Spark skips the shuffle if they already are."""
+        # Windows drop a constant block number from their keys, and would then shuffle again.
+        by = [*self.keys, BLOCK] if self.has_cuts else self.keys
+        return rows.repartition(self.tasks, *by) if self.tasks and by else rows
+
     def across(self) -> WindowSpec:
         """The window over a whole cut group, for tables with a fixed number of rows per block."""
         return Window.partitionBy(*self.keys, F.expr(f"{BLOCK} > 0"))
@@ -174,7 +183,7 @@ class Blocks:
         ``summarising`` may name rows that are cheaper to read and give the same result per block.
         """
         frames = self._frames({scan.reach for scan in scans.values()}, self.window, own_row=True)
-        inside = self.with_columns(
+        inside = self.with_rows(self._dealt(self.rows)).with_columns(
             {name: s.aggregate(s.value).over(frames[s.reach]) for name, s in scans.items()}
         )
         if not self.has_cuts:
@@ -228,7 +237,7 @@ class Blocks:
         for reach, backward in ((before, False), (after, True)):
             if self.has_cuts and reach > 0:
                 rows = rows.unionByName(self._lent_rows(reach, backward))
-        framed = rows.withColumns(dict(columns(self.window())))
+        framed = self._dealt(rows).withColumns(dict(columns(self.window())))
         return self.with_rows(framed.where("NOT _lent").drop("_lent"))
 
     def _lent_rows(self, reach: int, backward: bool) -> DataFrame:
@@ -266,7 +275,8 @@ class Blocks:
 
     def in_order(self) -> DataFrame:
         """The rows with each block sorted and in one piece; ``_offset`` is their place in it."""
-        placed = self.rows.withColumn("_offset", F.row_number().over(self.window()) - 1)
+        offset = F.row_number().over(self.window()) - 1
+        placed = self._dealt(self.rows).withColumn("_offset", offset)
         return placed.sortWithinPartitions(*self.keys, BLOCK, *sort_columns(self.order))
 
     def result(self, like: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:

@@ -32,11 +32,13 @@ def with_earlier_values(blocks: Blocks, wanted: Mapping[str, Quantile]) -> Block
     Their other columns are null, so scans of values can run over the result in the same shuffle.
     """
     rows = blocks.rows.withColumn(EARLIER, F.lit(None).cast("struct<value: double, weight: long>"))
-    if blocks.has_cuts:
-        earlier = _earlier_values(blocks, [quantile.q for quantile in wanted.values()])
-        weighted = f"struct(_value AS value, _weight AS weight) AS {EARLIER}"
-        added = materialize(earlier.selectExpr(*blocks.keys, BLOCK, weighted))
-        rows = rows.unionByName(added, allowMissingColumns=True)
+    if not blocks.has_cuts:
+        return blocks.with_rows(rows)
+
+    earlier = _earlier_values(blocks, [quantile.q for quantile in wanted.values()])
+    weighted = f"struct(_value AS value, _weight AS weight) AS {EARLIER}"
+    added = materialize(earlier.selectExpr(*blocks.keys, BLOCK, weighted))
+    rows = rows.unionByName(added, allowMissingColumns=True)
     return replace(blocks, rows=rows, order=[EARLIER, *blocks.order])
 
 

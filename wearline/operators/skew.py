@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -36,6 +36,9 @@ SAMPLES_PER_BLOCK = 32
 # Blocks stop growing with the table at this size, which bounds what a Python stage holds at once.
 MAX_BLOCK_ROWS = 250_000
 
+# A large table is sorted in tasks of about this many rows, however few partitions the session has.
+TASK_ROWS = 250_000
+
 SALT = "_salt"
 IS_COPY = "_is_copy"
 
@@ -77,18 +80,41 @@ def constant_list(entries: Sequence[str], entry_type: StructType) -> Column:
     return F.from_json(F.lit(f"[{','.join(entries)}]"), ArrayType(entry_type), _JSON_OPTIONS)
 
 
+def task_count(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks get ``TASK_ROWS`` rows each; ``None`` if Spark uses that many in any case.
+
+    Adaptive execution merges partitions by their compressed size, down to one per core, and never
+    adds any for a sort. Neither says much about the memory that the sorted rows take.
+    """
+    partitions = _shuffle_partitions(spark)
+    needed = math.ceil(row_count / TASK_ROWS)
+    if needed <= min(partitions, spark.sparkContext.defaultParallelism):
+        return None
+    return min(needed, max(partitions, MAX_BLOCKS))
+
+
 def find_cuts(df: DataFrame, keys: Sequence[str], order: Order) -> Cuts | None:
     """Where to cut the rows of the hot keys into blocks of even size; ``None`` if none is hot.
 
     There are about ``MAX_BLOCKS`` places at most, however large the table is.
     """
+    return plan_blocks(df, keys, order)[0]
+
+
+def plan_blocks(df: DataFrame, keys: Sequence[str], order: Order) -> tuple[Cuts | None, int | None]:
+    """The results of ``find_cuts`` and ``task_count``, from one count of the rows."""
     if not (sampled := _sample(df)):
-        return None
+        return None, None
+
+    sample, stride, row_count = sampled
+    return _cuts_in(sample, stride, keys, order), task_count(df.sparkSession, row_count)
 
-    sample, stride = sampled
-    plain = [key for key in keys if isinstance(df.schema[key].dataType, (IntegralType, StringType))]
+
+def _cuts_in(sample: DataFrame, stride: int, keys: Sequence[str], order: Order) -> Cuts | None:
+    schema = sample.schema
+    plain = [key for key in keys if isinstance(schema[key].dataType, (IntegralType, StringType))]
     found = (
-        sample.select(position(df, keys, order).alias("_place"), *plain)
+        sample.select(position(sample, keys, order).alias("_place"), *plain)
         .repartition("_place.hash")
         .sortWithinPartitions("_place")
         .withColumn("_number", F.monotonically_increasing_id())
@@ -110,26 +136,29 @@ def find_cuts(df: DataFrame, keys: Sequence[str], order: Order) -> Cuts | None:
     return Cuts(list(places), is_hot)
 
 
-def _sample(df: DataFrame) -> tuple[DataFrame, int] | None:
-    """A sample, and how many of its rows stand for one block; ``None`` if no key can be hot."""
-    row_count = df.count()
+def _sample(df: DataFrame, row_count: int | None = None) -> tuple[DataFrame, int, int] | None:
+    """A sample, its rows per block, and the table's row count; ``None`` if no key can be hot."""
+    row_count = df.count() if row_count is None else row_count
     block_rows = _block_rows(df, row_count)
     if row_count <= BLOCKS_PER_PARTITION * block_rows:
         return None
     stride = min(SAMPLES_PER_BLOCK, block_rows)
-    return df.sample(fraction=stride / block_rows, seed=0), stride
+    return df.sample(fraction=stride / block_rows, seed=0), stride, row_count
 
 
 def _block_rows(df: DataFrame, row_count: int) -> int:
-    conf = df.sparkSession.conf
-    wanted = conf.get(BLOCK_ROWS_SETTING, None)
+    wanted = df.sparkSession.conf.get(BLOCK_ROWS_SETTING, None)
     if wanted is None:
-        partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        blocks = BLOCKS_PER_PARTITION * int(partitions or conf.get("spark.sql.shuffle.partitions"))
+        blocks = BLOCKS_PER_PARTITION * _shuffle_partitions(df.sparkSession)
         wanted = min(max(SAMPLES_PER_BLOCK, math.ceil(row_count / blocks)), MAX_BLOCK_ROWS)
     return max(int(wanted), math.ceil(row_count / MAX_BLOCKS))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt_hot_keys(
     busy: DataFrame, other: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame] | None:
@@ -142,7 +171,7 @@ def salt_hot_keys(
     if not (sampled := _sample(busy)):
         return None
 
-    sample, stride = sampled
+    sample, stride, _ = sampled
     own, blocks = position(busy, on, on), F.expr(f"int(_rows DIV {stride})")
     found = (
         sample.groupBy(*on)

@@ -23,8 +23,11 @@ from wearline.operators.expanding import summarise
 from wearline.operators.quantiles import Quantile
 from wearline.operators.sort_keys import Order
 
-# The two halves of a window: which copy of the rows they take, and in which direction.
-_HALVES = {"enters": Reach.SO_FAR, "leaves": Reach.ONWARD}
+# The two halves of a window: which copy of the rows they take, and in which direction. Every change
+# of direction is one more sort that the task holds in memory, and the quantiles go forward as well.
+_HALVES = {"leaves": Reach.ONWARD, "enters": Reach.SO_FAR}
+
+_PLAIN_SCANS = {"_sum": total, "_min": least, "_max": greatest}
 
 # Each sum that the statistics need, as the powers of its factors: the value, or both of a pair.
 _POWER_SUMS = {
@@ -94,21 +97,22 @@ def _with_window_sums(blocks: Blocks) -> Blocks:
     newer one's by the binomial theorem.
     """
     factors = {"v": "_value", "x": "nvl2(_other, _value, NULL)", "y": "nvl2(_value, _other, NULL)"}
-    anchors, scans = {}, {}
+    summed = blocks
     for half, reach in _HALVES.items():
         own = {f: F.when(F.col("_copy") == half, F.expr(value)) for f, value in factors.items()}
-        anchors |= {f"_{half}_{f}": earliest(value, reach) for f, value in own.items()}
+        anchors = {f"_{half}_{f}": earliest(value, reach) for f, value in own.items()}
+        scans = {f"_{half}{name}": scan(own["v"], reach) for name, scan in _PLAIN_SCANS.items()}
         for name, powers in _POWER_SUMS.items():
             distances = {f: own[f] - F.col(f"_{half}_{f}") for f in powers}
             term = F.when(own[min(powers)].isNotNull(), _product(distances, powers))
             scans[f"_{half}{name}"] = total(term, reach)
-        for name, scan in (("_sum", total), ("_min", least), ("_max", greatest)):
-            scans[f"_{half}{name}"] = scan(own["v"], reach)
+        summed = summed.scan(anchors, summarising=blocks)
+        summed = summed.scan(scans, summarising=blocks.scan(anchors))
 
     shifts = {f: or_else(F.col(f"_leaves_{f}") - F.col(f"_enters_{f}"), 0.0) for f in factors}
     merged = {
-        name: scans[f"_enters{name}"].merge(F.col(f"_enters{name}"), F.col(f"_leaves{name}"))
-        for name in ("_sum", "_min", "_max")
+        name: scan("_value").merge(F.col(f"_enters{name}"), F.col(f"_leaves{name}"))
+        for name, scan in _PLAIN_SCANS.items()
     }
     for name, powers in _POWER_SUMS.items():
         merged[name] = or_else(f"_enters{name}", 0.0)
@@ -118,7 +122,7 @@ def _with_window_sums(blocks: Blocks) -> Blocks:
                 shift = _product(shifts, {f: powers[f] - lower[f] for f in powers})
                 merged[name] += ways * shift * or_else(f"_leaves{part}", 0.0)
     counts = {name: merged[name].cast("bigint") for name in ("_n", "_pairs")}
-    return blocks.scan(anchors).scan(scans).with_columns(merged | counts)
+    return summed.with_columns(merged | counts)
 
 
 def _product(bases: Mapping[str, Column], powers: Mapping[str, int]) -> Column:
