@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, plan_of, settings
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, settings, table
 from wearline.operators import skew
 from wearline.operators.blocks import Blocks, count
+from wearline.operators.intervals import Interval, join_overlapping
 from wearline.operators.quantiles import Quantile
 from wearline.operators.time_windows import describe_recent
-from wearline.queries import monitoring
+from wearline.queries import joins, monitoring
 
 
 def largest_task(df: DataFrame) -> int:
@@ -55,3 +56,20 @@ def test_the_wear_baseline_is_the_same_in_small_tasks(spark, typical, monkeypatc
     with settings(spark, {skew.BLOCK_ROWS_SETTING: block_rows}):
         found = monitoring.wear_baseline(spark, typical)
         assert_matches_sql(found, monitoring.WEAR_BASELINE_SQL, typical)
+
+
+def test_intervals_spread_over_cells_are_not_broadcast(spark, typical):
+    assert "Broadcast" not in plan_of(joins.join_interval_overlap(spark, typical), "simple")
+
+
+@pytest.mark.parametrize("busy_first", [True, False])
+def test_a_busy_cell_is_joined_in_many_tasks(spark, monkeypatch, busy_first):
+    monkeypatch.setattr(skew, "TASK_ROWS", 1_000)
+    short = table(spark, "key int, a0 long, a1 long", [(1, n, n + 1) for n in range(20_000)])
+    long = table(spark, "key long, b0 long, b1 long", [(1, 0, 30_000), (None, 0, 30_000)])
+    sides = [(short, Interval("a0", "a1")), (long, Interval("b0", "b1"))]
+    tables, intervals = zip(*(sides if busy_first else sides[::-1]))
+    pairs = join_overlapping(*tables, *intervals, by=["key"])
+    assert pairs.dtypes == tables[0].dtypes + tables[1].dtypes[1:]
+    assert_same_rows(pairs.select("a0", "b0"), [(n, 0) for n in range(20_000)])
+    assert largest_task(pairs) < 5_000

@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 from wearline.errors import check_choice
 from wearline.functions.missing import present
 from wearline.functions.times import epoch_micros
+from wearline.operators.skew import join_sorted
 
 _BITS_PER_LEVEL = 3
 _COARSEST_LEVEL = sys.float_info.max_exp // _BITS_PER_LEVEL
@@ -61,8 +62,12 @@ def join_overlapping(
     right, right_counts = _measure(right, right_interval, "_right")
     left, left_levels = _lower_rare_levels(left, "_left", left_counts, right_counts)
     right, right_levels = _lower_rare_levels(right, "_right", right_counts, left_counts)
-    pairs = _spread(left, "_left", right_levels).join(
-        _spread(right, "_right", left_levels), [*by, "_level", "_cell"]
+    pairs = join_sorted(
+        _spread(left, "_left", right_levels),
+        _spread(right, "_right", left_levels),
+        [*by, "_level", "_cell"],
+        _spread_size(left_counts, left_levels, right_levels),
+        _spread_size(right_counts, right_levels, left_levels),
     )
     # A pair can meet in several cells. It counts where the later of its intervals starts.
     own_level = F.col("_level") == F.greatest("_left_level", "_right_level")
@@ -130,5 +135,17 @@ def _spread(rows: DataFrame, side: str, other_levels: list[int | None]) -> DataF
     return rows.withColumn("_level", F.explode(levels)).withColumn("_cell", F.explode(cells))
 
 
+def _spread_size(counts: _Counts, levels: list[int | None], other_levels: list[int | None]) -> int:
+    """About how many rows ``_spread`` makes of a table."""
+    if None in counts:
+        return counts[None] * len(other_levels)
+    size = 0
+    for level, count in counts.items():
+        lowered = max(kept for kept in levels if kept <= level)
+        meeting = {lowered if other is None else max(lowered, other) for other in other_levels}
+        size += count * sum(2 ** (_BITS_PER_LEVEL * max(level - grid, 0)) for grid in meeting)
+    return size
+
+
 def _cell(position: Column) -> Column:
     return F.floor(position / F.pow(2.0, F.col("_level") * _BITS_PER_LEVEL))

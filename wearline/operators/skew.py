@@ -160,15 +160,16 @@ def _shuffle_partitions(spark: SparkSession) -> int:
 
 
 def salt_hot_keys(
-    busy: DataFrame, other: DataFrame, on: Sequence[str]
+    busy: DataFrame, other: DataFrame, on: Sequence[str], busy_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame] | None:
     """Prepare two tables for a join on ``on`` and ``SALT``; ``None`` if ``busy`` has no hot key.
 
     The busy table's rows of a hot key get one of several salts. The other table's rows of that key
     are repeated once per salt and marked ``IS_COPY``; their key is certain to occur in ``busy``.
+    An estimate of ``busy_rows`` spares counting them.
     """
     busy, other = _with_common_types(busy, other, on)
-    if not (sampled := _sample(busy)):
+    if not (sampled := _sample(busy, busy_rows)):
         return None
 
     sample, stride, _ = sampled
@@ -200,6 +201,28 @@ def _with_common_types(left: DataFrame, right: DataFrame, on: Sequence[str]) ->
     return [side.withColumns(casts) for side in (left, right)]
 
 
+def join_sorted(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_rows: int, right_rows: int
+) -> DataFrame:
+    """An inner join of exploded tables with about so many rows. Null matches nothing.
+
+    Spark takes such a table to be as small as its files and would broadcast it, however many rows
+    it has become. Here both sides are sorted instead, in tasks whose number follows the rows.
+    """
+    key_types = {key: F.col(key).cast(left.schema[key].dataType) for key in on}
+    on, working = list(on), []
+    if tasks := task_count(left.sparkSession, left_rows + right_rows):
+        # Adaptive execution splits no partitions that were asked for by number.
+        if left_rows >= right_rows:
+            salted = salt_hot_keys(left, right, on, left_rows)
+        elif salted := salt_hot_keys(right, left, on, right_rows):
+            salted = salted[::-1]
+        if salted:
+            (left, right), on, working = salted, [*on, SALT], [SALT, IS_COPY]
+        left, right = (side.repartition(tasks, *on) for side in _with_common_types(left, right, on))
+    return left.join(right.hint("merge"), on).drop(*working).withColumns(key_types)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
