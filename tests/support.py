@@ -4,8 +4,8 @@ import io
 import math
 import os
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,7 +13,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -97,6 +97,25 @@ def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+@contextmanager
+def passes_over(spark: SparkSession) -> Iterator[Callable[[str | Path], int]]:
+    """Give a function that tells how many of a block's actions have read files below a folder."""
+    passes = []
+
+    def noting(action: Callable) -> Callable:
+        def run(target, *args, **options):
+            passes.append((target if isinstance(target, DataFrame) else target._df).inputFiles())
+            return action(target, *args, **options)
+
+        return run
+
+    actions = [(type(spark.range(0)), name) for name in ("collect", "count", "isEmpty", "toArrow")]
+    with ExitStack() as patches:
+        for owner, name in [*actions, (DataFrameWriter, "parquet")]:
+            patches.enter_context(patch.object(owner, name, noting(getattr(owner, name))))
+        yield lambda folder: sum(any(f"{folder}/" in file for file in files) for files in passes)
+
+
 def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:

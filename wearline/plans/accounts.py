remove_user_data: split each stored table in one pass

Symptom: Closing an account scanned, joined and parsed every table three times: to look for the user's rows, to hand them over and to write the rest.
Evidence: On 1,911,432 rows (0.10 GB) it read 7,973,029 rows in 101 scans and 105 stages, with 71 task CPU seconds and at most 34 MB in a task.
Fix: StoredTable.move_out writes both shares side by side without a sort, completes the hand-over and only then commits the kept share; only a repeated run probes first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 725 -> 655 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.33 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2062 -> 1790 s, shuffle 2.03 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 22.03 -> 14.32 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 295 -> 295 MB; with hot keys, at 1 GB of input CPU 662 -> 673 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.29 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -57,6 +57,7 @@ def close_account(user_id: int, stored: Mapping[str, StoredTable], hand_over: st
     owner = f"user-{user_id}"
     if any(not label.startswith(f"{owner}-") for t in handed.values() for label in t.labels()):
         raise ValueError(f"{hand_over} holds the rows of another user")
+    is_repeat = any(table.write_count() for table in handed.values())
 
     @cache
     def owned(origins: tuple[tuple[str, str], ...]) -> DataFrame:
@@ -66,15 +67,21 @@ def close_account(user_id: int, stored: Mapping[str, StoredTable], hand_over: st
 
     def move(name: str) -> None:
         links = _LINKS[name]
+        parents = [handed[parent] for origins in links.values() for parent, _ in origins]
+        if parents and not any(parent.write_count() for parent in parents):
+            return
+
         is_own = F.lit(False) if links else F.col("user_id").eqNullSafe(user_id)
         rows = stored[name].read().withColumn("_is_own", is_own)
         for column, origins in links.items():
             linked = lookup_join(rows.withColumn("_key", _key_in(column)), owned(origins), ["_key"])
             is_own = F.ifnull("_found", "_is_own")
             rows = linked.withColumn("_is_own", is_own).drop("_key", "_found")
-        if not (leaving := rows.where("_is_own")).isEmpty():
-            handed[name].append(leaving, f"{owner}-from-{stored[name].write_count()}")
-            stored[name].replace(rows.where("NOT _is_own"))
+        # A repeated run seldom finds anything, and the key columns are enough to tell.
+        if is_repeat and rows.where("_is_own").isEmpty():
+            return
+        label = f"{owner}-from-{stored[name].write_count()}"
+        if stored[name].move_out(rows, "_is_own", handed[name], label):
             log.info("Earlier versions of %s: %s", name, stored[name].superseded())
 
     def counted(name: str) -> DataFrame:

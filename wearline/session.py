@@ -27,6 +27,7 @@ SETTINGS = {
 # What single steps need, though Spark offers it only per session; see ``switched_on``.
 REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+OPEN_FILES_PER_TASK = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass
@@ -52,7 +53,7 @@ def get_session(
 
 
 @contextmanager
-def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
+def switched_on(spark: SparkSession, name: str, value: str = "true") -> Iterator[None]:
     """Keep a setting of the session on for a block, which must compute all that depends on it.
 
     This is the only place where the library changes a caller's settings. Blocks may nest, or
@@ -62,7 +63,7 @@ def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
     with _lock:
         if key not in _switches:
             before = spark.conf.get(name, None)
-            spark.conf.set(name, "true")
+            spark.conf.set(name, value)
             _switches[key] = _Switch(before)
         switch = _switches[key]
         switch.users += 1

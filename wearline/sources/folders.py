@@ -1,7 +1,9 @@
 """The few file-system calls that jobs need, on whatever store a path names."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -63,6 +65,17 @@ class Folder:
         if not self._store.rename(old, new):
             raise OSError(f"Could not rename {old} to {new}")
 
+    @contextmanager
+    def scratch(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a new name, and remove it with its content when the block ends."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        made = self._new_path(self._path, name)
+        self._store.mkdirs(made)
+        try:
+            yield name
+        finally:
+            self._store.delete(made, True)
+
     def _paths_of(self, entries: Sequence | None) -> list[str]:
         """The paths of a listing, fetched from the JVM as one text and not entry by entry."""
         if not entries:

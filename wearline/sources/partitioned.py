@@ -49,6 +49,14 @@ class PartitionedTable(StoredTable, ABC):
         """Replace the partitions for which there are rows, and leave the others' files alone."""
         self._write(df, "partitions", label)
 
+    def move_out(self, rows: DataFrame, flag: str, to: StoredTable, label: str = "") -> bool:
+        """Write each share on its own, because the rows that stay are dealt into partitions."""
+        if (leaving := rows.where(F.col(flag))).isEmpty():
+            return False
+        to.append(leaving, label)
+        self.replace(rows.where(~F.col(flag)))
+        return True
+
     def _partitions_of(self, rows: DataFrame) -> Collection[str]:
         found = rows.select(self.partition()).distinct().collect() if self.write_count() else []
         return [f"{self.column}={value}" for [value] in found]

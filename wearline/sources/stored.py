@@ -1,7 +1,7 @@
 """Parquet tables that jobs keep between runs and that a stop midway cannot damage.
 
 Each write goes to a new subfolder and counts only once its marker file exists. Readers see the last
-replacement and the changes after it. Nothing is overwritten or deleted, so a table can be replaced
+replacement and the changes after it. No write is overwritten or deleted, so a table can be replaced
 by a result computed from itself. A table has one writer at a time.
 """
 
@@ -16,7 +16,8 @@ from wearline.errors import TableExistsError, check_choice
 from wearline.functions.missing import named
 from wearline.operators.sets import drop_duplicates
 from wearline.operators.sort_keys import Order
-from wearline.sources.files import Schema, declared, no_rows
+from wearline.session import OPEN_FILES_PER_TASK, switched_on
+from wearline.sources.files import FileSource, Schema, declared, no_rows, write_parquet
 from wearline.sources.folders import Folder
 from wearline.sources.inputs import Source, news_of
 
@@ -33,6 +34,9 @@ OUT_OF = "out-of-"
 # A partition that takes so many writes to read is compacted, however small they are.
 _MOST_WRITES = 64
 
+# How the scratch folder of ``move_out`` begins. The number of its write follows.
+_SPLIT = "_split-"
+
 
 class Write(NamedTuple):
     """A completed write, or its share of one partition."""
@@ -163,6 +167,32 @@ class StoredTable:
         self._compact(pieces, least_writes=3)
         return self._rows(pieces)
 
+    def move_out(self, rows: DataFrame, flag: str, to: "StoredTable", label: str = "") -> bool:
+        """Append the flagged rows to another table, and only then replace all rows by the others.
+
+        ``rows`` are this table's with a column ``flag`` that is never null. They are computed once,
+        and each task writes its two shares side by side. If no row is flagged, neither table
+        changes and the result is false.
+        """
+        folder, number = Folder(self.spark, self.path), f"{self.write_count():0{_DIGITS}}"
+        flagged = rows.select(*map(named, self.schema.names), flag)
+        with folder.scratch(f"{_SPLIT}{number}-") as scratch:
+            # Spark sorts the rows by flag unless a task may have more than these two files open.
+            with switched_on(self.spark, OPEN_FILES_PER_TASK, "3"):
+                write_parquet(flagged, f"{self.path}/{scratch}/rows", [flag])
+            leaving, staying = (f"{scratch}/rows/{flag}={value}" for value in ("true", "false"))
+            if not folder.find(leaving):
+                return False
+
+            to.append(FileSource(f"{self.path}/{leaving}").load(self.spark, self.schema), label)
+            if folder.find(staying):
+                write = Write(number, "replace", f"{number}-{uuid.uuid4().hex}", "")
+                folder.rename(staying, write.folder)
+                self._markers.create_empty("+".join(write))
+            else:
+                self.replace(self._rows([]))
+        return True
+
     def append_and_reduce(
         self, df: DataFrame, reduce: Transform, least_writes: int, label: str = ""
     ) -> None:
@@ -210,9 +240,16 @@ class StoredTable:
         return self.append(df) if if_exists == "append" else self.replace(df)
 
     def superseded(self) -> list[str]:
-        """The subfolders that only earlier readers need, for a retention policy to expire."""
+        """The subfolders that only earlier readers need, for a retention policy to expire.
+
+        They include what a killed ``move_out`` has left, once a later write has been completed.
+        """
         earlier = set(self._pieces(self._writes())).difference(*self._current())
-        return sorted(f"{self.path}/{write.folder}" for write in earlier if write.kind != "source")
+        folders = [write.folder for write in earlier if write.kind != "source"]
+        in_progress = f"{_SPLIT}{self.write_count():0{_DIGITS}}"
+        splits = Folder(self.spark, self.path).find(f"{_SPLIT}*")
+        folders += [name for [name] in splits if name < in_progress]
+        return sorted(f"{self.path}/{name}" for name in folders)
 
     def _partitions_of(self, rows: DataFrame) -> Collection[str] | None:
         """The partitions in which these rows belong; ``None`` stands for all."""
