@@ -1,6 +1,9 @@
 """A monthly archive of trips that follows late and corrected uploads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wearline import schemas
@@ -13,6 +16,8 @@ from wearline.sources.partitioned import MonthlyTable
 
 MONTH = "start_month"
 
+_CHANGES = pa.schema({MONTH: "string", "inserted_count": "int64", "replaced_count": "int64"})
+
 
 class TripArchive:
     """The latest upload of each trip, in one folder per month of its start."""
@@ -23,34 +28,51 @@ class TripArchive:
     def load(self, uploads: Source) -> DataFrame:
         """Apply uploads; returns each changed month's ``inserted_count`` and ``replaced_count``.
 
-        Of the months that the uploads name, just the keys and versions are read. The months that
-        change are then written anew and take effect together; no other file is touched. No upload
-        is too late, and a load can be repeated, whether it was completed or not. Of a folder that
-        has only gained files since it last changed the archive, just those are read.
+        The uploads are read once. Of the months that they name, just the keys and versions are
+        read. The months that change are then written anew and take effect together; no other file
+        is touched. No upload is too late, and a load can be repeated, whether it was completed or
+        not. Of a folder that has only gained files since it last changed the archive, just those
+        are read.
         """
         backlog = self.trips.backlog("load", uploads, schemas.TRIPS)
-        uploads = backlog.news
-        offered = surviving_trips(uploads, keep="last")
-        version = F.struct(*ARRIVAL_ORDER)
-        stored = self.trips.read_partitions(uploads).select(*SAME_TRIP, version.alias("_stored"))
-        is_newer = F.isnull("_stored") | (version > F.col("_stored"))
-        changes = materialize(join_null_safe(offered, stored, SAME_TRIP, "left").where(is_newer))
-        if not changes.isEmpty():
-            months = self.trips.read_partitions(changes)
-            kept = join_null_safe(months, changes.select(*SAME_TRIP), SAME_TRIP, "left_anti")
-            self.trips.replace_partitions(kept.union(changes.select(kept.columns)), backlog.label)
-        return changes.groupBy(self.trips.partition().alias(MONTH)).agg(
-            F.count_if(F.isnull("_stored")).alias("inserted_count"),
-            F.count("_stored").alias("replaced_count"),
+        offered = surviving_trips(backlog.news, keep="last")
+        if self.trips.write_count():
+            return self._patch(materialize(offered), backlog.label)
+
+        if not backlog.news.isEmpty():
+            self.trips.replace_partitions(offered, backlog.label)
+        return self._by_month(self.trips.read()).agg(
+            F.count("*").alias("inserted_count"), F.lit(0).cast("bigint").alias("replaced_count")
         )
 
     def report(self, changes: DataFrame) -> DataFrame:
         """Each month's stored totals, with a load's counts and whether it was ``rewritten``."""
-        months = self.trips.read().groupBy(self.trips.partition().alias(MONTH))
-        totals = months.agg(
+        totals = self._by_month(self.trips.read()).agg(
             F.count("*").alias("trip_count"),
             aggregates.total(driven_km()).alias("km_sum"),
             F.max("received_at").alias("last_received"),
         )
         reported = totals.join(changes.withColumn("rewritten", F.lit(True)), MONTH, "left")
         return reported.fillna({"inserted_count": 0, "replaced_count": 0, "rewritten": False})
+
+    def _patch(self, offered: DataFrame, label: str) -> DataFrame:
+        """Apply one upload per trip to an archive that exists."""
+        inserted, replaced = Counter(dict(self._by_month(offered).count().collect())), Counter()
+        version = F.struct(*ARRIVAL_ORDER)
+        stored = self.trips.read_partitions(inserted).select(*SAME_TRIP, version.alias("_stored"))
+        met = join_null_safe(offered, stored, SAME_TRIP, "inner")
+        known = materialize(met.select(*SAME_TRIP, (version > F.col("_stored")).alias("_is_newer")))
+        for month, is_newer, count in self._by_month(known, "_is_newer").count().collect():
+            inserted[month] -= count
+            replaced[month] += count if is_newer else 0
+
+        if changed := list(inserted + replaced):
+            kept = self.trips.read_partitions(changed)
+            kept = join_null_safe(kept, known.where("_is_newer"), SAME_TRIP, "left_anti")
+            taken = join_null_safe(offered, known.where("NOT _is_newer"), SAME_TRIP, "left_anti")
+            self.trips.replace_partitions(kept.union(taken.select(kept.columns)), label)
+        counts = [[inserted[m] for m in changed], [replaced[m] for m in changed]]
+        return self.trips.spark.createDataFrame(pa.table([changed, *counts], schema=_CHANGES))
+
+    def _by_month(self, trips: DataFrame, *columns: str) -> GroupedData:
+        return trips.groupBy(self.trips.partition().alias(MONTH), *columns)

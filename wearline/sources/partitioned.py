@@ -41,9 +41,9 @@ class PartitionedTable(StoredTable, ABC):
     def partition(self) -> Column:
         """A row's value. It is never null, and one of few enough to list."""
 
-    def read_partitions(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions in which the given rows belong. No other is listed."""
-        return self._combined(self._current(self._partitions_of(rows)))
+    def read_partitions(self, values: Collection) -> DataFrame:
+        """The current rows of the partitions with these values. No other is listed."""
+        return self._combined(self._current([f"{self.column}={value}" for value in values]))
 
     def replace_partitions(self, df: DataFrame, label: str = "") -> None:
         """Replace the partitions for which there are rows, and leave the others' files alone."""
