@@ -17,7 +17,7 @@ from wearline.functions.moments import pearson, sample_kurtosis, sample_skewness
 from wearline.functions.periods import Every
 from wearline.functions.times import epoch_micros, micros
 from wearline.operators import blocks
-from wearline.operators.blocks import Blocks, Reach
+from wearline.operators.blocks import BLOCK, Blocks, Reach
 from wearline.operators.quantiles import Quantile
 from wearline.operators.sort_keys import Order
 
@@ -278,6 +278,22 @@ def rolling_time(
             "_phase": phases,
         }
     )
-    scanned = Blocks.of(events, [*keys, "_tile"], ["_within", "_phase", *tie_break]).scan(scans)
-    timed = {name: F.when(F.isnotnull(time), value) for name, value in outputs.items()}
+    tiles = Blocks.of(events, [*keys, "_tile"], ["_within", "_phase", *tie_break])
+    placed = _copied_after_shuffle(tiles, [tiles_ahead for tiles_ahead, _ in copies])
+    scanned = placed.with_columns({"_phase": phases}).scan(scans, summarising=tiles)
+    timed = {name: F.when(F.isnotnull("_within"), value) for name, value in outputs.items()}
     return scanned.with_rows(scanned.rows.where("_copy = 0")).result(df, timed)
+
+
+def _copied_after_shuffle(tiles: Blocks, ahead: list[int]) -> Blocks:
+    """Shuffle a row once per tile, and make its other copies for that tile where it arrives.
+
+    ``ahead`` names the tile of each ``_copy``. In a tile that is cut, two copies may belong to
+    different blocks, so there each travels on its own.
+    """
+    alike = [[n for n, other in enumerate(ahead) if other == tile] for tile in ahead]
+    copy, is_cut = F.col("_copy"), F.col(BLOCK) > 0
+    is_first = copy.isin({numbers[0] for numbers in alike})
+    sent = tiles.with_rows(tiles.rows.where(is_cut | is_first)).dealt()
+    made = F.when(is_cut, F.array(copy)).otherwise(F.get(F.lit(alike), copy))
+    return sent.with_columns({"_copy": F.explode(made)})

@@ -93,6 +93,11 @@ def task_count(spark: SparkSession, row_count: int) -> int | None:
     return min(needed, max(partitions, MAX_BLOCKS))
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """How many tasks of one shuffle can run at once."""
+    return min(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def find_cuts(df: DataFrame, keys: Sequence[str], order: Order) -> Cuts | None:
     """Where to cut the rows of the hot keys into blocks of even size; ``None`` if none is hot.
 
